@@ -1,0 +1,82 @@
+"""Row-level operations on observations: resolving repeats, cutting out ranges, and presenting readings."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidewright.functions import currents, times
+from tidewright.functions.numbers import exact
+from tidewright.schemas import READING
+
+
+class Box(NamedTuple):
+    """Inclusive bounds in degrees."""
+
+    south: float
+    north: float
+    west: float
+    east: float
+
+
+def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column) -> DataFrame:
+    """Per key, the ``order`` columns of the row that sorts first by them, and any further aggregates.
+
+    This is an aggregate rather than a window, so each task reduces its own rows before the shuffle and a key
+    with a huge number of rows costs no more than any other.
+    """
+    return _extreme(rows, keys, F.min(F.struct(*order)), totals)
+
+
+def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column) -> DataFrame:
+    """Like :func:`first_by`, for the row that sorts last."""
+    return _extreme(rows, keys, F.max(F.struct(*order)), totals)
+
+
+def distinct_readings(observations: DataFrame, *totals: Column) -> DataFrame:
+    """One row per reading. Where replayed loads disagree, the lowest ``u``, then ``v``, stands."""
+    return first_by(observations, READING, ["u", "v"], *totals)
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add ``obs_day``, unless the rows come from a partitioned archive and have it already."""
+    return rows if "obs_day" in rows.columns else rows.withColumn("obs_day", times.utc_day("obs_time"))
+
+
+def within_time(observations: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The rows from ``start`` to ``end``, both inclusive and both optional."""
+    if start is not None:
+        observations = observations.where(F.col("obs_time") >= times.instant(start))
+    if end is not None:
+        observations = observations.where(F.col("obs_time") <= times.instant(end))
+    return observations
+
+
+def within_box(observations: DataFrame, box: Box) -> DataFrame:
+    """The rows whose exact position lies in ``box``."""
+    south, north, west, east = map(float, box)
+    return observations.where(exact("lat").between(south, north) & exact("lon").between(west, east))
+
+
+def readable_readings(observations: DataFrame) -> DataFrame:
+    """Every row as people read it: ISO time, rounded values, speed, direction, knots and compass point."""
+    shown = observations.withColumns(currents.shown_reading()).withColumn("knots", currents.knots("speed_ms"))
+    return shown.select(
+        "resolution",
+        F.date_format("obs_time", times.ISO_OFFSET).alias("time_iso"),
+        "lat",
+        "lon",
+        *currents.VELOCITY_FIELDS,
+        "knots",
+        currents.intensity("knots").alias("intensity"),
+        currents.compass_point("direction_deg").alias("compass"),
+    )
+
+
+def _extreme(rows: DataFrame, keys: Sequence[str], pick: Column, totals: Sequence[Column]) -> DataFrame:
+    grouped = rows.groupBy(*keys).agg(pick.alias("picked"), *totals)
+    return grouped.select(*keys, "picked.*", *grouped.columns[len(keys) + 1 :])

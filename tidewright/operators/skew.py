@@ -1,0 +1,67 @@
+"""Joins that stay balanced when many requests want the same thing, and broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_SHARD = 50_000
+
+
+def broadcast_if_small(frame: DataFrame, counted_rows: int) -> DataFrame:
+    """Hint a broadcast of a narrow table whose rows have been counted; a larger one is left to be shuffled."""
+    return F.broadcast(frame) if fits_broadcast(counted_rows) else frame
+
+
+def fits_broadcast(counted_rows: int) -> bool:
+    return counted_rows <= MAX_BROADCAST_ROWS
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over at least all cores, for rows that are few in bytes but much work each."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
+class Demand:
+    """How many of ``rows`` ask for each value of ``keys``, measured once.
+
+    A key that more than ``rows_per_shard`` rows ask for, such as the place and hour of an incident, is cut into
+    as many shards as it needs. Its rows are dealt out by a hash of their content, so a retried task deals them
+    the same way, and only what that key needs from the other side is copied to each shard.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None) -> None:
+        self.rows = rows
+        self.keys = list(keys)
+        shards = F.ceil(F.count("*") / (rows_per_shard or ROWS_PER_SHARD))
+        self._shards = rows.groupBy(*keys).agg(shards.alias("shards"))
+        self._wanted_keys, self._crowded_keys = self._shards.selectExpr("count(*)", "count_if(shards > 1)").first()
+
+    def restrict(self, supply: DataFrame) -> DataFrame:
+        """Drop supply that nobody asks for before it is shuffled, if the wanted keys are few enough to broadcast."""
+        if not fits_broadcast(self._wanted_keys):
+            return supply
+        return supply.join(F.broadcast(self._shards.select(self.keys)), self.keys, "left_semi")
+
+    def join(self, supply: DataFrame, how: str = "inner") -> DataFrame:
+        """Equi-join the rows to ``supply`` with crowded keys split."""
+        if not self._crowded_keys:
+            return self.rows.join(supply, self.keys, how)
+        copies = self._with_shards(supply).withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+        return self.sharded().join(copies.drop("shards"), [*self.keys, "shard"], how).drop("shard")
+
+    def sharded(self) -> DataFrame:
+        """The rows with their ``shard`` number, which is 0 unless their key is crowded."""
+        if not self._crowded_keys:
+            return self.rows.withColumn("shard", F.lit(0))
+        shard = F.pmod(F.xxhash64(*self.rows.columns), F.col("shards"))
+        return self._with_shards(self.rows).withColumn("shard", shard).drop("shards")
+
+    def _with_shards(self, frame: DataFrame) -> DataFrame:
+        crowded = broadcast_if_small(self._shards.where("shards > 1"), self._crowded_keys)
+        return frame.join(crowded, self.keys, "left").fillna(1, ["shards"])
