@@ -25,10 +25,8 @@ def flag_late_lines(good_lines: DataFrame, log: DataFrame, observations: DataFra
     """
     is_late = F.coalesce(F.col("obs_time") < times.add_hours("mark", 1), F.lit(False))
     marked = good_lines.join(F.broadcast(high_water_marks(log, catalog)), "dataset", "left")
-    flagged = stage(marked.withColumn("is_late", is_late).drop("mark"))
-
-    demand = Demand(flagged, READING)
-    archived = demand.restrict(on_days_of(observations, flagged)).select(READING).distinct()
+    demand = Demand(marked.withColumn("is_late", is_late).drop("mark"), READING)
+    archived = demand.restrict(on_days_of(observations, demand.rows)).select(READING).distinct()
     return demand.join(archived.withColumn("is_archived", F.lit(True)), "left").fillna(False, ["is_archived"])
 
 

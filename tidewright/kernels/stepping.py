@@ -12,8 +12,7 @@ import pyarrow.compute as pc
 
 from tidewright.functions.geo import METRES_PER_DEGREE
 from tidewright.functions.times import HOUR_MICROS
-
-OBJECTS_PER_SEARCH = 2048
+from tidewright.kernels.search import CellSearch, changes, expand, select
 
 
 class Rules(NamedTuple):
@@ -45,73 +44,47 @@ def step_partition(batches: Iterable[pa.RecordBatch], rules: Rules) -> Iterator[
 
 
 class _Field:
-    """Snapshots in clock order, their cells sorted into rows of equal latitude for binary search."""
+    """Some consecutive snapshots in clock order, each with its tier, its zone and its cells."""
 
     def __init__(self, table: pa.Table) -> None:
         clock, tier = table["clock"].to_numpy(), table["resolution"].combine_chunks()
-        opens = _changes(clock, tier.dictionary_encode().indices.to_numpy())
+        opens = changes(clock, tier.dictionary_encode().indices.to_numpy())
         snapshot = np.cumsum(opens) - 1
         self.clock, self.rank, self.tier = clock[opens], table["res_rank"].to_numpy()[opens], tier.filter(opens)
 
         self.zone = np.tile([-np.inf, np.inf, -np.inf, np.inf], (len(self.clock), 1))
-        zones = table["zone"].combine_chunks()
+        zones, tiles = table["zone"].combine_chunks(), table["cells"].combine_chunks()
         self.zone[snapshot[zones.is_valid().to_numpy(zero_copy_only=False)]] = zones.flatten().to_numpy().reshape(-1, 4)
-
-        tiles = table["cells"].combine_chunks()
         owner = np.repeat(snapshot, tiles.value_lengths().fill_null(0).to_numpy())
-        lat, lon, u, v = (values.to_numpy() for values in tiles.flatten().flatten())
-        order = np.lexsort((lon, lat, owner))
-        self.lat, self.lon, self.u, self.v = (values[order].astype(float) for values in (lat, lon, u, v))
-        row_opens = _changes(owner, self.lat)
-        self._row_keys = _pairs(owner[row_opens], self.lat[row_opens])
-        self._cell_keys = _pairs(np.cumsum(row_opens) - 1, self.lon)
-        self._first_cell = np.append(np.flatnonzero(row_opens), len(owner))
-        self._first_row = np.searchsorted(owner[row_opens], np.arange(len(self.clock) + 1))
+        self.cells = CellSearch(owner, *(values.to_numpy() for values in tiles.flatten().flatten()))
 
     def sample(self, clock: np.ndarray, lat: np.ndarray, lon: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
-        """Per object the winning snapshot and cell (-1 for none), and whether it has left a zone it needs."""
-        who, snapshot = _expand(
+        """Per object the winning snapshot and cell (-1 for none), and whether it has left a zone that it needs."""
+        who, snapshot = expand(
             np.searchsorted(self.clock, clock - rules.tolerance_micros),
             np.searchsorted(self.clock, clock + rules.tolerance_micros, side="right"),
         )
         if rules.radius is None:
             finest = np.full(len(clock), np.inf)
-            np.minimum.at(finest, who, self.rank[snapshot])
-            who, snapshot = _where(self.rank[snapshot] == finest[who], who, snapshot)
+            np.minimum.at(finest, who, self.rank[snapshot].astype(float))
+            who, snapshot = select(self.rank[snapshot] == finest[who], who, snapshot)
 
         south, north, west, east = self.zone[snapshot].T
         strayed = np.zeros(len(clock), bool)
         strayed[who[(lat[who] < south) | (lat[who] > north) | (lon[who] < west) | (lon[who] > east)]] = True
 
-        who, snapshot = _where(self._first_row[snapshot] < self._first_row[snapshot + 1], who, snapshot)
-        cell, squared = self._nearest(snapshot, lat[who], lon[who])
+        probe, cell, squared = self.cells.nearest(snapshot, lat[who], lon[who])
         if rules.radius is not None:
-            who, snapshot, cell, squared = _where(np.sqrt(squared) < rules.radius, who, snapshot, cell, squared)
+            probe, cell, squared = select(np.sqrt(squared) < rules.radius, probe, cell, squared)
+        who, snapshot = select(probe, who, snapshot)
 
         at = self.clock[snapshot]
         order = np.lexsort((at * rules.sign, np.abs(at - clock[who]), squared, self.rank[snapshot], who))
-        best = order[_changes(who[order])]
+        best = order[changes(who[order])]
         winners = np.full((2, len(clock)), -1)
         winners[:, who[best]] = snapshot[best], cell[best]
         return winners[0], winners[1], strayed
 
-    def _nearest(self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two rows beside a position give a distance; the rows within that distance then hold the nearest."""
-        reach = np.zeros(len(lat))
-        for _ in range(2):
-            low = np.searchsorted(self._row_keys, _pairs(snapshot, lat - reach)) - 1
-            high = np.searchsorted(self._row_keys, _pairs(snapshot, lat + reach)) + 1
-            probe, row = _expand(np.maximum(low, self._first_row[snapshot]), np.minimum(high, self._first_row[snapshot + 1]))
-            east = np.searchsorted(self._cell_keys, _pairs(row, lon[probe]))
-            beside = np.maximum(east - 1, self._first_cell[row]), np.minimum(east, self._first_cell[row + 1] - 1)
-            probe, cell = np.repeat(probe, 2), np.column_stack(beside).ravel()
-            with np.errstate(over="ignore"):
-                squared = (self.lat[cell] - lat[probe]) ** 2 + (self.lon[cell] - lon[probe]) ** 2
-            least = np.minimum.reduceat(squared, np.flatnonzero(_changes(probe)))
-            reach = np.sqrt(least) * (1 + 1e-9)
-        probe, cell = _where(squared == least[probe], probe, cell)
-        return cell[_changes(probe)], least
-
 
 class _Objects:
     """The unrounded state of a group's objects."""
@@ -128,7 +101,7 @@ class _Objects:
         """Step every object whose clock is below ``before`` until it is not, has finished, or has left its zone."""
         moves = []
         while len(ready := np.flatnonzero((self.clock < before) & (self.step < self.steps) & ~self.paused)):
-            moves += [self._move(field, ready[i : i + OBJECTS_PER_SEARCH]) for i in range(0, len(ready), OBJECTS_PER_SEARCH)]
+            moves.append(self._move(field, ready))
         if moves:
             who, snapshot, *state = (np.concatenate(values) for values in zip(*moves))
             columns = {name: values.take(who) for name, values in self.identity.items()}
@@ -139,7 +112,7 @@ class _Objects:
         snapshot, cell, strayed = field.sample(self.clock[who], self.lat[who], self.lon[who], self.rules)
         carried = (cell >= 0) & ~strayed
         u, v = np.zeros((2, len(who)))
-        u[carried], v[carried] = field.u[cell[carried]], field.v[cell[carried]]
+        u[carried], v[carried] = map(_decimal, select(cell[carried], field.cells.u, field.cells.v))
 
         seconds = 3600 * self.rules.sign
         self.lon[who] += u * seconds / (METRES_PER_DEGREE * np.cos(np.radians(self.lat[who])))
@@ -150,7 +123,7 @@ class _Objects:
 
         reported = strayed | (self.step[who] == self.steps[who]) | (not self.rules.ends_only)
         state = (values[who] for values in (self.step, self.clock, self.lat, self.lon, self.paused))
-        return _where(reported, who, snapshot, *state, u, v)
+        return select(reported, who, snapshot, *state, u, v)
 
 
 def _split_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,25 +132,9 @@ def _split_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, end - start)
 
 
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """True at the first row and wherever any column differs from the row before."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
-    return changed
-
-
-def _expand(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every ``(i, j)`` with ``low[i] <= j < high[i]``."""
-    sizes = high - low
-    return np.repeat(np.arange(len(low)), sizes), np.arange(sizes.sum()) + np.repeat(high - np.cumsum(sizes), sizes)
-
-
-def _pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
-    """Two-part sort keys. NumPy orders complex numbers by real part, then imaginary part."""
-    keys = np.empty(len(major), complex)
-    keys.real, keys.imag = major, minor
-    return keys
-
-
-def _where(keep: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    return [values[keep] for values in columns]
+def _decimal(values: np.ndarray) -> np.ndarray:
+    """The shortest decimals that read back as these floats. Up to four decimals this needs no detour through text."""
+    decimals = values.astype(float).round(4)
+    longer = (decimals.astype(values.dtype) != values) | (np.abs(values) >= 100)
+    decimals[longer] = values[longer].astype(str).astype(float)
+    return decimals

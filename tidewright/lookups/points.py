@@ -10,10 +10,9 @@ from tidewright.functions import currents, geo, times
 from tidewright.functions.numbers import decimal, exact
 from tidewright.lookups import validation
 from tidewright.operators import advection, snapshots
-from tidewright.operators.nearest import nearest_readings
+from tidewright.operators.nearest import Tolerance, nearest_readings
 from tidewright.operators.readings import first_by
 from tidewright.operators.skew import spread
-from tidewright.operators.tile_index import TileIndex
 from tidewright.schemas import OBSERVATION, SNAPSHOT
 
 TOLERANCE_MINUTES = 60
@@ -44,8 +43,8 @@ def answer_points(checked: DataFrame, observations: DataFrame, catalog: Catalog)
 
 def nearest_in_each_tier(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per request and tier with data at its time, that tier's nearest reading and how far away it is."""
-    index, matches = _match(_probes(checked, any_tier=True), observations, catalog)
-    nearest = nearest_readings(index, matches, _REQUEST_AND_TIER, ties=[_time_gap()])
+    listed, matches = _match(_probes(checked, any_tier=True), observations)
+    nearest = nearest_readings(listed, catalog, matches, _REQUEST_AND_TIER, ties=[_time_gap()])
     distance_nm = geo.great_circle_nm("probe_lat", "probe_lon", "lat", "lon")
     return nearest.select("request_id", *OBSERVATION, "distance_deg", distance_nm.alias("distance_nm"))
 
@@ -54,8 +53,8 @@ def best_readings_in_radius(
     checked: DataFrame, observations: DataFrame, catalog: Catalog, radius: float = COVERAGE_RADIUS_DEGREES
 ) -> DataFrame:
     """Like :func:`best_readings`, but a tier only counts if it has a reading strictly within ``radius`` degrees."""
-    index, matches = _match(_probes(checked), observations, catalog)
-    per_tier = nearest_readings(index, matches, _REQUEST_AND_TIER, radius=radius, ties=[_time_gap()])
+    listed, matches = _match(_probes(checked), observations)
+    per_tier = nearest_readings(listed, catalog, matches, _REQUEST_AND_TIER, radius=radius, ties=[_time_gap()])
     return snapshots.finest_tier(per_tier, catalog, _REQUEST).select("request_id", *OBSERVATION, "distance_deg")
 
 
@@ -63,14 +62,10 @@ def nearby_readings(checked: DataFrame, observations: DataFrame, catalog: Catalo
     """A cheaper :func:`best_readings` that may miss the very nearest reading.
 
     The one it returns is at most ``excess`` of the true distance, plus one grid step, farther away. That slack
-    lets the search skip the tiles that could improve on its answer only marginally.
+    lets the search skip the tiles and cells that could improve on its answer only marginally.
     """
-    index, matches = _match(_probes(checked), observations, catalog)
-    finest = snapshots.finest_tier(matches, catalog, _REQUEST)
-    nearest = nearest_readings(
-        index, finest, _REQUEST, ties=[_time_gap()],
-        settle_for=lambda distance: distance * (1 + excess) + F.coalesce(catalog.of_tier("lon_step"), F.lit(0.0)),
-    )
+    tolerance = Tolerance(excess, catalog.cell_size("lon_step"))
+    nearest = _nearest_in_finest_tier(_probes(checked), observations, catalog, tolerance)
     return nearest.select("request_id", *OBSERVATION, "distance_deg")
 
 
@@ -99,7 +94,7 @@ def interpolate_points(
     checked: DataFrame, observations: DataFrame, catalog: Catalog, neighbours: int = INTERPOLATION_NEIGHBOURS
 ) -> DataFrame:
     """Per request, the inverse-square-distance mean of the nearest readings in the snapshot closest in time."""
-    index, matches = _match(_probes(checked), observations, catalog)
+    listed, matches = _match(_probes(checked), observations)
     closest_first = Window.partitionBy("request_id").orderBy(_time_gap(), "obs_time")
     finest = snapshots.finest_tier(matches, catalog, _REQUEST)
     chosen = finest.withColumn("choice", F.row_number().over(closest_first)).where("choice = 1").drop("choice")
@@ -112,7 +107,7 @@ def interpolate_points(
         mean = F.try_divide(F.sum(weight * value), F.sum(weight))
         return F.least(F.greatest(mean, F.min(value)), F.max(value)).alias(component)
 
-    return nearest_readings(index, chosen, _REQUEST, count=neighbours).groupBy("request_id", *SNAPSHOT).agg(
+    return nearest_readings(listed, catalog, chosen, _REQUEST, count=neighbours).groupBy("request_id", *SNAPSHOT).agg(
         F.count("*").cast("int").alias("neighbours"), F.max("distance_deg").alias("farthest_deg"), estimate("u"), estimate("v")
     )
 
@@ -142,14 +137,17 @@ def _probes(checked: DataFrame, minutes: int = TOLERANCE_MINUTES, any_tier: bool
     ).withColumns(times.window_around("probe_time", minutes))
 
 
-def _match(probes: DataFrame, observations: DataFrame, catalog: Catalog) -> tuple[TileIndex, DataFrame]:
-    index = TileIndex(snapshots.on_requested_days(observations, probes), catalog)
-    return index, snapshots.snapshots_in_window(spread(probes, "request_id"), index.snapshots)
+def _match(probes: DataFrame, observations: DataFrame) -> tuple[snapshots.SnapshotList, DataFrame]:
+    listed = snapshots.SnapshotList(observations, probes)
+    return listed, snapshots.snapshots_in_window(spread(probes, "request_id"), listed.table)
 
 
-def _nearest_in_finest_tier(probes: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
-    index, matches = _match(probes, observations, catalog)
-    return nearest_readings(index, snapshots.finest_tier(matches, catalog, _REQUEST), _REQUEST, ties=[_time_gap()])
+def _nearest_in_finest_tier(
+    probes: DataFrame, observations: DataFrame, catalog: Catalog, tolerance: Tolerance | None = None
+) -> DataFrame:
+    listed, matches = _match(probes, observations)
+    finest = snapshots.finest_tier(matches, catalog, _REQUEST)
+    return nearest_readings(listed, catalog, finest, _REQUEST, ties=[_time_gap()], tolerance=tolerance)
 
 
 def _time_gap() -> Column:

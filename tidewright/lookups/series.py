@@ -11,7 +11,6 @@ from tidewright.lookups import validation
 from tidewright.operators import snapshots
 from tidewright.operators.nearest import nearest_readings
 from tidewright.operators.skew import spread
-from tidewright.operators.tile_index import TileIndex
 
 MAX_INTERPOLATED_HOURS = 6
 KM_PER_HOUR_AT_ONE_MS = 3.6
@@ -31,10 +30,10 @@ def answer_series(checked: DataFrame, observations: DataFrame, catalog: Catalog)
         "start_time AS window_start",
         "end_time AS window_end",
     )
-    index = TileIndex(snapshots.on_requested_days(observations, probes), catalog)
-    matches = snapshots.snapshots_in_window(spread(probes, "request_id"), index.snapshots)
+    listed = snapshots.SnapshotList(observations, probes)
+    matches = snapshots.snapshots_in_window(spread(probes, "request_id"), listed.table)
     hours = snapshots.finest_tier(matches, catalog, ["request_id"]).withColumn("hour_start", times.hour_start("obs_time"))
-    nearest = nearest_readings(index, hours, ["request_id", "hour_start"]).withColumns(currents.shown_reading())
+    nearest = nearest_readings(listed, catalog, hours, ["request_id", "hour_start"]).withColumns(currents.shown_reading())
     seq = F.row_number().over(_in_time_order())
     return nearest.select("request_id", "hour_start", seq.alias("seq"), *currents.READING_FIELDS)
 

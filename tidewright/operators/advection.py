@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
-from tidewright.functions.numbers import decimal
 from tidewright.kernels.stepping import Rules, step_partition
-from tidewright.operators import nearest, snapshots
+from tidewright.operators import snapshots, tile_search
 from tidewright.operators.skew import Demand, spread
-from tidewright.operators.tile_index import TILE, TILE_CELLS, TileIndex, pack_tiles
+from tidewright.operators.tile_index import REGION_TILES, TILE, TileIndex, pack_tiles, tile_position
 from tidewright.schemas import EDGES, SNAPSHOT
 from tidewright.sources.staging import stage
 
@@ -30,12 +29,13 @@ TOLERANCE_MINUTES = 35
 
 # These shape the work, never the result. Zones grow at about one knot, up to a fifth of a region.
 OBJECTS_PER_GROUP = 20_000
-REGION_TILES = 64
 ZONE_DEGREES_PER_HOUR = 0.02
 ZONE_MAX_DEGREES = 0.5
 ZONE_SIDE_PIECES = 8
+TASK_WAVES = 4
 
 _STATE = ["seed", "tier", "steps", "step", "clock", "lat", "lon"]
+_CELL_FIELDS = ["lat", "lon", "u", "v"]
 
 
 def advect(
@@ -51,7 +51,8 @@ def advect(
 
     ``seed`` identifies an object and may be of any type. A non-null ``tier`` confines it to that tier. Each step
     moves it with the nearest reading within 35 minutes in the finest tier that has one: anywhere or, with a
-    ``radius``, strictly within that many degrees. Without a reading it stands still for the hour.
+    ``radius``, strictly within that many degrees. It uses the decimal values of ``u`` and ``v``, and without a
+    reading the object stands still for the hour.
 
     Returns ``seed``, ``steps``, ``step``, ``step_time``, the unrounded ``lat`` and ``lon`` after the step, and the
     ``u``, ``v`` and ``resolution`` that caused it. These three are null at step 0, and 0, 0 and null without a
@@ -67,12 +68,12 @@ def advect(
         times.add_minutes(F.least(*ends), -TOLERANCE_MINUTES).alias("window_start"),
         times.add_minutes(F.greatest(*ends), TOLERANCE_MINUTES).alias("window_end"),
     )
-    index = TileIndex(snapshots.on_requested_days(observations, lifetimes), catalog)
+    tracer = _Tracer(snapshots.SnapshotList(observations, lifetimes), catalog, rules)
 
     starts = waiting.selectExpr("*", "double(NULL) AS u", "double(NULL) AS v", "string(NULL) AS resolution")
     traced = [starts.where("steps = 0") if ends_only else starts]
     while hours := waiting.selectExpr("max(steps - step)").first()[0]:
-        moved = stage(_Pass(index, catalog, rules).run(waiting.where("step < steps"), hours))
+        moved = stage(tracer.advance(waiting.where("step < steps"), hours))
         traced.append(moved.where("NOT paused").drop("paused"))
         waiting = moved.where("paused").select(_STATE)
 
@@ -81,25 +82,24 @@ def advect(
     return points.select("seed", "steps", "step", step_time, "lat", "lon", "u", "v", "resolution")
 
 
-class _Pass:
-    """One shuffle of objects and tiles, after which every object has finished or been paused further along."""
+class _Tracer:
+    """Moves objects in passes. After one shuffle, every object has finished or been paused further along.
 
-    def __init__(self, index: TileIndex, catalog: Catalog, rules: Rules) -> None:
-        self.index, self.catalog, self.rules = index, catalog, rules
-        # While no snapshot is larger than one region, groups take whole snapshots and nothing is ever paused.
-        self.regional = index.tiles_in_widest_snapshot > REGION_TILES**2
+    While every snapshot is small enough to be sent whole there is no index, no region and no need to pause.
+    """
+
+    def __init__(self, listed: snapshots.SnapshotList, catalog: Catalog, rules: Rules) -> None:
+        self.listed, self.catalog, self.rules = listed, catalog, rules
+        self.index = TileIndex(listed.observations, catalog, tile_search.NEAREST_FAN_OUT) if listed.has_large else None
 
-    def run(self, objects: DataFrame, hours: int) -> DataFrame:
+    def advance(self, objects: DataFrame, hours: int) -> DataFrame:
         grouped = self._group(objects, hours)
         zones = self._zones(grouped)
-        if self.regional:
-            zones = stage(zones)
-        limits = zones.where(F.lit(self.regional)).select("group", *SNAPSHOT, F.array(*EDGES).alias("zone"))
-        field = self._tiles(zones).unionByName(limits, allowMissingColumns=True).withColumns(
+        field = (self._whole_snapshots(zones) if self.index is None else self._zones_and_their_tiles(zones)).withColumns(
             {"clock": F.unix_micros("obs_time") * self.rules.sign, "res_rank": self.catalog.tier_rank()}
         )
         heads = grouped.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
-        stream = spread(heads.unionByName(field.drop("obs_time"), allowMissingColumns=True), "group")
+        stream = spread(heads.unionByName(field.drop("obs_time"), allowMissingColumns=True), "group", waves=TASK_WAVES)
         moved = objects.selectExpr("*", "false AS paused", "0D AS u", "0D AS v", "string(NULL) AS resolution")
         return stream.sortWithinPartitions("group", F.asc_nulls_first("clock"), "resolution").mapInArrow(
             partial(step_partition, rules=self.rules), moved.schema.toNullable()
@@ -108,10 +108,8 @@ class _Pass:
     def _group(self, objects: DataFrame, hours: int) -> DataFrame:
         """Periods as long as the longest trace, so that a tile is sent to at most two periods of a region."""
         parts = [F.col("tier").isNull(), F.col("tier"), F.floor(F.col("clock") / (hours * times.HOUR_MICROS))]
-        if self.regional:
-            for coordinate, step in (("lat", "lat_step"), ("lon", "lon_step")):
-                degrees = self.catalog.cell_size(step, "tier") * TILE_CELLS * REGION_TILES
-                parts.append(F.floor(F.col(coordinate) / degrees))
+        if self.index is not None:
+            parts += [F.floor(tile / REGION_TILES) for tile in tile_position(self.catalog, tier="tier").values()]
         named = objects.withColumn("group", F.concat_ws("/", *[part.cast("string") for part in parts]))
         sharded = Demand(named, ["group"], OBJECTS_PER_GROUP).sharded()
         return sharded.withColumn("group", F.expr("concat(group, '/', shard)")).drop("shard")
@@ -122,29 +120,30 @@ class _Pass:
         margin = F.least(F.col("ahead") * ZONE_DEGREES_PER_HOUR, F.lit(ZONE_MAX_DEGREES))
         sample_time = _time(F.col("clock") + F.col("ahead") * times.HOUR_MICROS, self.rules)
         moments = (
-            cohorts.withColumn("ahead", F.expr("explode(sequence(0, hours - 1))"))
+            spread(cohorts, "group")
+            .withColumn("ahead", F.expr("explode(sequence(0, hours - 1))"))
             .withColumns(geo.grown_box(margin, margin) | {"sample_time": sample_time})
             .withColumns(times.window_around("sample_time", TOLERANCE_MINUTES))
         )
-        consulted = snapshots.snapshots_in_window(moments, self.index.snapshots)
+        consulted = snapshots.snapshots_in_window(moments, self.listed.table)
         if self.rules.radius is None:
             consulted = snapshots.finest_tier(consulted, self.catalog, ["group", "sample_time"])
         return consulted.groupBy("group", *SNAPSHOT).agg(*geo.enclosing_box())
 
-    def _tiles(self, zones: DataFrame) -> DataFrame:
-        """The packed readings that each group needs. Objects move with the decimal values of ``u`` and ``v``."""
-        if not self.regional:
-            wanted = self.index.search(zones, lambda offered, _: offered.withColumn("tile", F.explode("tiles")))
-        else:
-            probes = zones.withColumns({"piece": F.lit(-1), "bound": nearest.search_bound(self.rules.radius or 0.0)})
-            if self.rules.radius is None:
-                probes = probes.unionByName(_border_pieces(zones))
-            keys = ["group", *SNAPSHOT]
-            near = nearest.tiles_near(self.index, spread(probes, *keys), [*keys, "piece"], EDGES)
-            wanted = near.select("group", *TILE).distinct()
-        demand = Demand(stage(wanted.select("group", *TILE)), TILE)
-        tiles = pack_tiles(self.index.readings(demand), "lat", "lon", decimal("u").alias("u"), decimal("v").alias("v"))
-        return demand.join(tiles).select("group", *SNAPSHOT, "cells")
+    def _whole_snapshots(self, zones: DataFrame) -> DataFrame:
+        demand = Demand(zones.select("group", *SNAPSHOT), SNAPSHOT)
+        rows = demand.restrict(self.listed.observations).withColumns(tile_position(self.catalog))
+        return demand.join(pack_tiles(rows, *_CELL_FIELDS)).selectExpr("group", *SNAPSHOT, "cells", "CAST(NULL AS array<double>) AS zone")
+
+    def _zones_and_their_tiles(self, zones: DataFrame) -> DataFrame:
+        zones, zone = stage(zones), ["group", *SNAPSHOT]
+        probes = zones.withColumns({"piece": F.lit(-1), "bound": tile_search.search_bound(self.rules.radius or 0.0)})
+        if self.rules.radius is None:
+            probes = probes.unionByName(_border_pieces(zones))
+        near = tile_search.tiles_near(self.index, spread(probes, *zone), [*zone, "piece"])
+        demand = Demand(near.select("group", *TILE).distinct(), TILE)
+        tiles = demand.join(pack_tiles(self.index.bounded_rows(demand), *_CELL_FIELDS)).select(*zone, "cells")
+        return tiles.unionByName(zones.select(*zone, F.array(*EDGES).alias("zone")), allowMissingColumns=True)
 
 
 def _border_pieces(zones: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def _border_pieces(zones: DataFrame) -> DataFrame:
     return (
         zones.withColumn("part", F.expr(f"explode(sequence(0, {ZONE_SIDE_PIECES - 1}))"))
         .selectExpr("group", *SNAPSHOT, "part", f"stack(4, {sides}) AS (side, south, north, west, east)")
-        .withColumns({"piece": F.expr("part * 4 + side"), "bound": nearest.search_bound(None)})
+        .withColumns({"piece": F.expr("part * 4 + side"), "bound": tile_search.search_bound(None)})
         .drop("part", "side")
     )
 

@@ -30,14 +30,14 @@ def first_rows_inside(
     after the ``shown`` columns have been computed.
     """
 
-    def choose(offered: DataFrame, depth: int) -> DataFrame:
+    def choose(offered: DataFrame) -> DataFrame:
         bands = Window.partitionBy(key).orderBy("obs_time", "tile.tile_row")
         certain = F.sum(F.expr(f"IF({_ENCLOSED}, tile.row_count, 0)"))
         ahead = certain.over(bands) - certain.over(bands.rangeBetween(Window.currentRow, Window.currentRow))
-        return _overlapping(offered, depth).withColumn("ahead", ahead).where(F.col("ahead") < limit).drop("ahead")
+        return offered.where(_OVERLAPS).withColumn("ahead", ahead).where(F.col("ahead") < limit).drop("ahead")
 
     tiles = index.search(boxes.where(geo.is_upright_box()), choose)
-    demand = Demand(stage(tiles.select(key, *EDGES, *TILE)), TILE)
+    demand = Demand(tiles.select(key, *EDGES, *TILE), TILE)
     variants = index.rows(demand).groupBy(*TILE, "lat", "lon", "u", "v").agg(F.count("*").alias("copies"))
     matches = demand.join(variants).where(geo.inside_box()).select(key, *OBSERVATION, "copies")
 
@@ -57,7 +57,7 @@ def totals_inside(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
 
     A tile that lies wholly inside a box contributes one precomputed subtotal; only tiles on the edge are opened.
     """
-    demand = Demand(stage(_tiles_of(index, boxes, key)), TILE)
+    demand = Demand(_tiles_of(index, boxes, key), TILE)
     speed = currents.speed()
     readings = index.readings(demand, F.count("*").alias("matched_rows")).withColumns(
         {"readings": F.lit(1).cast("long"), "sum_u": F.col("u").cast("double"), "sum_v": F.col("v").cast("double"),
@@ -89,7 +89,7 @@ def sample_inside(index: TileIndex, boxes: DataFrame, key: str, size: int) -> Da
     The sample is shared out over a box's tiles in proportion to their matches by systematic sampling from a
     hashed start, and drawn within a tile by hash. It is thus even across the box and the same on every run.
     """
-    demand = Demand(stage(_tiles_of(index, boxes, key)), TILE)
+    demand = Demand(_tiles_of(index, boxes, key), TILE)
     tiles = stage(pack_tiles(index.readings(demand), "lat", "lon", "u", "v"))
     inside = F.filter("cells", lambda cell: geo.inside_box(cell.lat, cell.lon))
     counted = demand.join(tiles).select(
@@ -109,18 +109,14 @@ def sample_inside(index: TileIndex, boxes: DataFrame, key: str, size: int) -> Da
     shares = counted.withColumns(running).where("matched_readings > 0").withColumn("quota", quota).where("quota > 0")
 
     lots = F.transform(inside, lambda cell: F.struct(F.xxhash64(key, "obs_time", cell).alias("lot"), cell.alias("cell")))
-    drawn = Demand(stage(shares), TILE).join(tiles).select(
+    drawn = Demand(shares, TILE).join(tiles).select(
         key, "obs_time", "matched_readings", F.inline(F.slice(F.sort_array(lots), 1, F.col("quota").cast("int")))
     )
     seq = F.row_number().over(Window.partitionBy(key).orderBy("obs_time", "cell.lat", "cell.lon"))
     return drawn.select(key, seq.alias("seq"), "obs_time", "cell.*", "matched_readings")
 
 
-def _overlapping(offered: DataFrame, _depth: int) -> DataFrame:
-    return offered.withColumn("tile", F.explode("tiles")).drop("tiles").where(_OVERLAPS)
-
-
 def _tiles_of(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
     """One row per box and tile that it overlaps; ``enclosed`` if it holds all of the tile's readings."""
-    tiles = index.search(boxes.where(geo.is_upright_box()), _overlapping)
+    tiles = index.search(boxes.where(geo.is_upright_box()), lambda offered: offered.where(_OVERLAPS))
     return tiles.select(key, *EDGES, *TILE, F.expr(_ENCLOSED).alias("enclosed"))

@@ -1,128 +1,99 @@
-"""The exact nearest-neighbour join between probes and snapshots, at any distance.
+"""The nearest-neighbour join between probes and snapshots: exact, at any distance, in one shuffle of the readings.
 
-The search is branch and bound over the tile index. Each side of a tight bounding box touches a reading, which
-gives a distance within which a reading is certain to exist (Roussopoulos, Kelley and Vincent, "Nearest Neighbor
-Queries", 1995). Boxes that lie beyond that bound cannot hold the winner or tie with it. A probe therefore meets
-a handful of tiles, whether it sits in the middle of the coverage or an ocean away from it.
+Work comes in *units* of bounded size. A snapshot that has been counted and found small is one unit. A large one is
+cut into regions, and the tile index finds the tiles that each region's probes can need, wherever those lie. A unit
+with a crowd of probes is split into shards. Units are hashed into bundles, probes and rows are cogrouped by bundle,
+and each task runs a binary search over its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidewright.catalog import Catalog
 from tidewright.functions import geo
-from tidewright.operators.skew import Demand
-from tidewright.operators.tile_index import TILE, TileIndex, pack_tiles
-from tidewright.sources.staging import stage
+from tidewright.kernels.search import nearest_in_bundle
+from tidewright.operators import skew, tile_search
+from tidewright.operators.snapshots import SnapshotList
+from tidewright.operators.tile_index import REGION_TILES, TILE, TileIndex, tile_position
+from tidewright.schemas import SNAPSHOT
 
-POINT_EDGES = ("probe_lat", "probe_lat", "probe_lon", "probe_lon")
+PROBES_PER_SHARD = 200_000
+ROWS_PER_BUNDLE = 1_000_000
+MIN_BUNDLES_PER_CORE = 8
+
+_UNIT = ["snapshot_id", "region_row", "region_col"]
+_ADDRESS = [*SNAPSHOT, "snapshot_id", "bundle"]
+_FOUND = "lat float, lon float, u float, v float, squared double"
+
+
+class Tolerance(NamedTuple):
+    """Accept a reading at up to ``1 + share`` times the nearest one's distance, plus ``degrees``."""
+
+    share: float
+    degrees: Column
 
 
 def nearest_readings(
-    index: TileIndex,
+    listed: SnapshotList,
+    catalog: Catalog,
     probes: DataFrame,
     keys: Sequence[str],
     *,
     count: int = 1,
     radius: float | None = None,
     ties: Sequence[Column] = (),
-    settle_for: Callable[[Column], Column] | None = None,
+    tolerance: Tolerance | None = None,
 ) -> DataFrame:
     """Per value of ``keys``, the ``count`` readings nearest to ``probe_lat`` and ``probe_lon``.
 
-    ``probes`` has a row for each snapshot that a key may draw on. Distance is Euclidean in degrees and, with a
-    ``radius``, strictly less than it. Equal distances are settled by ``ties``, then by the lowest time and
-    position. The result has the probes' columns, ``lat``, ``lon``, ``u``, ``v`` and ``distance_deg``.
-
-    ``settle_for`` makes a search for one reading approximate: it maps the true distance to the greatest acceptable.
+    ``probes`` has a row of ``listed.table`` for each snapshot that a key may draw on. Distance is Euclidean in
+    degrees and, with a ``radius``, strictly less than it. Equal distances are settled by ``ties``, then by the lowest
+    time, position and value. The result adds ``lat``, ``lon``, ``u``, ``v`` and ``distance_deg`` to the probes.
     """
-    tiles = tiles_near(index, probes.withColumn("bound", search_bound(radius)), keys, POINT_EDGES, count)
-    if settle_for is not None:
-        tiles = _worth_opening(tiles, keys, settle_for)
-    demand = Demand(stage(tiles.select(*probes.columns, "tile_row", "tile_col")), TILE)
-    paired = demand.join(pack_tiles(index.readings(demand), "lat", "lon", "u", "v"))
-
-    # Only the best of each tile go on to be ranked against other tiles.
-    distances = F.transform("cells", lambda cell: geo.squared_distance("probe_lat", "probe_lon", cell.lat, cell.lon))
-    cutoff = F.array_min(distances) if count == 1 else F.array_max(F.slice(F.sort_array(distances), 1, count))
-    finalists = (
-        paired.withColumn("cutoff", cutoff)
-        .select(*probes.columns, "cutoff", F.inline("cells"))
-        .withColumn("squared", geo.squared_distance("probe_lat", "probe_lon", "lat", "lon"))
-        .where("squared <= cutoff")
-        .withColumn("distance_deg", F.sqrt("squared"))
-    )
+    share, slack = tolerance or (0.0, F.lit(0.0))
+    home = tile_position(catalog, "probe_lat", "probe_lon")
+    region = {name: F.when(listed.is_large(), F.floor(tile / REGION_TILES)).otherwise(0) for name, tile in zip(_UNIT[1:], home.values())}
+    units = skew.Demand(probes.withColumns(region), _UNIT, PROBES_PER_SHARD)
+    bundled = units.sharded().withColumn("bundle", F.pmod(F.hash(*_UNIT, "shard"), F.lit(_bundle_count(listed, units))))
+
+    whole = skew.broadcast_if_small(bundled.where(~listed.is_large()).select(_ADDRESS).distinct(), units.most_shards)
+    rows = listed.observations.join(whole, SNAPSHOT)
+    if listed.has_large:
+        crowds = bundled.where(listed.is_large()).groupBy(*_ADDRESS, F.struct(*home.values()).alias("home"))
+        boxes = crowds.agg(*geo.bounding_box("probe_lat", "probe_lon")).withColumn("bound", tile_search.search_bound(radius))
+        index = TileIndex(listed.large_observations(), catalog, tile_search.NEAREST_FAN_OUT)
+        box = ["snapshot_id", "bundle", "home"]
+        near = tile_search.tiles_near(index, skew.spread(boxes, *box), box, count, share)
+        tiles = skew.Demand(near.select(*_ADDRESS, "tile_row", "tile_col").distinct(), TILE)
+        rows = rows.unionByName(tiles.join(index.bounded_rows(tiles)).select(rows.columns))
+
+    def search(bundle_probes: pa.Table, bundle_rows: pa.Table) -> pa.Table:
+        return nearest_in_bundle(bundle_probes, bundle_rows, count)
+
+    asking = bundled.select(*probes.columns, "bundle", slack.alias("slack")).drop("row_count")
+    # Both sides descend from the probes, and a cogroup needs their columns to be distinct.
+    offered = rows.select([F.col(name).alias(name) for name in ("bundle", "snapshot_id", "lat", "lon", "u", "v")])
+    schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
+    found = asking.groupBy("bundle").cogroup(offered.groupBy("bundle")).applyInArrow(search, schema)
+
+    found = found.withColumn("distance_deg", F.sqrt("squared"))
     if radius is not None:
-        finalists = finalists.where(F.col("distance_deg") < radius)
-
+        found = found.where(F.col("distance_deg") < radius)
     by_distance = Window.partitionBy(*keys).orderBy("squared", *ties, "obs_time", "lat", "lon")
-    ranked = finalists.withColumn("place", F.row_number().over(by_distance))
-    return ranked.where(F.col("place") <= count).drop("cutoff", "squared", "place")
+    ranked = found.withColumn("place", F.row_number().over(by_distance))
+    return ranked.where(F.col("place") <= count).drop("snapshot_id", "bundle", "slack", "squared", "place")
 
 
-def search_bound(radius: float | None) -> Column:
-    """The squared distance at which a search gives up, a hair wide so that rounding never hides a reading."""
-    return F.lit(float("inf") if radius is None else radius * radius * (1 + 1e-9))
-
-
-def tiles_near(
-    index: TileIndex, probes: DataFrame, keys: Sequence[str], edges: Sequence[str], count: int = 1
-) -> DataFrame:
-    """The tiles that may hold one of the ``count`` readings nearest to some point of each probe.
-
-    A probe is the box whose south, north, west and east columns ``edges`` names; a point is a box of no size.
-    Its ``bound`` column is the squared distance beyond which nothing is of interest. Each result row has a
-    ``tile`` and the squared ``gap`` between it and the probe.
-    """
-    south, north, west, east = edges
-    gap = (
-        f"{_square(f'greatest(t.south - {north}, {south} - t.north, 0D)')}"
-        f" + {_square(f'greatest(t.west - {east}, {west} - t.east, 0D)')}"
-    )
-    closest = "array(array_min(gaps))" if count == 1 else f"slice(sort_array(gaps), 1, {count})"
-    certain = f"array_max(transform({closest}, g -> {_certain_reach('g.tile', edges)}))"
-
-    def choose(offered: DataFrame, depth: int) -> DataFrame:
-        near = (
-            offered.drop("gap")
-            .withColumn("gaps", F.expr(f"transform(tiles, t -> struct({gap} AS gap, t AS tile))"))
-            .withColumn("bound", F.expr(f"least(bound, IF(size(gaps) >= {count}, {certain}, NULL))"))
-            .select("*", F.inline("gaps"))
-            .where("gap <= bound")
-            .drop("gaps", "tiles")
-        )
-        if depth:
-            tightest = F.min("bound").over(Window.partitionBy(*keys))
-            near = near.withColumn("bound", tightest).where("gap <= bound")
-        return near
-
-    return index.search(probes, choose)
-
-
-def _worth_opening(tiles: DataFrame, keys: Sequence[str], settle_for: Callable[[Column], Column]) -> DataFrame:
-    """The tile with the best guarantee, and those that could beat it by more than the caller cares about."""
-    surest_first = Window.partitionBy(*keys).orderBy("reach", *TILE)
-    ranked = tiles.withColumn("reach", F.sqrt(F.expr(_certain_reach("tile", POINT_EDGES)))).withColumns(
-        {"is_surest": F.row_number().over(surest_first) == 1, "assured": F.first("reach").over(surest_first)}
-    )
-    return ranked.where(F.col("is_surest") | (settle_for(F.sqrt("gap")) < F.col("assured")))
-
-
-def _certain_reach(tile: str, edges: Sequence[str]) -> str:
-    """SQL for the squared distance within which every point of the probe has a reading of ``tile``."""
-    south, north, west, east = edges
-
-    def to_sides(low: str, high: str, *sides: str) -> str:
-        return ", ".join(f"greatest({tile}.{side} - {low}, {high} - {tile}.{side})" for side in sides)
-
-    lat, lon = to_sides(south, north, "south", "north"), to_sides(west, east, "west", "east")
-    along_parallel = f"{_square(f'least({lat})')} + {_square(f'greatest({lon})')}"
-    along_meridian = f"{_square(f'greatest({lat})')} + {_square(f'least({lon})')}"
-    return f"least({along_parallel}, {along_meridian})"
-
-
-def _square(term: str) -> str:
-    return f"{term} * {term}"
+def _bundle_count(listed: SnapshotList, units: skew.Demand) -> int:
+    """Enough bundles to keep every core busy, and to hold all probes, all rows and the copies made for shards."""
+    rows = listed.total_rows + units.row_count + units.extra_shards * listed.whole_limit
+    cores = units.rows.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_BUNDLES_PER_CORE * cores, math.ceil(rows / ROWS_PER_BUNDLE))

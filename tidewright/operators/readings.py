@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, times
-from tidewright.functions.numbers import exact
-from tidewright.schemas import READING
+from tidewright.functions.numbers import all_finite, exact
+from tidewright.schemas import OBSERVATION, READING
 
 
 class Box(NamedTuple):
@@ -42,6 +42,11 @@ def distinct_readings(observations: DataFrame, *totals: Column) -> DataFrame:
     return first_by(observations, READING, ["u", "v"], *totals)
 
 
+def located(observations: DataFrame) -> DataFrame:
+    """The six stored columns of the rows that have a finite position."""
+    return observations.select(OBSERVATION).where(all_finite("lat", "lon"))
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Add ``obs_day``, unless the rows come from a partitioned archive and have it already."""
     return rows if "obs_day" in rows.columns else rows.withColumn("obs_day", times.utc_day("obs_time"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewright.sources.staging import stage_and_measure
+
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 50_000
 
@@ -20,15 +22,15 @@ def fits_broadcast(counted_rows: int) -> bool:
     return counted_rows <= MAX_BROADCAST_ROWS
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over at least all cores, for rows that are few in bytes but much work each."""
+def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
+    """Partition by ``keys`` into at least ``waves`` tasks per core, for rows whose bytes understate their work."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(waves * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
 
 
 class Demand:
-    """How many of ``rows`` ask for each value of ``keys``, measured once.
+    """The ``rows`` that ask for something by ``keys``, staged and measured once.
 
     A key that more than ``rows_per_shard`` rows ask for, such as the place and hour of an incident, is cut into
     as many shards as it needs. Its rows are dealt out by a hash of their content, so a retried task deals them
@@ -36,32 +38,38 @@ class Demand:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None) -> None:
-        self.rows = rows
+        rows_per_shard = rows_per_shard or ROWS_PER_SHARD
         self.keys = list(keys)
-        shards = F.ceil(F.count("*") / (rows_per_shard or ROWS_PER_SHARD))
-        self._shards = rows.groupBy(*keys).agg(shards.alias("shards"))
-        self._wanted_keys, self._crowded_keys = self._shards.selectExpr("count(*)", "count_if(shards > 1)").first()
+        self.rows, measured = stage_and_measure(rows, rows=F.count("*"))
+        self.row_count = measured["rows"]
+        self._shards = self.rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
+
+        # Few rows cannot crowd any key, and their number is then bound enough on the number of shards.
+        self.most_shards, self.extra_shards = self.row_count, 0
+        if self.row_count > rows_per_shard:
+            self.most_shards, self.extra_shards = self._shards.selectExpr("sum(shards)", "sum(shards - 1)").first()
 
     def restrict(self, supply: DataFrame) -> DataFrame:
         """Drop supply that nobody asks for before it is shuffled, if the wanted keys are few enough to broadcast."""
-        if not fits_broadcast(self._wanted_keys):
+        if not fits_broadcast(self.most_shards):
             return supply
-        return supply.join(F.broadcast(self._shards.select(self.keys)), self.keys, "left_semi")
+        wanted = self.rows if self.most_shards == self.row_count else self._shards
+        return supply.join(F.broadcast(wanted.select(self.keys)), self.keys, "left_semi")
 
     def join(self, supply: DataFrame, how: str = "inner") -> DataFrame:
         """Equi-join the rows to ``supply`` with crowded keys split."""
-        if not self._crowded_keys:
+        if not self.extra_shards:
             return self.rows.join(supply, self.keys, how)
         copies = self._with_shards(supply).withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
         return self.sharded().join(copies.drop("shards"), [*self.keys, "shard"], how).drop("shard")
 
     def sharded(self) -> DataFrame:
         """The rows with their ``shard`` number, which is 0 unless their key is crowded."""
-        if not self._crowded_keys:
+        if not self.extra_shards:
             return self.rows.withColumn("shard", F.lit(0))
         shard = F.pmod(F.xxhash64(*self.rows.columns), F.col("shards"))
         return self._with_shards(self.rows).withColumn("shard", shard).drop("shards")
 
     def _with_shards(self, frame: DataFrame) -> DataFrame:
-        crowded = broadcast_if_small(self._shards.where("shards > 1"), self._crowded_keys)
+        crowded = broadcast_if_small(self._shards.where("shards > 1"), self.extra_shards)
         return frame.join(crowded, self.keys, "left").fillna(1, ["shards"])

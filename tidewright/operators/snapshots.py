@@ -12,10 +12,43 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.operators.readings import with_day
+from tidewright.operators.readings import located, with_day
+from tidewright.operators.skew import broadcast_if_small
+from tidewright.schemas import SNAPSHOT
+from tidewright.sources.staging import stage_and_measure
 
 MAX_LISTED_DAYS = 20_000
 
+# A snapshot of up to this many rows, about 50 MB, may be handed to a task whole.
+WHOLE_SNAPSHOT_ROWS = 2_000_000
+
+
+class SnapshotList:
+    """The snapshots on the days that ``requests`` ask about, as a ``table`` with their id and their ``row_count``.
+
+    Listing them reads two run-length encoded columns, and tells the joins which snapshots have to be cut up.
+    """
+
+    def __init__(self, observations: DataFrame, requests: DataFrame) -> None:
+        relevant = on_requested_days(observations, requests)
+        counted = relevant.groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
+        table, size = stage_and_measure(
+            counted.withColumn("snapshot_id", F.monotonically_increasing_id()),
+            snapshots=F.count("*"),
+            rows=F.sum("row_count"),
+            largest=F.max("row_count"),
+        )
+        self.observations = located(relevant)
+        self.table = broadcast_if_small(table, size["snapshots"])
+        self.total_rows, self.whole_limit = size["rows"], WHOLE_SNAPSHOT_ROWS
+        self.has_large = size["largest"] > self.whole_limit
+
+    def is_large(self) -> Column:
+        return F.col("row_count") > self.whole_limit
+
+    def large_observations(self) -> DataFrame:
+        return self.observations.join(self.table.where(self.is_large()), SNAPSHOT, "left_semi")
+
 
 def on_requested_days(observations: DataFrame, requests: DataFrame) -> DataFrame:
     """Narrow the archive to the days that some window touches, as filters that prune partitions and row groups."""

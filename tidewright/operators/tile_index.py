@@ -1,9 +1,9 @@
 """A pyramid of bounding boxes over every snapshot, so that a request meets only the cells that can matter to it.
 
-One pass over the archive, reduced on the map side, outlines each *tile* of 8 by 8 grid cells. Tiles are grouped
-8 by 8 into coarser ones until each snapshot has only a few at the top. A search joins its way down, discarding
-boxes at every level, and only the tiles left at the bottom are ever shuffled with their readings. Every array
-and group on the way is bounded by this geometry, however large a snapshot is and however often it was loaded.
+One pass over the archive, reduced on the map side, outlines each *tile* of 8 by 8 grid cells. Tiles are grouped into
+coarser ones until each snapshot has only a few at the top. A search joins its way down, discarding boxes at every
+level, and only the tiles left at the bottom are ever shuffled with their readings. Every array and group on the way
+is bounded by this geometry, however large a snapshot is and however often it was loaded.
 """
 
 from __future__ import annotations
@@ -11,21 +11,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
-from tidewright.functions.numbers import all_finite, exact
+from tidewright.functions.numbers import exact
 from tidewright.operators import skew
-from tidewright.operators.readings import first_by
-from tidewright.schemas import EDGES, OBSERVATION, SNAPSHOT
+from tidewright.operators.readings import first_by, located
+from tidewright.schemas import EDGES, SNAPSHOT
 from tidewright.sources.staging import stage
 
 TILE = [*SNAPSHOT, "tile_row", "tile_col"]
 TILE_CELLS = 8
-LEVEL_BITS = 3
-MAX_TOP_TILES = 256
+
+# The side of a region, the part of a large snapshot that one task works on.
+REGION_TILES = 64
+
+# Repeats are resolved before the shuffle once any tile holds more rows than this, 16 per cell.
+MAX_RAW_TILE_ROWS = 1024
 
 
 class _Level(NamedTuple):
@@ -36,39 +40,40 @@ class _Level(NamedTuple):
 
 
 class TileIndex:
-    """The index of ``observations``. Building it runs the outline pass; narrow the archive by day first."""
+    """The index of ``observations``, with ``fan_out`` by ``fan_out`` tiles to a parent.
 
-    def __init__(self, observations: DataFrame, catalog: Catalog) -> None:
-        located = observations.select(OBSERVATION).where(all_finite("lat", "lon"))
-        self._rows = located.withColumns(_tile_position(catalog))
+    Building it runs the outline pass, so narrow the archive to the days of interest first.
+    """
 
+    def __init__(self, observations: DataFrame, catalog: Catalog, fan_out: int = 32) -> None:
+        self._rows = located(observations).withColumns(tile_position(catalog))
         tiles = stage(self._rows.groupBy(TILE).agg(*geo.bounding_box(), F.count("*").alias("row_count")))
-        snapshots, total, widest = _measure(tiles)
-        self.snapshots = skew.broadcast_if_small(tiles.select(SNAPSHOT).distinct(), snapshots)
-        self.tiles_in_widest_snapshot = widest
+        size = _measure(tiles)
+        self.snapshots = skew.broadcast_if_small(tiles.select(SNAPSHOT).distinct(), size.snapshots)
+        self._has_crowded_tile = size.fullest_tile > MAX_RAW_TILE_ROWS
 
         self._levels: list[_Level] = []
-        while widest > MAX_TOP_TILES:
-            tiles = stage(_group_tiles(tiles, lambda index: F.shiftright(index, LEVEL_BITS)))
-            self._levels.insert(0, _Level(tiles.select(*TILE, "tiles"), total))
-            _, total, widest = _measure(tiles)
+        while size.widest_snapshot > 4 * fan_out**2:
+            tiles = stage(_group_tiles(tiles, lambda index: F.floor(F.col(index) / fan_out)))
+            self._levels.insert(0, _Level(tiles.select(*TILE, "tiles"), size.tiles))
+            size = _measure(tiles)
         top = _group_tiles(tiles, lambda _: F.lit(0))
-        self._levels.insert(0, _Level(top.select(*SNAPSHOT, "tiles"), total))
+        self._levels.insert(0, _Level(top.select(*SNAPSHOT, "tiles"), size.tiles))
 
-    def search(self, requests: DataFrame, choose: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    def search(self, requests: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """One row per request and bottom-level ``tile`` that survives ``choose`` at every level.
 
-        Each request names a snapshot. ``choose`` receives the requests with the array ``tiles`` of boxes to
-        consider, and the depth from 0, and returns a row with a ``tile`` struct for each box to look into.
+        Each request names a snapshot. ``choose`` receives a row per request and ``tile`` on offer, a struct of its
+        edges and its ``row_count``, and returns the rows whose tiles are worth looking into.
         """
         for depth, level in enumerate(self._levels):
-            keys = TILE if depth else SNAPSHOT
+            keys, requests = TILE if depth else SNAPSHOT, requests.drop("tile")
             if skew.fits_broadcast(level.tiles):
                 offered = requests.join(F.broadcast(level.directory), keys)
             else:
-                offered = skew.Demand(stage(requests), keys).join(level.directory)
-            chosen = choose(offered.drop("tile", "tile_row", "tile_col"), depth)
-            requests = chosen.drop("tiles").select("*", "tile.tile_row", "tile.tile_col")
+                offered = skew.Demand(requests, keys).join(level.directory)
+            chosen = choose(offered.withColumn("tile", F.explode("tiles")).drop("tiles", "tile_row", "tile_col"))
+            requests = chosen.select("*", "tile.tile_row", "tile.tile_col")
         return requests
 
     def rows(self, demand: skew.Demand) -> DataFrame:
@@ -79,17 +84,23 @@ class TileIndex:
         """Like :meth:`rows`, with one row per reading: the lowest ``u``, then ``v``."""
         return first_by(self.rows(demand), [*TILE, "lat", "lon"], ["u", "v"], *totals)
 
+    def bounded_rows(self, demand: skew.Demand) -> DataFrame:
+        """For callers that resolve repeats themselves: :meth:`rows` if no tile has too many, else :meth:`readings`."""
+        return self.readings(demand) if self._has_crowded_tile else self.rows(demand)
 
-def pack_tiles(readings: DataFrame, *fields: Column | str) -> DataFrame:
-    """One row per tile with its distinct readings in the array ``cells``."""
-    return readings.groupBy(TILE).agg(F.collect_list(F.struct(*fields)).alias("cells"))
 
+def tile_position(catalog: Catalog, lat: str = "lat", lon: str = "lon", tier: str = "resolution") -> dict[str, Column]:
+    """The ``tile_row`` and ``tile_col`` of a position in the tier named in column ``tier``."""
 
-def _tile_position(catalog: Catalog) -> dict[str, Column]:
     def index(coordinate: str, step: str) -> Column:
-        return F.floor(exact(coordinate) / (catalog.cell_size(step) * TILE_CELLS))
+        return F.floor(exact(coordinate) / (catalog.cell_size(step, tier) * TILE_CELLS))
+
+    return {"tile_row": index(lat, "lat_step"), "tile_col": index(lon, "lon_step")}
+
 
-    return {"tile_row": index("lat", "lat_step"), "tile_col": index("lon", "lon_step")}
+def pack_tiles(rows: DataFrame, *fields: Column | str) -> DataFrame:
+    """One row per tile with its rows in the array ``cells``. The caller must have bounded the rows per tile."""
+    return rows.groupBy(TILE).agg(F.collect_list(F.struct(*fields)).alias("cells"))
 
 
 def _group_tiles(tiles: DataFrame, parent: Callable[[str], Column]) -> DataFrame:
@@ -102,7 +113,8 @@ def _group_tiles(tiles: DataFrame, parent: Callable[[str], Column]) -> DataFrame
     )
 
 
-def _measure(tiles: DataFrame) -> tuple[int, int, int]:
-    """The number of snapshots, of tiles, and of tiles in the widest snapshot."""
-    sizes = tiles.groupBy(SNAPSHOT).agg(F.count("*").alias("size"))
-    return tuple(sizes.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)").first())
+def _measure(tiles: DataFrame) -> Row:
+    per_snapshot = tiles.groupBy(SNAPSHOT).agg(F.count("*").alias("tiles"), F.max("row_count").alias("fullest"))
+    return per_snapshot.selectExpr(
+        "count(*) AS snapshots", "sum(tiles) AS tiles", "max(tiles) AS widest_snapshot", "max(fullest) AS fullest_tile"
+    ).fillna(0).first()

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tidewright.sources.folders import ScratchFolder
 
@@ -27,6 +27,13 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Like :func:`stage`, also returning aggregates taken during the write, at no further cost. Nulls become 0."""
+    observation = Observation()
+    staged = stage(frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return staged, {name: value or 0 for name, value in observation.get.items()}
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, so that a long-lived job does not pile them up."""
