@@ -1,4 +1,4 @@
-"""What the archive holds and what it lacks. These take the stored rows, repeats included."""
+"""What the archive holds and what it lacks. Unless noted, these take the stored rows, repeats included."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.lookups.documents import json_text
-from tidewright.operators.readings import with_day
+from tidewright.operators.readings import window_per, with_day
+from tidewright.operators.skew import measured_for_join
 from tidewright.schemas import CELL, READING, SNAPSHOT, TIER_DAY
 
 # 2^14 registers per sketch give a standard error below 1%.
@@ -44,18 +45,18 @@ def tier_holes(observations: DataFrame) -> DataFrame:
     return hours.groupBy("resolution", *bounds).agg(F.count("*").alias("missing_hours"), F.count("covered").alias("covered_hours"))
 
 
-def cell_records(observations: DataFrame) -> DataFrame:
-    """Per cell: when it was seen, in what share of its tier's snapshots, and its longest gap."""
-    previous = F.lag("obs_time").over(Window.partitionBy(CELL).orderBy("obs_time"))
-    seen = observations.select(READING).distinct().withColumn("gap", times.hours_between(previous, "obs_time"))
+def cell_records(readings: DataFrame) -> DataFrame:
+    """Per cell: when it was seen, in what share of its tier's snapshots, and its longest gap. Needs distinct readings."""
+    previous = F.lag("obs_time").over(window_per(*CELL).orderBy("obs_time"))
+    seen = readings.withColumn("gap", times.hours_between(previous, "obs_time"))
     cells = seen.groupBy(CELL).agg(
         F.min("obs_time").alias("first_seen"),
         F.max("obs_time").alias("last_seen"),
         F.count("*").alias("times_seen"),
         F.max("gap").alias("longest_gap_hours"),
     )
-    tiers = observations.groupBy("resolution").agg(F.count_distinct("obs_time").alias("snapshots"))
-    return cells.join(tiers, "resolution").selectExpr(
+    tiers = readings.groupBy("resolution").agg(F.count_distinct("obs_time").alias("snapshots"))
+    return cells.join(measured_for_join(tiers), "resolution").selectExpr(
         *CELL, "first_seen", "last_seen", "times_seen", "times_seen / snapshots AS coverage", "longest_gap_hours"
     )
 

@@ -6,11 +6,12 @@ hourly feed, however many cells or replayed copies the archive has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, times
 from tidewright.functions.numbers import exact
+from tidewright.operators.readings import window_per
 from tidewright.schemas import CELL, OBSERVATION
 
 TIDE_HALF_WINDOW_HOURS = 12
@@ -23,7 +24,7 @@ MIN_SPELL_HOURS = 3
 def hours_away(value: Column, hours: int) -> Column:
     """``value`` of the same cell exactly ``hours`` later (earlier if negative); null if it has no reading then."""
     offset = hours * times.HOUR_MICROS
-    return F.first(value).over(Window.partitionBy(CELL).orderBy("obs_micros").rangeBetween(offset, offset))
+    return F.first(value).over(window_per(*CELL).orderBy("obs_micros").rangeBetween(offset, offset))
 
 
 def on_timeline(readings: DataFrame) -> DataFrame:
@@ -37,10 +38,10 @@ def is_strong(min_knots: float = STRONG_KNOTS) -> Column:
 
 def remove_tide(readings: DataFrame) -> DataFrame:
     """Per whole-hour reading, the centred 25-hour mean of its cell; null where too many of those hours are missing."""
-    day = Window.partitionBy(CELL).orderBy("hour").rangeBetween(-TIDE_HALF_WINDOW_HOURS, TIDE_HALF_WINDOW_HOURS)
-    count = F.count("*").over(day)
-    slow = [F.when(count >= MIN_TIDE_WINDOW_READINGS, F.avg(name).over(day)).alias(f"slow_{name}") for name in ("u", "v")]
-    return _hourly(readings).select(*CELL, "obs_time", count.cast("int").alias("window_readings"), *slow)
+    day = window_per(*CELL).orderBy("hour").rangeBetween(-TIDE_HALF_WINDOW_HOURS, TIDE_HALF_WINDOW_HOURS)
+    sums = {f"sum_{name}": F.sum(name).over(day) for name in "uv"} | {"window_readings": F.count("*").over(day).cast("int")}
+    slow = [f"IF(window_readings >= {MIN_TIDE_WINDOW_READINGS}, sum_{name} / window_readings, NULL) AS slow_{name}" for name in "uv"]
+    return _hourly(readings).withColumns(sums).selectExpr(*CELL, "obs_time", "window_readings", *slow)
 
 
 def find_spikes(readings: DataFrame, min_jump: float = SPIKE_JUMP_MS) -> DataFrame:
@@ -58,7 +59,7 @@ def find_spells(readings: DataFrame, min_knots: float = STRONG_KNOTS, min_hours:
     """Each unbroken run of at least ``min_hours`` strong whole-hour readings of a cell, with its peak."""
     strong = _hourly(readings).where(is_strong(min_knots)).withColumn("speed", currents.speed())
     # Within a run the hour and the row number rise together, so their difference names the run.
-    run = F.col("hour") - F.row_number().over(Window.partitionBy(CELL).orderBy("hour"))
+    run = F.col("hour") - F.row_number().over(window_per(*CELL).orderBy("hour"))
     spells = strong.withColumn("run", run).groupBy(*CELL, "run").agg(
         F.min("obs_time").alias("start_time"),
         F.max("obs_time").alias("end_time"),

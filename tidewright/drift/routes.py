@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewright.functions import geo
 from tidewright.operators.clustering import assign_clusters
+from tidewright.operators.skew import measured_for_join
 from tidewright.sources.staging import stage
 
 ROUTES = 8
@@ -46,7 +47,7 @@ def cluster_routes(tracks: DataFrame, routes: int = ROUTES) -> DataFrame:
     trips = routed.groupBy(*_ORIGIN, "route").agg(
         F.count("*").alias("trips"), F.avg("end_lat").alias("usual_end_lat"), F.avg("end_lon").alias("usual_end_lon")
     )
-    usual = stage(trips.withColumn("origin_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(_ORIGIN))))
+    usual = measured_for_join(trips.withColumn("origin_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(_ORIGIN))))
     stranded = shapes.where("NOT has_data").withColumn("role", F.lit("no_data"))
     return judged.join(usual, [*_ORIGIN, "route"]).unionByName(stranded, allowMissingColumns=True).select(
         "request_id", *_ORIGIN, "route", "role", "deviation_nm", "route_tracks", "origin_share", "usual_end_lat", "usual_end_lon"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.operators.readings import last_by
-from tidewright.operators.skew import Demand
+from tidewright.operators.skew import Demand, measured_for_join
 from tidewright.operators.snapshots import on_days_of
 from tidewright.schemas import OBSERVATION, READING, SNAPSHOT
 from tidewright.sources.archive import Archive
@@ -41,7 +41,7 @@ def repair_holes(good_lines: DataFrame, archive: Archive, log: DataFrame, catalo
     stored = stage(archive.scan().select(SNAPSHOT).distinct())
     earliest = stored.groupBy("resolution").agg(F.min("obs_time").alias("earliest"))
     absent = behind.select(SNAPSHOT).distinct().join(stored, SNAPSHOT, "left_anti")
-    holes = stage(absent.join(earliest, "resolution").where("obs_time > earliest"))
+    holes = measured_for_join(absent.join(earliest, "resolution").where("obs_time > earliest"))
     return archive.append_missing(behind.join(holes, SNAPSHOT, "left_semi"))
 
 

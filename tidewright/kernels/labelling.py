@@ -10,7 +10,7 @@ ROW_STRIDE = 1 << 32
 
 
 def label_cells(cells: pa.Table) -> pa.Table:
-    """Add ``patch``: the lowest node that each cell reaches through side neighbours of its own ``obs_time``."""
+    """Add ``piece``: the lowest node that each cell reaches through side neighbours of its own ``obs_time``."""
     nodes, snapshot, vertex = _number(cells["obs_time"].to_numpy(), cells["node"].to_numpy())
     by_column = np.lexsort((nodes, nodes % ROW_STRIDE, snapshot))
     links = []
@@ -18,7 +18,7 @@ def label_cells(cells: pa.Table) -> pa.Table:
         touching = (np.diff(nodes[order]) == step) & (np.diff(snapshot[order]) == 0)
         links.append([order[:-1][touching], order[1:][touching]])
     root = _lowest_reachable(len(nodes), *np.hstack(links))
-    return cells.append_column("patch", pa.array(nodes[root[vertex]]))
+    return cells.append_column("piece", pa.array(nodes[root[vertex]]))
 
 
 def label_links(links: pa.Table) -> pa.Table:

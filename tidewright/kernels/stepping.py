@@ -112,7 +112,7 @@ class _Objects:
         snapshot, cell, strayed = field.sample(self.clock[who], self.lat[who], self.lon[who], self.rules)
         carried = (cell >= 0) & ~strayed
         u, v = np.zeros((2, len(who)))
-        u[carried], v[carried] = map(_decimal, select(cell[carried], field.cells.u, field.cells.v))
+        u[carried], v[carried] = map(decimal_values, select(cell[carried], field.cells.u, field.cells.v))
 
         seconds = 3600 * self.rules.sign
         self.lon[who] += u * seconds / (METRES_PER_DEGREE * np.cos(np.radians(self.lat[who])))
@@ -132,7 +132,7 @@ def _split_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, end - start)
 
 
-def _decimal(values: np.ndarray) -> np.ndarray:
+def decimal_values(values: np.ndarray) -> np.ndarray:
     """The shortest decimals that read back as these floats. Up to four decimals this needs no detour through text."""
     decimals = values.astype(float).round(4)
     longer = (decimals.astype(values.dtype) != values) | (np.abs(values) >= 100)

@@ -11,7 +11,9 @@ from tidewright.functions.numbers import all_finite
 from tidewright.lookups import areas
 from tidewright.operators import boxes, snapshots
 from tidewright.operators.readings import first_by
+from tidewright.operators.tile_index import TileIndex
 from tidewright.schemas import EDGES
+from tidewright.session import concurrently
 
 SLIDER_HOURS = 24
 VIEW_MARGIN_DEGREES = 0.5
@@ -48,12 +50,8 @@ def pad_boxes(views: DataFrame, margin: float = VIEW_MARGIN_DEGREES) -> DataFram
 
 def view_arrows(views: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The arrows of each valid view: the area answer for its padded box at the hour that its slider picks."""
-    valid = views.fillna(_NEWEST, ["slider"]).where(all_finite(*EDGES) & F.col("slider").between(0, _NEWEST))
-    timed = areas.timed_boxes(pad_boxes(valid).withColumn("view_time", _slider_time(observations)), "view_time", "view_id")
-    index, matches = areas.match_boxes(timed, "view_id", observations, catalog)
-
-    reading = currents.shown_reading()
-    shown = {"direction_deg": reading["direction_deg"], "knots": currents.knots(reading["speed_ms"])}
+    index, matches = _match_views(views, observations, catalog)
+    shown = _arrow_fields()
     arrows = boxes.first_rows_inside(index, matches, "view_id", areas.MAX_ROWS, shown)
     return arrows.select("view_id", "seq", "obs_time", "lat", "lon", *shown, currents.intensity("knots").alias("intensity"))
 
@@ -61,32 +59,37 @@ def view_arrows(views: DataFrame, observations: DataFrame, catalog: Catalog) ->
 def tap_readings(views: DataFrame, observations: DataFrame, catalog: Catalog, radius: float = TAP_RADIUS_DEGREES) -> DataFrame:
     """For each tap, the nearest arrow of its own view strictly within ``radius`` degrees, described in words.
 
-    Taps and arrows meet on map tiles as wide as the circle, of which a tap's circle touches at most four.
+    A tap looks only at the readings around it. A view's arrows are listed only if the row limit may cut them short,
+    to learn which readings are beyond the last one shown.
     """
     tapped = views.where(F.size("taps") > 0)
-    tiles_per_degree = 1 / (2 * radius)
-
-    def tiles_around(coordinate: str) -> Column:
-        low, high = (geo.map_tile(F.col(coordinate) + reach, tiles_per_degree) for reach in (-radius, radius))
-        return F.explode(F.sequence(low, high))
-
+    index, matches = _match_views(tapped, observations, catalog)
     taps = (
         tapped.selectExpr("view_id", "posexplode(taps) AS (position, tap)")
         .selectExpr("view_id", "position + 1 AS tap_no", "tap.lat AS tap_lat", "tap.lon AS tap_lon")
         .where(all_finite("tap_lat", "tap_lon"))
-        .withColumn("tile_row", tiles_around("tap_lat"))
-        .withColumn("tile_col", tiles_around("tap_lon"))
     )
-    arrows = view_arrows(tapped, observations, catalog).withColumns(
-        {"tile_row": geo.map_tile("lat", tiles_per_degree), "tile_col": geo.map_tile("lon", tiles_per_degree)}
+    visible_surroundings = taps.join(matches, "view_id").withColumns(
+        {
+            "south": F.greatest("south", F.col("tap_lat") - radius),
+            "north": F.least("north", F.col("tap_lat") + radius),
+            "west": F.greatest("west", F.col("tap_lon") - radius),
+            "east": F.least("east", F.col("tap_lon") + radius),
+        }
+    )
+    around, cut_offs = concurrently(
+        views.sparkSession,
+        lambda: boxes.readings_inside(index, visible_surroundings, *taps.columns),
+        lambda: boxes.cut_offs(index, matches, "view_id", areas.MAX_ROWS),
     )
+    place = F.struct("obs_time", "lat", "lon")
     close = (
-        arrows.join(taps, ["view_id", "tile_row", "tile_col"])
+        around.join(cut_offs.select("view_id", place.alias("last_shown")), "view_id", "left")
         .withColumn("distance", geo.planar_distance("tap_lat", "tap_lon", "lat", "lon"))
-        .where(F.col("distance") < radius)
+        .where((F.col("distance") < radius) & (F.isnull("last_shown") | (place <= F.col("last_shown"))))
     )
-    nearest = first_by(close, ["view_id", "tap_no"], ["distance", "seq", "obs_time", "lat", "lon", "knots", "direction_deg"])
-    return nearest.select(
+    nearest = first_by(close, ["view_id", "tap_no"], ["distance", "obs_time", "lat", "lon", "u", "v"])
+    return nearest.withColumns(_arrow_fields()).select(
         "view_id",
         "tap_no",
         "obs_time",
@@ -98,6 +101,17 @@ def tap_readings(views: DataFrame, observations: DataFrame, catalog: Catalog, ra
     )
 
 
+def _match_views(views: DataFrame, observations: DataFrame, catalog: Catalog) -> tuple[TileIndex, DataFrame]:
+    valid = views.fillna(_NEWEST, ["slider"]).where(all_finite(*EDGES) & F.col("slider").between(0, _NEWEST))
+    padded = pad_boxes(valid).withColumn("view_time", _slider_time(observations))
+    return areas.match_boxes(areas.timed_boxes(padded, "view_time", "view_id"), "view_id", observations, catalog)
+
+
+def _arrow_fields() -> dict[str, Column]:
+    reading = currents.shown_reading()
+    return {"direction_deg": reading["direction_deg"], "knots": currents.knots(reading["speed_ms"])}
+
+
 def _slider_time(observations: DataFrame) -> Column:
     """The hour that ``slider`` stands for, counting back from the archive's latest; null if the archive is empty."""
     (latest,) = observations.select(times.hour_number(F.max("obs_time"))).first()

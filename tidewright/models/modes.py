@@ -53,7 +53,7 @@ def leading_modes(readings: DataFrame, modes: int = MODES) -> DataFrame:
         "resolution string, mode_no int, lat float, lon float, variance double, loading_u double, loading_v double",
     )
     totals = records.groupBy("resolution").agg(F.sum("sum_of_squares").alias("total"))
-    return patterns.join(totals, "resolution").selectExpr(
+    return patterns.join(F.broadcast(totals), "resolution").selectExpr(
         "resolution", "mode_no", "lat", "lon", "variance / total AS variance_share", "loading_u", "loading_v"
     )
 

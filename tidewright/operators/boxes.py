@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, geo
@@ -52,6 +52,19 @@ def first_rows_inside(
     )
 
 
+def cut_offs(index: TileIndex, boxes: DataFrame, key: str, limit: int) -> DataFrame:
+    """The last row that :func:`first_rows_inside` gives each box that may have more than ``limit``."""
+    sizes = _tiles_of(index, boxes, key, "tile.row_count").groupBy(key).agg(F.sum("row_count").alias("at_most"))
+    overflowing = boxes.join(sizes.where(F.col("at_most") > limit), key, "left_semi")
+    return first_rows_inside(index, overflowing, key, limit).where(F.col("seq") == limit)
+
+
+def readings_inside(index: TileIndex, boxes: DataFrame, *carried: str) -> DataFrame:
+    """Every distinct reading inside each box, with the box's ``carried`` columns."""
+    demand = Demand(_tiles_of(index, boxes, *carried), TILE)
+    return demand.join(index.readings(demand)).where(geo.inside_box()).select(*carried, *OBSERVATION)
+
+
 def totals_inside(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
     """Per box with matches: ``matched_rows``, and over distinct ``readings`` the sums and the top speed.
 
@@ -78,45 +91,58 @@ def occupied_boxes(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
     tiles = stage(_tiles_of(index, boxes, key))
     certain = tiles.where("enclosed").select(key).distinct()
     demand = Demand(tiles.join(certain, key, "left_anti"), TILE)
-    cells = demand.join(pack_tiles(index.readings(demand), "lat", "lon"))
-    found = cells.where(F.exists("cells", lambda cell: geo.inside_box(cell.lat, cell.lon)))
+    found = demand.join(index.readings(demand)).where(geo.inside_box())
     return certain.unionByName(found.select(key).distinct())
 
 
 def sample_inside(index: TileIndex, boxes: DataFrame, key: str, size: int) -> DataFrame:
     """Up to ``size`` distinct readings per box, each equally likely, and the exact ``matched_readings``.
 
-    The sample is shared out over a box's tiles in proportion to their matches by systematic sampling from a
-    hashed start, and drawn within a tile by hash. It is thus even across the box and the same on every run.
+    The sample is shared out over a box's tiles in proportion to their matches, by systematic sampling from a hashed
+    start. Within a tile, whose readings are in hashed order, its share is a run from another hashed start. The sample
+    is thus even across the box and the same on every run, and the readings that it skips are never touched.
     """
     demand = Demand(_tiles_of(index, boxes, key), TILE)
-    tiles = stage(pack_tiles(index.readings(demand), "lat", "lon", "u", "v"))
-    inside = F.filter("cells", lambda cell: geo.inside_box(cell.lat, cell.lon))
-    counted = demand.join(tiles).select(
-        key, *EDGES, *TILE, F.size(F.when(F.col("enclosed"), F.col("cells")).otherwise(inside)).alias("matches")
-    )
+    shuffled = pack_tiles(index.readings(demand), F.xxhash64("obs_time", "lat", "lon"), "lat", "lon", "u", "v")
+    tiles = stage(shuffled.withColumn("cells", F.sort_array("cells")))
+    on_edge = F.filter("cells", lambda cell: geo.inside_box(cell.lat, cell.lon))
+    inside = F.when(F.col("enclosed"), F.col("cells")).otherwise(on_edge)
+    counted = demand.join(tiles).withColumn("matches", F.size(inside)).drop("cells")
 
-    sweep = Window.partitionBy(key).orderBy("tile_row", F.xxhash64(key, *TILE), "tile_col", "obs_time")
-    running = {
-        "through": F.sum("matches").over(sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "matched_readings": F.sum("matches").over(sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
+    def drawn_among(readings: str) -> Column:
+        return F.expr(f"(({readings}) * {size} + pmod(xxhash64({key}), matched_readings)) DIV matched_readings")
 
-    def drawn_among(readings: str) -> str:
-        return f"({readings} * {size} + pmod(xxhash64({key}), matched_readings)) DIV matched_readings"
+    quota = F.when(F.col("matches") > 0, F.least(drawn_among("before + matches") - drawn_among("before"), "matches"))
+    shares = _with_running_matches(counted, key).withColumn("quota", quota.cast("int")).where("quota > 0")
+
+    start = F.pmod(F.hash(key, *TILE), F.col("matches")) + 1
+    run = F.slice(F.flatten(F.array_repeat(inside, 2)), start, F.col("quota"))
+    drawn = Demand(shares, TILE).join(tiles).select(key, "obs_time", "matched_readings", F.inline(run))
+    seq = F.row_number().over(Window.partitionBy(key).orderBy("obs_time", "lat", "lon"))
+    return drawn.select(key, seq.alias("seq"), "obs_time", "lat", "lon", "u", "v", "matched_readings")
+
+
+def _with_running_matches(counted: DataFrame, key: str) -> DataFrame:
+    """Add the matches ``before`` each tile of a box, and the box's ``matched_readings`` in all.
+
+    The sum runs within each band of tiles and then over the bands, so no task sees all the tiles of a huge box.
+    """
+    band = [key, "tile_row"]
 
-    quota = F.expr(f"{drawn_among('through')} - {drawn_among('(through - matches)')}")
-    shares = counted.withColumns(running).where("matched_readings > 0").withColumn("quota", quota).where("quota > 0")
+    def before(amount: str, order: WindowSpec) -> Column:
+        return F.sum(amount).over(order) - F.col(amount)
 
-    lots = F.transform(inside, lambda cell: F.struct(F.xxhash64(key, "obs_time", cell).alias("lot"), cell.alias("cell")))
-    drawn = Demand(shares, TILE).join(tiles).select(
-        key, "obs_time", "matched_readings", F.inline(F.slice(F.sort_array(lots), 1, F.col("quota").cast("int")))
+    along_band = Window.partitionBy(band).orderBy(F.xxhash64(key, *TILE), "tile_col", "obs_time")
+    tiles = stage(counted.withColumn("in_band", before("matches", along_band)))
+    bands = tiles.groupBy(band).agg(F.sum("matches").alias("size")).select(
+        *band,
+        before("size", Window.partitionBy(key).orderBy("tile_row")).alias("in_earlier_bands"),
+        F.sum("size").over(Window.partitionBy(key)).alias("matched_readings"),
     )
-    seq = F.row_number().over(Window.partitionBy(key).orderBy("obs_time", "cell.lat", "cell.lon"))
-    return drawn.select(key, seq.alias("seq"), "obs_time", "cell.*", "matched_readings")
+    return tiles.join(bands, band).withColumn("before", F.expr("in_earlier_bands + in_band"))
 
 
-def _tiles_of(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
+def _tiles_of(index: TileIndex, boxes: DataFrame, *carried: str) -> DataFrame:
     """One row per box and tile that it overlaps; ``enclosed`` if it holds all of the tile's readings."""
     tiles = index.search(boxes.where(geo.is_upright_box()), lambda offered: offered.where(_OVERLAPS))
-    return tiles.select(key, *EDGES, *TILE, F.expr(_ENCLOSED).alias("enclosed"))
+    return tiles.select(*carried, *EDGES, *TILE, F.expr(_ENCLOSED).alias("enclosed"))

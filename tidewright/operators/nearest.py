@@ -21,6 +21,7 @@ from tidewright.catalog import Catalog
 from tidewright.functions import geo
 from tidewright.kernels.search import nearest_in_bundle
 from tidewright.operators import skew, tile_search
+from tidewright.operators.readings import fresh_columns
 from tidewright.operators.snapshots import SnapshotList
 from tidewright.operators.tile_index import REGION_TILES, TILE, TileIndex, tile_position
 from tidewright.schemas import SNAPSHOT
@@ -79,8 +80,7 @@ def nearest_readings(
         return nearest_in_bundle(bundle_probes, bundle_rows, count)
 
     asking = bundled.select(*probes.columns, "bundle", slack.alias("slack")).drop("row_count")
-    # Both sides descend from the probes, and a cogroup needs their columns to be distinct.
-    offered = rows.select([F.col(name).alias(name) for name in ("bundle", "snapshot_id", "lat", "lon", "u", "v")])
+    offered = fresh_columns(rows, "bundle", "snapshot_id", "lat", "lon", "u", "v")
     schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
     found = asking.groupBy("bundle").cogroup(offered.groupBy("bundle")).applyInArrow(search, schema)
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, times
@@ -37,6 +37,16 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     return _extreme(rows, keys, F.max(F.struct(*order)), totals)
 
 
+def window_per(*keys: str) -> WindowSpec:
+    """A window per value of ``keys``. It leads with their hash, because Spark's sort compares its first key fastest."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def fresh_columns(rows: DataFrame, *names: str) -> DataFrame:
+    """The named columns under new identities. A cogroup needs that when both of its sides descend from one table."""
+    return rows.select([F.col(name).alias(name) for name in names])
+
+
 def distinct_readings(observations: DataFrame, *totals: Column) -> DataFrame:
     """One row per reading. Where replayed loads disagree, the lowest ``u``, then ``v``, stands."""
     return first_by(observations, READING, ["u", "v"], *totals)

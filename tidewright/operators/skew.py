@@ -18,6 +18,12 @@ def broadcast_if_small(frame: DataFrame, counted_rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(counted_rows) else frame
 
 
+def measured_for_join(frame: DataFrame) -> DataFrame:
+    """Stage and count a narrow lookup table. It is broadcast if small, and else joined with adaptive skew splitting."""
+    staged, measured = stage_and_measure(frame, rows=F.count("*"))
+    return broadcast_if_small(staged, measured["rows"])
+
+
 def fits_broadcast(counted_rows: int) -> bool:
     return counted_rows <= MAX_BROADCAST_ROWS
 

@@ -4,3 +4,22 @@ The folder holds the input tables as ``<name>.parquet``. A job that writes also
 a new one under ``spark.checkpoint.dir``. Where a result can be stated in plain SQL, ``sql/`` has that statement
 under the job's name, and the tests hold the job to it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tidewright.plans import analytics, archive, drift, ingest, lookups, models, streams
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of this package's modules."""
+    return {
+        name: job
+        for module in (ingest, archive, lookups, drift, analytics, models, streams)
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }

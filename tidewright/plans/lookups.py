@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewright.lookups import areas, documents, jobs, maps, points, series, unanswered, validation
 from tidewright.operators.readings import readable_readings
+from tidewright.session import concurrently
 from tidewright.sources.outputs import Output
 from tidewright.sources.staging import stage
 from tidewright.sources.tables import Tables
@@ -116,12 +119,15 @@ def reading_documents(spark: SparkSession, data_dir: str, output: str | None = N
         "series": (series.answer_series, documents.list_documents, documents.LIST_DOCUMENT),
         "area": (areas.answer_areas, documents.list_documents, documents.LIST_DOCUMENT),
     }
-    described = {}
-    for kind, checked in _check_lookups(tables).items():
+    checked = _check_lookups(tables)
+
+    def export(kind: str) -> DataFrame:
         answer, compose, schema = exports[kind]
-        answers = answer(stage(checked), tables.observations, tables.catalog)
-        described[kind] = documents.describe_documents(out.documents(kind, compose(answers), schema))
-    return validation.by_kind(described)
+        answers = answer(stage(checked[kind]), tables.observations, tables.catalog)
+        return documents.describe_documents(out.documents(kind, compose(answers), schema))
+
+    described = concurrently(spark, *[partial(export, kind) for kind in exports])
+    return validation.by_kind(dict(zip(exports, described)))
 
 
 def reading_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ LOG_FOLDER = "ingest_log"
 def imported_archive(tables: Tables, output: Output) -> Archive:
     """The archive in ``output``, first filled with the folder's observations, repeats included, if it is new."""
     archive = Archive(tables.spark, output.path(ARCHIVE_FOLDER))
-    if not archive.table.version.number:
+    if not archive.table.exists():
         archive.append(tables.observations)
     return archive
 
@@ -27,6 +27,6 @@ def imported_archive(tables: Tables, output: Output) -> Archive:
 def imported_log(tables: Tables, output: Output) -> IngestLog:
     """The ingest log in ``output``, first filled with the folder's entries if it is new."""
     log = IngestLog(tables.spark, output.path(LOG_FOLDER))
-    if not log.table.version.number:
+    if not log.table.exists():
         log.upsert(tables.ingest_log)
     return log

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Days and clock hours are UTC everywhere, and Parquet keeps usable min/max statistics only for
@@ -23,6 +29,14 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Settings that can only be made when a session starts. Recording a call site for every column slows down the building
+# of plans, and the jobs here share more generated code than the default cache holds.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
@@ -44,5 +58,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def open_session(name: str = "tidewright", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return configure(SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_DEFAULTS | (settings or {}))
+    return configure(builder.getOrCreate())
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results, so that one's short stages do not idle the cluster."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        return [step.result() for step in running]

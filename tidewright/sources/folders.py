@@ -49,12 +49,15 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder for intermediate tables. It goes away with the application at the latest."""
+class OwnFolder(Folder):
+    """A new folder that picks its own unique name under ``parent``. No other kind of folder can be removed."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, new_path(spark, "scratch"))
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, suffix: str = "") -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}{suffix}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._made = self._hadoop_path(self.path)
+
+    def remove_on_exit(self) -> None:
         self._files.mkdirs(self._made)
         self._files.deleteOnExit(self._made)
 
@@ -64,16 +67,14 @@ class ScratchFolder(Folder):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by the cluster in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_single_machine(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewright-"))
-    return spark.sparkContext.getCheckpointDir()
+    """The library's place in the folder that all executors can reach, which ``spark.checkpoint.dir`` names.
 
-
-def new_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_root(spark)}/tidewright/{label}-{uuid.uuid4().hex}"
+    Only in local mode, and only if nothing is set, a temporary folder stands in.
+    """
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_single_machine(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp())
+        root = spark.sparkContext.getCheckpointDir()
+    return f"{root.rstrip('/')}/tidewright"

@@ -15,6 +15,7 @@ from tidewright.functions.numbers import all_finite
 from tidewright.schemas import OBSERVATION
 from tidewright.sources.staging import stage
 
+LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 HEADER_LINES = 2
 ORIGIN = ["file_id", "line_no", "dataset", "landed_at"]
 
@@ -26,13 +27,13 @@ _DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
 _NAN = r"\s*+(?i:nan)\s*+"
 
 
-def read_grid_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of ``<landing>/<dataset>/*.csv`` in the form of the ``grid_lines`` table.
+def read_grid_files(spark: SparkSession, landing: str | list[str]) -> DataFrame:
+    """The lines of ``<landing>/<dataset>/*.csv``, or of a list of such files, in the form of the ``grid_lines`` table.
 
     A file's id is a hash of its path and modification time, which is also its landing time. Large files are read
     in parallel splits; a line's number is its place in its split plus the sizes of the splits before.
     """
-    text = spark.read.schema("value string").text(landing, recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+    text = spark.read.schema("value string").text(landing, lineSep="\n", **LANDED_FILES)
     lines = stage(
         text.selectExpr(
             "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",

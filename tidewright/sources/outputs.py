@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidewright.sources.folders import new_path
+from tidewright.sources.folders import shared_root
 
 
 class Output:
@@ -18,7 +18,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else new_path(spark, "output")
+        self.folder = str(folder).rstrip("/") if folder else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -41,4 +41,4 @@ class Output:
     def message(self, name: str, texts: DataFrame) -> None:
         """Write a one-column DataFrame as text, or nothing at all when it has no row."""
         if not texts.isEmpty():
-            texts.select(F.col(texts.columns[0])).write.text(self.path(name))
+            texts.write.text(self.path(name))

@@ -13,10 +13,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tidewright.sources.folders import ScratchFolder
+from tidewright.sources.folders import OwnFolder, shared_root
 
-_scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", default=None)
-_application_folders: dict[str, ScratchFolder] = {}
+_scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
+_application_folders: dict[str, OwnFolder] = {}
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def stage_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame,
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, so that a long-lived job does not pile them up."""
-    folder = ScratchFolder(spark)
+    folder = _scratch_folder(spark)
     token = _scoped_folder.set(folder)
     try:
         yield
@@ -46,10 +46,16 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _current_folder(spark: SparkSession) -> ScratchFolder:
+def _current_folder(spark: SparkSession) -> OwnFolder:
     if (folder := _scoped_folder.get()) is not None:
         return folder
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        _application_folders[application] = ScratchFolder(spark)
+        _application_folders[application] = _scratch_folder(spark)
     return _application_folders[application]
+
+
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, shared_root(spark), "scratch-")
+    folder.remove_on_exit()
+    return folder

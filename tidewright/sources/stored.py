@@ -6,13 +6,12 @@ batch visible. Here every write goes to a folder of its own and counts only once
     <table>/write=<id>/resolution=2km/obs_day=2025-03-18/part-*.parquet
     <table>/_versions/0000000007.json
 
-Nothing is ever changed in place or deleted, so a job may read the very partitions that it is replacing.
+No data is ever changed in place or deleted, so a job may read the very partitions that it is replacing.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewright.sources.folders import Folder
+from tidewright.sources.folders import Folder, OwnFolder
 
 MAX_ROWS_PER_FILE = 20_000_000
 MAX_NAMED_PARTITIONS = 100_000
@@ -71,6 +70,10 @@ class StoredTable:
         self._versions = Folder(spark, f"{self.path}/_versions")
         self.version = self._latest_version()
 
+    def exists(self) -> bool:
+        """Whether anything has ever been written to the table."""
+        return self.version.number > 0
+
     def read(self, keep: Callable[[Partition], bool] | None = None) -> DataFrame:
         """The table or, with ``keep``, the partitions whose values (as text) it accepts. No other is listed."""
         return self._scan(
@@ -132,19 +135,20 @@ class StoredTable:
     ) -> DataFrame:
         if self.has_applied(batch):
             return self._scan([])
-        write = f"write={uuid.uuid4().hex}.{codec}"
+        write = OwnFolder(self.spark, self.path, "write=", f".{codec}")
         # Rebalancing gives a small partition one file and spreads a huge one, such as a storm day, over many tasks.
         laid_out = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
         if order:
             laid_out = laid_out.sortWithinPartitions(*self.partition_by, *order)
         writer = laid_out.write.partitionBy(self.partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.parquet(f"{self.path}/{write}", compression=codec)
+        writer.parquet(write.path, compression=codec)
 
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        folders = Folder(self.spark, f"{self.path}/{write}").glob(pattern) if pattern else [""]
+        folders = write.glob("/".join(f"{name}=*" for name in self.partition_by)) if self.partition_by else [""]
         if folders:
-            self._publish(write, folders, batch, replace)
-        return self._scan(f"{write}/{folder}" for folder in folders)
+            self._publish(write.name, folders, batch, replace)
+        else:
+            write.remove()
+        return self._scan(f"{write.name}/{folder}" for folder in folders)
 
     def _publish(self, write: str, folders: list[str], batch: Batch | None, replace: bool) -> None:
         """List a finished write in a new version. Jobs that write different partitions do not block each other."""

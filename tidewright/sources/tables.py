@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewright import schemas
 from tidewright.catalog import Catalog
-from tidewright.operators.readings import distinct_readings
+from tidewright.operators.repeats import resolve_repeats
 from tidewright.session import configure
 
 
@@ -43,7 +43,7 @@ class Tables:
     @cached_property
     def readings(self) -> DataFrame:
         """The observations with one row per reading."""
-        return distinct_readings(self.observations)
+        return resolve_repeats(self.observations, self.catalog)
 
     @cached_property
     def ingest_log(self) -> DataFrame:

@@ -6,6 +6,9 @@ that is backfilling. What must be remembered lives in the stored tables, where a
 
 from __future__ import annotations
 
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,25 +19,44 @@ from tidewright.ingest.late_data import DELIVERY_ORDER
 from tidewright.operators.readings import last_by, with_day
 from tidewright.schemas import CELL
 from tidewright.sources.archive import Archive
-from tidewright.sources.grid_csv import good_lines
+from tidewright.sources.grid_csv import LANDED_FILES, good_lines, read_grid_files
 from tidewright.sources.ingest_log import IngestLog, file_entries
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Batch, StoredTable
 from tidewright.streaming.running import Progress, for_each_batch
 
+MAX_FILES_PER_BATCH = 10_000
+
 
 def ingest_continuously(lines: DataFrame, catalog: Catalog, archive_path: str, log_path: str, progress: Progress) -> StreamingQuery:
     """Append each new reading, however old, and log each file. The first file to bring a reading wins.
 
     ``lines`` must arrive as whole files in the order they landed.
     """
+    return for_each_batch(good_lines(lines, catalog), progress, partial(_load, archive_path, log_path))
+
+
+def ingest_landing_folder(
+    spark: SparkSession, landing: str, catalog: Catalog, archive_path: str, log_path: str, progress: Progress
+) -> StreamingQuery:
+    """Like :func:`ingest_continuously`, for the CSV files themselves in ``<landing>/<dataset>/``.
+
+    The stream carries only the names of new files, a bounded number per batch. Each batch reads them in splits.
+    """
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **LANDED_FILES)
+    names = reader.schema("path string, modificationTime timestamp, length long, content binary").load(landing)
+
+    def load(files: DataFrame, batch: Batch) -> None:
+        if paths := [unquote(file.path) for file in files.collect()]:
+            _load(archive_path, log_path, good_lines(read_grid_files(spark, paths), catalog), batch)
+
+    return for_each_batch(names.select(F.col("_metadata.file_path").alias("path")), progress, load)
 
-    def load(rows: DataFrame, batch: Batch) -> None:
-        offered = stage(rows)
-        Archive(rows.sparkSession, archive_path).append_missing(offered, precedence=["landed_at", "file_id"])
-        IngestLog(rows.sparkSession, log_path).upsert(file_entries(offered), batch)
 
-    return for_each_batch(good_lines(lines, catalog), progress, load)
+def _load(archive_path: str, log_path: str, good: DataFrame, batch: Batch) -> None:
+    offered = stage(good)
+    Archive(good.sparkSession, archive_path).append_missing(offered, precedence=["landed_at", "file_id"])
+    IngestLog(good.sparkSession, log_path).upsert(file_entries(offered), batch)
 
 
 class LatestCurrents:
