@@ -27,14 +27,24 @@ def write(folder: Path) -> str:
     return write_folder(
         folder,
         observations=observations,
-        ingest_log=[(name, at(hour), 40, at(hour + 1)) for name in ("bay", "inshore", "retired", "") for hour in (-6, 3, 8.5)],
+        ingest_log=[
+            (name, at(hour), 40, at(hour + 1)) for name in ("bay", "inshore", "retired", "") for hour in (-6, 3, 8.5)
+        ],
         grid_lines=_grid_lines(rng, observations),
         point_requests=_requests(rng, 150, lambda: (*_place(rng), _time(rng), rng.choice(_TIERS))),
         series_requests=_requests(rng, 40, lambda: (*_place(rng), _time(rng), _time(rng), rng.choice(_TIERS))),
         area_requests=_requests(rng, 80, lambda: (*_box(rng), _time(rng), rng.choice(_TIERS))),
-        drift_requests=_requests(rng, 40, lambda: (*_place(rng), _time(rng), rng.choice([None, 0, 1, 6, 13, 121]), rng.choice(_TIERS))),
+        drift_requests=_requests(
+            rng, 40, lambda: (*_place(rng), _time(rng), rng.choice([None, 0, 1, 6, 13, 121]), rng.choice(_TIERS))
+        ),
         map_views=[
-            (view, *_box(rng), rng.choice([None, -1, 9, 16, 23, 24]), rng.choice(_TIERS), _taps(rng)) for view in range(40)
+            (
+                view,
+                *_box(rng),
+                rng.choice([None, -1, 9, 16, 23, 24]),
+                rng.choice(_TIERS),
+                _taps(rng),
+            ) for view in range(40)
         ],
     )
 
@@ -48,9 +58,15 @@ def _observations(rng: random.Random) -> list[tuple]:
             in_bay = side / 3 < row < 2 * side / 3 and col > side / 2
             if not in_bay and rng.random() < 0.88:
                 u, v = (round(0.55 * math.sin(hour / 2 + index / 5) + rng.gauss(0, 0.1), 3) for index in (row, -col))
-                rows.append(reading(tier, hour, row, col, *rng.choices([(u, v), (0, 0), (2.5, v), (u / 7, v)], [96, 1, 1, 2])[0]))
+                rows.append(
+                    reading(
+                        tier, hour, row, col, *rng.choices([(u, v), (0, 0), (2.5, v), (u / 7, v)], [96, 1, 1, 2])[0]
+                    )
+                )
         rows.append(reading(tier, hour, 70, -45))
-    replayed = [(*row[:4], rng.choice([row[4], row[4] - 0.01]), rng.choice([row[5], 0.5])) for row in rows if row[1] == at(3)]
+    replayed = [
+        (*row[:4], rng.choice([row[4], row[4] - 0.01]), rng.choice([row[5], 0.5])) for row in rows if row[1] == at(3)
+    ]
     one_reading = [reading("500m", 0, 4, 4, rng.choice([0.3, 0.4]), copy % 50 / 100) for copy in range(len(rows) // 2)]
     rows += [*replayed, *one_reading, reading("2km", 1, 3.3, 4.2), reading("6km", -12, 2.1, 1.9)]
     rng.shuffle(rows)
@@ -72,7 +88,12 @@ def _grid_lines(rng: random.Random, observations: list[tuple]) -> list[tuple]:
     rows = [*landed_file(900, "retired", 1, observations[:5]), *landed_file(901, "bay", 2, ["<html>", "</html>"])]
     for file_id in range(48):
         feed, hour = rng.choice(CATALOG.feeds), rng.choice([0, 2.5, 5, 6, 9.5, 10, 11, 15.5, 16, 30])
-        cells = [reading(feed.resolution, hour + rng.choice([0, 1]), rng.randrange(6), rng.randrange(6), rng.randrange(9) / 10) for _ in range(30)]
+        cells = [
+            reading(
+                feed.resolution, hour + rng.choice([0, 1]), rng.randrange(6), rng.randrange(6), rng.randrange(9) / 10
+            )
+            for _ in range(30)
+        ]
         lines = [rng.choice(corruptions)(csv_line(row)) if rng.random() < 0.3 else row for row in cells]
         rows += landed_file(file_id, feed.dataset, rng.randrange(0, 60, 4), lines)
     return rows

@@ -67,9 +67,20 @@ def test_follow_loads_each_landed_file_once(spark, run, tmp_path):
 
 
 def test_drift_reads_a_plain_table_as_its_archive(spark, run, tmp_path):
-    data = write_folder(tmp_path / "data", observations=[reading("2km", 0, 0, 0, 0, 0.37)], drift_requests=numbered([(37.0, -123.0, iso(), 1, None)]))
-    run(f"drift --backward --requests {data}/drift_requests.parquet --archive {data}/observations.parquet", "catalog", "output")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/output/tracks"), "step_time", "lat") == [(at(-1), 36.988), (at(), 37.0)]
+    data = write_folder(
+        tmp_path / "data",
+        observations=[reading("2km", 0, 0, 0, 0, 0.37)],
+        drift_requests=numbered([(37.0, -123.0, iso(), 1, None)]),
+    )
+    run(
+        f"drift --backward --requests {data}/drift_requests.parquet --archive {data}/observations.parquet",
+        "catalog",
+        "output",
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/tracks"), "step_time", "lat") == [
+        (at(-1), 36.988),
+        (at(), 37.0),
+    ]
 
 
 def test_run_writes_the_result_of_a_ready_made_job(spark, run, tmp_path):

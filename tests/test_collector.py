@@ -36,7 +36,9 @@ def test_a_run_that_stops_before_logging_is_completed_by_the_next(spark, output)
     IngestLog(spark, output.path("log")).upsert(log_with_marks(bay=0, inshore=-1))
 
     def collector() -> Collector:
-        return Collector(lines, Archive(spark, output.path("archive")), IngestLog(spark, output.path("log")), CATALOG, at(3.5))
+        return Collector(
+            lines, Archive(spark, output.path("archive")), IngestLog(spark, output.path("log")), CATALOG, at(3.5)
+        )
 
     assert rows_of(collector().store()) == [first, second]
     resumed = collector()
@@ -44,7 +46,11 @@ def test_a_run_that_stops_before_logging_is_completed_by_the_next(spark, output)
 
     assert appended.isEmpty()
     assert rows_of(resumed.archive.scan().drop("obs_day")) == [first, second]
-    assert rows_of(resumed.log.read())[:3] == [("bay", at(0), 1, at(0)), ("bay", at(1), 1, at(3.5)), ("bay", at(2), 2, at(3.5))]
+    assert rows_of(resumed.log.read())[:3] == [
+        ("bay", at(0), 1, at(0)),
+        ("bay", at(1), 1, at(3.5)),
+        ("bay", at(2), 2, at(3.5)),
+    ]
     assert rows_of(report.where("dataset = 'bay'")) == [("bay", "resume", at(1), 2, 2, 3, at(2))]
     assert "`inshore`" in spark.read.text(output.path("alert"), wholetext=True).first().value
 
@@ -74,7 +80,10 @@ def test_there_is_no_alert_when_nothing_is_stale(output):
 def test_only_wholly_missing_snapshots_inside_the_record_are_repaired_and_only_once(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.append(table("observations", [reading("2km", hour, 0, 0) for hour in (0, 2)]))
-    good = good_lines(table("grid_lines", landed_file(1, "inshore", 9, [reading("2km", hour, 1, 1) for hour in range(-1, 5)])), CATALOG)
+    good = good_lines(
+        table("grid_lines", landed_file(1, "inshore", 9, [reading("2km", hour, 1, 1) for hour in range(-1, 5)])),
+        CATALOG,
+    )
 
     assert rows_of(late_data.repair_holes(good, archive, log_with_marks(inshore=3), CATALOG), "obs_time") == [(at(1),)]
     assert late_data.repair_holes(good, archive, log_with_marks(inshore=3), CATALOG).isEmpty()
@@ -84,7 +93,9 @@ def test_daily_means_take_each_new_reading_once_and_leave_other_days_alone(spark
     archive, means = Archive(spark, output.path("archive")), DailyMeans(spark, output.path("means"))
     means.build(archive.append(table("observations", [reading("2km", hour, 0, 0, 1, 0) for hour in (0, 0, 24)])))
     before = set(means.table.read().inputFiles())
-    offered = table("observations", [reading("2km", hour, 0, 0, u, 0) for hour, u in ((0, -9), (1, 3), (1, 2), (24, 5))])
+    offered = table(
+        "observations", [reading("2km", hour, 0, 0, u, 0) for hour, u in ((0, -9), (1, 3), (1, 2), (24, 5))]
+    )
 
     assert rows_of(means.refresh(offered, archive), "readings", "new_readings", "mean_u") == [(2, 1, 1.5)]
     assert means.refresh(offered, archive).isEmpty()
@@ -93,7 +104,9 @@ def test_daily_means_take_each_new_reading_once_and_leave_other_days_alone(spark
 
 
 def test_stored_answers_change_only_where_new_rows_win(spark, tmp_path):
-    requests = table("point_requests", numbered((*cell("2km", 0, 0), time, None) for time in (iso(0), iso(5), iso(10), "never")))
+    requests = table(
+        "point_requests", numbered((*cell("2km", 0, 0), time, None) for time in (iso(0), iso(5), iso(10), "never"))
+    )
     old = [reading("6km", 0, 0, 0), reading("2km", 10, 0, 0)]
     new = [reading("2km", 0, 9, 9), reading("6km", 5, 0, 0), reading("2km", 10, 1, 1)]
     answers = StoredPointAnswers(str(tmp_path), requests, CATALOG)

@@ -55,7 +55,9 @@ def test_iso_time_shows_a_fraction_only_when_there_is_one(evaluate):
 def test_hours_and_days_are_floored_before_1970_too(evaluate):
     moment = datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)
     floored = F.struct(times.hour_start("time").alias("hour"), times.utc_day("time").alias("day"))
-    assert evaluate(floored, "time timestamp", [moment]) == [{"hour": datetime(1969, 12, 31, 23, tzinfo=UTC), "day": moment.date()}]
+    assert evaluate(floored, "time timestamp", [moment]) == [
+        {"hour": datetime(1969, 12, 31, 23, tzinfo=UTC), "day": moment.date()}
+    ]
 
 
 def test_direction_is_where_the_water_flows_toward(evaluate):

@@ -42,7 +42,9 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, output):
     assert good == rows_of(grid_csv.good_lines(lines, CATALOG), "line_no", *OBSERVATION)
     assert [row[3:] for row in good[:3]] == [(37.5, -122.5, 0.25, -0.5)] * 3
     quarantined = rows_of(spark.read.parquet(output.path("quarantine")).where("file_id = 1"), "line_text", "verdict")
-    assert dict(quarantined) == {text: verdict for text, verdict in VERDICTS.items() if verdict not in ("good", "no_value")}
+    assert dict(quarantined) == {
+        text: verdict for text, verdict in VERDICTS.items() if verdict not in ("good", "no_value")
+    }
 
 
 def test_files_read_in_many_splits_keep_their_line_numbers(spark, tmp_path):

@@ -29,9 +29,15 @@ def checked_areas(*requests):
 def test_limits_on_ranges_and_horizons_are_inclusive():
     ends = [iso(720), iso(720 + 1 / 3600), iso(-5)]
     ranges = table("series_requests", numbered((37.0, -123.0, iso(), end, "no tier") for end in ends))
-    assert rows_of(validation.check_series(ranges), "request_id", "reason") == [(1, None), (2, "range_too_long"), (3, None)]
+    assert rows_of(validation.check_series(ranges), "request_id", "reason") == [
+        (1, None),
+        (2, "range_too_long"),
+        (3, None),
+    ]
 
-    drifts = table("drift_requests", numbered((37.0, -123.0, iso(), hours, None) for hours in (0, 1, None, 120, 2**31 - 1)))
+    drifts = table(
+        "drift_requests", numbered((37.0, -123.0, iso(), hours, None) for hours in (0, 1, None, 120, 2**31 - 1))
+    )
     assert rows_of(validation.check_drifts(drifts), "request_id", "reason", "end_time") == [
         (1, "bad_horizon", None),
         (2, None, at(1)),
@@ -67,7 +73,9 @@ def test_the_finest_tier_wins_from_afar_unless_a_radius_is_set():
 
 def test_nearest_is_measured_in_raw_degrees_before_time():
     # The eastern cell is nearer in metres and in time.
-    observations = table("observations", [("2km", at(1), 45.1, -125.0, 0.1, 0.0), ("2km", at(), 45.0, -124.88, 0.2, 0.0)])
+    observations = table(
+        "observations", [("2km", at(1), 45.1, -125.0, 0.1, 0.0), ("2km", at(), 45.0, -124.88, 0.2, 0.0)]
+    )
     found = points.best_readings(checked_points((45.0, -125.0, iso(), None)), observations, CATALOG)
     assert rows_of(found, "obs_time") == [(at(1),)]
 
@@ -91,19 +99,30 @@ def test_approximate_lookup_stays_within_its_bound(spark, awkward_dir, monkeypat
 
 
 def test_a_series_keeps_to_one_tier_and_reports_what_it_cannot_answer(spark, output):
-    observations = table("observations", [reading("500m", 5, 0, 0), *[reading("2km", hour, 0, 0) for hour in range(24)]])
+    observations = table(
+        "observations", [reading("500m", 5, 0, 0), *[reading("2km", hour, 0, 0) for hour in range(24)]]
+    )
     ranges = [(iso(), iso(23), None), (iso(6), iso(7), None), (iso(7), iso(6), None), (iso(), "later", None)]
     requests = table("series_requests", numbered((37.0, -123.0, *wanted) for wanted in ranges))
 
     answers = jobs.run_series_lookup(requests, observations, CATALOG, output)
 
-    assert rows_of(answers, "request_id", "seq", "obs_time", "resolution") == [(1, 1, at(5), "500m"), (2, 1, at(6), "2km"), (2, 2, at(7), "2km")]
-    assert rows_of(spark.read.parquet(output.path("rejected")), "request_id", "reason") == [(3, "no_data"), (4, "bad_time")]
+    assert rows_of(answers, "request_id", "seq", "obs_time", "resolution") == [
+        (1, 1, at(5), "500m"),
+        (2, 1, at(6), "2km"),
+        (2, 2, at(7), "2km"),
+    ]
+    assert rows_of(spark.read.parquet(output.path("rejected")), "request_id", "reason") == [
+        (3, "no_data"),
+        (4, "bad_time"),
+    ]
 
 
 def test_six_missing_hours_are_interpolated_and_seven_are_not(spark):
     observed = [(1, at(hour), value, 0.0) for hour, value in ((0, 0.0), (7, 0.7), (15, 0.1))]
-    filled = series.fill_series_gaps(spark.createDataFrame(observed, "request_id int, hour_start timestamp, u_ms double, v_ms double"))
+    filled = series.fill_series_gaps(
+        spark.createDataFrame(observed, "request_id int, hour_start timestamp, u_ms double, v_ms double")
+    )
     assert [row[1:] for row in rows_of(filled, "hour_start", "u_ms", "origin")] == [
         (0.0, "observed"),
         *[(hour / 10, "interpolated") for hour in range(1, 7)],
@@ -116,7 +135,10 @@ def test_six_missing_hours_are_interpolated_and_seven_are_not(spark):
 def test_box_edges_compare_with_exact_floats_and_half_past_sees_two_hours():
     observations = table("observations", [("2km", at(hour), 37.6, -123.0, 0.1, 0.2) for hour in (0, 1)])
     checked = checked_areas((37.6, 38.0, -123.0, -123.0, iso(0.5), None), (37.0, 37.6, -123.0, -123.0, iso(0.5), None))
-    assert rows_of(areas.answer_areas(checked, observations, CATALOG), "request_id", "obs_time") == [(2, at(0)), (2, at(1))]
+    assert rows_of(areas.answer_areas(checked, observations, CATALOG), "request_id", "obs_time") == [
+        (2, at(0)),
+        (2, at(1)),
+    ]
 
 
 def test_the_row_limit_cuts_in_order_even_through_copies():
@@ -174,7 +196,9 @@ def test_documents_hold_exactly_the_answers(spark, awkward_dir, output):
     for kind, order in (("point", "request_id"), ("series", "seq"), ("area", "seq")):
         statement = f"FROM ({sql.statement(f'{kind}_lookup')}) WHERE obs_time IS NOT NULL ORDER BY {order}"
         for row in run_sql(statement, awkward_dir).to_pylist():
-            expected[kind, row["request_id"]].append({"time": row["obs_time"].isoformat()} | {name: row[name] for name in fields})
+            expected[kind, row["request_id"]].append(
+                {"time": row["obs_time"].isoformat()} | {name: row[name] for name in fields}
+            )
 
     documents = rows_of(lookups.reading_documents(spark, awkward_dir, output.folder))
 

@@ -85,7 +85,9 @@ def test_a_cell_seen_only_at_noon_has_no_unique_tide(spark, tmp_path):
 def test_the_forecast_beats_persistence_on_held_out_hours(spark, folder, readings):
     forecast = fetch(models.current_forecast(spark, folder, split=at(SPLIT_HOUR)))
 
-    earlier = readings.assign(obs_time=readings.obs_time + pd.Timedelta(hours=1)).rename(columns={"u": "last_u", "v": "last_v"})
+    earlier = readings.assign(obs_time=readings.obs_time + pd.Timedelta(hours=1)).rename(
+        columns={"u": "last_u", "v": "last_v"}
+    )
     pairs = readings[readings.obs_time >= at(SPLIT_HOUR)].merge(earlier, on=READING)
     assert sorted(forecast[pairs.columns].itertuples(index=False)) == sorted(pairs.itertuples(index=False))
     assert mean_miss(forecast, "forecast") < 0.5 * mean_miss(forecast, "last")
@@ -99,7 +101,9 @@ def test_the_forecast_never_sees_the_hour_that_it_forecasts(spark, folder, store
         fetch(models.current_forecast(spark, data, split=at(SPLIT_HOUR))).sort_values(READING)
         for data in (folder, write_folder(tmp_path, observations=altered))
     ]
-    honest, tempted = (rows[rows.obs_time == at(SPLIT_HOUR)][["forecast_u", "forecast_v"]].to_numpy() for rows in forecasts)
+    honest, tempted = (
+        rows[rows.obs_time == at(SPLIT_HOUR)][["forecast_u", "forecast_v"]].to_numpy() for rows in forecasts
+    )
     assert len(honest) > 5
     assert tempted == pytest.approx(honest)
 
@@ -150,7 +154,12 @@ def test_modes_equal_a_direct_singular_value_decomposition():
         for hour, row, col in product(range(150), range(10), range(10))
         if rng.random() < (0.9 if row else 0.2)
     ]
-    wide = as_pandas(rows).query("lat > 37").pivot(index="obs_time", columns=["lat", "lon"], values=["u", "v"]).sort_index(axis=1)
+    wide = (
+        as_pandas(rows)
+        .query("lat > 37")
+        .pivot(index="obs_time", columns=["lat", "lon"], values=["u", "v"])
+        .sort_index(axis=1)
+    )
     matrix = (wide - wide.mean()).fillna(0).to_numpy()
     shares = np.linalg.svd(matrix, compute_uv=False)[:3] ** 2 / (matrix**2).sum()
 
@@ -163,7 +172,9 @@ def test_modes_equal_a_direct_singular_value_decomposition():
 
 
 def test_a_tier_has_no_more_modes_than_its_rank(spark, tmp_path):
-    in_step = [reading("6km", hour, 0, col, hour * scale, 0.25) for hour in range(5) for col, scale in enumerate((3, 4))]
+    in_step = [
+        reading("6km", hour, 0, col, hour * scale, 0.25) for hour in range(5) for col, scale in enumerate((3, 4))
+    ]
     constant = [reading("2km", hour, 0, 0) for hour in range(5)]
     found = models.flow_modes(spark, write_folder(tmp_path, observations=(in_step + constant) * 2))
     assert rows_of(found.selectExpr("resolution", "mode_no", "abs(loading_u) AS size", "variance_share")) == [

@@ -50,14 +50,20 @@ def test_an_empty_append_writes_nothing(archive):
 
 
 def test_scans_and_lookups_open_only_the_days_they_need(archive, capsys):
-    archive.append(table("observations", [reading(tier, 24 * day, 0, 0) for tier in ("2km", "6km") for day in range(4)]))
+    archive.append(
+        table("observations", [reading(tier, 24 * day, 0, 0) for tier in ("2km", "6km") for day in range(4)])
+    )
 
     scanned = archive.scan("2km", at(24), at(47))
     assert rows_of(scanned, "resolution", "obs_time") == [("2km", at(24))]
-    assert {file.parts[-3:-1] for file in files_of(scanned)} == {("resolution=2km", f"obs_day=2025-03-{day}") for day in (11, 12)}
+    assert {file.parts[-3:-1] for file in files_of(scanned)} == {
+        ("resolution=2km", f"obs_day=2025-03-{day}") for day in (11, 12)
+    }
 
     snapshots.on_days_of(archive.scan(), scanned).explain("formatted")
-    (partition_filters,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    (partition_filters,) = [
+        line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")
+    ]
     assert "obs_day" in partition_filters
 
 
@@ -74,7 +80,9 @@ def test_compaction_rewrites_just_the_wholly_cold_days_once(archive):
     assert rewritten.parts[-3:-1] == ("resolution=500m", "obs_day=2025-03-10")
     assert pq.read_metadata(rewritten).row_group(0).column(0).compression == "ZSTD"
     assert pq.ParquetFile(rewritten).read()["obs_time"].to_pylist() == [at(11), at(0), at(0), at(-12)]
-    assert set(map(Path, archive.table.unreferenced_folders())) == {file.parent for file in before - files_of(archive.scan())}
+    assert set(map(Path, archive.table.unreferenced_folders())) == {
+        file.parent for file in before - files_of(archive.scan())
+    }
 
 
 def test_the_compaction_job_keeps_every_row(spark, awkward_dir):

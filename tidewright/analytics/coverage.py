@@ -23,13 +23,19 @@ def tier_status(observations: DataFrame, catalog: Catalog) -> DataFrame:
         F.min("obs_time").alias("earliest"), F.max("obs_time").alias("latest"), F.count("*").alias("total_rows")
     )
     tiers = catalog.frame(observations.sparkSession).select("resolution").join(F.broadcast(spans), "resolution", "left")
-    together = tiers.fillna(0, ["total_rows"]).agg(F.collect_list(F.struct("*")).alias("tiers"), F.max("latest").alias("archive_latest"))
-    return together.select(F.inline("tiers"), "archive_latest").selectExpr(*tiers.columns, "total_rows > 0 AS available", "archive_latest")
+    together = tiers.fillna(0, ["total_rows"]).agg(
+        F.collect_list(F.struct("*")).alias("tiers"), F.max("latest").alias("archive_latest")
+    )
+    return together.select(F.inline("tiers"), "archive_latest").selectExpr(
+        *tiers.columns, "total_rows > 0 AS available", "archive_latest"
+    )
 
 
 def status_document(status: DataFrame) -> DataFrame:
     """One JSON object that maps each tier to its earliest and latest time and its rows."""
-    entry = F.struct(times.iso_time("earliest").alias("earliest"), times.iso_time("latest").alias("latest"), "total_rows")
+    entry = F.struct(
+        times.iso_time("earliest").alias("earliest"), times.iso_time("latest").alias("latest"), "total_rows"
+    )
     tiers = F.map_from_entries(F.sort_array(F.collect_list(F.struct("resolution", entry))))
     return status.agg(json_text(tiers).alias("document"))
 
@@ -38,15 +44,22 @@ def tier_holes(observations: DataFrame) -> DataFrame:
     """Each run of clock hours missing inside a tier's record, and how many of those hours another tier has."""
     present = observations.select("resolution", times.hour_number("obs_time").alias("hour")).distinct()
     previous = F.lag("hour").over(Window.partitionBy("resolution").orderBy("hour"))
-    holes = present.select("resolution", (previous + 1).alias("first"), F.expr("hour - 1 AS last")).where("first <= last")
+    holes = present.select(
+        "resolution", (previous + 1).alias("first"), F.expr("hour - 1 AS last")
+    ).where("first <= last")
     covered = present.selectExpr("hour", "true AS covered").distinct()
     hours = holes.withColumn("hour", F.explode(F.sequence("first", "last"))).join(covered, "hour", "left")
-    bounds = [times.start_of_hour_number(F.col(hour)).alias(name) for hour, name in (("first", "hole_start"), ("last", "hole_end"))]
-    return hours.groupBy("resolution", *bounds).agg(F.count("*").alias("missing_hours"), F.count("covered").alias("covered_hours"))
+    bounds = [
+        times.start_of_hour_number(F.col(hour)).alias(name)
+        for hour, name in (("first", "hole_start"), ("last", "hole_end"))
+    ]
+    return hours.groupBy("resolution", *bounds).agg(
+        F.count("*").alias("missing_hours"), F.count("covered").alias("covered_hours")
+    )
 
 
 def cell_records(readings: DataFrame) -> DataFrame:
-    """Per cell: when it was seen, in what share of its tier's snapshots, and its longest gap. Needs distinct readings."""
+    """From distinct readings: when each cell was seen, in what share of its tier's snapshots, and its longest gap."""
     previous = F.lag("obs_time").over(window_per(*CELL).orderBy("obs_time"))
     seen = readings.withColumn("gap", times.hours_between(previous, "obs_time"))
     cells = seen.groupBy(CELL).agg(
@@ -71,7 +84,9 @@ def estimate_distinct_cells(observations: DataFrame) -> DataFrame:
     )
     spans = F.array(F.date_format("obs_day", "yyyy-MM-dd"), F.date_format("obs_day", "yyyy-MM"), F.lit("all"))
     return daily.withColumn("span", F.explode(spans)).groupBy("resolution", "span").agg(
-        F.sum("total_rows").alias("total_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cells_estimate")
+        F.sum("total_rows").alias("total_rows"), F.hll_sketch_estimate(
+            F.hll_union_agg("sketch")
+        ).alias("cells_estimate")
     )
 
 

@@ -38,7 +38,7 @@ def daily_means(readings: DataFrame) -> DataFrame:
 
 
 def variance_ellipses(readings: DataFrame, min_readings: int = MIN_VARIABILITY_READINGS) -> DataFrame:
-    """Per cell with enough readings: mean flow, eddy kinetic energy, and the axes and bearing of its variance ellipse."""
+    """Per cell with enough readings: mean flow, eddy kinetic energy, and its variance ellipse."""
     moments = readings.groupBy(CELL).agg(
         *count_and_means(), F.var_pop("u").alias("uu"), F.var_pop("v").alias("vv"), F.covar_pop("u", "v").alias("uv")
     )
@@ -61,14 +61,18 @@ def current_roses(readings: DataFrame) -> DataFrame:
     """Per tier and area, the share of readings that flow toward each compass point, by half-knot speed class."""
     speed_class = F.least(F.floor(currents.knots(currents.speed()) * SPEED_CLASSES_PER_KNOT), F.lit(TOP_SPEED_CLASS))
     petals = _with_area(readings).groupBy(
-        *_AREA, currents.compass_point(currents.direction()).alias("compass"), speed_class.cast("int").alias("speed_class")
+        *_AREA, currents.compass_point(
+            currents.direction()
+        ).alias("compass"), speed_class.cast("int").alias("speed_class")
     ).agg(F.count("*").alias("readings"))
     return petals.withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy(_AREA)))
 
 
 def estimate_speed_percentiles(readings: DataFrame) -> DataFrame:
     """Per tier and area, the median, high and extreme speeds from a mergeable sketch of bounded size."""
-    estimates = F.percentile_approx(currents.speed(), [percent / 100 for percent in SPEED_PERCENTILES], PERCENTILE_ACCURACY)
+    estimates = F.percentile_approx(
+        currents.speed(), [percent / 100 for percent in SPEED_PERCENTILES], PERCENTILE_ACCURACY
+    )
     areas = _with_area(readings).groupBy(_AREA).agg(F.count("*").alias("readings"), estimates.alias("estimates"))
     named = [F.col("estimates")[place].alias(f"p{percent}") for place, percent in enumerate(SPEED_PERCENTILES)]
     return areas.select(*_AREA, "readings", *named)
@@ -85,4 +89,6 @@ def daily_fastest(readings: DataFrame, places: int = FASTEST_CELLS) -> DataFrame
 
 def _with_area(readings: DataFrame) -> DataFrame:
     tiles = {"tile_row": "lat", "tile_col": "lon"}
-    return readings.withColumns({name: geo.map_tile(axis, AREA_TILES_PER_DEGREE).cast("int") for name, axis in tiles.items()})
+    return readings.withColumns(
+        {name: geo.map_tile(axis, AREA_TILES_PER_DEGREE).cast("int") for name, axis in tiles.items()}
+    )

@@ -39,8 +39,13 @@ def is_strong(min_knots: float = STRONG_KNOTS) -> Column:
 def remove_tide(readings: DataFrame) -> DataFrame:
     """Per whole-hour reading, the centred 25-hour mean of its cell; null where too many of those hours are missing."""
     day = window_per(*CELL).orderBy("hour").rangeBetween(-TIDE_HALF_WINDOW_HOURS, TIDE_HALF_WINDOW_HOURS)
-    sums = {f"sum_{name}": F.sum(name).over(day) for name in "uv"} | {"window_readings": F.count("*").over(day).cast("int")}
-    slow = [f"IF(window_readings >= {MIN_TIDE_WINDOW_READINGS}, sum_{name} / window_readings, NULL) AS slow_{name}" for name in "uv"]
+    sums = {f"sum_{name}": F.sum(name).over(day) for name in "uv"} | {
+        "window_readings": F.count("*").over(day).cast("int")
+    }
+    slow = [
+        f"IF(window_readings >= {MIN_TIDE_WINDOW_READINGS}, sum_{name} / window_readings, NULL) AS slow_{name}"
+        for name in "uv"
+    ]
     return _hourly(readings).withColumns(sums).selectExpr(*CELL, "obs_time", "window_readings", *slow)
 
 

@@ -61,14 +61,18 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return own
 
-    collect = command("collect", _collect, "Load each dataset's outstanding hours.", "catalog", "landing", "archive", "log")
+    collect = command(
+        "collect", _collect, "Load each dataset's outstanding hours.", "catalog", "landing", "archive", "log"
+    )
     collect.add_argument("--dataset", help="load only this dataset")
     collect.add_argument("--backfill-days", type=int, default=BACKFILL_DAYS, help="how far back a new dataset starts")
     collect.add_argument("--dry-run", action="store_true", help="report what would be loaded and change nothing")
     collect.add_argument("--skip-staleness-check", action="store_true")
     collect.add_argument("--output", help="folder for the report and any alert")
 
-    follow = command("follow", _follow, "Load files as they land.", "catalog", "landing", "archive", "log", "checkpoint")
+    follow = command(
+        "follow", _follow, "Load files as they land.", "catalog", "landing", "archive", "log", "checkpoint"
+    )
     follow.add_argument("--every", help="keep running and look for files at this interval, such as '1 hour'")
 
     compact = command("compact", _compact, "Compress the days that have gone cold.", "catalog", "archive")
@@ -136,9 +140,13 @@ def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
-    requests, catalog = read_table(spark, options.requests, schemas.DRIFT_REQUESTS), read_catalog(spark, options.catalog)
+    requests, catalog = read_table(spark, options.requests, schemas.DRIFT_REQUESTS), read_catalog(
+        spark, options.catalog
+    )
     output = Output(spark, options.output)
-    run_drift(requests, _observations(spark, options), catalog, output, backward=options.backward, radius=options.radius)
+    run_drift(
+        requests, _observations(spark, options), catalog, output, backward=options.backward, radius=options.radius
+    )
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -50,7 +50,9 @@ def summarise_tracks(tracks: DataFrame) -> DataFrame:
 
 def track_extents(tracks: DataFrame, padding: float = MAP_PADDING) -> DataFrame:
     """Per track: its path, and its bounding box grown on each side by ``padding`` times its span."""
-    outlines = tracks.groupBy("request_id").agg(*geo.bounding_box(), collect_in_order(F.struct("lat", "lon"), "step").alias("path"))
+    outlines = tracks.groupBy("request_id").agg(
+        *geo.bounding_box(), collect_in_order(F.struct("lat", "lon"), "step").alias("path")
+    )
     padded = outlines.withColumns(geo.grown_box(F.expr("north - south") * padding, F.expr("east - west") * padding))
     return padded.selectExpr("request_id", *EDGES, "path.lat AS path_lat", "path.lon AS path_lon")
 
@@ -75,9 +77,13 @@ def track_markers(tracks: DataFrame) -> DataFrame:
 def track_documents(checked: DataFrame, tracks: DataFrame) -> DataFrame:
     """One nested document per track, shaped as ``TRACK_DOCUMENT``. The incident keeps the caller's precision."""
     point = F.struct(
-        F.col("step").alias("hour"), times.iso_time("step_time").alias("time"), "lat", "lon", *currents.VELOCITY_FIELDS, "resolution", "no_data"
+        F.col("step").alias("hour"), times.iso_time(
+            "step_time"
+        ).alias("time"), "lat", "lon", *currents.VELOCITY_FIELDS, "resolution", "no_data"
+    )
+    paths = tracks.groupBy("request_id").agg(
+        collect_in_order(point, "step").alias("trajectory"), F.expr(_STARTS_WITHOUT_DATA)
     )
-    paths = tracks.groupBy("request_id").agg(collect_in_order(point, "step").alias("trajectory"), F.expr(_STARTS_WITHOUT_DATA))
     document = F.struct(
         F.struct("lat", "lon", times.iso_time("start_time").alias("time")).alias("incident"),
         F.col("horizon_hours").alias("hours"),
@@ -103,7 +109,10 @@ def describe_track_documents(documents: DataFrame) -> DataFrame:
 
 def exposure_map(tracks: DataFrame, tiles_per_degree: int = EXPOSURE_TILES_PER_DEGREE) -> DataFrame:
     """Per sea tile: how many objects reach it, how soon, and for how many hours in all."""
-    tile = [geo.map_tile("lat", tiles_per_degree).alias("tile_row"), geo.map_tile("lon", tiles_per_degree).alias("tile_col")]
+    tile = [
+        geo.map_tile("lat", tiles_per_degree).alias("tile_row"),
+        geo.map_tile("lon", tiles_per_degree).alias("tile_col"),
+    ]
     return tracks.groupBy(*tile).agg(
         F.count("*").alias("track_points"),
         F.count_distinct("request_id").alias("tracks"),
@@ -125,10 +134,17 @@ def box_entries(tracks: DataFrame, checked_areas: DataFrame, watch_hours: int =
 
     watches = (
         validation.accepted(checked_areas)
-        .select(F.col("request_id").alias("area_id"), *EDGES, "start_time", times.add_hours("start_time", watch_hours).alias("until"))
+        .select(
+            F.col("request_id").alias("area_id"),
+            *EDGES,
+            "start_time",
+            times.add_hours("start_time", watch_hours).alias("until"),
+        )
         .withColumn("period", F.explode(F.sequence(period("start_time"), period("until"))))
     )
-    points = tracks.select(F.col("request_id").alias("drift_id"), "step", "step_time", "lat", "lon", period("step_time").alias("period"))
+    points = tracks.select(
+        F.col("request_id").alias("drift_id"), "step", "step_time", "lat", "lon", period("step_time").alias("period")
+    )
     pairs = Demand(containment.point_tiles(points), ["period", *containment.KEYS], POINTS_PER_WATCH_SHARD).join(
         containment.box_tiles(watches)
     )

@@ -37,32 +37,56 @@ def cluster_routes(tracks: DataFrame, routes: int = ROUTES) -> DataFrame:
     # One row per route, so both broadcasts are bounded by the parameter.
     centres = routed.groupBy("route").agg(*[F.avg(name).alias(f"mean_{name}") for name in _SHAPE])
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _SHAPE)
-    measured = routed.join(F.broadcast(centres), "route").withColumn("deviation_nm", F.expr(f"sqrt(({squares}) / {WAYPOINTS})"))
+    measured = routed.join(F.broadcast(centres), "route").withColumn(
+        "deviation_nm", F.expr(f"sqrt(({squares}) / {WAYPOINTS})")
+    )
     norms = measured.groupBy("route").agg(
-        F.count("*").alias("route_tracks"), F.expr(f"avg(deviation_nm) + {OUTLIER_DEVIATIONS} * stddev_pop(deviation_nm) AS usual_nm")
+        F.count("*").alias("route_tracks"), F.expr(
+            f"avg(deviation_nm) + {OUTLIER_DEVIATIONS} * stddev_pop(deviation_nm) AS usual_nm"
+        )
     )
     unusual = f"route_tracks < {MIN_ROUTE_TRACKS} OR round(deviation_nm - usual_nm, 6) > 0"
-    judged = measured.join(F.broadcast(norms), "route").withColumn("role", F.expr(f"IF({unusual}, 'outlier', 'typical')"))
+    judged = measured.join(F.broadcast(norms), "route").withColumn(
+        "role", F.expr(f"IF({unusual}, 'outlier', 'typical')")
+    )
 
     trips = routed.groupBy(*_ORIGIN, "route").agg(
         F.count("*").alias("trips"), F.avg("end_lat").alias("usual_end_lat"), F.avg("end_lon").alias("usual_end_lon")
     )
-    usual = measured_for_join(trips.withColumn("origin_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(_ORIGIN))))
+    usual = measured_for_join(
+        trips.withColumn("origin_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(_ORIGIN)))
+    )
     stranded = shapes.where("NOT has_data").withColumn("role", F.lit("no_data"))
     return judged.join(usual, [*_ORIGIN, "route"]).unionByName(stranded, allowMissingColumns=True).select(
-        "request_id", *_ORIGIN, "route", "role", "deviation_nm", "route_tracks", "origin_share", "usual_end_lat", "usual_end_lon"
+        "request_id",
+        *_ORIGIN,
+        "route",
+        "role",
+        "deviation_nm",
+        "route_tracks",
+        "origin_share",
+        "usual_end_lat",
+        "usual_end_lon",
     )
 
 
 def _shapes(tracks: DataFrame) -> DataFrame:
     paths = tracks.groupBy("request_id").agg(
-        F.expr("sort_array(collect_list(struct(step, lat, lon))) AS path"), F.expr("bool_or(step > 0 AND NOT no_data) AS has_data")
+        F.expr("sort_array(collect_list(struct(step, lat, lon))) AS path"), F.expr(
+            "bool_or(step > 0 AND NOT no_data) AS has_data"
+        )
     )
     offsets = []
     for place in range(1, WAYPOINTS + 1):
         waypoint = f"path[int(ceil((size(path) - 1) * {place} / {WAYPOINTS}))]"
         offsets.append(F.expr(f"({waypoint}.lat - path[0].lat) * {NM_PER_DEGREE} AS north_{place}"))
-        offsets.append(F.expr(f"({waypoint}.lon - path[0].lon) * {NM_PER_DEGREE} * cos(radians(path[0].lat)) AS east_{place}"))
+        offsets.append(
+            F.expr(f"({waypoint}.lon - path[0].lon) * {NM_PER_DEGREE} * cos(radians(path[0].lat)) AS east_{place}")
+        )
     start, end = F.element_at("path", 1), F.element_at("path", -1)
-    origin = [geo.map_tile(start[axis], ORIGIN_TILES_PER_DEGREE).alias(name) for name, axis in zip(_ORIGIN, ("lat", "lon"))]
-    return paths.select("request_id", "has_data", *origin, end["lat"].alias("end_lat"), end["lon"].alias("end_lon"), *offsets)
+    origin = [
+        geo.map_tile(start[axis], ORIGIN_TILES_PER_DEGREE).alias(name) for name, axis in zip(_ORIGIN, ("lat", "lon"))
+    ]
+    return paths.select(
+        "request_id", "has_data", *origin, end["lat"].alias("end_lat"), end["lon"].alias("end_lon"), *offsets
+    )

@@ -21,7 +21,12 @@ _NO_DATA = "step > 0 AND resolution IS NULL"
 
 
 def trace_requests(
-    checked: DataFrame, observations: DataFrame, catalog: Catalog, *, backward: bool = False, radius: float | None = None
+    checked: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    *,
+    backward: bool = False,
+    radius: float | None = None,
 ) -> DataFrame:
     """One row per valid request and hour of its horizon, starting with step 0 at the requested place and time.
 
@@ -31,12 +36,25 @@ def trace_requests(
     points = advect(_seeds(checked), observations, catalog, backward=backward, radius=radius)
     shown = points.withColumns(_shown_position() | currents.shown_velocity("u", "v"))
     return shown.selectExpr(
-        "seed AS request_id", "step", "step_time", "lat", "lon", *currents.VELOCITY_FIELDS, "resolution", f"{_NO_DATA} AS no_data"
+        "seed AS request_id",
+        "step",
+        "step_time",
+        "lat",
+        "lon",
+        *currents.VELOCITY_FIELDS,
+        "resolution",
+        f"{_NO_DATA} AS no_data",
     )
 
 
 def run_drift(
-    requests: DataFrame, observations: DataFrame, catalog: Catalog, output: Output, *, backward: bool = False, radius: float | None = None
+    requests: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    output: Output,
+    *,
+    backward: bool = False,
+    radius: float | None = None,
 ) -> DataFrame:
     """Write the ``tracks``, each in step order, and the ``rejected`` requests. Returns the tracks."""
     checked = validation.check_drifts(requests)
@@ -50,7 +68,9 @@ def compare_forced_tier(checked: DataFrame, observations: DataFrame, catalog: Ca
     both_ways = (
         _seeds(checked.where(F.col("resolution").isin(catalog.tiers)))
         .withColumn("forced", F.expr("explode(array(true, false))"))
-        .withColumns({"tier": F.expr("IF(forced, resolution, NULL)"), "seed": F.struct("request_id", "resolution", "forced")})
+        .withColumns(
+            {"tier": F.expr("IF(forced, resolution, NULL)"), "seed": F.struct("request_id", "resolution", "forced")}
+        )
     )
     points = advect(both_ways, observations, catalog).withColumns(_shown_position() | {"no_data": F.expr(_NO_DATA)})
     ends = points.drop("resolution").groupBy("seed.request_id", "seed.resolution").agg(
@@ -60,7 +80,9 @@ def compare_forced_tier(checked: DataFrame, observations: DataFrame, catalog: Ca
         F.expr("max(lon) FILTER (WHERE step = steps AND NOT seed.forced) AS auto_lon"),
         F.expr("int(count_if(no_data AND seed.forced)) AS gap_steps"),
     )
-    return ends.withColumn("separation_nm", F.round(geo.great_circle_nm("end_lat", "end_lon", "auto_lat", "auto_lon"), 1))
+    return ends.withColumn(
+        "separation_nm", F.round(geo.great_circle_nm("end_lat", "end_lon", "auto_lat", "auto_lon"), 1)
+    )
 
 
 def search_areas(
@@ -69,7 +91,10 @@ def search_areas(
     """Per request and hour, the centre, box and radius of nine tracks started on and around its position."""
     offsets = F.expr("explode(array(-1, 0, 1))")
     starts = _seeds(checked).withColumn("north_offset", offsets).withColumn("east_offset", offsets).withColumns(
-        {"lat": F.col("lat") + F.col("north_offset") * uncertainty, "lon": F.col("lon") + F.col("east_offset") * uncertainty}
+        {
+            "lat": F.col("lat") + F.col("north_offset") * uncertainty,
+            "lon": F.col("lon") + F.col("east_offset") * uncertainty,
+        }
     )
     clouds = advect(starts, observations, catalog).groupBy(F.col("seed").alias("request_id"), "step").agg(
         F.avg("lat").alias("centre_lat"),
@@ -77,13 +102,19 @@ def search_areas(
         *geo.bounding_box(),
         F.collect_list(F.struct("lat", "lon")).alias("members"),
     )
-    distances = F.transform("members", lambda member: geo.great_circle_nm("centre_lat", "centre_lon", member.lat, member.lon))
+    distances = F.transform(
+        "members", lambda member: geo.great_circle_nm("centre_lat", "centre_lon", member.lat, member.lon)
+    )
     measured = clouds.withColumn("radius_nm", F.array_max(distances)).drop("members")
-    return measured.withColumns({name: F.round(name, POSITION_DECIMALS) for name in ["centre_lat", "centre_lon", *EDGES]})
+    return measured.withColumns(
+        {name: F.round(name, POSITION_DECIMALS) for name in ["centre_lat", "centre_lon", *EDGES]}
+    )
 
 
 def _seeds(checked: DataFrame) -> DataFrame:
-    return validation.accepted(checked).selectExpr("*", "request_id AS seed", "horizon_hours AS steps", "string(NULL) AS tier")
+    return validation.accepted(checked).selectExpr(
+        "*", "request_id AS seed", "horizon_hours AS steps", "string(NULL) AS tier"
+    )
 
 
 def _shown_position() -> dict:

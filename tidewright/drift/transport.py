@@ -20,7 +20,12 @@ def daily_releases(observations: DataFrame, catalog: Catalog, hours: int = RELEA
     """Each reading at a UTC midnight, with the ``end_lat`` and ``end_lon`` that its own tier carries it to."""
     at_midnight = times.is_multiple_of_hours("obs_time", 24) & all_finite("lat", "lon")
     seeds = observations.where(at_midnight).select(READING).distinct().withColumns(
-        {"seed": F.struct(*READING), "tier": F.col("resolution"), "start_time": F.col("obs_time"), "steps": F.lit(hours)}
+        {
+            "seed": F.struct(*READING),
+            "tier": F.col("resolution"),
+            "start_time": F.col("obs_time"),
+            "steps": F.lit(hours),
+        }
     )
     return advect(seeds, observations, catalog, ends_only=True).selectExpr("seed.*", "lat AS end_lat", "lon AS end_lon")
 

@@ -43,7 +43,11 @@ def audit_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
     firsts = first_by(per_reading, _DELIVERED_READING, ["landed_at", "file_id"])
     new = firsts.groupBy("file_id").agg(F.count("*").alias("new_readings"))
     files = lines.groupBy(_FILE).agg(F.count("*").alias("total_lines"))
-    return files.join(usable, "file_id", "left").join(new, "file_id", "left").fillna(0, ["good_lines", "readings", "new_readings"])
+    return (
+        files.join(usable, "file_id", "left")
+        .join(new, "file_id", "left")
+        .fillna(0, ["good_lines", "readings", "new_readings"])
+    )
 
 
 def delivery_delays(good_lines: DataFrame, slow_minutes: float = SLOW_DELIVERY_MINUTES) -> DataFrame:
@@ -53,10 +57,14 @@ def delivery_delays(good_lines: DataFrame, slow_minutes: float = SLOW_DELIVERY_M
     """
     firsts = good_lines.groupBy(_DELIVERED_READING).agg(F.min("landed_at").alias("landed_at"))
     histogram = firsts.groupBy(
-        "dataset", times.utc_day("obs_time").alias("obs_day"), times.minutes_between("obs_time", "landed_at").alias("delay")
+        "dataset", times.utc_day("obs_time").alias("obs_day"), times.minutes_between(
+            "obs_time", "landed_at"
+        ).alias("delay")
     ).agg(F.count("*").alias("readings"))
     day = Window.partitionBy("dataset", "obs_day")
-    ranked = histogram.withColumns({"through": F.sum("readings").over(day.orderBy("delay")), "total": F.sum("readings").over(day)})
+    ranked = histogram.withColumns(
+        {"through": F.sum("readings").over(day.orderBy("delay")), "total": F.sum("readings").over(day)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.expr(f"min(delay) FILTER (WHERE through * 100 >= total * {percent}) AS p{percent}_minutes")
@@ -86,7 +94,9 @@ def reconcile_log(log: DataFrame, observations: DataFrame, catalog: Catalog) ->
     in_time = Window.partitionBy("dataset").orderBy("obs_time")
     running = timeline.fillna(0, counts).withColumns({name: F.sum(name).over(in_time) for name in counts})
     spans = running.where("last_time IS NOT NULL").withColumns(
-        {"previous_time": F.lag("last_time").over(in_time)} | {name: F.col(name) - F.lag(name, 1, 0).over(in_time) for name in counts}
+        {"previous_time": F.lag("last_time").over(in_time)} | {
+            name: F.col(name) - F.lag(name, 1, 0).over(in_time) for name in counts
+        }
     )
     verdict = (
         F.when(~F.col("dataset").isin(catalog.datasets), "unknown_dataset")
@@ -103,4 +113,8 @@ def log_changes(before: DataFrame, entries: DataFrame, after: DataFrame) -> Data
     existed = before.selectExpr(*ENTRY_KEY, "true AS existed")
     offered = entries.selectExpr(*ENTRY_KEY, "true AS offered")
     outcome = F.when(F.isnull("existed"), "inserted").when(F.col("offered"), "updated").otherwise("kept")
-    return after.join(existed, ENTRY_KEY, "left").join(offered, ENTRY_KEY, "left").select(*after.columns, outcome.alias("outcome"))
+    return (
+        after.join(existed, ENTRY_KEY, "left")
+        .join(offered, ENTRY_KEY, "left")
+        .select(*after.columns, outcome.alias("outcome"))
+    )

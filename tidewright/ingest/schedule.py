@@ -26,7 +26,9 @@ SUBSET_RANGES = "[(%s):1:(%s)][(%s):1:(%s)][(%s):1:(%s)]"
 class Schedule:
     """The outstanding work of every catalog dataset at ``run_time``, given the ingest ``log``."""
 
-    def __init__(self, catalog: Catalog, log: DataFrame, run_time: datetime, backfill_days: int = BACKFILL_DAYS) -> None:
+    def __init__(
+        self, catalog: Catalog, log: DataFrame, run_time: datetime, backfill_days: int = BACKFILL_DAYS
+    ) -> None:
         now = times.as_utc(run_time).replace(minute=0, second=0, microsecond=0)
         self.catalog, self._now = catalog, times.instant(now)
         start = F.coalesce(times.add_hours("mark", 1), times.instant(now - timedelta(days=backfill_days)))
@@ -35,7 +37,11 @@ class Schedule:
 
     def resume_points(self) -> DataFrame:
         """Per dataset: its ``run_mode``, its ``start_time`` and the number of ``chunks`` to load."""
-        mode = F.when(F.col("start_time") >= self._now, "up_to_date").when(F.isnull("mark"), "backfill").otherwise("resume")
+        mode = (
+            F.when(F.col("start_time") >= self._now, "up_to_date")
+            .when(F.isnull("mark"), "backfill")
+            .otherwise("resume")
+        )
         return self._feeds.select("dataset", mode.alias("run_mode"), "start_time", self._chunks().alias("chunks"))
 
     def fetch_plan(self) -> DataFrame:

@@ -22,15 +22,23 @@ ALERT_LINE = "• `%s` — last data %s (%.1fh ago)"
 
 
 def stale_datasets(
-    log: DataFrame, catalog: Catalog, now: datetime, over_hours: float = STALE_AFTER_HOURS, under_hours: float = BACKFILLING_AFTER_HOURS
+    log: DataFrame,
+    catalog: Catalog,
+    now: datetime,
+    over_hours: float = STALE_AFTER_HOURS,
+    under_hours: float = BACKFILLING_AFTER_HOURS,
 ) -> DataFrame:
-    """The catalog datasets whose mark is strictly between the two ages, numbered coarsest first, with their alert line."""
+    """The datasets whose mark is strictly between the two ages, numbered coarsest first, with their alert line."""
     aged = high_water_marks(log, catalog).withColumn("age_hours", times.hours_between("mark", times.instant(now)))
     stale = aged.where((F.col("age_hours") > over_hours) & (F.col("age_hours") < under_hours))
     entry = F.struct(catalog.of_dataset("res_rank"), "dataset", F.col("mark").alias("last_time"), "age_hours")
-    numbered = stale.agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries")).select(F.posexplode("entries"))
+    numbered = stale.agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries")).select(
+        F.posexplode("entries")
+    )
     line = F.format_string(ALERT_LINE, "dataset", F.date_format("last_time", times.LABEL_MINUTES), "age_hours")
-    return numbered.selectExpr("col.dataset", "col.last_time", "col.age_hours", "pos + 1 AS line_no").withColumn("alert_line", line)
+    return numbered.selectExpr(
+        "col.dataset", "col.last_time", "col.age_hours", "pos + 1 AS line_no"
+    ).withColumn("alert_line", line)
 
 
 def alert_message(stale: DataFrame) -> DataFrame:

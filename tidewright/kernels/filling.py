@@ -11,7 +11,9 @@ MIN_NEIGHBOURS = 2
 def fill_block(measured: pa.Table, known: pa.Table, passes: int) -> pa.Table:
     """The ``known`` cells that get a value in each snapshot of ``measured``, and the pass in which they get it."""
     origin = {axis: known[axis].to_numpy().min() for axis in ("grid_row", "grid_col")}
-    known_at, measured_at = (tuple(table[axis].to_numpy() - origin[axis] for axis in origin) for table in (known, measured))
+    known_at, measured_at = (
+        tuple(table[axis].to_numpy() - origin[axis] for axis in origin) for table in (known, measured)
+    )
     _, example, snapshot = np.unique(measured["obs_time"].to_numpy(), return_index=True, return_inverse=True)
 
     # Per snapshot and position: how many values it has, and their sums of u and of v.
@@ -31,4 +33,6 @@ def fill_block(measured: pa.Table, known: pa.Table, passes: int) -> pa.Table:
     filled = snapshot, row, col = np.nonzero(filled_in)
     carried = {name: measured[name].take(example[snapshot]) for name in ("resolution", "obs_time", "block")}
     position = {axis: (index + origin[axis]).astype(np.int32) for axis, index in zip(origin, (row, col))}
-    return pa.table(carried | position | {"fill_round": filled_in[filled], "u": values[1][filled], "v": values[2][filled]})
+    return pa.table(
+        carried | position | {"fill_round": filled_in[filled], "u": values[1][filled], "v": values[2][filled]}
+    )

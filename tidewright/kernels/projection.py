@@ -19,11 +19,13 @@ def gram_products(batches: Iterable[pa.RecordBatch], bases: Broadcast) -> Iterat
     for tier, _, block in _blocks(batches, bases.value):
         sums[tier] += block @ (block.T @ bases.value[tier][1])
     for tier, total in sums.items():
-        yield pa.record_batch({"resolution": pa.repeat(tier, total.size), "entry": np.arange(total.size), "value": total.ravel()})
+        yield pa.record_batch(
+            {"resolution": pa.repeat(tier, total.size), "entry": np.arange(total.size), "value": total.ravel()}
+        )
 
 
 def loadings(batches: Iterable[pa.RecordBatch], modes: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each cell's entries in the right singular vectors. ``modes`` maps a tier to its times and eigenpairs of ``X X'``."""
+    """Each cell's entries in the modes. ``modes`` maps a tier to its times and eigenpairs of ``X X'``."""
     for tier, cells, block in _blocks(batches, modes.value):
         _, vectors, variances = modes.value[tier]
         for place, variance in enumerate(variances):
@@ -41,7 +43,9 @@ def loadings(batches: Iterable[pa.RecordBatch], modes: Broadcast) -> Iterator[pa
             )
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], tiers: Mapping[str, tuple]) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray]]:
+def _blocks(
+    batches: Iterable[pa.RecordBatch], tiers: Mapping[str, tuple]
+) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for tier, (times, *_) in tiers.items():
             own = batch.filter(pc.equal(batch["resolution"], tier))

@@ -46,7 +46,9 @@ class CellSearch:
                 found.append((probe + start, cell, squared))
         return tuple(np.concatenate(values) for values in zip(*found))
 
-    def _scan(self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, reach: np.ndarray, count: int) -> list[tuple]:
+    def _scan(
+        self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, reach: np.ndarray, count: int
+    ) -> list[tuple]:
         """The nearest cells, the second nearest and so on, on the lines within ``reach`` and ``count`` lines beyond."""
         low = np.searchsorted(self._line_keys, _pairs(snapshot, lat - reach)) - count
         high = np.searchsorted(self._line_keys, _pairs(snapshot, lat + reach)) + count

@@ -29,7 +29,9 @@ def answer_areas(checked: DataFrame, observations: DataFrame, catalog: Catalog,
     return rows.select("request_id", "seq", *currents.READING_FIELDS)
 
 
-def summarise_areas(checked: DataFrame, observations: DataFrame, catalog: Catalog, max_rows: int = MAX_ROWS) -> DataFrame:
+def summarise_areas(
+    checked: DataFrame, observations: DataFrame, catalog: Catalog, max_rows: int = MAX_ROWS
+) -> DataFrame:
     """Per valid request, statistics over everything in its box, and whether its answer would be cut short."""
     requested = requested_boxes(checked)
     totals = boxes.totals_inside(*match_boxes(requested, "request_id", observations, catalog), "request_id")

@@ -31,7 +31,9 @@ def slider_hours(observations: DataFrame, catalog: Catalog) -> DataFrame:
         .dropna(subset="hour_start")
     )
     recent = snapshots.on_days_of(observations, hours, "hour_start")
-    counts = recent.groupBy("resolution", times.hour_start("obs_time").alias("hour_start")).agg(F.count("*").alias("total_rows"))
+    counts = recent.groupBy("resolution", times.hour_start("obs_time").alias("hour_start")).agg(
+        F.count("*").alias("total_rows")
+    )
     finest = F.min(F.expr("IF(total_rows > 0, res_rank, NULL)")).over(Window.partitionBy("slider"))
     return hours.join(counts, ["resolution", "hour_start"], "left").fillna(0, ["total_rows"]).select(
         "slider",
@@ -53,10 +55,14 @@ def view_arrows(views: DataFrame, observations: DataFrame, catalog: Catalog) ->
     index, matches = _match_views(views, observations, catalog)
     shown = _arrow_fields()
     arrows = boxes.first_rows_inside(index, matches, "view_id", areas.MAX_ROWS, shown)
-    return arrows.select("view_id", "seq", "obs_time", "lat", "lon", *shown, currents.intensity("knots").alias("intensity"))
+    return arrows.select(
+        "view_id", "seq", "obs_time", "lat", "lon", *shown, currents.intensity("knots").alias("intensity")
+    )
 
 
-def tap_readings(views: DataFrame, observations: DataFrame, catalog: Catalog, radius: float = TAP_RADIUS_DEGREES) -> DataFrame:
+def tap_readings(
+    views: DataFrame, observations: DataFrame, catalog: Catalog, radius: float = TAP_RADIUS_DEGREES
+) -> DataFrame:
     """For each tap, the nearest arrow of its own view strictly within ``radius`` degrees, described in words.
 
     A tap looks only at the readings around it. A view's arrows are listed only if the row limit may cut them short,

@@ -86,7 +86,9 @@ def sample_currents(checked: DataFrame, observations: DataFrame, catalog: Catalo
     )
     next_lat, next_lon = geo.displaced("probe_lat", "probe_lon", "u", "v")
     return sampled.select(
-        "request_id", "resolution", "u", "v", "data_lat", "data_lon", next_lat.alias("next_lat"), next_lon.alias("next_lon")
+        "request_id", "resolution", "u", "v", "data_lat", "data_lon", next_lat.alias(
+            "next_lat"
+        ), next_lon.alias("next_lon")
     )
 
 
@@ -108,14 +110,19 @@ def interpolate_points(
         return F.least(F.greatest(mean, F.min(value)), F.max(value)).alias(component)
 
     return nearest_readings(listed, catalog, chosen, _REQUEST, count=neighbours).groupBy("request_id", *SNAPSHOT).agg(
-        F.count("*").cast("int").alias("neighbours"), F.max("distance_deg").alias("farthest_deg"), estimate("u"), estimate("v")
+        F.count("*").cast("int").alias("neighbours"), F.max(
+            "distance_deg"
+        ).alias("farthest_deg"), estimate("u"), estimate("v")
     )
 
 
 def station_record(observations: DataFrame, lat: float, lon: float) -> DataFrame:
     """Per tier and clock hour of the whole archive, the reading nearest to one fixed place. Needs no join."""
     measured = observations.withColumns(
-        {"hour_start": times.hour_start("obs_time"), "squared": geo.squared_distance(F.lit(lat), F.lit(lon), "lat", "lon")}
+        {
+            "hour_start": times.hour_start("obs_time"),
+            "squared": geo.squared_distance(F.lit(lat), F.lit(lon), "lat", "lon"),
+        }
     )
     nearest = first_by(measured, ["resolution", "hour_start"], ["squared", "obs_time", "lat", "lon", "u", "v"])
     return nearest.withColumn("distance_deg", F.sqrt("squared")).drop("squared")

@@ -32,8 +32,12 @@ def answer_series(checked: DataFrame, observations: DataFrame, catalog: Catalog)
     )
     listed = snapshots.SnapshotList(observations, probes)
     matches = snapshots.snapshots_in_window(spread(probes, "request_id"), listed.table)
-    hours = snapshots.finest_tier(matches, catalog, ["request_id"]).withColumn("hour_start", times.hour_start("obs_time"))
-    nearest = nearest_readings(listed, catalog, hours, ["request_id", "hour_start"]).withColumns(currents.shown_reading())
+    hours = snapshots.finest_tier(matches, catalog, ["request_id"]).withColumn(
+        "hour_start", times.hour_start("obs_time")
+    )
+    nearest = nearest_readings(listed, catalog, hours, ["request_id", "hour_start"]).withColumns(
+        currents.shown_reading()
+    )
     seq = F.row_number().over(_in_time_order())
     return nearest.select("request_id", "hour_start", seq.alias("seq"), *currents.READING_FIELDS)
 

@@ -17,7 +17,11 @@ _KEY = ["kind", "request_id"]
 
 
 def explain_unanswered(
-    checked_points: DataFrame, checked_series: DataFrame, checked_areas: DataFrame, observations: DataFrame, catalog: Catalog
+    checked_points: DataFrame,
+    checked_series: DataFrame,
+    checked_areas: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
 ) -> DataFrame:
     """The valid requests without data, each with the first cause that applies.
 
@@ -40,7 +44,9 @@ def explain_unanswered(
         F.expr("bool_or(own_tier IS NULL OR own_tier = resolution) AS has_tier")
     )
     area_matches = snapshots.snapshots_in_window(requests.where("kind = 'area'"), index.snapshots)
-    occupied = boxes.occupied_boxes(index, area_matches, "request_id").selectExpr("'area' AS kind", "*", "true AS occupied")
+    occupied = boxes.occupied_boxes(index, area_matches, "request_id").selectExpr(
+        "'area' AS kind", "*", "true AS occupied"
+    )
 
     cause = (
         F.when(F.isnull("has_tier"), "no_data_at_time")

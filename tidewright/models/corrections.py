@@ -29,7 +29,7 @@ RIDGE = 1.0
 
 
 class CellCorrection:
-    """Per cell, how ``u`` and ``v`` differ from the columns ``<guess>_u`` and ``<guess>_v``, given those and the tide."""
+    """Per cell, how ``u`` and ``v`` differ from ``<guess>_u`` and ``<guess>_v``, given those and the tide."""
 
     SCHEMA = "resolution string, lat float, lon float, u_weights array<double>, v_weights array<double>"
 
@@ -51,7 +51,10 @@ class CellCorrection:
     def apply(self, rows: DataFrame, result: str) -> DataFrame:
         """Add ``<result>_u`` and ``<result>_v``. A cell that the model has never seen keeps its first guess."""
         features = _features(self.guess)
-        estimates = [(exact(f"{self.guess}_{name}") + predict(f"{name}_weights", features)).alias(f"{result}_{name}") for name in "uv"]
+        estimates = [
+            (exact(f"{self.guess}_{name}") + predict(f"{name}_weights", features)).alias(f"{result}_{name}")
+            for name in "uv"
+        ]
         return rows.join(self.weights, CELL, "left").select(*rows.columns, *estimates)
 
 
@@ -62,12 +65,18 @@ def with_previous_hour(readings: DataFrame) -> DataFrame:
 
 
 def with_parent(readings: DataFrame, catalog: Catalog, parent_tier: str = PARENT_TIER) -> DataFrame:
-    """The readings of finer tiers that lie in a simultaneous cell of ``parent_tier``, as ``coarse_u`` and ``coarse_v``."""
+    """Finer readings with the simultaneous ``parent_tier`` reading around them as ``coarse_u`` and ``coarse_v``."""
     finer = catalog.tiers[: catalog.tiers.index(parent_tier)] if parent_tier in catalog.tiers else []
     gridded = readings.withColumn("parent_tier", F.lit(parent_tier)).withColumns(catalog.grid_position("parent_tier"))
     place = ["obs_time", *POSITION]
-    parents = first_by(gridded.where("resolution = parent_tier"), place, [F.col("u").alias("coarse_u"), F.col("v").alias("coarse_v")])
-    return gridded.where(F.col("resolution").isin(finer)).join(parents, place).select(*OBSERVATION, "coarse_u", "coarse_v")
+    parents = first_by(
+        gridded.where("resolution = parent_tier"), place, [F.col("u").alias("coarse_u"), F.col("v").alias("coarse_v")]
+    )
+    return (
+        gridded.where(F.col("resolution").isin(finer))
+        .join(parents, place)
+        .select(*OBSERVATION, "coarse_u", "coarse_v")
+    )
 
 
 def forecast_next_hour(readings: DataFrame, split: datetime, model_path: str) -> DataFrame:

@@ -37,8 +37,12 @@ def leading_modes(readings: DataFrame, modes: int = MODES) -> DataFrame:
 
     searches = {tier: _KrylovSearch(len(times), modes) for tier, times in snapshot_times.items()}
     while unsettled := {tier: search for tier, search in searches.items() if not search.converged}:
-        bases = context.broadcast({tier: (snapshot_times[tier], search.next_block) for tier, search in unsettled.items()})
-        partial_sums = records.mapInArrow(partial(gram_products, bases=bases), "resolution string, entry bigint, value double")
+        bases = context.broadcast(
+            {tier: (snapshot_times[tier], search.next_block) for tier, search in unsettled.items()}
+        )
+        partial_sums = records.mapInArrow(
+            partial(gram_products, bases=bases), "resolution string, entry bigint, value double"
+        )
         products = partial_sums.groupBy("resolution", "entry").agg(F.sum("value").alias("value")).toArrow()
         bases.unpersist()
         for tier, search in unsettled.items():
@@ -47,7 +51,9 @@ def leading_modes(readings: DataFrame, modes: int = MODES) -> DataFrame:
             product.flat[own["entry"].to_numpy()] = own["value"].to_numpy()
             search.absorb(product)
 
-    found = context.broadcast({tier: (snapshot_times[tier], search.vectors, search.variances) for tier, search in searches.items()})
+    found = context.broadcast(
+        {tier: (snapshot_times[tier], search.vectors, search.variances) for tier, search in searches.items()}
+    )
     patterns = records.mapInArrow(
         partial(loadings, modes=found),
         "resolution string, mode_no int, lat float, lon float, variance double, loading_u double, loading_v double",
@@ -80,7 +86,12 @@ class _KrylovSearch:
 
 
 def _snapshot_times(readings: DataFrame) -> dict[str, np.ndarray]:
-    listed = readings.select("resolution", F.unix_micros("obs_time").alias("time")).distinct().limit(MAX_SNAPSHOTS + 1).toArrow()
+    listed = (
+        readings.select("resolution", F.unix_micros("obs_time").alias("time"))
+        .distinct()
+        .limit(MAX_SNAPSHOTS + 1)
+        .toArrow()
+    )
     if listed.num_rows > MAX_SNAPSHOTS:
         raise ValueError(f"modes are computed over at most {MAX_SNAPSHOTS} snapshots at once; pass one tier or period")
     return {

@@ -60,7 +60,11 @@ def advect(
     """
     rules = Rules(-1 if backward else 1, TOLERANCE_MINUTES * times.MINUTE_MICROS, radius, ends_only)
     start = {"step": F.lit(0), "clock": F.unix_micros("start_time") * rules.sign}
-    typed = {"tier": F.col("tier").cast("string"), "lat": F.col("lat").cast("double"), "lon": F.col("lon").cast("double")}
+    typed = {
+        "tier": F.col("tier").cast("string"),
+        "lat": F.col("lat").cast("double"),
+        "lon": F.col("lon").cast("double"),
+    }
     waiting = stage(seeds.withColumns(start | typed).select(_STATE))
 
     ends = [_time(F.col("clock"), rules), _time(F.col("clock") + F.col("steps") * times.HOUR_MICROS, rules)]
@@ -95,7 +99,9 @@ class _Tracer:
     def advance(self, objects: DataFrame, hours: int) -> DataFrame:
         grouped = self._group(objects, hours)
         zones = self._zones(grouped)
-        field = (self._whole_snapshots(zones) if self.index is None else self._zones_and_their_tiles(zones)).withColumns(
+        field = (
+            self._whole_snapshots(zones) if self.index is None else self._zones_and_their_tiles(zones)
+        ).withColumns(
             {"clock": F.unix_micros("obs_time") * self.rules.sign, "res_rank": self.catalog.tier_rank()}
         )
         heads = grouped.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
@@ -116,7 +122,9 @@ class _Tracer:
 
     def _zones(self, grouped: DataFrame) -> DataFrame:
         """One box per group and snapshot that any of its objects will consult."""
-        cohorts = grouped.groupBy("group", "tier", "clock").agg(*geo.bounding_box(), F.expr("max(steps - step) AS hours"))
+        cohorts = grouped.groupBy("group", "tier", "clock").agg(
+            *geo.bounding_box(), F.expr("max(steps - step) AS hours")
+        )
         margin = F.least(F.col("ahead") * ZONE_DEGREES_PER_HOUR, F.lit(ZONE_MAX_DEGREES))
         sample_time = _time(F.col("clock") + F.col("ahead") * times.HOUR_MICROS, self.rules)
         moments = (
@@ -133,7 +141,9 @@ class _Tracer:
     def _whole_snapshots(self, zones: DataFrame) -> DataFrame:
         demand = Demand(zones.select("group", *SNAPSHOT), SNAPSHOT)
         rows = demand.restrict(self.listed.observations).withColumns(tile_position(self.catalog))
-        return demand.join(pack_tiles(rows, *_CELL_FIELDS)).selectExpr("group", *SNAPSHOT, "cells", "CAST(NULL AS array<double>) AS zone")
+        return demand.join(pack_tiles(rows, *_CELL_FIELDS)).selectExpr(
+            "group", *SNAPSHOT, "cells", "CAST(NULL AS array<double>) AS zone"
+        )
 
     def _zones_and_their_tiles(self, zones: DataFrame) -> DataFrame:
         zones, zone = stage(zones), ["group", *SNAPSHOT]

@@ -61,7 +61,10 @@ def nearest_readings(
     """
     share, slack = tolerance or (0.0, F.lit(0.0))
     home = tile_position(catalog, "probe_lat", "probe_lon")
-    region = {name: F.when(listed.is_large(), F.floor(tile / REGION_TILES)).otherwise(0) for name, tile in zip(_UNIT[1:], home.values())}
+    region = {
+        name: F.when(listed.is_large(), F.floor(tile / REGION_TILES)).otherwise(0)
+        for name, tile in zip(_UNIT[1:], home.values())
+    }
     units = skew.Demand(probes.withColumns(region), _UNIT, PROBES_PER_SHARD)
     bundled = units.sharded().withColumn("bundle", F.pmod(F.hash(*_UNIT, "shard"), F.lit(_bundle_count(listed, units))))
 
@@ -69,7 +72,9 @@ def nearest_readings(
     rows = listed.observations.join(whole, SNAPSHOT)
     if listed.has_large:
         crowds = bundled.where(listed.is_large()).groupBy(*_ADDRESS, F.struct(*home.values()).alias("home"))
-        boxes = crowds.agg(*geo.bounding_box("probe_lat", "probe_lon")).withColumn("bound", tile_search.search_bound(radius))
+        boxes = crowds.agg(*geo.bounding_box("probe_lat", "probe_lon")).withColumn(
+            "bound", tile_search.search_bound(radius)
+        )
         index = TileIndex(listed.large_observations(), catalog, tile_search.NEAREST_FAN_OUT)
         box = ["snapshot_id", "bundle", "home"]
         near = tile_search.tiles_near(index, skew.spread(boxes, *box), box, count, share)

@@ -24,17 +24,25 @@ def search_bound(radius: float | None) -> Column:
     return F.lit(float("inf") if radius is None else radius * radius * (1 + 1e-9))
 
 
-def tiles_near(index: TileIndex, probes: DataFrame, keys: Sequence[str], count: int = 1, excess: float = 0.0) -> DataFrame:
+def tiles_near(
+    index: TileIndex, probes: DataFrame, keys: Sequence[str], count: int = 1, excess: float = 0.0
+) -> DataFrame:
     """One row per probe and tile that may hold one of the ``count`` readings nearest to some point of the probe.
 
     A probe is a box in a snapshot, identified by ``keys``. Its ``bound`` column is the squared distance beyond which
     nothing is of interest. With ``excess``, tiles that could shorten the distance by at most that share are left out.
     """
-    surest_first = Window.partitionBy(*keys).orderBy("reach").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surest_first = (
+        Window.partitionBy(*keys)
+        .orderBy("reach")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
 
     def choose(offered: DataFrame) -> DataFrame:
         measured = offered.withColumns({"gap": _gap(), "reach": _certain_reach()}).where("gap <= bound")
-        return measured.withColumn("bound", F.least("bound", F.nth_value("reach", count).over(surest_first))).where("gap <= bound")
+        return measured.withColumn(
+            "bound", F.least("bound", F.nth_value("reach", count).over(surest_first))
+        ).where("gap <= bound")
 
     tiles = index.search(probes, choose)
     return tiles.where(f"reach <= bound OR gap * {(1 + excess) ** 2}D < bound") if excess else tiles

@@ -29,7 +29,9 @@ def drift_in_radius(spark: SparkSession, data_dir: str, radius: float = points.C
 def drift_forced_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace requests in the one tier they name, and measure how far that moves the end from the automatic choice."""
     tables = Tables(spark, data_dir)
-    return tracks.compare_forced_tier(validation.check_drifts(tables.drift_requests), tables.observations, tables.catalog)
+    return tracks.compare_forced_tier(
+        validation.check_drifts(tables.drift_requests), tables.observations, tables.catalog
+    )
 
 
 def drift_search_area(spark: SparkSession, data_dir: str) -> DataFrame:

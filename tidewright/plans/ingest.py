@@ -23,7 +23,12 @@ from tidewright.sources.tables import Tables
 
 
 def collect_incremental(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, dataset: str | None = None, backfill_days: int = BACKFILL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    dataset: str | None = None,
+    backfill_days: int = BACKFILL_DAYS,
 ) -> DataFrame:
     """Run the hourly collector: resume each dataset from its mark, append its new readings and log each chunk.
 
@@ -31,12 +36,19 @@ def collect_incremental(
     """
     tables, out = Tables(spark, data_dir), Output(spark, output)
     archive, log = imported_archive(tables, out), imported_log(tables, out)
-    collector = Collector(tables.grid_lines, archive, log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days)
+    collector = Collector(
+        tables.grid_lines, archive, log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days
+    )
     return collector.run(out).appended
 
 
 def collect_first_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, dataset: str | None = None, backfill_days: int = BACKFILL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    dataset: str | None = None,
+    backfill_days: int = BACKFILL_DAYS,
 ) -> DataFrame:
     """Run the collector for the first time, creating the archive and the log from the last days of landed files.
 
@@ -44,7 +56,9 @@ def collect_first_backfill(
     """
     tables, out = Tables(spark, data_dir), Output(spark, output)
     archive, log = Archive(spark, out.path(ARCHIVE_FOLDER)), IngestLog(spark, out.path(LOG_FOLDER))
-    collector = Collector(tables.grid_lines, archive, log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days)
+    collector = Collector(
+        tables.grid_lines, archive, log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days
+    )
     collector.run(out, check_staleness=False)
 
     rows = collector.schedule.in_chunks(archive.scan().withColumn("dataset", tables.catalog.of_tier("dataset")))
@@ -55,14 +69,22 @@ def collect_first_backfill(
 
 
 def collect_dry_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, dataset: str | None = None, backfill_days: int = BACKFILL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    dataset: str | None = None,
+    backfill_days: int = BACKFILL_DAYS,
 ) -> DataFrame:
     """Report where the collector would resume each dataset and how many rows it would load, writing nothing."""
     tables = Tables(spark, data_dir)
-    return dry_run(tables.grid_lines, tables.ingest_log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days)
+    return dry_run(
+        tables.grid_lines, tables.ingest_log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days
+    )
 
 
-def collect_restart(spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def collect_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Rehearse recovery: stop a collector between storing and logging, and let a second run finish the work.
 
     The first run gets through the files of every other dataset only. The second knows nothing but what is stored.
@@ -84,7 +106,9 @@ def collect_restart(spark: SparkSession, data_dir: str, output: str | None = Non
     return stored.join(logged, TIER_DAY, "left").fillna(0, ["log_entries", "logged_rows"])
 
 
-def point_answers_refresh(spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def point_answers_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Store the point answers, run the collector, and update just the answers that its new rows change."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
     archive = imported_archive(tables, out)
@@ -94,13 +118,17 @@ def point_answers_refresh(spark: SparkSession, data_dir: str, output: str | None
     return answers.refresh(archive.scan(), added)
 
 
-def fetch_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, backfill_days: int = BACKFILL_DAYS) -> DataFrame:
+def fetch_plan(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, backfill_days: int = BACKFILL_DAYS
+) -> DataFrame:
     """List the intervals that each dataset still has to fetch, with the subset expression for the source."""
     tables = Tables(spark, data_dir)
     return Schedule(tables.catalog, tables.ingest_log, run_time, backfill_days).fetch_plan()
 
 
-def staleness_alert(spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def staleness_alert(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Find the datasets whose collection has stalled, and write the alert message for them."""
     tables = Tables(spark, data_dir)
     return staleness.run_staleness_check(tables.ingest_log, tables.catalog, run_time, Output(spark, output))

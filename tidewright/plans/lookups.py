@@ -29,7 +29,9 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid point, series and area requests that the archive has no data for, with the cause."""
     tables = Tables(spark, data_dir)
     checked = _check_lookups(tables)
-    return unanswered.explain_unanswered(checked["point"], checked["series"], checked["area"], tables.observations, tables.catalog)
+    return unanswered.explain_unanswered(
+        checked["point"], checked["series"], checked["area"], tables.observations, tables.catalog
+    )
 
 
 def point_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,7 +40,9 @@ def point_lookup(spark: SparkSession, data_dir: str, output: str | None = None)
     return jobs.run_point_lookup(tables.point_requests, tables.observations, tables.catalog, Output(spark, output))
 
 
-def point_lookup_in_radius(spark: SparkSession, data_dir: str, radius: float = points.COVERAGE_RADIUS_DEGREES) -> DataFrame:
+def point_lookup_in_radius(
+    spark: SparkSession, data_dir: str, radius: float = points.COVERAGE_RADIUS_DEGREES
+) -> DataFrame:
     """Answer point requests from the finest tier that really covers the place, never with a far-away reading."""
     tables = Tables(spark, data_dir)
     return points.best_readings_in_radius(_points(tables), tables.observations, tables.catalog, radius)
@@ -68,7 +72,9 @@ def point_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.interpolate_points(_points(tables), tables.observations, tables.catalog)
 
 
-def station_history(spark: SparkSession, data_dir: str, lat: float = STATION_LAT, lon: float = STATION_LON) -> DataFrame:
+def station_history(
+    spark: SparkSession, data_dir: str, lat: float = STATION_LAT, lon: float = STATION_LON
+) -> DataFrame:
     """Give the whole hourly record at one station, per tier, without the 30-day limit of a series request."""
     return points.station_record(Tables(spark, data_dir).observations, lat, lon)
 
@@ -102,13 +108,17 @@ def area_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -
 def area_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise everything in each requested box, and show which answers the row limit cuts short."""
     tables = Tables(spark, data_dir)
-    return areas.summarise_areas(stage(validation.check_areas(tables.area_requests)), tables.observations, tables.catalog)
+    return areas.summarise_areas(
+        stage(validation.check_areas(tables.area_requests)), tables.observations, tables.catalog
+    )
 
 
 def area_sample(spark: SparkSession, data_dir: str, size: int = areas.SAMPLE_SIZE) -> DataFrame:
     """Thin large area answers to an even sample, instead of cutting them off at one side."""
     tables = Tables(spark, data_dir)
-    return areas.sample_areas(stage(validation.check_areas(tables.area_requests)), tables.observations, tables.catalog, size)
+    return areas.sample_areas(
+        stage(validation.check_areas(tables.area_requests)), tables.observations, tables.catalog, size
+    )
 
 
 def reading_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -23,7 +23,9 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     """Keep the archive and the log current as files land, late data included. Returns the rows added."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
     archive, log, files = imported_archive(tables, out).table, imported_log(tables, out).table, _landing(tables, out)
-    drain_each_delivery(lambda: ingest_continuously(files.stream(), tables.catalog, archive.path, log.path, _progress(out)), files)
+    drain_each_delivery(
+        lambda: ingest_continuously(files.stream(), tables.catalog, archive.path, log.path, _progress(out)), files
+    )
     return Archive(spark, archive.path).table.read_added_since(archive.version).select(OBSERVATION)
 
 
@@ -64,7 +66,9 @@ def stream_point_answers(spark: SparkSession, data_dir: str, output: str | None
     tables, out = Tables(spark, data_dir), Output(spark, output)
     answers = PointAnswers(spark, out.path("answers"))
     requests = Replay(tables.point_requests, out.path("requests"), ordered_by="received_at")
-    drain_each_delivery(lambda: answers.follow(requests.stream(), tables.observations, tables.catalog, _progress(out)), requests)
+    drain_each_delivery(
+        lambda: answers.follow(requests.stream(), tables.observations, tables.catalog, _progress(out)), requests
+    )
     return answers.read()
 
 
@@ -73,7 +77,9 @@ def stream_waiting_areas(spark: SparkSession, data_dir: str, output: str | None
     tables, out = Tables(spark, data_dir), Output(spark, output)
     waits, files = WaitingAreas(spark, out.path("waits")), _landing(tables, out)
     requests = Replay(tables.area_requests, out.path("requests"), ordered_by="received_at")
-    drain_each_delivery(lambda: waits.follow(requests.stream(), files.stream(), tables.catalog, _progress(out)), requests, files)
+    drain_each_delivery(
+        lambda: waits.follow(requests.stream(), files.stream(), tables.catalog, _progress(out)), requests, files
+    )
     return waits.read()
 
 

@@ -63,7 +63,7 @@ def open_session(name: str = "tidewright", settings: dict[str, str] | None = Non
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps side by side and return their results, so that one's short stages do not idle the cluster."""
+    """The results of independent steps, run side by side so that their short stages do not idle the cluster."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inherit(step)) for step in steps]

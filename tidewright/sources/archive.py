@@ -29,13 +29,19 @@ class Archive:
         self.table = StoredTable(spark, path, f"{schemas.OBSERVATIONS}, obs_day date", TIER_DAY)
 
     def scan(
-        self, resolution: str | None = None, start: datetime | None = None, end: datetime | None = None, box: Box | None = None
+        self,
+        resolution: str | None = None,
+        start: datetime | None = None,
+        end: datetime | None = None,
+        box: Box | None = None,
     ) -> DataFrame:
         """The stored rows with their ``obs_day``, optionally of one tier, an inclusive time range and a box."""
 
         def wanted(partition: Partition) -> bool:
             tier, day = partition
-            return resolution in (None, tier) and (start is None or day >= _day(start)) and (end is None or day <= _day(end))
+            return resolution in (None, tier) and (start is None or day >= _day(start)) and (
+                end is None or day <= _day(end)
+            )
 
         rows = within_time(self.table.read(wanted), start, end)
         return rows if box is None else within_box(rows, box)
@@ -49,7 +55,7 @@ class Archive:
         return self.table.append(with_day(rows.select(OBSERVATION)), _FILE_ORDER).select(OBSERVATION)
 
     def missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
-        """One row per offered reading that is not stored: the first by ``precedence``, then the lowest ``u`` and ``v``."""
+        """One row per offered reading that is not stored: the first by ``precedence``, ``u`` and ``v``."""
         chosen = first_by(offered, READING, [*precedence, "u", "v"]).select(OBSERVATION)
         return chosen.join(self.days_of(offered).select(READING).distinct(), READING, "left_anti")
 
@@ -86,7 +92,9 @@ class Archive:
 
     def inventory(self) -> DataFrame:
         """Per tier and day: rows, snapshots, time span, mean velocity and the number of files."""
-        per_file_and_time = self.scan().withColumn("file", F.input_file_name()).groupBy(*TIER_DAY, "obs_time", "file").agg(
+        per_file_and_time = self.scan().withColumn("file", F.input_file_name()).groupBy(
+            *TIER_DAY, "obs_time", "file"
+        ).agg(
             F.count("*").alias("row_count"), F.sum("u").alias("sum_u"), F.sum("v").alias("sum_v")
         )
         return per_file_and_time.groupBy(TIER_DAY).agg(

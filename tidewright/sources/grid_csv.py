@@ -58,7 +58,9 @@ def good_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """
     shaped = F.col("line_text").rlike(rf"\A{times.GRID_TIME}(?:,{_DECIMAL}){{4}}(?:,|\z)")
     fields = _with_fields(lines.where((F.col("line_no") > HEADER_LINES) & shaped))
-    typed = fields.where(_in_bounds(catalog)).withColumns(_values(catalog) | {"obs_time": F.try_to_timestamp(_field(0))})
+    typed = fields.where(_in_bounds(catalog)).withColumns(
+        _values(catalog) | {"obs_time": F.try_to_timestamp(_field(0))}
+    )
     return _computed_once(typed.select(*ORIGIN, *OBSERVATION)).where(F.isnotnull("obs_time") & all_finite(*_NUMBERS))
 
 
@@ -86,7 +88,9 @@ def judge_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     )
     judged = _with_fields(lines).withColumn("verdict", verdict)
     good = F.col("verdict") == "good"
-    return judged.select(*ORIGIN, "line_text", "verdict", *[F.when(good, values[name]).alias(name) for name in OBSERVATION])
+    return judged.select(
+        *ORIGIN, "line_text", "verdict", *[F.when(good, values[name]).alias(name) for name in OBSERVATION]
+    )
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def merge_entries(log: DataFrame, entries: DataFrame) -> DataFrame:
     """Add entries, one per key. An existing key takes the new count and keeps its first ingest time."""
     offered = entries.selectExpr(*ENTRY_KEY, "rows_added AS offered_rows", "ingested_at AS offered_at")
     return log.join(offered, ENTRY_KEY, "full").selectExpr(
-        *ENTRY_KEY, "coalesce(offered_rows, rows_added) AS rows_added", "coalesce(ingested_at, offered_at) AS ingested_at"
+        *ENTRY_KEY,
+        "coalesce(offered_rows, rows_added) AS rows_added",
+        "coalesce(ingested_at, offered_at) AS ingested_at",
     )
 
 
@@ -40,7 +42,9 @@ def file_entries(good_lines: DataFrame) -> DataFrame:
         F.max("obs_time").alias("last_time"), F.count("*").alias("rows_added")
     )
     return per_file.groupBy(ENTRY_KEY).agg(
-        F.max_by("rows_added", F.struct("landed_at", "file_id")).alias("rows_added"), F.min("landed_at").alias("ingested_at")
+        F.max_by(
+            "rows_added", F.struct("landed_at", "file_id")
+        ).alias("rows_added"), F.min("landed_at").alias("ingested_at")
     )
 
 

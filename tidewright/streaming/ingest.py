@@ -28,7 +28,9 @@ from tidewright.streaming.running import Progress, for_each_batch
 MAX_FILES_PER_BATCH = 10_000
 
 
-def ingest_continuously(lines: DataFrame, catalog: Catalog, archive_path: str, log_path: str, progress: Progress) -> StreamingQuery:
+def ingest_continuously(
+    lines: DataFrame, catalog: Catalog, archive_path: str, log_path: str, progress: Progress
+) -> StreamingQuery:
     """Append each new reading, however old, and log each file. The first file to bring a reading wins.
 
     ``lines`` must arrive as whole files in the order they landed.
@@ -76,7 +78,9 @@ class LatestCurrents:
     def absorb(self, good: DataFrame, batch: Batch | None = None) -> None:
         """Upsert good lines. Taking the newest is indifferent to order and to repeats."""
         offered = stage(self._newest(good))
-        self.table.replace(self._newest(self.table.read_touched_by(offered).unionByName(offered)), ["lat", "lon"], batch)
+        self.table.replace(
+            self._newest(self.table.read_touched_by(offered).unionByName(offered)), ["lat", "lon"], batch
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().drop("landed_at", "line_no")
@@ -116,7 +120,9 @@ class CoverageBoard:
 
         together = self.totals.read_touched_by(gains).unionByName(gains.select(self.totals.schema.names))
         sums = [F.sum(name).alias(name) for name in ("total_rows", "cells", "sum_speed")]
-        self.totals.replace(together.groupBy(hour).agg(*sums, F.max("max_speed").alias("max_speed")), ["hour_start"], batch)
+        self.totals.replace(
+            together.groupBy(hour).agg(*sums, F.max("max_speed").alias("max_speed")), ["hour_start"], batch
+        )
         self.seen.append(gains.where("cells = 1"), batch=batch)
 
     def read(self) -> DataFrame:

@@ -22,13 +22,22 @@ SILENCE_GRACE_HOURS = 2
 
 SILENCES = "dataset string, silent_from timestamp, silent_until timestamp, silent_hours double"
 LATE_FILES = """
-    file_id bigint, dataset string, mark_before timestamp, good_lines bigint, late_lines bigint, advances_mark boolean"""
+    file_id bigint, dataset string, mark_before timestamp, good_lines bigint, late_lines bigint,
+    advances_mark boolean"""
 
 
 def watch_silences(lines: DataFrame, catalog: Catalog, path: str, progress: Progress) -> StreamingQuery:
     """Record each gap between usable deliveries that exceeds the dataset's fetch interval by over two hours."""
-    pairs = _per_dataset(lines, catalog, deliveries.successive_deliveries, "dataset string, earlier bigint, later bigint", "landed bigint")
-    gaps = pairs.selectExpr("dataset", "timestamp_micros(earlier) AS silent_from", "timestamp_micros(later) AS silent_until")
+    pairs = _per_dataset(
+        lines,
+        catalog,
+        deliveries.successive_deliveries,
+        "dataset string, earlier bigint, later bigint",
+        "landed bigint",
+    )
+    gaps = pairs.selectExpr(
+        "dataset", "timestamp_micros(earlier) AS silent_from", "timestamp_micros(later) AS silent_until"
+    )
     measured = gaps.withColumn("silent_hours", times.hours_between("silent_from", "silent_until"))
     silences = measured.where(F.col("silent_hours") > catalog.of_dataset("chunk_hours") + SILENCE_GRACE_HOURS)
     return progress.writer(silences).start(path, "parquet")
@@ -54,7 +63,15 @@ def watch_late_files(lines: DataFrame, catalog: Catalog, path: str, progress: Pr
     return progress.writer(report).start(path, "parquet")
 
 
-def _per_dataset(lines: DataFrame, catalog: Catalog, update: Callable, output_schema: str, state_schema: str) -> DataFrame:
-    timed = good_lines(lines, catalog).selectExpr("dataset", "file_id", "unix_micros(landed_at) AS landed", "unix_micros(obs_time) AS time")
-    tallies = timed.mapInArrow(deliveries.tally_lines, "dataset string, file_id bigint, landed bigint, time bigint, lines bigint")
-    return tallies.groupBy("dataset").applyInPandasWithState(update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+def _per_dataset(
+    lines: DataFrame, catalog: Catalog, update: Callable, output_schema: str, state_schema: str
+) -> DataFrame:
+    timed = good_lines(lines, catalog).selectExpr(
+        "dataset", "file_id", "unix_micros(landed_at) AS landed", "unix_micros(obs_time) AS time"
+    )
+    tallies = timed.mapInArrow(
+        deliveries.tally_lines, "dataset string, file_id bigint, landed bigint, time bigint, lines bigint"
+    )
+    return tallies.groupBy("dataset").applyInPandasWithState(
+        update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )

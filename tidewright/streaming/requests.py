@@ -33,7 +33,9 @@ class PointAnswers:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, self.SCHEMA)
 
-    def follow(self, requests: DataFrame, observations: DataFrame, catalog: Catalog, progress: Progress) -> StreamingQuery:
+    def follow(
+        self, requests: DataFrame, observations: DataFrame, catalog: Catalog, progress: Progress
+    ) -> StreamingQuery:
         """Answer each batch with the batch lookup, which reads only the days of the archive that it asks about."""
 
         def answer(rows: DataFrame, batch: Batch) -> None:
@@ -65,7 +67,9 @@ class WaitingAreas:
         checked = validation.check_areas(requests.withWatermark("received_at", WATERMARK_SLACK))
         waiting = (
             containment.box_tiles(areas.requested_boxes(checked, "received_at"))
-            .withColumn("hour", F.explode(F.sequence(times.hour_number("window_start"), times.hour_number("window_end"))))
+            .withColumn(
+                "hour", F.explode(F.sequence(times.hour_number("window_start"), times.hour_number("window_end")))
+            )
             .withColumn("salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
         )
         landed = good_lines(lines, catalog).withWatermark("landed_at", WATERMARK_SLACK).select(
@@ -91,8 +95,12 @@ class WaitingAreas:
     def read(self) -> DataFrame:
         """Per request with matches so far: their number, the first landing, and the minutes until then."""
         totals = _per_request(self.table.read(), F.col("matched_lines"), "first_landed_at")
-        return totals.withColumn("wait_minutes", times.minutes_between("received_at", "first_landed_at")).drop("received_at")
+        return totals.withColumn(
+            "wait_minutes", times.minutes_between("received_at", "first_landed_at")
+        ).drop("received_at")
 
 
 def _per_request(rows: DataFrame, lines: Column, landed_at: str) -> DataFrame:
-    return rows.groupBy("request_id", "received_at").agg(F.sum(lines).alias("matched_lines"), F.min(landed_at).alias("first_landed_at"))
+    return rows.groupBy("request_id", "received_at").agg(
+        F.sum(lines).alias("matched_lines"), F.min(landed_at).alias("first_landed_at")
+    )

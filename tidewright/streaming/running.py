@@ -39,7 +39,9 @@ def for_each_batch(stream: DataFrame, progress: Progress, handle: Callable[[Data
     def run(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
         with staging_scope(spark):
-            handle(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId") or progress.checkpoint, number))
+            handle(
+                rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId") or progress.checkpoint, number)
+            )
 
     return progress.writer(stream).foreachBatch(run).start()
 
@@ -51,7 +53,9 @@ class Replay:
     out by a hash, so that every slice has rows of every age.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, ordered_by: str | None = None, slices: int = REPLAY_SLICES) -> None:
+    def __init__(
+        self, rows: DataFrame, folder: str, ordered_by: str | None = None, slices: int = REPLAY_SLICES
+    ) -> None:
         self.rows, self.folder = rows, folder
         if ordered_by is None:
             self._slices = [F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == number for number in range(slices)]
