@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.lookups.documents import json_text
-from tidewright.operators.readings import window_per, with_day
-from tidewright.operators.skew import measured_for_join
+from tidewright.functions.nested import json_text
+from tidewright.functions.numbers import exact
+from tidewright.operators.filters import with_day
+from tidewright.operators.grouping import window_per
+from tidewright.operators.repeats import screen_repeats
 from tidewright.schemas import CELL, READING, SNAPSHOT, TIER_DAY
+from tidewright.sizing import broadcast_if_small
+from tidewright.sources.staging import stage_for_join
 
 # 2^14 registers per sketch give a standard error below 1%.
 CELL_SKETCH_BITS = 14
@@ -20,57 +24,64 @@ def tier_status(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per catalog tier, its time span and rows, and the latest time of any tier. An empty tier is not ``available``."""
     known = observations.where(F.col("resolution").isin(catalog.tiers))
     spans = known.groupBy("resolution").agg(
-        F.min("obs_time").alias("earliest"), F.max("obs_time").alias("latest"), F.count("*").alias("total_rows")
+        F.min("obs_time").alias("earliest"),
+        F.max("obs_time").alias("latest"),
+        F.count("*").alias("total_rows"),
     )
-    tiers = catalog.frame(observations.sparkSession).select("resolution").join(F.broadcast(spans), "resolution", "left")
-    together = tiers.fillna(0, ["total_rows"]).agg(
-        F.collect_list(F.struct("*")).alias("tiers"), F.max("latest").alias("archive_latest")
-    )
-    return together.select(F.inline("tiers"), "archive_latest").selectExpr(
-        *tiers.columns, "total_rows > 0 AS available", "archive_latest"
+    status = ["resolution", "earliest", "latest", "total_rows"]
+    return (
+        catalog.frame(observations.sparkSession)
+        .join(broadcast_if_small(spans, len(catalog.feeds)), "resolution", "left")
+        .fillna(0, ["total_rows"])
+        .agg(F.collect_list(F.struct(status)).alias("tiers"), F.max("latest").alias("archive_latest"))
+        .select(F.inline("tiers"), "archive_latest")
+        .selectExpr(*status, "total_rows > 0 AS available", "archive_latest")
     )
 
 
 def status_document(status: DataFrame) -> DataFrame:
     """One JSON object that maps each tier to its earliest and latest time and its rows."""
-    entry = F.struct(
-        times.iso_time("earliest").alias("earliest"), times.iso_time("latest").alias("latest"), "total_rows"
-    )
-    tiers = F.map_from_entries(F.sort_array(F.collect_list(F.struct("resolution", entry))))
-    return status.agg(json_text(tiers).alias("document"))
+    span = [times.iso_time(time).alias(time) for time in ("earliest", "latest")]
+    entry = F.struct("resolution", F.struct(*span, "total_rows"))
+    return status.agg(json_text(F.map_from_entries(F.sort_array(F.collect_list(entry)))).alias("document"))
 
 
 def tier_holes(observations: DataFrame) -> DataFrame:
-    """Each run of clock hours missing inside a tier's record, and how many of those hours another tier has."""
+    """Each run of clock hours missing inside a tier's record, and how many of those hours another tier has.
+
+    The archive is reduced to one row per tier and hour first, so a tier's window has under 10,000 rows a year.
+    """
     present = observations.select("resolution", times.hour_number("obs_time").alias("hour")).distinct()
-    previous = F.lag("hour").over(Window.partitionBy("resolution").orderBy("hour"))
-    holes = present.select(
-        "resolution", (previous + 1).alias("first"), F.expr("hour - 1 AS last")
-    ).where("first <= last")
-    covered = present.selectExpr("hour", "true AS covered").distinct()
-    hours = holes.withColumn("hour", F.explode(F.sequence("first", "last"))).join(covered, "hour", "left")
-    bounds = [
-        times.start_of_hour_number(F.col(hour)).alias(name)
-        for hour, name in (("first", "hole_start"), ("last", "hole_end"))
-    ]
-    return hours.groupBy("resolution", *bounds).agg(
-        F.count("*").alias("missing_hours"), F.count("covered").alias("covered_hours")
+    previous_hour = F.lag("hour").over(Window.partitionBy("resolution").orderBy("hour"))
+    bounds = {
+        "hole_start": times.start_of_hour_number(previous_hour + 1),
+        "hole_end": times.start_of_hour_number(F.col("hour") - 1),
+    }
+    return (
+        present.withColumns(bounds)
+        .where("hole_start <= hole_end")
+        .withColumn("hour", F.explode(times.hours_touched("hole_start", "hole_end")))
+        .join(present.selectExpr("hour", "true AS covered").distinct(), "hour", "left")
+        .groupBy("resolution", *bounds)
+        .agg(F.count("*").alias("missing_hours"), F.count("covered").alias("covered_hours"))
     )
 
 
 def cell_records(readings: DataFrame) -> DataFrame:
     """From distinct readings: when each cell was seen, in what share of its tier's snapshots, and its longest gap."""
-    previous = F.lag("obs_time").over(window_per(*CELL).orderBy("obs_time"))
-    seen = readings.withColumn("gap", times.hours_between(previous, "obs_time"))
-    cells = seen.groupBy(CELL).agg(
+    previous_time = F.lag("obs_time").over(window_per(*CELL).orderBy("obs_time"))
+    sightings = readings.withColumn("gap_hours", times.hours_between(previous_time, "obs_time"))
+    cells = sightings.groupBy(CELL).agg(
         F.min("obs_time").alias("first_seen"),
         F.max("obs_time").alias("last_seen"),
         F.count("*").alias("times_seen"),
-        F.max("gap").alias("longest_gap_hours"),
+        F.max("gap_hours").alias("longest_gap_hours"),
     )
-    tiers = readings.groupBy("resolution").agg(F.count_distinct("obs_time").alias("snapshots"))
-    return cells.join(measured_for_join(tiers), "resolution").selectExpr(
-        *CELL, "first_seen", "last_seen", "times_seen", "times_seen / snapshots AS coverage", "longest_gap_hours"
+    tiers = stage_for_join(readings.groupBy("resolution").agg(F.count_distinct("obs_time").alias("snapshots")))
+    return (
+        cells.join(tiers, "resolution")
+        .withColumn("coverage", F.col("times_seen") / F.col("snapshots"))
+        .select(*CELL, "first_seen", "last_seen", "times_seen", "coverage", "longest_gap_hours")
     )
 
 
@@ -79,26 +90,29 @@ def estimate_distinct_cells(observations: DataFrame) -> DataFrame:
 
     The archive is sketched once per day; months and the whole record are unions of those sketches.
     """
-    daily = with_day(observations).groupBy(TIER_DAY).agg(
-        F.count("*").alias("total_rows"), F.hll_sketch_agg(F.xxhash64("lat", "lon"), CELL_SKETCH_BITS).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("lat", "lon"), CELL_SKETCH_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     spans = F.array(F.date_format("obs_day", "yyyy-MM-dd"), F.date_format("obs_day", "yyyy-MM"), F.lit("all"))
-    return daily.withColumn("span", F.explode(spans)).groupBy("resolution", "span").agg(
-        F.sum("total_rows").alias("total_rows"), F.hll_sketch_estimate(
-            F.hll_union_agg("sketch")
-        ).alias("cells_estimate")
+    return (
+        with_day(observations)
+        .groupBy(TIER_DAY)
+        .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
+        .withColumn("span", F.explode(spans))
+        .groupBy("resolution", "span")
+        .agg(F.sum("total_rows").alias("total_rows"), estimate.alias("cells_estimate"))
     )
 
 
-def audit_duplicates(observations: DataFrame) -> DataFrame:
+def audit_duplicates(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The snapshots in which replayed loads repeated a reading, and how far the copies disagree."""
-    spread = "greatest(double(max(u)) - double(min(u)), double(max(v)) - double(min(v))) AS spread"
-    readings = observations.groupBy(READING).agg(F.count("*").alias("copies"), F.expr(spread))
+    _, suspect = screen_repeats(observations, catalog)
+    spread = F.greatest(*[exact(F.max(name)) - exact(F.min(name)) for name in ("u", "v")])
+    readings = suspect.groupBy(READING).agg(F.count("*").alias("copies"), spread.alias("spread"))
     snapshots = readings.groupBy(SNAPSHOT).agg(
         F.sum("copies").alias("total_rows"),
         F.count("*").alias("readings"),
-        F.expr("count_if(copies > 1) AS repeated_readings"),
-        F.expr("count_if(spread > 0) AS conflicting_readings"),
+        F.count_if(F.col("copies") > 1).alias("repeated_readings"),
+        F.count_if(F.col("spread") > 0).alias("conflicting_readings"),
         F.max("copies").alias("max_copies"),
         F.max("spread").alias("max_spread"),
     )

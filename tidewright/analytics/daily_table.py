@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright.analytics.statistics import count_and_means
-from tidewright.operators.readings import distinct_readings, with_day
+from tidewright.operators.filters import with_day
+from tidewright.operators.repeats import distinct_readings
 from tidewright.schemas import CELL, OBSERVATION, TIER_DAY
 from tidewright.sources.archive import Archive
 from tidewright.sources.staging import stage
@@ -23,9 +24,9 @@ class DailyMeans:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, self.SCHEMA, TIER_DAY)
 
-    def build(self, observations: DataFrame) -> DataFrame:
-        """Compute and store every tier and day that ``observations`` has, and return those as read back."""
-        means = with_day(distinct_readings(observations)).groupBy(_CELL_DAY).agg(*count_and_means())
+    def build(self, readings: DataFrame) -> DataFrame:
+        """From distinct readings, compute and store every tier and day that they have. Returns those as read back."""
+        means = with_day(readings).groupBy(_CELL_DAY).agg(*count_and_means())
         return self.table.replace(means, ["lat", "lon"])
 
     def refresh(self, offered: DataFrame, archive: Archive) -> DataFrame:
@@ -35,7 +36,8 @@ class DailyMeans:
         can be repeated without counting anything twice. Returns the cells and days that gained readings.
         """
         new = stage(archive.missing(stage(offered.select(OBSERVATION))))
-        refreshed = self.build(archive.days_of(new).select(OBSERVATION).unionByName(new))
+        refreshed = self.build(distinct_readings(archive.days_of(new)).unionByName(new))
         archive.append(new)
+
         gains = with_day(new).groupBy(_CELL_DAY).agg(F.count("*").alias("new_readings"))
         return refreshed.join(gains, _CELL_DAY).select(*_CELL_DAY, "readings", "new_readings", "mean_u", "mean_v")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, geo
-from tidewright.operators.readings import first_by, with_day
+from tidewright.operators.filters import with_day
+from tidewright.operators.grouping import earliest_time_of_peak, share_within
 from tidewright.schemas import CELL, TIER_DAY
 
 AREA_TILES_PER_DEGREE = 4
@@ -30,21 +31,28 @@ def count_and_means() -> list[Column]:
 def daily_means(readings: DataFrame) -> DataFrame:
     """Per cell and day: the mean current, mean and top speed, and steadiness (1 if the direction never changed)."""
     speed = currents.speed()
-    days = with_day(readings).groupBy(*CELL, "obs_day").agg(
-        *count_and_means(), F.avg(speed).alias("mean_speed"), F.max(speed).alias("max_speed")
-    )
     net_speed = F.least(currents.speed("mean_u", "mean_v"), "mean_speed")
-    return days.withColumn("steadiness", F.try_divide(net_speed, "mean_speed"))
+    return (
+        with_day(readings)
+        .groupBy(*CELL, "obs_day")
+        .agg(*count_and_means(), F.avg(speed).alias("mean_speed"), F.max(speed).alias("max_speed"))
+        .withColumn("steadiness", F.try_divide(net_speed, "mean_speed"))
+    )
 
 
 def variance_ellipses(readings: DataFrame, min_readings: int = MIN_VARIABILITY_READINGS) -> DataFrame:
-    """Per cell with enough readings: mean flow, eddy kinetic energy, and its variance ellipse."""
+    """Per cell with enough readings: mean flow, eddy kinetic energy, and its variance ellipse.
+
+    The eigenvalues of the covariance matrix are the eddy energy plus and minus the ellipse's elongation.
+    """
     moments = readings.groupBy(CELL).agg(
-        *count_and_means(), F.var_pop("u").alias("uu"), F.var_pop("v").alias("vv"), F.covar_pop("u", "v").alias("uv")
-    )
-    shaped = moments.where(F.col("readings") >= min_readings).selectExpr(
-        "*", "(uu + vv) / 2 AS eddy_energy", "hypot((uu - vv) / 2, uv) AS elongation"
+        *count_and_means(),
+        F.var_pop("u").alias("uu"),
+        F.var_pop("v").alias("vv"),
+        F.covar_pop("u", "v").alias("uv"),
     )
+    shape = {"eddy_energy": F.expr("(uu + vv) / 2"), "elongation": F.expr("hypot((uu - vv) / 2, uv)")}
+    shaped = moments.where(F.col("readings") >= min_readings).withColumns(shape)
     return shaped.selectExpr(
         *CELL,
         "readings",
@@ -59,36 +67,41 @@ def variance_ellipses(readings: DataFrame, min_readings: int = MIN_VARIABILITY_R
 
 def current_roses(readings: DataFrame) -> DataFrame:
     """Per tier and area, the share of readings that flow toward each compass point, by half-knot speed class."""
-    speed_class = F.least(F.floor(currents.knots(currents.speed()) * SPEED_CLASSES_PER_KNOT), F.lit(TOP_SPEED_CLASS))
-    petals = _with_area(readings).groupBy(
-        *_AREA, currents.compass_point(
-            currents.direction()
-        ).alias("compass"), speed_class.cast("int").alias("speed_class")
-    ).agg(F.count("*").alias("readings"))
-    return petals.withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy(_AREA)))
+    speed_class = F.floor(currents.knots(currents.speed()) * SPEED_CLASSES_PER_KNOT)
+    petal = {
+        "compass": currents.compass_point(currents.direction()),
+        "speed_class": F.least(speed_class, F.lit(TOP_SPEED_CLASS)).cast("int"),
+    }
+    return (
+        readings.withColumns(geo.map_tiles(AREA_TILES_PER_DEGREE, "int") | petal)
+        .groupBy(*_AREA, *petal)
+        .agg(F.count("*").alias("readings"))
+        .withColumn("share", share_within("readings", *_AREA))
+    )
 
 
 def estimate_speed_percentiles(readings: DataFrame) -> DataFrame:
     """Per tier and area, the median, high and extreme speeds from a mergeable sketch of bounded size."""
-    estimates = F.percentile_approx(
-        currents.speed(), [percent / 100 for percent in SPEED_PERCENTILES], PERCENTILE_ACCURACY
-    )
-    areas = _with_area(readings).groupBy(_AREA).agg(F.count("*").alias("readings"), estimates.alias("estimates"))
+    fractions = [percent / 100 for percent in SPEED_PERCENTILES]
+    estimates = F.percentile_approx(currents.speed(), fractions, PERCENTILE_ACCURACY)
     named = [F.col("estimates")[place].alias(f"p{percent}") for place, percent in enumerate(SPEED_PERCENTILES)]
-    return areas.select(*_AREA, "readings", *named)
+    return (
+        readings.withColumns(geo.map_tiles(AREA_TILES_PER_DEGREE, "int"))
+        .groupBy(_AREA)
+        .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
+        .select(*_AREA, "readings", *named)
+    )
 
 
 def daily_fastest(readings: DataFrame, places: int = FASTEST_CELLS) -> DataFrame:
-    """Per tier and day, the cells with the highest peak speeds. Each task keeps only its own leaders."""
-    measured = with_day(readings).withColumn("slowness", -currents.speed())
-    peaks = first_by(measured, [*CELL, "obs_day"], ["slowness", "obs_time"])
-    place = F.row_number().over(Window.partitionBy(TIER_DAY).orderBy("slowness", "lat", "lon"))
-    leaders = peaks.withColumn("place", place).where(F.col("place") <= places)
-    return leaders.selectExpr(*TIER_DAY, "place", "lat", "lon", "obs_time AS peak_time", "abs(slowness) AS peak_speed")
-
-
-def _with_area(readings: DataFrame) -> DataFrame:
-    tiles = {"tile_row": "lat", "tile_col": "lon"}
-    return readings.withColumns(
-        {name: geo.map_tile(axis, AREA_TILES_PER_DEGREE).cast("int") for name, axis in tiles.items()}
+    """Per tier and day, the cells with the highest peak speeds. Each task passes on only its own leaders."""
+    fastest_first = Window.partitionBy(TIER_DAY).orderBy(F.desc("peak_speed"), "lat", "lon")
+    return (
+        with_day(readings)
+        .withColumn("speed", currents.speed())
+        .groupBy("lat", "lon", *TIER_DAY)
+        .agg(earliest_time_of_peak("speed").alias("peak_time"), F.max("speed").alias("peak_speed"))
+        .withColumn("place", F.row_number().over(fastest_first))
+        .where(F.col("place") <= places)
+        .select(*TIER_DAY, "place", "lat", "lon", "peak_time", "peak_speed")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewright.functions import currents, times
 from tidewright.functions.numbers import exact
-from tidewright.operators.readings import window_per
+from tidewright.operators.grouping import earliest_time_of_peak, window_per
 from tidewright.schemas import CELL, OBSERVATION
 
 TIDE_HALF_WINDOW_HOURS = 12
@@ -21,15 +21,21 @@ STRONG_KNOTS = 1.0
 MIN_SPELL_HOURS = 3
 
 
-def hours_away(value: Column, hours: int) -> Column:
-    """``value`` of the same cell exactly ``hours`` later (earlier if negative); null if it has no reading then."""
-    offset = hours * times.HOUR_MICROS
-    return F.first(value).over(window_per(*CELL).orderBy("obs_micros").rangeBetween(offset, offset))
+def with_other_hours(readings: DataFrame, **hours_later: int) -> DataFrame:
+    """Add a struct of ``u`` and ``v`` per keyword: the same cell's exactly that many hours later, or null."""
+    timeline = window_per(*CELL).orderBy("obs_micros")
 
+    def velocity_after(hours: int) -> Column:
+        offset = hours * times.HOUR_MICROS
+        return F.first(F.struct("u", "v")).over(timeline.rangeBetween(offset, offset))
 
-def on_timeline(readings: DataFrame) -> DataFrame:
-    """Add the ``obs_micros`` column that :func:`hours_away` orders by."""
-    return readings.withColumn("obs_micros", F.unix_micros("obs_time"))
+    timed = readings.withColumn("obs_micros", F.unix_micros("obs_time"))
+    return timed.withColumns({name: velocity_after(hours) for name, hours in hours_later.items()}).drop("obs_micros")
+
+
+def whole_hours(readings: DataFrame) -> DataFrame:
+    """The readings taken on the hour, with its number as ``hour``."""
+    return readings.where(times.is_multiple_of_hours("obs_time")).withColumn("hour", times.hour_number("obs_time"))
 
 
 def is_strong(min_knots: float = STRONG_KNOTS) -> Column:
@@ -39,41 +45,49 @@ def is_strong(min_knots: float = STRONG_KNOTS) -> Column:
 def remove_tide(readings: DataFrame) -> DataFrame:
     """Per whole-hour reading, the centred 25-hour mean of its cell; null where too many of those hours are missing."""
     day = window_per(*CELL).orderBy("hour").rangeBetween(-TIDE_HALF_WINDOW_HOURS, TIDE_HALF_WINDOW_HOURS)
-    sums = {f"sum_{name}": F.sum(name).over(day) for name in "uv"} | {
-        "window_readings": F.count("*").over(day).cast("int")
+    totals = {
+        "window_readings": F.count("*").over(day).cast("int"),
+        "sum_u": F.sum("u").over(day),
+        "sum_v": F.sum("v").over(day),
     }
-    slow = [
-        f"IF(window_readings >= {MIN_TIDE_WINDOW_READINGS}, sum_{name} / window_readings, NULL) AS slow_{name}"
-        for name in "uv"
-    ]
-    return _hourly(readings).withColumns(sums).selectExpr(*CELL, "obs_time", "window_readings", *slow)
+    count = F.col("window_readings")
+
+    def mean_if_enough(total: str) -> Column:
+        return F.when(count >= MIN_TIDE_WINDOW_READINGS, F.col(total) / count)
+
+    summed = whole_hours(readings).withColumns(totals)
+    slow = [mean_if_enough("sum_u").alias("slow_u"), mean_if_enough("sum_v").alias("slow_v")]
+    return summed.select(*CELL, "obs_time", count, *slow)
 
 
 def find_spikes(readings: DataFrame, min_jump: float = SPIKE_JUMP_MS) -> DataFrame:
     """The readings more than ``min_jump`` m/s away from both the hour before and the hour after at their cell."""
-    velocity = F.struct(exact("u").alias("u"), exact("v").alias("v"))
-    flanked = on_timeline(readings).withColumns({"before": hours_away(velocity, -1), "after": hours_away(velocity, 1)})
-    jumps = [currents.speed(F.expr(f"u - {side}.u"), F.expr(f"v - {side}.v")) for side in ("before", "after")]
-    tested = flanked.dropna(subset=["before", "after"]).withColumn("jump_ms", F.least(*jumps))
-    return tested.where(F.col("jump_ms") > min_jump).selectExpr(
-        *OBSERVATION, "jump_ms", "(before.u + after.u) / 2 AS expected_u", "(before.v + after.v) / 2 AS expected_v"
+
+    def jump_from(other: str) -> Column:
+        return currents.speed(exact("u") - exact(f"{other}.u"), exact("v") - exact(f"{other}.v"))
+
+    def expected(component: str) -> Column:
+        return (exact(f"before.{component}") + exact(f"after.{component}")) / 2
+
+    return (
+        with_other_hours(readings, before=-1, after=1)
+        .dropna(subset=["before", "after"])
+        .withColumn("jump_ms", F.least(jump_from("before"), jump_from("after")))
+        .where(F.col("jump_ms") > min_jump)
+        .select(*OBSERVATION, "jump_ms", expected("u").alias("expected_u"), expected("v").alias("expected_v"))
     )
 
 
 def find_spells(readings: DataFrame, min_knots: float = STRONG_KNOTS, min_hours: int = MIN_SPELL_HOURS) -> DataFrame:
     """Each unbroken run of at least ``min_hours`` strong whole-hour readings of a cell, with its peak."""
-    strong = _hourly(readings).where(is_strong(min_knots)).withColumn("speed", currents.speed())
     # Within a run the hour and the row number rise together, so their difference names the run.
     run = F.col("hour") - F.row_number().over(window_per(*CELL).orderBy("hour"))
-    spells = strong.withColumn("run", run).groupBy(*CELL, "run").agg(
+    strong = whole_hours(readings).where(is_strong(min_knots)).withColumns({"speed": currents.speed(), "run": run})
+    spells = strong.groupBy(*CELL, "run").agg(
         F.min("obs_time").alias("start_time"),
         F.max("obs_time").alias("end_time"),
         F.count("*").alias("readings"),
         F.max("speed").alias("peak_speed"),
-        F.min(F.struct(-F.col("speed"), "obs_time"))["obs_time"].alias("peak_time"),
+        earliest_time_of_peak("speed").alias("peak_time"),
     )
     return spells.where(F.col("readings") >= min_hours).drop("run")
-
-
-def _hourly(readings: DataFrame) -> DataFrame:
-    return readings.where(times.is_multiple_of_hours("obs_time")).withColumn("hour", times.hour_number("obs_time"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright import schemas
+from tidewright.functions.numbers import exact
+from tidewright.sizing import collect_if_small
 
 MAX_FEEDS = 1000
 
@@ -30,6 +33,12 @@ class Feed:
     lon_step: float
     cold_after_days: int
 
+    def __post_init__(self) -> None:
+        if missing := [name for name, value in asdict(self).items() if value is None]:
+            raise ValueError(f"feed {self.dataset!r} has no {', '.join(missing)}")
+        if min(self.chunk_hours, self.lat_step, self.lon_step) <= 0:
+            raise ValueError(f"feed {self.dataset!r} needs positive chunk_hours, lat_step and lon_step")
+
 
 class Catalog:
     """The feeds, finest first.
@@ -42,11 +51,14 @@ class Catalog:
         self.feeds = tuple(sorted(feeds, key=lambda feed: feed.res_rank))
         if not 0 < len(self.feeds) <= MAX_FEEDS:
             raise ValueError(f"a catalog needs between 1 and {MAX_FEEDS} feeds")
+        for name in ("dataset", "resolution", "res_rank"):
+            if len({getattr(feed, name) for feed in self.feeds}) < len(self.feeds):
+                raise ValueError(f"two feeds have the same {name}")
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> Catalog:
         """Load a catalog table, refusing one that is too large to be configuration."""
-        return cls(Feed(**row.asDict()) for row in frame.limit(MAX_FEEDS + 1).collect())
+        return cls(Feed(**row.asDict()) for row in collect_if_small(frame, MAX_FEEDS) or [])
 
     def __iter__(self) -> Iterator[Feed]:
         return iter(self.feeds)
@@ -69,9 +81,7 @@ class Catalog:
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """The feeds as a DataFrame, for reports that need a row per feed even without data."""
-        rows = F.array(*[F.struct(*map(F.lit, astuple(feed))).cast(f"struct<{schemas.FEED_CATALOG}>")
-                         for feed in self])
-        return spark.range(1, numPartitions=1).select(F.inline(rows))
+        return spark.createDataFrame(pa.Table.from_pylist([asdict(feed) for feed in self]), schemas.FEED_CATALOG)
 
     def of_tier(self, field: str, tier: str = "resolution") -> Column:
         """A feed's ``field`` for the tier named in column ``tier``; null for an unknown tier."""
@@ -93,11 +103,11 @@ class Catalog:
         """``grid_row`` and ``grid_col`` of ``lat`` and ``lon`` on the grid of the tier in column ``tier``."""
 
         def index(coordinate: str, origin: str, step: str) -> Column:
-            offset = F.col(coordinate).cast("double") - self.of_tier(origin, tier)
+            offset = exact(coordinate) - self.of_tier(origin, tier)
             return F.floor(offset / self.of_tier(step, tier) + 0.5).cast("int")
 
         return {"grid_row": index("lat", "south", "lat_step"), "grid_col": index("lon", "west", "lon_step")}
 
     def _lookup(self, key: str, field: str, column: str) -> Column:
         pairs = [F.lit(getattr(feed, name)) for feed in self for name in (key, field)]
-        return F.try_element_at(F.create_map(*pairs), F.col(column))
+        return F.try_element_at(F.create_map(*pairs), column)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -13,9 +14,10 @@ from tidewright import schemas
 from tidewright.analytics import coverage
 from tidewright.catalog import MAX_FEEDS
 from tidewright.drift.tracks import run_drift
+from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog
 from tidewright.ingest.collector import Collector, dry_run
-from tidewright.ingest.schedule import BACKFILL_DAYS
 from tidewright.lookups import jobs
+from tidewright.operators.filters import Box
 from tidewright.plans import all_jobs
 from tidewright.session import open_session
 from tidewright.sources.archive import Archive
@@ -26,6 +28,8 @@ from tidewright.sources.tables import read_catalog, read_table
 from tidewright.streaming.ingest import ingest_landing_folder
 from tidewright.streaming.running import Progress
 
+Action = Callable[[SparkSession, argparse.Namespace], None]
+
 _LOCATIONS = {
     "archive": "folder of the archive",
     "catalog": "the feed catalog, as Parquet or as a .csv file",
@@ -44,118 +48,193 @@ _LOOKUPS = {
     "area": (schemas.AREA_REQUESTS, jobs.run_area_lookup),
 }
 
+# How to read a parameter of a ready-made job from the command line, by its annotation.
+_PARAMETER_TYPES = {
+    "int": int,
+    "float": float,
+    "str": str,
+    "datetime": datetime.fromisoformat,
+    "Box": lambda edges: Box(*map(float, edges.split(","))),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    """Run the command that ``arguments``, by default those of the process, name."""
+    parser = argparse.ArgumentParser(prog="tidewright", description="Archive and query gridded sea-surface currents.")
+    commands = _Commands(parser, "command")
+    _add_loading(commands)
+    _add_maintenance(commands)
+    _add_lookups(commands)
+    _add_ready_made_jobs(commands)
+    options = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tidewright").setLevel(logging.INFO)
     options.action(open_session(f"tidewright {options.command}"), options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tidewright", description="Archive and query gridded sea-surface currents.")
-    commands = parser.add_subparsers(dest="command", required=True)
+class _Commands:
+    """The subcommands of a parser. The chosen one's name goes into the option ``destination``."""
 
-    def command(name: str, action: Callable, summary: str, *locations: str, within=commands) -> argparse.ArgumentParser:
-        own = within.add_parser(name, help=summary, description=summary)
-        own.set_defaults(action=action)
-        for location in locations:
-            own.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        return own
+    def __init__(self, parser: argparse.ArgumentParser, destination: str) -> None:
+        self._parsers = parser.add_subparsers(dest=destination, metavar=destination, required=True)
 
-    collect = command(
-        "collect", _collect, "Load each dataset's outstanding hours.", "catalog", "landing", "archive", "log"
-    )
-    collect.add_argument("--dataset", help="load only this dataset")
-    collect.add_argument("--backfill-days", type=int, default=BACKFILL_DAYS, help="how far back a new dataset starts")
+    def add(self, name: str, action: Action, *locations: str, summary: str = "") -> argparse.ArgumentParser:
+        """A command with required ``locations``, described by default by the first line of the action's docstring."""
+        summary = summary or _summary_of(action)
+        parser = self._parsers.add_parser(name, help=summary, description=summary)
+        parser.set_defaults(action=action)
+        for location in locations:
+            parser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        return parser
+
+
+def _add_loading(commands: _Commands) -> None:
+    plan = commands.add("plan", _plan, "catalog", "log", "output")
+    collect = commands.add("collect", _collect, "catalog", "landing", "archive", "log")
+    for parser in (plan, collect):
+        parser.add_argument("--dataset", help="only this dataset")
+        parser.add_argument("--backfill-days", type=int, default=BACKFILL_DAYS, help="where a new dataset starts")
+        _add_run_time(parser)
+    collect.add_argument("--landed-after", type=datetime.fromisoformat, help="do not open files that landed earlier")
     collect.add_argument("--dry-run", action="store_true", help="report what would be loaded and change nothing")
-    collect.add_argument("--skip-staleness-check", action="store_true")
+    collect.add_argument("--skip-staleness-check", action="store_true", help="write no alert, as during a backfill")
     collect.add_argument("--output", help="folder for the report and any alert")
 
-    follow = command(
-        "follow", _follow, "Load files as they land.", "catalog", "landing", "archive", "log", "checkpoint"
-    )
+    follow = commands.add("follow", _follow, "catalog", "landing", "archive", "log", "checkpoint")
     follow.add_argument("--every", help="keep running and look for files at this interval, such as '1 hour'")
+    commands.add("import", _import, "observations", "archive")
 
-    compact = command("compact", _compact, "Compress the days that have gone cold.", "catalog", "archive")
-    for timed in (collect, compact):
-        timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="instead of now")
 
-    command("import", _import, "Add a table of observations to the archive.", "observations", "archive")
-    command("status", _status, "Print each tier's time span and rows as JSON.", "catalog", "archive")
-    command("unreferenced", _unreferenced, "List the archive's folders that are no longer in use.", "archive")
+def _add_maintenance(commands: _Commands) -> None:
+    commands.add("status", _status, "catalog", "archive")
+    _add_run_time(commands.add("compact", _compact, "catalog", "archive"))
+    commands.add("unreferenced", _unreferenced, "archive")
 
+
+def _add_lookups(commands: _Commands) -> None:
+    locations = ("catalog", "requests", "archive", "output")
     for kind in _LOOKUPS:
-        command(kind, _look_up, f"Answer a table of {kind} requests.", "catalog", "requests", "archive", "output")
-    drift = command("drift", _drift, "Trace a table of drift requests.", "catalog", "requests", "archive", "output")
+        commands.add(kind, _look_up, *locations, summary=f"Answer a table of {kind} requests.")
+    drift = commands.add("drift", _drift, *locations)
     drift.add_argument("--backward", action="store_true", help="trace back in time")
     drift.add_argument("--radius", type=float, help="use only readings within this many degrees of the object")
 
-    run = commands.add_parser("run", help="Run a ready-made job over a data folder.")
-    ready_made = run.add_subparsers(dest="job", required=True, metavar="job")
+
+def _add_ready_made_jobs(commands: _Commands) -> None:
+    ready_made = _Commands(commands.add("run", _run_job), "job")
     for name, job in all_jobs().items():
-        command(name, _run_job, job.__doc__.splitlines()[0], "data", "output", within=ready_made)
-    return parser
+        parser = ready_made.add(name, _run_job, "data", "output", summary=_summary_of(job))
+        for parameter in _optional_parameters(job):
+            if parameter.name != "output":
+                parser.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    type=_PARAMETER_TYPES[parameter.annotation.removesuffix(" | None")],
+                    default=parameter.default,
+                    help="default: %(default)s",
+                )
+
+
+def _add_run_time(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="instead of now")
+
+
+def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the intervals that a downloader still has to fetch."""
+    plan = _backlog(spark, options).fetch_plan()
+    Output(spark, options.output).table("fetch_plan", plan, order=["dataset", "chunk_start"])
 
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
-    lines, log = read_grid_files(spark, options.landing), IngestLog(spark, options.log)
-    catalog = read_catalog(spark, options.catalog)
-    scope = {"dataset": options.dataset, "backfill_days": options.backfill_days}
+    """Load each dataset's outstanding hours from the landed files."""
+    lines = read_grid_files(spark, options.landing, options.landed_after)
     if options.dry_run:
-        report = dry_run(lines, log.read(), catalog, options.run_time, **scope)
+        report = dry_run(lines, _backlog(spark, options))
     else:
-        collector = Collector(lines, Archive(spark, options.archive), log, catalog, options.run_time, **scope)
+        collector = Collector(
+            lines,
+            Archive(spark, options.archive),
+            IngestLog(spark, options.log),
+            read_catalog(spark, options.catalog),
+            options.run_time,
+            dataset=options.dataset,
+            backfill_days=options.backfill_days,
+        )
         report = collector.run(Output(spark, options.output), check_staleness=not options.skip_staleness_check).report
     report.show(MAX_FEEDS, truncate=False)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    catalog, progress = read_catalog(spark, options.catalog), Progress(options.checkpoint, options.every)
+    """Load files as they land, late ones included."""
+    catalog = read_catalog(spark, options.catalog)
+    progress = Progress(options.checkpoint, options.every)
     ingest_landing_folder(spark, options.landing, catalog, options.archive, options.log, progress).awaitTermination()
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    days = Archive(spark, options.archive).compact(read_catalog(spark, options.catalog), options.run_time)
-    print(f"compacted {days} tier-days")
-
-
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a table of observations to the archive."""
     observations = read_table(spark, options.observations, schemas.OBSERVATIONS)
     print(f"added {Archive(spark, options.archive).append_missing(observations).count()} readings")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print each tier's time span and rows as JSON."""
     status = coverage.tier_status(_observations(spark, options), read_catalog(spark, options.catalog))
     print(coverage.status_document(status).first().document)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compress the days that have gone cold."""
+    days = Archive(spark, options.archive).compact(read_catalog(spark, options.catalog), options.run_time)
+    print(f"compacted {days} tier-days")
+
+
 def _unreferenced(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the archive's folders that are no longer in use."""
     for folder in Archive(spark, options.archive).table.unreferenced_folders():
         print(folder)
 
 
 def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
     schema, job = _LOOKUPS[options.command]
-    requests, catalog = read_table(spark, options.requests, schema), read_catalog(spark, options.catalog)
-    job(requests, _observations(spark, options), catalog, Output(spark, options.output))
+    requests = read_table(spark, options.requests, schema)
+    job(requests, _observations(spark, options), read_catalog(spark, options.catalog), Output(spark, options.output))
 
 
 def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
-    requests, catalog = read_table(spark, options.requests, schemas.DRIFT_REQUESTS), read_catalog(
-        spark, options.catalog
-    )
-    output = Output(spark, options.output)
+    """Trace a table of drift requests."""
     run_drift(
-        requests, _observations(spark, options), catalog, output, backward=options.backward, radius=options.radius
+        read_table(spark, options.requests, schemas.DRIFT_REQUESTS),
+        _observations(spark, options),
+        read_catalog(spark, options.catalog),
+        Output(spark, options.output),
+        backward=options.backward,
+        radius=options.radius,
     )
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made job over a data folder."""
     job = all_jobs()[options.job]
-    own_output = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    Output(spark, options.output).table("result", job(spark, options.data, **own_output))
+    settings = {parameter.name: getattr(options, parameter.name) for parameter in _optional_parameters(job)}
+    Output(spark, options.output).table("result", job(spark, options.data, **settings))
+
+
+def _backlog(spark: SparkSession, options: argparse.Namespace) -> Backlog:
+    catalog = read_catalog(spark, options.catalog).only(options.dataset)
+    return Backlog(catalog, IngestLog(spark, options.log).read(), options.run_time, options.backfill_days)
 
 
 def _observations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """The rows at ``--archive``, which for reading may also be a plain Parquet table."""
     archive = Archive(spark, options.archive)
     return archive.scan() if archive.table.exists() else read_table(spark, options.archive, schemas.OBSERVATIONS)
+
+
+def _optional_parameters(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+
+
+def _summary_of(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]

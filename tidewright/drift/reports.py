@@ -1,21 +1,18 @@
-"""Reports on the output of ``tracks.trace_requests``. A track has at most 121 rows, which bounds every group here."""
+"""Reports on each track of ``tracks.trace_requests``. A track has at most 121 rows, which bounds every group here."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewright.drift.tracks import DISTANCE_DIGITS
 from tidewright.functions import currents, geo, times
-from tidewright.lookups import validation
-from tidewright.lookups.documents import collect_in_order, json_text
-from tidewright.operators import containment
-from tidewright.operators.skew import Demand
+from tidewright.functions.nested import collect_in_order, json_text
+from tidewright.operators.presentation import VELOCITY_FIELDS
 from tidewright.schemas import EDGES
+from tidewright.sources.outputs import Output
 
 MAP_PADDING = 0.15
-EXPOSURE_TILES_PER_DEGREE = 16
-WATCH_HOURS = 24
-POINTS_PER_WATCH_SHARD = 2_000
 
 NO_DATA_WARNING = "The archive has no currents for the start time, so the track begins by standing still."
 
@@ -29,37 +26,38 @@ TRACK_DOCUMENT = """
             direction_deg: double, resolution: string, no_data: boolean>>,
         warnings: array<string>>"""
 
-_STARTS_WITHOUT_DATA = "bool_or(step = 1 AND no_data) AS warned"
-
 
 def summarise_tracks(tracks: DataFrame) -> DataFrame:
     """Per track: its two ends, the net drift between them, its steps without data, and whether the first was one."""
-    summary = tracks.groupBy("request_id").agg(
+    ends = {
+        "start_lat": F.min_by("lat", "step"),
+        "start_lon": F.min_by("lon", "step"),
+        "end_lat": F.max_by("lat", "step"),
+        "end_lon": F.max_by("lon", "step"),
+    }
+    return tracks.groupBy("request_id").agg(
         F.min_by("step_time", "step").alias("start_time"),
         F.max("step").alias("horizon_hours"),
-        F.min_by("lat", "step").alias("start_lat"),
-        F.min_by("lon", "step").alias("start_lon"),
-        F.max_by("lat", "step").alias("end_lat"),
-        F.max_by("lon", "step").alias("end_lon"),
+        *[coordinate.alias(name) for name, coordinate in ends.items()],
+        F.round(geo.great_circle_nm(*ends.values()), DISTANCE_DIGITS).alias("net_drift_nm"),
         F.count_if("no_data").cast("int").alias("gap_steps"),
-        F.expr(_STARTS_WITHOUT_DATA),
+        _starts_without_data().alias("warned"),
     )
-    net_drift = F.round(geo.great_circle_nm("start_lat", "start_lon", "end_lat", "end_lon"), 1)
-    return summary.select(*summary.columns[:-2], net_drift.alias("net_drift_nm"), "gap_steps", "warned")
 
 
 def track_extents(tracks: DataFrame, padding: float = MAP_PADDING) -> DataFrame:
     """Per track: its path, and its bounding box grown on each side by ``padding`` times its span."""
-    outlines = tracks.groupBy("request_id").agg(
-        *geo.bounding_box(), collect_in_order(F.struct("lat", "lon"), "step").alias("path")
+    return (
+        tracks.groupBy("request_id")
+        .agg(*geo.bounding_box(), collect_in_order(F.struct("lat", "lon"), "step").alias("path"))
+        .withColumns(geo.grown_box(F.expr("north - south") * padding, F.expr("east - west") * padding))
+        .selectExpr("request_id", *EDGES, "path.lat AS path_lat", "path.lon AS path_lon")
     )
-    padded = outlines.withColumns(geo.grown_box(F.expr("north - south") * padding, F.expr("east - west") * padding))
-    return padded.selectExpr("request_id", *EDGES, "path.lat AS path_lat", "path.lon AS path_lon")
 
 
 def track_markers(tracks: DataFrame) -> DataFrame:
     """What a map writes beside each point of a track."""
-    step, measured = F.col("step"), ~F.col("no_data")
+    step, is_measured = F.col("step"), ~F.col("no_data")
     last_step = F.max(step).over(Window.partitionBy("request_id"))
     return tracks.select(
         "request_id",
@@ -69,89 +67,44 @@ def track_markers(tracks: DataFrame) -> DataFrame:
         (step == last_step).alias("is_last"),
         F.when(step == 0, "Incident").otherwise(F.expr("concat('+', step, 'h')")).alias("label"),
         F.date_format("step_time", times.LABEL_MINUTES).alias("time_label"),
-        F.when(measured, F.round(currents.knots("speed_ms"), 2)).alias("knots"),
-        F.when(measured, currents.compass_point("direction_deg")).alias("compass"),
+        F.when(is_measured, F.round(currents.knots("speed_ms"), currents.KNOT_DIGITS)).alias("knots"),
+        F.when(is_measured, currents.compass_point("direction_deg")).alias("compass"),
     )
 
 
-def track_documents(checked: DataFrame, tracks: DataFrame) -> DataFrame:
-    """One nested document per track, shaped as ``TRACK_DOCUMENT``. The incident keeps the caller's precision."""
-    point = F.struct(
-        F.col("step").alias("hour"), times.iso_time(
-            "step_time"
-        ).alias("time"), "lat", "lon", *currents.VELOCITY_FIELDS, "resolution", "no_data"
-    )
-    paths = tracks.groupBy("request_id").agg(
-        collect_in_order(point, "step").alias("trajectory"), F.expr(_STARTS_WITHOUT_DATA)
-    )
-    document = F.struct(
-        F.struct("lat", "lon", times.iso_time("start_time").alias("time")).alias("incident"),
-        F.col("horizon_hours").alias("hours"),
-        "trajectory",
-        F.array_repeat(F.lit(NO_DATA_WARNING), F.col("warned").cast("int")).alias("warnings"),
-    )
-    return paths.join(checked, "request_id").select("request_id", document.alias("document"))
+def export_tracks(checked: DataFrame, tracks: DataFrame, output: Output, name: str) -> DataFrame:
+    """Write one JSON document per track.
 
-
-def describe_track_documents(documents: DataFrame) -> DataFrame:
-    """Each document as JSON text, with its start time, length, last position and number of warnings."""
-    last = F.element_at("document.trajectory", -1)
-    return documents.select(
+    Returns each as read back, with its start time, its length, its last position and its number of warnings.
+    """
+    last_point = F.element_at("document.trajectory", -1)
+    return output.documents(name, track_documents(checked, tracks), TRACK_DOCUMENT).select(
         "request_id",
         F.col("document.incident.time").alias("incident_time"),
         F.size("document.trajectory").alias("points"),
-        last["lat"].alias("end_lat"),
-        last["lon"].alias("end_lon"),
+        last_point["lat"].alias("end_lat"),
+        last_point["lon"].alias("end_lon"),
         F.size("document.warnings").alias("warning_count"),
         json_text("document").alias("document"),
     )
 
 
-def exposure_map(tracks: DataFrame, tiles_per_degree: int = EXPOSURE_TILES_PER_DEGREE) -> DataFrame:
-    """Per sea tile: how many objects reach it, how soon, and for how many hours in all."""
-    tile = [
-        geo.map_tile("lat", tiles_per_degree).alias("tile_row"),
-        geo.map_tile("lon", tiles_per_degree).alias("tile_col"),
-    ]
-    return tracks.groupBy(*tile).agg(
-        F.count("*").alias("track_points"),
-        F.count_distinct("request_id").alias("tracks"),
-        F.count_if("no_data").alias("gap_points"),
-        F.min("step").alias("soonest_step"),
-        F.min("step_time").alias("first_time"),
-        F.max("step_time").alias("last_time"),
+def track_documents(checked: DataFrame, tracks: DataFrame) -> DataFrame:
+    """One nested document per track, shaped as ``TRACK_DOCUMENT``. The incident keeps the caller's precision."""
+    hour, time = F.col("step").alias("hour"), times.iso_time("step_time").alias("time")
+    point = F.struct(hour, time, "lat", "lon", *VELOCITY_FIELDS, "resolution", "no_data")
+    paths = tracks.groupBy("request_id").agg(
+        collect_in_order(point, "step").alias("trajectory"),
+        _starts_without_data().alias("warned"),
     )
+    document = F.struct(
+        F.struct("lat", "lon", times.iso_time("start_time").alias("time")).alias("incident"),
+        F.col("horizon_hours").alias("hours"),
+        "trajectory",
+        F.when(F.col("warned"), F.lit([NO_DATA_WARNING])).otherwise(F.array()).alias("warnings"),
+    )
+    return paths.join(checked, "request_id").select("request_id", document.alias("document"))
 
 
-def box_entries(tracks: DataFrame, checked_areas: DataFrame, watch_hours: int = WATCH_HOURS) -> DataFrame:
-    """Per track and area request whose box it is in within ``watch_hours`` of that request's time: when and how long.
-
-    Points and boxes meet on a period of time and a map tile, and a crowded tile is split over several tasks.
-    """
-
-    def period(time: str):
-        return F.floor(times.hour_number(time) / watch_hours)
-
-    watches = (
-        validation.accepted(checked_areas)
-        .select(
-            F.col("request_id").alias("area_id"),
-            *EDGES,
-            "start_time",
-            times.add_hours("start_time", watch_hours).alias("until"),
-        )
-        .withColumn("period", F.explode(F.sequence(period("start_time"), period("until"))))
-    )
-    points = tracks.select(
-        F.col("request_id").alias("drift_id"), "step", "step_time", "lat", "lon", period("step_time").alias("period")
-    )
-    pairs = Demand(containment.point_tiles(points), ["period", *containment.KEYS], POINTS_PER_WATCH_SHARD).join(
-        containment.box_tiles(watches)
-    )
-    hits = pairs.where(geo.inside_box() & F.expr("step_time BETWEEN start_time AND until"))
-    return hits.groupBy("drift_id", "area_id").agg(
-        F.min("step").alias("first_step"),
-        F.min_by("step_time", "step").alias("first_time"),
-        F.max("step").alias("last_step"),
-        F.count("*").alias("points_inside"),
-    )
+def _starts_without_data() -> Column:
+    return F.bool_or((F.col("step") == 1) & F.col("no_data"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.functions import geo
+from tidewright.functions.nested import collect_in_order
 from tidewright.operators.clustering import assign_clusters
-from tidewright.operators.skew import measured_for_join
-from tidewright.sources.staging import stage
+from tidewright.operators.grouping import share_within
+from tidewright.sizing import broadcast_if_small
+from tidewright.sources.staging import stage, stage_for_join
 
 ROUTES = 8
 WAYPOINTS = 4
@@ -21,6 +23,7 @@ MIN_ROUTE_TRACKS = 3
 
 _ORIGIN = ["origin_row", "origin_col"]
 _SHAPE = [f"{axis}_{place}" for place in range(1, WAYPOINTS + 1) for axis in ("north", "east")]
+_ON_ROUTE = ["route", "role", "deviation_nm", "route_tracks", "origin_share", "usual_end_lat", "usual_end_lon"]
 
 
 def cluster_routes(tracks: DataFrame, routes: int = ROUTES) -> DataFrame:
@@ -33,60 +36,56 @@ def cluster_routes(tracks: DataFrame, routes: int = ROUTES) -> DataFrame:
     """
     shapes = stage(_shapes(tracks))
     routed = stage(assign_clusters(shapes.where("has_data"), _SHAPE, routes, "route"))
-
-    # One row per route, so both broadcasts are bounded by the parameter.
-    centres = routed.groupBy("route").agg(*[F.avg(name).alias(f"mean_{name}") for name in _SHAPE])
-    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _SHAPE)
-    measured = routed.join(F.broadcast(centres), "route").withColumn(
-        "deviation_nm", F.expr(f"sqrt(({squares}) / {WAYPOINTS})")
-    )
-    norms = measured.groupBy("route").agg(
-        F.count("*").alias("route_tracks"), F.expr(
-            f"avg(deviation_nm) + {OUTLIER_DEVIATIONS} * stddev_pop(deviation_nm) AS usual_nm"
-        )
-    )
-    unusual = f"route_tracks < {MIN_ROUTE_TRACKS} OR round(deviation_nm - usual_nm, 6) > 0"
-    judged = measured.join(F.broadcast(norms), "route").withColumn(
-        "role", F.expr(f"IF({unusual}, 'outlier', 'typical')")
-    )
-
-    trips = routed.groupBy(*_ORIGIN, "route").agg(
-        F.count("*").alias("trips"), F.avg("end_lat").alias("usual_end_lat"), F.avg("end_lon").alias("usual_end_lon")
-    )
-    usual = measured_for_join(
-        trips.withColumn("origin_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(_ORIGIN)))
-    )
-    stranded = shapes.where("NOT has_data").withColumn("role", F.lit("no_data"))
-    return judged.join(usual, [*_ORIGIN, "route"]).unionByName(stranded, allowMissingColumns=True).select(
-        "request_id",
-        *_ORIGIN,
-        "route",
-        "role",
-        "deviation_nm",
-        "route_tracks",
-        "origin_share",
-        "usual_end_lat",
-        "usual_end_lon",
+    without_data = shapes.where("NOT has_data").withColumn("role", F.lit("no_data"))
+    return (
+        _with_role(routed, routes)
+        .join(stage_for_join(_usual_trips(routed)), [*_ORIGIN, "route"])
+        .unionByName(without_data, allowMissingColumns=True)
+        .select("request_id", *_ORIGIN, *_ON_ROUTE)
     )
 
 
 def _shapes(tracks: DataFrame) -> DataFrame:
+    """Per track: its origin tile, its end, and how far north and east of its start it is at each waypoint."""
     paths = tracks.groupBy("request_id").agg(
-        F.expr("sort_array(collect_list(struct(step, lat, lon))) AS path"), F.expr(
-            "bool_or(step > 0 AND NOT no_data) AS has_data"
-        )
+        collect_in_order(F.struct("lat", "lon"), "step").alias("path"),
+        F.expr("bool_or(step > 0 AND NOT no_data)").alias("has_data"),
     )
-    offsets = []
-    for place in range(1, WAYPOINTS + 1):
-        waypoint = f"path[int(ceil((size(path) - 1) * {place} / {WAYPOINTS}))]"
-        offsets.append(F.expr(f"({waypoint}.lat - path[0].lat) * {NM_PER_DEGREE} AS north_{place}"))
-        offsets.append(
-            F.expr(f"({waypoint}.lon - path[0].lon) * {NM_PER_DEGREE} * cos(radians(path[0].lat)) AS east_{place}")
-        )
     start, end = F.element_at("path", 1), F.element_at("path", -1)
-    origin = [
-        geo.map_tile(start[axis], ORIGIN_TILES_PER_DEGREE).alias(name) for name, axis in zip(_ORIGIN, ("lat", "lon"))
-    ]
-    return paths.select(
-        "request_id", "has_data", *origin, end["lat"].alias("end_lat"), end["lon"].alias("end_lon"), *offsets
+    shape = {
+        "origin_row": geo.map_tile(start.lat, ORIGIN_TILES_PER_DEGREE),
+        "origin_col": geo.map_tile(start.lon, ORIGIN_TILES_PER_DEGREE),
+        "end_lat": end.lat,
+        "end_lon": end.lon,
+    }
+    for place in range(1, WAYPOINTS + 1):
+        waypoint = F.get("path", F.ceil((F.size("path") - 1) * place / WAYPOINTS).cast("int"))
+        shape[f"north_{place}"] = (waypoint.lat - start.lat) * NM_PER_DEGREE
+        shape[f"east_{place}"] = (waypoint.lon - start.lon) * NM_PER_DEGREE * F.cos(F.radians(start.lat))
+    return paths.withColumns(shape).drop("path")
+
+
+def _with_role(routed: DataFrame, routes: int) -> DataFrame:
+    """Add each track's ``deviation_nm`` from its route's mean shape, the route's size, and the track's ``role``."""
+    centres = routed.groupBy("route").agg(*[F.avg(name).alias(f"mean_{name}") for name in _SHAPE])
+    squares = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _SHAPE)
+    with_centre = routed.join(broadcast_if_small(centres, routes), "route")
+    measured = with_centre.withColumn("deviation_nm", F.sqrt(squares / WAYPOINTS))
+
+    norms = measured.groupBy("route").agg(
+        F.count("*").alias("route_tracks"),
+        (F.avg("deviation_nm") + OUTLIER_DEVIATIONS * F.stddev_pop("deviation_nm")).alias("usual_nm"),
+    )
+    is_lonely = F.col("route_tracks") < MIN_ROUTE_TRACKS
+    is_far_off = F.round(F.col("deviation_nm") - F.col("usual_nm"), 6) > 0
+    role = F.when(is_lonely | is_far_off, "outlier").otherwise("typical")
+    return measured.join(broadcast_if_small(norms, routes), "route").withColumn("role", role)
+
+
+def _usual_trips(routed: DataFrame) -> DataFrame:
+    trips = routed.groupBy(*_ORIGIN, "route").agg(
+        F.count("*").alias("trips"),
+        F.avg("end_lat").alias("usual_end_lat"),
+        F.avg("end_lon").alias("usual_end_lon"),
     )
+    return trips.withColumn("origin_share", share_within("trips", *_ORIGIN))

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions import currents, geo
+from tidewright.functions import geo
 from tidewright.lookups import validation
 from tidewright.operators.advection import advect
+from tidewright.operators.presentation import VELOCITY_FIELDS, with_rounding, with_shown_velocity
 from tidewright.schemas import EDGES
 from tidewright.sources.outputs import Output
 
-POSITION_DECIMALS = 5
-START_UNCERTAINTY_DEGREES = 0.01
+# The decimals shown of a track's positions and of distances between them.
+POSITION_DIGITS = 5
+DISTANCE_DIGITS = 1
 
-PATH_FIELDS = ["request_id", "step", "step_time", "lat", "lon", "resolution", "no_data"]
+START_UNCERTAINTY_DEGREES = 0.01
 
-_NO_DATA = "step > 0 AND resolution IS NULL"
+TRACK_FIELDS = ["request_id", "step", "step_time", "lat", "lon", *VELOCITY_FIELDS, "resolution", "no_data"]
 
 
 def trace_requests(
@@ -34,17 +36,8 @@ def trace_requests(
     step, whatever the request names. A step without data has ``no_data`` set, and the track goes on after it.
     """
     points = advect(_seeds(checked), observations, catalog, backward=backward, radius=radius)
-    shown = points.withColumns(_shown_position() | currents.shown_velocity("u", "v"))
-    return shown.selectExpr(
-        "seed AS request_id",
-        "step",
-        "step_time",
-        "lat",
-        "lon",
-        *currents.VELOCITY_FIELDS,
-        "resolution",
-        f"{_NO_DATA} AS no_data",
-    )
+    shown = _with_shown_positions(with_shown_velocity(points), "lat", "lon")
+    return shown.withColumns({"request_id": F.col("seed"), "no_data": _has_no_data()}).select(TRACK_FIELDS)
 
 
 def run_drift(
@@ -67,55 +60,61 @@ def compare_forced_tier(checked: DataFrame, observations: DataFrame, catalog: Ca
     """For requests that name a tier: where they end in that tier alone, where they end otherwise, and how far apart."""
     both_ways = (
         _seeds(checked.where(F.col("resolution").isin(catalog.tiers)))
-        .withColumn("forced", F.expr("explode(array(true, false))"))
-        .withColumns(
-            {"tier": F.expr("IF(forced, resolution, NULL)"), "seed": F.struct("request_id", "resolution", "forced")}
-        )
+        .withColumn("forced", F.explode(F.lit([True, False])))
+        .withColumn("tier", F.when(F.col("forced"), F.col("resolution")))
+        .withColumn("seed", F.struct("request_id", "resolution", "forced"))
     )
-    points = advect(both_ways, observations, catalog).withColumns(_shown_position() | {"no_data": F.expr(_NO_DATA)})
-    ends = points.drop("resolution").groupBy("seed.request_id", "seed.resolution").agg(
-        F.expr("max(lat) FILTER (WHERE step = steps AND seed.forced) AS end_lat"),
-        F.expr("max(lon) FILTER (WHERE step = steps AND seed.forced) AS end_lon"),
-        F.expr("max(lat) FILTER (WHERE step = steps AND NOT seed.forced) AS auto_lat"),
-        F.expr("max(lon) FILTER (WHERE step = steps AND NOT seed.forced) AS auto_lon"),
-        F.expr("int(count_if(no_data AND seed.forced)) AS gap_steps"),
-    )
-    return ends.withColumn(
-        "separation_nm", F.round(geo.great_circle_nm("end_lat", "end_lon", "auto_lat", "auto_lon"), 1)
+    points = _with_shown_positions(advect(both_ways, observations, catalog), "lat", "lon")
+    forced = F.col("seed.forced")
+
+    def at_end(coordinate: str, of_track: Column) -> Column:
+        return F.max(F.when(of_track & (F.col("step") == F.col("steps")), F.col(coordinate)))
+
+    ends = points.groupBy("seed.request_id", "seed.resolution").agg(
+        at_end("lat", forced).alias("end_lat"),
+        at_end("lon", forced).alias("end_lon"),
+        at_end("lat", ~forced).alias("auto_lat"),
+        at_end("lon", ~forced).alias("auto_lon"),
+        F.count_if(forced & _has_no_data()).cast("int").alias("gap_steps"),
     )
+    separation = geo.great_circle_nm("end_lat", "end_lon", "auto_lat", "auto_lon")
+    return ends.withColumn("separation_nm", F.round(separation, DISTANCE_DIGITS))
 
 
 def search_areas(
     checked: DataFrame, observations: DataFrame, catalog: Catalog, uncertainty: float = START_UNCERTAINTY_DEGREES
 ) -> DataFrame:
     """Per request and hour, the centre, box and radius of nine tracks started on and around its position."""
-    offsets = F.expr("explode(array(-1, 0, 1))")
-    starts = _seeds(checked).withColumn("north_offset", offsets).withColumn("east_offset", offsets).withColumns(
-        {
-            "lat": F.col("lat") + F.col("north_offset") * uncertainty,
-            "lon": F.col("lon") + F.col("east_offset") * uncertainty,
-        }
+    offsets = F.explode(F.lit([-uncertainty, 0.0, uncertainty]))
+    starts = (
+        _seeds(checked)
+        .withColumn("lat_offset", offsets)
+        .withColumn("lon_offset", offsets)
+        .withColumns({"lat": F.expr("lat + lat_offset"), "lon": F.expr("lon + lon_offset")})
     )
-    clouds = advect(starts, observations, catalog).groupBy(F.col("seed").alias("request_id"), "step").agg(
+    points = advect(starts, observations, catalog).withColumnRenamed("seed", "request_id")
+    clouds = points.groupBy("request_id", "step").agg(
         F.avg("lat").alias("centre_lat"),
         F.avg("lon").alias("centre_lon"),
         *geo.bounding_box(),
         F.collect_list(F.struct("lat", "lon")).alias("members"),
     )
-    distances = F.transform(
-        "members", lambda member: geo.great_circle_nm("centre_lat", "centre_lon", member.lat, member.lon)
-    )
-    measured = clouds.withColumn("radius_nm", F.array_max(distances)).drop("members")
-    return measured.withColumns(
-        {name: F.round(name, POSITION_DECIMALS) for name in ["centre_lat", "centre_lon", *EDGES]}
-    )
+
+    def distance_from_centre(member: Column) -> Column:
+        return geo.great_circle_nm("centre_lat", "centre_lon", member.lat, member.lon)
+
+    measured = clouds.withColumn("radius_nm", F.array_max(F.transform("members", distance_from_centre)))
+    return _with_shown_positions(measured.drop("members"), "centre_lat", "centre_lon", *EDGES)
 
 
 def _seeds(checked: DataFrame) -> DataFrame:
-    return validation.accepted(checked).selectExpr(
-        "*", "request_id AS seed", "horizon_hours AS steps", "string(NULL) AS tier"
-    )
+    valid = validation.accepted(checked)
+    return valid.selectExpr("*", "request_id AS seed", "horizon_hours AS steps", "string(NULL) AS tier")
+
+
+def _has_no_data() -> Column:
+    return (F.col("step") > 0) & F.isnull("resolution")
 
 
-def _shown_position() -> dict:
-    return {name: F.round(name, POSITION_DECIMALS) for name in ("lat", "lon")}
+def _with_shown_positions(rows: DataFrame, *names: str) -> DataFrame:
+    return with_rounding(rows, dict.fromkeys(names, POSITION_DIGITS))

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
-from tidewright.functions.numbers import all_finite, exact
+from tidewright.functions.numbers import exact
 from tidewright.operators.advection import advect
+from tidewright.operators.filters import located
+from tidewright.operators.grouping import share_within
 from tidewright.operators.stencil import with_four_neighbours
-from tidewright.schemas import READING, SNAPSHOT
+from tidewright.schemas import READING
 
 RELEASE_HOURS = 24
 CONNECTIVITY_TILES_PER_DEGREE = 16
 
 
+def midnight_seeds(observations: DataFrame, hours: int = RELEASE_HOURS) -> DataFrame:
+    """One object for each reading at a UTC midnight, confined to its own tier. Its ``seed`` is that reading."""
+    at_midnight = located(observations).where(times.is_multiple_of_hours("obs_time", 24)).select(READING).distinct()
+    return at_midnight.select(
+        F.struct(*READING).alias("seed"),
+        F.col("resolution").alias("tier"),
+        F.col("obs_time").alias("start_time"),
+        F.lit(hours).alias("steps"),
+        "lat",
+        "lon",
+    )
+
+
 def daily_releases(observations: DataFrame, catalog: Catalog, hours: int = RELEASE_HOURS) -> DataFrame:
     """Each reading at a UTC midnight, with the ``end_lat`` and ``end_lon`` that its own tier carries it to."""
-    at_midnight = times.is_multiple_of_hours("obs_time", 24) & all_finite("lat", "lon")
-    seeds = observations.where(at_midnight).select(READING).distinct().withColumns(
-        {
-            "seed": F.struct(*READING),
-            "tier": F.col("resolution"),
-            "start_time": F.col("obs_time"),
-            "steps": F.lit(hours),
-        }
-    )
-    return advect(seeds, observations, catalog, ends_only=True).selectExpr("seed.*", "lat AS end_lat", "lon AS end_lon")
+    ends = advect(midnight_seeds(observations, hours), observations, catalog, ends_only=True)
+    return ends.selectExpr("seed.*", "lat AS end_lat", "lon AS end_lon")
 
 
 def connectivity(releases: DataFrame, tiles_per_degree: int = CONNECTIVITY_TILES_PER_DEGREE) -> DataFrame:
@@ -35,8 +42,7 @@ def connectivity(releases: DataFrame, tiles_per_degree: int = CONNECTIVITY_TILES
     ends = {"from_row": "lat", "from_col": "lon", "to_row": "end_lat", "to_col": "end_lon"}
     tiles = [geo.map_tile(coordinate, tiles_per_degree).alias(name) for name, coordinate in ends.items()]
     links = releases.groupBy("resolution", *tiles).agg(F.count("*").alias("objects"))
-    released = F.sum("objects").over(Window.partitionBy("resolution", "from_row", "from_col"))
-    return links.withColumn("share", F.col("objects") / released)
+    return links.withColumn("share", share_within("objects", "resolution", "from_row", "from_col"))
 
 
 def stretching(releases: DataFrame, catalog: Catalog) -> DataFrame:
@@ -46,12 +52,13 @@ def stretching(releases: DataFrame, catalog: Catalog) -> DataFrame:
     neighbouring releases. Ridges of high values are lines that drifting objects do not cross.
     """
     trip = F.struct(exact("lat").alias("lat"), exact("lon").alias("lon"), "end_lat", "end_lon")
-    around = with_four_neighbours(releases.withColumns(catalog.grid_position()), SNAPSHOT, trip)
+    around = with_four_neighbours(releases.withColumns(catalog.grid_position()), trip)
     narrowing = F.cos(F.radians(exact("lat")))
 
     def gradient(ahead: str, behind: str, start_gap: Column) -> tuple[Column, Column]:
         x_gap = F.expr(f"{ahead}.end_lon - {behind}.end_lon") * narrowing
-        return x_gap / start_gap, F.expr(f"{ahead}.end_lat - {behind}.end_lat") / start_gap
+        y_gap = F.expr(f"{ahead}.end_lat - {behind}.end_lat")
+        return x_gap / start_gap, y_gap / start_gap
 
     xx, yx = gradient("east", "west", F.expr("east.lon - west.lon") * narrowing)
     xy, yy = gradient("north", "south", F.expr("north.lat - south.lat"))

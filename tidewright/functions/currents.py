@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewright.functions.numbers import column, decimal, exact
+from tidewright.functions.numbers import column, exact
 
-# Knots in one m/s, and the speed at which a map arrow reaches full intensity.
+# Knots in one m/s, the decimals that a label shows of them, and the speed at which a map arrow reaches full intensity.
 KNOTS_PER_MS = 1.944
+KNOT_DIGITS = 2
 FULL_INTENSITY_KNOTS = 3
 
 # Names and arrows of the compass sectors, clockwise from north, and what stands for no direction.
@@ -18,9 +19,6 @@ COMPASS_POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW",
 COMPASS_ARROWS = ("↑", "↗", "→", "↘", "↓", "↙", "←", "↖")
 NO_COMPASS_POINT = "—"
 
-VELOCITY_FIELDS = ["u_ms", "v_ms", "speed_ms", "direction_deg"]
-READING_FIELDS = ["obs_time", "lat", "lon", *VELOCITY_FIELDS, "resolution"]
-
 
 def speed(u: Column | str = "u", v: Column | str = "v") -> Column:
     """The length of a velocity vector, computed in doubles."""
@@ -53,22 +51,6 @@ def compass_arrow(degrees: Column | str) -> Column:
     return F.coalesce(_sector_label(degrees, COMPASS_ARROWS), F.lit(""))
 
 
-def shown_velocity(u: Column | str, v: Column | str) -> dict[str, Column]:
-    """The rounded velocity fields of an answer. Speed and direction come from the unrounded components."""
-    return {
-        "u_ms": F.round(u, 4),
-        "v_ms": F.round(v, 4),
-        "speed_ms": F.round(speed(u, v), 4),
-        "direction_deg": F.round(direction(u, v), 1),
-    }
-
-
-def shown_reading() -> dict[str, Column]:
-    """The rounded position and velocity of an answer, from the stored ``lat``, ``lon``, ``u`` and ``v``."""
-    position = {"lat": F.round(decimal("lat"), 6), "lon": F.round(decimal("lon"), 6)}
-    return position | shown_velocity(decimal("u"), decimal("v"))
-
-
 def _sector_label(degrees: Column | str, labels: Sequence[str]) -> Column:
     sector = F.pmod(F.floor(column(degrees) / (360 / len(labels)) + 0.5), F.lit(len(labels)))
     return F.get(F.lit(list(labels)), sector.cast("int"))

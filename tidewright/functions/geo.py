@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewright.functions.numbers import column, exact
+from tidewright.functions.numbers import exact
 
 # The sphere used for great-circle distances, and the flat approximation used for drift and gradients.
 EARTH_RADIUS_NM = 3440.065
@@ -84,4 +84,12 @@ def enclosing_box() -> list[Column]:
 
 def map_tile(coordinate: Coordinate, tiles_per_degree: float) -> Column:
     """The row or column of the square map tile that holds a coordinate."""
-    return F.floor(exact(column(coordinate)) * tiles_per_degree)
+    return F.floor(exact(coordinate) * tiles_per_degree)
+
+
+def map_tiles(tiles_per_degree: float, dtype: str = "bigint") -> dict[str, Column]:
+    """The ``tile_row`` and ``tile_col`` of the map tile that holds ``lat`` and ``lon``."""
+    return {
+        "tile_row": map_tile("lat", tiles_per_degree).cast(dtype),
+        "tile_col": map_tile("lon", tiles_per_degree).cast(dtype),
+    }

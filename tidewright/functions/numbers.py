@@ -1,4 +1,4 @@
-"""The two ways to widen a stored float, and the test for usable numbers."""
+"""Widening stored floats, rounding, and the test for usable numbers."""
 
 from __future__ import annotations
 
@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Below this magnitude, no two numbers with this many decimals are stored as the same float.
+SHORT_DECIMAL_LIMIT = 1000
+SHORT_DECIMAL_DIGITS = 4
+
 
 def column(value: Column | str) -> Column:
     """``value`` itself, or the column that it names."""
@@ -20,8 +24,23 @@ def exact(value: Column | str) -> Column:
 
 
 def decimal(value: Column | str) -> Column:
-    """The shortest decimal that reads back as the float: 35.6 stays 35.6. Used for what people see."""
-    return column(value).cast("string").cast("double")
+    """The shortest decimal that reads back as the float: 35.6 stays 35.6. Used for what people see.
+
+    Sources deliver few decimals, and for those arithmetic finds the answer. Other values take the slow way,
+    through text.
+    """
+    stored, scale = column(value), 10**SHORT_DECIMAL_DIGITS
+    short = F.rint(exact(stored) * scale) / scale
+    reads_back = (short.cast("float") == stored) & (F.abs(stored) < SHORT_DECIMAL_LIMIT)
+    return F.when(reads_back, short).otherwise(stored.cast("string").cast("double"))
+
+
+def rounded(name: str, digits: int) -> Column:
+    """Column ``name`` rounded like ``round``, whose slow decimal arithmetic is needed only close to a half."""
+    scaled = F.col(name) * 10**digits
+    nearest = F.rint(scaled)
+    without_negative_zero = nearest / 10**digits + 0.0
+    return F.when(F.abs(scaled - nearest) < 0.499, without_negative_zero).otherwise(F.round(name, digits))
 
 
 def all_finite(*values: Column | str) -> Column:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewright.functions.numbers import column
+
+HOUR_SECONDS = 3600
+DAY_SECONDS = 24 * HOUR_SECONDS
 MINUTE_MICROS = 60_000_000
 HOUR_MICROS = 60 * MINUTE_MICROS
 
@@ -42,11 +47,6 @@ def parse_request_time(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(rf"\A{REQUEST_TIME}\z")), with_seconds.try_cast("timestamp"))
 
 
-def parse_grid_time(text: Column | str) -> Column:
-    """The ``yyyy-MM-ddTHH:mm:ssZ`` time of a grid line; null for anything else."""
-    return F.when(F.rlike(text, F.lit(rf"\A{GRID_TIME}\z")), F.try_to_timestamp(text))
-
-
 def iso_time(time: Column | str) -> Column:
     """ISO 8601 with ``+00:00``, showing microseconds only when there are any."""
     whole_second = F.unix_micros(time) % 1_000_000 == 0
@@ -55,12 +55,17 @@ def iso_time(time: Column | str) -> Column:
 
 def hour_number(time: Column | str) -> Column:
     """The clock hour holding ``time``, counted from 1970-01-01."""
-    return F.floor(F.unix_seconds(time) / 3600)
+    return F.floor(F.unix_seconds(time) / HOUR_SECONDS)
+
 
+def hours_touched(start: Column | str, end: Column | str) -> Column:
+    """The array of hour numbers from the one holding ``start`` to the one holding ``end``."""
+    return F.sequence(hour_number(start), hour_number(end))
 
-def start_of_hour_number(hour: Column) -> Column:
+
+def start_of_hour_number(hour: Column | str) -> Column:
     """The inverse of :func:`hour_number`."""
-    return F.timestamp_seconds(hour.cast("long") * 3600)
+    return F.timestamp_seconds(column(hour).cast("long") * HOUR_SECONDS)
 
 
 def hour_start(time: Column | str) -> Column:
@@ -75,7 +80,7 @@ def is_multiple_of_hours(time: Column | str, hours: int = 1) -> Column:
 
 def utc_day(time: Column | str) -> Column:
     """The UTC date of ``time``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
 
 def add_hours(time: Column | str, hours: Column | int) -> Column:
@@ -104,3 +109,11 @@ def time_gap(one: Column | str, other: Column | str) -> Column:
 def window_around(time: Column | str, minutes: int) -> dict[str, Column]:
     """The inclusive ``window_start`` and ``window_end`` that lie ``minutes`` either side of ``time``."""
     return {"window_start": add_minutes(time, -minutes), "window_end": add_minutes(time, minutes)}
+
+
+def is_among(time: str, micros: Collection[int]) -> Column:
+    """Whether column ``time`` is one of the given instants. Their range is stated too, for the Parquet scan to use."""
+    if not micros:
+        return F.lit(False)
+    in_range = f"{time} BETWEEN timestamp_micros({min(micros)}) AND timestamp_micros({max(micros)})"
+    return F.expr(f"{in_range} AND unix_micros({time}) IN ({', '.join(map(str, sorted(micros)))})")

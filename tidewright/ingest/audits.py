@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.operators.readings import first_by
+from tidewright.operators.grouping import first_by
+from tidewright.operators.repeats import screen_repeats
 from tidewright.schemas import OBSERVATION, READING, SNAPSHOT
 from tidewright.sources import grid_csv
 from tidewright.sources.ingest_log import ENTRY_KEY
@@ -17,34 +18,36 @@ from tidewright.sources.staging import stage
 SLOW_DELIVERY_MINUTES = 120
 
 _FILE = ["file_id", "dataset", "landed_at"]
-_DELIVERED_READING = ["dataset", "obs_time", "lat", "lon"]
+_DELIVERED_READING = ["obs_time", "dataset", "lat", "lon"]
+_STORED_COUNTS = ["stored_rows", "stored_readings"]
 
 
 def sort_lines(lines: DataFrame, catalog: Catalog, output: Output) -> DataFrame:
     """Write the ``good_lines`` typed, and the faulty ones with their text to ``quarantine``. Returns every verdict."""
-    faulty = ~F.col("verdict").isin(grid_csv.ROUTINE_VERDICTS)
-    judged = stage(grid_csv.judge_lines(lines, catalog).withColumn("line_text", F.when(faulty, F.col("line_text"))))
+    is_faulty = ~F.col("verdict").isin(grid_csv.ROUTINE_VERDICTS)
+    text_if_faulty = F.when(is_faulty, F.col("line_text"))
+    judged = stage(grid_csv.judge_lines(lines, catalog).withColumn("line_text", text_if_faulty))
     output.table("good_lines", judged.where("verdict = 'good'").select(*grid_csv.ORIGIN, *OBSERVATION))
-    output.table("quarantine", judged.where(faulty).select(*grid_csv.ORIGIN, "line_text", "verdict"))
+    output.table("quarantine", judged.where(is_faulty).select(*grid_csv.ORIGIN, "line_text", "verdict"))
     return judged.select("file_id", "line_no", "verdict", *OBSERVATION)
 
 
 def audit_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Per landed file: its lines, its usable lines, its distinct readings, and those no earlier file brought."""
-    per_reading = stage(
-        grid_csv.good_lines(lines, catalog).groupBy(*_FILE, "obs_time", "lat", "lon").agg(F.count("*").alias("copies"))
-    )
+    good = grid_csv.good_lines(lines, catalog)
+    per_reading = stage(good.groupBy(*_FILE, "obs_time", "lat", "lon").agg(F.count("*").alias("copies")))
     usable = per_reading.groupBy("file_id").agg(
         F.sum("copies").alias("good_lines"),
         F.min("obs_time").alias("first_time"),
         F.max("obs_time").alias("last_time"),
         F.count("*").alias("readings"),
     )
-    firsts = first_by(per_reading, _DELIVERED_READING, ["landed_at", "file_id"])
-    new = firsts.groupBy("file_id").agg(F.count("*").alias("new_readings"))
-    files = lines.groupBy(_FILE).agg(F.count("*").alias("total_lines"))
+    first_deliveries = first_by(per_reading, _DELIVERED_READING, ["landed_at", "file_id"])
+    new = first_deliveries.groupBy("file_id").agg(F.count("*").alias("new_readings"))
     return (
-        files.join(usable, "file_id", "left")
+        lines.groupBy(_FILE)
+        .agg(F.count("*").alias("total_lines"))
+        .join(usable, "file_id", "left")
         .join(new, "file_id", "left")
         .fillna(0, ["good_lines", "readings", "new_readings"])
     )
@@ -55,24 +58,24 @@ def delivery_delays(good_lines: DataFrame, slow_minutes: float = SLOW_DELIVERY_M
 
     Readings are counted per distinct delay first, so the ranking sees a short histogram and not the readings.
     """
-    firsts = good_lines.groupBy(_DELIVERED_READING).agg(F.min("landed_at").alias("landed_at"))
-    histogram = firsts.groupBy(
-        "dataset", times.utc_day("obs_time").alias("obs_day"), times.minutes_between(
-            "obs_time", "landed_at"
-        ).alias("delay")
-    ).agg(F.count("*").alias("readings"))
-    day = Window.partitionBy("dataset", "obs_day")
-    ranked = histogram.withColumns(
-        {"through": F.sum("readings").over(day.orderBy("delay")), "total": F.sum("readings").over(day)}
+    histogram = (
+        good_lines.groupBy(_DELIVERED_READING)
+        .agg(F.min("landed_at").alias("landed_at"))
+        .withColumns({"obs_day": times.utc_day("obs_time"), "delay": times.minutes_between("obs_time", "landed_at")})
+        .groupBy("dataset", "obs_day", "delay")
+        .agg(F.count("*").alias("readings"))
     )
+    day = Window.partitionBy("dataset", "obs_day")
+    ranks = {"up_to_delay": F.sum("readings").over(day.orderBy("delay")), "total": F.sum("readings").over(day)}
+    ranked = histogram.withColumns(ranks)
 
     def percentile(percent: int) -> Column:
-        return F.expr(f"min(delay) FILTER (WHERE through * 100 >= total * {percent}) AS p{percent}_minutes")
+        return F.expr(f"min(delay) FILTER (WHERE up_to_delay * 100 >= total * {percent})")
 
     return ranked.groupBy("dataset", "obs_day").agg(
         F.sum("readings").alias("readings"),
-        percentile(50),
-        percentile(95),
+        percentile(50).alias("p50_minutes"),
+        percentile(95).alias("p95_minutes"),
         F.max("delay").alias("max_minutes"),
         F.sum(F.when(F.col("delay") > slow_minutes, F.col("readings")).otherwise(0)).alias("slow_readings"),
     )
@@ -82,22 +85,11 @@ def reconcile_log(log: DataFrame, observations: DataFrame, catalog: Catalog) ->
     """Each log entry beside what the archive holds from the previous entry's time up to its own, with a verdict.
 
     The archive is reduced to one row per snapshot before it meets the log, and the two are merged on a timeline
-    per dataset, which has a couple of rows per hour however many cells there are.
+    per dataset, which has a couple of rows per hour however many cells there are. An entry's counts are the running
+    totals at its time less those at the previous entry's.
     """
-    stored = (
-        observations.groupBy(READING).agg(F.count("*").alias("copies"))
-        .groupBy(SNAPSHOT).agg(F.sum("copies").alias("stored_rows"), F.count("*").alias("stored_readings"))
-        .withColumn("dataset", catalog.of_tier("dataset"))
-    )
-    timeline = log.withColumn("obs_time", F.col("last_time")).unionByName(stored, allowMissingColumns=True)
-    counts = ["stored_rows", "stored_readings"]
+    stored = _snapshot_counts(observations, catalog).withColumn("dataset", catalog.of_tier("dataset"))
     in_time = Window.partitionBy("dataset").orderBy("obs_time")
-    running = timeline.fillna(0, counts).withColumns({name: F.sum(name).over(in_time) for name in counts})
-    spans = running.where("last_time IS NOT NULL").withColumns(
-        {"previous_time": F.lag("last_time").over(in_time)} | {
-            name: F.col(name) - F.lag(name, 1, 0).over(in_time) for name in counts
-        }
-    )
     verdict = (
         F.when(~F.col("dataset").isin(catalog.datasets), "unknown_dataset")
         .when(F.expr("stored_rows = rows_added"), "match")
@@ -105,16 +97,30 @@ def reconcile_log(log: DataFrame, observations: DataFrame, catalog: Catalog) ->
         .when(F.expr("stored_rows > rows_added"), "surplus")
         .otherwise("deficit")
     )
-    return spans.select(*ENTRY_KEY, "previous_time", "rows_added", *counts, verdict.alias("verdict"))
+    return (
+        log.withColumn("obs_time", F.col("last_time"))
+        .unionByName(stored, allowMissingColumns=True)
+        .fillna(0, _STORED_COUNTS)
+        .withColumns({name: F.sum(name).over(in_time) for name in _STORED_COUNTS})
+        .where("last_time IS NOT NULL")
+        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(in_time) for name in _STORED_COUNTS})
+        .withColumn("previous_time", F.lag("last_time").over(in_time))
+        .select(*ENTRY_KEY, "previous_time", "rows_added", *_STORED_COUNTS, verdict.alias("verdict"))
+    )
 
 
 def log_changes(before: DataFrame, entries: DataFrame, after: DataFrame) -> DataFrame:
     """The log ``after`` an upsert of ``entries``, each row marked ``inserted``, ``updated`` or ``kept``."""
-    existed = before.selectExpr(*ENTRY_KEY, "true AS existed")
-    offered = entries.selectExpr(*ENTRY_KEY, "true AS offered")
     outcome = F.when(F.isnull("existed"), "inserted").when(F.col("offered"), "updated").otherwise("kept")
     return (
-        after.join(existed, ENTRY_KEY, "left")
-        .join(offered, ENTRY_KEY, "left")
+        after.join(before.selectExpr(*ENTRY_KEY, "true AS existed"), ENTRY_KEY, "left")
+        .join(entries.selectExpr(*ENTRY_KEY, "true AS offered"), ENTRY_KEY, "left")
         .select(*after.columns, outcome.alias("outcome"))
     )
+
+
+def _snapshot_counts(observations: DataFrame, catalog: Catalog) -> DataFrame:
+    clean, suspect = screen_repeats(observations, catalog)
+    single = clean.select(*READING, F.lit(1).cast("long").alias("copies"))
+    readings = single.unionByName(suspect.groupBy(READING).agg(F.count("*").alias("copies")))
+    return readings.groupBy(SNAPSHOT).agg(F.sum("copies").alias("stored_rows"), F.count("*").alias("stored_readings"))

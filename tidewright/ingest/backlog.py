@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.schemas import EDGES
-from tidewright.sources.ingest_log import high_water_marks
+from tidewright.sizing import broadcast_if_small
+from tidewright.sources.ingest_log import with_marks
 
 BACKFILL_DAYS = 90
 
@@ -23,17 +24,17 @@ SOURCE_VARIABLES = ("water_u", "water_v")
 SUBSET_RANGES = "[(%s):1:(%s)][(%s):1:(%s)][(%s):1:(%s)]"
 
 
-class Schedule:
+class Backlog:
     """The outstanding work of every catalog dataset at ``run_time``, given the ingest ``log``."""
 
     def __init__(
         self, catalog: Catalog, log: DataFrame, run_time: datetime, backfill_days: int = BACKFILL_DAYS
     ) -> None:
-        now = times.as_utc(run_time).replace(minute=0, second=0, microsecond=0)
-        self.catalog, self._now = catalog, times.instant(now)
+        now = current_hour(run_time)
         start = F.coalesce(times.add_hours("mark", 1), times.instant(now - timedelta(days=backfill_days)))
-        marks = F.broadcast(high_water_marks(log, catalog))
-        self._feeds = catalog.frame(log.sparkSession).join(marks, "dataset", "left").withColumn("start_time", start)
+        self.catalog = catalog
+        self._now = times.instant(now)
+        self._feeds = with_marks(catalog.frame(log.sparkSession), log, catalog).withColumn("start_time", start)
 
     def resume_points(self) -> DataFrame:
         """Per dataset: its ``run_mode``, its ``start_time`` and the number of ``chunks`` to load."""
@@ -42,44 +43,56 @@ class Schedule:
             .when(F.isnull("mark"), "backfill")
             .otherwise("resume")
         )
-        return self._feeds.select("dataset", mode.alias("run_mode"), "start_time", self._chunks().alias("chunks"))
+        return self._feeds.select("dataset", mode.alias("run_mode"), "start_time", self._chunk_count().alias("chunks"))
 
     def fetch_plan(self) -> DataFrame:
         """One row per outstanding chunk, with the subset expression that asks the source for it."""
         chunks = (
-            self._feeds.where(self._chunks() > 0)
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), self._chunks() - 1)))
+            self._feeds.where(self._chunk_count() > 0)
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0), self._chunk_count() - 1)))
             .withColumns(self._chunk_bounds(F.col("chunk")))
         )
-        ranges = F.format_string(
-            SUBSET_RANGES,
-            *[F.date_format(time, times.ISO_ZULU) for time in ("chunk_start", "chunk_end")],
-            *[F.expr(f"format_number({edge}, '0.0################')") for edge in EDGES],
-        )
-        subset = F.concat_ws(",", *[F.concat(F.lit(variable), ranges) for variable in SOURCE_VARIABLES])
-        return chunks.select("dataset", "chunk_start", "chunk_end", "source_id", subset.alias("subset_expr"))
+        return as_fetches(chunks)
 
     def in_chunks(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``dataset`` and ``obs_time`` lie in an outstanding chunk, with its ``chunk_start``.
 
-        The chunk follows from arithmetic, so rows join only their own feed, one row of the bounded catalog.
+        The chunk follows from arithmetic, so each row joins only its own feed.
         """
-        feeds = F.broadcast(self._feeds.select("dataset", "start_time", "chunk_hours"))
+        feeds = self._feeds.select("dataset", "start_time", "chunk_hours")
         chunk = F.floor(times.hours_between("start_time", "obs_time") / F.col("chunk_hours"))
-        placed = rows.join(feeds, "dataset").withColumns(self._chunk_bounds(chunk))
-        due = F.expr("obs_time BETWEEN start_time AND chunk_end") & (F.col("chunk_start") < self._now)
-        return placed.where(due).select(*rows.columns, "chunk_start")
+        return (
+            rows.join(broadcast_if_small(feeds, len(self.catalog.feeds)), "dataset")
+            .withColumns(self._chunk_bounds(chunk))
+            .where(F.expr("obs_time BETWEEN start_time AND chunk_end") & (F.col("chunk_start") < self._now))
+            .select(*rows.columns, "chunk_start")
+        )
 
-    def _chunks(self) -> Column:
+    def _chunk_count(self) -> Column:
         return F.greatest(F.ceil(times.hours_between("start_time", self._now) / F.col("chunk_hours")), F.lit(0))
 
     def _chunk_bounds(self, chunk: Column) -> dict[str, Column]:
         start = times.add_hours("start_time", chunk * F.col("chunk_hours"))
-        return {"chunk_start": start, "chunk_end": F.least(times.add_hours(start, F.col("chunk_hours") - 1), self._now)}
+        end = F.least(times.add_hours(start, F.col("chunk_hours") - 1), self._now)
+        return {"chunk_start": start, "chunk_end": end}
+
+
+def current_hour(run_time: datetime) -> datetime:
+    return times.as_utc(run_time).replace(minute=0, second=0, microsecond=0)
+
+
+def as_fetches(chunks: DataFrame) -> DataFrame:
+    """Rows of a feed with a ``chunk_start`` and a ``chunk_end``, as what a downloader has to ask the source for."""
+    first_and_last = [F.date_format(time, times.ISO_ZULU) for time in ("chunk_start", "chunk_end")]
+    shortest_edges = [F.expr(f"format_number({edge}, '0.0################')") for edge in EDGES]
+    ranges = F.format_string(SUBSET_RANGES, *first_and_last, *shortest_edges)
+    subset = F.concat_ws(",", *[F.concat(F.lit(variable), ranges) for variable in SOURCE_VARIABLES])
+    return chunks.select("dataset", "chunk_start", "chunk_end", "source_id", subset.alias("subset_expr"))
 
 
 def chunk_totals(rows_in_chunks: DataFrame) -> DataFrame:
     """Per non-empty chunk, its latest time and its number of rows, repeats included."""
     return rows_in_chunks.groupBy("dataset", "chunk_start").agg(
-        F.max("obs_time").alias("last_time"), F.count("*").alias("rows_added")
+        F.max("obs_time").alias("last_time"),
+        F.count("*").alias("rows_added"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.ingest.schedule import BACKFILL_DAYS, Schedule, chunk_totals
+from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog, chunk_totals
 from tidewright.ingest.staleness import run_staleness_check
 from tidewright.schemas import OBSERVATION
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
-from tidewright.sources.staging import stage
+from tidewright.sources.staging import stage, stage_and_measure
+
+logger = logging.getLogger(__name__)
 
 
 class Collected(NamedTuple):
@@ -46,17 +49,20 @@ class Collector:
         dataset: str | None = None,
         backfill_days: int = BACKFILL_DAYS,
     ) -> None:
-        self.lines, self.archive, self.log = lines, archive, log
-        self.run_time, self.dataset = run_time, dataset
-        self.schedule = Schedule(catalog.only(dataset), log.read(), run_time, backfill_days)
+        self.lines = lines
+        self.archive = archive
+        self.log = log
+        self.run_time = run_time
+        self.dataset = dataset
+        self.backlog = Backlog(catalog.only(dataset), log.read(), run_time, backfill_days)
 
     def run(self, output: Output, *, check_staleness: bool = True) -> Collected:
         """Store and log, then write the ``report`` and, after a run over all datasets, any staleness ``alert``."""
         appended = self.store()
         self.record()
-        report = output.table("report", _report(self.schedule, self._chunks))
+        report = output.table("report", _report(self.backlog, self._chunks))
         if check_staleness and self.dataset is None:
-            run_staleness_check(self.log.read(), self.schedule.catalog, self.run_time, output)
+            run_staleness_check(self.log.read(), self.backlog.catalog, self.run_time, output)
         return Collected(report, appended)
 
     def store(self) -> DataFrame:
@@ -69,35 +75,28 @@ class Collector:
 
     @cached_property
     def _offered(self) -> DataFrame:
-        return stage(_due_lines(self.schedule, self.lines))
+        offered, size = stage_and_measure(_due_lines(self.backlog, self.lines), lines=F.count("*"))
+        logger.info("%d good lines are due for %s", size["lines"], self.dataset or "all datasets")
+        return offered
 
     @cached_property
     def _chunks(self) -> DataFrame:
         return stage(chunk_totals(self._offered))
 
 
-def dry_run(
-    lines: DataFrame,
-    log: DataFrame,
-    catalog: Catalog,
-    run_time: datetime,
-    *,
-    dataset: str | None = None,
-    backfill_days: int = BACKFILL_DAYS,
-) -> DataFrame:
+def dry_run(lines: DataFrame, backlog: Backlog) -> DataFrame:
     """The report that a :class:`Collector` would give. It is handed no store, so it cannot change one."""
-    schedule = Schedule(catalog.only(dataset), log, run_time, backfill_days)
-    return _report(schedule, chunk_totals(_due_lines(schedule, lines)))
+    return _report(backlog, chunk_totals(_due_lines(backlog, lines)))
 
 
-def _due_lines(schedule: Schedule, lines: DataFrame) -> DataFrame:
-    return schedule.in_chunks(good_lines(lines, schedule.catalog).select("dataset", *OBSERVATION))
+def _due_lines(backlog: Backlog, lines: DataFrame) -> DataFrame:
+    return backlog.in_chunks(good_lines(lines, backlog.catalog).select("dataset", *OBSERVATION))
 
 
-def _report(schedule: Schedule, chunks: DataFrame) -> DataFrame:
+def _report(backlog: Backlog, chunks: DataFrame) -> DataFrame:
     totals = chunks.groupBy("dataset").agg(
         F.count("*").alias("filled_chunks"),
         F.sum("rows_added").alias("rows_offered"),
         F.max("last_time").alias("new_mark"),
     )
-    return schedule.resume_points().join(totals, "dataset", "left").fillna(0, ["filled_chunks", "rows_offered"])
+    return backlog.resume_points().join(totals, "dataset", "left").fillna(0, ["filled_chunks", "rows_offered"])

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.operators.readings import last_by
-from tidewright.operators.skew import Demand, measured_for_join
-from tidewright.operators.snapshots import on_days_of
+from tidewright.operators.filters import on_days_of
+from tidewright.operators.grouping import last_by
+from tidewright.operators.salting import SaltedSide
 from tidewright.schemas import OBSERVATION, READING, SNAPSHOT
 from tidewright.sources.archive import Archive
-from tidewright.sources.ingest_log import high_water_marks
-from tidewright.sources.staging import stage
+from tidewright.sources.ingest_log import with_marks
+from tidewright.sources.staging import stage, stage_for_join
 
 DELIVERY_ORDER = ["landed_at", "file_id", "line_no"]
 
@@ -23,11 +23,10 @@ def flag_late_lines(good_lines: DataFrame, log: DataFrame, observations: DataFra
 
     A line that is late and not archived is data that would be lost.
     """
-    is_late = F.coalesce(F.col("obs_time") < times.add_hours("mark", 1), F.lit(False))
-    marked = good_lines.join(F.broadcast(high_water_marks(log, catalog)), "dataset", "left")
-    demand = Demand(marked.withColumn("is_late", is_late).drop("mark"), READING)
-    archived = demand.restrict(on_days_of(observations, demand.rows)).select(READING).distinct()
-    return demand.join(archived.withColumn("is_archived", F.lit(True)), "left").fillna(False, ["is_archived"])
+    flagged = with_marks(good_lines, log, catalog).withColumn("is_late", _is_late()).drop("mark")
+    lines = SaltedSide.of(flagged, READING)
+    archived = lines.prefilter(on_days_of(observations, lines.rows)).select(READING).distinct()
+    return lines.join(archived.withColumn("is_archived", F.lit(True)), "left").fillna(False, ["is_archived"])
 
 
 def repair_holes(good_lines: DataFrame, archive: Archive, log: DataFrame, catalog: Catalog) -> DataFrame:
@@ -35,16 +34,23 @@ def repair_holes(good_lines: DataFrame, archive: Archive, log: DataFrame, catalo
 
     Stored rows and the log stay as they are, and a snapshot that is merely incomplete is left alone.
     """
-    marked = good_lines.join(F.broadcast(high_water_marks(log, catalog)), "dataset")
-    behind = stage(marked.where("obs_time < mark").select(OBSERVATION))
-
+    behind_mark = stage(with_marks(good_lines, log, catalog).where("obs_time < mark").select(OBSERVATION))
     stored = stage(archive.scan().select(SNAPSHOT).distinct())
-    earliest = stored.groupBy("resolution").agg(F.min("obs_time").alias("earliest"))
-    absent = behind.select(SNAPSHOT).distinct().join(stored, SNAPSHOT, "left_anti")
-    holes = measured_for_join(absent.join(earliest, "resolution").where("obs_time > earliest"))
-    return archive.append_missing(behind.join(holes, SNAPSHOT, "left_semi"))
+    holes = (
+        behind_mark.select(SNAPSHOT)
+        .distinct()
+        .join(stored, SNAPSHOT, "left_anti")
+        .join(stored.groupBy("resolution").agg(F.min("obs_time").alias("earliest")), "resolution")
+        .where("obs_time > earliest")
+    )
+    return archive.append_missing(behind_mark.join(stage_for_join(holes), SNAPSHOT, "left_semi"))
 
 
 def merge_revisions(good_lines: DataFrame, archive: Archive) -> DataFrame:
     """Make the newest delivery of each reading the stored one, however old its time. Returns what changed."""
     return archive.merge(last_by(good_lines, READING, [*DELIVERY_ORDER, "u", "v"]))
+
+
+def _is_late() -> Column:
+    """A dataset that was never logged has no mark, and so no late lines."""
+    return F.coalesce(F.col("obs_time") < times.add_hours("mark", 1), F.lit(False))

@@ -1,4 +1,4 @@
-"""The check for datasets whose collection has stalled."""
+"""The check for datasets whose collection has stalled. There is at most one row per catalog dataset throughout."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
+from tidewright.functions.nested import collect_in_order
 from tidewright.sources.ingest_log import high_water_marks
 from tidewright.sources.outputs import Output
+from tidewright.sources.staging import stage
 
 # A dataset more than a week behind is taken to be backfilling, not stalled.
 STALE_AFTER_HOURS = 2
@@ -29,26 +31,31 @@ def stale_datasets(
     under_hours: float = BACKFILLING_AFTER_HOURS,
 ) -> DataFrame:
     """The datasets whose mark is strictly between the two ages, numbered coarsest first, with their alert line."""
-    aged = high_water_marks(log, catalog).withColumn("age_hours", times.hours_between("mark", times.instant(now)))
-    stale = aged.where((F.col("age_hours") > over_hours) & (F.col("age_hours") < under_hours))
-    entry = F.struct(catalog.of_dataset("res_rank"), "dataset", F.col("mark").alias("last_time"), "age_hours")
-    numbered = stale.agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries")).select(
-        F.posexplode("entries")
-    )
+    entry = F.struct("dataset", F.col("mark").alias("last_time"), "age_hours")
+    coarsest_first = -catalog.of_dataset("res_rank")
     line = F.format_string(ALERT_LINE, "dataset", F.date_format("last_time", times.LABEL_MINUTES), "age_hours")
-    return numbered.selectExpr(
-        "col.dataset", "col.last_time", "col.age_hours", "pos + 1 AS line_no"
-    ).withColumn("alert_line", line)
+    return (
+        high_water_marks(log, catalog)
+        .withColumn("age_hours", times.hours_between("mark", times.instant(now)))
+        .where((F.col("age_hours") > over_hours) & (F.col("age_hours") < under_hours))
+        .agg(collect_in_order(entry, coarsest_first).alias("entries"))
+        .selectExpr("posexplode(entries) AS (position, entry)")
+        .selectExpr("entry.*", "position + 1 AS line_no")
+        .withColumn("alert_line", line)
+    )
 
 
 def alert_message(stale: DataFrame) -> DataFrame:
     """One row with the heading and the lines in order, or no row when nothing is stale."""
-    lines = stale.agg(F.sort_array(F.collect_list(F.struct("line_no", "alert_line")))["alert_line"].alias("lines"))
-    return lines.where(F.size("lines") > 0).select(F.concat_ws("\n", F.lit(ALERT_HEADING), "lines").alias("message"))
+    return (
+        stale.agg(collect_in_order(F.col("alert_line"), "line_no").alias("lines"))
+        .where(F.size("lines") > 0)
+        .select(F.concat_ws("\n", F.lit(ALERT_HEADING), "lines").alias("message"))
+    )
 
 
 def run_staleness_check(log: DataFrame, catalog: Catalog, now: datetime, output: Output) -> DataFrame:
     """Write the message as ``alert`` if anything is stale, for a notifier to pick up. Returns the stale datasets."""
-    stale = stale_datasets(log, catalog, now)
+    stale = stage(stale_datasets(log, catalog, now))
     output.message("alert", alert_message(stale))
     return stale

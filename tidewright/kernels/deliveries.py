@@ -39,15 +39,19 @@ def lateness_of_files(key: tuple, tallies: Iterable[pd.DataFrame], state: GroupS
     still be split over two batches.
     """
     landed, mark_before, mark = state.get if state.exists else (NEVER, NEVER, NEVER)
-    rows, marks = pd.concat(tallies, ignore_index=True), {}
+    rows = pd.concat(tallies, ignore_index=True)
+    marks = {}
     for landing, latest_time in rows.groupby("landed")["time"].max().items():
         if landing > landed:
             landed, mark_before = landing, mark
-        marks[landing], mark = mark_before, max(mark, latest_time)
+        marks[landing] = mark_before
+        mark = max(mark, latest_time)
     state.update((int(landed), int(mark_before), int(mark)))
 
     rows["mark"] = rows["landed"].map(marks)
     rows["late"] = rows["lines"].where(rows["time"] < rows["mark"] + HOUR_MICROS, 0)
     yield rows.groupby(["file_id", "dataset", "mark"], as_index=False).agg(
-        good_lines=("lines", "sum"), late_lines=("late", "sum"), latest_time=("time", "max")
+        good_lines=("lines", "sum"),
+        late_lines=("late", "sum"),
+        latest_time=("time", "max"),
     )

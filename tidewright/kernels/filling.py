@@ -10,29 +10,44 @@ MIN_NEIGHBOURS = 2
 
 def fill_block(measured: pa.Table, known: pa.Table, passes: int) -> pa.Table:
     """The ``known`` cells that get a value in each snapshot of ``measured``, and the pass in which they get it."""
-    origin = {axis: known[axis].to_numpy().min() for axis in ("grid_row", "grid_col")}
-    known_at, measured_at = (
-        tuple(table[axis].to_numpy() - origin[axis] for axis in origin) for table in (known, measured)
-    )
-    _, example, snapshot = np.unique(measured["obs_time"].to_numpy(), return_index=True, return_inverse=True)
+    first_row, first_col = known["grid_row"].to_numpy().min(), known["grid_col"].to_numpy().min()
+
+    def position(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return cells["grid_row"].to_numpy() - first_row, cells["grid_col"].to_numpy() - first_col
+
+    is_known = np.zeros([index.max() + 1 for index in position(known)], bool)
+    is_known[position(known)] = True
 
-    # Per snapshot and position: how many values it has, and their sums of u and of v.
-    shape = (len(example), *(index.max() + 1 for index in known_at))
-    slot = np.ravel_multi_index((snapshot, *measured_at), shape)
+    # Three layers, each by snapshot, row and column: the number of values there, their sum of u and their sum of v.
+    _, row_of_snapshot, snapshot = np.unique(measured["obs_time"].to_numpy(), return_index=True, return_inverse=True)
+    shape = (len(row_of_snapshot), *is_known.shape)
+    slot = np.ravel_multi_index((snapshot, *position(measured)), shape)
     weights = (None, measured["u"].to_numpy(), measured["v"].to_numpy())
-    values = np.stack([np.bincount(slot, weight, np.prod(shape)).reshape(shape) for weight in weights])
-    is_known, filled_in = np.zeros(shape[1:], bool), np.zeros(shape, np.int32)
-    is_known[known_at] = True
+    layers = np.stack([np.bincount(slot, weight, np.prod(shape)).reshape(shape) for weight in weights])
 
+    filled_in = np.zeros(shape, np.int32)
     for number in range(1, passes + 1):
-        padded = np.pad(values, [(0, 0), (0, 0), (1, 1), (1, 1)])
-        around = padded[..., 2:, 1:-1] + padded[..., :-2, 1:-1] + padded[..., 1:-1, 2:] + padded[..., 1:-1, :-2]
-        ready = is_known & (values[0] == 0) & (around[0] >= MIN_NEIGHBOURS)
-        values[:, ready], filled_in[ready] = around[:, ready] / around[0, ready], number
-
-    filled = snapshot, row, col = np.nonzero(filled_in)
-    carried = {name: measured[name].take(example[snapshot]) for name in ("resolution", "obs_time", "block")}
-    position = {axis: (index + origin[axis]).astype(np.int32) for axis, index in zip(origin, (row, col))}
+        around = _sum_of_neighbours(layers)
+        ready = is_known & (layers[0] == 0) & (around[0] >= MIN_NEIGHBOURS)
+        layers[:, ready] = around[:, ready] / around[0, ready]
+        filled_in[ready] = number
+
+    snapshot, row, col = filled = np.nonzero(filled_in)
+    names = measured.take(row_of_snapshot[snapshot])
     return pa.table(
-        carried | position | {"fill_round": filled_in[filled], "u": values[1][filled], "v": values[2][filled]}
+        {
+            "resolution": names["resolution"],
+            "obs_time": names["obs_time"],
+            "block": names["block"],
+            "grid_row": (row + first_row).astype(np.int32),
+            "grid_col": (col + first_col).astype(np.int32),
+            "fill_round": filled_in[filled],
+            "u": layers[1][filled],
+            "v": layers[2][filled],
+        }
     )
+
+
+def _sum_of_neighbours(layers: np.ndarray) -> np.ndarray:
+    padded = np.pad(layers, [(0, 0), (0, 0), (1, 1), (1, 1)])
+    return padded[..., 2:, 1:-1] + padded[..., :-2, 1:-1] + padded[..., 1:-1, 2:] + padded[..., 1:-1, :-2]

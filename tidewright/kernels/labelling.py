@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 # A node is a grid position packed into one integer that sorts by row, then column.
-ROW_STRIDE = 1 << 32
+ROW_BITS = 32
+ROW_STRIDE = 1 << ROW_BITS
 
 
 def label_cells(cells: pa.Table) -> pa.Table:

@@ -2,106 +2,116 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
+from tidewright.kernels.arrays import expand_ranges, pair_keys, run_starts, select
+
 PROBES_PER_SEARCH = 4096
 
 
+class Matches(NamedTuple):
+    """Parallel arrays of a probe's index, a cell's index and the squared distance between them."""
+
+    probe: np.ndarray
+    cell: np.ndarray
+    squared: np.ndarray
+
+
 class CellSearch:
-    """The readings of some snapshots, sorted into lines of equal latitude for binary search.
+    """The readings of some snapshots, sorted into *lines* of equal snapshot and latitude for binary search.
 
     Of several rows for one reading, the lowest ``u``, then ``v``, is kept.
     """
 
     def __init__(self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, u: np.ndarray, v: np.ndarray) -> None:
-        order = np.lexsort((_pairs(lat, lon), snapshot))
-        first = changes(snapshot[order], lat[order], lon[order])
-        repeated = np.flatnonzero(~(first & np.roll(first, -1)))
-        copies = order[repeated]
-        order[repeated] = copies[np.lexsort((_pairs(u[copies], v[copies]), np.cumsum(first)[repeated]))]
-        snapshot, self.lat, self.lon, self.u, self.v = select(order[first], snapshot, lat, lon, u, v)
-
-        opens_line = changes(snapshot, self.lat)
+        kept = _sorted_readings(snapshot, lat, lon, u, v)
+        snapshot, self.lat, self.lon, self.u, self.v = select(kept, snapshot, lat, lon, u, v)
+
+        opens_line = run_starts(snapshot, self.lat)
         self._line_snapshot = snapshot[opens_line]
-        self._line_keys = _pairs(self._line_snapshot, self.lat[opens_line])
-        self._cell_keys = _pairs(np.cumsum(opens_line) - 1, self.lon)
+        self._line_keys = pair_keys(self._line_snapshot, self.lat[opens_line])
         self._line_start = np.append(np.flatnonzero(opens_line), len(snapshot))
+        self._cell_keys = pair_keys(np.cumsum(opens_line) - 1, self.lon)
 
     def nearest(
         self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, count: int = 1, slack: np.ndarray | float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each probe's ``count`` nearest cells in its snapshot, as arrays of probe, cell and squared distance.
+    ) -> Matches:
+        """Each probe's ``count`` nearest cells in its snapshot.
 
         Ties go to the lowest latitude, then longitude. With ``slack``, a cell that much farther away may be returned.
         """
-        slack, found = np.broadcast_to(slack, lat.shape), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        slack = np.broadcast_to(slack, lat.shape)
+        found = [Matches(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for start in range(0, len(lat), PROBES_PER_SEARCH):
             part = slice(start, start + PROBES_PER_SEARCH)
+            probes = select(part, snapshot, lat, lon)
+
             # The lines next to a probe give a distance, and the lines within that distance hold the answer.
             reach = np.zeros(len(lat[part]))
-            for probe, _, squared in self._scan(snapshot[part], lat[part], lon[part], reach, count):
-                reach[probe] = np.maximum(np.sqrt(squared) * (1 + 1e-9) - slack[part][probe], 0)
-            for probe, cell, squared in self._scan(snapshot[part], lat[part], lon[part], reach, count):
-                found.append((probe + start, cell, squared))
-        return tuple(np.concatenate(values) for values in zip(*found))
+            guesses = _closest(self._candidates(*probes, reach, count), count)
+            np.maximum.at(reach, guesses.probe, np.sqrt(guesses.squared) * (1 + 1e-9) - slack[part][guesses.probe])
+            best = _closest(self._candidates(*probes, reach, count), count)
+            found.append(best._replace(probe=best.probe + start))
+        return _concatenate(found)
 
-    def _scan(
+    def _candidates(
         self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, reach: np.ndarray, count: int
-    ) -> list[tuple]:
-        """The nearest cells, the second nearest and so on, on the lines within ``reach`` and ``count`` lines beyond."""
-        low = np.searchsorted(self._line_keys, _pairs(snapshot, lat - reach)) - count
-        high = np.searchsorted(self._line_keys, _pairs(snapshot, lat + reach)) + count
-        own = [np.searchsorted(self._line_snapshot, snapshot, side) for side in ("left", "right")]
-        probe, line = expand(low.clip(*own), high.clip(*own))
-
-        east = np.searchsorted(self._cell_keys, _pairs(line, lon[probe]))
-        on_line = self._line_start[line], self._line_start[line + 1]
-        visit, cell = expand((east - count).clip(*on_line), (east + count).clip(*on_line))
+    ) -> Matches:
+        """The ``count`` cells either side of each probe, on the lines within ``reach`` and ``count`` lines beyond."""
+        own_lines = [np.searchsorted(self._line_snapshot, snapshot, side) for side in ("left", "right")]
+        south = np.searchsorted(self._line_keys, pair_keys(snapshot, lat - reach)) - count
+        north = np.searchsorted(self._line_keys, pair_keys(snapshot, lat + reach)) + count
+        probe, line = expand_ranges(south.clip(*own_lines), north.clip(*own_lines))
+
+        own_cells = self._line_start[line], self._line_start[line + 1]
+        first_east = np.searchsorted(self._cell_keys, pair_keys(line, lon[probe]))
+        visit, cell = expand_ranges((first_east - count).clip(*own_cells), (first_east + count).clip(*own_cells))
+
         probe = probe[visit]
         with np.errstate(over="ignore"):
-            squared = (self.lat[cell] - lat[probe]) ** 2 + (self.lon[cell] - lon[probe]) ** 2
-
-        places = []
-        for _ in range(count):
-            opens = changes(probe)
-            tied = np.flatnonzero(squared == np.minimum.reduceat(squared, np.flatnonzero(opens))[np.cumsum(opens) - 1])
-            best = tied[changes(probe[tied])]
-            places.append((probe[best], cell[best], squared[best]))
-            if len(places) < count:
-                probe, cell, squared = (np.delete(values, best) for values in (probe, cell, squared))
-        return places
+            return Matches(probe, cell, (self.lat[cell] - lat[probe]) ** 2 + (self.lon[cell] - lon[probe]) ** 2)
 
 
 def nearest_in_bundle(probes: pa.Table, rows: pa.Table, count: int) -> pa.Table:
     """Each probe with its nearest rows of the same ``snapshot_id``, and the ``squared`` distance to each."""
     cells = CellSearch(*(rows[name].to_numpy() for name in ("snapshot_id", "lat", "lon", "u", "v")))
+    probes = probes.sort_by("snapshot_id")
     snapshot, lat, lon, slack = (probes[name].to_numpy() for name in ("snapshot_id", "probe_lat", "probe_lon", "slack"))
-    order = np.argsort(snapshot)
-    probe, cell, squared = cells.nearest(*select(order, snapshot, lat, lon), count, slack[order])
-    found = dict(zip(("lat", "lon", "u", "v"), select(cell, cells.lat, cells.lon, cells.u, cells.v)), squared=squared)
-    return pa.table(dict(zip(probes.column_names, probes.take(order[probe]).columns)) | found)
-
-
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """True at the first row and wherever any column differs from the row before."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
-    return changed
-
-
-def expand(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every ``(i, j)`` with ``low[i] <= j < high[i]``."""
-    sizes = high - low
-    return np.repeat(np.arange(len(low)), sizes), np.arange(sizes.sum()) + np.repeat(high - np.cumsum(sizes), sizes)
-
-
-def select(which: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    return [values[which] for values in columns]
-
-
-def _pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
-    """Two-part sort keys. NumPy orders complex numbers by real part, then imaginary part."""
-    keys = np.empty(len(major), complex)
-    keys.real, keys.imag = major, minor
-    return keys
+    probe, cell, squared = cells.nearest(snapshot, lat, lon, count, slack)
+
+    asked = dict(zip(probes.column_names, probes.take(probe).columns))
+    found = {"lat": cells.lat[cell], "lon": cells.lon[cell], "u": cells.u[cell], "v": cells.v[cell], "squared": squared}
+    return pa.table(asked | found)
+
+
+def _sorted_readings(
+    snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, u: np.ndarray, v: np.ndarray
+) -> np.ndarray:
+    """The index of each reading's lowest row, by snapshot and position. Only repeated readings are sorted by value."""
+    order = np.lexsort((pair_keys(lat, lon), snapshot))
+    is_first = run_starts(*select(order, snapshot, lat, lon))
+    is_repeated = ~(is_first & np.roll(is_first, -1))
+    copies, reading = order[is_repeated], np.cumsum(is_first)[is_repeated]
+    order[is_repeated] = copies[np.lexsort((pair_keys(u[copies], v[copies]), reading))]
+    return order[is_first]
+
+
+def _closest(candidates: Matches, count: int) -> Matches:
+    """The ``count`` nearest of each probe's candidates, which lie together. Of equals, the first is taken."""
+    places = []
+    while True:
+        opens = run_starts(candidates.probe)
+        least = np.minimum.reduceat(candidates.squared, np.flatnonzero(opens))
+        tied = np.flatnonzero(candidates.squared == least[np.cumsum(opens) - 1])
+        best = tied[run_starts(candidates.probe[tied])]
+        places.append(Matches(*select(best, *candidates)))
+        if len(places) == count:
+            return _concatenate(places)
+        candidates = Matches(*(np.delete(values, best) for values in candidates))
+
+
+def _concatenate(parts: list[Matches]) -> Matches:
+    return Matches(*(np.concatenate(values) for values in zip(*parts)))

@@ -11,8 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tidewright.functions.geo import METRES_PER_DEGREE
-from tidewright.functions.times import HOUR_MICROS
-from tidewright.kernels.search import CellSearch, changes, expand, select
+from tidewright.functions.numbers import SHORT_DECIMAL_DIGITS, SHORT_DECIMAL_LIMIT
+from tidewright.functions.times import HOUR_MICROS, HOUR_SECONDS
+from tidewright.kernels.arrays import expand_ranges, run_starts, select
+from tidewright.kernels.search import CellSearch
+
+_NONE = -1
+_END_OF_TIME = np.iinfo(np.int64).max
 
 
 class Rules(NamedTuple):
@@ -25,65 +30,96 @@ class Rules(NamedTuple):
 
 
 def step_partition(batches: Iterable[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
-    """Trace each group of a partition. A group is one row of objects, then its zones and tiles by rising clock.
+    """Trace each group of a partition. A group is one row of objects, then its zones and cells by rising clock."""
+    for _, pieces in groupby(_split_groups(batches), key=lambda piece: piece["group"][0].as_py()):
+        yield from _trace_group(pieces, rules)
+
+
+def decimal_values(values: np.ndarray) -> np.ndarray:
+    """The shortest decimals that read back as these floats, found as ``numbers.decimal`` finds them."""
+    decimals = values.astype(float).round(SHORT_DECIMAL_DIGITS)
+    longer = (decimals.astype(values.dtype) != values) | (np.abs(values) >= SHORT_DECIMAL_LIMIT)
+    decimals[longer] = values[longer].astype(str).astype(float)
+    return decimals
+
+
+def _split_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in pairwise([0, *pc.run_end_encode(batch["group"]).run_ends.to_pylist()]):
+            yield batch.slice(start, end - start)
+
 
-    Only a few hours of a group's tiles are held at a time, however long the stream is.
+def _trace_group(pieces: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
+    """Step the objects as far as the rows seen so far allow, then forget the hours that none can need again.
+
+    Only a few hours of cells are thus held at a time. Stepping waits until the rows carried over from the last time
+    are a small part of those held, so that no row is indexed more than a few times.
     """
-    for _, pieces in groupby(_split_groups(batches), key=lambda piece: piece["group"][0].as_py()):
-        first = next(pieces)
-        objects = _Objects(first["objects"][0].values, rules)
-        held, carried = pa.Table.from_batches([first.slice(1)]), 0
-        for piece in pieces:
-            if held.num_rows > 4 * carried:
-                unseen = piece["clock"][0].as_py()
-                yield from objects.advance(_Field(held), before=unseen - rules.tolerance_micros)
-                held = held.filter(pc.field("clock") >= unseen - 2 * rules.tolerance_micros)
-                carried = held.num_rows
-            held = pa.concat_tables([held, pa.Table.from_batches([piece])])
-        yield from objects.advance(_Field(held), before=np.iinfo(np.int64).max)
+    first = next(pieces)
+    objects = _Objects(first["objects"][0].values, rules)
+    held, carried_rows = pa.table(first.slice(1)), 0
+    for piece in pieces:
+        if held.num_rows > 4 * carried_rows:
+            complete_before = piece["clock"][0].as_py() - rules.tolerance_micros
+            yield from objects.advance(_Field(held), complete_before)
+            held = held.filter(pc.greater_equal(held["clock"], complete_before - rules.tolerance_micros))
+            carried_rows = held.num_rows
+        held = pa.concat_tables([held, pa.table(piece)])
+    yield from objects.advance(_Field(held), _END_OF_TIME)
 
 
 class _Field:
     """Some consecutive snapshots in clock order, each with its tier, its zone and its cells."""
 
-    def __init__(self, table: pa.Table) -> None:
-        clock, tier = table["clock"].to_numpy(), table["resolution"].combine_chunks()
-        opens = changes(clock, tier.dictionary_encode().indices.to_numpy())
-        snapshot = np.cumsum(opens) - 1
-        self.clock, self.rank, self.tier = clock[opens], table["res_rank"].to_numpy()[opens], tier.filter(opens)
+    def __init__(self, rows: pa.Table) -> None:
+        clock, tier = rows["clock"].to_numpy(), rows["resolution"].combine_chunks()
+        opens = run_starts(clock, tier.dictionary_encode().indices.to_numpy())
+        snapshot_of_row = np.cumsum(opens) - 1
+        self.clock, self.rank, self.tier = clock[opens], rows["res_rank"].to_numpy()[opens], tier.filter(opens)
 
+        zones = rows["zone"].combine_chunks()
+        has_zone = zones.is_valid().to_numpy(zero_copy_only=False)
         self.zone = np.tile([-np.inf, np.inf, -np.inf, np.inf], (len(self.clock), 1))
-        zones, tiles = table["zone"].combine_chunks(), table["cells"].combine_chunks()
-        self.zone[snapshot[zones.is_valid().to_numpy(zero_copy_only=False)]] = zones.flatten().to_numpy().reshape(-1, 4)
-        owner = np.repeat(snapshot, tiles.value_lengths().fill_null(0).to_numpy())
-        self.cells = CellSearch(owner, *(values.to_numpy() for values in tiles.flatten().flatten()))
+        self.zone[snapshot_of_row[has_zone]] = zones.flatten().to_numpy().reshape(-1, 4)
+
+        tiles = rows["cells"].combine_chunks()
+        snapshot_of_cell = np.repeat(snapshot_of_row, tiles.value_lengths().fill_null(0).to_numpy())
+        self.cells = CellSearch(snapshot_of_cell, *(values.to_numpy() for values in tiles.flatten().flatten()))
 
     def sample(self, clock: np.ndarray, lat: np.ndarray, lon: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
-        """Per object the winning snapshot and cell (-1 for none), and whether it has left a zone that it needs."""
-        who, snapshot = expand(
-            np.searchsorted(self.clock, clock - rules.tolerance_micros),
-            np.searchsorted(self.clock, clock + rules.tolerance_micros, side="right"),
-        )
-        if rules.radius is None:
-            finest = np.full(len(clock), np.inf)
-            np.minimum.at(finest, who, self.rank[snapshot].astype(float))
-            who, snapshot = select(self.rank[snapshot] == finest[who], who, snapshot)
+        """Per object the winning snapshot and cell, or ``_NONE``, and whether it has left a zone that it needs."""
+        who, snapshot = self._consulted(clock, rules)
 
         south, north, west, east = self.zone[snapshot].T
+        outside = (lat[who] < south) | (lat[who] > north) | (lon[who] < west) | (lon[who] > east)
         strayed = np.zeros(len(clock), bool)
-        strayed[who[(lat[who] < south) | (lat[who] > north) | (lon[who] < west) | (lon[who] > east)]] = True
+        strayed[who[outside]] = True
 
         probe, cell, squared = self.cells.nearest(snapshot, lat[who], lon[who])
         if rules.radius is not None:
             probe, cell, squared = select(np.sqrt(squared) < rules.radius, probe, cell, squared)
         who, snapshot = select(probe, who, snapshot)
 
-        at = self.clock[snapshot]
-        order = np.lexsort((at * rules.sign, np.abs(at - clock[who]), squared, self.rank[snapshot], who))
-        best = order[changes(who[order])]
-        winners = np.full((2, len(clock)), -1)
-        winners[:, who[best]] = snapshot[best], cell[best]
-        return winners[0], winners[1], strayed
+        # The finest tier wins, then the nearest cell, then the smallest time gap, then the earliest time.
+        time, gap = self.clock[snapshot] * rules.sign, np.abs(self.clock[snapshot] - clock[who])
+        order = np.lexsort((time, gap, squared, self.rank[snapshot], who))
+        best = order[run_starts(who[order])]
+        winning_snapshot, winning_cell = np.full((2, len(clock)), _NONE)
+        winning_snapshot[who[best]], winning_cell[who[best]] = snapshot[best], cell[best]
+        return winning_snapshot, winning_cell, strayed
+
+    def _consulted(self, clock: np.ndarray, rules: Rules) -> list[np.ndarray]:
+        """Each object with each snapshot close enough in time. Without a radius, only the finest tier counts."""
+        who, snapshot = expand_ranges(
+            np.searchsorted(self.clock, clock - rules.tolerance_micros),
+            np.searchsorted(self.clock, clock + rules.tolerance_micros, side="right"),
+        )
+        if rules.radius is not None:
+            return [who, snapshot]
+        rank = self.rank[snapshot].astype(float)
+        finest = np.full(len(clock), np.inf)
+        np.minimum.at(finest, who, rank)
+        return select(rank == finest[who], who, snapshot)
 
 
 class _Objects:
@@ -102,39 +138,33 @@ class _Objects:
         moves = []
         while len(ready := np.flatnonzero((self.clock < before) & (self.step < self.steps) & ~self.paused)):
             moves.append(self._move(field, ready))
-        if moves:
-            who, snapshot, *state = (np.concatenate(values) for values in zip(*moves))
-            columns = {name: values.take(who) for name, values in self.identity.items()}
-            columns |= dict(zip(("step", "clock", "lat", "lon", "paused", "u", "v"), state))
-            yield pa.record_batch(columns | {"resolution": field.tier.take(pa.array(snapshot, mask=snapshot < 0))})
-
-    def _move(self, field: _Field, who: np.ndarray) -> list[np.ndarray]:
+        if not moves:
+            return
+        points = {name: np.concatenate([move[name] for move in moves]) for name in moves[0]}
+        who, snapshot = points.pop("who"), points.pop("snapshot")
+        identity = {name: values.take(who) for name, values in self.identity.items()}
+        resolution = field.tier.take(pa.array(snapshot, mask=snapshot == _NONE))
+        yield pa.record_batch(identity | points | {"resolution": resolution})
+
+    def _move(self, field: _Field, who: np.ndarray) -> dict[str, np.ndarray]:
+        """Take one step with the objects ``who``, or pause those that have strayed. Returns the points to report."""
         snapshot, cell, strayed = field.sample(self.clock[who], self.lat[who], self.lon[who], self.rules)
-        carried = (cell >= 0) & ~strayed
+        carried = (cell != _NONE) & ~strayed
         u, v = np.zeros((2, len(who)))
-        u[carried], v[carried] = map(decimal_values, select(cell[carried], field.cells.u, field.cells.v))
+        u[carried] = decimal_values(field.cells.u[cell[carried]])
+        v[carried] = decimal_values(field.cells.v[cell[carried]])
 
-        seconds = 3600 * self.rules.sign
+        # Longitude moves first, because its scale is that of the latitude before the step.
+        seconds = HOUR_SECONDS * self.rules.sign
         self.lon[who] += u * seconds / (METRES_PER_DEGREE * np.cos(np.radians(self.lat[who])))
         self.lat[who] += v * seconds / METRES_PER_DEGREE
         self.step[who] += ~strayed
         self.clock[who] += ~strayed * HOUR_MICROS
         self.paused[who] = strayed
 
-        reported = strayed | (self.step[who] == self.steps[who]) | (not self.rules.ends_only)
-        state = (values[who] for values in (self.step, self.clock, self.lat, self.lon, self.paused))
-        return select(reported, who, snapshot, *state, u, v)
-
-
-def _split_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in pairwise([0, *pc.run_end_encode(batch["group"]).run_ends.to_pylist()]):
-            yield batch.slice(start, end - start)
-
-
-def decimal_values(values: np.ndarray) -> np.ndarray:
-    """The shortest decimals that read back as these floats. Up to four decimals this needs no detour through text."""
-    decimals = values.astype(float).round(4)
-    longer = (decimals.astype(values.dtype) != values) | (np.abs(values) >= 100)
-    decimals[longer] = values[longer].astype(str).astype(float)
-    return decimals
+        state = {"step": self.step[who], "clock": self.clock[who], "lat": self.lat[who], "lon": self.lon[who]}
+        points = {"who": who, "snapshot": snapshot} | state | {"paused": strayed, "u": u, "v": v}
+        if not self.rules.ends_only:
+            return points
+        has_stopped = strayed | (self.step[who] == self.steps[who])
+        return {name: values[has_stopped] for name, values in points.items()}

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions import currents, times
+from tidewright.functions import times
 from tidewright.lookups import validation
-from tidewright.operators import boxes, snapshots
-from tidewright.operators.skew import spread
+from tidewright.operators import boxes, presentation
+from tidewright.operators.box_sampling import sample_inside
+from tidewright.operators.filters import on_requested_days
+from tidewright.operators.snapshots import snapshots_in_window
 from tidewright.operators.tile_index import TileIndex
 from tidewright.schemas import EDGES
+from tidewright.sizing import spread
 
 TOLERANCE_MINUTES = 30
 DEFAULT_TIER = "2km"
@@ -25,8 +28,8 @@ SAMPLE_SIZE = 200
 def answer_areas(checked: DataFrame, observations: DataFrame, catalog: Catalog, max_rows: int = MAX_ROWS) -> DataFrame:
     """Each request's first ``max_rows`` stored rows by time and position, as shown to callers."""
     index, matches = match_boxes(requested_boxes(checked), "request_id", observations, catalog)
-    rows = boxes.first_rows_inside(index, matches, "request_id", max_rows, currents.shown_reading())
-    return rows.select("request_id", "seq", *currents.READING_FIELDS)
+    rows = boxes.first_rows_inside(index, matches, "request_id", max_rows)
+    return presentation.with_shown_reading(rows).select("request_id", "seq", *presentation.READING_FIELDS)
 
 
 def summarise_areas(
@@ -34,12 +37,13 @@ def summarise_areas(
 ) -> DataFrame:
     """Per valid request, statistics over everything in its box, and whether its answer would be cut short."""
     requested = requested_boxes(checked)
-    totals = boxes.totals_inside(*match_boxes(requested, "request_id", observations, catalog), "request_id")
-    return requested.join(totals, "request_id", "left").selectExpr(
+    index, matches = match_boxes(requested, "request_id", observations, catalog)
+    totals = requested.join(boxes.totals_inside(index, matches, "request_id"), "request_id", "left")
+    return totals.fillna(0, ["matched_rows", "readings"]).selectExpr(
         "request_id",
-        "coalesce(matched_rows, 0) AS matched_rows",
-        f"coalesce(matched_rows, 0) > {max_rows} AS truncated",
-        "coalesce(readings, 0) AS readings",
+        "matched_rows",
+        f"matched_rows > {max_rows} AS truncated",
+        "readings",
         "sum_u / readings AS mean_u",
         "sum_v / readings AS mean_v",
         "sum_speed / readings AS mean_speed",
@@ -50,7 +54,7 @@ def summarise_areas(
 def sample_areas(checked: DataFrame, observations: DataFrame, catalog: Catalog, size: int = SAMPLE_SIZE) -> DataFrame:
     """An even, repeatable sample of each request's readings, for callers who want the whole box but fewer rows."""
     index, matches = match_boxes(requested_boxes(checked), "request_id", observations, catalog)
-    return boxes.sample_inside(index, matches, "request_id", size)
+    return sample_inside(index, matches, "request_id", size)
 
 
 def requested_boxes(checked: DataFrame, *carried: str) -> DataFrame:
@@ -66,5 +70,5 @@ def timed_boxes(rows: DataFrame, time: str, *carried: str) -> DataFrame:
 
 def match_boxes(timed: DataFrame, key: str, observations: DataFrame, catalog: Catalog) -> tuple[TileIndex, DataFrame]:
     """The index of the days that the boxes ask about, and one row per box and snapshot."""
-    index = TileIndex(snapshots.on_requested_days(observations, timed), catalog)
-    return index, snapshots.snapshots_in_window(spread(timed, key), index.snapshots)
+    index = TileIndex(on_requested_days(observations, timed), catalog)
+    return index, snapshots_in_window(spread(timed, key), index.snapshots)

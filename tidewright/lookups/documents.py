@@ -4,32 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tidewright.functions import currents, times
+from tidewright.functions import times
+from tidewright.functions.nested import collect_in_order, json_text
+from tidewright.operators.presentation import VELOCITY_FIELDS
+from tidewright.sources.outputs import Output
 
-READING_OBJECT = (
-    "struct<time: string, lat: double, lon: double, u_ms: double, v_ms: double, speed_ms: double,"
-    " direction_deg: double, resolution: string>"
-)
+READING_OBJECT = """
+    struct<
+        time: string, lat: double, lon: double, u_ms: double, v_ms: double, speed_ms: double, direction_deg: double,
+        resolution: string>"""
 POINT_DOCUMENT = f"request_id bigint, document {READING_OBJECT}"
 LIST_DOCUMENT = f"request_id bigint, document array<{READING_OBJECT}>"
 
 
-def point_documents(answers: DataFrame) -> DataFrame:
-    """One reading object per answered point request."""
-    return answers.where("status = 'ok'").select("request_id", _reading_object().alias("document"))
+def export_points(answers: DataFrame, output: Output, name: str) -> DataFrame:
+    """Write one reading object per answered point request, and describe the documents as read back."""
+    documents = answers.where("status = 'ok'").select("request_id", _reading_object().alias("document"))
+    return _describe(output.documents(name, documents, POINT_DOCUMENT), F.array("document"))
 
 
-def list_documents(answers: DataFrame) -> DataFrame:
-    """One array of reading objects, in ``seq`` order, per answered series or area request."""
-    return answers.groupBy("request_id").agg(collect_in_order(_reading_object(), "seq").alias("document"))
+def export_lists(answers: DataFrame, output: Output, name: str) -> DataFrame:
+    """Write one array of reading objects, in ``seq`` order, per answered series or area request, and describe them."""
+    documents = answers.groupBy("request_id").agg(collect_in_order(_reading_object(), "seq").alias("document"))
+    return _describe(output.documents(name, documents, LIST_DOCUMENT), F.col("document"))
 
 
-def describe_documents(documents: DataFrame) -> DataFrame:
+def _describe(documents: DataFrame, readings: Column) -> DataFrame:
     """Each document as JSON text, with its number of readings, its first and last time, and its top speed."""
-    is_list = isinstance(documents.schema["document"].dataType, ArrayType)
-    readings = F.col("document") if is_list else F.array("document")
     return documents.select(
         "request_id",
         F.size(readings).alias("readings"),
@@ -40,16 +42,6 @@ def describe_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def collect_in_order(value: Column, position: str) -> Column:
-    """An aggregate listing ``value`` by ``position``, for groups whose size is bounded."""
-    return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
-
-
-def json_text(value: Column | str) -> Column:
-    """``value`` as JSON with its nulls written out."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
-
-
 def _reading_object() -> Column:
     time = F.date_format("obs_time", times.ISO_OFFSET).alias("time")
-    return F.struct(time, "lat", "lon", *currents.VELOCITY_FIELDS, "resolution")
+    return F.struct(time, "lat", "lon", *VELOCITY_FIELDS, "resolution")

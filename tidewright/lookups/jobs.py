@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions.currents import READING_FIELDS
 from tidewright.lookups import areas, points, series, validation
 from tidewright.sources.outputs import Output
 from tidewright.sources.staging import stage
-from tidewright.sources.stored import StoredTable
 
 
 def run_point_lookup(requests: DataFrame, observations: DataFrame, catalog: Catalog, output: Output) -> DataFrame:
@@ -32,49 +29,6 @@ def run_area_lookup(requests: DataFrame, observations: DataFrame, catalog: Catal
     return _write_lists(checked, areas.answer_areas(checked, observations, catalog), output)
 
 
-class StoredPointAnswers:
-    """A table with the answer to every point request, kept in step with a growing archive.
-
-    It is partitioned by the month asked about, so new data rewrites only the months that it changes.
-    """
-
-    SCHEMA = """
-        request_id bigint, status string, obs_time timestamp, lat double, lon double, u_ms double, v_ms double,
-        speed_ms double, direction_deg double, resolution string, asked_month string"""
-
-    def __init__(self, path: str, requests: DataFrame, catalog: Catalog) -> None:
-        self.table = StoredTable(requests.sparkSession, path, self.SCHEMA, ["asked_month"])
-        self.catalog = catalog
-        month = F.coalesce(F.date_format("start_time", "yyyy-MM"), F.lit("invalid"))
-        self._checked = stage(validation.check_points(requests, catalog).withColumn("asked_month", month))
-
-    def build(self, observations: DataFrame) -> None:
-        self.table.replace(self._answer(self._checked, observations))
-
-    def refresh(self, observations: DataFrame, added: DataFrame) -> DataFrame:
-        """Answer again the requests near the ``added`` rows of ``observations``, and store the answers that differ.
-
-        Returns those as read back, each ``filled`` or ``replaced``, with the tier of the answer before.
-        """
-        fresh = stage(self._answer(stage(points.requests_near(self._checked, added)), observations))
-        answer = F.struct("status", *READING_FIELDS)
-        before = self.table.read_touched_by(fresh).select("request_id", answer.alias("before"))
-        changed = stage(fresh.join(before, "request_id", "left").where(~answer.eqNullSafe(F.col("before"))))
-
-        unchanged = self.table.read_touched_by(changed).join(changed, "request_id", "left_anti")
-        stored = self.table.replace(unchanged.unionByName(changed.drop("before")))
-        return stored.join(changed.select("request_id", "before"), "request_id").selectExpr(
-            "request_id",
-            "IF(before.status = 'ok', 'replaced', 'filled') AS outcome",
-            "before.resolution AS old_resolution",
-            *READING_FIELDS,
-        )
-
-    def _answer(self, checked: DataFrame, observations: DataFrame) -> DataFrame:
-        answers = points.answer_points(checked, observations, self.catalog)
-        return answers.join(checked.select("request_id", "asked_month"), "request_id")
-
-
 def _write_lists(checked: DataFrame, answers: DataFrame, output: Output) -> DataFrame:
     written = output.table("answers", answers, order=["request_id", "seq"])
     output.table("rejected", validation.without_answer(checked, written.where("seq = 1")))

@@ -7,57 +7,61 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import currents, geo, times
-from tidewright.functions.numbers import all_finite
+from tidewright.functions.numbers import all_finite, rounded
 from tidewright.lookups import areas
-from tidewright.operators import boxes, snapshots
-from tidewright.operators.readings import first_by
+from tidewright.operators import boxes, presentation
+from tidewright.operators.filters import on_days_of
+from tidewright.operators.grouping import first_by
 from tidewright.operators.tile_index import TileIndex
 from tidewright.schemas import EDGES
 from tidewright.session import concurrently
 
 SLIDER_HOURS = 24
 VIEW_MARGIN_DEGREES = 0.5
+VIEW_EDGE_DIGITS = 3
 TAP_RADIUS_DEGREES = 0.02
 
 _NEWEST = SLIDER_HOURS - 1
+_ARROW = ["obs_time", "lat", "lon"]
 
 
 def slider_hours(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per slider position and tier: the hour, its label, the rows in it, and whether the tier is the finest there."""
     hours = (
         catalog.frame(observations.sparkSession)
-        .select(F.expr(f"explode(sequence(0, {_NEWEST})) AS slider"), "resolution", "res_rank")
+        .select(F.expr(f"explode(sequence(0, {_NEWEST}))").alias("slider"), "resolution", "res_rank")
         .withColumn("hour_start", _slider_time(observations))
         .dropna(subset="hour_start")
     )
-    recent = snapshots.on_days_of(observations, hours, "hour_start")
-    counts = recent.groupBy("resolution", times.hour_start("obs_time").alias("hour_start")).agg(
-        F.count("*").alias("total_rows")
+    counts = (
+        on_days_of(observations, hours, "hour_start")
+        .groupBy("resolution", times.hour_start("obs_time").alias("hour_start"))
+        .agg(F.count("*").alias("total_rows"))
     )
-    finest = F.min(F.expr("IF(total_rows > 0, res_rank, NULL)")).over(Window.partitionBy("slider"))
-    return hours.join(counts, ["resolution", "hour_start"], "left").fillna(0, ["total_rows"]).select(
+    counted = hours.join(counts, ["resolution", "hour_start"], "left").fillna(0, ["total_rows"])
+    finest_rank = F.min(F.when(F.col("total_rows") > 0, F.col("res_rank"))).over(Window.partitionBy("slider"))
+    return counted.select(
         "slider",
         "resolution",
         "hour_start",
         F.date_format("hour_start", times.LABEL_SECONDS).alias("label"),
         "total_rows",
-        F.col("res_rank").eqNullSafe(finest).alias("is_finest"),
+        F.col("res_rank").eqNullSafe(finest_rank).alias("is_finest"),
     )
 
 
 def pad_boxes(views: DataFrame, margin: float = VIEW_MARGIN_DEGREES) -> DataFrame:
-    """Grow each box so that a small pan needs no new data, with edges rounded to 3 decimals."""
-    return views.withColumns({edge: F.round(moved, 3) for edge, moved in geo.grown_box(margin, margin).items()})
+    """Grow each box so that a small pan needs no new data, and round its edges."""
+    grown = geo.grown_box(margin, margin)
+    return views.withColumns({edge: F.round(moved, VIEW_EDGE_DIGITS) for edge, moved in grown.items()})
 
 
 def view_arrows(views: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The arrows of each valid view: the area answer for its padded box at the hour that its slider picks."""
     index, matches = _match_views(views, observations, catalog)
-    shown = _arrow_fields()
-    arrows = boxes.first_rows_inside(index, matches, "view_id", areas.MAX_ROWS, shown)
-    return arrows.select(
-        "view_id", "seq", "obs_time", "lat", "lon", *shown, currents.intensity("knots").alias("intensity")
-    )
+    arrows = _with_direction_and_knots(boxes.first_rows_inside(index, matches, "view_id", areas.MAX_ROWS))
+    intensity = currents.intensity("knots").alias("intensity")
+    return arrows.select("view_id", "seq", *_ARROW, "direction_deg", "knots", intensity)
 
 
 def tap_readings(
@@ -70,38 +74,27 @@ def tap_readings(
     """
     tapped = views.where(F.size("taps") > 0)
     index, matches = _match_views(tapped, observations, catalog)
-    taps = (
-        tapped.selectExpr("view_id", "posexplode(taps) AS (position, tap)")
-        .selectExpr("view_id", "position + 1 AS tap_no", "tap.lat AS tap_lat", "tap.lon AS tap_lon")
-        .where(all_finite("tap_lat", "tap_lon"))
-    )
-    visible_surroundings = taps.join(matches, "view_id").withColumns(
-        {
-            "south": F.greatest("south", F.col("tap_lat") - radius),
-            "north": F.least("north", F.col("tap_lat") + radius),
-            "west": F.greatest("west", F.col("tap_lon") - radius),
-            "east": F.least("east", F.col("tap_lon") + radius),
-        }
-    )
+    taps = _taps(tapped)
+    surroundings = taps.join(matches, "view_id").withColumns(_visible_part_around_tap(radius))
     around, cut_offs = concurrently(
         views.sparkSession,
-        lambda: boxes.readings_inside(index, visible_surroundings, *taps.columns),
+        lambda: boxes.readings_inside(index, surroundings, *taps.columns),
         lambda: boxes.cut_offs(index, matches, "view_id", areas.MAX_ROWS),
     )
-    place = F.struct("obs_time", "lat", "lon")
-    close = (
+
+    place = F.struct(*_ARROW)
+    candidates = (
         around.join(cut_offs.select("view_id", place.alias("last_shown")), "view_id", "left")
+        .where(F.isnull("last_shown") | (place <= F.col("last_shown")))
         .withColumn("distance", geo.planar_distance("tap_lat", "tap_lon", "lat", "lon"))
-        .where((F.col("distance") < radius) & (F.isnull("last_shown") | (place <= F.col("last_shown"))))
+        .where(F.col("distance") < radius)
     )
-    nearest = first_by(close, ["view_id", "tap_no"], ["distance", "obs_time", "lat", "lon", "u", "v"])
-    return nearest.withColumns(_arrow_fields()).select(
+    nearest = first_by(candidates, ["view_id", "tap_no"], ["distance", *_ARROW, "u", "v"])
+    return _with_direction_and_knots(nearest).select(
         "view_id",
         "tap_no",
-        "obs_time",
-        "lat",
-        "lon",
-        F.round("knots", 2).alias("knots"),
+        *_ARROW,
+        rounded("knots", currents.KNOT_DIGITS).alias("knots"),
         currents.compass_point("direction_deg").alias("compass"),
         currents.compass_arrow("direction_deg").alias("arrow"),
     )
@@ -113,12 +106,29 @@ def _match_views(views: DataFrame, observations: DataFrame, catalog: Catalog) ->
     return areas.match_boxes(areas.timed_boxes(padded, "view_time", "view_id"), "view_id", observations, catalog)
 
 
-def _arrow_fields() -> dict[str, Column]:
-    reading = currents.shown_reading()
-    return {"direction_deg": reading["direction_deg"], "knots": currents.knots(reading["speed_ms"])}
+def _taps(views: DataFrame) -> DataFrame:
+    return (
+        views.selectExpr("view_id", "posexplode(taps) AS (position, tap)")
+        .selectExpr("view_id", "position + 1 AS tap_no", "tap.lat AS tap_lat", "tap.lon AS tap_lon")
+        .where(all_finite("tap_lat", "tap_lon"))
+    )
+
+
+def _visible_part_around_tap(radius: float) -> dict[str, Column]:
+    return {
+        "south": F.greatest("south", F.col("tap_lat") - radius),
+        "north": F.least("north", F.col("tap_lat") + radius),
+        "west": F.greatest("west", F.col("tap_lon") - radius),
+        "east": F.least("east", F.col("tap_lon") + radius),
+    }
+
+
+def _with_direction_and_knots(rows: DataFrame) -> DataFrame:
+    shown = presentation.with_shown_velocity(presentation.with_decimals(rows, "u", "v"))
+    return shown.withColumn("knots", currents.knots("speed_ms"))
 
 
 def _slider_time(observations: DataFrame) -> Column:
     """The hour that ``slider`` stands for, counting back from the archive's latest; null if the archive is empty."""
-    (latest,) = observations.select(times.hour_number(F.max("obs_time"))).first()
-    return times.start_of_hour_number(F.lit(latest).cast("long") - _NEWEST + F.col("slider"))
+    (latest_hour,) = observations.select(times.hour_number(F.max("obs_time"))).first()
+    return times.start_of_hour_number(F.lit(latest_hour).cast("long") - _NEWEST + F.col("slider"))

@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions import currents, geo, times
-from tidewright.functions.numbers import decimal, exact
+from tidewright.functions import geo, times
+from tidewright.functions.numbers import exact
 from tidewright.lookups import validation
-from tidewright.operators import advection, snapshots
-from tidewright.operators.nearest import Tolerance, nearest_readings
-from tidewright.operators.readings import first_by
-from tidewright.operators.skew import spread
+from tidewright.operators import advection, presentation
+from tidewright.operators.nearest import NEAREST, Search, nearest_readings
+from tidewright.operators.snapshots import SnapshotList, finest_tier, snapshots_in_window
 from tidewright.schemas import OBSERVATION, SNAPSHOT
+from tidewright.sizing import spread
 
 TOLERANCE_MINUTES = 60
 COVERAGE_RADIUS_DEGREES = 0.05
+APPROXIMATE_EXCESS = 0.1
 INTERPOLATION_NEIGHBOURS = 4
 
+# Added to a squared distance, so that the weight stays finite for a request that sits exactly on a cell.
+WEIGHT_SOFTENING = 1e-12
+
 _REQUEST = ["request_id"]
-_REQUEST_AND_TIER = ["request_id", "resolution"]
+_FOUND = ["request_id", *OBSERVATION, "distance_deg"]
 
 
 def best_readings(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
@@ -29,44 +33,43 @@ def best_readings(checked: DataFrame, observations: DataFrame, catalog: Catalog)
     It comes from the request's tier or, without one, from the finest tier that has data at that time anywhere.
     Equal distances go to the reading closest in time.
     """
-    nearest = _nearest_in_finest_tier(_probes(checked), observations, catalog)
-    return nearest.select("request_id", *OBSERVATION, "distance_deg")
+    return _nearest_in_finest_tier(_probes(checked), observations, catalog)
 
 
-def answer_points(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per request: its ``status`` and, when that is ``ok``, its best reading as shown to callers."""
-    found = best_readings(checked, observations, catalog).withColumns(currents.shown_reading())
+def answer_points(checked: DataFrame, observations: DataFrame, catalog: Catalog, *carried: str) -> DataFrame:
+    """One row per request: its ``status``, its best reading as shown to callers, and its ``carried`` columns."""
+    found = presentation.with_shown_reading(best_readings(checked, observations, catalog))
     status = F.coalesce("reason", F.when(F.isnull("obs_time"), validation.NO_DATA).otherwise("ok"))
-    answers = checked.select("request_id", "reason").join(found, "request_id", "left")
-    return answers.select("request_id", status.alias("status"), *currents.READING_FIELDS)
+    return (
+        checked.select("request_id", "reason", *carried)
+        .join(found, "request_id", "left")
+        .select("request_id", status.alias("status"), *presentation.READING_FIELDS, *carried)
+    )
 
 
 def nearest_in_each_tier(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per request and tier with data at its time, that tier's nearest reading and how far away it is."""
-    listed, matches = _match(_probes(checked, any_tier=True), observations)
-    nearest = nearest_readings(listed, catalog, matches, _REQUEST_AND_TIER, ties=[_time_gap()])
-    distance_nm = geo.great_circle_nm("probe_lat", "probe_lon", "lat", "lon")
-    return nearest.select("request_id", *OBSERVATION, "distance_deg", distance_nm.alias("distance_nm"))
+    nearest = _nearest_per_tier(_probes(checked, any_tier=True), observations, catalog)
+    return nearest.select(*_FOUND, geo.great_circle_nm("probe_lat", "probe_lon", "lat", "lon").alias("distance_nm"))
 
 
 def best_readings_in_radius(
     checked: DataFrame, observations: DataFrame, catalog: Catalog, radius: float = COVERAGE_RADIUS_DEGREES
 ) -> DataFrame:
     """Like :func:`best_readings`, but a tier only counts if it has a reading strictly within ``radius`` degrees."""
-    listed, matches = _match(_probes(checked), observations)
-    per_tier = nearest_readings(listed, catalog, matches, _REQUEST_AND_TIER, radius=radius, ties=[_time_gap()])
-    return snapshots.finest_tier(per_tier, catalog, _REQUEST).select("request_id", *OBSERVATION, "distance_deg")
+    per_tier = _nearest_per_tier(_probes(checked), observations, catalog, Search(radius=radius))
+    return finest_tier(per_tier, catalog, _REQUEST).select(_FOUND)
 
 
-def nearby_readings(checked: DataFrame, observations: DataFrame, catalog: Catalog, excess: float = 0.1) -> DataFrame:
+def nearby_readings(
+    checked: DataFrame, observations: DataFrame, catalog: Catalog, excess: float = APPROXIMATE_EXCESS
+) -> DataFrame:
     """A cheaper :func:`best_readings` that may miss the very nearest reading.
 
     The one it returns is at most ``excess`` of the true distance, plus one grid step, farther away. That slack
     lets the search skip the tiles and cells that could improve on its answer only marginally.
     """
-    tolerance = Tolerance(excess, catalog.cell_size("lon_step"))
-    nearest = _nearest_in_finest_tier(_probes(checked), observations, catalog, tolerance)
-    return nearest.select("request_id", *OBSERVATION, "distance_deg")
+    return _nearest_in_finest_tier(_probes(checked), observations, catalog, Search(excess=excess, slack_cells=1))
 
 
 def sample_currents(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
@@ -75,20 +78,18 @@ def sample_currents(checked: DataFrame, observations: DataFrame, catalog: Catalo
     Without a reading the water counts as still and the request's own position stands in for the cell's.
     """
     probes = _probes(checked, advection.TOLERANCE_MINUTES, any_tier=True)
-    nearest = _nearest_in_finest_tier(probes, observations, catalog).select("request_id", *OBSERVATION)
-    sampled = probes.join(nearest, "request_id", "left").withColumns(
-        {
-            "u": F.coalesce(decimal("u"), F.lit(0.0)),
-            "v": F.coalesce(decimal("v"), F.lit(0.0)),
-            "data_lat": F.coalesce(decimal("lat"), "probe_lat"),
-            "data_lon": F.coalesce(decimal("lon"), "probe_lon"),
-        }
-    )
+    nearest = _nearest_in_finest_tier(probes, observations, catalog)
+    sampled = probes.join(presentation.with_decimals(nearest, "lat", "lon", "u", "v"), "request_id", "left")
     next_lat, next_lon = geo.displaced("probe_lat", "probe_lon", "u", "v")
-    return sampled.select(
-        "request_id", "resolution", "u", "v", "data_lat", "data_lon", next_lat.alias(
-            "next_lat"
-        ), next_lon.alias("next_lon")
+    return sampled.fillna(0.0, ["u", "v"]).select(
+        "request_id",
+        "resolution",
+        "u",
+        "v",
+        F.coalesce("lat", "probe_lat").alias("data_lat"),
+        F.coalesce("lon", "probe_lon").alias("data_lon"),
+        next_lat.alias("next_lat"),
+        next_lon.alias("next_lon"),
     )
 
 
@@ -97,65 +98,60 @@ def interpolate_points(
 ) -> DataFrame:
     """Per request, the inverse-square-distance mean of the nearest readings in the snapshot closest in time."""
     listed, matches = _match(_probes(checked), observations)
-    closest_first = Window.partitionBy("request_id").orderBy(_time_gap(), "obs_time")
-    finest = snapshots.finest_tier(matches, catalog, _REQUEST)
-    chosen = finest.withColumn("choice", F.row_number().over(closest_first)).where("choice = 1").drop("choice")
-
-    # The small constant keeps the weight finite for a request that sits exactly on a cell.
-    weight = 1 / (geo.squared_distance("probe_lat", "probe_lon", "lat", "lon") + 1e-12)
-
-    def estimate(component: str) -> Column:
-        value = exact(component)
-        mean = F.try_divide(F.sum(weight * value), F.sum(weight))
-        return F.least(F.greatest(mean, F.min(value)), F.max(value)).alias(component)
-
-    return nearest_readings(listed, catalog, chosen, _REQUEST, count=neighbours).groupBy("request_id", *SNAPSHOT).agg(
-        F.count("*").cast("int").alias("neighbours"), F.max(
-            "distance_deg"
-        ).alias("farthest_deg"), estimate("u"), estimate("v")
-    )
-
-
-def station_record(observations: DataFrame, lat: float, lon: float) -> DataFrame:
-    """Per tier and clock hour of the whole archive, the reading nearest to one fixed place. Needs no join."""
-    measured = observations.withColumns(
-        {
-            "hour_start": times.hour_start("obs_time"),
-            "squared": geo.squared_distance(F.lit(lat), F.lit(lon), "lat", "lon"),
-        }
+    best_first = Window.partitionBy("request_id").orderBy(catalog.tier_rank(), "resolution", _time_gap(), "obs_time")
+    chosen = matches.withColumn("choice", F.row_number().over(best_first)).where("choice = 1").drop("choice")
+    nearest = nearest_readings(chosen, _REQUEST, listed, catalog, Search(count=neighbours))
+    return nearest.groupBy("request_id", *SNAPSHOT).agg(
+        F.count("*").cast("int").alias("neighbours"),
+        F.max("distance_deg").alias("farthest_deg"),
+        _weighted_mean(exact("u")).alias("u"),
+        _weighted_mean(exact("v")).alias("v"),
     )
-    nearest = first_by(measured, ["resolution", "hour_start"], ["squared", "obs_time", "lat", "lon", "u", "v"])
-    return nearest.withColumn("distance_deg", F.sqrt("squared")).drop("squared")
 
 
 def requests_near(checked: DataFrame, rows: DataFrame) -> DataFrame:
     """The requests whose answer could involve one of ``rows``, judging by time and tier."""
-    affected = snapshots.snapshots_in_window(_probes(checked), rows.select(SNAPSHOT).distinct())
+    affected = snapshots_in_window(_probes(checked), rows.select(SNAPSHOT).distinct())
     return checked.join(affected, "request_id", "left_semi")
 
 
-def _probes(checked: DataFrame, minutes: int = TOLERANCE_MINUTES, any_tier: bool = False) -> DataFrame:
-    return validation.accepted(checked).selectExpr(
+def _probes(checked: DataFrame, minutes: int = TOLERANCE_MINUTES, *, any_tier: bool = False) -> DataFrame:
+    probes = validation.accepted(checked).selectExpr(
         "request_id",
         "lat AS probe_lat",
         "lon AS probe_lon",
         "start_time AS probe_time",
         "string(NULL) AS tier" if any_tier else "resolution AS tier",
-    ).withColumns(times.window_around("probe_time", minutes))
+    )
+    return probes.withColumns(times.window_around("probe_time", minutes))
 
 
-def _match(probes: DataFrame, observations: DataFrame) -> tuple[snapshots.SnapshotList, DataFrame]:
-    listed = snapshots.SnapshotList(observations, probes)
-    return listed, snapshots.snapshots_in_window(spread(probes, "request_id"), listed.table)
+def _match(probes: DataFrame, observations: DataFrame) -> tuple[SnapshotList, DataFrame]:
+    listed = SnapshotList(observations, probes)
+    return listed, snapshots_in_window(spread(probes, "request_id"), listed.table)
 
 
 def _nearest_in_finest_tier(
-    probes: DataFrame, observations: DataFrame, catalog: Catalog, tolerance: Tolerance | None = None
+    probes: DataFrame, observations: DataFrame, catalog: Catalog, search: Search = NEAREST
+) -> DataFrame:
+    listed, matches = _match(probes, observations)
+    finest = finest_tier(matches, catalog, _REQUEST)
+    return nearest_readings(finest, _REQUEST, listed, catalog, search, ties=[_time_gap()]).select(_FOUND)
+
+
+def _nearest_per_tier(
+    probes: DataFrame, observations: DataFrame, catalog: Catalog, search: Search = NEAREST
 ) -> DataFrame:
     listed, matches = _match(probes, observations)
-    finest = snapshots.finest_tier(matches, catalog, _REQUEST)
-    return nearest_readings(listed, catalog, finest, _REQUEST, ties=[_time_gap()], tolerance=tolerance)
+    return nearest_readings(matches, [*_REQUEST, "resolution"], listed, catalog, search, ties=[_time_gap()])
 
 
 def _time_gap() -> Column:
     return times.time_gap("obs_time", "probe_time")
+
+
+def _weighted_mean(value: Column) -> Column:
+    """An aggregate by inverse squared distance, held within the values' range against rounding error."""
+    weight = 1 / (geo.squared_distance("probe_lat", "probe_lon", "lat", "lon") + WEIGHT_SOFTENING)
+    mean = F.try_divide(F.sum(weight * value), F.sum(weight))
+    return F.least(F.greatest(mean, F.min(value)), F.max(value))

@@ -1,26 +1,33 @@
-"""Hourly series of the current at a place. ``checked`` is the output of ``validation.check_series``."""
+"""Hourly series of the current at a place. ``checked`` is the output of ``validation.check_series``.
+
+A valid range has at most 721 hours, which bounds every per-request window and set here.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions import currents, times
+from tidewright.functions import times
 from tidewright.lookups import validation
-from tidewright.operators import snapshots
+from tidewright.operators import presentation
+from tidewright.operators.grouping import earliest_time_of_peak
 from tidewright.operators.nearest import nearest_readings
-from tidewright.operators.skew import spread
+from tidewright.operators.snapshots import SnapshotList, finest_tier, snapshots_in_window
+from tidewright.sizing import spread
 
 MAX_INTERPOLATED_HOURS = 6
+INTERPOLATED_DIGITS = 8
 KM_PER_HOUR_AT_ONE_MS = 3.6
+DISPLACEMENT_DIGITS = 5
 
 
 def answer_series(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per request and clock hour of its range that has data, the nearest reading, numbered by ``seq``.
 
     A series never mixes tiers: it uses the request's own or the finest with any data in the range. The cell may
-    change from hour to hour. A valid range has at most 721 hours, which bounds the per-request windows here.
+    change from hour to hour.
     """
     probes = validation.accepted(checked).selectExpr(
         "request_id",
@@ -30,36 +37,34 @@ def answer_series(checked: DataFrame, observations: DataFrame, catalog: Catalog)
         "start_time AS window_start",
         "end_time AS window_end",
     )
-    listed = snapshots.SnapshotList(observations, probes)
-    matches = snapshots.snapshots_in_window(spread(probes, "request_id"), listed.table)
-    hours = snapshots.finest_tier(matches, catalog, ["request_id"]).withColumn(
-        "hour_start", times.hour_start("obs_time")
-    )
-    nearest = nearest_readings(listed, catalog, hours, ["request_id", "hour_start"]).withColumns(
-        currents.shown_reading()
-    )
-    seq = F.row_number().over(_in_time_order())
-    return nearest.select("request_id", "hour_start", seq.alias("seq"), *currents.READING_FIELDS)
+    listed = SnapshotList(observations, probes)
+    matches = snapshots_in_window(spread(probes, "request_id"), listed.table)
+    hours = finest_tier(matches, catalog, ["request_id"]).withColumn("hour_start", times.hour_start("obs_time"))
+    nearest = nearest_readings(hours, ["request_id", "hour_start"], listed, catalog)
+    numbered = nearest.withColumn("seq", F.row_number().over(_in_time_order()))
+    shown = presentation.with_shown_reading(numbered)
+    return shown.select("request_id", "hour_start", "seq", *presentation.READING_FIELDS)
 
 
 def summarise_series(checked: DataFrame, series: DataFrame) -> DataFrame:
     """Per answered request: how complete its series is, its mean and peak, and the water's net displacement."""
 
-    def displacement(component: str) -> Column:
-        return F.round(F.sum(component) * KM_PER_HOUR_AT_ONE_MS, 5)
+    def displacement_km(component: str) -> Column:
+        return F.round(F.sum(component) * KM_PER_HOUR_AT_ONE_MS, DISPLACEMENT_DIGITS)
 
-    totals = series.groupBy("request_id", "resolution").agg(
+    hours_asked = times.hour_number("end_time") - times.hour_number("start_time") + 1
+    asked = checked.select("request_id", hours_asked.cast("int").alias("hours_asked"))
+    per_request = series.join(asked, "request_id").groupBy("request_id", "resolution")
+    return per_request.agg(
         F.count("*").cast("int").alias("hours_found"),
+        F.max("hours_asked").alias("hours_asked"),
         F.size(F.collect_set(F.struct("lat", "lon"))).alias("cells_used"),
         F.avg("speed_ms").alias("mean_speed_ms"),
         F.max("speed_ms").alias("max_speed_ms"),
-        F.min(F.struct(-F.col("speed_ms"), "obs_time"))["obs_time"].alias("peak_time"),
-        displacement("u_ms").alias("east_km"),
-        displacement("v_ms").alias("north_km"),
+        earliest_time_of_peak("speed_ms").alias("peak_time"),
+        displacement_km("u_ms").alias("east_km"),
+        displacement_km("v_ms").alias("north_km"),
     )
-    hours_asked = (times.hour_number("end_time") - times.hour_number("start_time") + 1).cast("int")
-    asked = checked.select("request_id", hours_asked.alias("hours_asked"))
-    return totals.join(asked, "request_id").select(*totals.columns[:3], "hours_asked", *totals.columns[3:])
 
 
 def fill_series_gaps(series: DataFrame, max_gap_hours: int = MAX_INTERPOLATED_HOURS) -> DataFrame:
@@ -67,27 +72,27 @@ def fill_series_gaps(series: DataFrame, max_gap_hours: int = MAX_INTERPOLATED_HO
 
     Each observed hour generates the missing hours up to the next one, so no calendar join is needed.
     """
-    following = F.lead(F.struct("hour_start", "u_ms", "v_ms")).over(_in_time_order())
-    stride = F.coalesce(times.hours_between("hour_start", "following.hour_start").cast("int"), F.lit(1))
+    hours_to_following = times.hours_between("hour_start", "following.hour_start").cast("int")
     hours = (
-        series.withColumn("following", following)
-        .withColumn("stride", stride)
+        series.withColumn("following", F.lead(F.struct("hour_start", "u_ms", "v_ms")).over(_in_time_order()))
+        .withColumn("stride", F.coalesce(hours_to_following, F.lit(1)))
         .withColumn("offset", F.expr("explode(sequence(0, stride - 1))"))
     )
-    observed, bridged = F.col("offset") == 0, F.col("stride") - 1 <= max_gap_hours
+    is_observed = F.col("offset") == 0
+    is_short_gap = F.col("stride") - 1 <= max_gap_hours
 
     def value(name: str) -> Column:
-        line = F.expr(f"round({name} + (following.{name} - {name}) * offset / stride, 8)")
-        return F.when(observed, F.col(name)).when(bridged, line).alias(name)
+        on_line = F.expr(f"{name} + (following.{name} - {name}) * offset / stride")
+        return F.when(is_observed, F.col(name)).when(is_short_gap, F.round(on_line, INTERPOLATED_DIGITS))
 
     return hours.select(
         "request_id",
         times.add_hours("hour_start", F.col("offset")).alias("hour_start"),
-        value("u_ms"),
-        value("v_ms"),
-        F.when(observed, "observed").when(bridged, "interpolated").otherwise("missing").alias("origin"),
+        value("u_ms").alias("u_ms"),
+        value("v_ms").alias("v_ms"),
+        F.when(is_observed, "observed").when(is_short_gap, "interpolated").otherwise("missing").alias("origin"),
     )
 
 
-def _in_time_order():
+def _in_time_order() -> WindowSpec:
     return Window.partitionBy("request_id").orderBy("hour_start")

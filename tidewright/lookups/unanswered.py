@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.lookups import areas, points, validation
-from tidewright.operators import boxes, snapshots
-from tidewright.operators.skew import spread
+from tidewright.operators.boxes import occupied_boxes
+from tidewright.operators.filters import on_requested_days
+from tidewright.operators.snapshots import snapshots_in_window
 from tidewright.operators.tile_index import TileIndex
+from tidewright.sizing import spread
 from tidewright.sources.staging import stage
 
 _KEY = ["kind", "request_id"]
@@ -28,30 +30,40 @@ def explain_unanswered(
     ``no_data_at_time``: no tier has anything in its window. ``tier_missing``: its own tier has nothing.
     ``empty_box``: the tier has data, but not inside the requested area.
     """
-    window = ["request_id", "resolution AS tier", "window_start", "window_end"]
-    around = times.window_around("start_time", points.TOLERANCE_MINUTES)
-    whole_range = {"window_start": F.col("start_time"), "window_end": F.col("end_time")}
-    kinds = {
-        "point": validation.accepted(checked_points).withColumns(around).selectExpr(*window),
-        "series": validation.accepted(checked_series).withColumns(whole_range).selectExpr(*window),
-        "area": areas.requested_boxes(checked_areas),
-    }
-    requests = stage(spread(validation.by_kind(kinds), *_KEY))
-    index = TileIndex(snapshots.on_requested_days(observations, requests), catalog)
-
-    of_any_tier = requests.withColumns({"own_tier": F.col("tier"), "tier": F.lit(None).cast("string")})
-    with_data = snapshots.snapshots_in_window(of_any_tier, index.snapshots).groupBy(_KEY).agg(
-        F.expr("bool_or(own_tier IS NULL OR own_tier = resolution) AS has_tier")
-    )
-    area_matches = snapshots.snapshots_in_window(requests.where("kind = 'area'"), index.snapshots)
-    occupied = boxes.occupied_boxes(index, area_matches, "request_id").selectExpr(
-        "'area' AS kind", "*", "true AS occupied"
-    )
+    requests = stage(spread(_windows(checked_points, checked_series, checked_areas), *_KEY))
+    index = TileIndex(on_requested_days(observations, requests), catalog)
 
+    area_matches = snapshots_in_window(requests.where("kind = 'area'"), index.snapshots)
+    occupied = occupied_boxes(index, area_matches, "request_id").selectExpr("'area' AS kind", "*", "true AS occupied")
     cause = (
         F.when(F.isnull("has_tier"), "no_data_at_time")
         .when(~F.col("has_tier"), "tier_missing")
         .when(F.expr("kind = 'area' AND occupied IS NULL"), "empty_box")
     )
-    explained = requests.join(with_data, _KEY, "left").join(occupied, _KEY, "left")
-    return explained.select(*_KEY, cause.alias("cause")).where("cause IS NOT NULL")
+    return (
+        requests.join(_requests_with_data(requests, index.snapshots), _KEY, "left")
+        .join(occupied, _KEY, "left")
+        .select(*_KEY, cause.alias("cause"))
+        .where("cause IS NOT NULL")
+    )
+
+
+def _windows(checked_points: DataFrame, checked_series: DataFrame, checked_areas: DataFrame) -> DataFrame:
+    """The valid requests of all three kinds, each with its tier and time window."""
+    window = ["request_id", "resolution AS tier", "window_start", "window_end"]
+    around = times.window_around("start_time", points.TOLERANCE_MINUTES)
+    whole_range = {"window_start": F.col("start_time"), "window_end": F.col("end_time")}
+    return validation.by_kind(
+        {
+            "point": validation.accepted(checked_points).withColumns(around).selectExpr(*window),
+            "series": validation.accepted(checked_series).withColumns(whole_range).selectExpr(*window),
+            "area": areas.requested_boxes(checked_areas),
+        }
+    )
+
+
+def _requests_with_data(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The requests with a snapshot of any tier in their window, and ``has_tier`` if one is of their own."""
+    of_any_tier = requests.withColumns({"own_tier": F.col("tier"), "tier": F.lit(None).cast("string")})
+    has_tier = F.expr("bool_or(own_tier IS NULL OR own_tier = resolution)")
+    return snapshots_in_window(of_any_tier, snapshots).groupBy(_KEY).agg(has_tier.alias("has_tier"))

@@ -27,43 +27,44 @@ NO_DATA = "no_data"
 
 def check_points(requests: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """Check point requests. Their resolution is only checked when a catalog is given."""
-    faults = {"bad_coordinates": ~all_finite("lat", "lon"), "bad_time": F.isnull("start_time")}
-    return _judge(_at_one_time(requests), faults | _tier_fault(catalog))
+    return _check_at_one_time(requests, ["lat", "lon"], catalog)
 
 
 def check_areas(requests: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """Check area requests. Their resolution is only checked when a catalog is given."""
-    faults = {"bad_coordinates": ~all_finite(*EDGES), "bad_time": F.isnull("start_time")}
-    return _judge(_at_one_time(requests), faults | _tier_fault(catalog))
+    return _check_at_one_time(requests, EDGES, catalog)
 
 
 def check_series(requests: DataFrame) -> DataFrame:
     """Check series requests. An unknown resolution is no fault here; it finds no data."""
-    timed = requests.withColumns(
-        {"start_time": times.parse_request_time("start_text"), "end_time": times.parse_request_time("end_text")}
-    )
+    parsed = {"start_time": times.parse_request_time("start_text"), "end_time": times.parse_request_time("end_text")}
     faults = {
         "bad_coordinates": ~all_finite("lat", "lon"),
         "bad_time": F.isnull("start_time") | F.isnull("end_time"),
         "range_too_long": F.col("end_time") > times.add_hours("start_time", MAX_SERIES_HOURS),
     }
-    return _judge(timed, faults)
+    return _judge(requests.withColumns(parsed), faults)
 
 
 def check_drifts(requests: DataFrame) -> DataFrame:
     """Check drift requests, filling in the default ``horizon_hours``."""
     horizon = F.col("horizon_hours")
-    allowed = horizon.between(1, MAX_DRIFT_HOURS)
+    is_allowed = horizon.between(1, MAX_DRIFT_HOURS)
     timed = (
         requests.fillna(DEFAULT_DRIFT_HOURS, ["horizon_hours"])
         .withColumn("start_time", times.parse_request_time("time_text"))
-        .withColumn("end_time", times.add_hours("start_time", F.when(allowed, horizon)))
+        .withColumn("end_time", times.add_hours("start_time", F.when(is_allowed, horizon)))
     )
-    faults = {"bad_coordinates": ~all_finite("lat", "lon"), "bad_horizon": ~allowed, "bad_time": F.isnull("start_time")}
+    faults = {
+        "bad_coordinates": ~all_finite("lat", "lon"),
+        "bad_horizon": ~is_allowed,
+        "bad_time": F.isnull("start_time"),
+    }
     return _judge(timed, faults)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The valid requests."""
     return checked.where("reason IS NULL").drop("reason")
 
 
@@ -84,16 +85,15 @@ def by_kind(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), labelled)
 
 
-def _at_one_time(requests: DataFrame) -> DataFrame:
+def _check_at_one_time(requests: DataFrame, coordinates: list[str], catalog: Catalog | None) -> DataFrame:
+    faults = {"bad_coordinates": ~all_finite(*coordinates), "bad_time": F.isnull("start_time")}
+    if catalog is not None:
+        faults["unknown_resolution"] = ~F.col("resolution").isin(catalog.tiers)
     timed = requests.withColumn("start_time", times.parse_request_time("time_text"))
-    return timed.withColumn("end_time", F.col("start_time"))
-
-
-def _tier_fault(catalog: Catalog | None) -> dict[str, Column]:
-    return {} if catalog is None else {"unknown_resolution": ~F.col("resolution").isin(catalog.tiers)}
+    return _judge(timed.withColumn("end_time", F.col("start_time")), faults)
 
 
 def _judge(requests: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """The reason is the first fault that applies."""
-    judged = requests.withColumn("reason", F.coalesce(*[F.when(fault, reason) for reason, fault in faults.items()]))
-    return judged.withColumns({time: F.when(F.isnull("reason"), F.col(time)) for time in ("start_time", "end_time")})
+    first_fault = F.coalesce(*[F.when(applies, reason) for reason, applies in faults.items()])
+    times_if_valid = {time: F.when(F.isnull("reason"), F.col(time)) for time in ("start_time", "end_time")}
+    return requests.withColumn("reason", first_fault).withColumns(times_if_valid)

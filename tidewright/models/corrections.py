@@ -11,15 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewright.analytics.timeseries import hours_away, on_timeline
+from tidewright.analytics.timeseries import with_other_hours
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.functions.numbers import exact
 from tidewright.models.tides import tidal_terms
-from tidewright.operators.readings import first_by
+from tidewright.operators.grouping import first_by
 from tidewright.operators.regression import fit_velocity, predict
-from tidewright.operators.stencil import POSITION
-from tidewright.schemas import CELL, OBSERVATION
+from tidewright.schemas import CELL, GRID_POSITION, OBSERVATION
 from tidewright.sources.staging import stage
 
 PARENT_TIER = "6km"
@@ -34,12 +33,13 @@ class CellCorrection:
     SCHEMA = "resolution string, lat float, lon float, u_weights array<double>, v_weights array<double>"
 
     def __init__(self, weights: DataFrame, guess: str) -> None:
-        self.weights, self.guess = weights.select(*CELL, "u_weights", "v_weights"), guess
+        self.weights = weights.select(*CELL, "u_weights", "v_weights")
+        self.guess = guess
 
     @classmethod
     def fit(cls, examples: DataFrame, guess: str) -> CellCorrection:
-        misses = [exact(name) - exact(f"{guess}_{name}") for name in "uv"]
-        return cls(fit_velocity(examples, CELL, _features(guess), *misses, ridge=RIDGE), guess)
+        miss_u, miss_v = exact("u") - exact(f"{guess}_u"), exact("v") - exact(f"{guess}_v")
+        return cls(fit_velocity(examples, CELL, _features(guess), miss_u, miss_v, RIDGE), guess)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, guess: str) -> CellCorrection:
@@ -51,30 +51,28 @@ class CellCorrection:
     def apply(self, rows: DataFrame, result: str) -> DataFrame:
         """Add ``<result>_u`` and ``<result>_v``. A cell that the model has never seen keeps its first guess."""
         features = _features(self.guess)
-        estimates = [
-            (exact(f"{self.guess}_{name}") + predict(f"{name}_weights", features)).alias(f"{result}_{name}")
-            for name in "uv"
-        ]
-        return rows.join(self.weights, CELL, "left").select(*rows.columns, *estimates)
+        return rows.join(self.weights, CELL, "left").select(
+            *rows.columns,
+            (exact(f"{self.guess}_u") + predict("u_weights", features)).alias(f"{result}_u"),
+            (exact(f"{self.guess}_v") + predict("v_weights", features)).alias(f"{result}_v"),
+        )
 
 
 def with_previous_hour(readings: DataFrame) -> DataFrame:
     """The readings whose cell has one exactly an hour earlier, with that one as ``last_u`` and ``last_v``."""
-    paired = on_timeline(readings).withColumn("last", hours_away(F.struct("u", "v"), -1))
-    return paired.where("last IS NOT NULL").selectExpr(*OBSERVATION, "last.u AS last_u", "last.v AS last_v")
+    paired = with_other_hours(readings, last=-1).where("last IS NOT NULL")
+    return paired.selectExpr(*OBSERVATION, "last.u AS last_u", "last.v AS last_v")
 
 
 def with_parent(readings: DataFrame, catalog: Catalog, parent_tier: str = PARENT_TIER) -> DataFrame:
     """Finer readings with the simultaneous ``parent_tier`` reading around them as ``coarse_u`` and ``coarse_v``."""
-    finer = catalog.tiers[: catalog.tiers.index(parent_tier)] if parent_tier in catalog.tiers else []
+    finer_tiers = catalog.tiers[: catalog.tiers.index(parent_tier)] if parent_tier in catalog.tiers else []
     gridded = readings.withColumn("parent_tier", F.lit(parent_tier)).withColumns(catalog.grid_position("parent_tier"))
-    place = ["obs_time", *POSITION]
-    parents = first_by(
-        gridded.where("resolution = parent_tier"), place, [F.col("u").alias("coarse_u"), F.col("v").alias("coarse_v")]
-    )
+    parent_cell = ["obs_time", *GRID_POSITION]
+    parents = first_by(gridded.where("resolution = parent_tier"), parent_cell, ["u", "v"])
     return (
-        gridded.where(F.col("resolution").isin(finer))
-        .join(parents, place)
+        gridded.where(F.col("resolution").isin(finer_tiers))
+        .join(parents.withColumnsRenamed({"u": "coarse_u", "v": "coarse_v"}), parent_cell)
         .select(*OBSERVATION, "coarse_u", "coarse_v")
     )
 
@@ -90,9 +88,10 @@ def downscale(readings: DataFrame, catalog: Catalog, split: datetime, model_path
 
 
 def _train_then_apply(examples: DataFrame, guess: str, result: str, split: datetime, model_path: str) -> DataFrame:
-    examples, is_past = stage(examples), F.col("obs_time") < times.instant(split)
-    CellCorrection.fit(examples.where(is_past), guess).save(model_path)
-    return CellCorrection.load(examples.sparkSession, model_path, guess).apply(examples.where(~is_past), result)
+    staged = stage(examples)
+    is_past = F.col("obs_time") < times.instant(split)
+    CellCorrection.fit(staged.where(is_past), guess).save(model_path)
+    return CellCorrection.load(staged.sparkSession, model_path, guess).apply(staged.where(~is_past), result)
 
 
 def _features(guess: str) -> list[Column]:

@@ -16,95 +16,103 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.kernels.projection import gram_products, loadings
-from tidewright.schemas import CELL, SNAPSHOT
+from tidewright.schemas import CELL
+from tidewright.sizing import broadcast_if_small, collect_if_small
 from tidewright.sources.staging import stage
 
 MODES = 3
 SPARE_VECTORS = 21
 TOLERANCE = 1e-3
+
+# Over twenty years of five hourly tiers.
 MAX_SNAPSHOTS = 1_000_000
 
 # A mode with less than this share of the leading mode's variance is rounding noise.
 NEGLIGIBLE_SHARE = 1e-12
 
+_PRODUCT_ENTRIES = "resolution string, entry bigint, value double"
+_LOADINGS = "resolution string, mode_no int, lat float, lon float, variance double, loading_u double, loading_v double"
+
 
 def leading_modes(readings: DataFrame, modes: int = MODES) -> DataFrame:
     """Per tier, mode and cell present in at least half the snapshots: the loadings and the mode's share of variance."""
-    readings = stage(readings)
-    snapshot_times = _snapshot_times(readings)
-    records = stage(_cell_records(readings))
-    context = readings.sparkSession.sparkContext
+    snapshots = stage(readings.select("resolution", F.unix_micros("obs_time").alias("time")).distinct())
+    searches = {tier: _KrylovSearch(times, modes) for tier, times in _times_per_tier(snapshots).items()}
+    per_tier = snapshots.groupBy("resolution").agg(F.count("*").alias("snapshots"))
+    records = stage(_cell_records(readings, broadcast_if_small(per_tier, len(searches))))
 
-    searches = {tier: _KrylovSearch(len(times), modes) for tier, times in snapshot_times.items()}
     while unsettled := {tier: search for tier, search in searches.items() if not search.converged}:
-        bases = context.broadcast(
-            {tier: (snapshot_times[tier], search.next_block) for tier, search in unsettled.items()}
-        )
-        partial_sums = records.mapInArrow(
-            partial(gram_products, bases=bases), "resolution string, entry bigint, value double"
-        )
-        products = partial_sums.groupBy("resolution", "entry").agg(F.sum("value").alias("value")).toArrow()
-        bases.unpersist()
-        for tier, search in unsettled.items():
-            own = products.filter(pc.field("resolution") == tier)
-            product = np.zeros(search.next_block.shape)
-            product.flat[own["entry"].to_numpy()] = own["value"].to_numpy()
-            search.absorb(product)
-
-    found = context.broadcast(
-        {tier: (snapshot_times[tier], search.vectors, search.variances) for tier, search in searches.items()}
-    )
-    patterns = records.mapInArrow(
-        partial(loadings, modes=found),
-        "resolution string, mode_no int, lat float, lon float, variance double, loading_u double, loading_v double",
-    )
+        for tier, product in _multiply(records, unsettled).items():
+            searches[tier].absorb(product)
+
+    eigenpairs = {tier: (search.times, search.vectors, search.variances) for tier, search in searches.items()}
+    shared_eigenpairs = readings.sparkSession.sparkContext.broadcast(eigenpairs)
     totals = records.groupBy("resolution").agg(F.sum("sum_of_squares").alias("total"))
-    return patterns.join(F.broadcast(totals), "resolution").selectExpr(
-        "resolution", "mode_no", "lat", "lon", "variance / total AS variance_share", "loading_u", "loading_v"
+    return (
+        records.mapInArrow(partial(loadings, modes=shared_eigenpairs), _LOADINGS)
+        .join(broadcast_if_small(totals, len(searches)), "resolution")
+        .withColumn("variance_share", F.col("variance") / F.col("total"))
+        .select("resolution", "mode_no", "lat", "lon", "variance_share", "loading_u", "loading_v")
     )
 
 
 class _KrylovSearch:
-    """The leading eigenpairs of a symmetric matrix that is known only through its products with blocks of vectors."""
+    """The leading eigenpairs of ``X X'`` over one tier's ``times``, from its products with blocks of vectors."""
 
-    def __init__(self, size: int, modes: int) -> None:
-        self.modes, self.converged = modes, False
-        self._basis = self._products = self.vectors = np.zeros((size, 0))
+    def __init__(self, times: np.ndarray, modes: int) -> None:
+        self.times = times
+        self.modes = modes
+        self.converged = False
         self.variances = np.zeros(0)
-        self.next_block = np.linalg.qr(np.random.default_rng(0).standard_normal((size, modes + SPARE_VECTORS))).Q
+        self.vectors = self._basis = self._products = np.zeros((len(times), 0))
+        random_start = np.random.default_rng(0).standard_normal((len(times), modes + SPARE_VECTORS))
+        self.next_block = np.linalg.qr(random_start).Q
 
     def absorb(self, product: np.ndarray) -> None:
         """Take the product with ``next_block``, update the estimates, and choose the block after it."""
-        self._basis, self._products = np.hstack([self._basis, self.next_block]), np.hstack([self._products, product])
+        self._basis = np.hstack([self._basis, self.next_block])
+        self._products = np.hstack([self._products, product])
         values, mixes = np.linalg.eigh(self._basis.T @ self._products)
         leading = np.flatnonzero(values > NEGLIGIBLE_SHARE * abs(values[-1]))[::-1][: self.modes]
-        self.variances, self.vectors = values[leading], self._basis @ mixes[:, leading]
+        self.variances = values[leading]
+        self.vectors = self._basis @ mixes[:, leading]
 
         errors = np.linalg.norm(self._products @ mixes[:, leading] - self.vectors * self.variances, axis=0)
         self.next_block = np.linalg.qr(np.hstack([self._basis, product])).Q[:, self._basis.shape[1] :]
         self.converged = bool((errors <= TOLERANCE * self.variances).all()) or self.next_block.size == 0
 
 
-def _snapshot_times(readings: DataFrame) -> dict[str, np.ndarray]:
-    listed = (
-        readings.select("resolution", F.unix_micros("obs_time").alias("time"))
-        .distinct()
-        .limit(MAX_SNAPSHOTS + 1)
+def _multiply(records: DataFrame, searches: dict[str, _KrylovSearch]) -> dict[str, np.ndarray]:
+    """Per tier, ``X X'`` times its search's next block, summed over the partitions of ``records``."""
+    blocks = {tier: (search.times, search.next_block) for tier, search in searches.items()}
+    shared_blocks = records.sparkSession.sparkContext.broadcast(blocks)
+    entries = (
+        records.mapInArrow(partial(gram_products, bases=shared_blocks), _PRODUCT_ENTRIES)
+        .groupBy("resolution", "entry")
+        .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    if listed.num_rows > MAX_SNAPSHOTS:
+    shared_blocks.unpersist()
+
+    products = {tier: np.zeros(search.next_block.shape) for tier, search in searches.items()}
+    for tier, product in products.items():
+        own = entries.filter(pc.field("resolution") == tier)
+        product.flat[own["entry"].to_numpy()] = own["value"].to_numpy()
+    return products
+
+
+def _times_per_tier(snapshots: DataFrame) -> dict[str, np.ndarray]:
+    listed = collect_if_small(snapshots, MAX_SNAPSHOTS)
+    if listed is None:
         raise ValueError(f"modes are computed over at most {MAX_SNAPSHOTS} snapshots at once; pass one tier or period")
-    return {
-        tier: np.sort(listed.filter(pc.field("resolution") == tier)["time"].to_numpy())
-        for tier in listed["resolution"].unique().to_pylist()
-    }
+    tiers = {row.resolution for row in listed}
+    return {tier: np.sort([row.time for row in listed if row.resolution == tier]) for tier in tiers}
 
 
-def _cell_records(readings: DataFrame) -> DataFrame:
+def _cell_records(readings: DataFrame, snapshots_per_tier: DataFrame) -> DataFrame:
     """One row per kept cell with its whole ``record``, whose length the number of snapshots bounds."""
     cells = readings.groupBy(CELL).agg(
         F.collect_list(F.struct(F.unix_micros("obs_time").alias("time"), "u", "v")).alias("record"),
-        F.expr("count(*) * (var_pop(u) + var_pop(v)) AS sum_of_squares"),
+        F.expr("count(*) * (var_pop(u) + var_pop(v))").alias("sum_of_squares"),
     )
-    tiers = readings.select(SNAPSHOT).distinct().groupBy("resolution").agg(F.count("*").alias("snapshots"))
-    return cells.join(F.broadcast(tiers), "resolution").where("2 * size(record) >= snapshots").drop("snapshots")
+    return cells.join(snapshots_per_tier, "resolution").where("2 * size(record) >= snapshots").drop("snapshots")

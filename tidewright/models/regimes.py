@@ -17,7 +17,9 @@ MIN_READINGS = 100
 def assign_regimes(readings: DataFrame, regimes: int = REGIMES, min_readings: int = MIN_READINGS) -> DataFrame:
     """Each well-observed cell's mean flow and variability, and its k-means ``regime`` among the cells of all tiers."""
     cells = readings.groupBy(CELL).agg(
-        *count_and_means(), F.stddev_pop("u").alias("std_u"), F.stddev_pop("v").alias("std_v")
+        *count_and_means(),
+        F.stddev_pop("u").alias("std_u"),
+        F.stddev_pop("v").alias("std_v"),
     )
     described = stage(cells.where(F.col("readings") >= min_readings).drop("readings"))
     return assign_clusters(described, ["mean_u", "mean_v", "std_u", "std_v"], regimes, "regime")

@@ -1 +1 @@
-"""Distributed building blocks: deduplication, the tile index, nearest and box joins, advection, components."""
+"""Distributed building blocks: deduplication, salted joins, the tile index, nearest and box joins, advection."""

@@ -1,41 +1,56 @@
 """Tracing a table of objects through the archived currents, hour by hour.
 
 Each step depends on the one before, and a join per step would shuffle the archive up to 120 times. Instead,
-objects are grouped by start time and sea region, Spark sends each group just the tiles that it can need, sorted
-by time, and one task takes all of the group's steps as those tiles stream past.
+objects are grouped by start time and sea region, Spark sends each group just the cells that it can need, sorted
+by time, and one task takes all of the group's steps as those cells stream past.
 
 Results are exact. For each snapshot a group has a *zone*, the box in which its objects are expected by then, and
 it receives every tile that can hold the nearest reading to any point of that zone. An object that outruns its
-zone is paused, and the next pass regroups it from where it stands.
+zone is paused, and the next pass regroups it from where it stands. Where the snapshots have been counted and found
+small they are sent whole, and there are no regions, zones or pauses.
+
+An object's ``clock`` is its time in microseconds, negated when tracing backward, so that it always rises.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
+from tidewright.functions.numbers import exact
 from tidewright.kernels.stepping import Rules, step_partition
 from tidewright.operators import snapshots, tile_search
-from tidewright.operators.skew import Demand, spread
-from tidewright.operators.tile_index import REGION_TILES, TILE, TileIndex, pack_tiles, tile_position
+from tidewright.operators.salting import SaltedSide
+from tidewright.operators.tile_index import TILE, TileIndex, region_of, tile_position
 from tidewright.schemas import EDGES, SNAPSHOT
-from tidewright.sources.staging import stage
+from tidewright.sizing import spread
+from tidewright.sources.staging import stage, stage_and_measure
+
+logger = logging.getLogger(__name__)
 
 TOLERANCE_MINUTES = 35
 
-# These shape the work, never the result. Zones grow at about one knot, up to a fifth of a region.
+# These shape the work, never the result.
 OBJECTS_PER_GROUP = 20_000
+MAX_MEAN_WHOLE_ROWS = 100_000
+TASK_WAVES = 4
+
+# Zones allow for one very fast hour and then grow at about one knot, up to about a fifth of a region.
+ZONE_MIN_DEGREES = 0.1
 ZONE_DEGREES_PER_HOUR = 0.02
 ZONE_MAX_DEGREES = 0.5
 ZONE_SIDE_PIECES = 8
-TASK_WAVES = 4
 
 _STATE = ["seed", "tier", "steps", "step", "clock", "lat", "lon"]
-_CELL_FIELDS = ["lat", "lon", "u", "v"]
+_OUTCOME = "paused boolean, u double, v double, resolution string"
+_ZONE = ["group", *SNAPSHOT]
 
 
 def advect(
@@ -47,7 +62,7 @@ def advect(
     radius: float | None = None,
     ends_only: bool = False,
 ) -> DataFrame:
-    """Trace ``seeds`` for their number of hourly ``steps`` from ``lat``, ``lon`` and ``start_time``.
+    """Trace ``seeds`` for their number of hourly ``steps``, at least 1, from ``lat``, ``lon`` and ``start_time``.
 
     ``seed`` identifies an object and may be of any type. A non-null ``tier`` confines it to that tier. Each step
     moves it with the nearest reading within 35 minutes in the finest tier that has one: anywhere or, with a
@@ -59,101 +74,143 @@ def advect(
     reading. With ``ends_only`` each object has only its last step.
     """
     rules = Rules(-1 if backward else 1, TOLERANCE_MINUTES * times.MINUTE_MICROS, radius, ends_only)
-    start = {"step": F.lit(0), "clock": F.unix_micros("start_time") * rules.sign}
-    typed = {
+    passes = [_stage_pass(_at_start(seeds, rules))]
+    listed = snapshots.SnapshotList(observations, _lifetimes(passes[0].points, rules))
+    tracer = _Tracer(listed, catalog, rules)
+    while passes[-1].paused_objects:
+        logger.info("drift pass %d moves %d objects", len(passes), passes[-1].paused_objects)
+        passes.append(_stage_pass(tracer.resume(passes[-1])))
+
+    starts = passes[0].points.where(F.lit(not ends_only))
+    points = reduce(DataFrame.unionByName, [done.points.where("NOT paused") for done in passes[1:]], starts)
+    step_time = _time_after(F.lit(0), rules).alias("step_time")
+    return points.select("seed", "steps", "step", step_time, "lat", "lon", "u", "v", "resolution")
+
+
+class _Pass(NamedTuple):
+    """The staged points of one pass. Those marked ``paused`` are not steps but the objects still to be moved."""
+
+    points: DataFrame
+    paused_objects: int
+    most_steps_left: int
+
+
+def _stage_pass(points: DataFrame) -> _Pass:
+    staged, left = stage_and_measure(
+        points,
+        objects=F.count_if("paused"),
+        steps=F.expr("max(IF(paused, steps - step, 0))"),
+    )
+    return _Pass(staged, left["objects"], left["steps"])
+
+
+def _at_start(seeds: DataFrame, rules: Rules) -> DataFrame:
+    state = {
         "tier": F.col("tier").cast("string"),
-        "lat": F.col("lat").cast("double"),
-        "lon": F.col("lon").cast("double"),
+        "step": F.lit(0),
+        "clock": F.unix_micros("start_time") * rules.sign,
+        "lat": exact("lat"),
+        "lon": exact("lon"),
     }
-    waiting = stage(seeds.withColumns(start | typed).select(_STATE))
+    not_yet_moved = ["true AS paused", "double(NULL) AS u", "double(NULL) AS v", "string(NULL) AS resolution"]
+    return seeds.withColumns(state).selectExpr(*_STATE, *not_yet_moved)
 
-    ends = [_time(F.col("clock"), rules), _time(F.col("clock") + F.col("steps") * times.HOUR_MICROS, rules)]
-    lifetimes = waiting.select(
+
+def _lifetimes(objects: DataFrame, rules: Rules) -> DataFrame:
+    ends = [_time_after(F.lit(0), rules), _time_after(F.col("steps"), rules)]
+    return objects.select(
         times.add_minutes(F.least(*ends), -TOLERANCE_MINUTES).alias("window_start"),
         times.add_minutes(F.greatest(*ends), TOLERANCE_MINUTES).alias("window_end"),
     )
-    tracer = _Tracer(snapshots.SnapshotList(observations, lifetimes), catalog, rules)
 
-    starts = waiting.selectExpr("*", "double(NULL) AS u", "double(NULL) AS v", "string(NULL) AS resolution")
-    traced = [starts.where("steps = 0") if ends_only else starts]
-    while hours := waiting.selectExpr("max(steps - step)").first()[0]:
-        moved = stage(tracer.advance(waiting.where("step < steps"), hours))
-        traced.append(moved.where("NOT paused").drop("paused"))
-        waiting = moved.where("paused").select(_STATE)
 
-    step_time = _time(F.col("clock"), rules).alias("step_time")
-    points = reduce(DataFrame.unionByName, traced)
-    return points.select("seed", "steps", "step", step_time, "lat", "lon", "u", "v", "resolution")
+def _time_after(steps: Column, rules: Rules) -> Column:
+    """The time that an object will have after that many more steps."""
+    return F.timestamp_micros((F.col("clock") + steps * times.HOUR_MICROS) * rules.sign)
 
 
 class _Tracer:
-    """Moves objects in passes. After one shuffle, every object has finished or been paused further along.
-
-    While every snapshot is small enough to be sent whole there is no index, no region and no need to pause.
-    """
+    """Moves objects in passes. After one shuffle, every object has finished or been paused further along."""
 
     def __init__(self, listed: snapshots.SnapshotList, catalog: Catalog, rules: Rules) -> None:
         self.listed, self.catalog, self.rules = listed, catalog, rules
-        self.index = TileIndex(listed.observations, catalog, tile_search.NEAREST_FAN_OUT) if listed.has_large else None
+        self.index = None
+        if listed.has_large or listed.mean_rows > MAX_MEAN_WHOLE_ROWS:
+            self.index = TileIndex(listed.observations, catalog, tile_search.NEAREST_FAN_OUT)
 
-    def advance(self, objects: DataFrame, hours: int) -> DataFrame:
-        grouped = self._group(objects, hours)
-        zones = self._zones(grouped)
-        field = (
-            self._whole_snapshots(zones) if self.index is None else self._zones_and_their_tiles(zones)
-        ).withColumns(
-            {"clock": F.unix_micros("obs_time") * self.rules.sign, "res_rank": self.catalog.tier_rank()}
-        )
-        heads = grouped.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
-        stream = spread(heads.unionByName(field.drop("obs_time"), allowMissingColumns=True), "group", waves=TASK_WAVES)
-        moved = objects.selectExpr("*", "false AS paused", "0D AS u", "0D AS v", "string(NULL) AS resolution")
-        return stream.sortWithinPartitions("group", F.asc_nulls_first("clock"), "resolution").mapInArrow(
-            partial(step_partition, rules=self.rules), moved.schema.toNullable()
-        )
+    def resume(self, previous: _Pass) -> DataFrame:
+        """The steps that the objects paused in the ``previous`` pass can take next."""
+        grouped = self._group(previous)
+        objects = grouped.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
 
-    def _group(self, objects: DataFrame, hours: int) -> DataFrame:
-        """Periods as long as the longest trace, so that a tile is sent to at most two periods of a region."""
-        parts = [F.col("tier").isNull(), F.col("tier"), F.floor(F.col("clock") / (hours * times.HOUR_MICROS))]
+        zones = self._zones(grouped)
+        cells = self._whole_snapshots(zones) if self.index is None else self._zones_and_their_tiles(zones)
+        clock = F.unix_micros("obs_time") * self.rules.sign
+        field = cells.withColumns({"clock": clock, "res_rank": self.catalog.tier_rank()}).drop("obs_time")
+
+        # A group's one row of objects has no clock, so it sorts ahead of the group's cells.
+        together = spread(objects.unionByName(field, allowMissingColumns=True), "group", waves=TASK_WAVES)
+        in_order = together.sortWithinPartitions("group", F.asc_nulls_first("clock"), "resolution")
+        schema = StructType(grouped.select(_STATE).schema.toNullable().fields + StructType.fromDDL(_OUTCOME).fields)
+        return in_order.mapInArrow(partial(step_partition, rules=self.rules), schema)
+
+    def _group(self, previous: _Pass) -> DataFrame:
+        """Name each object's ``group`` after its tier, period and region, salted to at most about 20,000 objects.
+
+        A period is as long as the longest trace, so a snapshot is sent to at most two periods of a region.
+        """
+        period = F.floor(F.col("clock") / (previous.most_steps_left * times.HOUR_MICROS))
+        parts = [period, F.isnull("tier"), F.col("tier")]
         if self.index is not None:
-            parts += [F.floor(tile / REGION_TILES) for tile in tile_position(self.catalog, tier="tier").values()]
-        named = objects.withColumn("group", F.concat_ws("/", *[part.cast("string") for part in parts]))
-        sharded = Demand(named, ["group"], OBJECTS_PER_GROUP).sharded()
-        return sharded.withColumn("group", F.expr("concat(group, '/', shard)")).drop("shard")
+            parts += region_of(tile_position(self.catalog, tier="tier")).values()
+        name = F.concat_ws("/", *[part.cast("string") for part in parts])
+        named = previous.points.where("paused").select(*_STATE, name.alias("group"))
+        salted = SaltedSide(named, previous.paused_objects, ["group"], OBJECTS_PER_GROUP).with_salt()
+        return salted.withColumn("group", F.expr("concat(group, '/', salt)")).drop("salt")
 
     def _zones(self, grouped: DataFrame) -> DataFrame:
         """One box per group and snapshot that any of its objects will consult."""
-        cohorts = grouped.groupBy("group", "tier", "clock").agg(
-            *geo.bounding_box(), F.expr("max(steps - step) AS hours")
+        starting_together = grouped.groupBy("group", "tier", "clock").agg(
+            *geo.bounding_box(),
+            F.expr("max(steps - step) AS steps_left"),
         )
-        margin = F.least(F.col("ahead") * ZONE_DEGREES_PER_HOUR, F.lit(ZONE_MAX_DEGREES))
-        sample_time = _time(F.col("clock") + F.col("ahead") * times.HOUR_MICROS, self.rules)
-        moments = (
-            spread(cohorts, "group")
-            .withColumn("ahead", F.expr("explode(sequence(0, hours - 1))"))
-            .withColumns(geo.grown_box(margin, margin) | {"sample_time": sample_time})
+        margin = F.least(ZONE_MIN_DEGREES + F.col("ahead") * ZONE_DEGREES_PER_HOUR, F.lit(ZONE_MAX_DEGREES))
+        samples = (
+            spread(starting_together, "group")
+            .withColumn("ahead", F.expr("explode(sequence(0, steps_left - 1))"))
+            .withColumns(geo.grown_box(margin, margin))
+            .withColumn("sample_time", _time_after(F.col("ahead"), self.rules))
             .withColumns(times.window_around("sample_time", TOLERANCE_MINUTES))
         )
-        consulted = snapshots.snapshots_in_window(moments, self.listed.table)
+        consulted = snapshots.snapshots_in_window(samples, self.listed.table)
         if self.rules.radius is None:
             consulted = snapshots.finest_tier(consulted, self.catalog, ["group", "sample_time"])
-        return consulted.groupBy("group", *SNAPSHOT).agg(*geo.enclosing_box())
+        return consulted.groupBy(_ZONE).agg(*geo.enclosing_box())
 
     def _whole_snapshots(self, zones: DataFrame) -> DataFrame:
-        demand = Demand(zones.select("group", *SNAPSHOT), SNAPSHOT)
-        rows = demand.restrict(self.listed.observations).withColumns(tile_position(self.catalog))
-        return demand.join(pack_tiles(rows, *_CELL_FIELDS)).selectExpr(
-            "group", *SNAPSHOT, "cells", "CAST(NULL AS array<double>) AS zone"
-        )
+        """All ``cells`` of each group's snapshots, one band of tiles to a row, with no zone to keep to."""
+        wanted = SaltedSide.of(zones.select(_ZONE), SNAPSHOT)
+        rows = wanted.prefilter(self.listed.observations).withColumns(tile_position(self.catalog))
+        bands = wanted.join(_pack_cells(rows, ["obs_time", "resolution", "tile_row"]))
+        return bands.select(*_ZONE, "cells", F.lit(None).cast("array<double>").alias("zone"))
 
     def _zones_and_their_tiles(self, zones: DataFrame) -> DataFrame:
-        zones, zone = stage(zones), ["group", *SNAPSHOT]
-        probes = zones.withColumns({"piece": F.lit(-1), "bound": tile_search.search_bound(self.rules.radius or 0.0)})
+        """A row with the edges of each ``zone``, and a row with the ``cells`` of each tile that it needs."""
+        zones = stage(zones)
+        bound = tile_search.search_bound(self.rules.radius or 0.0)
+        probes = zones.withColumns({"piece": F.lit(-1), "bound": bound})
         if self.rules.radius is None:
             probes = probes.unionByName(_border_pieces(zones))
-        near = tile_search.tiles_near(self.index, spread(probes, *zone), [*zone, "piece"])
-        demand = Demand(near.select("group", *TILE).distinct(), TILE)
-        tiles = demand.join(pack_tiles(self.index.bounded_rows(demand), *_CELL_FIELDS)).select(*zone, "cells")
-        return tiles.unionByName(zones.select(*zone, F.array(*EDGES).alias("zone")), allowMissingColumns=True)
+        near = tile_search.tiles_near(self.index, spread(probes, *_ZONE), [*_ZONE, "piece"])
+        wanted = SaltedSide.of(near.select("group", *TILE).distinct(), TILE)
+        tiles = wanted.join(_pack_cells(self.index.bounded_rows(wanted), TILE)).select(*_ZONE, "cells")
+        edges = zones.select(*_ZONE, F.array(*EDGES).alias("zone"))
+        return tiles.unionByName(edges, allowMissingColumns=True)
+
+
+def _pack_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows travel as arrays, so that copying and sorting them costs per tile and not per cell."""
+    return rows.groupBy(keys).agg(F.collect_list(F.struct("lat", "lon", "u", "v")).alias("cells"))
 
 
 def _border_pieces(zones: DataFrame) -> DataFrame:
@@ -162,20 +219,20 @@ def _border_pieces(zones: DataFrame) -> DataFrame:
     A reading outside a zone that is nearest to a point inside it is also nearest to the point where the line
     between them crosses the border. Searching from the border therefore finds all that the zone itself lacks.
     """
+    south, north, west, east = map(F.col, EDGES)
 
-    def along(low: str, high: str, piece: str) -> str:
-        return f"IF({piece} = {ZONE_SIDE_PIECES}, {high}, {low} + ({high} - {low}) * ({piece}) / {ZONE_SIDE_PIECES})"
+    def cut(low: Column, high: Column, part: Column) -> Column:
+        return F.when(part == ZONE_SIDE_PIECES, high).otherwise(low + (high - low) * part / ZONE_SIDE_PIECES)
 
-    lats = f"{along('south', 'north', 'part')}, {along('south', 'north', 'part + 1')}"
-    lons = f"{along('west', 'east', 'part')}, {along('west', 'east', 'part + 1')}"
-    sides = f"0, south, south, {lons}, 1, north, north, {lons}, 2, {lats}, west, west, 3, {lats}, east, east"
+    def stretch(low: Column, high: Column) -> list[Column]:
+        return [cut(low, high, F.col("part")), cut(low, high, F.col("part") + 1)]
+
+    lats, lons = stretch(south, north), stretch(west, east)
+    sides = [[south, south, *lons], [north, north, *lons], [*lats, west, west], [*lats, east, east]]
+    boxes = F.array([F.struct([edge.alias(name) for edge, name in zip(side, EDGES)]) for side in sides])
     return (
         zones.withColumn("part", F.expr(f"explode(sequence(0, {ZONE_SIDE_PIECES - 1}))"))
-        .selectExpr("group", *SNAPSHOT, "part", f"stack(4, {sides}) AS (side, south, north, west, east)")
-        .withColumns({"piece": F.expr("part * 4 + side"), "bound": tile_search.search_bound(None)})
-        .drop("part", "side")
+        .select(*_ZONE, "part", F.posexplode(boxes).alias("side", "box"))
+        .selectExpr(*_ZONE, "box.*", f"part * {len(sides)} + side AS piece")
+        .withColumn("bound", tile_search.search_bound(None))
     )
-
-
-def _time(clock: Column, rules: Rules) -> Column:
-    return F.timestamp_micros(clock * rules.sign)

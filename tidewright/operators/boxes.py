@@ -1,18 +1,18 @@
-"""Joins between boxes and snapshots: listing, totalling and sampling the readings inside each box.
+"""Joins between boxes and snapshots: listing and totalling the readings inside each box.
 
-``boxes`` has a ``key`` column, four edges, and a row for each snapshot that the box draws on.
+``boxes`` has a ``key`` column, four edges, and a row for each snapshot that the box draws on. Every join goes
+through the tile index and is an equi-join on the tile, salted where many boxes want the same one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, geo
-from tidewright.operators.skew import Demand
-from tidewright.operators.tile_index import TILE, TileIndex, pack_tiles
+from tidewright.functions.numbers import exact
+from tidewright.operators.salting import SaltedSide
+from tidewright.operators.tile_index import TILE, TileIndex
 from tidewright.schemas import EDGES, OBSERVATION
 from tidewright.sources.staging import stage
 
@@ -20,49 +20,46 @@ _OVERLAPS = "tile.south <= north AND tile.north >= south AND tile.west <= east A
 _ENCLOSED = "tile.south >= south AND tile.north <= north AND tile.west >= west AND tile.east <= east"
 
 
-def first_rows_inside(
-    index: TileIndex, boxes: DataFrame, key: str, limit: int, shown: Mapping[str, Column] | None = None
-) -> DataFrame:
+def overlapping_tiles(index: TileIndex, boxes: DataFrame, *carried: str) -> DataFrame:
+    """One row per box and tile that it overlaps; ``enclosed`` if it holds all of the tile's readings."""
+    tiles = index.search(boxes.where(geo.is_upright_box()), lambda offered: offered.where(_OVERLAPS))
+    return tiles.select(*carried, *EDGES, *TILE, F.expr(_ENCLOSED).alias("enclosed"))
+
+
+def first_rows_inside(index: TileIndex, boxes: DataFrame, key: str, limit: int) -> DataFrame:
     """Each box's first ``limit`` stored rows by time, position and value, repeats included, numbered by ``seq``.
 
-    Work per box follows ``limit`` rather than the box's size: bands of tiles that certainly come after that many
-    rows are never opened. Identical rows travel as one row with a count and are only multiplied out at the end,
-    after the ``shown`` columns have been computed.
+    Work per box follows ``limit`` rather than the box's size, because tiles that come too late are never opened.
+    Identical rows travel as one row with a count and are only multiplied out at the end.
     """
+    wanted = SaltedSide.of(_leading_tiles(index, boxes, key, limit), TILE)
+    matches = wanted.join(_counted_rows(index, wanted, limit)).where(geo.inside_box())
 
-    def choose(offered: DataFrame) -> DataFrame:
-        bands = Window.partitionBy(key).orderBy("obs_time", "tile.tile_row")
-        certain = F.sum(F.expr(f"IF({_ENCLOSED}, tile.row_count, 0)"))
-        ahead = certain.over(bands) - certain.over(bands.rangeBetween(Window.currentRow, Window.currentRow))
-        return offered.where(_OVERLAPS).withColumn("ahead", ahead).where(F.col("ahead") < limit).drop("ahead")
-
-    tiles = index.search(boxes.where(geo.is_upright_box()), choose)
-    demand = Demand(tiles.select(key, *EDGES, *TILE), TILE)
-    variants = index.rows(demand).groupBy(*TILE, "lat", "lon", "u", "v").agg(F.count("*").alias("copies"))
-    matches = demand.join(variants).where(geo.inside_box()).select(key, *OBSERVATION, "copies")
-
-    in_order = Window.partitionBy(key).orderBy("obs_time", "lat", "lon", "u", "v")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = (
+        Window.partitionBy(key)
+        .orderBy("obs_time", "lat", "lon", "u", "v")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    numbers = F.expr(f"explode(sequence(int(first_seq), int(least(last_seq, {limit}))))")
     return (
-        matches.withColumns({"place": F.row_number().over(in_order), "last_seq": F.sum("copies").over(so_far)})
-        .where(f"place <= {limit} AND last_seq - copies < {limit}")
-        .withColumns(dict(shown or {}))
-        .withColumn("seq", F.expr(f"explode(sequence(int(last_seq - copies + 1), int(least(last_seq, {limit}))))"))
-        .drop("copies", "place", "last_seq")
+        matches.withColumn("last_seq", F.sum("copies").over(so_far))
+        .withColumn("first_seq", F.expr("last_seq - copies + 1"))
+        .where(F.col("first_seq") <= limit)
+        .select(key, numbers.alias("seq"), *OBSERVATION)
     )
 
 
 def cut_offs(index: TileIndex, boxes: DataFrame, key: str, limit: int) -> DataFrame:
     """The last row that :func:`first_rows_inside` gives each box that may have more than ``limit``."""
-    sizes = _tiles_of(index, boxes, key, "tile.row_count").groupBy(key).agg(F.sum("row_count").alias("at_most"))
-    overflowing = boxes.join(sizes.where(F.col("at_most") > limit), key, "left_semi")
-    return first_rows_inside(index, overflowing, key, limit).where(F.col("seq") == limit)
+    tiles = overlapping_tiles(index, boxes, key, "tile.row_count")
+    too_full = tiles.groupBy(key).agg(F.sum("row_count").alias("at_most")).where(F.col("at_most") > limit)
+    return first_rows_inside(index, boxes.join(too_full, key, "left_semi"), key, limit).where(F.col("seq") == limit)
 
 
 def readings_inside(index: TileIndex, boxes: DataFrame, *carried: str) -> DataFrame:
     """Every distinct reading inside each box, with the box's ``carried`` columns."""
-    demand = Demand(_tiles_of(index, boxes, *carried), TILE)
-    return demand.join(index.readings(demand)).where(geo.inside_box()).select(*carried, *OBSERVATION)
+    wanted = SaltedSide.of(overlapping_tiles(index, boxes, *carried), TILE)
+    return wanted.join(index.readings(wanted)).where(geo.inside_box()).select(*carried, *OBSERVATION)
 
 
 def totals_inside(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
@@ -70,79 +67,60 @@ def totals_inside(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
 
     A tile that lies wholly inside a box contributes one precomputed subtotal; only tiles on the edge are opened.
     """
-    demand = Demand(_tiles_of(index, boxes, key), TILE)
-    speed = currents.speed()
-    readings = index.readings(demand, F.count("*").alias("matched_rows")).withColumns(
-        {"readings": F.lit(1).cast("long"), "sum_u": F.col("u").cast("double"), "sum_v": F.col("v").cast("double"),
-         "sum_speed": speed, "max_speed": speed}
-    )
+    wanted = SaltedSide.of(overlapping_tiles(index, boxes, key), TILE)
+    of_one_reading = {
+        "readings": F.lit(1).cast("long"),
+        "sum_u": exact("u"),
+        "sum_v": exact("v"),
+        "sum_speed": currents.speed(),
+        "max_speed": currents.speed(),
+    }
+    readings = index.readings(wanted, F.count("*").alias("matched_rows")).withColumns(of_one_reading)
+
+    # A subtotal has the shape of a cell, placed at the corner of its tile, so that both can be added up alike.
     sums = ["matched_rows", "readings", "sum_u", "sum_v", "sum_speed"]
     totals = [*[F.sum(name).alias(name) for name in sums], F.max("max_speed").alias("max_speed")]
     tiles = readings.groupBy(TILE).agg(
         F.collect_list(F.struct("lat", "lon", *sums, "max_speed")).alias("cells"),
         F.struct(F.min("lat").alias("lat"), F.min("lon").alias("lon"), *totals).alias("subtotal"),
     )
-    parts = demand.join(tiles).select(key, *EDGES, F.expr("inline(IF(enclosed, array(subtotal), cells))"))
+    parts = wanted.join(tiles).select(key, *EDGES, F.expr("inline(IF(enclosed, array(subtotal), cells))"))
     return parts.where(geo.inside_box()).groupBy(key).agg(*totals)
 
 
 def occupied_boxes(index: TileIndex, boxes: DataFrame, key: str) -> DataFrame:
     """The keys of the boxes that hold any reading. Tiles are opened only for boxes that enclose none whole."""
-    tiles = stage(_tiles_of(index, boxes, key))
+    tiles = stage(overlapping_tiles(index, boxes, key))
     certain = tiles.where("enclosed").select(key).distinct()
-    demand = Demand(tiles.join(certain, key, "left_anti"), TILE)
-    found = demand.join(index.readings(demand)).where(geo.inside_box())
+    wanted = SaltedSide.of(tiles.join(certain, key, "left_anti"), TILE)
+    found = wanted.join(index.readings(wanted)).where(geo.inside_box())
     return certain.unionByName(found.select(key).distinct())
 
 
-def sample_inside(index: TileIndex, boxes: DataFrame, key: str, size: int) -> DataFrame:
-    """Up to ``size`` distinct readings per box, each equally likely, and the exact ``matched_readings``.
-
-    The sample is shared out over a box's tiles in proportion to their matches, by systematic sampling from a hashed
-    start. Within a tile, whose readings are in hashed order, its share is a run from another hashed start. The sample
-    is thus even across the box and the same on every run, and the readings that it skips are never touched.
-    """
-    demand = Demand(_tiles_of(index, boxes, key), TILE)
-    shuffled = pack_tiles(index.readings(demand), F.xxhash64("obs_time", "lat", "lon"), "lat", "lon", "u", "v")
-    tiles = stage(shuffled.withColumn("cells", F.sort_array("cells")))
-    on_edge = F.filter("cells", lambda cell: geo.inside_box(cell.lat, cell.lon))
-    inside = F.when(F.col("enclosed"), F.col("cells")).otherwise(on_edge)
-    counted = demand.join(tiles).withColumn("matches", F.size(inside)).drop("cells")
+def _leading_tiles(index: TileIndex, boxes: DataFrame, key: str, limit: int) -> DataFrame:
+    """Each box's tiles, without the bands of tiles that are certain to have ``limit`` of its rows ahead of them."""
+    up_to_band = Window.partitionBy(key).orderBy("obs_time", "tile.tile_row")
+    own_band = up_to_band.rangeBetween(Window.currentRow, Window.currentRow)
+    certain_rows = F.sum(F.expr(f"IF({_ENCLOSED}, tile.row_count, 0)"))
 
-    def drawn_among(readings: str) -> Column:
-        return F.expr(f"(({readings}) * {size} + pmod(xxhash64({key}), matched_readings)) DIV matched_readings")
-
-    quota = F.when(F.col("matches") > 0, F.least(drawn_among("before + matches") - drawn_among("before"), "matches"))
-    shares = _with_running_matches(counted, key).withColumn("quota", quota.cast("int")).where("quota > 0")
+    def choose(offered: DataFrame) -> DataFrame:
+        return (
+            offered.where(_OVERLAPS)
+            .withColumn("rows_ahead", certain_rows.over(up_to_band) - certain_rows.over(own_band))
+            .where(F.col("rows_ahead") < limit)
+            .drop("rows_ahead")
+        )
 
-    start = F.pmod(F.hash(key, *TILE), F.col("matches")) + 1
-    run = F.slice(F.flatten(F.array_repeat(inside, 2)), start, F.col("quota"))
-    drawn = Demand(shares, TILE).join(tiles).select(key, "obs_time", "matched_readings", F.inline(run))
-    seq = F.row_number().over(Window.partitionBy(key).orderBy("obs_time", "lat", "lon"))
-    return drawn.select(key, seq.alias("seq"), "obs_time", "lat", "lon", "u", "v", "matched_readings")
+    return index.search(boxes.where(geo.is_upright_box()), choose).select(key, *EDGES, *TILE)
 
 
-def _with_running_matches(counted: DataFrame, key: str) -> DataFrame:
-    """Add the matches ``before`` each tile of a box, and the box's ``matched_readings`` in all.
+def _counted_rows(index: TileIndex, wanted: SaltedSide, limit: int) -> DataFrame:
+    """The distinct rows of the wanted tiles with their number of ``copies``.
 
-    The sum runs within each band of tiles and then over the bands, so no task sees all the tiles of a huge box.
+    No answer can reach past the first ``limit`` revisions of one reading, so a crowded tile joins only those.
     """
-    band = [key, "tile_row"]
-
-    def before(amount: str, order: WindowSpec) -> Column:
-        return F.sum(amount).over(order) - F.col(amount)
-
-    along_band = Window.partitionBy(band).orderBy(F.xxhash64(key, *TILE), "tile_col", "obs_time")
-    tiles = stage(counted.withColumn("in_band", before("matches", along_band)))
-    bands = tiles.groupBy(band).agg(F.sum("matches").alias("size")).select(
-        *band,
-        before("size", Window.partitionBy(key).orderBy("tile_row")).alias("in_earlier_bands"),
-        F.sum("size").over(Window.partitionBy(key)).alias("matched_readings"),
-    )
-    return tiles.join(bands, band).withColumn("before", F.expr("in_earlier_bands + in_band"))
-
-
-def _tiles_of(index: TileIndex, boxes: DataFrame, *carried: str) -> DataFrame:
-    """One row per box and tile that it overlaps; ``enclosed`` if it holds all of the tile's readings."""
-    tiles = index.search(boxes.where(geo.is_upright_box()), lambda offered: offered.where(_OVERLAPS))
-    return tiles.select(*carried, *EDGES, *TILE, F.expr(_ENCLOSED).alias("enclosed"))
+    counted = index.rows(wanted).groupBy(*TILE, "lat", "lon", "u", "v").agg(F.count("*").alias("copies"))
+    if not index.has_crowded_tile:
+        return counted
+    revision = F.row_number().over(Window.partitionBy(*TILE, "lat", "lon").orderBy("u", "v"))
+    return counted.withColumn("revision", revision).where(F.col("revision") <= limit).drop("revision")

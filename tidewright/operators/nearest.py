@@ -1,9 +1,11 @@
 """The nearest-neighbour join between probes and snapshots: exact, at any distance, in one shuffle of the readings.
 
-Work comes in *units* of bounded size. A snapshot that has been counted and found small is one unit. A large one is
-cut into regions, and the tile index finds the tiles that each region's probes can need, wherever those lie. A unit
-with a crowd of probes is split into shards. Units are hashed into bundles, probes and rows are cogrouped by bundle,
-and each task runs a binary search over its own rows.
+1. Probes are grouped into units of bounded work. A snapshot that was counted and found small is one unit, a large
+   one is cut into regions, and a unit with a crowd of probes is salted.
+2. Units are hashed into *bundles* of about a million rows.
+3. Each bundle is sent the rows that its probes can need: a small snapshot whole, and of a large one the tiles that
+   the tile index cannot rule out, wherever those lie.
+4. Probes and rows are cogrouped by bundle, and each task runs a binary search over its own rows.
 """
 
 from __future__ import annotations
@@ -20,85 +22,110 @@ from pyspark.sql.types import StructType
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
 from tidewright.kernels.search import nearest_in_bundle
-from tidewright.operators import skew, tile_search
-from tidewright.operators.readings import fresh_columns
-from tidewright.operators.snapshots import SnapshotList
-from tidewright.operators.tile_index import REGION_TILES, TILE, TileIndex, tile_position
+from tidewright.operators import snapshots, tile_search
+from tidewright.operators.grouping import fresh_columns
+from tidewright.operators.salting import SaltedSide
+from tidewright.operators.snapshots import SnapshotList, is_large
+from tidewright.operators.tile_index import TILE, TILE_POSITION, TileIndex, region_of, tile_position
 from tidewright.schemas import SNAPSHOT
+from tidewright.sizing import broadcast_if_small, spread
 
-PROBES_PER_SHARD = 200_000
+PROBES_PER_SALT = 200_000
 ROWS_PER_BUNDLE = 1_000_000
 MIN_BUNDLES_PER_CORE = 8
 
 _UNIT = ["snapshot_id", "region_row", "region_col"]
-_ADDRESS = [*SNAPSHOT, "snapshot_id", "bundle"]
+_DESTINATION = [*SNAPSHOT, "snapshot_id", "bundle"]
 _FOUND = "lat float, lon float, u float, v float, squared double"
 
 
-class Tolerance(NamedTuple):
-    """Accept a reading at up to ``1 + share`` times the nearest one's distance, plus ``degrees``."""
+class Search(NamedTuple):
+    """What to look for: the ``count`` nearest readings, strictly within ``radius`` degrees if that is set.
+
+    An approximate search accepts a reading at up to ``1 + excess`` times the nearest one's distance, plus
+    ``slack_cells`` times the tier's ``lon_step``.
+    """
+
+    count: int = 1
+    radius: float | None = None
+    excess: float = 0.0
+    slack_cells: float = 0.0
 
-    share: float
-    degrees: Column
+
+NEAREST = Search()
 
 
 def nearest_readings(
-    listed: SnapshotList,
-    catalog: Catalog,
     probes: DataFrame,
     keys: Sequence[str],
-    *,
-    count: int = 1,
-    radius: float | None = None,
+    listed: SnapshotList,
+    catalog: Catalog,
+    search: Search = NEAREST,
     ties: Sequence[Column] = (),
-    tolerance: Tolerance | None = None,
 ) -> DataFrame:
-    """Per value of ``keys``, the ``count`` readings nearest to ``probe_lat`` and ``probe_lon``.
+    """Per value of ``keys``, the readings nearest to ``probe_lat`` and ``probe_lon``.
 
     ``probes`` has a row of ``listed.table`` for each snapshot that a key may draw on. Distance is Euclidean in
-    degrees and, with a ``radius``, strictly less than it. Equal distances are settled by ``ties``, then by the lowest
-    time, position and value. The result adds ``lat``, ``lon``, ``u``, ``v`` and ``distance_deg`` to the probes.
+    degrees. Equal distances are settled by ``ties``, then by the lowest time, position and value. The result adds
+    ``lat``, ``lon``, ``u``, ``v`` and ``distance_deg`` to the probes.
     """
-    share, slack = tolerance or (0.0, F.lit(0.0))
-    home = tile_position(catalog, "probe_lat", "probe_lon")
-    region = {
-        name: F.when(listed.is_large(), F.floor(tile / REGION_TILES)).otherwise(0)
-        for name, tile in zip(_UNIT[1:], home.values())
-    }
-    units = skew.Demand(probes.withColumns(region), _UNIT, PROBES_PER_SHARD)
-    bundled = units.sharded().withColumn("bundle", F.pmod(F.hash(*_UNIT, "shard"), F.lit(_bundle_count(listed, units))))
-
-    whole = skew.broadcast_if_small(bundled.where(~listed.is_large()).select(_ADDRESS).distinct(), units.most_shards)
-    rows = listed.observations.join(whole, SNAPSHOT)
-    if listed.has_large:
-        crowds = bundled.where(listed.is_large()).groupBy(*_ADDRESS, F.struct(*home.values()).alias("home"))
-        boxes = crowds.agg(*geo.bounding_box("probe_lat", "probe_lon")).withColumn(
-            "bound", tile_search.search_bound(radius)
-        )
-        index = TileIndex(listed.large_observations(), catalog, tile_search.NEAREST_FAN_OUT)
-        box = ["snapshot_id", "bundle", "home"]
-        near = tile_search.tiles_near(index, skew.spread(boxes, *box), box, count, share)
-        tiles = skew.Demand(near.select(*_ADDRESS, "tile_row", "tile_col").distinct(), TILE)
-        rows = rows.unionByName(tiles.join(index.bounded_rows(tiles)).select(rows.columns))
-
-    def search(bundle_probes: pa.Table, bundle_rows: pa.Table) -> pa.Table:
-        return nearest_in_bundle(bundle_probes, bundle_rows, count)
+    units = SaltedSide.of(_with_region(probes, catalog), _UNIT, PROBES_PER_SALT)
+    bundle = F.pmod(F.hash(*_UNIT, "salt"), _bundle_count(listed, units))
+    bundled = units.with_salt().withColumn("bundle", bundle).select(*probes.columns, "bundle")
 
-    asking = bundled.select(*probes.columns, "bundle", slack.alias("slack")).drop("row_count")
-    offered = fresh_columns(rows, "bundle", "snapshot_id", "lat", "lon", "u", "v")
-    schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
-    found = asking.groupBy("bundle").cogroup(offered.groupBy("bundle")).applyInArrow(search, schema)
+    small_snapshots = bundled.where(~is_large()).select(_DESTINATION).distinct()
+    rows = listed.observations.join(broadcast_if_small(small_snapshots, units.max_groups), SNAPSHOT)
+    if listed.has_large:
+        tiles = _rows_of_near_tiles(bundled.where(is_large()), listed, catalog, search)
+        rows = rows.unionByName(tiles.select(rows.columns))
 
-    found = found.withColumn("distance_deg", F.sqrt("squared"))
-    if radius is not None:
-        found = found.where(F.col("distance_deg") < radius)
+    found = _search_bundles(bundled, rows, catalog, search).withColumn("distance_deg", F.sqrt("squared"))
+    if search.radius is not None:
+        found = found.where(F.col("distance_deg") < search.radius)
     by_distance = Window.partitionBy(*keys).orderBy("squared", *ties, "obs_time", "lat", "lon")
-    ranked = found.withColumn("place", F.row_number().over(by_distance))
-    return ranked.where(F.col("place") <= count).drop("snapshot_id", "bundle", "slack", "squared", "place")
+    return (
+        found.withColumn("place", F.row_number().over(by_distance))
+        .where(F.col("place") <= search.count)
+        .drop("snapshot_id", "squared", "place")
+    )
+
+
+def _with_region(probes: DataFrame, catalog: Catalog) -> DataFrame:
+    region = region_of(tile_position(catalog, "probe_lat", "probe_lon"))
+    return probes.withColumns({name: F.when(is_large(), index).otherwise(0) for name, index in region.items()})
 
 
-def _bundle_count(listed: SnapshotList, units: skew.Demand) -> int:
-    """Enough bundles to keep every core busy, and to hold all probes, all rows and the copies made for shards."""
-    rows = listed.total_rows + units.row_count + units.extra_shards * listed.whole_limit
+def _bundle_count(listed: SnapshotList, units: SaltedSide) -> int:
+    """Enough bundles to keep every core busy, and to hold all probes, all rows and the copies made for salts."""
+    rows = listed.total_rows + units.row_count + units.extra_groups * snapshots.WHOLE_SNAPSHOT_ROWS
     cores = units.rows.sparkSession.sparkContext.defaultParallelism
     return max(MIN_BUNDLES_PER_CORE * cores, math.ceil(rows / ROWS_PER_BUNDLE))
+
+
+def _rows_of_near_tiles(probes: DataFrame, listed: SnapshotList, catalog: Catalog, search: Search) -> DataFrame:
+    """The rows of large snapshots that each bundle needs. The probes in one tile search the index as one box."""
+    home = F.struct(*tile_position(catalog, "probe_lat", "probe_lon").values())
+    box_key = ["snapshot_id", "bundle", "home"]
+    boxes = (
+        probes.groupBy(*_DESTINATION, home.alias("home"))
+        .agg(*geo.bounding_box("probe_lat", "probe_lon"))
+        .withColumn("bound", tile_search.search_bound(search.radius))
+    )
+    index = TileIndex(listed.large_observations(), catalog, tile_search.NEAREST_FAN_OUT)
+    near = tile_search.tiles_near(index, spread(boxes, *box_key), box_key, search.count, search.excess)
+    wanted = SaltedSide.of(near.select(*_DESTINATION, *TILE_POSITION).distinct(), TILE)
+    return wanted.join(index.bounded_rows(wanted))
+
+
+def _search_bundles(probes: DataFrame, rows: DataFrame, catalog: Catalog, search: Search) -> DataFrame:
+    """Each probe with its nearest rows in its own snapshot."""
+    count = search.count
+
+    def search_bundle(bundle_probes: pa.Table, bundle_rows: pa.Table) -> pa.Table:
+        return nearest_in_bundle(bundle_probes, bundle_rows, count)
+
+    asking = probes.drop("row_count").withColumn("slack", catalog.cell_size("lon_step") * search.slack_cells)
+    offered = fresh_columns(rows, "bundle", "snapshot_id", "lat", "lon", "u", "v")
+    schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
+    bundles = asking.groupBy("bundle").cogroup(offered.groupBy("bundle"))
+    return bundles.applyInArrow(search_bundle, schema).drop("bundle", "slack")

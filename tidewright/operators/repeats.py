@@ -1,8 +1,5 @@
-"""One row per reading without shuffling the whole archive.
-
-Repeats come from replayed loads, so they sit in a few snapshots. A screening pass, reduced on the map side, sets one
-bit per grid position in each 8 by 8 block: a block with as many bits as rows has no repeat. Only the times that fail
-this test are shuffled. All other rows flow on in file order, which also lets later aggregations combine them early.
+"""One row per reading, where replayed loads have stored several. Of copies that disagree, the lowest ``u``, then
+``v``, stands.
 """
 
 from __future__ import annotations
@@ -11,31 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.operators.readings import distinct_readings
-from tidewright.schemas import OBSERVATION, SNAPSHOT
+from tidewright.functions import times
+from tidewright.operators.grouping import first_by
+from tidewright.schemas import OBSERVATION, READING, SNAPSHOT
+from tidewright.sizing import collect_if_small
 
 MAX_SUSPECT_TIMES = 20_000
 
 
+def distinct_readings(observations: DataFrame) -> DataFrame:
+    """One row per reading, by a shuffle of all rows."""
+    return first_by(observations, READING, ["u", "v"])
+
+
 def resolve_repeats(observations: DataFrame, catalog: Catalog) -> DataFrame:
-    """The same rows as ``readings.distinct_readings``, for a batch table that is worth screening first."""
+    """The same rows as :func:`distinct_readings`, shuffling only the times that may have a repeat.
+
+    All other rows flow on in file order, which also lets a later aggregation combine them before its own shuffle.
+    """
     clean, suspect = screen_repeats(observations, catalog)
     return clean.unionByName(distinct_readings(suspect))
 
 
 def screen_repeats(observations: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    """The rows of the times that certainly repeat no reading, and the rows of all other times."""
+    """The rows of the times that certainly repeat no reading, and the rows of all other times.
+
+    One pass, reduced on the map side, sets a bit for each grid position within its block of 8 by 8 cells. A block
+    with as many bits as rows has no repeat. If too many times fail that test to be listed, every row is suspect.
+    """
     rows = observations.select(OBSERVATION)
-    blocks = (
+    positions_taken = F.expr("bit_count(bit_or(shiftleft(1L, (grid_row & 7) * 8 + (grid_col & 7))))")
+    suspect_times = (
         rows.withColumns(catalog.grid_position())
         .groupBy(*SNAPSHOT, F.shiftright("grid_row", 3), F.shiftright("grid_col", 3))
-        .agg(F.expr("count(*) <=> bit_count(bit_or(shiftleft(1L, (grid_row & 7) * 8 + (grid_col & 7)))) AS is_clean"))
+        .agg(F.count("*").eqNullSafe(positions_taken).alias("is_clean"))
+        .where("NOT is_clean")
+        .select(F.unix_micros("obs_time").alias("micros"))
+        .distinct()
     )
-    suspects = blocks.where("NOT is_clean").select(F.unix_micros("obs_time")).distinct()
-    times = [str(time) for (time,) in suspects.limit(MAX_SUSPECT_TIMES + 1).collect()]
-    if not times:
-        return rows, rows.limit(0)
-    if len(times) > MAX_SUSPECT_TIMES:
-        return rows.limit(0), rows
-    is_suspect = F.expr(f"unix_micros(obs_time) IN ({', '.join(times)})")
+    listed = collect_if_small(suspect_times, MAX_SUSPECT_TIMES)
+    is_suspect = F.lit(True) if listed is None else times.is_among("obs_time", [time.micros for time in listed])
     return rows.where(~is_suspect), rows.where(is_suspect)

@@ -7,19 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.operators.readings import located, with_day
-from tidewright.operators.skew import broadcast_if_small
+from tidewright.operators.filters import located, on_requested_days
 from tidewright.schemas import SNAPSHOT
+from tidewright.sizing import broadcast_if_small
 from tidewright.sources.staging import stage_and_measure
 
-MAX_LISTED_DAYS = 20_000
-
-# A snapshot of up to this many rows, about 50 MB, may be handed to a task whole.
+# A snapshot of up to this many rows, about 50 MB, may be handed to a task whole. A larger one is cut up.
 WHOLE_SNAPSHOT_ROWS = 2_000_000
 
 
@@ -27,6 +25,7 @@ class SnapshotList:
     """The snapshots on the days that ``requests`` ask about, as a ``table`` with their id and their ``row_count``.
 
     Listing them reads two run-length encoded columns, and tells the joins which snapshots have to be cut up.
+    ``observations`` are the stored rows of those days.
     """
 
     def __init__(self, observations: DataFrame, requests: DataFrame) -> None:
@@ -35,47 +34,30 @@ class SnapshotList:
         table, size = stage_and_measure(
             counted.withColumn("snapshot_id", F.monotonically_increasing_id()),
             snapshots=F.count("*"),
+            large_snapshots=F.count_if(is_large()),
             rows=F.sum("row_count"),
-            largest=F.max("row_count"),
         )
         self.observations = located(relevant)
         self.table = broadcast_if_small(table, size["snapshots"])
-        self.total_rows, self.whole_limit = size["rows"], WHOLE_SNAPSHOT_ROWS
-        self.has_large = size["largest"] > self.whole_limit
-
-    def is_large(self) -> Column:
-        return F.col("row_count") > self.whole_limit
+        self.total_rows = size["rows"]
+        self.mean_rows = size["rows"] / max(size["snapshots"], 1)
+        self.has_large = size["large_snapshots"] > 0
 
     def large_observations(self) -> DataFrame:
-        return self.observations.join(self.table.where(self.is_large()), SNAPSHOT, "left_semi")
-
-
-def on_requested_days(observations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Narrow the archive to the days that some window touches, as filters that prune partitions and row groups."""
-    span = F.sequence(F.unix_date(times.utc_day("window_start")), F.unix_date(times.utc_day("window_end")))
-    wanted = requests.where("window_start <= window_end").select(F.explode(span)).distinct()
-    days = sorted(day for (day,) in wanted.limit(MAX_LISTED_DAYS + 1).collect())
-    if len(days) > MAX_LISTED_DAYS:
-        return observations
-    if not days:
-        return observations.limit(0)
-    return with_day(observations).where(
-        f"obs_time >= timestamp_seconds({days[0] * 86400}) AND obs_time < timestamp_seconds({(days[-1] + 1) * 86400})"
-        f" AND unix_date(obs_day) IN ({', '.join(map(str, days))})"
-    )
+        return self.observations.join(self.table.where(is_large()), SNAPSHOT, "left_semi")
 
 
-def on_days_of(observations: DataFrame, rows: DataFrame, time: str = "obs_time") -> DataFrame:
-    """Narrow the archive to the days on which ``rows`` have a ``time``."""
-    return on_requested_days(observations, rows.selectExpr(f"{time} AS window_start", f"{time} AS window_end"))
+def is_large() -> Column:
+    """Whether the snapshot with this ``row_count`` is too large for one task."""
+    return F.col("row_count") > WHOLE_SNAPSHOT_ROWS
 
 
 def snapshots_in_window(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per request and snapshot in its window and tier: a range join, run as an equi-join on the hour."""
-    hours = F.sequence(times.hour_number("window_start"), times.hour_number("window_end"))
-    hourly = requests.where("window_start <= window_end").withColumn("hour", F.explode(hours))
     return (
-        hourly.join(snapshots.withColumn("hour", times.hour_number("obs_time")), "hour")
+        requests.where("window_start <= window_end")
+        .withColumn("hour", F.explode(times.hours_touched("window_start", "window_end")))
+        .join(snapshots.withColumn("hour", times.hour_number("obs_time")), "hour")
         .where("obs_time BETWEEN window_start AND window_end AND (tier IS NULL OR tier = resolution)")
         .drop("hour", "tier", "window_start", "window_end")
     )

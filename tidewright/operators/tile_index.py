@@ -17,26 +17,29 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
 from tidewright.functions.numbers import exact
-from tidewright.operators import skew
-from tidewright.operators.readings import first_by, located
+from tidewright.operators.filters import located
+from tidewright.operators.grouping import first_by
+from tidewright.operators.salting import SaltedSide
 from tidewright.schemas import EDGES, SNAPSHOT
+from tidewright.sizing import broadcast_if_small, fits_broadcast
 from tidewright.sources.staging import stage
 
-TILE = [*SNAPSHOT, "tile_row", "tile_col"]
+TILE_POSITION = ["tile_row", "tile_col"]
+TILE = [*SNAPSHOT, *TILE_POSITION]
 TILE_CELLS = 8
 
 # The side of a region, the part of a large snapshot that one task works on.
 REGION_TILES = 64
 
-# Repeats are resolved before the shuffle once any tile holds more rows than this, 16 per cell.
+# A tile with more rows than this, 16 per cell, is crowded with copies.
 MAX_RAW_TILE_ROWS = 1024
 
 
 class _Level(NamedTuple):
-    """The tiles of one level, listed in a ``tiles`` array per parent, and how many there are."""
+    """One row per parent with its children in the array ``tiles``, and the number of children in all."""
 
-    directory: DataFrame
-    tiles: int
+    parents: DataFrame
+    tile_count: int
 
 
 class TileIndex:
@@ -49,15 +52,16 @@ class TileIndex:
         self._rows = located(observations).withColumns(tile_position(catalog))
         tiles = stage(self._rows.groupBy(TILE).agg(*geo.bounding_box(), F.count("*").alias("row_count")))
         size = _measure(tiles)
-        self.snapshots = skew.broadcast_if_small(tiles.select(SNAPSHOT).distinct(), size.snapshots)
-        self._has_crowded_tile = size.fullest_tile > MAX_RAW_TILE_ROWS
+        self.snapshots = broadcast_if_small(tiles.select(SNAPSHOT).distinct(), size.snapshots)
+        self.has_crowded_tile = size.fullest_tile > MAX_RAW_TILE_ROWS
 
         self._levels: list[_Level] = []
+        parent_position = {name: F.floor(F.col(name) / fan_out) for name in TILE_POSITION}
         while size.widest_snapshot > 4 * fan_out**2:
-            tiles = stage(_group_tiles(tiles, lambda index: F.floor(F.col(index) / fan_out)))
+            tiles = stage(_gather(_as_children(tiles).withColumns(parent_position), TILE))
             self._levels.insert(0, _Level(tiles.select(*TILE, "tiles"), size.tiles))
             size = _measure(tiles)
-        top = _group_tiles(tiles, lambda _: F.lit(0))
+        top = _gather(_as_children(tiles), SNAPSHOT)
         self._levels.insert(0, _Level(top.select(*SNAPSHOT, "tiles"), size.tiles))
 
     def search(self, requests: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -66,27 +70,27 @@ class TileIndex:
         Each request names a snapshot. ``choose`` receives a row per request and ``tile`` on offer, a struct of its
         edges and its ``row_count``, and returns the rows whose tiles are worth looking into.
         """
-        for depth, level in enumerate(self._levels):
-            keys, requests = TILE if depth else SNAPSHOT, requests.drop("tile")
-            if skew.fits_broadcast(level.tiles):
-                offered = requests.join(F.broadcast(level.directory), keys)
+        keys = SNAPSHOT
+        for level in self._levels:
+            if fits_broadcast(level.tile_count):
+                parents = requests.drop("tile").join(F.broadcast(level.parents), keys)
             else:
-                offered = skew.Demand(requests, keys).join(level.directory)
-            chosen = choose(offered.withColumn("tile", F.explode("tiles")).drop("tiles", "tile_row", "tile_col"))
-            requests = chosen.select("*", "tile.tile_row", "tile.tile_col")
+                parents = SaltedSide.of(requests.drop("tile"), keys).join(level.parents)
+            offered = parents.withColumn("tile", F.explode("tiles")).drop("tiles", *TILE_POSITION)
+            requests, keys = choose(offered).select("*", "tile.tile_row", "tile.tile_col"), TILE
         return requests
 
-    def rows(self, demand: skew.Demand) -> DataFrame:
-        """The stored rows, with their tile, of at least the tiles in demand."""
-        return demand.restrict(self._rows)
+    def rows(self, wanted: SaltedSide) -> DataFrame:
+        """The stored rows, with their tile, of at least the ``wanted`` tiles."""
+        return wanted.prefilter(self._rows)
 
-    def readings(self, demand: skew.Demand, *totals: Column) -> DataFrame:
+    def readings(self, wanted: SaltedSide, *totals: Column) -> DataFrame:
         """Like :meth:`rows`, with one row per reading: the lowest ``u``, then ``v``."""
-        return first_by(self.rows(demand), [*TILE, "lat", "lon"], ["u", "v"], *totals)
+        return first_by(self.rows(wanted), [*TILE, "lat", "lon"], ["u", "v"], *totals)
 
-    def bounded_rows(self, demand: skew.Demand) -> DataFrame:
-        """For callers that resolve repeats themselves: :meth:`rows` if no tile has too many, else :meth:`readings`."""
-        return self.readings(demand) if self._has_crowded_tile else self.rows(demand)
+    def bounded_rows(self, wanted: SaltedSide) -> DataFrame:
+        """For callers that resolve repeats themselves: :meth:`rows`, or :meth:`readings` if any tile is crowded."""
+        return self.readings(wanted) if self.has_crowded_tile else self.rows(wanted)
 
 
 def tile_position(catalog: Catalog, lat: str = "lat", lon: str = "lon", tier: str = "resolution") -> dict[str, Column]:
@@ -98,23 +102,33 @@ def tile_position(catalog: Catalog, lat: str = "lat", lon: str = "lon", tier: st
     return {"tile_row": index(lat, "lat_step"), "tile_col": index(lon, "lon_step")}
 
 
-def pack_tiles(rows: DataFrame, *fields: Column | str) -> DataFrame:
-    """One row per tile with its rows in the array ``cells``. The caller must have bounded the rows per tile."""
-    return rows.groupBy(TILE).agg(F.collect_list(F.struct(*fields)).alias("cells"))
+def region_of(tile: dict[str, Column]) -> dict[str, Column]:
+    """The ``region_row`` and ``region_col`` of a :func:`tile_position`."""
+    return {
+        "region_row": F.floor(tile["tile_row"] / REGION_TILES),
+        "region_col": F.floor(tile["tile_col"] / REGION_TILES),
+    }
 
 
-def _group_tiles(tiles: DataFrame, parent: Callable[[str], Column]) -> DataFrame:
-    outline = F.struct("tile_row", "tile_col", *[exact(edge).alias(edge) for edge in EDGES], "row_count")
-    parents = tiles.select(
-        *SNAPSHOT, *[parent(index).alias(index) for index in ("tile_row", "tile_col")], *EDGES, outline.alias("tile")
-    )
-    return parents.groupBy(TILE).agg(
-        *geo.enclosing_box(), F.sum("tile.row_count").alias("row_count"), F.collect_list("tile").alias("tiles")
+def _as_children(tiles: DataFrame) -> DataFrame:
+    edges = [exact(edge).alias(edge) for edge in EDGES]
+    return tiles.withColumn("tile", F.struct(*TILE_POSITION, *edges, "row_count"))
+
+
+def _gather(children: DataFrame, parent: list[str]) -> DataFrame:
+    return children.groupBy(parent).agg(
+        *geo.enclosing_box(),
+        F.sum("row_count").alias("row_count"),
+        F.collect_list("tile").alias("tiles"),
     )
 
 
 def _measure(tiles: DataFrame) -> Row:
-    per_snapshot = tiles.groupBy(SNAPSHOT).agg(F.count("*").alias("tiles"), F.max("row_count").alias("fullest"))
-    return per_snapshot.selectExpr(
-        "count(*) AS snapshots", "sum(tiles) AS tiles", "max(tiles) AS widest_snapshot", "max(fullest) AS fullest_tile"
-    ).fillna(0).first()
+    per_snapshot = tiles.groupBy(SNAPSHOT).agg(F.count("*").alias("tiles"), F.max("row_count").alias("fullest_tile"))
+    overall = per_snapshot.agg(
+        F.count("*").alias("snapshots"),
+        F.sum("tiles").alias("tiles"),
+        F.max("tiles").alias("widest_snapshot"),
+        F.max("fullest_tile").alias("fullest_tile"),
+    )
+    return overall.fillna(0).first()

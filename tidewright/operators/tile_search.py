@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewright.operators.grouping import window_per
 from tidewright.operators.tile_index import TileIndex
 
 # Bounds only tighten from level to level, so a nearest search does best on a pyramid that widens slowly.
@@ -32,20 +33,22 @@ def tiles_near(
     A probe is a box in a snapshot, identified by ``keys``. Its ``bound`` column is the squared distance beyond which
     nothing is of interest. With ``excess``, tiles that could shorten the distance by at most that share are left out.
     """
-    surest_first = (
-        Window.partitionBy(*keys)
-        .orderBy("reach")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    surest_first = window_per(*keys).orderBy("reach").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def choose(offered: DataFrame) -> DataFrame:
-        measured = offered.withColumns({"gap": _gap(), "reach": _certain_reach()}).where("gap <= bound")
-        return measured.withColumn(
-            "bound", F.least("bound", F.nth_value("reach", count).over(surest_first))
-        ).where("gap <= bound")
+        return (
+            offered.withColumns({"gap": _gap(), "reach": _certain_reach()})
+            .where("gap <= bound")
+            .withColumn("bound", F.least("bound", F.nth_value("reach", count).over(surest_first)))
+            .where("gap <= bound")
+        )
 
     tiles = index.search(probes, choose)
-    return tiles.where(f"reach <= bound OR gap * {(1 + excess) ** 2}D < bound") if excess else tiles
+    if not excess:
+        return tiles
+    sets_the_bound = F.col("reach") <= F.col("bound")
+    could_be_much_nearer = F.col("gap") * (1 + excess) ** 2 < F.col("bound")
+    return tiles.where(sets_the_bound | could_be_much_nearer)
 
 
 def _gap() -> Column:
@@ -58,10 +61,11 @@ def _gap() -> Column:
 def _certain_reach() -> Column:
     """The squared distance within which every point of the probe has a reading of the tile."""
 
-    def squares(low: str, high: str) -> tuple[Column, Column]:
-        to_sides = [F.expr(f"greatest(tile.{side} - {low}, {high} - tile.{side})") for side in (low, high)]
-        near, far = F.least(*to_sides), F.greatest(*to_sides)
+    def squares_to_sides(low: str, high: str) -> tuple[Column, Column]:
+        distances = [F.expr(f"greatest(tile.{side} - {low}, {high} - tile.{side})") for side in (low, high)]
+        near, far = F.least(*distances), F.greatest(*distances)
         return near * near, far * far
 
-    (near_north, far_north), (near_east, far_east) = squares("south", "north"), squares("west", "east")
+    near_north, far_north = squares_to_sides("south", "north")
+    near_east, far_east = squares_to_sides("west", "east")
     return F.least(near_north + far_east, far_north + near_east)

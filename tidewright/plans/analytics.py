@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.analytics import eddies, fields, statistics, timeseries
+from tidewright.analytics import eddies, fields, statistics, tiers, timeseries
 from tidewright.analytics.daily_table import DailyMeans
 from tidewright.functions import times
-from tidewright.operators.readings import with_day
+from tidewright.operators.filters import with_day
 from tidewright.plans.stores import imported_archive
 from tidewright.schemas import TIER_DAY
 from tidewright.sources.grid_csv import good_lines
@@ -24,7 +24,7 @@ def daily_means_refresh(spark: SparkSession, data_dir: str, output: str | None =
     """Store the daily cell means, then bring them up to date with the landed files, touching only the days affected."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
     archive, means = imported_archive(tables, out), DailyMeans(spark, out.path("daily_means"))
-    means.build(archive.scan())
+    means.build(tables.readings)
     return means.refresh(good_lines(tables.grid_lines, tables.catalog), archive)
 
 
@@ -90,13 +90,13 @@ def eddy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regrid each finer tier onto each coarser one, and measure per day how well they agree."""
     tables = Tables(spark, data_dir)
-    return fields.tier_agreement(tables.readings, tables.catalog)
+    return tiers.tier_agreement(tables.readings, tables.catalog)
 
 
 def best_available_mosaic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Blend the tiers into one hourly field of the finest data in each place, and store it by day."""
     tables = Tables(spark, data_dir)
-    mosaic = fields.finest_mosaic(tables.readings, tables.catalog).withColumn("obs_day", times.utc_day("hour_start"))
+    mosaic = tiers.finest_mosaic(tables.readings, tables.catalog).withColumn("obs_day", times.utc_day("hour_start"))
     return Output(spark, output).table("mosaic", mosaic, ["obs_day"], ["hour_start"]).drop("obs_day")
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.drift import reports, routes, tracks, transport
+from tidewright.drift import exposure, reports, routes, tracks, transport
 from tidewright.lookups import points, validation
+from tidewright.operators.presentation import VELOCITY_FIELDS
 from tidewright.sources.outputs import Output
 from tidewright.sources.tables import Tables
 
@@ -18,26 +19,24 @@ def drift_tracks(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def drift_backtrack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace found objects backward in time to estimate where they came from."""
-    return _tracks(Tables(spark, data_dir), backward=True).select(tracks.PATH_FIELDS)
+    return _tracks(Tables(spark, data_dir), backward=True).drop(*VELOCITY_FIELDS)
 
 
 def drift_in_radius(spark: SparkSession, data_dir: str, radius: float = points.COVERAGE_RADIUS_DEGREES) -> DataFrame:
     """Trace drift with only the currents measured near the object, switching tiers as it moves."""
-    return _tracks(Tables(spark, data_dir), radius=radius).select(tracks.PATH_FIELDS)
+    return _tracks(Tables(spark, data_dir), radius=radius).drop(*VELOCITY_FIELDS)
 
 
 def drift_forced_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace requests in the one tier they name, and measure how far that moves the end from the automatic choice."""
     tables = Tables(spark, data_dir)
-    return tracks.compare_forced_tier(
-        validation.check_drifts(tables.drift_requests), tables.observations, tables.catalog
-    )
+    return tracks.compare_forced_tier(_checked(tables), tables.observations, tables.catalog)
 
 
 def drift_search_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn an uncertain last known position into an hourly search centre, radius and box."""
     tables = Tables(spark, data_dir)
-    return tracks.search_areas(validation.check_drifts(tables.drift_requests), tables.observations, tables.catalog)
+    return tracks.search_areas(_checked(tables), tables.observations, tables.catalog)
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +57,18 @@ def drift_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every track as one JSON document with its incident, horizon, trajectory and warnings."""
     tables = Tables(spark, data_dir)
-    documents = reports.track_documents(validation.check_drifts(tables.drift_requests), _tracks(tables))
-    return reports.describe_track_documents(Output(spark, output).documents("drift", documents, reports.TRACK_DOCUMENT))
+    return reports.export_tracks(_checked(tables), _tracks(tables), Output(spark, output), "drift")
 
 
 def drift_exposure_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map per sea tile how many drifting objects reach it, how soon and for how long."""
-    return reports.exposure_map(_tracks(Tables(spark, data_dir)))
+    return exposure.exposure_map(_tracks(Tables(spark, data_dir)))
 
 
 def drift_box_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which objects are inside which requested areas during the following day, and when they get there."""
     tables = Tables(spark, data_dir)
-    return reports.box_entries(_tracks(tables), validation.check_areas(tables.area_requests))
+    return exposure.box_entries(_tracks(tables), validation.check_areas(tables.area_requests))
 
 
 def drift_route_clusters(spark: SparkSession, data_dir: str, route_count: int = routes.ROUTES) -> DataFrame:
@@ -90,6 +88,10 @@ def flow_stretching(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.stretching(transport.daily_releases(tables.observations, tables.catalog), tables.catalog)
 
 
+def _checked(tables: Tables) -> DataFrame:
+    return validation.check_drifts(tables.drift_requests)
+
+
 def _tracks(tables: Tables, *, backward: bool = False, radius: float | None = None) -> DataFrame:
-    checked = validation.check_drifts(tables.drift_requests)
+    checked = _checked(tables)
     return tracks.trace_requests(checked, tables.observations, tables.catalog, backward=backward, radius=radius)

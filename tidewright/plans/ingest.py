@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from tidewright.functions import times
 from tidewright.ingest import audits, late_data, staleness
+from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog
 from tidewright.ingest.collector import Collector, dry_run
-from tidewright.ingest.schedule import BACKFILL_DAYS, Schedule
-from tidewright.lookups.jobs import StoredPointAnswers
-from tidewright.plans.stores import ARCHIVE_FOLDER, LOG_FOLDER, RUN_TIME, imported_archive, imported_log
+from tidewright.lookups.stored_answers import StoredPointAnswers
+from tidewright.plans.stores import RUN_TIME, imported_archive, imported_log
 from tidewright.schemas import TIER_DAY
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.ingest_log import ENTRY_KEY, IngestLog, file_entries
 from tidewright.sources.outputs import Output
 from tidewright.sources.staging import stage
-from tidewright.sources.tables import Tables
+from tidewright.sources.tables import ARCHIVE_FOLDER, LOG_FOLDER, Tables
 
 
 def collect_incremental(
@@ -61,9 +61,11 @@ def collect_first_backfill(
     )
     collector.run(out, check_staleness=False)
 
-    rows = collector.schedule.in_chunks(archive.scan().withColumn("dataset", tables.catalog.of_tier("dataset")))
+    rows = collector.backlog.in_chunks(archive.scan().withColumn("dataset", tables.catalog.of_tier("dataset")))
     stored = rows.groupBy("dataset", "chunk_start").agg(
-        F.max("obs_time").alias("last_time"), F.count("*").alias("rows_stored"), F.avg("u").alias("mean_u")
+        F.max("obs_time").alias("last_time"),
+        F.count("*").alias("rows_stored"),
+        F.avg("u").alias("mean_u"),
     )
     return log.read().join(stored.drop("chunk_start"), ENTRY_KEY)
 
@@ -77,9 +79,7 @@ def collect_dry_run(
 ) -> DataFrame:
     """Report where the collector would resume each dataset and how many rows it would load, writing nothing."""
     tables = Tables(spark, data_dir)
-    return dry_run(
-        tables.grid_lines, tables.ingest_log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days
-    )
+    return dry_run(tables.grid_lines, Backlog(tables.catalog.only(dataset), tables.ingest_log, run_time, backfill_days))
 
 
 def collect_restart(
@@ -87,21 +87,25 @@ def collect_restart(
 ) -> DataFrame:
     """Rehearse recovery: stop a collector between storing and logging, and let a second run finish the work.
 
-    The first run gets through the files of every other dataset only. The second knows nothing but what is stored.
+    The first run stops after storing the coarsest dataset. The second knows nothing but what is stored.
     Returns the archive's rows and the log's entries per tier and day, which equal those of an uninterrupted run.
     """
     tables, out = Tables(spark, data_dir), Output(spark, output)
 
-    def collector(lines: DataFrame) -> Collector:
-        return Collector(lines, imported_archive(tables, out), imported_log(tables, out), tables.catalog, run_time)
+    def fresh_collector(dataset: str | None = None) -> Collector:
+        archive, log = imported_archive(tables, out), imported_log(tables, out)
+        return Collector(tables.grid_lines, archive, log, tables.catalog, run_time, dataset=dataset)
 
-    collector(tables.grid_lines.where(F.col("dataset").isin(tables.catalog.datasets[::2]))).store()
-    second = collector(tables.grid_lines)
+    fresh_collector(tables.catalog.datasets[-1]).store()
+    second = fresh_collector()
     second.run(out)
 
-    logged = second.log.read().groupBy(
-        tables.catalog.of_dataset("resolution").alias("resolution"), times.utc_day("last_time").alias("obs_day")
-    ).agg(F.count("*").alias("log_entries"), F.sum("rows_added").alias("logged_rows"))
+    logged = (
+        second.log.read()
+        .withColumns({"resolution": tables.catalog.of_dataset("resolution"), "obs_day": times.utc_day("last_time")})
+        .groupBy(TIER_DAY)
+        .agg(F.count("*").alias("log_entries"), F.sum("rows_added").alias("logged_rows"))
+    )
     stored = second.archive.inventory().select(*TIER_DAY, "total_rows", "mean_u", "mean_v")
     return stored.join(logged, TIER_DAY, "left").fillna(0, ["log_entries", "logged_rows"])
 
@@ -114,8 +118,8 @@ def point_answers_refresh(
     archive = imported_archive(tables, out)
     answers = StoredPointAnswers(out.path("answers"), tables.point_requests, tables.catalog)
     answers.build(archive.scan())
-    added = Collector(tables.grid_lines, archive, imported_log(tables, out), tables.catalog, run_time).run(out).appended
-    return answers.refresh(archive.scan(), added)
+    collected = Collector(tables.grid_lines, archive, imported_log(tables, out), tables.catalog, run_time).run(out)
+    return answers.refresh(archive.scan(), collected.appended)
 
 
 def fetch_plan(
@@ -123,7 +127,7 @@ def fetch_plan(
 ) -> DataFrame:
     """List the intervals that each dataset still has to fetch, with the subset expression for the source."""
     tables = Tables(spark, data_dir)
-    return Schedule(tables.catalog, tables.ingest_log, run_time, backfill_days).fetch_plan()
+    return Backlog(tables.catalog, tables.ingest_log, run_time, backfill_days).fetch_plan()
 
 
 def staleness_alert(

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.lookups import areas, documents, jobs, maps, points, series, unanswered, validation
-from tidewright.operators.readings import readable_readings
+from tidewright.lookups import areas, documents, jobs, maps, points, series, stations, unanswered, validation
+from tidewright.operators.presentation import readable_readings
 from tidewright.session import concurrently
 from tidewright.sources.outputs import Output
 from tidewright.sources.staging import stage
@@ -20,7 +18,14 @@ STATION_LAT, STATION_LON = 35.8137, -154.1861
 def request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check all four kinds of request, normalise their times to UTC, and quarantine the bad ones with a reason."""
     tables = Tables(spark, data_dir)
-    checked = validation.by_kind(_check_lookups(tables) | {"drift": validation.check_drifts(tables.drift_requests)})
+    checked = validation.by_kind(
+        {
+            "point": validation.check_points(tables.point_requests, tables.catalog),
+            "series": validation.check_series(tables.series_requests),
+            "area": validation.check_areas(tables.area_requests, tables.catalog),
+            "drift": validation.check_drifts(tables.drift_requests),
+        }
+    )
     Output(spark, output).table("quarantine", validation.rejected(checked))
     return checked.select("kind", "request_id", "reason", "start_time", "end_time")
 
@@ -28,9 +33,12 @@ def request_validation(spark: SparkSession, data_dir: str, output: str | None =
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid point, series and area requests that the archive has no data for, with the cause."""
     tables = Tables(spark, data_dir)
-    checked = _check_lookups(tables)
     return unanswered.explain_unanswered(
-        checked["point"], checked["series"], checked["area"], tables.observations, tables.catalog
+        validation.check_points(tables.point_requests, tables.catalog),
+        validation.check_series(tables.series_requests),
+        validation.check_areas(tables.area_requests, tables.catalog),
+        tables.observations,
+        tables.catalog,
     )
 
 
@@ -76,7 +84,7 @@ def station_history(
     spark: SparkSession, data_dir: str, lat: float = STATION_LAT, lon: float = STATION_LON
 ) -> DataFrame:
     """Give the whole hourly record at one station, per tier, without the 30-day limit of a series request."""
-    return points.station_record(Tables(spark, data_dir).observations, lat, lon)
+    return stations.station_record(Tables(spark, data_dir).observations, lat, lon)
 
 
 def series_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -88,15 +96,14 @@ def series_lookup(spark: SparkSession, data_dir: str, output: str | None = None)
 def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each requested series: completeness, mean and peak speed, and net displacement."""
     tables = Tables(spark, data_dir)
-    checked = stage(validation.check_series(tables.series_requests))
+    checked = _series(tables)
     return series.summarise_series(checked, series.answer_series(checked, tables.observations, tables.catalog))
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each requested series regular, interpolating short gaps and marking long ones."""
     tables = Tables(spark, data_dir)
-    checked = stage(validation.check_series(tables.series_requests))
-    return series.fill_series_gaps(series.answer_series(checked, tables.observations, tables.catalog))
+    return series.fill_series_gaps(series.answer_series(_series(tables), tables.observations, tables.catalog))
 
 
 def area_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,36 +115,26 @@ def area_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -
 def area_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise everything in each requested box, and show which answers the row limit cuts short."""
     tables = Tables(spark, data_dir)
-    return areas.summarise_areas(
-        stage(validation.check_areas(tables.area_requests)), tables.observations, tables.catalog
-    )
+    return areas.summarise_areas(_areas(tables), tables.observations, tables.catalog)
 
 
 def area_sample(spark: SparkSession, data_dir: str, size: int = areas.SAMPLE_SIZE) -> DataFrame:
     """Thin large area answers to an even sample, instead of cutting them off at one side."""
     tables = Tables(spark, data_dir)
-    return areas.sample_areas(
-        stage(validation.check_areas(tables.area_requests)), tables.observations, tables.catalog, size
-    )
+    return areas.sample_areas(_areas(tables), tables.observations, tables.catalog, size)
 
 
 def reading_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the answer to each point, series and area request as one JSON document, in a folder per kind."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    exports = {
-        "point": (points.answer_points, documents.point_documents, documents.POINT_DOCUMENT),
-        "series": (series.answer_series, documents.list_documents, documents.LIST_DOCUMENT),
-        "area": (areas.answer_areas, documents.list_documents, documents.LIST_DOCUMENT),
-    }
-    checked = _check_lookups(tables)
-
-    def export(kind: str) -> DataFrame:
-        answer, compose, schema = exports[kind]
-        answers = answer(stage(checked[kind]), tables.observations, tables.catalog)
-        return documents.describe_documents(out.documents(kind, compose(answers), schema))
-
-    described = concurrently(spark, *[partial(export, kind) for kind in exports])
-    return validation.by_kind(dict(zip(exports, described)))
+    observations, catalog = tables.observations, tables.catalog
+    of_points, of_series, of_areas = concurrently(
+        spark,
+        lambda: documents.export_points(points.answer_points(_points(tables), observations, catalog), out, "point"),
+        lambda: documents.export_lists(series.answer_series(_series(tables), observations, catalog), out, "series"),
+        lambda: documents.export_lists(areas.answer_areas(_areas(tables), observations, catalog), out, "area"),
+    )
+    return validation.by_kind({"point": of_points, "series": of_series, "area": of_areas})
 
 
 def reading_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +164,9 @@ def _points(tables: Tables) -> DataFrame:
     return stage(validation.check_points(tables.point_requests))
 
 
-def _check_lookups(tables: Tables) -> dict[str, DataFrame]:
-    return {
-        "point": validation.check_points(tables.point_requests, tables.catalog),
-        "series": validation.check_series(tables.series_requests),
-        "area": validation.check_areas(tables.area_requests, tables.catalog),
-    }
+def _series(tables: Tables) -> DataFrame:
+    return stage(validation.check_series(tables.series_requests))
+
+
+def _areas(tables: Tables) -> DataFrame:
+    return stage(validation.check_areas(tables.area_requests))

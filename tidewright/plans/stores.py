@@ -7,14 +7,11 @@ from datetime import UTC, datetime
 from tidewright.sources.archive import Archive
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
-from tidewright.sources.tables import Tables
+from tidewright.sources.tables import ARCHIVE_FOLDER, LOG_FOLDER, Tables
 
 # What "now" means to a job that is not told. It is fixed so that a run over a data folder can be repeated.
 RUN_TIME = datetime(2025, 4, 3, 12, 5, tzinfo=UTC)
 
-ARCHIVE_FOLDER = "archive"
-LOG_FOLDER = "ingest_log"
-
 
 def imported_archive(tables: Tables, output: Output) -> Archive:
     """The archive in ``output``, first filled with the folder's observations, repeats included, if it is new."""

@@ -1,12 +1,13 @@
 """Jobs that replay the tables of a data folder through the streaming jobs.
 
-The input is delivered in slices. The stream is stopped after each and restarted from its checkpoint for the next,
-and the job returns its stored result once everything has been through.
+The input is delivered in instalments. The stream is stopped after each and restarted from its checkpoint for the
+next, and the job returns its stored result once everything has been through.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewright.plans.stores import imported_archive, imported_log
 from tidewright.schemas import OBSERVATION
@@ -14,34 +15,41 @@ from tidewright.sources.archive import Archive
 from tidewright.sources.outputs import Output
 from tidewright.sources.tables import Tables, read_table
 from tidewright.streaming import monitors
-from tidewright.streaming.ingest import CoverageBoard, LatestCurrents, ingest_continuously
+from tidewright.streaming.ingest import ingest_continuously
+from tidewright.streaming.live_tables import CoverageBoard, LatestCurrents
+from tidewright.streaming.replay import Replay, run_replays
 from tidewright.streaming.requests import PointAnswers, WaitingAreas
-from tidewright.streaming.running import Progress, Replay, drain_each_delivery
+from tidewright.streaming.running import Progress
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the archive and the log current as files land, late data included. Returns the rows added."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    archive, log, files = imported_archive(tables, out).table, imported_log(tables, out).table, _landing(tables, out)
-    drain_each_delivery(
-        lambda: ingest_continuously(files.stream(), tables.catalog, archive.path, log.path, _progress(out)), files
-    )
+    archive, log = imported_archive(tables, out).table, imported_log(tables, out).table
+    files = _landing(tables, out)
+
+    def start() -> StreamingQuery:
+        return ingest_continuously(files.stream(), tables.catalog, archive.path, log.path, _progress(out))
+
+    run_replays(start, files)
     return Archive(spark, archive.path).table.read_added_since(archive.version).select(OBSERVATION)
 
 
 def stream_latest_currents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain the table of present conditions, the newest reading of every cell, as lines arrive in any order."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    latest, lines = LatestCurrents(spark, out.path("latest")), Replay(tables.grid_lines, out.path("landing"))
-    drain_each_delivery(lambda: latest.follow(lines.stream(), tables.catalog, _progress(out)), lines)
+    latest = LatestCurrents(spark, out.path("latest"))
+    lines = Replay(tables.grid_lines, out.path("landing"))
+    run_replays(lambda: latest.follow(lines.stream(), tables.catalog, _progress(out)), lines)
     return latest.read()
 
 
 def stream_snapshot_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a live board of rows, cells and speeds per tier and hour as observations arrive late or twice."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    board, rows = CoverageBoard(spark, out.path("board")), Replay(tables.observations, out.path("arrivals"))
-    drain_each_delivery(lambda: board.follow(rows.stream(), _progress(out)), rows)
+    board = CoverageBoard(spark, out.path("board"))
+    rows = Replay(tables.observations, out.path("arrivals"))
+    run_replays(lambda: board.follow(rows.stream(), _progress(out)), rows)
     return board.read()
 
 
@@ -49,7 +57,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, output: str | None = No
     """Track a high-water mark per dataset as files land, and report how much of each file came too late."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
     files, path = _landing(tables, out), out.path("late_files")
-    drain_each_delivery(lambda: monitors.watch_late_files(files.stream(), tables.catalog, path, _progress(out)), files)
+    run_replays(lambda: monitors.watch_late_files(files.stream(), tables.catalog, path, _progress(out)), files)
     return read_table(spark, path, monitors.LATE_FILES)
 
 
@@ -57,7 +65,7 @@ def stream_feed_silences(spark: SparkSession, data_dir: str, output: str | None
     """Record every spell in which a dataset delivered nothing usable for too long."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
     files, path = _landing(tables, out), out.path("silences")
-    drain_each_delivery(lambda: monitors.watch_silences(files.stream(), tables.catalog, path, _progress(out)), files)
+    run_replays(lambda: monitors.watch_silences(files.stream(), tables.catalog, path, _progress(out)), files)
     return read_table(spark, path, monitors.SILENCES)
 
 
@@ -66,20 +74,25 @@ def stream_point_answers(spark: SparkSession, data_dir: str, output: str | None
     tables, out = Tables(spark, data_dir), Output(spark, output)
     answers = PointAnswers(spark, out.path("answers"))
     requests = Replay(tables.point_requests, out.path("requests"), ordered_by="received_at")
-    drain_each_delivery(
-        lambda: answers.follow(requests.stream(), tables.observations, tables.catalog, _progress(out)), requests
-    )
+
+    def start() -> StreamingQuery:
+        return answers.follow(requests.stream(), tables.observations, tables.catalog, _progress(out))
+
+    run_replays(start, requests)
     return answers.read()
 
 
 def stream_waiting_areas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match area requests that came before their data with the files that land afterwards, and report the wait."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    waits, files = WaitingAreas(spark, out.path("waits")), _landing(tables, out)
+    waits = WaitingAreas(spark, out.path("waits"))
+    files = _landing(tables, out)
     requests = Replay(tables.area_requests, out.path("requests"), ordered_by="received_at")
-    drain_each_delivery(
-        lambda: waits.follow(requests.stream(), files.stream(), tables.catalog, _progress(out)), requests, files
-    )
+
+    def start() -> StreamingQuery:
+        return waits.follow(requests.stream(), files.stream(), tables.catalog, _progress(out))
+
+    run_replays(start, requests, files)
     return waits.read()
 
 

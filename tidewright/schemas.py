@@ -10,6 +10,7 @@ READING = ["resolution", "obs_time", "lat", "lon"]
 OBSERVATION = [*READING, "u", "v"]
 TIER_DAY = ["resolution", "obs_day"]
 EDGES = ["south", "north", "west", "east"]
+GRID_POSITION = ["grid_row", "grid_col"]
 
 FEED_CATALOG = """
     dataset string, resolution string, res_rank int, source_id string, chunk_hours int,

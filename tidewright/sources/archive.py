@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from tidewright import schemas
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.operators.readings import Box, distinct_readings, first_by, with_day, within_box, within_time
+from tidewright.operators.filters import Box, with_day, within_box, within_time
+from tidewright.operators.grouping import first_by
+from tidewright.operators.repeats import distinct_readings
 from tidewright.schemas import OBSERVATION, READING, TIER_DAY
+from tidewright.sizing import collect_if_small
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Partition, StoredTable
 
 COLD_CODEC = "zstd"
+MAX_LISTED_SNAPSHOTS = 20_000
 
 # Sorted files let Parquet's statistics skip the hours and latitudes that a lookup does not ask for.
 _FILE_ORDER = ["obs_time", "lat", "lon"]
@@ -36,28 +40,41 @@ class Archive:
         box: Box | None = None,
     ) -> DataFrame:
         """The stored rows with their ``obs_day``, optionally of one tier, an inclusive time range and a box."""
+        first_day = times.as_utc(start).date() if start else date.min
+        last_day = times.as_utc(end).date() if end else date.max
 
-        def wanted(partition: Partition) -> bool:
+        def is_wanted(partition: Partition) -> bool:
             tier, day = partition
-            return resolution in (None, tier) and (start is None or day >= _day(start)) and (
-                end is None or day <= _day(end)
-            )
+            return resolution in (None, tier) and first_day <= date.fromisoformat(day) <= last_day
 
-        rows = within_time(self.table.read(wanted), start, end)
+        rows = within_time(self.table.read(is_wanted), start, end)
         return rows if box is None else within_box(rows, box)
 
     def days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the tiers and days that ``rows`` fall in."""
         return self.table.read_touched_by(with_day(rows))
 
+    def snapshots_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows of the snapshots that ``rows`` fall in. For a new hour that is nothing."""
+        if not self.table.exists():
+            return self.scan()
+        snapshots = with_day(rows).select(*TIER_DAY, F.unix_micros("obs_time").alias("micros")).distinct()
+        listed = collect_if_small(snapshots, MAX_LISTED_SNAPSHOTS)
+        if listed is None:
+            return self.days_of(rows)
+        days = {(snapshot.resolution, snapshot.obs_day.isoformat()) for snapshot in listed}
+        on_those_days = self.table.read(lambda partition: partition in days)
+        return on_those_days.where(times.is_among("obs_time", {snapshot.micros for snapshot in listed}))
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` exactly as they are, repeats included, and return them as read back."""
         return self.table.append(with_day(rows.select(OBSERVATION)), _FILE_ORDER).select(OBSERVATION)
 
     def missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
-        """One row per offered reading that is not stored: the first by ``precedence``, ``u`` and ``v``."""
+        """One row per offered reading that is not stored: the first by ``precedence``, then the lowest values."""
         chosen = first_by(offered, READING, [*precedence, "u", "v"]).select(OBSERVATION)
-        return chosen.join(self.days_of(offered).select(READING).distinct(), READING, "left_anti")
+        stored = self.snapshots_of(offered).select(READING).distinct()
+        return chosen.join(stored, READING, "left_anti")
 
     def append_missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """Store the :meth:`missing` readings and return them. Offering the same rows again adds nothing."""
@@ -68,45 +85,45 @@ class Archive:
 
         Returns each change as read back, ``inserted`` or ``updated``, with the values that it replaced.
         """
-        readings = stage(readings.select(OBSERVATION))
-        stored = distinct_readings(self.days_of(readings)).withColumnsRenamed({"u": "old_u", "v": "old_v"})
-        changes = stage(readings.join(stored, READING, "left").where("NOT (u <=> old_u AND v <=> old_v)"))
+        offered = stage(readings.select(OBSERVATION))
+        stored = distinct_readings(self.snapshots_of(offered)).withColumnsRenamed({"u": "old_u", "v": "old_v"})
+        changes = stage(offered.join(stored, READING, "left").where("NOT (u <=> old_u AND v <=> old_v)"))
 
         kept = self.days_of(changes).join(changes, READING, "left_anti")
         merged = self.table.replace(kept.unionByName(with_day(changes.select(OBSERVATION))), _FILE_ORDER)
-        return merged.join(changes.drop("u", "v"), READING).selectExpr(
-            *READING, "IF(old_u IS NULL, 'inserted', 'updated') AS outcome", "old_u", "old_v", "u", "v"
-        )
+
+        outcome = F.when(F.isnull("old_u"), "inserted").otherwise("updated")
+        read_back = merged.join(changes.drop("u", "v"), READING)
+        return read_back.select(*READING, outcome.alias("outcome"), "old_u", "old_v", "u", "v")
 
     def compact(self, catalog: Catalog, now: datetime) -> int:
         """Rewrite the cold days that are not yet compacted, compressed and newest first. Returns how many."""
-        warm_from = {feed.resolution: _day(now - timedelta(days=feed.cold_after_days)) for feed in catalog}
+        today = times.as_utc(now).date()
+        first_warm_day = {feed.resolution: today - timedelta(days=feed.cold_after_days) for feed in catalog}
         due = {
             (tier, day)
             for (tier, day), codecs in self.table.codecs().items()
-            if day < warm_from.get(tier, "") and codecs != [COLD_CODEC]
+            if date.fromisoformat(day) < first_warm_day.get(tier, date.min) and codecs != [COLD_CODEC]
         }
         if due:
-            self.table.replace(self.table.read(due.__contains__), [F.desc("obs_time"), "lat", "lon"], codec=COLD_CODEC)
+            cold_rows = self.table.read(lambda partition: partition in due)
+            self.table.replace(cold_rows, [F.desc("obs_time"), "lat", "lon"], codec=COLD_CODEC)
         return len(due)
 
     def inventory(self) -> DataFrame:
         """Per tier and day: rows, snapshots, time span, mean velocity and the number of files."""
-        per_file_and_time = self.scan().withColumn("file", F.input_file_name()).groupBy(
-            *TIER_DAY, "obs_time", "file"
-        ).agg(
-            F.count("*").alias("row_count"), F.sum("u").alias("sum_u"), F.sum("v").alias("sum_v")
+        per_file_and_time = (
+            self.scan()
+            .withColumn("file", F.input_file_name())
+            .groupBy(*TIER_DAY, "obs_time", "file")
+            .agg(F.count("*").alias("row_count"), F.sum("u").alias("sum_u"), F.sum("v").alias("sum_v"))
         )
         return per_file_and_time.groupBy(TIER_DAY).agg(
             F.sum("row_count").alias("total_rows"),
             F.count_distinct("obs_time").alias("snapshots"),
             F.min("obs_time").alias("earliest"),
             F.max("obs_time").alias("latest"),
-            F.expr("sum(sum_u) / sum(row_count) AS mean_u"),
-            F.expr("sum(sum_v) / sum(row_count) AS mean_v"),
+            (F.sum("sum_u") / F.sum("row_count")).alias("mean_u"),
+            (F.sum("sum_v") / F.sum("row_count")).alias("mean_v"),
             F.count_distinct("file").alias("data_files"),
         )
-
-
-def _day(moment: datetime) -> str:
-    return times.as_utc(moment).date().isoformat()

@@ -1,10 +1,11 @@
-"""Folders on whatever storage Spark is configured for (local disk, HDFS or an object store)."""
+"""Folders on whatever storage Spark is configured for: local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tidewright.session import is_single_machine
@@ -23,8 +24,13 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths, relative to this folder, that match ``pattern``."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._child(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        paths = [status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or []]
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching ``pattern``, if there is any."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -45,7 +51,7 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
 

@@ -6,115 +6,115 @@ value. Further fields are ignored. No line can fail a job.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.functions.numbers import all_finite
-from tidewright.schemas import OBSERVATION
+from tidewright.schemas import EDGES, OBSERVATION
 from tidewright.sources.staging import stage
 
 LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 HEADER_LINES = 2
 ORIGIN = ["file_id", "line_no", "dataset", "landed_at"]
 
-# Verdicts on lines that are left out as a matter of course, and so do not go to the quarantine.
+# Verdicts on lines that are taken or left out as a matter of course, and so do not go to the quarantine.
 ROUTINE_VERDICTS = ["good", "header", "no_value"]
 
-_NUMBERS = {"lat": 1, "lon": 2, "u": 3, "v": 4}
-_DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
-_NAN = r"\s*+(?i:nan)\s*+"
+_FIELDS = ["time", "lat", "lon", "u", "v"]
+
+# Spark's cast accepts more than the format does (hexadecimal, "1.5f", "Infinity"), so patterns decide what is a
+# number. Their quantifiers are possessive, which keeps matching linear on lines with thousands of digits.
+_NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
+_NUMBER_OR_NAN = rf"(?:{_NUMBER}|\s*+(?i:nan)\s*+)"
+_LINE_WITH_NUMBERS = rf"\A[^,]*+,{_NUMBER},{_NUMBER},{_NUMBER_OR_NAN},{_NUMBER_OR_NAN}(?:,|\z)"
+_LINE_WITH_VALUE = rf"\A{times.GRID_TIME},{_NUMBER},{_NUMBER},{_NUMBER},{_NUMBER}(?:,|\z)"
 
 
-def read_grid_files(spark: SparkSession, landing: str | list[str]) -> DataFrame:
+def read_grid_files(spark: SparkSession, landing: str | list[str], landed_after: datetime | None = None) -> DataFrame:
     """The lines of ``<landing>/<dataset>/*.csv``, or of a list of such files, in the form of the ``grid_lines`` table.
 
-    A file's id is a hash of its path and modification time, which is also its landing time. Large files are read
-    in parallel splits; a line's number is its place in its split plus the sizes of the splits before.
+    A file's modification time is its landing time, and its id is a hash of that time and its path. With
+    ``landed_after``, older files are not opened.
     """
-    text = spark.read.schema("value string").text(landing, lineSep="\n", **LANDED_FILES)
-    lines = stage(
-        text.selectExpr(
-            "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
-            "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS dataset",
-            "_metadata.file_modification_time AS landed_at",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS position",
-            "try_validate_utf8(value) AS line_text",
-        )
+    reader = spark.read.schema("value string").options(lineSep="\n", **LANDED_FILES)
+    if landed_after is not None:
+        reader = reader.options(modifiedAfter=f"{times.as_utc(landed_after):%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+    lines = reader.text(landing).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
+        "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS dataset",
+        "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        "try_validate_utf8(value) AS line_text",
     )
-    splits = lines.groupBy("file_id", "split_start").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("size")
-    offsets = splits.select("file_id", "split_start", (before - F.col("first") + 1).alias("offset"))
-    numbered = lines.join(offsets, ["file_id", "split_start"]).withColumn("line_no", F.expr("int(position + offset)"))
-    return numbered.select(*ORIGIN, "line_text")
+    return _with_line_numbers(stage(lines)).select(*ORIGIN, "line_text")
 
 
 def good_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """The lines that stand for an observation, typed, with their origin. Works on streams too.
 
-    One pattern match discards the majority that hold no value before anything is split or converted.
+    Most lines hold NaN. A glance at the fourth field discards those before any pattern is matched or field converted.
     """
-    shaped = F.col("line_text").rlike(rf"\A{times.GRID_TIME}(?:,{_DECIMAL}){{4}}(?:,|\z)")
-    fields = _with_fields(lines.where((F.col("line_no") > HEADER_LINES) & shaped))
-    typed = fields.where(_in_bounds(catalog)).withColumns(
-        _values(catalog) | {"obs_time": F.try_to_timestamp(_field(0))}
-    )
-    return _computed_once(typed.select(*ORIGIN, *OBSERVATION)).where(F.isnotnull("obs_time") & all_finite(*_NUMBERS))
+    has_nan = F.substring_index("line_text", ",", 4).endswith("NaN")
+    is_data = F.col("line_no") > HEADER_LINES
+    parsed = _parse(lines.where(is_data & ~has_nan & F.col("line_text").rlike(_LINE_WITH_VALUE)))
+    good = parsed.where(F.isnotnull("obs_time") & all_finite("u", "v") & _is_in_bounds(catalog))
+    return good.withColumn("resolution", catalog.of_dataset("resolution")).select(*ORIGIN, *OBSERVATION)
 
 
 def judge_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Every line with its ``verdict``, and its typed values if that is ``good``."""
-
-    def is_number(name: str) -> Column:
-        text = _field(_NUMBERS[name])
-        return text.rlike(rf"\A{_DECIMAL}\z") & all_finite(text.try_cast("float"))
-
-    def is_nan(name: str) -> Column:
-        return _field(_NUMBERS[name]).rlike(rf"\A{_NAN}\z")
-
-    readable = is_number("lat") & is_number("lon") & (is_nan("u") | is_number("u")) & (is_nan("v") | is_number("v"))
-    values = _values(catalog) | {"obs_time": times.parse_grid_time(_field(0))}
+    text = F.col("line_text")
+    overflows = F.lit(float("inf")).isin([F.abs(name) for name in ("lat", "lon", "u", "v")])
     verdict = (
         F.when(F.col("line_no") <= HEADER_LINES, "header")
         .when(~F.col("dataset").isin(catalog.datasets), "unknown_dataset")
-        .when(_field(4).isNull(), "short")
-        .when(values["obs_time"].isNull(), "bad_time")
-        .when(~readable, "bad_number")
-        .when(is_nan("u") | is_nan("v"), "no_value")
-        .when(~_in_bounds(catalog), "out_of_bounds")
+        .when(F.col("is_short"), "short")
+        .when(F.isnull("obs_time") | ~text.rlike(rf"\A{times.GRID_TIME},"), "bad_time")
+        .when(~text.rlike(_LINE_WITH_NUMBERS) | overflows, "bad_number")
+        .when(~all_finite("u", "v"), "no_value")
+        .when(~_is_in_bounds(catalog), "out_of_bounds")
         .otherwise("good")
     )
-    judged = _with_fields(lines).withColumn("verdict", verdict)
-    good = F.col("verdict") == "good"
-    return judged.select(
-        *ORIGIN, "line_text", "verdict", *[F.when(good, values[name]).alias(name) for name in OBSERVATION]
-    )
+    judged = _parse(lines).withColumns({"verdict": verdict, "resolution": catalog.of_dataset("resolution")})
+    values_if_good = [F.when(F.col("verdict") == "good", F.col(name)).alias(name) for name in OBSERVATION]
+    return judged.select(*ORIGIN, "line_text", "verdict", *values_if_good)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", ",", len(_NUMBERS) + 2))))
-
-
-def _computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows behind a one-element generator, which stops Spark copying the parsing into later filters."""
-    return rows.select(F.inline(F.array(F.struct("*"))))
-
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Large files are read in parallel splits. A line's number is its place in its split plus the lines before that."""
+    splits = lines.groupBy("file_id", "split_start").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    lines_before = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("size")
+    offsets = splits.select("file_id", "split_start", (lines_before - F.col("first") + 1).alias("offset"))
+    return lines.join(offsets, ["file_id", "split_start"]).withColumn("line_no", F.expr("int(position + offset)"))
 
-def _field(position: int) -> Column:
-    return F.get("fields", position)
 
+def _parse(lines: DataFrame) -> DataFrame:
+    """Add each field as far as Spark can convert it, with the coordinates as doubles, and ``is_short``.
 
-def _values(catalog: Catalog) -> dict[str, Column]:
-    numbers = {name: _field(position).try_cast("float") for name, position in _NUMBERS.items()}
-    return numbers | {"resolution": catalog.of_dataset("resolution")}
+    Both steps are one-element generators, because Spark would copy a plain projection into every filter that uses
+    its result, and so split and convert each line many times over.
+    """
+    time, lat, lon, u, v = (F.get("fields", position) for position in range(len(_FIELDS)))
+    typed = F.struct(
+        time.try_cast("timestamp").alias("obs_time"),
+        lat.try_cast("double").alias("written_lat"),
+        lon.try_cast("double").alias("written_lon"),
+        lat.try_cast("float").alias("lat"),
+        lon.try_cast("float").alias("lon"),
+        u.try_cast("float").alias("u"),
+        v.try_cast("float").alias("v"),
+        v.isNull().alias("is_short"),
+    )
+    split = lines.withColumn("fields", F.explode(F.array(F.split("line_text", ",", len(_FIELDS) + 1))))
+    return split.select(*lines.columns, F.inline(F.array(typed)))
 
 
-def _in_bounds(catalog: Catalog) -> Column:
+def _is_in_bounds(catalog: Catalog) -> Column:
     """Bounds apply to the coordinates as written, not to their nearest floats."""
-
-    def between(name: str, low: str, high: str) -> Column:
-        return _field(_NUMBERS[name]).try_cast("double").between(catalog.of_dataset(low), catalog.of_dataset(high))
-
-    return between("lat", "south", "north") & between("lon", "west", "east")
+    south, north, west, east = (catalog.of_dataset(edge) for edge in EDGES)
+    return F.col("written_lat").between(south, north) & F.col("written_lon").between(west, east)

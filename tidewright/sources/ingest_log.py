@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewright import schemas
 from tidewright.catalog import Catalog
+from tidewright.sizing import broadcast_if_small
 from tidewright.sources.stored import Batch, StoredTable
 
 ENTRY_KEY = ["dataset", "last_time"]
@@ -23,32 +24,39 @@ class IngestLog:
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``entries`` into the stored log as :func:`merge_entries` does."""
-        self.table.replace(merge_entries(self.table.read_touched_by(entries), entries), ["last_time"], batch)
+        merged = merge_entries(self.table.read_touched_by(entries), entries)
+        self.table.replace(merged, ["last_time"], batch)
 
 
 def merge_entries(log: DataFrame, entries: DataFrame) -> DataFrame:
     """Add entries, one per key. An existing key takes the new count and keeps its first ingest time."""
     offered = entries.selectExpr(*ENTRY_KEY, "rows_added AS offered_rows", "ingested_at AS offered_at")
-    return log.join(offered, ENTRY_KEY, "full").selectExpr(
+    return log.join(offered, ENTRY_KEY, "full").select(
         *ENTRY_KEY,
-        "coalesce(offered_rows, rows_added) AS rows_added",
-        "coalesce(ingested_at, offered_at) AS ingested_at",
+        F.coalesce("offered_rows", "rows_added").alias("rows_added"),
+        F.coalesce("ingested_at", "offered_at").alias("ingested_at"),
     )
 
 
 def file_entries(good_lines: DataFrame) -> DataFrame:
     """The entries that landed files offer. Files with the same key count as applied in the order they landed."""
     per_file = good_lines.groupBy("dataset", "landed_at", "file_id").agg(
-        F.max("obs_time").alias("last_time"), F.count("*").alias("rows_added")
+        F.max("obs_time").alias("last_time"),
+        F.count("*").alias("rows_added"),
     )
     return per_file.groupBy(ENTRY_KEY).agg(
-        F.max_by(
-            "rows_added", F.struct("landed_at", "file_id")
-        ).alias("rows_added"), F.min("landed_at").alias("ingested_at")
+        F.max_by("rows_added", F.struct("landed_at", "file_id")).alias("rows_added"),
+        F.min("landed_at").alias("ingested_at"),
     )
 
 
 def high_water_marks(log: DataFrame, catalog: Catalog) -> DataFrame:
-    """The ``mark``, or latest logged time, of each catalog dataset that has one. The catalog bounds its size."""
+    """The ``mark``, or latest logged time, of each catalog dataset that has one."""
     known = log.where(F.col("dataset").isin(catalog.datasets))
     return known.groupBy("dataset").agg(F.max("last_time").alias("mark"))
+
+
+def with_marks(rows: DataFrame, log: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the ``mark`` of each row's dataset; null if it was never logged."""
+    marks = broadcast_if_small(high_water_marks(log, catalog), len(catalog.feeds))
+    return rows.join(marks, "dataset", "left")

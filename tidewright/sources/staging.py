@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder.
 
 A staged table cuts lineage, survives the loss of any executor, is computed once however often it is read,
-and has a known size, which lets Spark choose between a broadcast and a shuffle on facts.
+and has a known size, which lets Spark choose between a broadcast and a shuffle on facts. Staged tables are removed
+when the application ends, or earlier at the end of a :func:`staging_scope`.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tidewright.sizing import broadcast_if_small
 from tidewright.sources.folders import OwnFolder, shared_root
 
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
@@ -30,10 +33,17 @@ def stage(frame: DataFrame) -> DataFrame:
 def stage_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
     """Like :func:`stage`, also returning aggregates taken during the write, at no further cost. Nulls become 0."""
     observation = Observation()
-    staged = stage(frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    named = [measure.alias(name) for name, measure in measures.items()]
+    staged = stage(frame.observe(observation, *named))
     return staged, {name: value or 0 for name, value in observation.get.items()}
 
 
+def stage_for_join(frame: DataFrame) -> DataFrame:
+    """Stage and count a narrow lookup table. It is broadcast if small, and else joined with adaptive skew splitting."""
+    staged, size = stage_and_measure(frame, rows=F.count("*"))
+    return broadcast_if_small(staged, size["rows"])
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, so that a long-lived job does not pile them up."""

@@ -1,9 +1,9 @@
-"""Parquet tables that jobs append to and partly rewrite, safely against a stop at any moment.
+"""Partitioned Parquet tables whose appends and partition rewrites are all or nothing.
 
-Spark's overwrite deletes the old files before the new ones are in place, and its append can leave half a
-batch visible. Here every write goes to a folder of its own and counts only once a small version file lists it::
+Spark's overwrite deletes the old files before the new ones are in place, and its append can leave half a batch
+visible. Here Spark writes each change to a folder of its own, which counts only once a small version file lists it::
 
-    <table>/write=<id>/resolution=2km/obs_day=2025-03-18/part-*.parquet
+    <table>/write=<id>.<codec>/resolution=2km/obs_day=2025-03-18/part-*.parquet
     <table>/_versions/0000000007.json
 
 No data is ever changed in place or deleted, so a job may read the very partitions that it is replacing.
@@ -12,6 +12,7 @@ No data is ever changed in place or deleted, so a job may read the very partitio
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -21,8 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewright.sizing import collect_if_small
 from tidewright.sources.folders import Folder, OwnFolder
 
+logger = logging.getLogger(__name__)
+
 MAX_ROWS_PER_FILE = 20_000_000
 MAX_NAMED_PARTITIONS = 100_000
 DEFAULT_CODEC = "snappy"
@@ -31,6 +35,7 @@ DEFAULT_CODEC = "snappy"
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = tuple[str, ...]
+Order = Sequence[Column | str]
 
 
 class Batch(NamedTuple):
@@ -52,20 +57,19 @@ class Version:
     writes: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def folders(self) -> set[str]:
-        """The folders that hold live rows, relative to the table."""
-        return {f"{write}/{folder}".rstrip("/") for folder, writes in self.writes.items() for write in writes}
+    def folders(self, keep: Callable[[Partition], bool] | None = None) -> set[str]:
+        """The folders, relative to the table, that hold the live rows of the partitions that ``keep`` accepts."""
+        kept = [folder for folder in self.writes if keep is None or keep(_partition_values(folder))]
+        return {f"{write}/{folder}".rstrip("/") for folder in kept for write in self.writes[folder]}
 
 
 class StoredTable:
     """A table at ``path``, seen as of the moment it was opened plus whatever is written through this object."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self._versions = Folder(spark, f"{self.path}/_versions")
         self.version = self._latest_version()
@@ -76,88 +80,74 @@ class StoredTable:
 
     def read(self, keep: Callable[[Partition], bool] | None = None) -> DataFrame:
         """The table or, with ``keep``, the partitions whose values (as text) it accepts. No other is listed."""
-        return self._scan(
-            f"{write}/{folder}"
-            for folder, writes in self.version.writes.items()
-            if keep is None or keep(_partition(folder))
-            for write in writes
-        )
+        return self._scan(self.version.folders(keep))
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored partitions into which any of ``rows`` would go."""
-        if not self.version.writes or not self.partition_by:
+        if not self.exists() or not self.partition_by:
             return self.read()
         touched = rows.select(self.partition_by).distinct()
-        names = touched.select([F.col(name).cast("string") for name in self.partition_by])
-        named = {tuple(row) for row in names.limit(MAX_NAMED_PARTITIONS + 1).collect()}
-        if len(named) > MAX_NAMED_PARTITIONS:
+        as_text = touched.select([F.col(name).cast("string") for name in self.partition_by])
+        listed = collect_if_small(as_text, MAX_NAMED_PARTITIONS)
+        if listed is None:
             return self.read().join(touched, self.partition_by, "left_semi").select(self.schema.names)
-        return self.read(named.__contains__)
+        partitions = set(map(tuple, listed))
+        return self.read(lambda partition: partition in partitions)
 
     def read_added_since(self, earlier: Version) -> DataFrame:
         """The rows of the live writes that ``earlier`` did not have."""
-        return self._scan(sorted(self.version.folders() - earlier.folders()))
+        return self._scan(self.version.folders() - earlier.folders())
 
-    def codecs(self) -> dict[Partition, list[str]]:
-        """The compression codec of each live write, per partition."""
-        return {
-            _partition(folder): [write.rpartition(".")[2] for write in writes]
-            for folder, writes in self.version.writes.items()
-        }
-
-    def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self.version.batches.get(batch.stream, -1) >= batch.number
-
-    def append(
-        self, rows: DataFrame, order: Sequence[Column | str] = (), batch: Batch | None = None
-    ) -> DataFrame:
+    def append(self, rows: DataFrame, order: Order = (), batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, sorted by ``order`` within each file, and return them as read back."""
-        return self._write(rows, order, DEFAULT_CODEC, batch, replace=False)
+        return self._write(rows, order, batch, DEFAULT_CODEC, replace=False)
 
     def replace(
-        self,
-        rows: DataFrame,
-        order: Sequence[Column | str] = (),
-        batch: Batch | None = None,
-        codec: str = DEFAULT_CODEC,
+        self, rows: DataFrame, order: Order = (), batch: Batch | None = None, codec: str = DEFAULT_CODEC
     ) -> DataFrame:
         """Make ``rows`` the whole content of the partitions that they fall in, and return them as read back."""
-        return self._write(rows, order, codec, batch, replace=True)
+        return self._write(rows, order, batch, codec, replace=True)
+
+    def codecs(self) -> dict[Partition, list[str]]:
+        """The compression codec of each live write, per partition."""
+        return {
+            _partition_values(folder): [write.rpartition(".")[2] for write in writes]
+            for folder, writes in self.version.writes.items()
+        }
 
     def unreferenced_folders(self) -> list[str]:
         """Folders that this version does not use: superseded, left by a stopped job, or still being written."""
-        live = self.version.folders()
-        pattern = "/".join(f"{name}=*" for name in ["write", *self.partition_by])
-        return [f"{self.path}/{found}" for found in Folder(self.spark, self.path).glob(pattern) if found not in live]
+        present = Folder(self.spark, self.path).glob(_folder_pattern(["write", *self.partition_by]))
+        return [f"{self.path}/{folder}" for folder in sorted(set(present) - self.version.folders())]
 
-    def _write(
-        self, rows: DataFrame, order: Sequence[Column | str], codec: str, batch: Batch | None, replace: bool
-    ) -> DataFrame:
-        if self.has_applied(batch):
+    def _write(self, rows: DataFrame, order: Order, batch: Batch | None, codec: str, *, replace: bool) -> DataFrame:
+        if batch is not None and self.version.batches.get(batch.stream, -1) >= batch.number:
             return self._scan([])
-        write = OwnFolder(self.spark, self.path, "write=", f".{codec}")
+
         # Rebalancing gives a small partition one file and spreads a huge one, such as a storm day, over many tasks.
         laid_out = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
         if order:
             laid_out = laid_out.sortWithinPartitions(*self.partition_by, *order)
+        write = OwnFolder(self.spark, self.path, "write=", f".{codec}")
         writer = laid_out.write.partitionBy(self.partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(write.path, compression=codec)
 
-        folders = write.glob("/".join(f"{name}=*" for name in self.partition_by)) if self.partition_by else [""]
+        folders = write.glob(_folder_pattern(self.partition_by)) if self.partition_by else [""]
         if folders:
-            self._publish(write.name, folders, batch, replace)
+            self._publish(write.name, folders, batch, replace=replace)
         else:
             write.remove()
         return self._scan(f"{write.name}/{folder}" for folder in folders)
 
-    def _publish(self, write: str, folders: list[str], batch: Batch | None, replace: bool) -> None:
+    def _publish(self, write: str, folders: list[str], batch: Batch | None, *, replace: bool) -> None:
         """List a finished write in a new version. Jobs that write different partitions do not block each other."""
         while True:
             latest = self._latest_version()
-            if any(latest.writes.get(folder) != self.version.writes.get(folder) for folder in folders):
-                raise ConcurrentWriteError(self.path)
             for folder in folders:
-                latest.writes[folder] = [write] if replace else [*latest.writes.get(folder, []), write]
+                if latest.writes.get(folder) != self.version.writes.get(folder):
+                    raise ConcurrentWriteError(f"{self.path}: {folder}")
+                kept = [] if replace else latest.writes.get(folder, [])
+                latest.writes[folder] = [*kept, write]
             if batch is not None:
                 latest.batches[batch.stream] = batch.number
             latest.number += 1
@@ -166,21 +156,28 @@ class StoredTable:
             except FileExistsError:
                 continue
             self.version = latest
+            logger.info("%s: version %d changed %d partitions", self.path, latest.number, len(folders))
             return
 
     def _latest_version(self) -> Version:
-        names = self._versions.glob("[0-9]*.json")
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        name = self._versions.last_name("[0-9]*.json")
+        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         if not paths:
+            # The limit tells the optimiser that there are no rows, so it drops joins with this table altogether.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*paths).select(self.schema.names)
-        return rows.fillna("", self.partition_by) if any(_EMPTY_VALUE in path for path in paths) else rows
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        if any(_EMPTY_VALUE in path for path in paths):
+            rows = rows.fillna("", self.partition_by)
+        return rows.select(self.schema.names)
+
+
+def _folder_pattern(columns: Sequence[str]) -> str:
+    return "/".join(f"{name}=*" for name in columns)
 
 
-def _partition(folder: str) -> Partition:
+def _partition_values(folder: str) -> Partition:
     values = [level.partition("=")[2] for level in folder.split("/") if level]
     return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)

@@ -10,6 +10,11 @@ from tidewright import schemas
 from tidewright.catalog import Catalog
 from tidewright.operators.repeats import resolve_repeats
 from tidewright.session import configure
+from tidewright.sources.archive import Archive
+from tidewright.sources.ingest_log import IngestLog
+
+ARCHIVE_FOLDER = "archive"
+LOG_FOLDER = "ingest_log"
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -19,14 +24,17 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, path: str) -> Catalog:
     """The catalog from a Parquet table or, if the name ends in ``.csv``, from CSV with a header line."""
+    reader = spark.read.schema(schemas.FEED_CATALOG)
     if path.endswith(".csv"):
-        reader = spark.read.schema(schemas.FEED_CATALOG)
         return Catalog.from_frame(reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST"))
-    return Catalog.from_frame(read_table(spark, path, schemas.FEED_CATALOG))
+    return Catalog.from_frame(reader.parquet(path))
 
 
 class Tables:
-    """A data folder that holds each input table as ``<name>.parquet``."""
+    """A data folder that holds each input table as ``<name>.parquet``.
+
+    If the collector keeps an ``archive`` and an ``ingest_log`` in the folder, they stand in for the plain tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
@@ -38,7 +46,8 @@ class Tables:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return self._read("observations", schemas.OBSERVATIONS)
+        archive = Archive(self.spark, f"{self.folder}/{ARCHIVE_FOLDER}")
+        return archive.scan() if archive.table.exists() else self._read("observations", schemas.OBSERVATIONS)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -47,7 +56,8 @@ class Tables:
 
     @cached_property
     def ingest_log(self) -> DataFrame:
-        return self._read("ingest_log", schemas.INGEST_LOG)
+        log = IngestLog(self.spark, f"{self.folder}/{LOG_FOLDER}")
+        return log.read() if log.table.exists() else self._read("ingest_log", schemas.INGEST_LOG)
 
     @cached_property
     def grid_lines(self) -> DataFrame:

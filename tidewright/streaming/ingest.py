@@ -1,7 +1,7 @@
-"""Streams that keep tables current as grid files land or observations arrive.
+"""Keeping the archive and the ingest log current as grid files land.
 
-None uses a watermark. Spark has one per query, so a dataset that is up to date would make it drop the rows of one
-that is backfilling. What must be remembered lives in the stored tables, where a row may be any amount late.
+There is no watermark. Spark has one per query, so a dataset that is up to date would make it drop the rows of one
+that is backfilling. What must be remembered is in the archive itself, where a row may be any amount late.
 """
 
 from __future__ import annotations
@@ -14,19 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewright.catalog import Catalog
-from tidewright.functions import currents, times
-from tidewright.ingest.late_data import DELIVERY_ORDER
-from tidewright.operators.readings import last_by, with_day
-from tidewright.schemas import CELL
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import LANDED_FILES, good_lines, read_grid_files
 from tidewright.sources.ingest_log import IngestLog, file_entries
 from tidewright.sources.staging import stage
-from tidewright.sources.stored import Batch, StoredTable
+from tidewright.sources.stored import Batch
 from tidewright.streaming.running import Progress, for_each_batch
 
 MAX_FILES_PER_BATCH = 10_000
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 def ingest_continuously(
     lines: DataFrame, catalog: Catalog, archive_path: str, log_path: str, progress: Progress
@@ -45,87 +43,23 @@ def ingest_landing_folder(
 
     The stream carries only the names of new files, a bounded number per batch. Each batch reads them in splits.
     """
-    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **LANDED_FILES)
-    names = reader.schema("path string, modificationTime timestamp, length long, content binary").load(landing)
+    names = (
+        spark.readStream.format("binaryFile")
+        .schema(_BINARY_FILES)
+        .options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **LANDED_FILES)
+        .load(landing)
+        .select(F.col("_metadata.file_path").alias("path"))
+    )
 
     def load(files: DataFrame, batch: Batch) -> None:
         if paths := [unquote(file.path) for file in files.collect()]:
             _load(archive_path, log_path, good_lines(read_grid_files(spark, paths), catalog), batch)
 
-    return for_each_batch(names.select(F.col("_metadata.file_path").alias("path")), progress, load)
+    return for_each_batch(names, progress, load)
 
 
 def _load(archive_path: str, log_path: str, good: DataFrame, batch: Batch) -> None:
+    """Rows first and the log second, so that a stop in between leaves the log behind the archive, never ahead."""
     offered = stage(good)
     Archive(good.sparkSession, archive_path).append_missing(offered, precedence=["landed_at", "file_id"])
     IngestLog(good.sparkSession, log_path).upsert(file_entries(offered), batch)
-
-
-class LatestCurrents:
-    """The present conditions: a stored table with the newest delivered reading of every cell."""
-
-    SCHEMA = """
-        resolution string, lat float, lon float, obs_time timestamp, u float, v float, file_id bigint,
-        landed_at timestamp, line_no int"""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, ["resolution"])
-
-    def follow(self, lines: DataFrame, catalog: Catalog, progress: Progress) -> StreamingQuery:
-        """Keep the table current from landed lines that arrive in any order."""
-        return for_each_batch(good_lines(lines, catalog), progress, self.absorb)
-
-    def absorb(self, good: DataFrame, batch: Batch | None = None) -> None:
-        """Upsert good lines. Taking the newest is indifferent to order and to repeats."""
-        offered = stage(self._newest(good))
-        self.table.replace(
-            self._newest(self.table.read_touched_by(offered).unionByName(offered)), ["lat", "lon"], batch
-        )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("landed_at", "line_no")
-
-    @staticmethod
-    def _newest(rows: DataFrame) -> DataFrame:
-        return last_by(rows, CELL, ["obs_time", *DELIVERY_ORDER, "u", "v"])
-
-
-class CoverageBoard:
-    """Rows, distinct cells and speeds per tier and clock hour, exact however late or often rows arrive.
-
-    The totals are additive. To count cells exactly, a second table remembers which cells each hour has had; a batch
-    reads only the days of it that it touches.
-    """
-
-    TOTALS = """
-        resolution string, hour_start timestamp, total_rows bigint, cells bigint, sum_speed double, max_speed double"""
-    SEEN = "resolution string, hour_start timestamp, lat float, lon float, obs_day date"
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.totals = StoredTable(spark, f"{path}/totals", self.TOTALS, ["resolution"])
-        self.seen = StoredTable(spark, f"{path}/seen", self.SEEN, ["obs_day"])
-
-    def follow(self, observations: DataFrame, progress: Progress) -> StreamingQuery:
-        return for_each_batch(observations, progress, self.absorb)
-
-    def absorb(self, observations: DataFrame, batch: Batch | None = None) -> None:
-        """Add one batch. The totals go first, because a repeat after a stop must still find its cells unseen."""
-        hour, speed = ["resolution", "hour_start"], currents.speed()
-        rows = with_day(observations).withColumn("hour_start", times.hour_start("obs_time"))
-        per_cell = rows.groupBy(self.seen.schema.names).agg(
-            F.count("*").alias("total_rows"), F.sum(speed).alias("sum_speed"), F.max(speed).alias("max_speed")
-        )
-        known = self.seen.read_touched_by(rows).withColumn("cells", F.lit(0))
-        gains = stage(per_cell.join(known, self.seen.schema.names, "left").fillna(1, ["cells"]))
-
-        together = self.totals.read_touched_by(gains).unionByName(gains.select(self.totals.schema.names))
-        sums = [F.sum(name).alias(name) for name in ("total_rows", "cells", "sum_speed")]
-        self.totals.replace(
-            together.groupBy(hour).agg(*sums, F.max("max_speed").alias("max_speed")), ["hour_start"], batch
-        )
-        self.seen.append(gains.where("cells = 1"), batch=batch)
-
-    def read(self) -> DataFrame:
-        return self.totals.read().selectExpr(
-            "resolution", "hour_start", "total_rows", "cells", "sum_speed / total_rows AS mean_speed", "max_speed"
-        )

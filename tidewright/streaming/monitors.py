@@ -1,6 +1,8 @@
 """Stateful watches over the stream of landed files, which must arrive whole and in the order they landed.
 
-Each dataset has its own state, so none affects another. Results go to Spark's file sink, exactly once.
+Each dataset has its own state, so none affects another. Lines are counted per file and time before the shuffle, so
+a dataset's state function sees a few rows per file however large the files are. Results go to Spark's file sink,
+exactly once.
 """
 
 from __future__ import annotations
@@ -25,32 +27,34 @@ LATE_FILES = """
     file_id bigint, dataset string, mark_before timestamp, good_lines bigint, late_lines bigint,
     advances_mark boolean"""
 
+_TALLIES = "dataset string, file_id bigint, landed bigint, time bigint, lines bigint"
+
 
 def watch_silences(lines: DataFrame, catalog: Catalog, path: str, progress: Progress) -> StreamingQuery:
     """Record each gap between usable deliveries that exceeds the dataset's fetch interval by over two hours."""
-    pairs = _per_dataset(
-        lines,
-        catalog,
+    successive = _per_dataset(
+        good_lines(lines, catalog),
         deliveries.successive_deliveries,
-        "dataset string, earlier bigint, later bigint",
-        "landed bigint",
+        output="dataset string, earlier bigint, later bigint",
+        state="landed bigint",
     )
-    gaps = pairs.selectExpr(
-        "dataset", "timestamp_micros(earlier) AS silent_from", "timestamp_micros(later) AS silent_until"
+    silences = (
+        successive.withColumn("silent_from", F.timestamp_micros("earlier"))
+        .withColumn("silent_until", F.timestamp_micros("later"))
+        .withColumn("silent_hours", times.hours_between("silent_from", "silent_until"))
+        .where(F.col("silent_hours") > catalog.of_dataset("chunk_hours") + SILENCE_GRACE_HOURS)
+        .drop("earlier", "later")
     )
-    measured = gaps.withColumn("silent_hours", times.hours_between("silent_from", "silent_until"))
-    silences = measured.where(F.col("silent_hours") > catalog.of_dataset("chunk_hours") + SILENCE_GRACE_HOURS)
     return progress.writer(silences).start(path, "parquet")
 
 
 def watch_late_files(lines: DataFrame, catalog: Catalog, path: str, progress: Progress) -> StreamingQuery:
     """Record for each usable file how many of its lines a collector resuming from the mark would have skipped."""
     files = _per_dataset(
-        lines,
-        catalog,
+        good_lines(lines, catalog),
         deliveries.lateness_of_files,
-        "file_id bigint, dataset string, mark bigint, good_lines bigint, late_lines bigint, latest_time bigint",
-        "landed bigint, mark_before bigint, mark bigint",
+        output="file_id bigint, dataset string, mark bigint, good_lines bigint, late_lines bigint, latest_time bigint",
+        state="landed bigint, mark_before bigint, mark bigint",
     )
     report = files.selectExpr(
         "file_id",
@@ -63,15 +67,10 @@ def watch_late_files(lines: DataFrame, catalog: Catalog, path: str, progress: Pr
     return progress.writer(report).start(path, "parquet")
 
 
-def _per_dataset(
-    lines: DataFrame, catalog: Catalog, update: Callable, output_schema: str, state_schema: str
-) -> DataFrame:
-    timed = good_lines(lines, catalog).selectExpr(
-        "dataset", "file_id", "unix_micros(landed_at) AS landed", "unix_micros(obs_time) AS time"
-    )
-    tallies = timed.mapInArrow(
-        deliveries.tally_lines, "dataset string, file_id bigint, landed bigint, time bigint, lines bigint"
-    )
-    return tallies.groupBy("dataset").applyInPandasWithState(
-        update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+def _per_dataset(good: DataFrame, update: Callable, *, output: str, state: str) -> DataFrame:
+    return (
+        good.selectExpr("dataset", "file_id", "unix_micros(landed_at) AS landed", "unix_micros(obs_time) AS time")
+        .mapInArrow(deliveries.tally_lines, _TALLIES)
+        .groupBy("dataset")
+        .applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,43 +64,49 @@ class WaitingAreas:
         The time bound in the join lets Spark drop a request from its state once its 12 hours are over, and a line
         once every request that could have waited for it has arrived.
         """
-        checked = validation.check_areas(requests.withWatermark("received_at", WATERMARK_SLACK))
-        waiting = (
-            containment.box_tiles(areas.requested_boxes(checked, "received_at"))
-            .withColumn(
-                "hour", F.explode(F.sequence(times.hour_number("window_start"), times.hour_number("window_end")))
-            )
-            .withColumn("salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
+        matches = (
+            _keyed_requests(requests)
+            .join(_keyed_lines(lines, catalog), ["tier", "hour", *containment.KEYS, "salt"])
+            .where(f"landed_at > received_at AND landed_at <= received_at + INTERVAL {MAX_WAIT_HOURS} HOURS")
+            .where(geo.inside_box() & F.expr("obs_time BETWEEN window_start AND window_end"))
+            .selectExpr("request_id", "received_at", "1L AS matched_lines", "landed_at AS first_landed_at")
         )
-        landed = good_lines(lines, catalog).withWatermark("landed_at", WATERMARK_SLACK).select(
-            F.col("resolution").alias("tier"),
-            times.hour_number("obs_time").alias("hour"),
-            F.pmod(F.hash("file_id", "line_no"), F.lit(JOIN_SALTS)).alias("salt"),
-            "obs_time",
-            "lat",
-            "lon",
-            "landed_at",
-        )
-        matches = waiting.join(containment.point_tiles(landed), ["tier", "hour", *containment.KEYS, "salt"]).where(
-            geo.inside_box()
-            & F.expr("obs_time BETWEEN window_start AND window_end")
-            & F.expr(f"landed_at > received_at AND landed_at <= received_at + INTERVAL {MAX_WAIT_HOURS} HOURS")
-        )
-
-        def record(rows: DataFrame, batch: Batch) -> None:
-            self.table.append(_per_request(rows, F.lit(1), "landed_at"), batch=batch)
-
-        return for_each_batch(matches.select("request_id", "received_at", "landed_at"), progress, record)
+        return for_each_batch(matches, progress, self._record)
 
     def read(self) -> DataFrame:
         """Per request with matches so far: their number, the first landing, and the minutes until then."""
-        totals = _per_request(self.table.read(), F.col("matched_lines"), "first_landed_at")
-        return totals.withColumn(
-            "wait_minutes", times.minutes_between("received_at", "first_landed_at")
-        ).drop("received_at")
+        wait = times.minutes_between("received_at", "first_landed_at")
+        return _per_request(self.table.read()).withColumn("wait_minutes", wait).drop("received_at")
+
+    def _record(self, matches: DataFrame, batch: Batch) -> None:
+        self.table.append(_per_request(matches), batch=batch)
+
+
+def _keyed_requests(requests: DataFrame) -> DataFrame:
+    checked = validation.check_areas(requests.withWatermark("received_at", WATERMARK_SLACK))
+    return (
+        containment.box_tiles(areas.requested_boxes(checked, "received_at"))
+        .withColumn("hour", F.explode(times.hours_touched("window_start", "window_end")))
+        .withColumn("salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
+    )
+
+
+def _keyed_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
+    landed = good_lines(lines, catalog).withWatermark("landed_at", WATERMARK_SLACK)
+    keyed = landed.select(
+        F.col("resolution").alias("tier"),
+        times.hour_number("obs_time").alias("hour"),
+        F.pmod(F.hash("file_id", "line_no"), JOIN_SALTS).alias("salt"),
+        "obs_time",
+        "lat",
+        "lon",
+        "landed_at",
+    )
+    return containment.point_tiles(keyed)
 
 
-def _per_request(rows: DataFrame, lines: Column, landed_at: str) -> DataFrame:
-    return rows.groupBy("request_id", "received_at").agg(
-        F.sum(lines).alias("matched_lines"), F.min(landed_at).alias("first_landed_at")
+def _per_request(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("request_id", "received_at").agg(
+        F.sum("matched_lines").alias("matched_lines"),
+        F.min("first_landed_at").alias("first_landed_at"),
     )

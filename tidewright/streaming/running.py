@@ -1,21 +1,17 @@
-"""Starting streams, and replaying a recorded table through one."""
+"""Starting streams that save their progress."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewright.sources.staging import staging_scope
 from tidewright.sources.stored import Batch
 
-REPLAY_SLICES = 3
-
 
 class Progress(NamedTuple):
     """Where a stream saves its progress, and how often it looks for input. Without ``every`` it drains and stops."""
@@ -34,51 +30,15 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType | str) -> D
 
 
 def for_each_batch(stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its identity, and clear away whatever it staged."""
+    """Call ``handle`` with each micro-batch and its identity, and clear away whatever it staged.
+
+    The identity has the query's id, which survives a restart but not a new checkpoint, whose numbers begin anew.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with staging_scope(spark):
-            handle(
-                rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId") or progress.checkpoint, number)
-            )
+            handle(rows, Batch(query_id or progress.checkpoint, number))
 
     return progress.writer(stream).foreachBatch(run).start()
-
-
-class Replay:
-    """A recorded table, delivered unchanged to a folder in slices, to backfill a stream or to rehearse it.
-
-    With ``ordered_by`` the slices follow that timestamp, and rows that tie stay together. Otherwise rows are dealt
-    out by a hash, so that every slice has rows of every age.
-    """
-
-    def __init__(
-        self, rows: DataFrame, folder: str, ordered_by: str | None = None, slices: int = REPLAY_SLICES
-    ) -> None:
-        self.rows, self.folder = rows, folder
-        if ordered_by is None:
-            self._slices = [F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == number for number in range(slices)]
-        else:
-            self._slices = _time_slices(rows, F.unix_micros(ordered_by), slices)
-
-    def stream(self) -> DataFrame:
-        return read_stream(self.rows.sparkSession, self.folder, self.rows.schema)
-
-    def deliveries(self) -> Iterator[None]:
-        """Deliver one more slice each time the iterator advances."""
-        for condition in self._slices:
-            self.rows.where(condition).hint("rebalance").write.mode("append").parquet(self.folder)
-            yield
-
-
-def drain_each_delivery(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """After each delivery, start the stream anew from its saved progress and let it run dry."""
-    for _ in zip(*[replay.deliveries() for replay in replays], strict=True):
-        start().awaitTermination()
-
-
-def _time_slices(rows: DataFrame, time: Column, slices: int) -> list[Column]:
-    (cuts,) = rows.select(F.percentile_approx(time, [(number + 1) / slices for number in range(slices)])).first()
-    inner = (cuts or [0] * slices)[:-1]
-    return [(time > low) & (time <= high) for low, high in pairwise([-(2**63), *inner, 2**63 - 1])]
