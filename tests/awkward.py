@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Callable, Iterator
 from itertools import product
 from pathlib import Path
 
@@ -15,64 +16,63 @@ from tests.builders import CATALOG, at, cell, csv_line, iso, landed_file, readin
 
 HOURS = range(-13, 15)
 GRID_SIDES = {"500m": 26, "2km": 18, "6km": 6}
+OUTAGE_CHANCES = {"500m": 0.4, "2km": 0.2, "6km": 0.05}
 
 _NAN = float("nan")
 _TIERS = [None, None, None, "500m", "2km", "6km", "12km", "2KM", ""]
+_HORIZONS = [None, 0, 1, 6, 13, 121]
+_SLIDERS = [None, -1, 9, 16, 23, 24]
 _BAD_TIMES = [None, "", "soon", "2025", "2025-02-30T00:00:00Z", f" {iso()}", "2025-03-10T24:00:00Z", "1999-01-01"]
 
 
 def write(folder: Path) -> str:
     rng = random.Random(7)
     observations = _observations(rng)
+    logged = product(("bay", "inshore", "retired", ""), (-6, 3, 8.5))
     return write_folder(
         folder,
         observations=observations,
-        ingest_log=[
-            (name, at(hour), 40, at(hour + 1)) for name in ("bay", "inshore", "retired", "") for hour in (-6, 3, 8.5)
-        ],
+        ingest_log=[(dataset, at(hour), 40, at(hour + 1)) for dataset, hour in logged],
         grid_lines=_grid_lines(rng, observations),
-        point_requests=_requests(rng, 150, lambda: (*_place(rng), _time(rng), rng.choice(_TIERS))),
-        series_requests=_requests(rng, 40, lambda: (*_place(rng), _time(rng), _time(rng), rng.choice(_TIERS))),
-        area_requests=_requests(rng, 80, lambda: (*_box(rng), _time(rng), rng.choice(_TIERS))),
-        drift_requests=_requests(
-            rng, 40, lambda: (*_place(rng), _time(rng), rng.choice([None, 0, 1, 6, 13, 121]), rng.choice(_TIERS))
-        ),
-        map_views=[
-            (
-                view,
-                *_box(rng),
-                rng.choice([None, -1, 9, 16, 23, 24]),
-                rng.choice(_TIERS),
-                _taps(rng),
-            ) for view in range(40)
-        ],
+        point_requests=_requests(rng, 150, lambda: (*_place(rng), _time(rng))),
+        series_requests=_requests(rng, 40, lambda: (*_place(rng), _time(rng), _time(rng))),
+        area_requests=_requests(rng, 80, lambda: (*_box(rng), _time(rng))),
+        drift_requests=_requests(rng, 40, lambda: (*_place(rng), _time(rng), rng.choice(_HORIZONS))),
+        map_views=[(view, *_box(rng), rng.choice(_SLIDERS), rng.choice(_TIERS), _taps(rng)) for view in range(40)],
     )
 
 
 def _observations(rng: random.Random) -> list[tuple]:
     rows = []
-    for (tier, side), hour in product(GRID_SIDES.items(), [*HOURS, 2.5]):
-        if hour in (5, 6) or (hour != 0 and rng.random() < {"500m": 0.4, "2km": 0.2, "6km": 0.05}[tier]):
-            continue
-        for row, col in product(range(side), repeat=2):
-            in_bay = side / 3 < row < 2 * side / 3 and col > side / 2
-            if not in_bay and rng.random() < 0.88:
-                u, v = (round(0.55 * math.sin(hour / 2 + index / 5) + rng.gauss(0, 0.1), 3) for index in (row, -col))
-                rows.append(
-                    reading(
-                        tier, hour, row, col, *rng.choices([(u, v), (0, 0), (2.5, v), (u / 7, v)], [96, 1, 1, 2])[0]
-                    )
-                )
-        rows.append(reading(tier, hour, 70, -45))
-    replayed = [
-        (*row[:4], rng.choice([row[4], row[4] - 0.01]), rng.choice([row[5], 0.5])) for row in rows if row[1] == at(3)
-    ]
+    for tier, hour in product(GRID_SIDES, [*HOURS, 2.5]):
+        is_down = hour in (5, 6) or (hour != 0 and rng.random() < OUTAGE_CHANCES[tier])
+        if not is_down:
+            rows += _snapshot(rng, tier, hour)
+
+    def replayed(row: tuple) -> tuple:
+        *key, u, v = row
+        return *key, rng.choice([u, u - 0.01]), rng.choice([v, 0.5])
+
+    replays = [replayed(row) for row in rows if row[1] == at(3)]
     one_reading = [reading("500m", 0, 4, 4, rng.choice([0.3, 0.4]), copy % 50 / 100) for copy in range(len(rows) // 2)]
-    rows += [*replayed, *one_reading, reading("2km", 1, 3.3, 4.2), reading("6km", -12, 2.1, 1.9)]
+    off_grid = [reading("2km", 1, 3.3, 4.2), reading("6km", -12, 2.1, 1.9)]
+    rows += replays + one_reading + off_grid
     rng.shuffle(rows)
     return rows
 
 
+def _snapshot(rng: random.Random, tier: str, hour: float) -> Iterator[tuple]:
+    side = GRID_SIDES[tier]
+    for row, col in product(range(side), repeat=2):
+        in_bay = side / 3 < row < 2 * side / 3 and col > side / 2
+        if not in_bay and rng.random() < 0.88:
+            u, v = (round(0.55 * math.sin(hour / 2 + index / 5) + rng.gauss(0, 0.1), 3) for index in (row, -col))
+            plain, still, spike, many_decimals = (u, v), (0, 0), (2.5, v), (u / 7, v)
+            (velocity,) = rng.choices([plain, still, spike, many_decimals], [96, 1, 1, 2])
+            yield reading(tier, hour, row, col, *velocity)
+    yield reading(tier, hour, 70, -45)
+
+
 def _grid_lines(rng: random.Random, observations: list[tuple]) -> list[tuple]:
     corruptions = [
         lambda text: None,
@@ -88,19 +88,18 @@ def _grid_lines(rng: random.Random, observations: list[tuple]) -> list[tuple]:
     rows = [*landed_file(900, "retired", 1, observations[:5]), *landed_file(901, "bay", 2, ["<html>", "</html>"])]
     for file_id in range(48):
         feed, hour = rng.choice(CATALOG.feeds), rng.choice([0, 2.5, 5, 6, 9.5, 10, 11, 15.5, 16, 30])
-        cells = [
-            reading(
-                feed.resolution, hour + rng.choice([0, 1]), rng.randrange(6), rng.randrange(6), rng.randrange(9) / 10
-            )
-            for _ in range(30)
-        ]
+        cells = [_delivered_reading(rng, feed.resolution, hour) for _ in range(30)]
         lines = [rng.choice(corruptions)(csv_line(row)) if rng.random() < 0.3 else row for row in cells]
         rows += landed_file(file_id, feed.dataset, rng.randrange(0, 60, 4), lines)
     return rows
 
 
-def _requests(rng: random.Random, count: int, content) -> list[tuple]:
-    return [(request_id, *content(), at(rng.randrange(-8, 40))) for request_id in range(count)]
+def _delivered_reading(rng: random.Random, tier: str, hour: float) -> tuple:
+    return reading(tier, hour + rng.choice([0, 1]), rng.randrange(6), rng.randrange(6), rng.randrange(9) / 10)
+
+
+def _requests(rng: random.Random, count: int, content: Callable[[], tuple]) -> list[tuple]:
+    return [(request_id, *content(), rng.choice(_TIERS), at(rng.randrange(-8, 40))) for request_id in range(count)]
 
 
 def _place(rng: random.Random) -> tuple:

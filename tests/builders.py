@@ -83,6 +83,10 @@ def table(name: str, rows: Iterable[tuple]) -> DataFrame:
     return SparkSession.active().createDataFrame(_arrow(name, rows))
 
 
+def observations_of(*rows: tuple) -> DataFrame:
+    return table("observations", rows)
+
+
 def write_folder(folder: Path, **tables: Iterable[tuple]) -> str:
     """A data folder with the test catalog. Tables that are not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -1,4 +1,4 @@
-"""Running SQL in DuckDB over a data folder, and comparing whole results."""
+"""Running SQL in DuckDB over a data folder, comparing whole results, and reading plans."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -18,6 +19,10 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, and only by summation error."""
     assert [(field.name, _plain(field.type)) for field in actual.schema] == [

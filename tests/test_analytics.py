@@ -9,8 +9,8 @@ from itertools import product
 
 import pytest
 
-from tests.builders import CATALOG, at, cell, reading, rows_of, table, write_folder
-from tidewright.analytics import fields
+from tests.builders import CATALOG, at, cell, observations_of, reading, rows_of, table, write_folder
+from tidewright.analytics import fields, quality
 from tidewright.operators import components
 from tidewright.plans import analytics, archive
 
@@ -18,14 +18,12 @@ from tidewright.plans import analytics, archive
 def test_speed_percentiles_are_within_half_a_percent_in_rank(spark, tmp_path):
     rng = random.Random(1)
     speeds = [rng.randrange(4096) ** 2 / 2**23 for _ in range(20_000)]
-    rows = [
-        reading("500m", place // 400, place % 400 // 20, place % 20, speed, 0) for place, speed in enumerate(speeds)
-    ]
-    revised_copies, lone = [(*rows[0][:4], 99, 0)] * 5000, reading("6km", 0, 0, 0, 0, 0)
+    places = product(range(50), range(20), range(20))
+    rows = [reading("500m", *place, speed, 0) for place, speed in zip(places, speeds)]
+    revised_copies = [(*rows[0][:4], 99, 0)] * 5000
+    folder = write_folder(tmp_path, observations=[*rows, *revised_copies, reading("6km", 0, 0, 0, 0, 0)])
 
-    found = rows_of(
-        analytics.speed_percentiles_approx(spark, write_folder(tmp_path, observations=[*rows, *revised_copies, lone]))
-    )
+    found = rows_of(analytics.speed_percentiles_approx(spark, folder))
 
     assert [row[:4] for row in found] == [("500m", 148, -492, 20_000), ("6km", 148, -492, 1)]
     assert found[1][4:] == (0, 0, 0)
@@ -35,28 +33,34 @@ def test_speed_percentiles_are_within_half_a_percent_in_rank(spark, tmp_path):
 
 
 def test_distinct_cell_estimates_are_within_five_percent(spark, tmp_path):
-    rows = [
-        reading("500m", 24 * day, row + 2 * day, col) for day in (0, 1, 30) for row, col in product(range(70), repeat=2)
-    ]
+    places = product((0, 1, 30), range(70), range(70))
+    rows = [reading("500m", 24 * day, row + 2 * day, col) for day, row, col in places]
     rows += [rows[0]] * 3000 + [reading("6km", 0, 0, 0)]
     seen = defaultdict(list)
     for tier, time, lat, lon, *_ in rows:
         for span in (f"{time:%Y-%m-%d}", f"{time:%Y-%m}", "all"):
             seen[tier, span].append((lat, lon))
+    expected = [(*key, len(cells), pytest.approx(len(set(cells)), rel=0.05)) for key, cells in sorted(seen.items())]
 
-    found = rows_of(archive.distinct_cells_approx(spark, write_folder(tmp_path, observations=rows)))
+    assert rows_of(archive.distinct_cells_approx(spark, write_folder(tmp_path, observations=rows))) == expected
 
-    assert found == [
-        (*key, len(cells), pytest.approx(len(set(cells)), rel=0.05)) for key, cells in sorted(seen.items())
-    ]
+
+def test_a_bad_cell_is_an_outlier_and_its_neighbours_are_not():
+    calm = [reading("2km", 0, *place, 0.25, 0) for place in product(range(5), repeat=2) if place != (2, 2)]
+    bad = reading("2km", 0, 2, 2, 3.25, 0)
+    assert rows_of(quality.find_spatial_outliers(observations_of(*calm, bad), CATALOG)) == [(*bad, 3.0, 0.25, 0.0)]
+
+
+def test_the_error_of_an_old_reading_counts_only_exact_lags():
+    speeding_up = observations_of(*[reading("2km", hour, 0, 0, hour / 4, 0) for hour in (0, 1, 1.5, 3)])
+    assert rows_of(quality.error_by_age(speeding_up)) == [("2km", lag, 1, lag / 4, lag / 4) for lag in (1, 2, 3)]
 
 
 def test_a_patch_that_winds_through_many_blocks_is_one_patch(monkeypatch):
     monkeypatch.setattr(components, "BLOCK_BITS", 2)
     monkeypatch.setattr(components, "MERGE_BITS", 2)
-    serpent = [
-        (row, col) for row, col in product(range(41), repeat=2) if row % 2 == 0 or col == (40 if row % 4 == 1 else 0)
-    ]
+    turns = [(row, 40 if row % 4 == 1 else 0) for row in range(1, 41, 2)]
+    serpent = [*product(range(0, 41, 2), range(41)), *turns]
     rows = [reading("2km", 0, *place, 1, 0) for place in [*serpent, (41, 41)]] + [reading("2km", 0, 41, 40, 0.5, 0)]
 
     patches = fields.strong_patches(table("observations", rows), CATALOG)
@@ -81,9 +85,8 @@ def test_two_moving_eddies_are_found_and_followed(spark, tmp_path):
 
     # The missing hour ends both tracks.
     lives = [(at(hour), hour, 5) for hour in range(5)] + [(at(6), 0, 1)]
-    assert rows_of(found, "sense", "obs_time", "age_hours", "lifetime_hours") == [
-        (sense, *life) for sense in centres(0) for life in lives
-    ]
+    expected = [(sense, *life) for sense in centres(0) for life in lives]
+    assert rows_of(found, "sense", "obs_time", "age_hours", "lifetime_hours") == expected
     assert found.select("eddy_id").distinct().count() == 4
     for sense, time, lat, lon, radius_km in rows_of(found, "sense", "obs_time", "lat", "lon", "radius_km"):
         assert (lat, lon) == pytest.approx(cell("2km", *centres(time.hour - 12)[sense][:2]), abs=1 / 64)

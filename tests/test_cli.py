@@ -72,15 +72,30 @@ def test_drift_reads_a_plain_table_as_its_archive(spark, run, tmp_path):
         observations=[reading("2km", 0, 0, 0, 0, 0.37)],
         drift_requests=numbered([(37.0, -123.0, iso(), 1, None)]),
     )
-    run(
-        f"drift --backward --requests {data}/drift_requests.parquet --archive {data}/observations.parquet",
-        "catalog",
-        "output",
-    )
-    assert rows_of(spark.read.parquet(f"{tmp_path}/output/tracks"), "step_time", "lat") == [
-        (at(-1), 36.988),
-        (at(), 37.0),
-    ]
+    inputs = f"--requests {data}/drift_requests.parquet --archive {data}/observations.parquet"
+
+    run(f"drift --backward {inputs}", "catalog", "output")
+
+    tracks = spark.read.parquet(f"{tmp_path}/output/tracks")
+    assert rows_of(tracks, "step_time", "lat") == [(at(-1), 36.988), (at(), 37.0)]
+
+
+def test_plan_lists_what_is_left_after_a_collection(spark, run, tmp_path):
+    run(f"collect --run-time {iso(2)} --backfill-days 1 --dataset inshore", "catalog", "landing", "archive", "log")
+    run(f"plan --run-time {iso(6)} --dataset inshore", "catalog", "log", "output")
+    plan = spark.read.parquet(f"{tmp_path}/output/fetch_plan")
+    assert rows_of(plan, "chunk_start", "chunk_end") == [(at(2), at(4)), (at(5), at(6))]
+
+
+def test_run_takes_a_jobs_parameters_and_reads_a_stored_archive(spark, run, tmp_path):
+    near, far = reading("2km", 0, 0, 0, 1, 1), reading("2km", 0, 64, 0, 2, 2)
+    source = write_folder(tmp_path / "source", observations=[near, far])
+    data = write_folder(tmp_path / "data")
+    run(f"import --observations {source}/observations.parquet --archive {data}/archive")
+
+    run("run station_history --lat 38.5 --lon -123", "data", "output")
+
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/result"), "u", "distance_deg") == [(2, 0.5)]
 
 
 def test_run_writes_the_result_of_a_ready_made_job(spark, run, tmp_path):

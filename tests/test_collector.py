@@ -1,4 +1,4 @@
-"""The collector's schedule, its recovery from a stop, the staleness alert, and the tables that follow the archive."""
+"""The collector's backlog, its recovery from a stop, the staleness alert, and the tables that follow the archive."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import CATALOG, at, cell, iso, landed_file, numbered, reading, rows_of, table
+from tests.builders import CATALOG, at, cell, iso, landed_file, numbered, observations_of, reading, rows_of, table
+from tidewright.analytics.coverage import tier_holes
 from tidewright.analytics.daily_table import DailyMeans
 from tidewright.ingest import late_data, staleness
+from tidewright.ingest.backlog import Backlog
 from tidewright.ingest.collector import Collector
-from tidewright.ingest.schedule import Schedule
-from tidewright.lookups.jobs import StoredPointAnswers
+from tidewright.ingest.refetch import refetch_plan
+from tidewright.lookups.stored_answers import StoredPointAnswers
+from tidewright.operators.repeats import distinct_readings
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.ingest_log import IngestLog
@@ -26,7 +29,7 @@ def log_with_marks(**hours: float):
     [(13.9, [(0, 5), (6, 11), (12, 13)]), (12, [(0, 5), (6, 11)]), (0.5, []), (-7, [])],
 )
 def test_a_chunk_may_end_at_the_current_hour_but_not_start_at_it(run_hour, chunks):
-    plan = Schedule(CATALOG.only("offshore"), log_with_marks(offshore=-1), at(run_hour)).fetch_plan()
+    plan = Backlog(CATALOG.only("offshore"), log_with_marks(offshore=-1), at(run_hour)).fetch_plan()
     assert rows_of(plan, "chunk_start", "chunk_end") == [(at(start), at(end)) for start, end in chunks]
 
 
@@ -36,9 +39,8 @@ def test_a_run_that_stops_before_logging_is_completed_by_the_next(spark, output)
     IngestLog(spark, output.path("log")).upsert(log_with_marks(bay=0, inshore=-1))
 
     def collector() -> Collector:
-        return Collector(
-            lines, Archive(spark, output.path("archive")), IngestLog(spark, output.path("log")), CATALOG, at(3.5)
-        )
+        archive, log = Archive(spark, output.path("archive")), IngestLog(spark, output.path("log"))
+        return Collector(lines, archive, log, CATALOG, at(3.5))
 
     assert rows_of(collector().store()) == [first, second]
     resumed = collector()
@@ -80,22 +82,25 @@ def test_there_is_no_alert_when_nothing_is_stale(output):
 def test_only_wholly_missing_snapshots_inside_the_record_are_repaired_and_only_once(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.append(table("observations", [reading("2km", hour, 0, 0) for hour in (0, 2)]))
-    good = good_lines(
-        table("grid_lines", landed_file(1, "inshore", 9, [reading("2km", hour, 1, 1) for hour in range(-1, 5)])),
-        CATALOG,
-    )
+    late_file = landed_file(1, "inshore", 9, [reading("2km", hour, 1, 1) for hour in range(-1, 5)])
+    good = good_lines(table("grid_lines", late_file), CATALOG)
 
     assert rows_of(late_data.repair_holes(good, archive, log_with_marks(inshore=3), CATALOG), "obs_time") == [(at(1),)]
     assert late_data.repair_holes(good, archive, log_with_marks(inshore=3), CATALOG).isEmpty()
 
 
+def test_only_the_part_of_a_hole_that_the_source_still_has_is_fetched_again():
+    holes = tier_holes(observations_of(*[reading("2km", hour, 0, 0) for hour in (-30, -28, -19, -18)]))
+    plan = refetch_plan(holes, CATALOG, at(0.5), source_keeps_days=1)
+    assert rows_of(plan, "chunk_start", "chunk_end") == [(at(-24), at(-22)), (at(-21), at(-20))]
+
+
 def test_daily_means_take_each_new_reading_once_and_leave_other_days_alone(spark, output):
     archive, means = Archive(spark, output.path("archive")), DailyMeans(spark, output.path("means"))
-    means.build(archive.append(table("observations", [reading("2km", hour, 0, 0, 1, 0) for hour in (0, 0, 24)])))
+    stored = archive.append(table("observations", [reading("2km", hour, 0, 0, 1, 0) for hour in (0, 0, 24)]))
+    means.build(distinct_readings(stored))
     before = set(means.table.read().inputFiles())
-    offered = table(
-        "observations", [reading("2km", hour, 0, 0, u, 0) for hour, u in ((0, -9), (1, 3), (1, 2), (24, 5))]
-    )
+    offered = observations_of(*[reading("2km", hour, 0, 0, u, 0) for hour, u in ((0, -9), (1, 3), (1, 2), (24, 5))])
 
     assert rows_of(means.refresh(offered, archive), "readings", "new_readings", "mean_u") == [(2, 1, 1.5)]
     assert means.refresh(offered, archive).isEmpty()
@@ -104,9 +109,8 @@ def test_daily_means_take_each_new_reading_once_and_leave_other_days_alone(spark
 
 
 def test_stored_answers_change_only_where_new_rows_win(spark, tmp_path):
-    requests = table(
-        "point_requests", numbered((*cell("2km", 0, 0), time, None) for time in (iso(0), iso(5), iso(10), "never"))
-    )
+    asked_times = [iso(0), iso(5), iso(10), "never"]
+    requests = table("point_requests", numbered((*cell("2km", 0, 0), time, None) for time in asked_times))
     old = [reading("6km", 0, 0, 0), reading("2km", 10, 0, 0)]
     new = [reading("2km", 0, 9, 9), reading("6km", 5, 0, 0), reading("2km", 10, 1, 1)]
     answers = StoredPointAnswers(str(tmp_path), requests, CATALOG)

@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from tests.builders import CATALOG, at, iso, numbered, reading, rows_of, table
+from tests.builders import CATALOG, at, iso, numbered, observations_of, reading, rows_of, table
 from tests.comparison import run_sql
 from tidewright.drift import reports, routes, tracks, transport
 from tidewright.lookups import validation
@@ -22,8 +22,10 @@ def trace(requests, observations, **options):
 
 
 def test_a_track_stands_still_in_a_gap_and_goes_on_in_another_tier(spark, output):
-    observations = table(
-        "observations", [reading("2km", 0, 0, 0, 1, 1), reading("6km", 0, 0, 0, 9, 9), reading("6km", 2, 0, 0, 0, -1)]
+    observations = observations_of(
+        reading("2km", 0, 0, 0, 1, 1),
+        reading("6km", 0, 0, 0, 9, 9),
+        reading("6km", 2, 0, 0, 0, -1),
     )
     requests = table("drift_requests", numbered([(60.0, 0.0, iso(), 3, "6km"), (60.0, 0.0, iso(), 0, None)]))
 
@@ -37,41 +39,40 @@ def test_a_track_stands_still_in_a_gap_and_goes_on_in_another_tier(spark, output
 
 
 def test_only_a_gap_at_the_first_step_warns():
-    traced = trace(
-        [(37.0, -123.0, iso(35 / 60), 2, None), (37.0, -123.0, iso(36 / 60), 2, None)], [reading("2km", 0, 0, 0, 0, 1)]
-    )
+    requests = [(37.0, -123.0, iso(minutes / 60), 2, None) for minutes in (35, 36)]
+    traced = trace(requests, [reading("2km", 0, 0, 0, 0, 1)])
     summary = rows_of(reports.summarise_tracks(traced), "request_id", "net_drift_nm", "gap_steps", "warned")
     assert summary == [(1, 1.9, 1, False), (2, 0.0, 2, True)]
 
 
 def test_the_longest_track_and_positions_off_the_globe():
     observations = [reading("6km", hour, 0, 0, 0, 0.37) for hour in range(120)]
-    traced = trace(
-        [(37.0, -123.0, iso(), 120, None), (90.0, 0.0, iso(), 120, None), (1e308, -1e308, iso(), 120, None)],
-        observations,
-    )
+    starts = [(37.0, -123.0), (90.0, 0.0), (1e308, -1e308)]
+    traced = trace([(*start, iso(), 120, None) for start in starts], observations)
     assert rows_of(traced.where("step = 120"), "lat", "lon") == [(38.44, -123.0), (91.44, 0.0), (1e308, -1e308)]
 
 
 def test_still_water_neither_stretches_nor_connects():
-    observations = table(
-        "observations", [reading("6km", 12, row, col, 0, 0) for row, col in product(range(3), repeat=2)] * 2
-    )
-    releases = transport.daily_releases(observations, CATALOG)
+    still = [reading("6km", 12, row, col, 0, 0) for row, col in product(range(3), repeat=2)]
+    releases = transport.daily_releases(observations_of(*still, *still), CATALOG)
     assert rows_of(transport.stretching(releases, CATALOG), "stretch") == [(1.0,)]
-    links = transport.connectivity(releases)
-    assert rows_of(
-        links.selectExpr("from_row = to_row AND from_col = to_col AS stays", "objects", "share")
-    ) == [(True, 1, 1.0)] * 9
+    links = transport.connectivity(releases).selectExpr("*", "from_row = to_row AND from_col = to_col AS stays")
+    assert rows_of(links, "stays", "objects", "share") == [(True, 1, 1.0)] * 9
+
+
+def test_water_is_flushed_when_it_first_leaves_the_radius():
+    # Half a metre a second is just under a nautical mile an hour.
+    flowing = [reading("2km", 12 + hour, 0, 0, 0, 0.5) for hour in range(24)]
+    times = transport.residence_times(observations_of(*flowing, reading("6km", 12, 0, 0, 0, 0)), CATALOG)
+    assert rows_of(times, "resolution", "retained_share", "mean_flush_hours") == [("2km", 0, 4), ("6km", 1, None)]
 
 
 def test_documents_hold_exactly_the_tracks(spark, awkward_dir):
     requests = {row["request_id"]: row for row in run_sql(sql.statement("usable_drifts"), awkward_dir).to_pylist()}
     trajectories = defaultdict(list)
     for row in run_sql(f"FROM ({sql.statement('drift_tracks')}) ORDER BY step", awkward_dir).to_pylist():
-        trajectories[row.pop("request_id")].append(
-            {"hour": row.pop("step"), "time": row.pop("step_time").isoformat()} | row
-        )
+        request_id, hour, time = row.pop("request_id"), row.pop("step"), row.pop("step_time")
+        trajectories[request_id].append({"hour": hour, "time": time.isoformat()} | row)
 
     documents = rows_of(drift.drift_documents(spark, awkward_dir))
 
@@ -89,10 +90,8 @@ def test_documents_hold_exactly_the_tracks(spark, awkward_dir):
 
 
 def test_routes_separate_the_main_currents_from_a_stray_track():
-    currents_from_hour = {0: (0, 0.5), 10: (0.5, 0), 20: (0.15, 0.6)}
-    observations = [
-        reading("6km", start + hour, 0, 0, *flow) for start, flow in currents_from_hour.items() for hour in range(8)
-    ]
+    flow_from = {0: (0, 0.5), 10: (0.5, 0), 20: (0.15, 0.6)}
+    observations = [reading("6km", start + hour, 0, 0, *flow_from[start]) for start in flow_from for hour in range(8)]
     starts = [0] * 11 + [10] * 4 + [20, 100]
     requests = [(37.01 + place / 1000, -122.9, iso(start), 8, None) for place, start in enumerate(starts)]
 

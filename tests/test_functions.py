@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.builders import CATALOG, at
 from tidewright.catalog import Catalog
 from tidewright.functions import currents, geo, times
-from tidewright.functions.numbers import all_finite, decimal, exact
+from tidewright.functions.numbers import all_finite, decimal, exact, rounded
+from tidewright.operators.presentation import with_shown_velocity
 
 
 @pytest.fixture
@@ -60,11 +63,11 @@ def test_hours_and_days_are_floored_before_1970_too(evaluate):
     ]
 
 
-def test_direction_is_where_the_water_flows_toward(evaluate):
+def test_direction_is_where_the_water_flows_toward(spark):
     velocities = [(0.0, 1.0), (1.0, 0.0), (0.0, -1.0), (-0.21, 0.0), (0.0, -0.0), (0.3, 0.4), (-0.0001, 1.0)]
-    shown = currents.shown_velocity("u", "v")
-    assert evaluate(shown["direction_deg"], "u double, v double", velocities) == [0, 90, 180, 270, 0, 36.9, 360]
-    assert evaluate(shown["speed_ms"], "u double, v double", velocities) == [1, 1, 1, 0.21, 0, 0.5, 1]
+    shown = with_shown_velocity(spark.createDataFrame(velocities, "u double, v double")).toArrow()
+    assert shown["direction_deg"].to_pylist() == [0, 90, 180, 270, 0, 36.9, 360]
+    assert shown["speed_ms"].to_pylist() == [1, 1, 1, 0.21, 0, 0.5, 1]
 
 
 def test_compass_sectors_are_centred_on_their_points(evaluate):
@@ -81,6 +84,22 @@ def test_a_float_has_an_exact_and_a_decimal_value(evaluate):
     assert evaluate(F.array(exact("x"), decimal("x")), "x float", [37.6]) == [[37.599998474121094, 37.6]]
 
 
+def test_the_shortcut_to_a_decimal_value_agrees_with_the_way_through_text(evaluate):
+    rng = random.Random(5)
+    numbers = [round(rng.uniform(-size, size), digits) for size in (1, 180, 5000) for digits in range(9)]
+    numbers += [rng.randrange(-1_800_000, 1_800_000) / 10_000 for _ in range(2000)] + [1e-30, 3e38, None]
+    assert evaluate(decimal("x"), "x float", numbers) == evaluate(F.expr("double(string(x))"), "x float", numbers)
+
+
+@pytest.mark.parametrize("digits", [1, 4, 6])
+def test_fast_rounding_agrees_with_round_even_on_halves(evaluate, digits):
+    rng = random.Random(digits)
+    numbers = [(step + 0.5) / 10**digits for step in range(-500, 500)] + [rng.uniform(-360, 360) for _ in range(1000)]
+    numbers += [-1e-9, 1e308, float("inf"), None]
+    ours, theirs = (evaluate(value, "x double", numbers) for value in (rounded("x", digits), F.round("x", digits)))
+    assert list(map(repr, ours)) == list(map(repr, theirs))
+
+
 def test_only_finite_numbers_are_usable(evaluate):
     numbers = [1e308, None, float("nan"), float("-inf")]
     assert evaluate(all_finite("x"), "x double", numbers) == [True, False, False, False]
@@ -108,3 +127,12 @@ def test_catalog_survives_a_trip_through_a_table(spark):
 def test_catalog_refuses_an_unknown_dataset():
     with pytest.raises(ValueError, match="unknown dataset"):
         CATALOG.only("lake")
+
+
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [({"lat_step": 0.0}, "positive"), ({"source_id": None}, "no source_id"), ({"dataset": "twin"}, "same resolution")],
+)
+def test_catalog_refuses_a_faulty_feed(change, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        Catalog([*CATALOG, replace(CATALOG.feeds[0], **change)])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tests.builders import CATALOG, HEADER, iso, landed_file, rows_of, table
+import os
+
+from tests.builders import CATALOG, HEADER, at, iso, landed_file, rows_of, table
 from tidewright.ingest import audits
 from tidewright.schemas import OBSERVATION
 from tidewright.sources import grid_csv
@@ -11,6 +13,7 @@ VERDICTS = {
     f"{iso()},37.5,-122.5,0.25,-0.5": "good",
     f"{iso()}, +37.5 ,\t-1.225E2,.25,-5.e-1\r": "good",
     f"{iso()},37.5,-122.5,0.25,-0.5,{'extra,' * 900}": "good",
+    f"{iso()},37.5,-122.5,0.25,-0.5,NaN": "good",
     f"{iso()},49.99,-115,0.25,-0.5": "good",
     f"{iso()},49.990001,-115,0.25,-0.5": "out_of_bounds",
     f"{iso()},87.5,-122.5,nAn,0.5": "no_value",
@@ -42,9 +45,8 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, output):
     assert good == rows_of(grid_csv.good_lines(lines, CATALOG), "line_no", *OBSERVATION)
     assert [row[3:] for row in good[:3]] == [(37.5, -122.5, 0.25, -0.5)] * 3
     quarantined = rows_of(spark.read.parquet(output.path("quarantine")).where("file_id = 1"), "line_text", "verdict")
-    assert dict(quarantined) == {
-        text: verdict for text, verdict in VERDICTS.items() if verdict not in ("good", "no_value")
-    }
+    faulty = {text: verdict for text, verdict in VERDICTS.items() if verdict not in ("good", "no_value")}
+    assert dict(quarantined) == faulty
 
 
 def test_files_read_in_many_splits_keep_their_line_numbers(spark, tmp_path):
@@ -61,3 +63,12 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
     assert lines == [(number, "bay + inlet", text) for number, text in enumerate([*texts, None], 1)]
+
+
+def test_files_that_landed_before_a_given_time_are_left_out(spark, tmp_path):
+    (tmp_path / "bay").mkdir()
+    for hour in (0, 2):
+        file = tmp_path / "bay" / f"{hour}.csv"
+        file.write_text(HEADER[0])
+        os.utime(file, (at(hour).timestamp(), at(hour).timestamp()))
+    assert rows_of(grid_csv.read_grid_files(spark, str(tmp_path), landed_after=at(1)), "landed_at") == [(at(2),)]

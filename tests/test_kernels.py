@@ -14,12 +14,11 @@ from tidewright.kernels.stepping import decimal_values
 examples = settings(deadline=None, database=None, derandomize=True, max_examples=200)
 
 # Half steps on a small grid make exact ties common.
-coordinates = st.one_of(
-    st.integers(-8, 8).map(lambda half_steps: half_steps / 2), st.integers(-9000, 9000).map(lambda n: n / 64)
-)
-stored_rows = st.lists(
-    st.tuples(st.integers(0, 2), coordinates, coordinates, st.integers(0, 2), st.integers(0, 2)), max_size=60
-)
+half_steps = st.integers(-8, 8).map(lambda number: number / 2)
+far_apart = st.integers(-9000, 9000).map(lambda number: number / 64)
+coordinates = st.one_of(half_steps, far_apart)
+few = st.integers(0, 2)
+stored_rows = st.lists(st.tuples(few, coordinates, coordinates, few, few), max_size=60)
 probe_rows = st.lists(st.tuples(st.integers(0, 3), coordinates, coordinates), min_size=1, max_size=10)
 
 
@@ -28,10 +27,9 @@ def search_over(rows: list[tuple]) -> CellSearch:
 
 
 def by_distance(rows: list[tuple], probe: tuple) -> list[tuple]:
-    readings = {row[1:3]: row[1:] for row in sorted(rows, reverse=True) if row[0] == probe[0]}
-    return sorted(
-        ((lat - probe[1]) ** 2 + (lon - probe[2]) ** 2, lat, lon, u, v) for lat, lon, u, v in readings.values()
-    )
+    snapshot, at_lat, at_lon = probe
+    lowest = {row[1:3]: row[1:] for row in sorted(rows, reverse=True) if row[0] == snapshot}
+    return sorted(((lat - at_lat) ** 2 + (lon - at_lon) ** 2, lat, lon, u, v) for lat, lon, u, v in lowest.values())
 
 
 @examples
@@ -42,9 +40,8 @@ def test_search_finds_the_nearest_readings(rows, probes, count):
         (probe, squared, cells.lat[cell], cells.lon[cell], cells.u[cell], cells.v[cell])
         for probe, cell, squared in zip(*cells.nearest(*np.array(probes, float).T, count))
     ]
-    assert sorted(found) == [
-        (place, *near) for place, probe in enumerate(probes) for near in by_distance(rows, probe)[:count]
-    ]
+    expected = [(place, *near) for place, probe in enumerate(probes) for near in by_distance(rows, probe)[:count]]
+    assert sorted(found) == expected
 
 
 @examples

@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from tests.builders import CATALOG, at, cell, iso, numbered, reading, rows_of, table
+from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table
 from tests.comparison import run_sql
 from tidewright.lookups import areas, jobs, maps, points, series, validation
 from tidewright.operators import snapshots
@@ -35,9 +35,8 @@ def test_limits_on_ranges_and_horizons_are_inclusive():
         (3, None),
     ]
 
-    drifts = table(
-        "drift_requests", numbered((37.0, -123.0, iso(), hours, None) for hours in (0, 1, None, 120, 2**31 - 1))
-    )
+    horizons = [0, 1, None, 120, 2**31 - 1]
+    drifts = table("drift_requests", numbered((37.0, -123.0, iso(), hours, None) for hours in horizons))
     assert rows_of(validation.check_drifts(drifts), "request_id", "reason", "end_time") == [
         (1, "bad_horizon", None),
         (2, None, at(1)),
@@ -73,9 +72,7 @@ def test_the_finest_tier_wins_from_afar_unless_a_radius_is_set():
 
 def test_nearest_is_measured_in_raw_degrees_before_time():
     # The eastern cell is nearer in metres and in time.
-    observations = table(
-        "observations", [("2km", at(1), 45.1, -125.0, 0.1, 0.0), ("2km", at(), 45.0, -124.88, 0.2, 0.0)]
-    )
+    observations = observations_of(("2km", at(1), 45.1, -125.0, 0.1, 0.0), ("2km", at(), 45.0, -124.88, 0.2, 0.0))
     found = points.best_readings(checked_points((45.0, -125.0, iso(), None)), observations, CATALOG)
     assert rows_of(found, "obs_time") == [(at(1),)]
 
@@ -99,9 +96,7 @@ def test_approximate_lookup_stays_within_its_bound(spark, awkward_dir, monkeypat
 
 
 def test_a_series_keeps_to_one_tier_and_reports_what_it_cannot_answer(spark, output):
-    observations = table(
-        "observations", [reading("500m", 5, 0, 0), *[reading("2km", hour, 0, 0) for hour in range(24)]]
-    )
+    observations = observations_of(reading("500m", 5, 0, 0), *[reading("2km", hour, 0, 0) for hour in range(24)])
     ranges = [(iso(), iso(23), None), (iso(6), iso(7), None), (iso(7), iso(6), None), (iso(), "later", None)]
     requests = table("series_requests", numbered((37.0, -123.0, *wanted) for wanted in ranges))
 
@@ -120,9 +115,8 @@ def test_a_series_keeps_to_one_tier_and_reports_what_it_cannot_answer(spark, out
 
 def test_six_missing_hours_are_interpolated_and_seven_are_not(spark):
     observed = [(1, at(hour), value, 0.0) for hour, value in ((0, 0.0), (7, 0.7), (15, 0.1))]
-    filled = series.fill_series_gaps(
-        spark.createDataFrame(observed, "request_id int, hour_start timestamp, u_ms double, v_ms double")
-    )
+    schema = "request_id int, hour_start timestamp, u_ms double, v_ms double"
+    filled = series.fill_series_gaps(spark.createDataFrame(observed, schema))
     assert [row[1:] for row in rows_of(filled, "hour_start", "u_ms", "origin")] == [
         (0.0, "observed"),
         *[(hour / 10, "interpolated") for hour in range(1, 7)],
@@ -152,6 +146,16 @@ def test_the_row_limit_cuts_in_order_even_through_copies():
     assert [row[3:5] for row in answers] == [pytest.approx(row[2:4], abs=1e-5) for row in stored[:260]]
 
 
+def test_a_reading_with_more_revisions_than_the_limit_fills_only_the_boxes_that_hold_it():
+    revisions = [reading("2km", 0, 0, 0, revision / 1000, 0) for revision in range(2000)]
+    observations = observations_of(*revisions, reading("2km", 0, 0, 1, 5, 0))
+    checked = checked_areas((*WHOLE_SEA, iso(), None), (30.0, 50.0, cell("2km", 0, 1)[1], -115.0, iso(), None))
+
+    answers = areas.answer_areas(checked, observations, CATALOG, max_rows=3)
+
+    assert rows_of(answers, "request_id", "seq", "u_ms") == [(1, 1, 0.0), (1, 2, 0.001), (1, 3, 0.002), (2, 1, 5.0)]
+
+
 def test_a_tap_does_not_find_an_arrow_that_the_row_limit_hid(monkeypatch):
     monkeypatch.setattr(areas, "MAX_ROWS", 25)
     observations = table("observations", [reading("2km", 0, row, col) for row, col in product(range(10), repeat=2)])
@@ -196,9 +200,8 @@ def test_documents_hold_exactly_the_answers(spark, awkward_dir, output):
     for kind, order in (("point", "request_id"), ("series", "seq"), ("area", "seq")):
         statement = f"FROM ({sql.statement(f'{kind}_lookup')}) WHERE obs_time IS NOT NULL ORDER BY {order}"
         for row in run_sql(statement, awkward_dir).to_pylist():
-            expected[kind, row["request_id"]].append(
-                {"time": row["obs_time"].isoformat()} | {name: row[name] for name in fields}
-            )
+            shown = {"time": row["obs_time"].isoformat()} | {name: row[name] for name in fields}
+            expected[kind, row["request_id"]].append(shown)
 
     documents = rows_of(lookups.reading_documents(spark, awkward_dir, output.folder))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import product
 
 import numpy as np
@@ -82,12 +83,26 @@ def test_a_cell_seen_only_at_noon_has_no_unique_tide(spark, tmp_path):
     assert models.tidal_harmonics(spark, write_folder(tmp_path, observations=rows)).isEmpty()
 
 
+def test_slack_and_peak_water_are_predicted_a_quarter_tide_apart(spark, tmp_path):
+    period, start_hour = CONSTITUENT_HOURS["M2"], 700
+    tide = [reading("6km", hour, 0, 0, 0.8 * np.cos(2 * np.pi * hour / period), 0) for hour in range(HOURS)]
+    rarely_seen = reading("2km", 0, 0, 0)
+    folder = write_folder(tmp_path, observations=[*tide, *tide[::7], rarely_seen])
+
+    events = rows_of(models.slack_water_times(spark, folder, start=at(start_hour)), "event_time", "event", "speed_ms")
+
+    quarters = [number for number in range(300) if start_hour <= number * period / 4 < start_hour + 24]
+    assert [event for _, event, _ in events] == ["slack" if number % 2 else "peak" for number in quarters]
+    for (time, event, speed), number in zip(events, quarters):
+        assert abs(time - at(number * period / 4)) <= timedelta(minutes=5)
+        assert speed == pytest.approx(0.8 if event == "peak" else 0, abs=0.04)
+
+
 def test_the_forecast_beats_persistence_on_held_out_hours(spark, folder, readings):
     forecast = fetch(models.current_forecast(spark, folder, split=at(SPLIT_HOUR)))
 
-    earlier = readings.assign(obs_time=readings.obs_time + pd.Timedelta(hours=1)).rename(
-        columns={"u": "last_u", "v": "last_v"}
-    )
+    an_hour_on = readings.assign(obs_time=readings.obs_time + pd.Timedelta(hours=1))
+    earlier = an_hour_on.rename(columns={"u": "last_u", "v": "last_v"})
     pairs = readings[readings.obs_time >= at(SPLIT_HOUR)].merge(earlier, on=READING)
     assert sorted(forecast[pairs.columns].itertuples(index=False)) == sorted(pairs.itertuples(index=False))
     assert mean_miss(forecast, "forecast") < 0.5 * mean_miss(forecast, "last")
@@ -96,14 +111,13 @@ def test_the_forecast_beats_persistence_on_held_out_hours(spark, folder, reading
 
 
 def test_the_forecast_never_sees_the_hour_that_it_forecasts(spark, folder, stored, tmp_path):
+    def forecasts_for_the_split(data: str) -> np.ndarray:
+        rows = fetch(models.current_forecast(spark, data, split=at(SPLIT_HOUR))).sort_values(READING)
+        return rows[rows.obs_time == at(SPLIT_HOUR)][["forecast_u", "forecast_v"]].to_numpy()
+
     altered = [(*row[:4], 5.0, 5.0) if row[1] >= at(SPLIT_HOUR) else row for row in stored]
-    forecasts = [
-        fetch(models.current_forecast(spark, data, split=at(SPLIT_HOUR))).sort_values(READING)
-        for data in (folder, write_folder(tmp_path, observations=altered))
-    ]
-    honest, tempted = (
-        rows[rows.obs_time == at(SPLIT_HOUR)][["forecast_u", "forecast_v"]].to_numpy() for rows in forecasts
-    )
+    honest = forecasts_for_the_split(folder)
+    tempted = forecasts_for_the_split(write_folder(tmp_path, observations=altered))
     assert len(honest) > 5
     assert tempted == pytest.approx(honest)
 
@@ -172,14 +186,11 @@ def test_modes_equal_a_direct_singular_value_decomposition():
 
 
 def test_a_tier_has_no_more_modes_than_its_rank(spark, tmp_path):
-    in_step = [
-        reading("6km", hour, 0, col, hour * scale, 0.25) for hour in range(5) for col, scale in enumerate((3, 4))
-    ]
+    in_step = [reading("6km", hour, 0, col, hour * (3 + col), 0.25) for hour, col in product(range(5), range(2))]
     constant = [reading("2km", hour, 0, 0) for hour in range(5)]
     found = models.flow_modes(spark, write_folder(tmp_path, observations=(in_step + constant) * 2))
-    assert rows_of(found.selectExpr("resolution", "mode_no", "abs(loading_u) AS size", "variance_share")) == [
-        pytest.approx(("6km", 1, size, 1.0)) for size in (0.6, 0.8)
-    ]
+    unsigned = found.selectExpr("resolution", "mode_no", "abs(loading_u) AS size", "variance_share")
+    assert rows_of(unsigned) == [pytest.approx(("6km", 1, size, 1.0)) for size in (0.6, 0.8)]
 
 
 def test_withheld_outages_are_rebuilt_within_their_uncertainty(sea):

@@ -8,9 +8,9 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import CATALOG, at, reading, rows_of, table
+from tests.builders import CATALOG, at, observations_of, reading, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
-from tidewright.operators import snapshots
+from tidewright.operators.filters import on_days_of
 from tidewright.plans.archive import archive_compact
 from tidewright.schemas import OBSERVATION
 from tidewright.sources import folders
@@ -50,23 +50,26 @@ def test_an_empty_append_writes_nothing(archive):
 
 
 def test_scans_and_lookups_open_only_the_days_they_need(archive, capsys):
-    archive.append(
-        table("observations", [reading(tier, 24 * day, 0, 0) for tier in ("2km", "6km") for day in range(4)])
-    )
+    archive.append(observations_of(*[reading(tier, 24 * day, 0, 0) for tier in ("2km", "6km") for day in range(4)]))
 
     scanned = archive.scan("2km", at(24), at(47))
     assert rows_of(scanned, "resolution", "obs_time") == [("2km", at(24))]
-    assert {file.parts[-3:-1] for file in files_of(scanned)} == {
-        ("resolution=2km", f"obs_day=2025-03-{day}") for day in (11, 12)
-    }
-
-    snapshots.on_days_of(archive.scan(), scanned).explain("formatted")
-    (partition_filters,) = [
-        line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")
-    ]
+    opened = {file.parts[-3:-1] for file in files_of(scanned)}
+    assert opened == {("resolution=2km", f"obs_day=2025-03-{day}") for day in (11, 12)}
+
+    on_days_of(archive.scan(), scanned).explain("formatted")
+    plan = capsys.readouterr().out.splitlines()
+    (partition_filters,) = [line for line in plan if line.startswith("PartitionFilters")]
     assert "obs_day" in partition_filters
 
 
+def test_an_append_compares_only_with_the_snapshots_on_offer(archive):
+    archive.append(observations_of(*[reading(tier, hour, 0, 0) for tier in ("2km", "6km") for hour in (0, 1, 2, 24)]))
+    compared = archive.snapshots_of(observations_of(reading("2km", 0, 5, 5), reading("2km", 2, 5, 5)))
+    assert rows_of(compared, "resolution", "obs_time") == [("2km", at(0)), ("2km", at(2))]
+    assert len(files_of(compared)) == 1
+
+
 def test_compaction_rewrites_just_the_wholly_cold_days_once(archive):
     rows = [reading(tier, hour, 0, 0, 0.5, 0.25) for tier in ("2km", "500m") for hour in (-12, 0, 0, 11, 12)]
     archive.append(table("observations", rows[::2]))
@@ -80,9 +83,8 @@ def test_compaction_rewrites_just_the_wholly_cold_days_once(archive):
     assert rewritten.parts[-3:-1] == ("resolution=500m", "obs_day=2025-03-10")
     assert pq.read_metadata(rewritten).row_group(0).column(0).compression == "ZSTD"
     assert pq.ParquetFile(rewritten).read()["obs_time"].to_pylist() == [at(11), at(0), at(0), at(-12)]
-    assert set(map(Path, archive.table.unreferenced_folders())) == {
-        file.parent for file in before - files_of(archive.scan())
-    }
+    superseded = {file.parent for file in before - files_of(archive.scan())}
+    assert set(map(Path, archive.table.unreferenced_folders())) == superseded
 
 
 def test_the_compaction_job_keeps_every_row(spark, awkward_dir):
@@ -147,3 +149,11 @@ def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
         files = files_of(stage(spark.range(1)))
         assert all(file.exists() and file.is_relative_to(urlparse(folders.shared_root(spark)).path) for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(folders, "is_single_machine", lambda _: False)
+    monkeypatch.setattr(folders, "SHARED_FOLDER_SETTING", "spark.tidewright.test.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match="every executor can reach"):
+        folders.shared_root(spark)

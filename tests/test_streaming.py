@@ -14,7 +14,8 @@ from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
 from tidewright.sources.stored import Batch, StoredTable
 from tidewright.streaming import monitors
-from tidewright.streaming.ingest import CoverageBoard, LatestCurrents, ingest_continuously
+from tidewright.streaming.ingest import ingest_continuously
+from tidewright.streaming.live_tables import CoverageBoard, LatestCurrents
 from tidewright.streaming.requests import PointAnswers, WaitingAreas
 from tidewright.streaming.running import Progress, read_stream
 
@@ -59,9 +60,7 @@ def stop_after_append(monkeypatch):
     return run
 
 
-def test_ingest_that_stops_between_rows_and_log_resumes_without_repeats(
-    spark, output, lines, progress, stop_after_append
-):
+def test_ingest_that_stops_before_logging_resumes_without_repeats(spark, output, lines, progress, stop_after_append):
     def start():
         return ingest_continuously(lines.stream, CATALOG, output.path("archive"), output.path("log"), progress)
 
@@ -87,10 +86,8 @@ def test_a_request_is_answered_once_across_a_stop(spark, output, progress, stop_
     stop_after_append(start)
     start().awaitTermination()
 
-    assert rows_of(PointAnswers(spark, output.path("answers")).read(), "request_id", "answered") == [
-        (1, True),
-        (2, False),
-    ]
+    answers = PointAnswers(spark, output.path("answers")).read()
+    assert rows_of(answers, "request_id", "answered") == [(1, True), (2, False)]
 
 
 def test_the_board_counts_a_batch_once_even_if_it_stops_halfway(spark, output, monkeypatch):
@@ -109,10 +106,9 @@ def test_the_board_counts_a_batch_once_even_if_it_stops_halfway(spark, output, m
 def test_an_older_reading_never_overwrites_a_newer_one(spark, output, lines, progress):
     latest = LatestCurrents(spark, output.path("latest"))
     revision = landed_file(2, "bay", 6, [reading("500m", 5, 0, 0, 2, 2)])
-    original_and_older = landed_file(1, "bay", 5, [reading("500m", 5, 0, 0, 1, 1)]) + landed_file(
-        3, "bay", 7, [reading("500m", 4, 0, 0)]
-    )
-    for delivery in (revision, original_and_older):
+    original = landed_file(1, "bay", 5, [reading("500m", 5, 0, 0, 1, 1)])
+    older = landed_file(3, "bay", 7, [reading("500m", 4, 0, 0)])
+    for delivery in (revision, original + older):
         lines.deliver(delivery)
         latest.follow(lines.stream, CATALOG, progress).awaitTermination()
     assert rows_of(latest.read()) == [("500m", *cell("500m", 0, 0), at(5), 2, 2, 2)]
@@ -148,16 +144,9 @@ def test_a_waiting_request_matches_for_twelve_hours_and_is_then_let_go(spark, ou
     requests, waits = Inbox(output, "area_requests"), WaitingAreas(spark, output.path("waits"))
 
     def rows_in_state(asked: list[tuple[int, float]], landings: list[float]) -> int:
-        requests.deliver(
-            [(request_id, 37.0, 37.0, -123.0, -123.0, iso(), None, at(hour)) for request_id, hour in asked]
-        )
-        lines.deliver(
-            [
-                row
-                for hour in landings
-                for row in landed_file(int(hour * 10), "inshore", hour, [reading("2km", 0, 0, 0)])
-            ]
-        )
+        box, inside = (37.0, 37.0, -123.0, -123.0), [reading("2km", 0, 0, 0)]
+        requests.deliver([(request_id, *box, iso(), None, at(hour)) for request_id, hour in asked])
+        lines.deliver([row for hour in landings for row in landed_file(int(hour * 10), "inshore", hour, inside)])
         query = waits.follow(requests.stream, lines.stream, CATALOG, progress)
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsTotal

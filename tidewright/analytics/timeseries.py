@@ -1,4 +1,4 @@
-"""Each cell's record through time: removing the tide, finding spikes, and spells of strong current.
+"""Each cell's record through time: pairing its hours, removing the tide, and spells of strong current.
 
 ``readings`` has one row per reading, so a cell's window holds one row per snapshot: under 10,000 a year for an
 hourly feed, however many cells or replayed copies the archive has.
@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, times
-from tidewright.functions.numbers import exact
 from tidewright.operators.grouping import earliest_time_of_peak, window_per
-from tidewright.schemas import CELL, OBSERVATION
+from tidewright.schemas import CELL
 
 TIDE_HALF_WINDOW_HOURS = 12
 MIN_TIDE_WINDOW_READINGS = 20
-SPIKE_JUMP_MS = 0.6
 STRONG_KNOTS = 1.0
 MIN_SPELL_HOURS = 3
 
@@ -60,24 +58,6 @@ def remove_tide(readings: DataFrame) -> DataFrame:
     return summed.select(*CELL, "obs_time", count, *slow)
 
 
-def find_spikes(readings: DataFrame, min_jump: float = SPIKE_JUMP_MS) -> DataFrame:
-    """The readings more than ``min_jump`` m/s away from both the hour before and the hour after at their cell."""
-
-    def jump_from(other: str) -> Column:
-        return currents.speed(exact("u") - exact(f"{other}.u"), exact("v") - exact(f"{other}.v"))
-
-    def expected(component: str) -> Column:
-        return (exact(f"before.{component}") + exact(f"after.{component}")) / 2
-
-    return (
-        with_other_hours(readings, before=-1, after=1)
-        .dropna(subset=["before", "after"])
-        .withColumn("jump_ms", F.least(jump_from("before"), jump_from("after")))
-        .where(F.col("jump_ms") > min_jump)
-        .select(*OBSERVATION, "jump_ms", expected("u").alias("expected_u"), expected("v").alias("expected_v"))
-    )
-
-
 def find_spells(readings: DataFrame, min_knots: float = STRONG_KNOTS, min_hours: int = MIN_SPELL_HOURS) -> DataFrame:
     """Each unbroken run of at least ``min_hours`` strong whole-hour readings of a cell, with its peak."""
     # Within a run the hour and the row number rise together, so their difference names the run.

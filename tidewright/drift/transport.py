@@ -15,7 +15,8 @@ from tidewright.operators.stencil import with_four_neighbours
 from tidewright.schemas import READING
 
 RELEASE_HOURS = 24
-CONNECTIVITY_TILES_PER_DEGREE = 16
+TRANSPORT_TILES_PER_DEGREE = 16
+RESIDENCE_RADIUS_NM = 3.0
 
 
 def midnight_seeds(observations: DataFrame, hours: int = RELEASE_HOURS) -> DataFrame:
@@ -37,7 +38,7 @@ def daily_releases(observations: DataFrame, catalog: Catalog, hours: int = RELEA
     return ends.selectExpr("seed.*", "lat AS end_lat", "lon AS end_lon")
 
 
-def connectivity(releases: DataFrame, tiles_per_degree: int = CONNECTIVITY_TILES_PER_DEGREE) -> DataFrame:
+def connectivity(releases: DataFrame, tiles_per_degree: int = TRANSPORT_TILES_PER_DEGREE) -> DataFrame:
     """Per tier, start tile and end tile: the objects that made that trip, and their share of the start tile's."""
     ends = {"from_row": "lat", "from_col": "lon", "to_row": "end_lat", "to_col": "end_lon"}
     tiles = [geo.map_tile(coordinate, tiles_per_degree).alias(name) for name, coordinate in ends.items()]
@@ -64,3 +65,26 @@ def stretching(releases: DataFrame, catalog: Catalog) -> DataFrame:
     xy, yy = gradient("north", "south", F.expr("north.lat - south.lat"))
     stretch = (F.hypot(xx + yy, yx - xy) + F.hypot(xx - yy, yx + xy)) / 2
     return around.select("resolution", F.col("obs_time").alias("start_time"), "lat", "lon", stretch.alias("stretch"))
+
+
+def residence_times(
+    observations: DataFrame, catalog: Catalog, radius_nm: float = RESIDENCE_RADIUS_NM, hours: int = RELEASE_HOURS
+) -> DataFrame:
+    """Per tier and release tile, how long water stays near where it was, and so how slowly a spill would clear.
+
+    An object is flushed at the first step that leaves it more than ``radius_nm`` from its release.
+    ``retained_share`` is the part of the ``objects`` never flushed within ``hours``, and ``mean_flush_hours`` is
+    over the others; it is null if there are none.
+    """
+    points = advect(midnight_seeds(observations, hours), observations, catalog)
+    is_away = geo.great_circle_nm("seed.lat", "seed.lon", "lat", "lon") > radius_nm
+    objects = (
+        points.groupBy([f"seed.{name}" for name in READING])
+        .agg(F.min(F.when(is_away, F.col("step"))).alias("flush_hours"))
+        .withColumns(geo.map_tiles(TRANSPORT_TILES_PER_DEGREE))
+    )
+    return objects.groupBy("resolution", "tile_row", "tile_col").agg(
+        F.count("*").alias("objects"),
+        (F.count_if(F.isnull("flush_hours")) / F.count("*")).alias("retained_share"),
+        F.avg("flush_hours").alias("mean_flush_hours"),
+    )

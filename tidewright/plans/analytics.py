@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.analytics import eddies, fields, statistics, tiers, timeseries
+from tidewright.analytics import eddies, fields, quality, statistics, tiers, timeseries
 from tidewright.analytics.daily_table import DailyMeans
 from tidewright.functions import times
 from tidewright.operators.filters import with_day
@@ -55,7 +55,18 @@ def detided_currents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find readings that jump away from their own cell's previous and next hour."""
-    return timeseries.find_spikes(Tables(spark, data_dir).readings)
+    return quality.find_spikes(Tables(spark, data_dir).readings)
+
+
+def neighbour_outliers(spark: SparkSession, data_dir: str, min_jump: float = quality.SPIKE_JUMP_MS) -> DataFrame:
+    """Find readings that disagree with the cells around them, a check that needs no later hour."""
+    tables = Tables(spark, data_dir)
+    return quality.find_spatial_outliers(tables.readings, tables.catalog, min_jump)
+
+
+def persistence_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per tier how wrong a reading is once it is 1 to 24 hours old, which is what a stalled feed costs."""
+    return quality.error_by_age(Tables(spark, data_dir).readings)
 
 
 def strong_current_spells(spark: SparkSession, data_dir: str) -> DataFrame:

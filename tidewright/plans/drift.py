@@ -88,6 +88,12 @@ def flow_stretching(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.stretching(transport.daily_releases(tables.observations, tables.catalog), tables.catalog)
 
 
+def residence_time(spark: SparkSession, data_dir: str, radius_nm: float = transport.RESIDENCE_RADIUS_NM) -> DataFrame:
+    """Map how long water stays near where it was at midnight, which shows where a spill would linger."""
+    tables = Tables(spark, data_dir)
+    return transport.residence_times(tables.observations, tables.catalog, radius_nm)
+
+
 def _checked(tables: Tables) -> DataFrame:
     return validation.check_drifts(tables.drift_requests)
 

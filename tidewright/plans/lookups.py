@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.lookups import areas, documents, jobs, maps, points, series, stations, unanswered, validation
+from tidewright.lookups import areas, documents, jobs, maps, points, series, shortfall, stations, unanswered, validation
 from tidewright.operators.presentation import readable_readings
 from tidewright.session import concurrently
 from tidewright.sources.outputs import Output
@@ -68,6 +68,12 @@ def nearest_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.nearest_in_each_tier(_points(tables), tables.observations, tables.catalog)
 
 
+def coverage_shortfall(spark: SparkSession, data_dir: str, radius: float = points.COVERAGE_RADIUS_DEGREES) -> DataFrame:
+    """Map where point requests get a far-away answer or none, and whether a coarser tier would have covered them."""
+    tables = Tables(spark, data_dir)
+    return shortfall.shortfall_map(_points(tables), tables.observations, tables.catalog, radius)
+
+
 def sample_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every requested position with the current there and with where it would drift in an hour."""
     tables = Tables(spark, data_dir)

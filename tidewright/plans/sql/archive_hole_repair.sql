@@ -1,3 +1,4 @@
+-- Fill the snapshots that the collector skipped from late files, leaving stored rows and marks alone.
 SELECT resolution, obs_time, lat, lon, u, v
 FROM $good_lines
 JOIN $marks USING (dataset)

@@ -1,10 +1,21 @@
+-- Give the long-term mean flow, eddy energy and variance ellipse of every cell.
 WITH moments AS (
-    SELECT resolution, lat, lon, count(*) AS readings, avg(u) AS mean_u, avg(v) AS mean_v,
-           var_pop(u) AS a, var_pop(v) AS b, covar_pop(u, v) AS c
-    FROM $readings GROUP BY ALL HAVING count(*) >= 24
+    SELECT
+        resolution, lat, lon,
+        count(*) AS readings,
+        avg(u) AS mean_u,
+        avg(v) AS mean_v,
+        var_pop(u) AS a,
+        var_pop(v) AS b,
+        covar_pop(u, v) AS c
+    FROM $readings
+    GROUP BY ALL
+    HAVING count(*) >= 24
 )
-SELECT * EXCLUDE (a, b, c), (a + b) / 2 AS eddy_energy,
-       sqrt((a + b + sqrt((a - b) * (a - b) + 4 * c * c)) / 2) AS major_std,
-       sqrt(greatest((a + b - sqrt((a - b) * (a - b) + 4 * c * c)) / 2, 0)) AS minor_std,
-       if(a = b AND c = 0, NULL, (270 - degrees(atan2(2 * c, a - b)) / 2) % 180) AS axis_deg
+SELECT
+    * EXCLUDE (a, b, c),
+    (a + b) / 2 AS eddy_energy,
+    sqrt((a + b + sqrt((a - b) * (a - b) + 4 * c * c)) / 2) AS major_std,
+    sqrt(greatest((a + b - sqrt((a - b) * (a - b) + 4 * c * c)) / 2, 0)) AS minor_std,
+    if(a = b AND c = 0, NULL, (270 - degrees(atan2(2 * c, a - b)) / 2) % 180) AS axis_deg
 FROM moments

@@ -1,2 +1,4 @@
 -- Each logged dataset's latest time.
-SELECT dataset, max(last_time) AS mark FROM ingest_log GROUP BY dataset
+SELECT dataset, max(last_time) AS mark
+FROM ingest_log
+GROUP BY dataset
