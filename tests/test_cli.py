@@ -91,7 +91,7 @@ def test_run_takes_a_jobs_parameters_and_reads_a_stored_archive(spark, run, tmp_
     near, far = reading("2km", 0, 0, 0, 1, 1), reading("2km", 0, 64, 0, 2, 2)
     source = write_folder(tmp_path / "source", observations=[near, far])
     data = write_folder(tmp_path / "data")
-    run(f"import --observations {source}/observations.parquet --archive {data}/archive")
+    run(f"import --observations {source}/observations.parquet --archive {data}/archive", "catalog")
 
     run("run station_history --lat 38.5 --lon -123", "data", "output")
 

@@ -12,7 +12,8 @@ import pytest
 from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table
 from tests.comparison import run_sql
 from tidewright.lookups import areas, jobs, maps, points, series, validation
-from tidewright.operators import snapshots
+from tidewright.operators import boxes, snapshots, tile_search
+from tidewright.operators.tile_index import Tiling
 from tidewright.plans import lookups, sql
 
 WHOLE_SEA = (30.0, 50.0, -130.0, -115.0)
@@ -80,6 +81,7 @@ def test_nearest_is_measured_in_raw_degrees_before_time():
 @pytest.mark.parametrize("whole_snapshot_rows", [snapshots.WHOLE_SNAPSHOT_ROWS, 10])
 def test_approximate_lookup_stays_within_its_bound(spark, awkward_dir, monkeypatch, whole_snapshot_rows):
     monkeypatch.setattr(snapshots, "WHOLE_SNAPSHOT_ROWS", whole_snapshot_rows)
+    monkeypatch.setattr(tile_search, "TILING", Tiling(cells=3, fan_out=2))
     nearest = {row["request_id"]: row for row in run_sql(sql.statement("point_winners"), awkward_dir).to_pylist()}
     stored = set(rows_of(spark.read.parquet(f"{awkward_dir}/observations.parquet")))
 
@@ -135,7 +137,9 @@ def test_box_edges_compare_with_exact_floats_and_half_past_sees_two_hours():
     ]
 
 
-def test_the_row_limit_cuts_in_order_even_through_copies():
+@pytest.mark.parametrize("tiling", [boxes.TILING, Tiling(cells=2, fan_out=2)], ids=["one level", "three levels"])
+def test_the_row_limit_cuts_in_order_even_through_copies(monkeypatch, tiling):
+    monkeypatch.setattr(boxes, "TILING", tiling)
     cells = [reading("2km", hour, row, col) for hour, row, col in product((0, 1), range(30), range(20))]
     stored = sorted(cells + [reading("2km", 0, 12, 3)] * 40)
     checked = checked_areas((*WHOLE_SEA, iso(0.5), None))

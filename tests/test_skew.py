@@ -7,11 +7,13 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import CATALOG, at, observations_of, reading, rows_of
+from tests.builders import CATALOG, at, cell, observations_of, reading, rows_of
 from tests.comparison import physical_plan
 from tidewright import sizing
 from tidewright.operators.repeats import distinct_readings, resolve_repeats, screen_repeats
 from tidewright.operators.salting import SaltedSide
+from tidewright.operators.tile_index import TileIndex, Tiling
+from tidewright.operators.tile_search import search_bound, tiles_near
 from tidewright.sources.staging import stage_for_join
 
 
@@ -65,3 +67,21 @@ def test_only_the_times_with_repeats_are_shuffled():
 
     assert set(rows_of(suspect, "obs_time")) == {(at(0),), (at(1),)}
     assert rows_of(resolve_repeats(observations, CATALOG)) == rows_of(distinct_readings(observations))
+
+
+def test_a_probe_is_sent_few_tiles_however_far_away_it_is(spark):
+    grid = observations_of(*[reading("2km", 0, row, col) for row, col in product(range(64), repeat=2)])
+    index = TileIndex(grid, CATALOG, Tiling(cells=2, fan_out=2))
+    places = {"inside": cell("2km", 30.3, 20.6), "across an ocean": (0.0, 0.0), "off the globe": (1e300, -1e300)}
+    probes = spark.createDataFrame(
+        [(name, "2km", at(), lat, lat, lon, lon) for name, (lat, lon) in places.items()],
+        "name string, resolution string, obs_time timestamp, south double, north double, west double, east double",
+    )
+
+    near = tiles_near(index, probes.withColumn("bound", search_bound(None)), ["name"])
+
+    # Of 1,024 tiles. From off the globe all are equally far, and the 32 southernmost can win the tie.
+    tiles = dict(rows_of(near.groupBy("name").count()))
+    assert tiles["inside"] <= 4
+    assert tiles["across an ocean"] <= 4
+    assert tiles["off the globe"] == 32

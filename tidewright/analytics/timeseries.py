@@ -37,6 +37,7 @@ def whole_hours(readings: DataFrame) -> DataFrame:
 
 
 def is_strong(min_knots: float = STRONG_KNOTS) -> Column:
+    """Whether a reading's unrounded speed reaches ``min_knots``."""
     return currents.knots(currents.speed()) >= min_knots
 
 

@@ -103,7 +103,7 @@ def _add_loading(commands: _Commands) -> None:
 
     follow = commands.add("follow", _follow, "catalog", "landing", "archive", "log", "checkpoint")
     follow.add_argument("--every", help="keep running and look for files at this interval, such as '1 hour'")
-    commands.add("import", _import, "observations", "archive")
+    commands.add("import", _import, "catalog", "observations", "archive")
 
 
 def _add_maintenance(commands: _Commands) -> None:
@@ -174,7 +174,8 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a table of observations to the archive."""
     observations = read_table(spark, options.observations, schemas.OBSERVATIONS)
-    print(f"added {Archive(spark, options.archive).append_missing(observations).count()} readings")
+    added = Archive(spark, options.archive).load(observations, read_catalog(spark, options.catalog))
+    print(f"added {added.count()} readings")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -32,6 +32,7 @@ def direction(u: Column | str = "u", v: Column | str = "v") -> Column:
 
 
 def knots(speed_ms: Column | str) -> Column:
+    """A speed in m/s as knots."""
     return column(speed_ms) * KNOTS_PER_MS
 
 

@@ -38,6 +38,7 @@ def great_circle_nm(lat: Coordinate, lon: Coordinate, to_lat: Coordinate, to_lon
 
 
 def metres_per_degree_east(lat: Coordinate) -> Column:
+    """The length of a degree of longitude at a latitude."""
     return METRES_PER_DEGREE * F.cos(F.radians(exact(lat)))
 
 

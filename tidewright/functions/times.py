@@ -84,10 +84,12 @@ def utc_day(time: Column | str) -> Column:
 
 
 def add_hours(time: Column | str, hours: Column | int) -> Column:
+    """``time`` moved by whole hours."""
     return F.timestamp_micros(F.unix_micros(time) + hours * HOUR_MICROS)
 
 
 def add_minutes(time: Column | str, minutes: int) -> Column:
+    """``time`` moved by whole minutes."""
     return F.timestamp_micros(F.unix_micros(time) + minutes * MINUTE_MICROS)
 
 

@@ -78,6 +78,7 @@ class Backlog:
 
 
 def current_hour(run_time: datetime) -> datetime:
+    """``run_time`` in UTC, floored to the hour."""
     return times.as_utc(run_time).replace(minute=0, second=0, microsecond=0)
 
 

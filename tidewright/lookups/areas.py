@@ -70,5 +70,5 @@ def timed_boxes(rows: DataFrame, time: str, *carried: str) -> DataFrame:
 
 def match_boxes(timed: DataFrame, key: str, observations: DataFrame, catalog: Catalog) -> tuple[TileIndex, DataFrame]:
     """The index of the days that the boxes ask about, and one row per box and snapshot."""
-    index = TileIndex(on_requested_days(observations, timed), catalog)
+    index = TileIndex(on_requested_days(observations, timed), catalog, boxes.TILING)
     return index, snapshots_in_window(spread(timed, key), index.snapshots)

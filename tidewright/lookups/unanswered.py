@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.lookups import areas, points, validation
-from tidewright.operators.boxes import occupied_boxes
+from tidewright.operators import boxes
 from tidewright.operators.filters import on_requested_days
 from tidewright.operators.snapshots import snapshots_in_window
 from tidewright.operators.tile_index import TileIndex
@@ -31,10 +31,10 @@ def explain_unanswered(
     ``empty_box``: the tier has data, but not inside the requested area.
     """
     requests = stage(spread(_windows(checked_points, checked_series, checked_areas), *_KEY))
-    index = TileIndex(on_requested_days(observations, requests), catalog)
+    index = TileIndex(on_requested_days(observations, requests), catalog, boxes.TILING)
 
     area_matches = snapshots_in_window(requests.where("kind = 'area'"), index.snapshots)
-    occupied = occupied_boxes(index, area_matches, "request_id").selectExpr("'area' AS kind", "*", "true AS occupied")
+    occupied = boxes.occupied_boxes(index, area_matches, "request_id")
     cause = (
         F.when(F.isnull("has_tier"), "no_data_at_time")
         .when(~F.col("has_tier"), "tier_missing")
@@ -42,7 +42,7 @@ def explain_unanswered(
     )
     return (
         requests.join(_requests_with_data(requests, index.snapshots), _KEY, "left")
-        .join(occupied, _KEY, "left")
+        .join(occupied.selectExpr("'area' AS kind", "request_id", "true AS occupied"), _KEY, "left")
         .select(*_KEY, cause.alias("cause"))
         .where("cause IS NOT NULL")
     )

@@ -38,14 +38,17 @@ class CellCorrection:
 
     @classmethod
     def fit(cls, examples: DataFrame, guess: str) -> CellCorrection:
+        """Learn from rows that have both the guess and the true ``u`` and ``v``."""
         miss_u, miss_v = exact("u") - exact(f"{guess}_u"), exact("v") - exact(f"{guess}_v")
         return cls(fit_velocity(examples, CELL, _features(guess), miss_u, miss_v, RIDGE), guess)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, guess: str) -> CellCorrection:
+        """Read a model that :meth:`save` wrote."""
         return cls(spark.read.schema(cls.SCHEMA).parquet(path), guess)
 
     def save(self, path: str) -> None:
+        """Write the weights as a Parquet table with one row per cell."""
         self.weights.write.parquet(path)
 
     def apply(self, rows: DataFrame, result: str) -> DataFrame:

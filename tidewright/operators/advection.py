@@ -28,7 +28,7 @@ from tidewright.functions.numbers import exact
 from tidewright.kernels.stepping import Rules, step_partition
 from tidewright.operators import snapshots, tile_search
 from tidewright.operators.salting import SaltedSide
-from tidewright.operators.tile_index import TILE, TileIndex, region_of, tile_position
+from tidewright.operators.tile_index import TILE, TileIndex, region_position, tile_position
 from tidewright.schemas import EDGES, SNAPSHOT
 from tidewright.sizing import spread
 from tidewright.sources.staging import stage, stage_and_measure
@@ -42,10 +42,12 @@ OBJECTS_PER_GROUP = 20_000
 MAX_MEAN_WHOLE_ROWS = 100_000
 TASK_WAVES = 4
 
-# Zones allow for one very fast hour and then grow at about one knot, up to about a fifth of a region.
+# Zones allow for one very fast hour and then grow at about one knot, up to about a fifth of a region. Each
+# further pass, which is left with the fastest objects, doubles that up to a limit.
 ZONE_MIN_DEGREES = 0.1
 ZONE_DEGREES_PER_HOUR = 0.02
 ZONE_MAX_DEGREES = 0.5
+ZONE_MAX_WIDENING = 4
 ZONE_SIDE_PIECES = 8
 
 _STATE = ["seed", "tier", "steps", "step", "clock", "lat", "lon"]
@@ -79,7 +81,8 @@ def advect(
     tracer = _Tracer(listed, catalog, rules)
     while passes[-1].paused_objects:
         logger.info("drift pass %d moves %d objects", len(passes), passes[-1].paused_objects)
-        passes.append(_stage_pass(tracer.resume(passes[-1])))
+        widening = min(2 ** (len(passes) - 1), ZONE_MAX_WIDENING)
+        passes.append(_stage_pass(tracer.resume(passes[-1], widening)))
 
     starts = passes[0].points.where(F.lit(not ends_only))
     points = reduce(DataFrame.unionByName, [done.points.where("NOT paused") for done in passes[1:]], starts)
@@ -136,14 +139,14 @@ class _Tracer:
         self.listed, self.catalog, self.rules = listed, catalog, rules
         self.index = None
         if listed.has_large or listed.mean_rows > MAX_MEAN_WHOLE_ROWS:
-            self.index = TileIndex(listed.observations, catalog, tile_search.NEAREST_FAN_OUT)
+            self.index = TileIndex(listed.observations, catalog, tile_search.TILING)
 
-    def resume(self, previous: _Pass) -> DataFrame:
+    def resume(self, previous: _Pass, widening: int) -> DataFrame:
         """The steps that the objects paused in the ``previous`` pass can take next."""
         grouped = self._group(previous)
         objects = grouped.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
 
-        zones = self._zones(grouped)
+        zones = self._zones(grouped, widening)
         cells = self._whole_snapshots(zones) if self.index is None else self._zones_and_their_tiles(zones)
         clock = F.unix_micros("obs_time") * self.rules.sign
         field = cells.withColumns({"clock": clock, "res_rank": self.catalog.tier_rank()}).drop("obs_time")
@@ -162,19 +165,19 @@ class _Tracer:
         period = F.floor(F.col("clock") / (previous.most_steps_left * times.HOUR_MICROS))
         parts = [period, F.isnull("tier"), F.col("tier")]
         if self.index is not None:
-            parts += region_of(tile_position(self.catalog, tier="tier")).values()
+            parts += region_position(self.catalog, "lat", "lon", "tier").values()
         name = F.concat_ws("/", *[part.cast("string") for part in parts])
         named = previous.points.where("paused").select(*_STATE, name.alias("group"))
         salted = SaltedSide(named, previous.paused_objects, ["group"], OBJECTS_PER_GROUP).with_salt()
         return salted.withColumn("group", F.expr("concat(group, '/', salt)")).drop("salt")
 
-    def _zones(self, grouped: DataFrame) -> DataFrame:
+    def _zones(self, grouped: DataFrame, widening: int) -> DataFrame:
         """One box per group and snapshot that any of its objects will consult."""
         starting_together = grouped.groupBy("group", "tier", "clock").agg(
             *geo.bounding_box(),
             F.expr("max(steps - step) AS steps_left"),
         )
-        margin = F.least(ZONE_MIN_DEGREES + F.col("ahead") * ZONE_DEGREES_PER_HOUR, F.lit(ZONE_MAX_DEGREES))
+        margin = widening * F.least(ZONE_MIN_DEGREES + F.col("ahead") * ZONE_DEGREES_PER_HOUR, F.lit(ZONE_MAX_DEGREES))
         samples = (
             spread(starting_together, "group")
             .withColumn("ahead", F.expr("explode(sequence(0, steps_left - 1))"))
@@ -190,7 +193,8 @@ class _Tracer:
     def _whole_snapshots(self, zones: DataFrame) -> DataFrame:
         """All ``cells`` of each group's snapshots, one band of tiles to a row, with no zone to keep to."""
         wanted = SaltedSide.of(zones.select(_ZONE), SNAPSHOT)
-        rows = wanted.prefilter(self.listed.observations).withColumns(tile_position(self.catalog))
+        tile = tile_position(self.catalog, tile_search.TILING.cells)
+        rows = wanted.prefilter(self.listed.observations).withColumns(tile)
         bands = wanted.join(_pack_cells(rows, ["obs_time", "resolution", "tile_row"]))
         return bands.select(*_ZONE, "cells", F.lit(None).cast("array<double>").alias("zone"))
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tidewright.functions import currents, geo
 from tidewright.functions.numbers import exact
 from tidewright.operators.salting import SaltedSide
-from tidewright.operators.tile_index import TILE, TileIndex
+from tidewright.operators.tile_index import TILE, TileIndex, Tiling
 from tidewright.schemas import EDGES, OBSERVATION
 from tidewright.sources.staging import stage
 
+# Every cell of a tile on the edge of a box has to be tested, so tiles are small.
+TILING = Tiling(cells=8, fan_out=32)
+
 _OVERLAPS = "tile.south <= north AND tile.north >= south AND tile.west <= east AND tile.east >= west"
 _ENCLOSED = "tile.south >= south AND tile.north <= north AND tile.west >= west AND tile.east <= east"
 

@@ -1,10 +1,10 @@
 """The nearest-neighbour join between probes and snapshots: exact, at any distance, in one shuffle of the readings.
 
-1. Probes are grouped into units of bounded work. A snapshot that was counted and found small is one unit, a large
+1. Probes are grouped into *units* of bounded work. A snapshot that was counted and found small is one unit, a large
    one is cut into regions, and a unit with a crowd of probes is salted.
-2. Units are hashed into *bundles* of about a million rows.
-3. Each bundle is sent the rows that its probes can need: a small snapshot whole, and of a large one the tiles that
+2. Each unit is given the rows that its probes can need: a small snapshot whole, and of a large one the tiles that
    the tile index cannot rule out, wherever those lie.
+3. Those rows are counted, and units are hashed into as many *bundles* as give each about a million.
 4. Probes and rows are cogrouped by bundle, and each task runs a binary search over its own rows.
 """
 
@@ -26,16 +26,18 @@ from tidewright.operators import snapshots, tile_search
 from tidewright.operators.grouping import fresh_columns
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.snapshots import SnapshotList, is_large
-from tidewright.operators.tile_index import TILE, TILE_POSITION, TileIndex, region_of, tile_position
+from tidewright.operators.tile_index import TILE, TILE_POSITION, TileIndex, region_position, tile_position
 from tidewright.schemas import SNAPSHOT
 from tidewright.sizing import broadcast_if_small, spread
+from tidewright.sources.staging import stage_and_measure
 
 PROBES_PER_SALT = 200_000
 ROWS_PER_BUNDLE = 1_000_000
 MIN_BUNDLES_PER_CORE = 8
 
-_UNIT = ["snapshot_id", "region_row", "region_col"]
-_DESTINATION = [*SNAPSHOT, "snapshot_id", "bundle"]
+_REGION = ["snapshot_id", "region_row", "region_col"]
+_UNIT = [*SNAPSHOT, "snapshot_id", "unit"]
+_SUPPLIED = ["unit", "snapshot_id", "lat", "lon", "u", "v"]
 _FOUND = "lat float, lon float, u float, v float, squared double"
 
 
@@ -55,6 +57,13 @@ class Search(NamedTuple):
 NEAREST = Search()
 
 
+class _Supply(NamedTuple):
+    """Stored rows, each with the ``unit`` that needs it, and an upper bound on their number."""
+
+    rows: DataFrame
+    max_rows: int
+
+
 def nearest_readings(
     probes: DataFrame,
     keys: Sequence[str],
@@ -69,17 +78,17 @@ def nearest_readings(
     degrees. Equal distances are settled by ``ties``, then by the lowest time, position and value. The result adds
     ``lat``, ``lon``, ``u``, ``v`` and ``distance_deg`` to the probes.
     """
-    units = SaltedSide.of(_with_region(probes, catalog), _UNIT, PROBES_PER_SALT)
-    bundle = F.pmod(F.hash(*_UNIT, "salt"), _bundle_count(listed, units))
-    bundled = units.with_salt().withColumn("bundle", bundle).select(*probes.columns, "bundle")
+    regions = SaltedSide.of(_with_region(probes, catalog), _REGION, PROBES_PER_SALT)
+    asking = regions.with_salt().select(*probes.columns, F.xxhash64(*_REGION, "salt").alias("unit"))
 
-    small_snapshots = bundled.where(~is_large()).select(_DESTINATION).distinct()
-    rows = listed.observations.join(broadcast_if_small(small_snapshots, units.max_groups), SNAPSHOT)
+    supply = _whole_snapshots(asking.where(~is_large()), listed, regions)
     if listed.has_large:
-        tiles = _rows_of_near_tiles(bundled.where(is_large()), listed, catalog, search)
-        rows = rows.unionByName(tiles.select(rows.columns))
+        tiles = _near_tiles(asking.where(is_large()), listed, catalog, search)
+        supply = _Supply(supply.rows.unionByName(tiles.rows), supply.max_rows + tiles.max_rows)
 
-    found = _search_bundles(bundled, rows, catalog, search).withColumn("distance_deg", F.sqrt("squared"))
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    bundles = max(MIN_BUNDLES_PER_CORE * cores, math.ceil((supply.max_rows + regions.row_count) / ROWS_PER_BUNDLE))
+    found = _search_bundles(asking, supply.rows, bundles, catalog, search).withColumn("distance_deg", F.sqrt("squared"))
     if search.radius is not None:
         found = found.where(F.col("distance_deg") < search.radius)
     by_distance = Window.partitionBy(*keys).orderBy("squared", *ties, "obs_time", "lat", "lon")
@@ -91,41 +100,47 @@ def nearest_readings(
 
 
 def _with_region(probes: DataFrame, catalog: Catalog) -> DataFrame:
-    region = region_of(tile_position(catalog, "probe_lat", "probe_lon"))
+    region = region_position(catalog, "probe_lat", "probe_lon")
     return probes.withColumns({name: F.when(is_large(), index).otherwise(0) for name, index in region.items()})
 
 
-def _bundle_count(listed: SnapshotList, units: SaltedSide) -> int:
-    """Enough bundles to keep every core busy, and to hold all probes, all rows and the copies made for salts."""
-    rows = listed.total_rows + units.row_count + units.extra_groups * snapshots.WHOLE_SNAPSHOT_ROWS
-    cores = units.rows.sparkSession.sparkContext.defaultParallelism
-    return max(MIN_BUNDLES_PER_CORE * cores, math.ceil(rows / ROWS_PER_BUNDLE))
+def _whole_snapshots(probes: DataFrame, listed: SnapshotList, regions: SaltedSide) -> _Supply:
+    """All rows of the small snapshots that are asked about, once for each salt."""
+    units = broadcast_if_small(probes.select(_UNIT).distinct(), regions.max_groups)
+    max_rows = listed.small_rows + regions.extra_groups * snapshots.WHOLE_SNAPSHOT_ROWS
+    return _Supply(listed.observations.join(units, SNAPSHOT).select(_SUPPLIED), max_rows)
 
 
-def _rows_of_near_tiles(probes: DataFrame, listed: SnapshotList, catalog: Catalog, search: Search) -> DataFrame:
-    """The rows of large snapshots that each bundle needs. The probes in one tile search the index as one box."""
-    home = F.struct(*tile_position(catalog, "probe_lat", "probe_lon").values())
-    box_key = ["snapshot_id", "bundle", "home"]
+def _near_tiles(probes: DataFrame, listed: SnapshotList, catalog: Catalog, search: Search) -> _Supply:
+    """The rows of large snapshots that each unit needs. The probes in one tile search the index as one box."""
+    home = F.struct(*tile_position(catalog, tile_search.TILING.cells, "probe_lat", "probe_lon").values())
+    box_key = ["snapshot_id", "unit", "home"]
     boxes = (
-        probes.groupBy(*_DESTINATION, home.alias("home"))
+        probes.groupBy(*_UNIT, home.alias("home"))
         .agg(*geo.bounding_box("probe_lat", "probe_lon"))
         .withColumn("bound", tile_search.search_bound(search.radius))
     )
-    index = TileIndex(listed.large_observations(), catalog, tile_search.NEAREST_FAN_OUT)
+    index = TileIndex(listed.large_observations(), catalog, tile_search.TILING)
     near = tile_search.tiles_near(index, spread(boxes, *box_key), box_key, search.count, search.excess)
-    wanted = SaltedSide.of(near.select(*_DESTINATION, *TILE_POSITION).distinct(), TILE)
-    return wanted.join(index.bounded_rows(wanted))
+    needed = near.select(*_UNIT, *TILE_POSITION, "tile.row_count").distinct()
+    staged, size = stage_and_measure(needed, tiles=F.count("*"), rows=F.sum("row_count"))
+    wanted = SaltedSide(staged, size["tiles"], TILE)
+    return _Supply(wanted.join(index.bounded_rows(wanted)).select(_SUPPLIED), size["rows"])
 
 
-def _search_bundles(probes: DataFrame, rows: DataFrame, catalog: Catalog, search: Search) -> DataFrame:
+def _search_bundles(probes: DataFrame, rows: DataFrame, bundles: int, catalog: Catalog, search: Search) -> DataFrame:
     """Each probe with its nearest rows in its own snapshot."""
     count = search.count
 
     def search_bundle(bundle_probes: pa.Table, bundle_rows: pa.Table) -> pa.Table:
         return nearest_in_bundle(bundle_probes, bundle_rows, count)
 
-    asking = probes.drop("row_count").withColumn("slack", catalog.cell_size("lon_step") * search.slack_cells)
-    offered = fresh_columns(rows, "bundle", "snapshot_id", "lat", "lon", "u", "v")
+    def in_bundles(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("bundle", F.pmod("unit", bundles)).drop("unit")
+
+    slack = catalog.cell_size("lon_step") * search.slack_cells
+    asking = in_bundles(probes.drop("row_count").withColumn("slack", slack))
+    offered = in_bundles(fresh_columns(rows, *_SUPPLIED))
     schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
-    bundles = asking.groupBy("bundle").cogroup(offered.groupBy("bundle"))
-    return bundles.applyInArrow(search_bundle, schema).drop("bundle", "slack")
+    paired = asking.groupBy("bundle").cogroup(offered.groupBy("bundle"))
+    return paired.applyInArrow(search_bundle, schema).drop("bundle", "slack")

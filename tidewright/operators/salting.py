@@ -24,7 +24,10 @@ class SaltedSide:
     salting added.
     """
 
-    def __init__(self, staged: DataFrame, row_count: int, keys: Sequence[str], rows_per_salt: int) -> None:
+    def __init__(
+        self, staged: DataFrame, row_count: int, keys: Sequence[str], rows_per_salt: int | None = None
+    ) -> None:
+        rows_per_salt = rows_per_salt or ROWS_PER_SALT
         self.rows, self.row_count, self.keys = staged, row_count, list(keys)
         self._salts = staged.groupBy(self.keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
 
@@ -37,7 +40,7 @@ class SaltedSide:
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> SaltedSide:
         """Stage and count ``rows``, which are then computed only once."""
         staged, size = stage_and_measure(rows, rows=F.count("*"))
-        return cls(staged, size["rows"], keys, rows_per_salt or ROWS_PER_SALT)
+        return cls(staged, size["rows"], keys, rows_per_salt)
 
     def prefilter(self, other: DataFrame) -> DataFrame:
         """Drop the rows of ``other`` that match no key before they are shuffled, if the keys can be broadcast."""

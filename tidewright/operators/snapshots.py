@@ -36,14 +36,16 @@ class SnapshotList:
             snapshots=F.count("*"),
             large_snapshots=F.count_if(is_large()),
             rows=F.sum("row_count"),
+            small_rows=F.sum(F.when(~is_large(), F.col("row_count"))),
         )
         self.observations = located(relevant)
         self.table = broadcast_if_small(table, size["snapshots"])
-        self.total_rows = size["rows"]
+        self.small_rows = size["small_rows"]
         self.mean_rows = size["rows"] / max(size["snapshots"], 1)
         self.has_large = size["large_snapshots"] > 0
 
     def large_observations(self) -> DataFrame:
+        """The stored rows of the snapshots that have to be cut up."""
         return self.observations.join(self.table.where(is_large()), SNAPSHOT, "left_semi")
 
 

@@ -1,6 +1,6 @@
 """A pyramid of bounding boxes over every snapshot, so that a request meets only the cells that can matter to it.
 
-One pass over the archive, reduced on the map side, outlines each *tile* of 8 by 8 grid cells. Tiles are grouped into
+One pass over the archive, reduced on the map side, outlines each square *tile* of grid cells. Tiles are grouped into
 coarser ones until each snapshot has only a few at the top. A search joins its way down, discarding boxes at every
 level, and only the tiles left at the bottom are ever shuffled with their readings. Every array and group on the way
 is bounded by this geometry, however large a snapshot is and however often it was loaded.
@@ -26,13 +26,19 @@ from tidewright.sources.staging import stage
 
 TILE_POSITION = ["tile_row", "tile_col"]
 TILE = [*SNAPSHOT, *TILE_POSITION]
-TILE_CELLS = 8
 
 # The side of a region, the part of a large snapshot that one task works on.
-REGION_TILES = 64
+REGION_CELLS = 512
 
-# A tile with more rows than this, 16 per cell, is crowded with copies.
-MAX_RAW_TILE_ROWS = 1024
+# A tile with more rows per cell than this is crowded with copies.
+MAX_ROWS_PER_CELL = 16
+
+
+class Tiling(NamedTuple):
+    """The side of a tile in ``cells``, and the side of its parent in tiles."""
+
+    cells: int
+    fan_out: int
 
 
 class _Level(NamedTuple):
@@ -43,21 +49,18 @@ class _Level(NamedTuple):
 
 
 class TileIndex:
-    """The index of ``observations``, with ``fan_out`` by ``fan_out`` tiles to a parent.
-
-    Building it runs the outline pass, so narrow the archive to the days of interest first.
-    """
+    """The index of ``observations``. Building it reads them all, so narrow them to the days of interest first."""
 
-    def __init__(self, observations: DataFrame, catalog: Catalog, fan_out: int = 32) -> None:
-        self._rows = located(observations).withColumns(tile_position(catalog))
+    def __init__(self, observations: DataFrame, catalog: Catalog, tiling: Tiling) -> None:
+        self._rows = located(observations).withColumns(tile_position(catalog, tiling.cells))
         tiles = stage(self._rows.groupBy(TILE).agg(*geo.bounding_box(), F.count("*").alias("row_count")))
         size = _measure(tiles)
         self.snapshots = broadcast_if_small(tiles.select(SNAPSHOT).distinct(), size.snapshots)
-        self.has_crowded_tile = size.fullest_tile > MAX_RAW_TILE_ROWS
+        self.has_crowded_tile = size.fullest_tile > MAX_ROWS_PER_CELL * tiling.cells**2
 
         self._levels: list[_Level] = []
-        parent_position = {name: F.floor(F.col(name) / fan_out) for name in TILE_POSITION}
-        while size.widest_snapshot > 4 * fan_out**2:
+        parent_position = {name: F.floor(F.col(name) / tiling.fan_out) for name in TILE_POSITION}
+        while size.widest_snapshot > 4 * tiling.fan_out**2:
             tiles = stage(_gather(_as_children(tiles).withColumns(parent_position), TILE))
             self._levels.insert(0, _Level(tiles.select(*TILE, "tiles"), size.tiles))
             size = _measure(tiles)
@@ -93,21 +96,21 @@ class TileIndex:
         return self.readings(wanted) if self.has_crowded_tile else self.rows(wanted)
 
 
-def tile_position(catalog: Catalog, lat: str = "lat", lon: str = "lon", tier: str = "resolution") -> dict[str, Column]:
-    """The ``tile_row`` and ``tile_col`` of a position in the tier named in column ``tier``."""
+def tile_position(
+    catalog: Catalog, cells: int, lat: str = "lat", lon: str = "lon", tier: str = "resolution"
+) -> dict[str, Column]:
+    """The ``tile_row`` and ``tile_col`` of a position, for tiles that many ``cells`` of column ``tier`` wide."""
 
     def index(coordinate: str, step: str) -> Column:
-        return F.floor(exact(coordinate) / (catalog.cell_size(step, tier) * TILE_CELLS))
+        return F.floor(exact(coordinate) / (catalog.cell_size(step, tier) * cells))
 
     return {"tile_row": index(lat, "lat_step"), "tile_col": index(lon, "lon_step")}
 
 
-def region_of(tile: dict[str, Column]) -> dict[str, Column]:
-    """The ``region_row`` and ``region_col`` of a :func:`tile_position`."""
-    return {
-        "region_row": F.floor(tile["tile_row"] / REGION_TILES),
-        "region_col": F.floor(tile["tile_col"] / REGION_TILES),
-    }
+def region_position(catalog: Catalog, lat: str, lon: str, tier: str = "resolution") -> dict[str, Column]:
+    """The ``region_row`` and ``region_col`` of a position."""
+    tile = tile_position(catalog, REGION_CELLS, lat, lon, tier)
+    return {"region_row": tile["tile_row"], "region_col": tile["tile_col"]}
 
 
 def _as_children(tiles: DataFrame) -> DataFrame:

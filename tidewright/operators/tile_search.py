@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.operators.grouping import window_per
-from tidewright.operators.tile_index import TileIndex
+from tidewright.operators.tile_index import TileIndex, Tiling
 
-# Bounds only tighten from level to level, so a nearest search does best on a pyramid that widens slowly.
-NEAREST_FAN_OUT = 4
+# Searching within a tile is cheap, so tiles are large. Bounds only tighten from level to level, so the pyramid
+# widens slowly.
+TILING = Tiling(cells=32, fan_out=4)
 
 
 def search_bound(radius: float | None) -> Column:
@@ -33,14 +34,20 @@ def tiles_near(
     A probe is a box in a snapshot, identified by ``keys``. Its ``bound`` column is the squared distance beyond which
     nothing is of interest. With ``excess``, tiles that could shorten the distance by at most that share are left out.
     """
-    surest_first = window_per(*keys).orderBy("reach").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Readings rank by distance, then latitude, and so do the bounds. That matters for a probe so absurdly far away
+    # that all distances round to the same number, which would otherwise be sent the whole snapshot.
+    best_possible = F.struct(F.col("gap").alias("squared"), F.col("tile.south").alias("lat"))
+    certain = F.struct(F.col("reach").alias("squared"), F.col("tile.north").alias("lat"))
+    whole_probe = window_per(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def choose(offered: DataFrame) -> DataFrame:
         return (
             offered.withColumns({"gap": _gap(), "reach": _certain_reach()})
             .where("gap <= bound")
-            .withColumn("bound", F.least("bound", F.nth_value("reach", count).over(surest_first)))
-            .where("gap <= bound")
+            .withColumn("to_beat", F.nth_value(certain, count).over(whole_probe.orderBy("reach", "tile.north")))
+            .where(best_possible <= F.col("to_beat"))
+            .withColumn("bound", F.least("bound", "to_beat.squared"))
+            .drop("to_beat")
         )
 
     tiles = index.search(probes, choose)

@@ -13,6 +13,7 @@ _FOLDER = files(__name__)
 
 
 def has_statement(job: str) -> bool:
+    """Whether SQL can state the job's result. It cannot for estimates, learned models and JSON text."""
     return _FOLDER.joinpath(f"{job}.sql").is_file()
 
 

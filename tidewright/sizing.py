@@ -1,4 +1,4 @@
-"""Size checks that decide whether a table may go to the driver or to every executor."""
+"""Size checks that decide whether a table may be collected or broadcast."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> list[Row] | None:
 
 
 def fits_broadcast(counted_rows: int) -> bool:
+    """Whether a narrow table with that many rows is small enough for every executor to hold."""
     return counted_rows <= MAX_BROADCAST_ROWS
 
 

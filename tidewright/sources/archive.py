@@ -13,7 +13,7 @@ from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.operators.filters import Box, with_day, within_box, within_time
 from tidewright.operators.grouping import first_by
-from tidewright.operators.repeats import distinct_readings
+from tidewright.operators.repeats import distinct_readings, resolve_repeats
 from tidewright.schemas import OBSERVATION, READING, TIER_DAY
 from tidewright.sizing import collect_if_small
 from tidewright.sources.staging import stage
@@ -73,13 +73,17 @@ class Archive:
     def missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """One row per offered reading that is not stored: the first by ``precedence``, then the lowest values."""
         chosen = first_by(offered, READING, [*precedence, "u", "v"]).select(OBSERVATION)
-        stored = self.snapshots_of(offered).select(READING).distinct()
-        return chosen.join(stored, READING, "left_anti")
+        return chosen.join(self._stored_keys(offered), READING, "left_anti")
 
     def append_missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """Store the :meth:`missing` readings and return them. Offering the same rows again adds nothing."""
         return self.append(self.missing(offered, precedence))
 
+    def load(self, observations: DataFrame, catalog: Catalog) -> DataFrame:
+        """:meth:`append_missing` for a bulk import, which screens for repeats instead of shuffling every row."""
+        readings = resolve_repeats(observations, catalog)
+        return self.append(readings.join(self._stored_keys(observations), READING, "left_anti"))
+
     def merge(self, readings: DataFrame) -> DataFrame:
         """Insert or overwrite ``readings``, which has one row each, rewriting only the days that change.
 
@@ -127,3 +131,6 @@ class Archive:
             (F.sum("sum_v") / F.sum("row_count")).alias("mean_v"),
             F.count_distinct("file").alias("data_files"),
         )
+
+    def _stored_keys(self, offered: DataFrame) -> DataFrame:
+        return self.snapshots_of(offered).select(READING).distinct()

@@ -33,6 +33,7 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small text file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -64,10 +65,12 @@ class OwnFolder(Folder):
         self._made = self._hadoop_path(self.path)
 
     def remove_on_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         self._files.mkdirs(self._made)
         self._files.deleteOnExit(self._made)
 
     def remove(self) -> None:
+        """Remove the folder and everything in it now."""
         self._files.cancelDeleteOnExit(self._made)
         self._files.delete(self._made, True)
 

@@ -20,6 +20,7 @@ class IngestLog:
         self.table = StoredTable(spark, path, schemas.INGEST_LOG, ["dataset"])
 
     def read(self) -> DataFrame:
+        """All entries; none if the log has never been written."""
         return self.table.read()
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:

@@ -21,6 +21,7 @@ class Output:
         self.folder = str(folder).rstrip("/") if folder else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
+        """Where the result of that name goes."""
         return f"{self.folder}/{name}"
 
     def table(

@@ -39,6 +39,7 @@ class LatestCurrents:
         self.table.replace(merged, ["lat", "lon"], batch)
 
     def read(self) -> DataFrame:
+        """Each cell's newest reading so far, and the file that brought it."""
         return self.table.read().drop("landed_at", "line_no")
 
 
@@ -75,6 +76,7 @@ class CoverageBoard:
         self.seen.append(gains.where("cells = 1"), batch=batch)
 
     def read(self) -> DataFrame:
+        """The board as of the last batch."""
         mean_speed = (F.col("sum_speed") / F.col("total_rows")).alias("mean_speed")
         return self.totals.read().select("resolution", "hour_start", "total_rows", "cells", mean_speed, "max_speed")
 

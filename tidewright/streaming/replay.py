@@ -29,9 +29,11 @@ class Replay:
             self._instalment = _instalment_by_time(rows, F.unix_micros(ordered_by))
 
     def stream(self) -> DataFrame:
+        """The stream of the rows as they are delivered."""
         return read_stream(self.rows.sparkSession, self.folder, self.rows.schema)
 
     def deliver(self, instalment: int) -> None:
+        """Add one instalment, counted from 0, to the folder."""
         self.rows.where(self._instalment == instalment).hint("rebalance").write.mode("append").parquet(self.folder)
 
 

@@ -47,6 +47,7 @@ class PointAnswers:
         return for_each_batch(validation.check_points(requests), progress, answer)
 
     def read(self) -> DataFrame:
+        """The answers so far."""
         return self.table.read()
 
 

@@ -20,6 +20,7 @@ class Progress(NamedTuple):
     every: str | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer for ``stream`` with this checkpoint and trigger."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
