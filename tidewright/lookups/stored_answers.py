@@ -6,31 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
+from tidewright.functions import times
 from tidewright.lookups import points, validation
 from tidewright.operators.presentation import READING_FIELDS
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import StoredTable
 
+DAY_BUCKETS = 32
+
+_INVALID_BUCKET = -1
+
 
 class StoredPointAnswers:
     """The answer to every one of ``requests``, stored at ``path``.
 
-    The table is partitioned by the month asked about, so new data rewrites only the months that it changes.
+    The table is partitioned by the day asked about, so new data rewrites only the part that it changes. Callers may
+    name any day at all, so days share a fixed number of buckets.
     """
 
     SCHEMA = """
         request_id bigint, status string, obs_time timestamp, lat double, lon double, u_ms double, v_ms double,
-        speed_ms double, direction_deg double, resolution string, asked_month string"""
+        speed_ms double, direction_deg double, resolution string, day_bucket int"""
 
     def __init__(self, path: str, requests: DataFrame, catalog: Catalog) -> None:
-        self.table = StoredTable(requests.sparkSession, path, self.SCHEMA, ["asked_month"])
+        self.table = StoredTable(requests.sparkSession, path, self.SCHEMA, ["day_bucket"])
         self.catalog = catalog
-        month = F.coalesce(F.date_format("start_time", "yyyy-MM"), F.lit("invalid"))
-        self._checked = stage(validation.check_points(requests, catalog).withColumn("asked_month", month))
+        bucket = F.coalesce(F.pmod(F.unix_date(times.utc_day("start_time")), DAY_BUCKETS), F.lit(_INVALID_BUCKET))
+        self._checked = stage(validation.check_points(requests, catalog).withColumn("day_bucket", bucket))
 
     def build(self, observations: DataFrame) -> None:
         """Answer every request and store the answers."""
-        self.table.replace(points.answer_points(self._checked, observations, self.catalog, "asked_month"))
+        self.table.replace(points.answer_points(self._checked, observations, self.catalog, "day_bucket"))
 
     def refresh(self, observations: DataFrame, added: DataFrame) -> DataFrame:
         """Answer again the requests near the ``added`` rows of ``observations``, and store the answers that differ.
@@ -38,7 +44,7 @@ class StoredPointAnswers:
         Returns those as read back, each ``filled`` or ``replaced``, with the tier of the answer before.
         """
         affected = stage(points.requests_near(self._checked, added))
-        fresh = points.answer_points(affected, observations, self.catalog, "asked_month")
+        fresh = points.answer_points(affected, observations, self.catalog, "day_bucket")
 
         answer = F.struct("status", *READING_FIELDS)
         earlier = self.table.read_touched_by(affected).select("request_id", answer.alias("before"))

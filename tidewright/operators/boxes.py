@@ -13,7 +13,7 @@ from tidewright.functions import currents, geo
 from tidewright.functions.numbers import exact
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.tile_index import TILE, TileIndex, Tiling
-from tidewright.schemas import EDGES, OBSERVATION
+from tidewright.schemas import EDGES, OBSERVATION, SNAPSHOT
 from tidewright.sources.staging import stage
 
 # Every cell of a tile on the edge of a box has to be tested, so tiles are small.
@@ -33,22 +33,23 @@ def first_rows_inside(index: TileIndex, boxes: DataFrame, key: str, limit: int)
     """Each box's first ``limit`` stored rows by time, position and value, repeats included, numbered by ``seq``.
 
     Work per box follows ``limit`` rather than the box's size, because tiles that come too late are never opened.
-    Identical rows travel as one row with a count and are only multiplied out at the end.
+    Rows are joined, sorted and numbered as *strips*, each one latitude of one tile, and only unpacked at the end.
     """
     wanted = SaltedSide.of(_leading_tiles(index, boxes, key, limit), TILE)
-    matches = wanted.join(_counted_rows(index, wanted, limit)).where(geo.inside_box())
-
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy("obs_time", "lat", "lon", "u", "v")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_whole_strip = F.expr("cells[0].lon >= west AND element_at(cells, -1).lon <= east")
+    part_inside = F.expr("filter(cells, cell -> cell.lon BETWEEN west AND east)")
+    earlier_strips = (
+        Window.partitionBy(key).orderBy("obs_time", "lat", "tile_col").rowsBetween(Window.unboundedPreceding, -1)
     )
-    numbers = F.expr(f"explode(sequence(int(first_seq), int(least(last_seq, {limit}))))")
     return (
-        matches.withColumn("last_seq", F.sum("copies").over(so_far))
-        .withColumn("first_seq", F.expr("last_seq - copies + 1"))
-        .where(F.col("first_seq") <= limit)
-        .select(key, numbers.alias("seq"), *OBSERVATION)
+        wanted.join(_strips(index, wanted, limit))
+        .where("lat BETWEEN south AND north")
+        .withColumn("cells", F.when(is_whole_strip, F.col("cells")).otherwise(part_inside))
+        .withColumn("rows_ahead", F.coalesce(F.sum(F.size("cells")).over(earlier_strips), F.lit(0)))
+        .where(F.col("rows_ahead") < limit)
+        .selectExpr(key, *SNAPSHOT, "lat", "rows_ahead", "posexplode(cells) AS (place, cell)")
+        .selectExpr(key, "int(rows_ahead + place + 1) AS seq", *SNAPSHOT, "lat", "cell.*")
+        .where(F.col("seq") <= limit)
     )
 
 
@@ -117,13 +118,14 @@ def _leading_tiles(index: TileIndex, boxes: DataFrame, key: str, limit: int) ->
     return index.search(boxes.where(geo.is_upright_box()), choose).select(key, *EDGES, *TILE)
 
 
-def _counted_rows(index: TileIndex, wanted: SaltedSide, limit: int) -> DataFrame:
-    """The distinct rows of the wanted tiles with their number of ``copies``.
+def _strips(index: TileIndex, wanted: SaltedSide, limit: int) -> DataFrame:
+    """Per wanted tile and latitude, its rows from west to east in the array ``cells``.
 
-    No answer can reach past the first ``limit`` revisions of one reading, so a crowded tile joins only those.
+    No answer can reach past the first ``limit`` rows of one reading, so that is all a crowded tile has to supply.
+    Each task cuts its own rows down before the shuffle.
     """
-    counted = index.rows(wanted).groupBy(*TILE, "lat", "lon", "u", "v").agg(F.count("*").alias("copies"))
-    if not index.has_crowded_tile:
-        return counted
-    revision = F.row_number().over(Window.partitionBy(*TILE, "lat", "lon").orderBy("u", "v"))
-    return counted.withColumn("revision", revision).where(F.col("revision") <= limit).drop("revision")
+    rows = index.rows(wanted)
+    if index.has_crowded_tile:
+        copy_no = F.row_number().over(Window.partitionBy(*TILE, "lat", "lon").orderBy("u", "v"))
+        rows = rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= limit)
+    return rows.groupBy(*TILE, "lat").agg(F.sort_array(F.collect_list(F.struct("lon", "u", "v"))).alias("cells"))

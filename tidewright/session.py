@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 # Days and clock hours are UTC everywhere, and Parquet keeps usable min/max statistics only for
 # microsecond timestamps. Adaptive execution splits the oversized partitions of joins and writes. The window
-# threshold lets tasks cut an area answer down to its 10,000 rows before the shuffle.
+# threshold lets tasks cut the copies of a reading down to the 10,000 rows of an area answer before the shuffle.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
