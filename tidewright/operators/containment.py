@@ -1,4 +1,4 @@
-"""Equi-join keys for "point in box" between two tables or streams that have no index.
+"""Equi-join keys for "point in box" between two tables whose points lie on no grid.
 
 There are a few nested grids of map tiles. A box goes on the finest grid where it spans only a few tiles, and a
 point goes on its one tile of each grid. A point in a box then shares exactly one key with it, and a box of any

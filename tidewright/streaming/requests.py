@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from tidewright import schemas
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
 from tidewright.lookups import areas, points, validation
-from tidewright.operators import containment
+from tidewright.operators.tile_index import TILE_POSITION, tile_position
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Batch, StoredTable
@@ -21,8 +23,20 @@ MAX_WAIT_HOURS = 12
 # Both inputs are ordered. The slack only keeps rows that tie with the newest one of an earlier batch.
 WATERMARK_SLACK = "1 minute"
 
-# A stream cannot measure its hot keys ahead of time, so the lines of every tile and hour are dealt to this many.
-JOIN_SALTS = 4
+JOIN_TILE_CELLS = 128
+
+_JOIN_KEYS = ["tier", "hour", *TILE_POSITION, "request_salt", "line_salt"]
+
+
+class Salts(NamedTuple):
+    """Into how many parts the requests and the lines of each tile and hour are split.
+
+    A stream cannot measure its hot keys ahead of time, so all keys are split, and each side is copied once per part
+    of the other. The numbers are part of the join's state: changing them takes a new checkpoint.
+    """
+
+    requests: int = 2
+    lines: int = 4
 
 
 class PointAnswers:
@@ -56,18 +70,19 @@ class WaitingAreas:
 
     SCHEMA = "request_id bigint, received_at timestamp, matched_lines bigint, first_landed_at timestamp"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, salts: Salts | None = None) -> None:
         self.table = StoredTable(spark, path, self.SCHEMA)
+        self.salts = salts or Salts()
 
     def follow(self, requests: DataFrame, lines: DataFrame, catalog: Catalog, progress: Progress) -> StreamingQuery:
-        """Join the two streams on tier, hour and map tile, and store each batch's matches per request.
+        """Join the two streams on tier, hour and tile, and store each batch's matches per request.
 
         The time bound in the join lets Spark drop a request from its state once its 12 hours are over, and a line
         once every request that could have waited for it has arrived.
         """
         matches = (
-            _keyed_requests(requests)
-            .join(_keyed_lines(lines, catalog), ["tier", "hour", *containment.KEYS, "salt"])
+            _keyed_requests(requests, catalog, self.salts)
+            .join(_keyed_lines(lines, catalog, self.salts), _JOIN_KEYS)
             .where(f"landed_at > received_at AND landed_at <= received_at + INTERVAL {MAX_WAIT_HOURS} HOURS")
             .where(geo.inside_box() & F.expr("obs_time BETWEEN window_start AND window_end"))
             .selectExpr("request_id", "received_at", "1L AS matched_lines", "landed_at AS first_landed_at")
@@ -83,27 +98,39 @@ class WaitingAreas:
         self.table.append(_per_request(matches), batch=batch)
 
 
-def _keyed_requests(requests: DataFrame) -> DataFrame:
-    checked = validation.check_areas(requests.withWatermark("received_at", WATERMARK_SLACK))
+def _keyed_requests(requests: DataFrame, catalog: Catalog, salts: Salts) -> DataFrame:
+    """Each valid request once per hour and tile that it covers within its tier's bounds, where all good lines lie."""
+    checked = validation.check_areas(requests.withWatermark("received_at", WATERMARK_SLACK), catalog)
+    narrower = {"south": F.greatest, "north": F.least, "west": F.greatest, "east": F.least}
+    clipped = {edge: pick(edge, catalog.of_tier(edge, "tier")) for edge, pick in narrower.items()}
+    first = tile_position(catalog, JOIN_TILE_CELLS, "south", "west", "tier")
+    last = tile_position(catalog, JOIN_TILE_CELLS, "north", "east", "tier")
     return (
-        containment.box_tiles(areas.requested_boxes(checked, "received_at"))
+        areas.requested_boxes(checked, "received_at")
+        .withColumns(clipped)
+        .where(geo.is_upright_box())
+        .withColumn("tile_row", F.explode(F.sequence(first["tile_row"], last["tile_row"])))
+        .withColumn("tile_col", F.explode(F.sequence(first["tile_col"], last["tile_col"])))
         .withColumn("hour", F.explode(times.hours_touched("window_start", "window_end")))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
+        .withColumn("request_salt", F.pmod(F.hash("request_id"), salts.requests))
+        .withColumn("line_salt", _every_salt(salts.lines))
     )
 
 
-def _keyed_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    landed = good_lines(lines, catalog).withWatermark("landed_at", WATERMARK_SLACK)
-    keyed = landed.select(
-        F.col("resolution").alias("tier"),
-        times.hour_number("obs_time").alias("hour"),
-        F.pmod(F.hash("file_id", "line_no"), JOIN_SALTS).alias("salt"),
-        "obs_time",
-        "lat",
-        "lon",
-        "landed_at",
+def _keyed_lines(lines: DataFrame, catalog: Catalog, salts: Salts) -> DataFrame:
+    return (
+        good_lines(lines, catalog)
+        .withWatermark("landed_at", WATERMARK_SLACK)
+        .withColumns(tile_position(catalog, JOIN_TILE_CELLS))
+        .withColumns({"tier": F.col("resolution"), "hour": times.hour_number("obs_time")})
+        .withColumn("line_salt", F.pmod(F.hash("file_id", "line_no"), salts.lines))
+        .withColumn("request_salt", _every_salt(salts.requests))
+        .select(*_JOIN_KEYS, "obs_time", "lat", "lon", "landed_at")
     )
-    return containment.point_tiles(keyed)
+
+
+def _every_salt(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _per_request(matches: DataFrame) -> DataFrame:
