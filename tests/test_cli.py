@@ -102,3 +102,25 @@ def test_run_writes_the_result_of_a_ready_made_job(spark, run, tmp_path):
     write_folder(tmp_path / "data", observations=[reading("2km", hour, 0, 0) for hour in (0, 3)])
     run("run archive_holes", "data", "output")
     assert rows_of(spark.read.parquet(f"{tmp_path}/output/result")) == [("2km", at(1), at(2), 2, 0)]
+
+
+def test_run_reads_landed_files_in_place_of_their_table(spark, run, tmp_path):
+    write_folder(tmp_path / "data")
+    land(tmp_path / "data/landing/inshore/twice.csv", reading("2km", 0, 0, 0), reading("2km", 0, 0, 0))
+    run("run grid_file_audit", "data", "output")
+    audit = spark.read.parquet(f"{tmp_path}/output/result")
+    assert rows_of(audit, "dataset", "total_lines", "good_lines", "readings") == [("inshore", 4, 2, 1)]
+
+
+def test_a_used_output_folder_is_refused_before_anything_changes(run, tmp_path):
+    (tmp_path / "output/report").mkdir(parents=True)
+    with pytest.raises(SystemExit, match="already holds results"):
+        run(f"collect --run-time {iso(2)}", "catalog", "landing", "archive", "log", "output")
+    assert not (tmp_path / "archive").exists()
+
+
+def test_a_wrong_name_or_path_ends_with_one_line(run):
+    with pytest.raises(SystemExit, match="unknown dataset 'lake'"):
+        run("collect --dataset lake", "catalog", "landing", "archive", "log")
+    with pytest.raises(SystemExit, match="archive does not exist"):
+        run("status", "catalog", "archive")

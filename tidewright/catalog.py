@@ -16,6 +16,10 @@ from tidewright.sizing import collect_if_small
 MAX_FEEDS = 1000
 
 
+class CatalogError(ValueError):
+    """The catalog is faulty, or lacks a dataset that was asked for."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """A source dataset. A lower ``res_rank`` is a finer tier; bounds and steps are in degrees."""
@@ -35,9 +39,9 @@ class Feed:
 
     def __post_init__(self) -> None:
         if missing := [name for name, value in asdict(self).items() if value is None]:
-            raise ValueError(f"feed {self.dataset!r} has no {', '.join(missing)}")
+            raise CatalogError(f"feed {self.dataset!r} has no {', '.join(missing)}")
         if min(self.chunk_hours, self.lat_step, self.lon_step) <= 0:
-            raise ValueError(f"feed {self.dataset!r} needs positive chunk_hours, lat_step and lon_step")
+            raise CatalogError(f"feed {self.dataset!r} needs positive chunk_hours, lat_step and lon_step")
 
 
 class Catalog:
@@ -50,10 +54,10 @@ class Catalog:
     def __init__(self, feeds: Iterable[Feed]) -> None:
         self.feeds = tuple(sorted(feeds, key=lambda feed: feed.res_rank))
         if not 0 < len(self.feeds) <= MAX_FEEDS:
-            raise ValueError(f"a catalog needs between 1 and {MAX_FEEDS} feeds")
+            raise CatalogError(f"a catalog needs between 1 and {MAX_FEEDS} feeds")
         for name in ("dataset", "resolution", "res_rank"):
             if len({getattr(feed, name) for feed in self.feeds}) < len(self.feeds):
-                raise ValueError(f"two feeds have the same {name}")
+                raise CatalogError(f"two feeds have the same {name}")
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> Catalog:
@@ -76,7 +80,7 @@ class Catalog:
         if dataset is None:
             return self
         if dataset not in self.datasets:
-            raise ValueError(f"unknown dataset {dataset!r}; the catalog has {', '.join(self.datasets)}")
+            raise CatalogError(f"unknown dataset {dataset!r}; the catalog has {', '.join(self.datasets)}")
         return Catalog(feed for feed in self if feed.dataset == dataset)
 
     def frame(self, spark: SparkSession) -> DataFrame:

@@ -8,11 +8,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewright import schemas
 from tidewright.analytics import coverage
-from tidewright.catalog import MAX_FEEDS
+from tidewright.catalog import MAX_FEEDS, CatalogError
 from tidewright.drift.tracks import run_drift
 from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog
 from tidewright.ingest.collector import Collector, dry_run
@@ -21,6 +22,7 @@ from tidewright.operators.filters import Box
 from tidewright.plans import all_jobs
 from tidewright.session import open_session
 from tidewright.sources.archive import Archive
+from tidewright.sources.folders import Folder
 from tidewright.sources.grid_csv import read_grid_files
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
@@ -70,7 +72,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidewright").setLevel(logging.INFO)
-    options.action(open_session(f"tidewright {options.command}"), options)
+    _run(open_session(f"tidewright {options.command}"), options)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the chosen command. A mistake of the caller's ends it with one line, and anything else with a traceback."""
+    output = getattr(options, "output", None)
+    if output and Folder(spark, output).glob("*"):
+        raise SystemExit(f"tidewright: {output} already holds results; name a new folder")
+    try:
+        options.action(spark, options)
+    except CatalogError as error:
+        raise SystemExit(f"tidewright: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"tidewright: {error.getMessageParameters()['path']} does not exist") from error
 
 
 class _Commands:
@@ -147,15 +164,16 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each dataset's outstanding hours from the landed files."""
+    backlog = _backlog(spark, options)
     lines = read_grid_files(spark, options.landing, options.landed_after)
     if options.dry_run:
-        report = dry_run(lines, _backlog(spark, options))
+        report = dry_run(lines, backlog)
     else:
         collector = Collector(
             lines,
             Archive(spark, options.archive),
             IngestLog(spark, options.log),
-            read_catalog(spark, options.catalog),
+            backlog.catalog,
             options.run_time,
             dataset=options.dataset,
             backfill_days=options.backfill_days,

@@ -19,7 +19,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_path = self._hadoop_path(self.path)
+        self._files = self._own_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._own_path)
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths, relative to this folder, that match ``pattern``."""
@@ -62,17 +67,16 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str, suffix: str = "") -> None:
         self.name = f"{prefix}{uuid.uuid4().hex}{suffix}"
         super().__init__(spark, f"{parent}/{self.name}")
-        self._made = self._hadoop_path(self.path)
 
     def remove_on_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
-        self._files.mkdirs(self._made)
-        self._files.deleteOnExit(self._made)
+        self._files.mkdirs(self._own_path)
+        self._files.deleteOnExit(self._own_path)
 
     def remove(self) -> None:
         """Remove the folder and everything in it now."""
-        self._files.cancelDeleteOnExit(self._made)
-        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._own_path)
+        self._files.delete(self._own_path, True)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -11,10 +11,13 @@ from tidewright.catalog import Catalog
 from tidewright.operators.repeats import resolve_repeats
 from tidewright.session import configure
 from tidewright.sources.archive import Archive
+from tidewright.sources.folders import Folder
+from tidewright.sources.grid_csv import read_grid_files
 from tidewright.sources.ingest_log import IngestLog
 
 ARCHIVE_FOLDER = "archive"
 LOG_FOLDER = "ingest_log"
+LANDING_FOLDER = "landing"
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -33,7 +36,8 @@ def read_catalog(spark: SparkSession, path: str) -> Catalog:
 class Tables:
     """A data folder that holds each input table as ``<name>.parquet``.
 
-    If the collector keeps an ``archive`` and an ``ingest_log`` in the folder, they stand in for the plain tables.
+    If it holds the collector's own ``archive``, ``ingest_log`` or ``landing`` folder of CSV files, those stand in for
+    the tables of observations, log entries and grid lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -61,6 +65,9 @@ class Tables:
 
     @cached_property
     def grid_lines(self) -> DataFrame:
+        landing = Folder(self.spark, f"{self.folder}/{LANDING_FOLDER}")
+        if landing.exists():
+            return read_grid_files(self.spark, landing.path)
         return self._read("grid_lines", schemas.GRID_LINES)
 
     @cached_property
