@@ -68,7 +68,12 @@ def test_a_patch_that_winds_through_many_blocks_is_one_patch(monkeypatch):
     assert rows_of(patches, "anchor_row", "anchor_col", "cells") == [(448, 448, len(serpent)), (489, 489, 1)]
 
 
-def test_two_moving_eddies_are_found_and_followed(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("max_unseen_hours", "tracks"),
+    [(0, [[0, 1, 2, 3, 4], [6]]), (1, [[0, 1, 2, 3, 4, 6]])],
+    ids=["a missing hour ends a track", "a missing hour is bridged"],
+)
+def test_two_moving_eddies_are_found_and_followed(spark, tmp_path, max_unseen_hours, tracks):
     def centres(hour: int) -> dict[str, tuple]:
         return {"anticlockwise": (14 + hour / 2, 14, 1), "clockwise": (44, 44 - hour, -1)}
 
@@ -80,14 +85,14 @@ def test_two_moving_eddies_are_found_and_followed(spark, tmp_path):
             swirl = 0.2 * spin * math.exp(-(north**2 + east**2) / 32)
             u, v = u - swirl * north, v + swirl * east
         rows += [reading("2km", hour, row, col, u + rng.gauss(0, 0.005), v)] * rng.choices([0, 1, 2], [3, 90, 7])[0]
+    spike = reading("2km", 2, 30, 30, -9, 9)
 
-    found = analytics.eddy_tracks(spark, write_folder(tmp_path, observations=rows))
+    found = analytics.eddy_tracks(spark, write_folder(tmp_path, observations=[*rows, spike]), max_unseen_hours)
 
-    # The missing hour ends both tracks.
-    lives = [(at(hour), hour, 5) for hour in range(5)] + [(at(6), 0, 1)]
+    lives = [(at(hour), hour - hours[0], hours[-1] - hours[0] + 1) for hours in tracks for hour in hours]
     expected = [(sense, *life) for sense in centres(0) for life in lives]
     assert rows_of(found, "sense", "obs_time", "age_hours", "lifetime_hours") == expected
-    assert found.select("eddy_id").distinct().count() == 4
+    assert found.select("eddy_id").distinct().count() == 2 * len(tracks)
     for sense, time, lat, lon, radius_km in rows_of(found, "sense", "obs_time", "lat", "lon", "radius_km"):
         assert (lat, lon) == pytest.approx(cell("2km", *centres(time.hour - 12)[sense][:2]), abs=1 / 64)
         assert radius_km == pytest.approx(4 * 111 / 64, rel=0.2)

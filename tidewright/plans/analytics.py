@@ -92,10 +92,10 @@ def snapshot_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.fill_snapshot_holes(tables.readings, tables.catalog)
 
 
-def eddy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def eddy_tracks(spark: SparkSession, data_dir: str, max_unseen_hours: int = eddies.MAX_UNSEEN_HOURS) -> DataFrame:
     """Detect eddies in every snapshot and follow each through time: its path, size, sense of turn and lifetime."""
     tables = Tables(spark, data_dir)
-    return eddies.track_eddies(tables.readings, tables.catalog)
+    return eddies.track_eddies(tables.readings, tables.catalog, max_unseen_hours=max_unseen_hours)
 
 
 def cross_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from tidewright.ingest import audits, late_data, staleness
 from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog
 from tidewright.ingest.collector import Collector, dry_run
 from tidewright.lookups.stored_answers import StoredPointAnswers
-from tidewright.plans.stores import RUN_TIME, imported_archive, imported_log
+from tidewright.plans.stores import RUN_TIME, imported_log, imported_stores
 from tidewright.schemas import TIER_DAY
+from tidewright.session import concurrently
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.ingest_log import ENTRY_KEY, IngestLog, file_entries
@@ -35,7 +36,7 @@ def collect_incremental(
     Returns the appended rows.
     """
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    archive, log = imported_archive(tables, out), imported_log(tables, out)
+    archive, log = imported_stores(tables, out)
     collector = Collector(
         tables.grid_lines, archive, log, tables.catalog, run_time, dataset=dataset, backfill_days=backfill_days
     )
@@ -93,7 +94,7 @@ def collect_restart(
     tables, out = Tables(spark, data_dir), Output(spark, output)
 
     def fresh_collector(dataset: str | None = None) -> Collector:
-        archive, log = imported_archive(tables, out), imported_log(tables, out)
+        archive, log = imported_stores(tables, out)
         return Collector(tables.grid_lines, archive, log, tables.catalog, run_time, dataset=dataset)
 
     fresh_collector(tables.catalog.datasets[-1]).store()
@@ -115,10 +116,13 @@ def point_answers_refresh(
 ) -> DataFrame:
     """Store the point answers, run the collector, and update just the answers that its new rows change."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    archive = imported_archive(tables, out)
     answers = StoredPointAnswers(out.path("answers"), tables.point_requests, tables.catalog)
-    answers.build(archive.scan())
-    collected = Collector(tables.grid_lines, archive, imported_log(tables, out), tables.catalog, run_time).run(out)
+    _, (archive, log) = concurrently(
+        spark,
+        lambda: answers.build(tables.observations),
+        lambda: imported_stores(tables, out),
+    )
+    collected = Collector(tables.grid_lines, archive, log, tables.catalog, run_time).run(out)
     return answers.refresh(archive.scan(), collected.appended)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
+from tidewright.session import concurrently
 from tidewright.sources.archive import Archive
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
@@ -27,3 +29,10 @@ def imported_log(tables: Tables, output: Output) -> IngestLog:
     if not log.table.exists():
         log.upsert(tables.ingest_log)
     return log
+
+
+def imported_stores(tables: Tables, output: Output) -> tuple[Archive, IngestLog]:
+    """Both of the above, filled side by side."""
+    steps = (partial(imported_archive, tables, output), partial(imported_log, tables, output))
+    archive, log = concurrently(tables.spark, *steps)
+    return archive, log

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewright.plans.stores import imported_archive, imported_log
+from tidewright.plans.stores import imported_stores
 from tidewright.schemas import OBSERVATION
 from tidewright.sources.archive import Archive
 from tidewright.sources.outputs import Output
@@ -25,7 +25,7 @@ from tidewright.streaming.running import Progress
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the archive and the log current as files land, late data included. Returns the rows added."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    archive, log = imported_archive(tables, out).table, imported_log(tables, out).table
+    archive, log = (store.table for store in imported_stores(tables, out))
     files = _landing(tables, out)
 
     def start() -> StreamingQuery:
