@@ -10,7 +10,7 @@ from itertools import product
 import pytest
 
 from tests.builders import CATALOG, at, cell, observations_of, reading, rows_of, table, write_folder
-from tidewright.analytics import fields, quality
+from tidewright.analytics import fields, quality, statistics
 from tidewright.operators import components
 from tidewright.plans import analytics, archive
 
@@ -45,6 +45,15 @@ def test_distinct_cell_estimates_are_within_five_percent(spark, tmp_path):
     assert rows_of(archive.distinct_cells_approx(spark, write_folder(tmp_path, observations=rows))) == expected
 
 
+def test_a_current_that_varies_along_one_line_has_no_minor_axis():
+    rng = random.Random(6)
+    rows = []
+    for col in range(50):
+        ebb, flood = (rng.random(), rng.random()), (-rng.random(), rng.random())
+        rows += [reading("2km", hour, 0, col, *rng.choice([ebb, flood])) for hour in range(30)]
+    assert rows_of(statistics.variance_ellipses(observations_of(*rows)), "minor_std") == [(0.0,)] * 50
+
+
 def test_a_bad_cell_is_an_outlier_and_its_neighbours_are_not():
     calm = [reading("2km", 0, *place, 0.25, 0) for place in product(range(5), repeat=2) if place != (2, 2)]
     bad = reading("2km", 0, 2, 2, 3.25, 0)

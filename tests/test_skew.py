@@ -44,6 +44,19 @@ def test_a_salted_join_equals_the_plain_one(spark, requests, how):
     assert rows_of(salted, "id", "value") == rows_of(requests.join(other, "key", how), "id", "value")
 
 
+@pytest.mark.parametrize(
+    ("broadcast_limit", "fewest", "most"),
+    [(200, 101, 101), (20, 101, 600), (0, 5000, 5000)],
+    ids=["by keys", "by bitmap", "not at all"],
+)
+def test_a_prefilter_keeps_every_wanted_key(spark, requests, monkeypatch, broadcast_limit, fewest, most):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_limit)
+    other = spark.range(5000).selectExpr("id AS key")
+    kept = rows_of(SaltedSide.of(requests, ["key"], rows_per_salt=100).prefilter(other))
+    assert kept[:101] == [(key,) for key in range(101)]
+    assert fewest <= len(kept) <= most
+
+
 @pytest.mark.usefixtures("only_hinted_broadcasts")
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
 def test_a_table_is_broadcast_only_up_to_the_limit(spark, requests, monkeypatch, rows, is_broadcast):

@@ -16,6 +16,9 @@ TOP_SPEED_CLASS = 6
 MIN_VARIABILITY_READINGS = 24
 FASTEST_CELLS = 10
 
+# A variance below this share of the eddy energy is rounding noise, which a square root would magnify.
+NEGLIGIBLE_VARIANCE = 1e-13
+
 # Percentiles to estimate, and the inverse of the rank error allowed.
 SPEED_PERCENTILES = (50, 90, 99)
 PERCENTILE_ACCURACY = 1000
@@ -52,7 +55,11 @@ def variance_ellipses(readings: DataFrame, min_readings: int = MIN_VARIABILITY_R
         F.covar_pop("u", "v").alias("uv"),
     )
     shape = {"eddy_energy": F.expr("(uu + vv) / 2"), "elongation": F.expr("hypot((uu - vv) / 2, uv)")}
-    shaped = moments.where(F.col("readings") >= min_readings).withColumns(shape)
+    shaped = (
+        moments.where(F.col("readings") >= min_readings)
+        .withColumns(shape)
+        .withColumn("minor_variance", F.expr("eddy_energy - elongation"))
+    )
     return shaped.selectExpr(
         *CELL,
         "readings",
@@ -60,7 +67,7 @@ def variance_ellipses(readings: DataFrame, min_readings: int = MIN_VARIABILITY_R
         "mean_v",
         "eddy_energy",
         "sqrt(eddy_energy + elongation) AS major_std",
-        "sqrt(greatest(eddy_energy - elongation, 0)) AS minor_std",
+        f"IF(minor_variance > {NEGLIGIBLE_VARIANCE} * eddy_energy, sqrt(minor_variance), 0) AS minor_std",
         "IF(elongation > 0, pmod(degrees(atan2(2 * uv, vv - uu)) / 2, 180), NULL) AS axis_deg",
     )
 

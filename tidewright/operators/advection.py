@@ -137,9 +137,8 @@ class _Tracer:
 
     def __init__(self, listed: snapshots.SnapshotList, catalog: Catalog, rules: Rules) -> None:
         self.listed, self.catalog, self.rules = listed, catalog, rules
-        self.index = None
-        if listed.has_large or listed.mean_rows > MAX_MEAN_WHOLE_ROWS:
-            self.index = TileIndex(listed.observations, catalog, tile_search.TILING)
+        self.by_region = listed.has_large or listed.mean_rows > MAX_MEAN_WHOLE_ROWS
+        self.index: TileIndex | None = None
 
     def resume(self, previous: _Pass, widening: int) -> DataFrame:
         """The steps that the objects paused in the ``previous`` pass can take next."""
@@ -147,7 +146,7 @@ class _Tracer:
         objects = grouped.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
 
         zones = self._zones(grouped, widening)
-        cells = self._whole_snapshots(zones) if self.index is None else self._zones_and_their_tiles(zones)
+        cells = self._zones_and_their_tiles(zones) if self.by_region else self._whole_snapshots(zones)
         clock = F.unix_micros("obs_time") * self.rules.sign
         field = cells.withColumns({"clock": clock, "res_rank": self.catalog.tier_rank()}).drop("obs_time")
 
@@ -164,7 +163,7 @@ class _Tracer:
         """
         period = F.floor(F.col("clock") / (previous.most_steps_left * times.HOUR_MICROS))
         parts = [period, F.isnull("tier"), F.col("tier")]
-        if self.index is not None:
+        if self.by_region:
             parts += region_position(self.catalog, "lat", "lon", "tier").values()
         name = F.concat_ws("/", *[part.cast("string") for part in parts])
         named = previous.points.where("paused").select(*_STATE, name.alias("group"))
@@ -201,11 +200,16 @@ class _Tracer:
     def _zones_and_their_tiles(self, zones: DataFrame) -> DataFrame:
         """A row with the edges of each ``zone``, and a row with the ``cells`` of each tile that it needs."""
         zones = stage(zones)
+        if self.index is None:
+            # Which snapshots an object consults depends only on its times, so the first pass names them all.
+            self.index = TileIndex(self.listed.rows_asked_by(zones), self.catalog, tile_search.TILING)
+
         bound = tile_search.search_bound(self.rules.radius or 0.0)
         probes = zones.withColumns({"piece": F.lit(-1), "bound": bound})
         if self.rules.radius is None:
             probes = probes.unionByName(_border_pieces(zones))
         near = tile_search.tiles_near(self.index, spread(probes, *_ZONE), [*_ZONE, "piece"])
+
         wanted = SaltedSide.of(near.select("group", *TILE).distinct(), TILE)
         tiles = wanted.join(_pack_cells(self.index.bounded_rows(wanted), TILE)).select(*_ZONE, "cells")
         edges = zones.select(*_ZONE, F.array(*EDGES).alias("zone"))

@@ -119,13 +119,25 @@ def _leading_tiles(index: TileIndex, boxes: DataFrame, key: str, limit: int) ->
 
 
 def _strips(index: TileIndex, wanted: SaltedSide, limit: int) -> DataFrame:
-    """Per wanted tile and latitude, its rows from west to east in the array ``cells``.
-
-    No answer can reach past the first ``limit`` rows of one reading, so that is all a crowded tile has to supply.
-    Each task cuts its own rows down before the shuffle.
-    """
+    """Per wanted tile and latitude, its rows from west to east in the array ``cells``."""
     rows = index.rows(wanted)
     if index.has_crowded_tile:
-        copy_no = F.row_number().over(Window.partitionBy(*TILE, "lat", "lon").orderBy("u", "v"))
-        rows = rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= limit)
+        rows = _reachable_copies(rows, limit)
     return rows.groupBy(*TILE, "lat").agg(F.sort_array(F.collect_list(F.struct("lon", "u", "v"))).alias("cells"))
+
+
+def _reachable_copies(rows: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each reading, past which no answer can reach.
+
+    Before a reading's rows meet in one task, identical ones are counted and each task drops its surplus revisions.
+    """
+    by_value = Window.partitionBy(*TILE, "lat", "lon").orderBy("u", "v")
+    return (
+        rows.groupBy(*TILE, "lat", "lon", "u", "v")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("revision", F.row_number().over(by_value))
+        .where(F.col("revision") <= limit)
+        .withColumn("room", limit - (F.sum("copies").over(by_value) - F.col("copies")))
+        .where("room > 0")
+        .withColumn("copy", F.expr("explode(sequence(1L, least(copies, room)))"))
+    )

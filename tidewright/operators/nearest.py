@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tidewright.operators.salting import SaltedSide
 from tidewright.operators.snapshots import SnapshotList, is_large
 from tidewright.operators.tile_index import TILE, TILE_POSITION, TileIndex, region_position, tile_position
 from tidewright.schemas import SNAPSHOT
-from tidewright.sizing import broadcast_if_small, spread
+from tidewright.sizing import fits_broadcast, spread
 from tidewright.sources.staging import stage_and_measure
 
 PROBES_PER_SALT = 200_000
@@ -81,14 +82,18 @@ def nearest_readings(
     regions = SaltedSide.of(_with_region(probes, catalog), _REGION, PROBES_PER_SALT)
     asking = regions.with_salt().select(*probes.columns, F.xxhash64(*_REGION, "salt").alias("unit"))
 
-    supply = _whole_snapshots(asking.where(~is_large()), listed, regions)
+    supplies = []
     if listed.has_large:
-        tiles = _near_tiles(asking.where(is_large()), listed, catalog, search)
-        supply = _Supply(supply.rows.unionByName(tiles.rows), supply.max_rows + tiles.max_rows)
+        supplies.append(_near_tiles(asking.where(is_large()), listed, catalog, search))
+    if listed.small_rows or not supplies:
+        supplies.append(_whole_snapshots(asking.where(~is_large()), listed, regions.extra_groups))
+    rows = reduce(DataFrame.unionByName, [supply.rows for supply in supplies])
 
+    load = regions.row_count + sum(supply.max_rows for supply in supplies)
     cores = probes.sparkSession.sparkContext.defaultParallelism
-    bundles = max(MIN_BUNDLES_PER_CORE * cores, math.ceil((supply.max_rows + regions.row_count) / ROWS_PER_BUNDLE))
-    found = _search_bundles(asking, supply.rows, bundles, catalog, search).withColumn("distance_deg", F.sqrt("squared"))
+    bundles = max(MIN_BUNDLES_PER_CORE * cores, math.ceil(load / ROWS_PER_BUNDLE))
+
+    found = _search_bundles(asking, rows, bundles, catalog, search).withColumn("distance_deg", F.sqrt("squared"))
     if search.radius is not None:
         found = found.where(F.col("distance_deg") < search.radius)
     by_distance = Window.partitionBy(*keys).orderBy("squared", *ties, "obs_time", "lat", "lon")
@@ -104,11 +109,17 @@ def _with_region(probes: DataFrame, catalog: Catalog) -> DataFrame:
     return probes.withColumns({name: F.when(is_large(), index).otherwise(0) for name, index in region.items()})
 
 
-def _whole_snapshots(probes: DataFrame, listed: SnapshotList, regions: SaltedSide) -> _Supply:
-    """All rows of the small snapshots that are asked about, once for each salt."""
-    units = broadcast_if_small(probes.select(_UNIT).distinct(), regions.max_groups)
-    max_rows = listed.small_rows + regions.extra_groups * snapshots.WHOLE_SNAPSHOT_ROWS
-    return _Supply(listed.observations.join(units, SNAPSHOT).select(_SUPPLIED), max_rows)
+def _whole_snapshots(probes: DataFrame, listed: SnapshotList, extra_salts: int) -> _Supply:
+    """All rows of the small snapshots that are asked about, once for each salt.
+
+    Without a broadcast the join shuffles by snapshot, so the large ones have to be left out beforehand.
+    """
+    units = probes.select(_UNIT).distinct()
+    if fits_broadcast(listed.count + extra_salts):
+        rows = listed.observations.join(F.broadcast(units), SNAPSHOT)
+    else:
+        rows = listed.rows_asked_by(probes).join(units, SNAPSHOT)
+    return _Supply(rows.select(_SUPPLIED), listed.small_rows + extra_salts * snapshots.WHOLE_SNAPSHOT_ROWS)
 
 
 def _near_tiles(probes: DataFrame, listed: SnapshotList, catalog: Catalog, search: Search) -> _Supply:
@@ -120,7 +131,7 @@ def _near_tiles(probes: DataFrame, listed: SnapshotList, catalog: Catalog, searc
         .agg(*geo.bounding_box("probe_lat", "probe_lon"))
         .withColumn("bound", tile_search.search_bound(search.radius))
     )
-    index = TileIndex(listed.large_observations(), catalog, tile_search.TILING)
+    index = TileIndex(listed.rows_asked_by(probes), catalog, tile_search.TILING)
     near = tile_search.tiles_near(index, spread(boxes, *box_key), box_key, search.count, search.excess)
     needed = near.select(*_UNIT, *TILE_POSITION, "tile.row_count").distinct()
     staged, size = stage_and_measure(needed, tiles=F.count("*"), rows=F.sum("row_count"))

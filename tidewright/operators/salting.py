@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewright.sizing import broadcast_if_small, fits_broadcast
+from tidewright import sizing
 from tidewright.sources.staging import stage_and_measure
 
 ROWS_PER_SALT = 50_000
 
+_WORD_BITS = 64
+
 
 class SaltedSide:
     """The side of a join whose ``keys`` may be hot, such as requests for the place and hour of an incident.
@@ -32,9 +34,10 @@ class SaltedSide:
         self._salts = staged.groupBy(self.keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
 
         # With few rows in all, no key can be hot and there is no need to count them by key.
-        self.max_groups, self.extra_groups = row_count, 0
+        self.max_groups, self.extra_groups, self._hot_key_count = row_count, 0, 0
         if row_count > rows_per_salt:
-            self.max_groups, self.extra_groups = self._salts.selectExpr("sum(salts)", "sum(salts - 1)").first()
+            totals = self._salts.selectExpr("sum(salts)", "sum(salts - 1)", "count_if(salts > 1)")
+            self.max_groups, self.extra_groups, self._hot_key_count = totals.first()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> SaltedSide:
@@ -43,11 +46,17 @@ class SaltedSide:
         return cls(staged, size["rows"], keys, rows_per_salt)
 
     def prefilter(self, other: DataFrame) -> DataFrame:
-        """Drop the rows of ``other`` that match no key before they are shuffled, if the keys can be broadcast."""
-        if not fits_broadcast(self.max_groups):
-            return other
-        wanted = self.rows if self.max_groups == self.row_count else self._salts
-        return other.join(F.broadcast(wanted.select(self.keys)), self.keys, "left_semi")
+        """Drop rows of ``other`` that match no key before they are shuffled, as far as a broadcast can tell.
+
+        Keys that fit are broadcast themselves. Up to 64 times as many are broadcast as one hashed bit each, which lets
+        some other rows through. Beyond that nothing is dropped, and the join does the work.
+        """
+        if sizing.fits_broadcast(self.max_groups):
+            wanted = self.rows if self.max_groups == self.row_count else self._salts
+            return other.join(F.broadcast(wanted.select(self.keys)), self.keys, "left_semi")
+        if sizing.fits_broadcast(self.max_groups // _WORD_BITS):
+            return self._filter_by_bitmap(other, words=sizing.MAX_BROADCAST_ROWS)
+        return other
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner`` or ``left`` join of the rows to ``other``, with hot keys split over their salts."""
@@ -65,5 +74,15 @@ class SaltedSide:
         return self._with_salt_count(self.rows).withColumn("salt", salt).drop("salts")
 
     def _with_salt_count(self, frame: DataFrame) -> DataFrame:
-        hot_keys = broadcast_if_small(self._salts.where("salts > 1"), self.extra_groups)
+        hot_keys = sizing.broadcast_if_small(self._salts.where("salts > 1"), self._hot_key_count)
         return frame.join(hot_keys, self.keys, "left").fillna(1, ["salts"])
+
+    def _filter_by_bitmap(self, other: DataFrame, words: int) -> DataFrame:
+        place = {"word": F.pmod(F.xxhash64(*self.keys), words), "bit": F.pmod(F.hash(*self.keys), _WORD_BITS)}
+        bitmap = self.rows.withColumns(place).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+        return (
+            other.withColumns(place)
+            .join(sizing.broadcast_if_small(bitmap, words), "word")
+            .where(F.bit_get("bits", "bit") == 1)
+            .select(other.columns)
+        )

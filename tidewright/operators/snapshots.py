@@ -38,15 +38,17 @@ class SnapshotList:
             rows=F.sum("row_count"),
             small_rows=F.sum(F.when(~is_large(), F.col("row_count"))),
         )
+        self.count = size["snapshots"]
         self.observations = located(relevant)
-        self.table = broadcast_if_small(table, size["snapshots"])
+        self.table = broadcast_if_small(table, self.count)
         self.small_rows = size["small_rows"]
-        self.mean_rows = size["rows"] / max(size["snapshots"], 1)
+        self.mean_rows = size["rows"] / max(self.count, 1)
         self.has_large = size["large_snapshots"] > 0
 
-    def large_observations(self) -> DataFrame:
-        """The stored rows of the snapshots that have to be cut up."""
-        return self.observations.join(self.table.where(is_large()), SNAPSHOT, "left_semi")
+    def rows_asked_by(self, matches: DataFrame) -> DataFrame:
+        """The stored rows of just the listed snapshots that some row of ``matches`` names."""
+        asked = broadcast_if_small(matches.select(SNAPSHOT).distinct(), self.count)
+        return self.observations.join(asked, SNAPSHOT, "left_semi")
 
 
 def is_large() -> Column:

@@ -7,15 +7,16 @@ WITH moments AS (
         avg(v) AS mean_v,
         var_pop(u) AS a,
         var_pop(v) AS b,
-        covar_pop(u, v) AS c
+        covar_pop(u, v) AS c,
+        (a + b - sqrt((a - b) * (a - b) + 4 * c * c)) / 2 AS smaller
     FROM $readings
     GROUP BY ALL
     HAVING count(*) >= 24
 )
 SELECT
-    * EXCLUDE (a, b, c),
+    * EXCLUDE (a, b, c, smaller),
     (a + b) / 2 AS eddy_energy,
     sqrt((a + b + sqrt((a - b) * (a - b) + 4 * c * c)) / 2) AS major_std,
-    sqrt(greatest((a + b - sqrt((a - b) * (a - b) + 4 * c * c)) / 2, 0)) AS minor_std,
+    if(smaller > 1e-13 * eddy_energy, sqrt(smaller), 0) AS minor_std,
     if(a = b AND c = 0, NULL, (270 - degrees(atan2(2 * c, a - b)) / 2) % 180) AS axis_deg
 FROM moments
