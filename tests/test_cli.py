@@ -11,6 +11,7 @@ import pytest
 
 from tests.builders import CATALOG, HEADER, at, csv_line, iso, numbered, reading, rows_of, write_folder
 from tidewright.cli import main
+from tidewright.plans import all_jobs
 from tidewright.sources.archive import Archive
 
 
@@ -124,3 +125,9 @@ def test_a_wrong_name_or_path_ends_with_one_line(run):
         run("collect --dataset lake", "catalog", "landing", "archive", "log")
     with pytest.raises(SystemExit, match="archive does not exist"):
         run("status", "catalog", "archive")
+
+
+def test_the_documentation_lists_every_job_with_its_summary():
+    listed = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listed

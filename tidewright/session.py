@@ -21,12 +21,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
-# Spark's defaults assume large inputs on remote storage. On one machine they leave most cores idle and
-# start a job just to list a few local folders.
+# Spark's defaults assume large inputs on remote storage. On one machine they leave most cores idle, start a job just
+# to list a few local folders, and start several processes for each file that a stream renames.
 SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # Settings that can only be made when a session starts. Recording a call site for every column slows down the building

@@ -23,7 +23,8 @@ MAX_WAIT_HOURS = 12
 # Both inputs are ordered. The slack only keeps rows that tie with the newest one of an earlier batch.
 WATERMARK_SLACK = "1 minute"
 
-JOIN_TILE_CELLS = 128
+# Smaller tiles pair fewer lines with boxes that miss them, and larger ones keep fewer copies of a wide box.
+JOIN_TILE_CELLS = 64
 
 _JOIN_KEYS = ["tier", "hour", *TILE_POSITION, "request_salt", "line_salt"]
 
