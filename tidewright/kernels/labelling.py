@@ -18,7 +18,7 @@ def label_cells(cells: pa.Table) -> pa.Table:
     for order, step in ((np.arange(len(nodes)), 1), (by_column, ROW_STRIDE)):
         touching = (np.diff(nodes[order]) == step) & (np.diff(snapshot[order]) == 0)
         links.append([order[:-1][touching], order[1:][touching]])
-    root = _lowest_reachable(len(nodes), *np.hstack(links))
+    root = lowest_reachable(len(nodes), *np.hstack(links))
     return cells.append_column("piece", pa.array(nodes[root[vertex]]))
 
 
@@ -27,7 +27,7 @@ def label_links(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["one"].to_numpy(), links["other"].to_numpy()])
     nodes, _, vertex = _number(np.tile(links["obs_time"].to_numpy(), 2), ends)
     one, other = np.split(vertex, 2)
-    return links.append_column("root", pa.array(nodes[_lowest_reachable(len(nodes), one, other)[one]]))
+    return links.append_column("root", pa.array(nodes[lowest_reachable(len(nodes), one, other)[one]]))
 
 
 def _number(time: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,7 +38,7 @@ def _number(time: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return nodes[pairs % len(nodes)], times.astype(np.int64)[pairs // len(nodes)], vertex
 
 
-def _lowest_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def lowest_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Hook each tree onto its lowest linked tree and flatten the trees, until no link joins two of them."""
     root = np.arange(size)
     while (apart := root[one] != root[other]).any():

@@ -8,7 +8,7 @@ when the application ends, or earlier at the end of a :func:`staging_scope`.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,10 +24,14 @@ _application_folders: dict[str, OwnFolder] = {}
 
 def stage(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to a scratch table and return that table."""
-    spark = frame.sparkSession
-    path = f"{_current_folder(spark).path}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(frame, _current_folder(frame.sparkSession))
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the table that ``build`` returns, then remove the tables that it staged on the way."""
+    folder = _current_folder(spark)
+    with staging_scope(spark):
+        return _write(build(), folder)
 
 
 def stage_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -56,6 +60,12 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _current_folder(spark: SparkSession) -> OwnFolder:
     if (folder := _scoped_folder.get()) is not None:
         return folder
