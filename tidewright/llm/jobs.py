@@ -1,12 +1,104 @@
-"""Ready-made jobs: each applies one operator, with its production settings, to the tables of a data folder."""
+"""Ready-made jobs: each applies one operator, with its production settings, to the tables of a data folder.
+
+The folder holds ``documents``, ``labels`` and ``benchmark``, each as ``<name>.parquet``. Tokenizer files are looked up
+in the folder that the environment variable ``TOKENIZER_DIR`` names, unless a job is given one.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewright.llm import decontamination, line_dedup, quality_rules
+from tidewright.llm import (
+    chat_layouts,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    lm_scoring,
+    quality_rules,
+    sanitisation,
+    token_store,
+)
+from tidewright.llm.chat_template import ChatTemplate
+from tidewright.llm.kernels.identifiers import KINDS
+from tidewright.llm.labels import settled_labels
+from tidewright.llm.quality_classifier import QualityClassifier
 from tidewright.llm.runtime import read_table
+from tidewright.llm.sentence_pieces import PieceCodec
+from tidewright.sources.outputs import Output
+
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
+HELD_OUT_FOLDS = 5
+LOWEST_GOOD_SCORE = 0.3
+CLOSE_COPIES = jaccard_join.Similarity(shingle_words=4, threshold=0.85)
+
+
+def tokenizer_path(name: str) -> str:
+    """Where the tokenizer file of that name is."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The best SentencePiece segmentations of every document, and whether the best one decodes to its text."""
+    codec = PieceCodec(model_file or tokenizer_path(PIECE_MODEL))
+    return codec.encode_documents(read_table(spark, data_dir, "documents"))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-entropy difference of every document, with those labelled good as the target."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return lm_scoring.score_documents(docs, settled_labels(labels).where("quality = 1"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good. A fifth are ``held_out``: their labels are never seen."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
+    scored = QualityClassifier.fit(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= LOWEST_GOOD_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write all documents to a token store, and report each one's place, length and checksum as read back."""
+    docs = read_table(spark, data_dir, "documents")
+    folder = Output(spark, output).path("tokens")
+    token_store.write_tokens(docs, folder, tokenizer_file or tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT_ID)
+    stored = token_store.read_tokens(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def formatted_chats(records: DataFrame, output: str | None = None) -> DataFrame:
+    """Write chat records of any known layout as training text, and report each one's digests as read back."""
+    template = ChatTemplate()
+    formatted = template.format_chats(chat_layouts.turns_from_records(records))
+    stored = Output(records.sparkSession, output).table("chats", formatted)
+    parsed = stored.select(
+        "conv_id",
+        template.parse(F.col("formatted")).alias("turns"),
+        template.trained_text(F.col("formatted"), F.col("loss_mask")).alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return parsed.select(
+        "conv_id",
+        F.array_size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256(F.col("trained")).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has already."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +108,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(docs, labels).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier one has already."""
-    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of close copies, and its number of links."""
+    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +126,24 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sanitised text, with the number and the places of what was taken out."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
+
+    return sanitisation.sanitise_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        _sha256(listed(of_kinds(*KINDS))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("text").alias("sanitised_text"),
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

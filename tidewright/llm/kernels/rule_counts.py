@@ -14,16 +14,17 @@ COUNTS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
-    "n_capitals",
     "n_marks",
-    "n_plain_words",
+    "n_marked_words",
+    "n_capital_words",
+    "n_mark_only_words",
 )
 
 _LINE = byte_classes(rb"[^\n]")
 _CHARACTER_START = byte_classes(rb"[^\x80-\xBF]")
 _SYMBOL = byte_classes(rb"[#*$%&|<>]")
 _CAPITAL = byte_classes(rb"[A-Z]")
+_SMALL_LETTER = byte_classes(rb"[a-z]")
 _MARK = byte_classes(rb"[^0-9A-Za-z\x80-\xFF]")
 _REPEAT_WINDOW = 3
 
@@ -31,22 +32,23 @@ _REPEAT_WINDOW = 3
 def count_rules(texts: pa.Array) -> pa.StructArray:
     """The :data:`COUNTS` of each text."""
     words = split_words(texts, NON_SPACE)
-    marks = _matches(words.vocabulary, _MARK)
-    n_lines, n_dup_lines = _count_lines(split_words(texts, _LINE))
+    characters, symbols, marks, capitals, small_letters = (
+        _matches(words.vocabulary, kind) for kind in (_CHARACTER_START, _SYMBOL, _MARK, _CAPITAL, _SMALL_LETTER)
+    )
 
     def total(per_entry: np.ndarray) -> np.ndarray:
         return row_sums(per_entry[words.ids], words.offsets)
 
     return to_struct(
         n_words=words.counts,
-        word_chars=total(_matches(words.vocabulary, _CHARACTER_START)),
-        n_symbols=total(_matches(words.vocabulary, _SYMBOL)),
-        n_dup_lines=n_dup_lines,
+        word_chars=total(characters),
+        n_symbols=total(symbols),
+        n_dup_lines=_count_repeated_lines(split_words(texts, _LINE)),
         n_repeat_words=row_sums(_in_repeated_window(words), words.offsets),
-        n_lines=n_lines,
-        n_capitals=total(_matches(words.vocabulary, _CAPITAL)),
         n_marks=total(marks),
-        n_plain_words=total(marks == 0),
+        n_marked_words=total(marks > 0),
+        n_capital_words=total((capitals > 1) & (small_letters == 0)),
+        n_mark_only_words=total(marks == characters),
     )
 
 
@@ -55,13 +57,12 @@ def _matches(strings: pa.Array, classes: bytes) -> np.ndarray:
     return row_sums(classify(data, classes), offsets)
 
 
-def _count_lines(lines: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the lines that hold a word, and those of them that equal an earlier one."""
+def _count_repeated_lines(lines: Words) -> np.ndarray:
+    """Per text, the lines that hold a word and equal an earlier one."""
     has_word = (_matches(lines.vocabulary, NON_SPACE) > 0)[lines.ids]
     stride = max(len(lines.vocabulary), 1)
     keys = np.sort((row_numbers(lines.offsets) * stride + lines.ids)[has_word])
-    repeats = np.bincount(keys[~run_starts(keys)] // stride, minlength=len(lines.counts))
-    return row_sums(has_word, lines.offsets), repeats
+    return np.bincount(keys[~run_starts(keys)] // stride, minlength=len(lines.counts))
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:

@@ -22,8 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewright.llm.runtime import let, short_lived_shuffles
-from tidewright.sources.staging import stage
+from tidewright.llm.runtime import document_key, let, short_lived_shuffles
+from tidewright.sources.staging import stage, stage_outcome
 
 MIN_LINES = 2
 
@@ -100,14 +100,10 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each input ``row`` with the sorted spans to be ``removed`` from it."""
-    doc_id = F.col("doc_id")
-    document = F.struct(
-        doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("version")
-    )
-    rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
-    with short_lived_shuffles(docs.sparkSession):
-        suspects = stage(_with_repeated_hash(rows, chunking))
-        removals = stage(_later_copies(rows, suspects))
+    spark = docs.sparkSession
+    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    with short_lived_shuffles(spark):
+        removals = stage_outcome(spark, lambda: _later_copies(rows, _with_repeated_hash(rows, chunking)))
     joined = rows.join(removals.hint("shuffle_hash"), "document", "left")
     return joined.select("row", F.coalesce("spans", F.array()).alias("removed"))
 
@@ -125,7 +121,7 @@ def _with_repeated_hash(rows: DataFrame, chunking: Chunking) -> DataFrame:
 
     chunks = stage(rows.select("document", F.inline(let(_lines(), hashed_chunks))))
     repeated = stage(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    return _per_document(chunks.join(repeated, "hash", "left_semi"))
+    return stage(_per_document(chunks.join(repeated, "hash", "left_semi")))
 
 
 def _later_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ Words are runs of anything but ASCII white space. The counts of a text are:
 
 ``n_words``, ``word_chars``
     Its words, and the code points in them.
-``n_symbols``, ``n_capitals``, ``n_marks``
-    Its characters of ``#*$%&|<>``, of A to Z, and of all ASCII but letters, digits and white space.
-``n_plain_words``
-    Its words without such a mark.
-``n_lines``, ``n_dup_lines``
-    Its lines with a word, and those of them that equal an earlier line.
+``n_symbols``, ``n_marks``
+    Its characters of ``#*$%&|<>``, and of all ASCII but letters, digits and white space.
+``n_marked_words``, ``n_mark_only_words``, ``n_capital_words``
+    Its words with such a mark, with nothing else, and with two or more of A to Z but none of a to z.
+``n_dup_lines``
+    Its lines that have a word and equal an earlier line.
 ``n_repeat_words``
     Its words inside a window of three words that it has more than once.
 
@@ -38,11 +38,11 @@ MAX_REPEAT_PERCENT = 50
 RATIOS = (
     ("word_chars", "n_words"),
     ("n_symbols", "word_chars"),
-    ("n_capitals", "word_chars"),
     ("n_marks", "word_chars"),
-    ("n_plain_words", "n_words"),
+    ("n_marked_words", "n_words"),
+    ("n_mark_only_words", "n_words"),
+    ("n_capital_words", "n_words"),
     ("n_repeat_words", "n_words"),
-    ("n_dup_lines", "n_lines"),
 )
 
 # Scores are rounded, so that the labels of any number of documents add up to at most 10,001 distinct scores.
@@ -53,8 +53,8 @@ SCORE_DIGITS = 4
 class ForestSettings:
     """The size of the forest. It is grown on ``n_trees * points_per_tree`` documents drawn from the whole corpus."""
 
-    n_trees: int = 100
-    points_per_tree: int = 256
+    n_trees: int = 200
+    points_per_tree: int = 64
     seed: int = 0
 
 

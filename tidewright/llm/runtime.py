@@ -29,6 +29,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_key() -> Column:
+    """Identifies and orders documents even where ids are missing or shared.
+
+    Rows with the same ``doc_id`` and text have the same key. Different texts under one id are ordered by their hash,
+    and rows without an id come last.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(
+        doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("version")
+    )
+
+
+def doc_id_of(key: Column) -> Column:
+    """The ``doc_id`` in a :func:`document_key`."""
+    return F.when(~key["unnamed"], key["id"])
+
+
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
