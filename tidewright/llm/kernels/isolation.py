@@ -7,56 +7,65 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# An inner node splits ``feature`` at a value between ``low`` and ``high``, the extremes of its points. A node that is
+# not split passes all points to its left child. ``length`` is what a node adds to a path: 1 for a split, and for a
+# leaf the splits that its points would still need.
+_NODE = np.dtype([("feature", int), ("low", float), ("split", float), ("high", float), ("length", float)])
+_UNSPLIT = (0, -np.inf, np.inf, np.inf, 0.0)
+
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees, one per row of each array. The children of node ``i`` are ``2i + 1`` and ``2i + 2``.
-
-    A node that is not split has an infinite ``split``, so its points pass down the left edge to the lowest level,
-    where ``path_length`` is kept, as a share of the average for a sample of the tree's size.
-    """
+    """Complete binary trees, one per row of ``nodes``. The children of node ``i`` are ``2i + 1`` and ``2i + 2``."""
 
-    feature: np.ndarray
-    split: np.ndarray
-    path_length: np.ndarray
+    nodes: np.ndarray
     height: int
+    points_per_tree: int
 
     @classmethod
     def grow(cls, points: np.ndarray, n_trees: int, points_per_tree: int, seed: int) -> IsolationForest:
-        """Grow each tree on its own random choice of ``points``. With fewer than two, every score is 0.5."""
+        """Grow each tree on its own random choice of ``points``."""
         random = np.random.default_rng(seed)
         size = min(points_per_tree, len(points))
         height = math.ceil(math.log2(max(size, 1)))
-        shape = (n_trees, (2 << height) - 1)
-        forest = cls(np.zeros(shape, np.int64), np.full(shape, np.inf), np.ones(shape), height)
-        if size > 1:
-            for tree in range(n_trees):
-                forest._grow_node(tree, 0, 0, points[random.choice(len(points), size, replace=False)], random)
-            forest.path_length[:] /= average_path_length(size)
+        forest = cls(np.full((n_trees, (2 << height) - 1), np.array(_UNSPLIT, _NODE)), height, size)
+        for tree in forest.nodes:
+            forest._grow_node(tree, 0, 0, points[random.permutation(len(points))[:size]], random)
         return forest
 
     def scores(self, points: np.ndarray) -> np.ndarray:
-        """Anomaly scores between 0 and 1. Ordinary points score about 0.5 or less."""
-        rows = np.arange(len(points))
-        total = np.zeros(len(points))
-        for feature, split, path_length in zip(self.feature, self.split, self.path_length):
-            node = np.zeros(len(points), np.int64)
-            for _ in range(self.height):
-                node = 2 * node + 1 + (points[rows, feature[node]] > split[node])
-            total += path_length[node]
-        return 2.0 ** (-total / len(self.feature))
+        """Anomaly scores between 0 and 1. Ordinary points score about 0.5 or less, and all do in a forest of one point.
+
+        A tree has seen only a few points. One that lies outside a node's extremes would have widened them, and the
+        split would have cut it off with the share that it adds, so the rest of its path counts that much less.
+        """
+        if self.points_per_tree < 2:
+            return np.full(len(points), 0.5)
+        rows, total = np.arange(len(points)), np.zeros(len(points))
+        for tree in self.nodes:
+            place, not_yet_isolated = np.zeros(len(points), np.int64), np.ones(len(points))
+            for _ in range(self.height + 1):
+                node = tree.take(place)
+                value = points[rows, node["feature"]]
+                total += not_yet_isolated * node["length"]
+                outside = np.maximum(node["low"] - value, value - node["high"]).clip(0)
+                not_yet_isolated /= 1 + outside / (node["high"] - node["low"])
+                place = 2 * place + 1 + (value > node["split"])
+        return 2.0 ** (-total / len(self.nodes) / average_path_length(self.points_per_tree))
 
-    def _grow_node(self, tree: int, node: int, depth: int, points: np.ndarray, random: np.random.Generator) -> None:
+    def _grow_node(
+        self, tree: np.ndarray, place: int, depth: int, points: np.ndarray, random: np.random.Generator
+    ) -> None:
         varying = np.flatnonzero((points != points[:1]).any(axis=0))
         if depth == self.height or not len(varying):
-            lowest = ((node + 1) << (self.height - depth)) - 1
-            self.path_length[tree, lowest] = depth + average_path_length(len(points))
+            tree["length"][place] = average_path_length(len(points))
             return
-        feature = self.feature[tree, node] = random.choice(varying)
+        feature = random.choice(varying)
         values = points[:, feature]
-        split = self.split[tree, node] = random.uniform(values.min(), values.max())
-        self._grow_node(tree, 2 * node + 1, depth + 1, points[values <= split], random)
-        self._grow_node(tree, 2 * node + 2, depth + 1, points[values > split], random)
+        split = random.uniform(values.min(), values.max())
+        tree[place] = (feature, values.min(), split, values.max(), 1.0)
+        self._grow_node(tree, 2 * place + 1, depth + 1, points[values <= split], random)
+        self._grow_node(tree, 2 * place + 2, depth + 1, points[values > split], random)
 
 
 def average_path_length(size: int) -> float:

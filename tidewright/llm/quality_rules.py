@@ -54,7 +54,7 @@ class ForestSettings:
     """The size of the forest. It is grown on ``n_trees * points_per_tree`` documents drawn from the whole corpus."""
 
     n_trees: int = 200
-    points_per_tree: int = 64
+    points_per_tree: int = 32
     seed: int = 0
 
 
