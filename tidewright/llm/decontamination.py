@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.llm.kernels.wu_manber import BenchmarkSearch
-from tidewright.llm.runtime import text_function
+from tidewright.llm.runtime import restore, set_aside, text_function
 from tidewright.sources.staging import stage, stage_and_measure
 
 WINDOW = 10
@@ -32,7 +32,7 @@ def find_overlaps(
     """
     searched = _search(docs.select("doc_id", "text"), benchmark, window, part_bytes)
     return searched.select(
-        "row.doc_id",
+        "doc_id",
         "found.n_words",
         F.sort_array("found.hit_words").alias("hit_words"),
         F.sort_array(F.array_distinct(F.array_compact("found.item_ids"))).alias("item_ids"),
@@ -43,11 +43,12 @@ def keep_uncontaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` in which no window of the benchmark occurs."""
-    return _search(docs, benchmark, window, part_bytes).where(F.size("found.hit_words") == 0).select("row.*")
+    searched = _search(set_aside(docs), benchmark, window, part_bytes)
+    return restore(searched.where(F.size("found.hit_words") == 0), docs)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    """Each input ``row`` with what was ``found`` in it."""
+    """Add what was ``found`` in each text."""
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
@@ -57,11 +58,11 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int)
     def found_of(part: int) -> Column:
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).toArrow()
         search = BenchmarkSearch(held["item_id"].combine_chunks(), held["text"].combine_chunks(), window)
-        return text_function(search, "n_words long, hit_words array<long>, item_ids array<string>")("row.text")
+        return text_function(search, "n_words long, hit_words array<long>, item_ids array<string>")("text")
 
-    searched = docs.select(F.struct("*").alias("row")).withColumn("found", found_of(0))
+    searched = docs.withColumn("found", found_of(0))
     for part in range(1, n_parts):
         merged = [F.array_union(f"found.{name}", f"more.{name}").alias(name) for name in ("hit_words", "item_ids")]
         with_more = stage(searched).withColumn("more", found_of(part))
-        searched = with_more.select("row", F.struct("found.n_words", *merged).alias("found"))
+        searched = with_more.withColumn("found", F.struct("found.n_words", *merged)).drop("more")
     return searched

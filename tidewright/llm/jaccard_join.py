@@ -31,7 +31,7 @@ from tidewright.llm.bundles import Bundles
 from tidewright.llm.components import connected_components
 from tidewright.llm.kernels.shingles import ShingleTally, hashed_words, link_tile, rarity_class
 from tidewright.llm.kernels.tallies import Exchange
-from tidewright.llm.runtime import doc_id_of, document_key, short_lived_shuffles
+from tidewright.llm.runtime import doc_id_of, document_key, restore, set_aside, short_lived_shuffles
 from tidewright.sizing import spread
 from tidewright.sources.staging import stage, stage_for_join, stage_outcome
 
@@ -75,11 +75,12 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component, the row of ``docs`` with the smallest ``doc_id``. Of rows alike in id and text, one stays."""
-    followers = _linked(docs, similarity).where("document != component").select("document")
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    others = [F.col("row")[name].cast("string") for name in docs.columns if name != "text"]
-    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("document").orderBy(*others)))
-    return numbered.where("number = 1").join(followers.distinct(), "document", "left_anti").select("row.*")
+    followers = _linked(docs, similarity).where("document != component").select("document").distinct()
+    rows = set_aside(docs)
+    by_other_columns = [F.col(name).cast("string") for name in rows.columns if name != "text"]
+    number = F.row_number().over(Window.partitionBy("document").orderBy(*by_other_columns))
+    single = rows.withColumn("document", document_key()).withColumn("number", number).where("number = 1")
+    return restore(single.join(followers, "document", "left_anti"), docs)
 
 
 def _linked(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewright.llm.runtime import document_key, let, short_lived_shuffles
+from tidewright.llm.runtime import document_key, let, restore, set_aside, short_lived_shuffles
 from tidewright.sources.staging import stage, stage_outcome
 
 MIN_LINES = 2
@@ -83,9 +83,9 @@ def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     ``removed`` lists the ``first`` line, counted from 1, and the ``size`` of each removed chunk.
     """
     return _with_removals(docs.select("doc_id", "text"), chunking).select(
-        "row.doc_id",
+        "doc_id",
         _remaining_text().alias("text"),
-        F.when(F.col("row.text") != "", F.size(_lines())).otherwise(0).cast("long").alias("n_lines"),
+        F.when(F.col("text") != "", F.size(_lines())).otherwise(0).cast("long").alias("n_lines"),
         F.aggregate("removed.size", F.lit(0).cast("long"), lambda total, size: total + size).alias("n_removed_lines"),
         "removed",
     )
@@ -93,19 +93,18 @@ def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
 def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows of ``docs`` with their remaining text. Those that the removal leaves blank are dropped."""
-    rewritten = _with_removals(docs, chunking).withColumn("remaining", _remaining_text())
-    kept = rewritten.where((F.size("removed") == 0) | _is_filled(F.col("remaining")))
-    return kept.select(F.col("row").withField("text", F.col("remaining")).alias("row")).select("row.*")
+    rewritten = _with_removals(set_aside(docs), chunking).withColumn("text", _remaining_text())
+    return restore(rewritten.where((F.size("removed") == 0) | _is_filled(F.col("text"))), docs)
 
 
 def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each input ``row`` with the sorted spans to be ``removed`` from it."""
+    """Add the sorted spans to be ``removed`` from each text."""
     spark = docs.sparkSession
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    rows = docs.withColumn("document", document_key())
     with short_lived_shuffles(spark):
         removals = stage_outcome(spark, lambda: _later_copies(rows, _with_repeated_hash(rows, chunking)))
     joined = rows.join(removals.hint("shuffle_hash"), "document", "left")
-    return joined.select("row", F.coalesce("spans", F.array()).alias("removed"))
+    return joined.select(*docs.columns, F.coalesce("spans", F.array()).alias("removed"))
 
 
 def _with_repeated_hash(rows: DataFrame, chunking: Chunking) -> DataFrame:
@@ -150,7 +149,7 @@ def _remaining_text() -> Column:
         return F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start, stop - start)))
 
     remaining = F.array_join(let(_lines(), between_removals), "\n")
-    return F.when(F.size("removed") == 0, F.col("row.text")).otherwise(remaining)
+    return F.when(F.size("removed") == 0, F.col("text")).otherwise(remaining)
 
 
 def _chunk_hash(lines: Column) -> Column:
@@ -158,7 +157,7 @@ def _chunk_hash(lines: Column) -> Column:
 
 
 def _lines() -> Column:
-    return F.split("row.text", "\n")
+    return F.split("text", "\n")
 
 
 def _within(lines: Column, span: Column) -> Column:

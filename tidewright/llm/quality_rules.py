@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidewright.llm.kernels.isolation import IsolationForest
 from tidewright.llm.kernels.rule_counts import COUNTS, count_rules
 from tidewright.llm.labels import settled_labels
-from tidewright.llm.runtime import text_function
+from tidewright.llm.runtime import restore, set_aside, text_function
 from tidewright.sources.staging import stage
 
 MIN_WORDS = 50
@@ -75,8 +75,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, settings: ForestSettings
 def keep_good_documents(docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps. Counting twice is cheaper than joining to the texts."""
     forest, threshold = _fit(stage(docs.select("doc_id", _counts().alias("counts"))), labels, settings)
-    counted = docs.select(F.struct("*").alias("row"), _counts().alias("counts"))
-    return _with_verdict(counted, forest, threshold).where("kept").select("row.*")
+    counted = set_aside(docs).withColumn("counts", _counts())
+    return restore(_with_verdict(counted, forest, threshold).where("kept"), docs)
 
 
 def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:

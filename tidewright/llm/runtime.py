@@ -46,6 +46,16 @@ def doc_id_of(key: Column) -> Column:
     return F.when(~key["unnamed"], key["id"])
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with every column but ``doc_id`` and ``text`` renamed, so that no working column can clash with one."""
+    return docs.toDF(*_neutral_names(docs))
+
+
+def restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Of ``rows`` that stem from ``set_aside(docs)``, the columns of ``docs`` under their own names."""
+    return rows.select(_neutral_names(docs)).toDF(*docs.columns)
+
+
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -91,3 +101,7 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _neutral_names(docs: DataFrame) -> list[str]:
+    return [name if name in ("doc_id", "text") else f"carried{place}" for place, name in enumerate(docs.columns)]
