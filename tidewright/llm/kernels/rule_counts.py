@@ -20,6 +20,17 @@ COUNTS = (
     "n_mark_only_words",
 )
 
+# The statistics that the forest sees, as numerator and denominator. Ratios keep mere length from looking anomalous.
+RATIOS = (
+    ("word_chars", "n_words"),
+    ("n_symbols", "word_chars"),
+    ("n_marks", "word_chars"),
+    ("n_marked_words", "n_words"),
+    ("n_mark_only_words", "n_words"),
+    ("n_capital_words", "n_words"),
+    ("n_repeat_words", "n_words"),
+)
+
 _LINE = byte_classes(rb"[^\n]")
 _CHARACTER_START = byte_classes(rb"[^\x80-\xBF]")
 _SYMBOL = byte_classes(rb"[#*$%&|<>]")
@@ -52,6 +63,12 @@ def count_rules(texts: pa.Array) -> pa.StructArray:
     )
 
 
+def ratios_of(counts: pa.StructArray) -> np.ndarray:
+    """A row of :data:`RATIOS` for each text's counts."""
+    values = {name: counts.field(name).to_numpy() for name in COUNTS}
+    return np.column_stack([values[part] / np.maximum(values[whole], 1) for part, whole in RATIOS])
+
+
 def _matches(strings: pa.Array, classes: bytes) -> np.ndarray:
     data, offsets = utf8_bytes(strings)
     return row_sums(classify(data, classes), offsets)

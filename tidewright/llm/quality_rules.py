@@ -18,6 +18,7 @@ A null or empty text has zeros throughout and fails the fixed rules. The texts a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewright.llm.kernels.arrays import to_struct
 from tidewright.llm.kernels.isolation import IsolationForest
-from tidewright.llm.kernels.rule_counts import COUNTS, count_rules
+from tidewright.llm.kernels.rule_counts import COUNTS, count_rules, ratios_of
 from tidewright.llm.labels import settled_labels
 from tidewright.llm.runtime import restore, set_aside, text_function
 from tidewright.sources.staging import stage
@@ -34,20 +36,11 @@ from tidewright.sources.staging import stage
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The statistics that the forest sees, as numerator and denominator. Ratios keep mere length from looking anomalous.
-RATIOS = (
-    ("word_chars", "n_words"),
-    ("n_symbols", "word_chars"),
-    ("n_marks", "word_chars"),
-    ("n_marked_words", "n_words"),
-    ("n_mark_only_words", "n_words"),
-    ("n_capital_words", "n_words"),
-    ("n_repeat_words", "n_words"),
-)
-
 # Scores are rounded, so that the labels of any number of documents add up to at most 10,001 distinct scores.
 SCORE_DIGITS = 4
 
+_COUNTS = "struct<" + ", ".join(f"{name}: long" for name in COUNTS) + ">"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -65,18 +58,24 @@ def judge_documents(docs: DataFrame, labels: DataFrame, settings: ForestSettings
     its score is above the threshold that misjudges the fewest of all documents in ``labels`` (``doc_id``,
     ``quality``). Without a document labelled bad, the forest rejects nothing.
     """
-    counted = stage(docs.select("doc_id", _counts().alias("counts")))
+    counted = _staged_counts(docs)
     forest, threshold = _fit(counted, labels, settings)
-    return _with_verdict(counted, forest, threshold).select(
-        "doc_id", "counts.*", "base_failed", "anomaly_score", "kept"
-    )
+    judged = _with_verdict(counted.withColumn("anomaly_score", _score(forest)), threshold)
+    return judged.select("doc_id", "counts.*", "base_failed", "anomaly_score", "kept")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps. Counting twice is cheaper than joining to the texts."""
-    forest, threshold = _fit(stage(docs.select("doc_id", _counts().alias("counts"))), labels, settings)
-    counted = set_aside(docs).withColumn("counts", _counts())
-    return restore(_with_verdict(counted, forest, threshold).where("kept"), docs)
+    forest, threshold = _fit(_staged_counts(docs), labels, settings)
+    score = _scorer(forest)
+
+    def count_and_score(texts: pa.Array) -> pa.Array:
+        counts = count_rules(texts)
+        return to_struct(counts=counts, anomaly_score=score(counts))
+
+    measured = text_function(count_and_score, f"counts {_COUNTS}, anomaly_score double")("text")
+    scored = set_aside(docs).withColumn("measured", measured).select("*", "measured.*")
+    return restore(_with_verdict(scored, threshold).where("kept"), docs)
 
 
 def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
@@ -92,8 +91,8 @@ def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> flo
     return float(highest_kept + scores[n_kept]) / 2
 
 
-def _counts() -> Column:
-    return text_function(count_rules, ", ".join(f"{name} long" for name in COUNTS))("text")
+def _staged_counts(docs: DataFrame) -> DataFrame:
+    return stage(docs.select("doc_id", text_function(count_rules, _COUNTS)("text").alias("counts")))
 
 
 def _base_failed() -> Column:
@@ -101,33 +100,30 @@ def _base_failed() -> Column:
     return (n_words < MIN_WORDS) | (100 * F.col("counts.n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
 
 
-def _ratios() -> Column:
-    counts = F.col("counts")
-    return F.array(*(counts[part] / F.greatest(counts[whole], F.lit(1)) for part, whole in RATIOS))
+def _scorer(forest: IsolationForest) -> Callable[[pa.Array], pa.Array]:
+    def anomaly_scores(counts: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(ratios_of(counts)).round(SCORE_DIGITS))
 
+    return anomaly_scores
 
-def _score(forest: IsolationForest) -> Column:
-    def anomaly_scores(ratios: pa.Array) -> pa.Array:
-        points = ratios.flatten().to_numpy().reshape(-1, len(RATIOS))
-        return pa.array(forest.scores(points).round(SCORE_DIGITS))
 
-    return F.arrow_udf(anomaly_scores, "double")(_ratios())
+def _score(forest: IsolationForest) -> Column:
+    return F.arrow_udf(_scorer(forest), "double")("counts")
 
 
 def _fit(counted: DataFrame, labels: DataFrame, settings: ForestSettings) -> tuple[IsolationForest, float]:
     passed = counted.where(~_base_failed())
 
     # Copies of a text are drawn once, or a much-copied piece of junk would pass for the norm.
-    points = passed.select(_ratios().alias("ratios")).distinct()
-    drawn = points.orderBy(F.xxhash64("ratios", F.lit(settings.seed)), "ratios")
-    sample = [row.ratios for row in drawn.take(settings.n_trees * settings.points_per_tree)]
-    forest = IsolationForest.grow(np.array(sample), settings.n_trees, settings.points_per_tree, settings.seed)
+    drawn = passed.select("counts").distinct().orderBy(F.xxhash64("counts", F.lit(settings.seed)), "counts")
+    sample = drawn.limit(settings.n_trees * settings.points_per_tree).toArrow()["counts"].combine_chunks()
+    forest = IsolationForest.grow(ratios_of(sample), settings.n_trees, settings.points_per_tree, settings.seed)
 
     labelled = passed.join(settled_labels(labels), "doc_id").select(_score(forest).alias("score"), "quality")
     tallies = labelled.groupBy("score").agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0))
     return forest, best_threshold(*np.array(sorted(tallies.collect())).reshape(-1, 3).T)
 
 
-def _with_verdict(counted: DataFrame, forest: IsolationForest, threshold: float) -> DataFrame:
-    scored = counted.withColumns({"base_failed": _base_failed(), "anomaly_score": _score(forest)})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= threshold))
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    failed = _base_failed()
+    return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("anomaly_score") <= threshold)})
