@@ -13,6 +13,7 @@ from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, re
 from tests.comparison import run_sql
 from tidewright.lookups import areas, jobs, maps, points, series, validation
 from tidewright.operators import boxes, snapshots, tile_search
+from tidewright.operators import nearest as nearest_join
 from tidewright.operators.tile_index import Tiling
 from tidewright.plans import lookups, sql
 
@@ -81,7 +82,7 @@ def test_nearest_is_measured_in_raw_degrees_before_time():
 @pytest.mark.parametrize("whole_snapshot_rows", [snapshots.WHOLE_SNAPSHOT_ROWS, 10])
 def test_approximate_lookup_stays_within_its_bound(spark, awkward_dir, monkeypatch, whole_snapshot_rows):
     monkeypatch.setattr(snapshots, "WHOLE_SNAPSHOT_ROWS", whole_snapshot_rows)
-    monkeypatch.setattr(tile_search, "TILING", Tiling(cells=3, fan_out=2))
+    monkeypatch.setattr(tile_search, "FINE_TILING", Tiling(cells=3, fan_out=2))
     nearest = {row["request_id"]: row for row in run_sql(sql.statement("point_winners"), awkward_dir).to_pylist()}
     stored = set(rows_of(spark.read.parquet(f"{awkward_dir}/observations.parquet")))
 
@@ -97,6 +98,23 @@ def test_approximate_lookup_stays_within_its_bound(spark, awkward_dir, monkeypat
         assert distance <= 1.1 * best["distance_deg"] + step
 
 
+def test_the_approximate_lookup_moves_fewer_rows_even_of_a_small_snapshot(monkeypatch):
+    observations = observations_of(*[reading("2km", 0, *place) for place in product(range(64), repeat=2)])
+    checked = checked_points((*cell("2km", 20.3, 36.1), iso(), None), (0.0, -122.5, iso(), None))
+    moved, search_bundles = [], nearest_join._search_bundles
+
+    def count_and_search(probes, rows, *others):
+        moved.append(rows.count())
+        return search_bundles(probes, rows, *others)
+
+    monkeypatch.setattr(nearest_join, "_search_bundles", count_and_search)
+    points.best_readings(checked, observations, CATALOG)
+    points.nearby_readings(checked, observations, CATALOG)
+
+    # The first request needs its own tile and the two nearest beside it, and the distant one a single tile.
+    assert moved == [64 * 64, 4 * 8 * 8]
+
+
 def test_a_series_keeps_to_one_tier_and_reports_what_it_cannot_answer(spark, output):
     observations = observations_of(reading("500m", 5, 0, 0), *[reading("2km", hour, 0, 0) for hour in range(24)])
     ranges = [(iso(), iso(23), None), (iso(6), iso(7), None), (iso(7), iso(6), None), (iso(), "later", None)]

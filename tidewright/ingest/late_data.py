@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.operators.filters import on_days_of
+from tidewright.operators.filters import at_times_of
 from tidewright.operators.grouping import last_by
 from tidewright.operators.salting import SaltedSide
 from tidewright.schemas import OBSERVATION, READING, SNAPSHOT
@@ -25,7 +25,7 @@ def flag_late_lines(good_lines: DataFrame, log: DataFrame, observations: DataFra
     """
     flagged = with_marks(good_lines, log, catalog).withColumn("is_late", _is_late()).drop("mark")
     lines = SaltedSide.of(flagged, READING)
-    archived = lines.prefilter(on_days_of(observations, lines.rows)).select(READING).distinct()
+    archived = lines.prefilter(at_times_of(observations, lines.rows)).select(READING).distinct()
     return lines.join(archived.withColumn("is_archived", F.lit(True)), "left").fillna(False, ["is_archived"])
 
 

@@ -1,4 +1,8 @@
-"""What an interactive map of the last 24 hours shows: the time slider, the arrows in view, and tapped arrows."""
+"""What an interactive map of the last 24 hours shows: the time slider, the arrows in view, and tapped arrows.
+
+``newest`` is any part of the observations that holds the latest one, such as the archive's last day. Without it, all
+observations are searched for their latest time.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from tidewright.functions import currents, geo, times
 from tidewright.functions.numbers import all_finite, rounded
 from tidewright.lookups import areas
 from tidewright.operators import boxes, presentation
-from tidewright.operators.filters import on_days_of
+from tidewright.operators.filters import in_requested_windows
 from tidewright.operators.grouping import first_by
 from tidewright.operators.tile_index import TileIndex
 from tidewright.schemas import EDGES
@@ -25,16 +29,19 @@ _NEWEST = SLIDER_HOURS - 1
 _ARROW = ["obs_time", "lat", "lon"]
 
 
-def slider_hours(observations: DataFrame, catalog: Catalog) -> DataFrame:
+def slider_hours(observations: DataFrame, catalog: Catalog, newest: DataFrame | None = None) -> DataFrame:
     """Per slider position and tier: the hour, its label, the rows in it, and whether the tier is the finest there."""
     hours = (
         catalog.frame(observations.sparkSession)
         .select(F.expr(f"explode(sequence(0, {_NEWEST}))").alias("slider"), "resolution", "res_rank")
-        .withColumn("hour_start", _slider_time(observations))
+        .withColumn("hour_start", _slider_time(newest or observations))
         .dropna(subset="hour_start")
     )
+    windows = hours.selectExpr(
+        "resolution AS tier", "hour_start AS window_start", "hour_start + INTERVAL 1 HOUR AS window_end"
+    )
     counts = (
-        on_days_of(observations, hours, "hour_start")
+        in_requested_windows(observations, windows)
         .groupBy("resolution", times.hour_start("obs_time").alias("hour_start"))
         .agg(F.count("*").alias("total_rows"))
     )
@@ -56,16 +63,22 @@ def pad_boxes(views: DataFrame, margin: float = VIEW_MARGIN_DEGREES) -> DataFram
     return views.withColumns({edge: F.round(moved, VIEW_EDGE_DIGITS) for edge, moved in grown.items()})
 
 
-def view_arrows(views: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
+def view_arrows(
+    views: DataFrame, observations: DataFrame, catalog: Catalog, newest: DataFrame | None = None
+) -> DataFrame:
     """The arrows of each valid view: the area answer for its padded box at the hour that its slider picks."""
-    index, matches = _match_views(views, observations, catalog)
+    index, matches = _match_views(views, observations, catalog, newest)
     arrows = _with_direction_and_knots(boxes.first_rows_inside(index, matches, "view_id", areas.MAX_ROWS))
     intensity = currents.intensity("knots").alias("intensity")
     return arrows.select("view_id", "seq", *_ARROW, "direction_deg", "knots", intensity)
 
 
 def tap_readings(
-    views: DataFrame, observations: DataFrame, catalog: Catalog, radius: float = TAP_RADIUS_DEGREES
+    views: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    radius: float = TAP_RADIUS_DEGREES,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """For each tap, the nearest arrow of its own view strictly within ``radius`` degrees, described in words.
 
@@ -73,7 +86,7 @@ def tap_readings(
     to learn which readings are beyond the last one shown.
     """
     tapped = views.where(F.size("taps") > 0)
-    index, matches = _match_views(tapped, observations, catalog)
+    index, matches = _match_views(tapped, observations, catalog, newest)
     taps = _taps(tapped)
     surroundings = taps.join(matches, "view_id").withColumns(_visible_part_around_tap(radius))
     around, cut_offs = concurrently(
@@ -100,9 +113,11 @@ def tap_readings(
     )
 
 
-def _match_views(views: DataFrame, observations: DataFrame, catalog: Catalog) -> tuple[TileIndex, DataFrame]:
+def _match_views(
+    views: DataFrame, observations: DataFrame, catalog: Catalog, newest: DataFrame | None
+) -> tuple[TileIndex, DataFrame]:
     valid = views.fillna(_NEWEST, ["slider"]).where(all_finite(*EDGES) & F.col("slider").between(0, _NEWEST))
-    padded = pad_boxes(valid).withColumn("view_time", _slider_time(observations))
+    padded = pad_boxes(valid).withColumn("view_time", _slider_time(newest or observations))
     return areas.match_boxes(areas.timed_boxes(padded, "view_time", "view_id"), "view_id", observations, catalog)
 
 
@@ -128,7 +143,7 @@ def _with_direction_and_knots(rows: DataFrame) -> DataFrame:
     return shown.withColumn("knots", currents.knots("speed_ms"))
 
 
-def _slider_time(observations: DataFrame) -> Column:
+def _slider_time(newest: DataFrame) -> Column:
     """The hour that ``slider`` stands for, counting back from the archive's latest; null if the archive is empty."""
-    (latest_hour,) = observations.select(times.hour_number(F.max("obs_time"))).first()
+    (latest_hour,) = newest.select(times.hour_number(F.max("obs_time"))).first()
     return times.start_of_hour_number(F.lit(latest_hour).cast("long") - _NEWEST + F.col("slider"))

@@ -67,7 +67,7 @@ def nearby_readings(
     """A cheaper :func:`best_readings` that may miss the very nearest reading.
 
     The one it returns is at most ``excess`` of the true distance, plus one grid step, farther away. That slack
-    lets the search skip the tiles and cells that could improve on its answer only marginally.
+    lets the search skip the tiles and cells that could improve on its answer only marginally, in snapshots of any size.
     """
     return _nearest_in_finest_tier(_probes(checked), observations, catalog, Search(excess=excess, slack_cells=1))
 

@@ -1,8 +1,8 @@
 """Where callers ask for currents that the archive does not really have.
 
-A point answer comes from the finest tier with data anywhere, however far away. Such an answer looks like any other,
-so this report counts them: it shows where a new station would serve most callers, and how many would be better off
-with a radius.
+A point answer comes from the requested tier or the finest with data anywhere, however far away. Such an answer looks
+like any other, so this report counts them: it shows where a new station would serve most callers, and how many would
+be better off with a coarser tier.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
 from tidewright.lookups import points, validation
-from tidewright.operators.grouping import first_by
 
 SHORTFALL_TILES_PER_DEGREE = 8
 
@@ -21,24 +20,30 @@ SHORTFALL_TILES_PER_DEGREE = 8
 def shortfall_map(
     checked: DataFrame, observations: DataFrame, catalog: Catalog, radius: float = points.COVERAGE_RADIUS_DEGREES
 ) -> DataFrame:
-    """Per map tile, its valid point ``requests`` by how the automatic choice of tier would serve them.
+    """Per map tile, its valid point ``requests`` by the answer that they get.
 
-    ``covered``: the answer lies strictly within ``radius`` degrees. ``covered_by_coarser``: it does not, but a coarser
-    tier has a reading that does. ``uncovered``: no tier has. ``no_data``: no tier has anything at that time.
-    ``farthest_nm`` is the greatest distance of an answer.
+    ``covered``: it lies strictly within ``radius`` degrees. ``far``: it does not. ``no_data``: there is none.
+    ``covered_by_coarser`` counts those of the last two kinds for which a tier coarser than the one that was asked has
+    a reading within the radius. ``farthest_nm`` is the greatest distance of an answer.
     """
-    per_tier = points.nearest_in_each_tier(checked, observations, catalog).withColumn("res_rank", catalog.tier_rank())
-    finest_first = ["res_rank", "distance_deg", "distance_nm"]
-    answers = first_by(per_tier, ["request_id"], finest_first, F.min("distance_deg").alias("least_deg"))
-    requests = validation.accepted(checked).withColumns(geo.map_tiles(SHORTFALL_TILES_PER_DEGREE))
-
-    answer_is_near, any_is_near = F.col("distance_deg") < radius, F.col("least_deg") < radius
-    per_tile = requests.join(answers, "request_id", "left").groupBy("tile_row", "tile_col")
-    return per_tile.agg(
+    nearest = points.nearest_in_each_tier(checked, observations, catalog)
+    offer = F.struct(catalog.tier_rank().alias("rank"), (F.col("distance_deg") < radius).alias("is_near"), "distance_nm")
+    offers = nearest.groupBy("request_id").agg(F.collect_list(offer).alias("offers"))
+
+    asked, answer = F.col("asked_rank"), F.col("answer")
+    requests = (
+        validation.accepted(checked)
+        .join(offers, "request_id", "left")
+        .withColumn("asked_rank", F.nvl2("resolution", catalog.tier_rank(), F.array_min("offers.rank")))
+        .withColumn("answer", F.get(F.filter("offers", lambda tier: tier["rank"] == asked), 0))
+        .withColumns(geo.map_tiles(SHORTFALL_TILES_PER_DEGREE))
+    )
+    coarser_is_near = F.exists("offers", lambda tier: tier["is_near"] & (tier["rank"] > asked))
+    return requests.groupBy("tile_row", "tile_col").agg(
         F.count("*").alias("requests"),
-        F.count_if(answer_is_near).alias("covered"),
-        F.count_if(any_is_near & ~answer_is_near).alias("covered_by_coarser"),
-        F.count_if(~any_is_near).alias("uncovered"),
-        F.count_if(F.isnull("distance_deg")).alias("no_data"),
-        F.max("distance_nm").alias("farthest_nm"),
+        F.count_if(answer["is_near"]).alias("covered"),
+        F.count_if(~answer["is_near"]).alias("far"),
+        F.count_if(answer.isNull()).alias("no_data"),
+        F.count_if(coarser_is_near & ~answer["is_near"].eqNullSafe(True)).alias("covered_by_coarser"),
+        F.max(answer["distance_nm"]).alias("farthest_nm"),
     )

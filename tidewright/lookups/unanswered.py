@@ -9,9 +9,8 @@ from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.lookups import areas, points, validation
 from tidewright.operators import boxes
-from tidewright.operators.filters import on_requested_days
-from tidewright.operators.snapshots import snapshots_in_window
-from tidewright.operators.tile_index import TileIndex
+from tidewright.operators.snapshots import SnapshotList, snapshots_in_window
+from tidewright.session import concurrently
 from tidewright.sizing import spread
 from tidewright.sources.staging import stage
 
@@ -31,17 +30,21 @@ def explain_unanswered(
     ``empty_box``: the tier has data, but not inside the requested area.
     """
     requests = stage(spread(_windows(checked_points, checked_series, checked_areas), *_KEY))
-    index = TileIndex(on_requested_days(observations, requests), catalog, boxes.TILING)
 
-    area_matches = snapshots_in_window(requests.where("kind = 'area'"), index.snapshots)
-    occupied = boxes.occupied_boxes(index, area_matches, "request_id")
+    def occupied_areas() -> DataFrame:
+        index, matches = areas.match_boxes(requests.where("kind = 'area'"), "request_id", observations, catalog)
+        return boxes.occupied_boxes(index, matches, "request_id")
+
+    occupied, with_data = concurrently(
+        requests.sparkSession, occupied_areas, lambda: _requests_with_data(requests, observations)
+    )
     cause = (
         F.when(F.isnull("has_tier"), "no_data_at_time")
         .when(~F.col("has_tier"), "tier_missing")
         .when(F.expr("kind = 'area' AND occupied IS NULL"), "empty_box")
     )
     return (
-        requests.join(_requests_with_data(requests, index.snapshots), _KEY, "left")
+        requests.join(with_data, _KEY, "left")
         .join(occupied.selectExpr("'area' AS kind", "request_id", "true AS occupied"), _KEY, "left")
         .select(*_KEY, cause.alias("cause"))
         .where("cause IS NOT NULL")
@@ -62,8 +65,9 @@ def _windows(checked_points: DataFrame, checked_series: DataFrame, checked_areas
     )
 
 
-def _requests_with_data(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _requests_with_data(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """The requests with a snapshot of any tier in their window, and ``has_tier`` if one is of their own."""
     of_any_tier = requests.withColumns({"own_tier": F.col("tier"), "tier": F.lit(None).cast("string")})
+    snapshots = SnapshotList(observations, of_any_tier).table
     has_tier = F.expr("bool_or(own_tier IS NULL OR own_tier = resolution)")
     return snapshots_in_window(of_any_tier, snapshots).groupBy(_KEY).agg(has_tier.alias("has_tier"))

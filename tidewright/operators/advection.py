@@ -1,58 +1,41 @@
 """Tracing a table of objects through the archived currents, hour by hour.
 
-Each step depends on the one before, and a join per step would shuffle the archive up to 120 times. Instead,
-objects are grouped by start time and sea region, Spark sends each group just the cells that it can need, sorted
-by time, and one task takes all of the group's steps as those cells stream past.
+Each step depends on the one before, and a join per step would shuffle the archive up to 120 times. Instead, Spark
+sends each group of objects just the cells that it can need, sorted by time, and one task takes all of the group's
+steps as those cells stream past. :mod:`.zoning` forms the groups and bounds what each is sent.
 
-Results are exact. For each snapshot a group has a *zone*, the box in which its objects are expected by then, and
-it receives every tile that can hold the nearest reading to any point of that zone. An object that outruns its
-zone is paused, and the next pass regroups it from where it stands. Where the snapshots have been counted and found
-small they are sent whole, and there are no regions, zones or pauses.
-
-An object's ``clock`` is its time in microseconds, negated when tracing backward, so that it always rises.
+Results are exact. An object that leaves the zone for which its group has cells is paused, and the next pass regroups
+it from where it stands.
 """
 
 from __future__ import annotations
 
 import logging
 from functools import partial, reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewright.catalog import Catalog
-from tidewright.functions import geo, times
+from tidewright.functions import times
 from tidewright.functions.numbers import exact
 from tidewright.kernels.stepping import Rules, step_partition
-from tidewright.operators import snapshots, tile_search
-from tidewright.operators.salting import SaltedSide
-from tidewright.operators.tile_index import TILE, TileIndex, region_position, tile_position
-from tidewright.schemas import EDGES, SNAPSHOT
+from tidewright.operators.snapshots import SnapshotList
+from tidewright.operators.zoning import Groups, Objects, Zoning, time_after
 from tidewright.sizing import spread
-from tidewright.sources.staging import stage, stage_and_measure
+from tidewright.sources.staging import stage_and_measure
 
 logger = logging.getLogger(__name__)
 
 TOLERANCE_MINUTES = 35
-
-# These shape the work, never the result.
-OBJECTS_PER_GROUP = 20_000
-MAX_MEAN_WHOLE_ROWS = 100_000
 TASK_WAVES = 4
 
-# Zones allow for one very fast hour and then grow at about one knot, up to about a fifth of a region. Each
-# further pass, which is left with the fastest objects, doubles that up to a limit.
-ZONE_MIN_DEGREES = 0.1
-ZONE_DEGREES_PER_HOUR = 0.02
-ZONE_MAX_DEGREES = 0.5
-ZONE_MAX_WIDENING = 4
-ZONE_SIDE_PIECES = 8
+# A pass that is left with only the fastest objects doubles their zones, up to this factor.
+MAX_WIDENING = 4
 
 _STATE = ["seed", "tier", "steps", "step", "clock", "lat", "lon"]
 _OUTCOME = "paused boolean, u double, v double, resolution string"
-_ZONE = ["group", *SNAPSHOT]
 
 
 def advect(
@@ -76,35 +59,29 @@ def advect(
     reading. With ``ends_only`` each object has only its last step.
     """
     rules = Rules(-1 if backward else 1, TOLERANCE_MINUTES * times.MINUTE_MICROS, radius, ends_only)
-    passes = [_stage_pass(_at_start(seeds, rules))]
-    listed = snapshots.SnapshotList(observations, _lifetimes(passes[0].points, rules))
-    tracer = _Tracer(listed, catalog, rules)
-    while passes[-1].paused_objects:
-        logger.info("drift pass %d moves %d objects", len(passes), passes[-1].paused_objects)
-        widening = min(2 ** (len(passes) - 1), ZONE_MAX_WIDENING)
-        passes.append(_stage_pass(tracer.resume(passes[-1], widening)))
-
-    starts = passes[0].points.where(F.lit(not ends_only))
-    points = reduce(DataFrame.unionByName, [done.points.where("NOT paused") for done in passes[1:]], starts)
-    step_time = _time_after(F.lit(0), rules).alias("step_time")
+    starts, objects = _stage_pass(_at_start(seeds, rules))
+    zoning = Zoning(SnapshotList(observations, _lifetimes(starts, rules)), catalog, rules)
+    passes, widening = [], 1
+    while objects.count:
+        logger.info("drift pass %d moves %d objects", len(passes) + 1, objects.count)
+        groups = zoning.groups(objects, widening)
+        points, objects = _stage_pass(_move(groups, catalog, rules))
+        passes.append(points.where("NOT paused"))
+        widening = widening if groups.cut_short else min(2 * widening, MAX_WIDENING)
+
+    points = reduce(DataFrame.unionByName, passes, starts.where(F.lit(not ends_only)))
+    step_time = time_after(F.lit(0), rules).alias("step_time")
     return points.select("seed", "steps", "step", step_time, "lat", "lon", "u", "v", "resolution")
 
 
-class _Pass(NamedTuple):
+def _stage_pass(points: DataFrame) -> tuple[DataFrame, Objects]:
     """The staged points of one pass. Those marked ``paused`` are not steps but the objects still to be moved."""
-
-    points: DataFrame
-    paused_objects: int
-    most_steps_left: int
-
-
-def _stage_pass(points: DataFrame) -> _Pass:
     staged, left = stage_and_measure(
         points,
         objects=F.count_if("paused"),
         steps=F.expr("max(IF(paused, steps - step, 0))"),
     )
-    return _Pass(staged, left["objects"], left["steps"])
+    return staged, Objects(staged.where("paused").select(_STATE), left["objects"], left["steps"])
 
 
 def _at_start(seeds: DataFrame, rules: Rules) -> DataFrame:
@@ -120,127 +97,23 @@ def _at_start(seeds: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _lifetimes(objects: DataFrame, rules: Rules) -> DataFrame:
-    ends = [_time_after(F.lit(0), rules), _time_after(F.col("steps"), rules)]
+    ends = [time_after(F.lit(0), rules), time_after(F.col("steps"), rules)]
     return objects.select(
+        "tier",
         times.add_minutes(F.least(*ends), -TOLERANCE_MINUTES).alias("window_start"),
         times.add_minutes(F.greatest(*ends), TOLERANCE_MINUTES).alias("window_end"),
     )
 
 
-def _time_after(steps: Column, rules: Rules) -> Column:
-    """The time that an object will have after that many more steps."""
-    return F.timestamp_micros((F.col("clock") + steps * times.HOUR_MICROS) * rules.sign)
-
-
-class _Tracer:
-    """Moves objects in passes. After one shuffle, every object has finished or been paused further along."""
-
-    def __init__(self, listed: snapshots.SnapshotList, catalog: Catalog, rules: Rules) -> None:
-        self.listed, self.catalog, self.rules = listed, catalog, rules
-        self.by_region = listed.has_large or listed.mean_rows > MAX_MEAN_WHOLE_ROWS
-        self.index: TileIndex | None = None
-
-    def resume(self, previous: _Pass, widening: int) -> DataFrame:
-        """The steps that the objects paused in the ``previous`` pass can take next."""
-        grouped = self._group(previous)
-        objects = grouped.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
-
-        zones = self._zones(grouped, widening)
-        cells = self._zones_and_their_tiles(zones) if self.by_region else self._whole_snapshots(zones)
-        clock = F.unix_micros("obs_time") * self.rules.sign
-        field = cells.withColumns({"clock": clock, "res_rank": self.catalog.tier_rank()}).drop("obs_time")
-
-        # A group's one row of objects has no clock, so it sorts ahead of the group's cells.
-        together = spread(objects.unionByName(field, allowMissingColumns=True), "group", waves=TASK_WAVES)
-        in_order = together.sortWithinPartitions("group", F.asc_nulls_first("clock"), "resolution")
-        schema = StructType(grouped.select(_STATE).schema.toNullable().fields + StructType.fromDDL(_OUTCOME).fields)
-        return in_order.mapInArrow(partial(step_partition, rules=self.rules), schema)
-
-    def _group(self, previous: _Pass) -> DataFrame:
-        """Name each object's ``group`` after its tier, period and region, salted to at most about 20,000 objects.
-
-        A period is as long as the longest trace, so a snapshot is sent to at most two periods of a region.
-        """
-        period = F.floor(F.col("clock") / (previous.most_steps_left * times.HOUR_MICROS))
-        parts = [period, F.isnull("tier"), F.col("tier")]
-        if self.by_region:
-            parts += region_position(self.catalog, "lat", "lon", "tier").values()
-        name = F.concat_ws("/", *[part.cast("string") for part in parts])
-        named = previous.points.where("paused").select(*_STATE, name.alias("group"))
-        salted = SaltedSide(named, previous.paused_objects, ["group"], OBJECTS_PER_GROUP).with_salt()
-        return salted.withColumn("group", F.expr("concat(group, '/', salt)")).drop("salt")
-
-    def _zones(self, grouped: DataFrame, widening: int) -> DataFrame:
-        """One box per group and snapshot that any of its objects will consult."""
-        starting_together = grouped.groupBy("group", "tier", "clock").agg(
-            *geo.bounding_box(),
-            F.expr("max(steps - step) AS steps_left"),
-        )
-        margin = widening * F.least(ZONE_MIN_DEGREES + F.col("ahead") * ZONE_DEGREES_PER_HOUR, F.lit(ZONE_MAX_DEGREES))
-        samples = (
-            spread(starting_together, "group")
-            .withColumn("ahead", F.expr("explode(sequence(0, steps_left - 1))"))
-            .withColumns(geo.grown_box(margin, margin))
-            .withColumn("sample_time", _time_after(F.col("ahead"), self.rules))
-            .withColumns(times.window_around("sample_time", TOLERANCE_MINUTES))
-        )
-        consulted = snapshots.snapshots_in_window(samples, self.listed.table)
-        if self.rules.radius is None:
-            consulted = snapshots.finest_tier(consulted, self.catalog, ["group", "sample_time"])
-        return consulted.groupBy(_ZONE).agg(*geo.enclosing_box())
-
-    def _whole_snapshots(self, zones: DataFrame) -> DataFrame:
-        """All ``cells`` of each group's snapshots, one band of tiles to a row, with no zone to keep to."""
-        wanted = SaltedSide.of(zones.select(_ZONE), SNAPSHOT)
-        tile = tile_position(self.catalog, tile_search.TILING.cells)
-        rows = wanted.prefilter(self.listed.observations).withColumns(tile)
-        bands = wanted.join(_pack_cells(rows, ["obs_time", "resolution", "tile_row"]))
-        return bands.select(*_ZONE, "cells", F.lit(None).cast("array<double>").alias("zone"))
-
-    def _zones_and_their_tiles(self, zones: DataFrame) -> DataFrame:
-        """A row with the edges of each ``zone``, and a row with the ``cells`` of each tile that it needs."""
-        zones = stage(zones)
-        if self.index is None:
-            # Which snapshots an object consults depends only on its times, so the first pass names them all.
-            self.index = TileIndex(self.listed.rows_asked_by(zones), self.catalog, tile_search.TILING)
-
-        bound = tile_search.search_bound(self.rules.radius or 0.0)
-        probes = zones.withColumns({"piece": F.lit(-1), "bound": bound})
-        if self.rules.radius is None:
-            probes = probes.unionByName(_border_pieces(zones))
-        near = tile_search.tiles_near(self.index, spread(probes, *_ZONE), [*_ZONE, "piece"])
-
-        wanted = SaltedSide.of(near.select("group", *TILE).distinct(), TILE)
-        tiles = wanted.join(_pack_cells(self.index.bounded_rows(wanted), TILE)).select(*_ZONE, "cells")
-        edges = zones.select(*_ZONE, F.array(*EDGES).alias("zone"))
-        return tiles.unionByName(edges, allowMissingColumns=True)
-
-
-def _pack_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows travel as arrays, so that copying and sorting them costs per tile and not per cell."""
-    return rows.groupBy(keys).agg(F.collect_list(F.struct("lat", "lon", "u", "v")).alias("cells"))
-
-
-def _border_pieces(zones: DataFrame) -> DataFrame:
-    """The border of each zone, cut into short probes.
-
-    A reading outside a zone that is nearest to a point inside it is also nearest to the point where the line
-    between them crosses the border. Searching from the border therefore finds all that the zone itself lacks.
-    """
-    south, north, west, east = map(F.col, EDGES)
-
-    def cut(low: Column, high: Column, part: Column) -> Column:
-        return F.when(part == ZONE_SIDE_PIECES, high).otherwise(low + (high - low) * part / ZONE_SIDE_PIECES)
-
-    def stretch(low: Column, high: Column) -> list[Column]:
-        return [cut(low, high, F.col("part")), cut(low, high, F.col("part") + 1)]
-
-    lats, lons = stretch(south, north), stretch(west, east)
-    sides = [[south, south, *lons], [north, north, *lons], [*lats, west, west], [*lats, east, east]]
-    boxes = F.array([F.struct([edge.alias(name) for edge, name in zip(side, EDGES)]) for side in sides])
-    return (
-        zones.withColumn("part", F.expr(f"explode(sequence(0, {ZONE_SIDE_PIECES - 1}))"))
-        .select(*_ZONE, "part", F.posexplode(boxes).alias("side", "box"))
-        .selectExpr(*_ZONE, "box.*", f"part * {len(sides)} + side AS piece")
-        .withColumn("bound", tile_search.search_bound(None))
-    )
+def _move(groups: Groups, catalog: Catalog, rules: Rules) -> DataFrame:
+    """The steps of one pass. After its one shuffle, every object has finished or been paused."""
+    objects = groups.objects.groupBy("group").agg(F.collect_list(F.struct(*_STATE)).alias("objects"))
+    clock = F.unix_micros("obs_time") * rules.sign
+    field = groups.field.withColumns({"clock": clock, "res_rank": catalog.tier_rank()}).drop("obs_time")
+
+    # A group's one row of objects has no clock, so it sorts ahead of the group's cells.
+    together = spread(objects.unionByName(field, allowMissingColumns=True), "group", waves=TASK_WAVES)
+    in_order = together.sortWithinPartitions("group", F.asc_nulls_first("clock"), "resolution")
+    state = groups.objects.select(_STATE).schema.toNullable()
+    schema = StructType(state.fields + StructType.fromDDL(_OUTCOME).fields)
+    return in_order.mapInArrow(partial(step_partition, rules=rules), schema)

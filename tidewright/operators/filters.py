@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import operator
+from collections import defaultdict
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidewright.functions import times
@@ -13,7 +16,10 @@ from tidewright.functions.numbers import all_finite, exact
 from tidewright.schemas import OBSERVATION
 from tidewright.sizing import collect_if_small
 
-MAX_LISTED_DAYS = 20_000
+# How much of the requests goes into the predicate of a scan. These only save reading.
+MAX_LISTED_DAYS = 50_000
+MAX_LISTED_TIERS = 16
+MAX_TIME_RANGES = 8
 
 
 class Box(NamedTuple):
@@ -50,26 +56,61 @@ def within_box(observations: DataFrame, box: Box) -> DataFrame:
     return observations.where(exact("lat").between(south, north) & exact("lon").between(west, east))
 
 
-def on_requested_days(observations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Narrow the archive to the days that some request's ``window_start`` to ``window_end`` touches.
+def in_requested_windows(observations: DataFrame, requests: DataFrame) -> DataFrame:
+    """Narrow the archive towards each request's ``tier``, null for any, and its ``window_start`` to ``window_end``.
 
-    This only saves reading: if the requests span too many days to list, the archive is returned whole.
+    Tiers and days prune partitions, and time ranges prune the row groups within them. This only saves reading: other
+    rows may remain, and if the requests span too many days to list, the archive is returned whole.
     """
-    first_day, last_day = (F.unix_date(times.utc_day(end)) for end in ("window_start", "window_end"))
-    touched = requests.where("window_start <= window_end").select(F.explode(F.sequence(first_day, last_day)))
-    listed = collect_if_small(touched.distinct(), MAX_LISTED_DAYS)
+    listed = collect_if_small(_daily_spans(requests), MAX_LISTED_DAYS)
     if listed is None:
         return observations
     if not listed:
         return observations.limit(0)
 
-    # The list of days prunes partitions. The time range prunes row groups where there are no partitions.
-    days = sorted(day for (day,) in listed)
-    start, end = (F.timestamp_seconds(F.lit(day * times.DAY_SECONDS)) for day in (days[0], days[-1] + 1))
-    on_listed_day = F.expr(f"unix_date(obs_day) IN ({', '.join(map(str, days))})")
-    return with_day(observations).where(on_listed_day & F.col("obs_time").between(start, end))
-
-
-def on_days_of(observations: DataFrame, rows: DataFrame, time: str = "obs_time") -> DataFrame:
-    """Narrow the archive to the days on which ``rows`` have a ``time``."""
-    return on_requested_days(observations, rows.selectExpr(f"{time} AS window_start", f"{time} AS window_end"))
+    keeps_tiers = len({span.tier for span in listed}) <= MAX_LISTED_TIERS
+    spans_of = defaultdict(list)
+    for span in sorted(listed, key=lambda span: span.first):
+        spans_of[span.tier if keeps_tiers else None].append(span)
+
+    on_day, in_range = [], []
+    for tier, spans in spans_of.items():
+        has_tier = F.lit(True) if tier is None else F.col("resolution") == tier
+        on_day.append(has_tier & F.expr(f"unix_date(obs_day) IN ({', '.join({str(span.day) for span in spans})})"))
+        in_range.append(has_tier & _within_any(spans))
+    return with_day(observations).where(reduce(operator.or_, on_day) & reduce(operator.or_, in_range))
+
+
+def at_times_of(observations: DataFrame, rows: DataFrame) -> DataFrame:
+    """Narrow the archive towards the ``resolution`` and ``obs_time`` of ``rows``."""
+    windows = rows.selectExpr("resolution AS tier", "obs_time AS window_start", "obs_time AS window_end")
+    return in_requested_windows(observations, windows)
+
+
+def _daily_spans(requests: DataFrame) -> DataFrame:
+    """Per ``tier`` and ``day``, the ``first`` and the ``last`` microsecond that any request asks about."""
+    day_micros = 24 * times.HOUR_MICROS
+    start, end, midnight = F.unix_micros("window_start"), F.unix_micros("window_end"), F.col("day") * day_micros
+    days = F.sequence(*(F.unix_date(times.utc_day(edge)) for edge in ("window_start", "window_end")))
+    return (
+        requests.where(start <= end)
+        .withColumn("day", F.explode(days))
+        .groupBy("tier", "day")
+        .agg(
+            F.min(F.greatest(start, midnight)).alias("first"),
+            F.max(F.least(end, midnight + day_micros - 1)).alias("last"),
+        )
+    )
+
+
+def _within_any(spans: list[Row]) -> Column:
+    """Whether ``obs_time`` lies among the ascending spans, leaving out only the widest gaps between them."""
+    gaps, reached = [], spans[0].last
+    for span in spans:
+        if span.first > reached + 1:
+            gaps.append((reached, span.first))
+        reached = max(reached, span.last)
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_TIME_RANGES - 1]
+    edges = [f"timestamp_micros({edge})" for edge in sorted([spans[0].first, *sum(widest, ()), reached])]
+    ranges = [f"obs_time >= {first} AND obs_time <= {last}" for first, last in zip(edges[::2], edges[1::2])]
+    return F.expr(" OR ".join(ranges))

@@ -3,7 +3,7 @@
 1. Probes are grouped into *units* of bounded work. A snapshot that was counted and found small is one unit, a large
    one is cut into regions, and a unit with a crowd of probes is salted.
 2. Each unit is given the rows that its probes can need: a small snapshot whole, and of a large one the tiles that
-   the tile index cannot rule out, wherever those lie.
+   the tile index cannot rule out, wherever those lie. An approximate search goes by tiles at every size.
 3. Those rows are counted, and units are hashed into as many *bundles* as give each about a million.
 4. Probes and rows are cogrouped by bundle, and each task runs a binary search over its own rows.
 """
@@ -27,7 +27,7 @@ from tidewright.operators import snapshots, tile_search
 from tidewright.operators.grouping import fresh_columns
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.snapshots import SnapshotList, is_large
-from tidewright.operators.tile_index import TILE, TILE_POSITION, TileIndex, region_position, tile_position
+from tidewright.operators.tile_index import TILE, TILE_POSITION, TileIndex, Tiling, region_position, tile_position
 from tidewright.schemas import SNAPSHOT
 from tidewright.sizing import fits_broadcast, spread
 from tidewright.sources.staging import stage_and_measure
@@ -46,7 +46,7 @@ class Search(NamedTuple):
     """What to look for: the ``count`` nearest readings, strictly within ``radius`` degrees if that is set.
 
     An approximate search accepts a reading at up to ``1 + excess`` times the nearest one's distance, plus
-    ``slack_cells`` times the tier's ``lon_step``.
+    ``slack_cells`` times the tier's ``lon_step``. It is sent only the tiles that could do better than that.
     """
 
     count: int = 1
@@ -82,11 +82,13 @@ def nearest_readings(
     regions = SaltedSide.of(_with_region(probes, catalog), _REGION, PROBES_PER_SALT)
     asking = regions.with_salt().select(*probes.columns, F.xxhash64(*_REGION, "salt").alias("unit"))
 
-    supplies = []
-    if listed.has_large:
-        supplies.append(_near_tiles(asking.where(is_large()), listed, catalog, search))
-    if listed.small_rows or not supplies:
-        supplies.append(_whole_snapshots(asking.where(~is_large()), listed, regions.extra_groups))
+    if search.excess:
+        supplies = [_near_tiles(asking, listed, catalog, search, tile_search.FINE_TILING)]
+    else:
+        large = asking.where(is_large())
+        supplies = [_near_tiles(large, listed, catalog, search, tile_search.TILING)] if listed.has_large else []
+        if listed.small_rows or not supplies:
+            supplies.append(_whole_snapshots(asking.where(~is_large()), listed, regions.extra_groups))
     rows = reduce(DataFrame.unionByName, [supply.rows for supply in supplies])
 
     load = regions.row_count + sum(supply.max_rows for supply in supplies)
@@ -122,16 +124,16 @@ def _whole_snapshots(probes: DataFrame, listed: SnapshotList, extra_salts: int)
     return _Supply(rows.select(_SUPPLIED), listed.small_rows + extra_salts * snapshots.WHOLE_SNAPSHOT_ROWS)
 
 
-def _near_tiles(probes: DataFrame, listed: SnapshotList, catalog: Catalog, search: Search) -> _Supply:
-    """The rows of large snapshots that each unit needs. The probes in one tile search the index as one box."""
-    home = F.struct(*tile_position(catalog, tile_search.TILING.cells, "probe_lat", "probe_lon").values())
+def _near_tiles(probes: DataFrame, listed: SnapshotList, catalog: Catalog, search: Search, tiling: Tiling) -> _Supply:
+    """The rows of the tiles that each unit needs. The probes in one tile search the index as one box."""
+    home = F.struct(*tile_position(catalog, tiling.cells, "probe_lat", "probe_lon").values())
     box_key = ["snapshot_id", "unit", "home"]
     boxes = (
         probes.groupBy(*_UNIT, home.alias("home"))
         .agg(*geo.bounding_box("probe_lat", "probe_lon"))
         .withColumn("bound", tile_search.search_bound(search.radius))
     )
-    index = TileIndex(listed.rows_asked_by(probes), catalog, tile_search.TILING)
+    index = TileIndex(listed.rows_asked_by(probes), catalog, tiling)
     near = tile_search.tiles_near(index, spread(boxes, *box_key), box_key, search.count, search.excess)
     needed = near.select(*_UNIT, *TILE_POSITION, "tile.row_count").distinct()
     staged, size = stage_and_measure(needed, tiles=F.count("*"), rows=F.sum("row_count"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
-from tidewright.operators.filters import located, on_requested_days
+from tidewright.operators.filters import in_requested_windows, located
 from tidewright.schemas import SNAPSHOT
 from tidewright.sizing import broadcast_if_small
 from tidewright.sources.staging import stage_and_measure
@@ -22,27 +22,25 @@ WHOLE_SNAPSHOT_ROWS = 2_000_000
 
 
 class SnapshotList:
-    """The snapshots on the days that ``requests`` ask about, as a ``table`` with their id and their ``row_count``.
+    """At least the snapshots that ``requests`` ask about, as a ``table`` with their id and their ``row_count``.
 
     Listing them reads two run-length encoded columns, and tells the joins which snapshots have to be cut up.
-    ``observations`` are the stored rows of those days.
+    ``observations`` are their stored rows.
     """
 
     def __init__(self, observations: DataFrame, requests: DataFrame) -> None:
-        relevant = on_requested_days(observations, requests)
+        relevant = in_requested_windows(observations, requests)
         counted = relevant.groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
         table, size = stage_and_measure(
             counted.withColumn("snapshot_id", F.monotonically_increasing_id()),
             snapshots=F.count("*"),
             large_snapshots=F.count_if(is_large()),
-            rows=F.sum("row_count"),
             small_rows=F.sum(F.when(~is_large(), F.col("row_count"))),
         )
         self.count = size["snapshots"]
         self.observations = located(relevant)
         self.table = broadcast_if_small(table, self.count)
         self.small_rows = size["small_rows"]
-        self.mean_rows = size["rows"] / max(self.count, 1)
         self.has_large = size["large_snapshots"] > 0
 
     def rows_asked_by(self, matches: DataFrame) -> DataFrame:

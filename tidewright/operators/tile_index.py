@@ -21,7 +21,7 @@ from tidewright.operators.filters import located
 from tidewright.operators.grouping import first_by
 from tidewright.operators.salting import SaltedSide
 from tidewright.schemas import EDGES, SNAPSHOT
-from tidewright.sizing import broadcast_if_small, fits_broadcast
+from tidewright.sizing import fits_broadcast
 from tidewright.sources.staging import stage
 
 TILE_POSITION = ["tile_row", "tile_col"]
@@ -49,14 +49,14 @@ class _Level(NamedTuple):
 
 
 class TileIndex:
-    """The index of ``observations``. Building it reads them all, so narrow them to the days of interest first."""
+    """The index of ``observations``. Building it reads them all, so narrow them to the wanted snapshots first."""
 
     def __init__(self, observations: DataFrame, catalog: Catalog, tiling: Tiling) -> None:
         self._rows = located(observations).withColumns(tile_position(catalog, tiling.cells))
         tiles = stage(self._rows.groupBy(TILE).agg(*geo.bounding_box(), F.count("*").alias("row_count")))
         size = _measure(tiles)
-        self.snapshots = broadcast_if_small(tiles.select(SNAPSHOT).distinct(), size.snapshots)
-        self.has_crowded_tile = size.fullest_tile > MAX_ROWS_PER_CELL * tiling.cells**2
+        self._most_rows = MAX_ROWS_PER_CELL * tiling.cells**2
+        self.has_crowded_tile = size.fullest_tile > self._most_rows
 
         self._levels: list[_Level] = []
         parent_position = {name: F.floor(F.col(name) / tiling.fan_out) for name in TILE_POSITION}
@@ -95,9 +95,13 @@ class TileIndex:
         """For callers that resolve repeats themselves: :meth:`rows`, or :meth:`readings` if any tile is crowded."""
         return self.readings(wanted) if self.has_crowded_tile else self.rows(wanted)
 
+    def bounded_size(self, row_count: str) -> Column:
+        """The most rows that :meth:`bounded_rows` gives for a tile with that many stored ones."""
+        return F.least(row_count, F.lit(self._most_rows))
+
 
 def tile_position(
-    catalog: Catalog, cells: int, lat: str = "lat", lon: str = "lon", tier: str = "resolution"
+    catalog: Catalog, cells: Column | int, lat: str = "lat", lon: str = "lon", tier: str = "resolution"
 ) -> dict[str, Column]:
     """The ``tile_row`` and ``tile_col`` of a position, for tiles that many ``cells`` of column ``tier`` wide."""
 
@@ -129,7 +133,6 @@ def _gather(children: DataFrame, parent: list[str]) -> DataFrame:
 def _measure(tiles: DataFrame) -> Row:
     per_snapshot = tiles.groupBy(SNAPSHOT).agg(F.count("*").alias("tiles"), F.max("row_count").alias("fullest_tile"))
     overall = per_snapshot.agg(
-        F.count("*").alias("snapshots"),
         F.sum("tiles").alias("tiles"),
         F.max("tiles").alias("widest_snapshot"),
         F.max("fullest_tile").alias("fullest_tile"),

@@ -20,6 +20,9 @@ from tidewright.operators.tile_index import TileIndex, Tiling
 # widens slowly.
 TILING = Tiling(cells=32, fan_out=4)
 
+# An approximate search is meant to move few rows, so its tiles are small.
+FINE_TILING = Tiling(cells=8, fan_out=4)
+
 
 def search_bound(radius: float | None) -> Column:
     """The squared distance at which a search gives up, a hair wide so that rounding never hides a reading."""

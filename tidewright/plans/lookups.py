@@ -71,7 +71,8 @@ def nearest_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_shortfall(spark: SparkSession, data_dir: str, radius: float = points.COVERAGE_RADIUS_DEGREES) -> DataFrame:
     """Map where point requests get a far-away answer or none, and whether a coarser tier would have covered them."""
     tables = Tables(spark, data_dir)
-    return shortfall.shortfall_map(_points(tables), tables.observations, tables.catalog, radius)
+    checked = stage(validation.check_points(tables.point_requests, tables.catalog))
+    return shortfall.shortfall_map(checked, tables.observations, tables.catalog, radius)
 
 
 def sample_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,19 +152,19 @@ def reading_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the map slider's 24 hours, ending at the latest observation, with what each tier holds in each."""
     tables = Tables(spark, data_dir)
-    return maps.slider_hours(tables.observations, tables.catalog)
+    return maps.slider_hours(tables.observations, tables.catalog, tables.newest)
 
 
 def map_view_arrows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every map view with its current arrows."""
     tables = Tables(spark, data_dir)
-    return maps.view_arrows(tables.map_views, tables.observations, tables.catalog)
+    return maps.view_arrows(tables.map_views, tables.observations, tables.catalog, tables.newest)
 
 
 def map_tap_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the arrow nearest to every tap on a map view, if one is close enough."""
     tables = Tables(spark, data_dir)
-    return maps.tap_readings(tables.map_views, tables.observations, tables.catalog)
+    return maps.tap_readings(tables.map_views, tables.observations, tables.catalog, newest=tables.newest)
 
 
 def _points(tables: Tables) -> DataFrame:

@@ -41,3 +41,5 @@ DRIFT_REQUESTS = """
 MAP_VIEWS = """
     view_id bigint, south double, north double, west double, east double, slider int, resolution string,
     taps array<struct<lat: double, lon: double>>"""
+
+BUOY_FIXES = "buoy_id bigint, obs_time timestamp, lat double, lon double"

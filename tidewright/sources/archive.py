@@ -50,6 +50,11 @@ class Archive:
         rows = within_time(self.table.read(is_wanted), start, end)
         return rows if box is None else within_box(rows, box)
 
+    def last_day(self) -> DataFrame:
+        """The stored rows of the latest day that has any. No other day's files are listed or opened."""
+        last = max((day for _, day in self.table.codecs()), default=None)
+        return self.table.read(lambda partition: partition[1] == last)
+
     def days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the tiers and days that ``rows`` fall in."""
         return self.table.read_touched_by(with_day(rows))

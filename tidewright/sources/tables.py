@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewright import schemas
 from tidewright.catalog import Catalog
-from tidewright.operators.repeats import resolve_repeats
+from tidewright.operators.repeats import distinct_readings, resolve_repeats
 from tidewright.session import configure
 from tidewright.sources.archive import Archive
 from tidewright.sources.folders import Folder
@@ -46,17 +46,25 @@ class Tables:
 
     @cached_property
     def catalog(self) -> Catalog:
-        return read_catalog(self.spark, f"{self.folder}/feed_catalog.parquet")
+        return read_catalog(self.spark, self._path("feed_catalog"))
 
     @cached_property
     def observations(self) -> DataFrame:
-        archive = Archive(self.spark, f"{self.folder}/{ARCHIVE_FOLDER}")
-        return archive.scan() if archive.table.exists() else self._read("observations", schemas.OBSERVATIONS)
+        if self._archive.table.exists():
+            return self._archive.scan()
+        return self._read("observations", schemas.OBSERVATIONS)
+
+    @cached_property
+    def newest(self) -> DataFrame:
+        """A part of the observations that holds the latest one: of a stored archive, just the last day."""
+        return self._archive.last_day() if self._archive.table.exists() else self.observations
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The observations with one row per reading."""
-        return resolve_repeats(self.observations, self.catalog)
+        """The observations with one row per reading. The catalog is not needed for that, but saves a shuffle."""
+        if Folder(self.spark, self._path("feed_catalog")).exists():
+            return resolve_repeats(self.observations, self.catalog)
+        return distinct_readings(self.observations)
 
     @cached_property
     def ingest_log(self) -> DataFrame:
@@ -90,5 +98,16 @@ class Tables:
     def map_views(self) -> DataFrame:
         return self._read("map_views", schemas.MAP_VIEWS)
 
+    @cached_property
+    def buoy_fixes(self) -> DataFrame:
+        return self._read("buoy_fixes", schemas.BUOY_FIXES)
+
+    @cached_property
+    def _archive(self) -> Archive:
+        return Archive(self.spark, f"{self.folder}/{ARCHIVE_FOLDER}")
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)
+        return read_table(self.spark, self._path(name), schema)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
