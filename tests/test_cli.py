@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 from dataclasses import asdict
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pytest
 from tests.builders import CATALOG, HEADER, at, csv_line, iso, numbered, reading, rows_of, write_folder
 from tidewright.cli import main
 from tidewright.plans import all_jobs
+from tidewright.sources import folders, grid_csv, staging
 from tidewright.sources.archive import Archive
 
 
@@ -58,6 +60,42 @@ def test_collect_one_dataset_then_report_and_answer(spark, run, tmp_path, capsys
     assert rows_of(spark.read.parquet(f"{tmp_path}/output/answers"), "status", "obs_time") == [("ok", at(1))]
 
 
+def test_a_second_collect_opens_no_old_file_and_stages_no_line_from_before_the_mark(spark, run, tmp_path, monkeypatch):
+    stores = ("catalog", "landing", "archive", "log")
+    run(f"collect --run-time {iso(2)} --backfill-days 1", *stores)
+    old_file = tmp_path / "landing/inshore/old.csv"
+    land(old_file, reading("2km", -100, 0, 0))
+    os.utime(old_file, (at(-99).timestamp(),) * 2)
+    land(tmp_path / "landing/inshore/second.csv", reading("2km", 1, 1, 1), reading("2km", 2, 0, 0))
+    staged = []
+    monkeypatch.setattr(grid_csv, "stage", lambda rows: staged.append(staging.stage(rows)) or staged[-1])
+
+    run(f"collect --run-time {iso(3)} --dataset inshore", *stores)
+
+    assert rows_of(staged[0].dropna(subset="line_text"), "line_text") == [(csv_line(reading("2km", 2, 0, 0)),)]
+    assert staged[0].select("file_id").distinct().count() == 2
+    stored = rows_of(Archive(spark, f"{tmp_path}/archive").scan("2km"), "obs_time")
+    assert stored == [(at(0),), (at(1),), (at(2),)]
+
+
+def test_a_first_load_that_stopped_before_publishing_shows_no_rows(spark, run, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    data = write_folder(
+        tmp_path / "data", observations=[reading("2km", 0, 0, 0)], point_requests=numbered([(37.0, -123.0, iso(), None)])
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders.Folder, "publish_text", stop)
+        run(f"import --observations {data}/observations.parquet", "catalog", "archive")
+    assert list((tmp_path / "archive").rglob("*.parquet"))
+
+    run("status", "catalog", "archive")
+    assert {tier["total_rows"] for tier in json.loads(capsys.readouterr().out).values()} == {0}
+    run(f"point --requests {data}/point_requests.parquet", "catalog", "archive", "output")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/answers"), "status") == [("no_data",)]
+
+
 def test_follow_loads_each_landed_file_once(spark, run, tmp_path):
     stores = ("catalog", "landing", "archive", "log", "checkpoint")
     run("follow", *stores)

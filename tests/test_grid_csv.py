@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.builders import CATALOG, HEADER, at, iso, landed_file, rows_of, table
 from tidewright.ingest import audits
 from tidewright.schemas import OBSERVATION
+from tidewright.functions import times
 from tidewright.sources import grid_csv
 
 VERDICTS = {
@@ -59,10 +62,12 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
     try:
         lines = rows_of(grid_csv.read_grid_files(spark, str(tmp_path)), "line_no", "dataset", "line_text")
+        some = grid_csv.read_grid_files(spark, str(tmp_path), lines=F.col("line_text").endswith("7,0\r"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
     assert lines == [(number, "bay + inlet", text) for number, text in enumerate([*texts, None], 1)]
+    assert rows_of(some, "line_no", "dataset", "line_text") == lines[10:303:10]
 
 
 def test_files_that_landed_before_a_given_time_are_left_out(spark, tmp_path):
@@ -71,4 +76,5 @@ def test_files_that_landed_before_a_given_time_are_left_out(spark, tmp_path):
         file = tmp_path / "bay" / f"{hour}.csv"
         file.write_text(HEADER[0])
         os.utime(file, (at(hour).timestamp(), at(hour).timestamp()))
-    assert rows_of(grid_csv.read_grid_files(spark, str(tmp_path), landed_after=at(1)), "landed_at") == [(at(2),)]
+    recent = grid_csv.read_grid_files(spark, str(tmp_path), files=F.col("landed_at") > times.instant(at(1)))
+    assert rows_of(recent, "landed_at") == [(at(2),)]

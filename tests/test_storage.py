@@ -8,12 +8,14 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import CATALOG, at, observations_of, reading, rows_of, table
+from tests.builders import CATALOG, at, iso, numbered, observations_of, reading, rows_of, table, write_folder
 from tests.comparison import assert_same_rows, run_sql
-from tidewright.operators.filters import on_days_of
+from tidewright.lookups import areas, validation
+from tidewright.operators.filters import at_times_of
 from tidewright.plans.archive import archive_compact
-from tidewright.schemas import OBSERVATION
-from tidewright.sources import folders
+from tidewright.plans.lookups import recent_hours
+from tidewright.schemas import OBSERVATION, OBSERVATIONS
+from tidewright.sources import folders, stored
 from tidewright.sources.archive import Archive
 from tidewright.sources.staging import stage, staging_scope
 from tidewright.sources.stored import Batch, ConcurrentWriteError, StoredTable
@@ -33,14 +35,21 @@ def files_of(frame) -> set[Path]:
     return {Path(unquote(urlparse(name).path)) for name in frame.inputFiles()}
 
 
+def spoil(files: set[Path]) -> None:
+    """Overwrite files with zeros, so that any job that opens one of them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def test_a_stored_reading_wins_and_then_the_lowest_offered(archive):
-    stored, lowest = reading("2km", 0, 0, 0, 0.75, 0.5), reading("2km", 0, 0, 1, 0.25, 0.5)
+    first, lowest = reading("2km", 0, 0, 0, 0.75, 0.5), reading("2km", 0, 0, 1, 0.25, 0.5)
     offered = [reading("2km", 0, 0, 0, 0, 0), reading("2km", 0, 0, 1, 0.5, 0), reading("2km", 0, 0, 1, 0.25, 1), lowest]
-    archive.append(table("observations", [stored]))
+    archive.append(table("observations", [first]))
 
     assert rows_of(archive.append_missing(table("observations", offered))) == [lowest]
     assert archive.append_missing(table("observations", offered)).isEmpty()
-    assert stored_rows(archive) == [stored, lowest]
+    assert stored_rows(archive) == [first, lowest]
 
 
 def test_an_empty_append_writes_nothing(archive):
@@ -57,7 +66,7 @@ def test_scans_and_lookups_open_only_the_days_they_need(archive, capsys):
     opened = {file.parts[-3:-1] for file in files_of(scanned)}
     assert opened == {("resolution=2km", f"obs_day=2025-03-{day}") for day in (11, 12)}
 
-    on_days_of(archive.scan(), scanned).explain("formatted")
+    at_times_of(archive.scan(), scanned).explain("formatted")
     plan = capsys.readouterr().out.splitlines()
     (partition_filters,) = [line for line in plan if line.startswith("PartitionFilters")]
     assert "obs_day" in partition_filters
@@ -128,16 +137,61 @@ def test_a_stop_before_publishing_loses_and_doubles_nothing(archive, monkeypatch
     assert stored_rows(archive) == rows
 
 
-def test_writers_conflict_only_on_the_same_tier_and_day(spark, archive):
-    second, third = Archive(spark, archive.table.path), Archive(spark, archive.table.path)
+def test_a_second_writer_changes_nothing_and_can_run_again(spark, archive):
+    second = Archive(spark, archive.table.path)
     rows = [reading("2km", 0, 0, 0, 1, 1), reading("6km", 0, 0, 0, 1, 1)]
     archive.append_missing(table("observations", rows[:1]))
-    second.append_missing(table("observations", rows[1:]))
     with pytest.raises(ConcurrentWriteError):
-        third.append_missing(table("observations", rows))
+        second.append_missing(table("observations", rows))
+    assert stored_rows(archive) == rows[:1]
+
+    Archive(spark, archive.table.path).append_missing(table("observations", rows))
     assert stored_rows(archive) == rows
 
 
+def test_a_plain_read_of_an_archive_fails_instead_of_returning_superseded_rows(spark, archive):
+    archive.append(observations_of(reading("2km", 0, 0, 0)))
+    for reader in (spark.read, spark.read.schema(OBSERVATIONS)):
+        with pytest.raises(Exception, match="read_with"):
+            reader.parquet(archive.table.path).collect()
+
+
+def test_many_appends_leave_few_live_folders_and_list_no_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_WRITES", 3)
+    monkeypatch.delattr(folders.Folder, "glob")
+    numbers = StoredTable(spark, str(tmp_path), "id bigint")
+    numbers.append(spark.range(-50_000, 0))
+    start, large_write = numbers.version, files_of(numbers.read())
+    for number in range(9):
+        numbers = StoredTable(spark, str(tmp_path), "id bigint")
+        numbers.append(spark.range(number, number + 1), batch=Batch("stream", number))
+        assert len(numbers.version.folders()) <= 3
+
+    assert rows_of(numbers.read_added_since(start)) == [(number,) for number in range(9)]
+    assert large_write < files_of(numbers.read())
+
+
+def test_one_box_reads_and_indexes_only_its_own_snapshots(archive):
+    hours = (-24, -1, 0, 0.5, 1, 24)
+    archive.append(observations_of(*[reading(tier, hour, 0, 0) for tier in ("500m", "2km", "6km") for hour in hours]))
+    observations = archive.scan()
+    spoil(files_of(observations) - files_of(archive.scan("2km", at(0), at(0))))
+
+    requests = validation.check_areas(table("area_requests", numbered([(36.0, 38.0, -124.0, -122.0, iso(), "2km")])))
+    index, _ = areas.match_boxes(areas.requested_boxes(requests), "request_id", observations, CATALOG)
+
+    every_snapshot = observations_of(*[reading("2km", hour, 0, 0) for hour in hours]).select("resolution", "obs_time")
+    assert rows_of(index.search(every_snapshot, lambda tiles: tiles), "obs_time") == [(at(0),), (at(0.5),)]
+    assert areas.answer_areas(requests, observations, CATALOG).count() == 2
+
+
+def test_the_slider_opens_only_the_last_days(spark, archive, tmp_path):
+    archive.append(observations_of(*[reading("2km", hour, 0, 0) for hour in (-240, -48, -20, 0)]))
+    spoil(files_of(archive.scan(end=at(-48))))
+    hours = recent_hours(spark, write_folder(tmp_path)).where("total_rows > 0")
+    assert rows_of(hours, "slider", "hour_start") == [(3, at(-20)), (23, at(0))]
+
+
 def test_a_stream_batch_is_applied_once(spark, tmp_path):
     for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1)):
         StoredTable(spark, str(tmp_path), "id bigint").append(spark.range(1), batch=batch)

@@ -113,7 +113,7 @@ def _add_loading(commands: _Commands) -> None:
         parser.add_argument("--dataset", help="only this dataset")
         parser.add_argument("--backfill-days", type=int, default=BACKFILL_DAYS, help="where a new dataset starts")
         _add_run_time(parser)
-    collect.add_argument("--landed-after", type=datetime.fromisoformat, help="do not open files that landed earlier")
+    collect.add_argument("--all-files", action="store_true", help="also open files that landed before the due hours")
     collect.add_argument("--dry-run", action="store_true", help="report what would be loaded and change nothing")
     collect.add_argument("--skip-staleness-check", action="store_true", help="write no alert, as during a backfill")
     collect.add_argument("--output", help="folder for the report and any alert")
@@ -165,7 +165,8 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each dataset's outstanding hours from the landed files."""
     backlog = _backlog(spark, options)
-    lines = read_grid_files(spark, options.landing, options.landed_after)
+    files = options.all_files or backlog.may_bring_due_lines()
+    lines = read_grid_files(spark, options.landing, files, backlog.may_be_due())
     if options.dry_run:
         report = dry_run(lines, backlog)
     else:
@@ -247,7 +248,7 @@ def _backlog(spark: SparkSession, options: argparse.Namespace) -> Backlog:
 def _observations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """The rows at ``--archive``, which for reading may also be a plain Parquet table."""
     archive = Archive(spark, options.archive)
-    return archive.scan() if archive.table.exists() else read_table(spark, options.archive, schemas.OBSERVATIONS)
+    return archive.scan() if archive.table.is_begun() else read_table(spark, options.archive, schemas.OBSERVATIONS)
 
 
 def _optional_parameters(job: Callable) -> list[inspect.Parameter]:

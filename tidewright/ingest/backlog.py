@@ -19,6 +19,9 @@ from tidewright.sources.ingest_log import with_marks
 
 BACKFILL_DAYS = 90
 
+# A file cannot hold readings that were taken after it landed, unless the clocks differ. This much is allowed for.
+CLOCK_SLACK_HOURS = 24
+
 # The source's variables, and its syntax for a time, latitude and longitude range at stride 1.
 SOURCE_VARIABLES = ("water_u", "water_v")
 SUBSET_RANGES = "[(%s):1:(%s)][(%s):1:(%s)][(%s):1:(%s)]"
@@ -34,7 +37,23 @@ class Backlog:
         start = F.coalesce(times.add_hours("mark", 1), times.instant(now - timedelta(days=backfill_days)))
         self.catalog = catalog
         self._now = times.instant(now)
-        self._feeds = with_marks(catalog.frame(log.sparkSession), log, catalog).withColumn("start_time", start)
+
+        # One row per feed, read once, so that the starts can go into the predicates of scans.
+        spark = log.sparkSession
+        feeds = with_marks(catalog.frame(spark), log, catalog).withColumn("start_time", start)
+        listed = feeds.withColumn("start_text", F.date_format("start_time", times.ISO_ZULU)).toArrow()
+        self._feeds = spark.createDataFrame(listed)
+        self._start_texts = dict(zip(listed["dataset"].to_pylist(), listed["start_text"].to_pylist()))
+
+    def may_be_due(self) -> Column:
+        """A cheap condition that every due line meets. A good line begins with its time, which sorts as text does."""
+        text = F.col("line_text")
+        too_late = F.date_format(times.add_minutes(self._now, 1), times.ISO_ZULU)
+        return (text >= min(self._start_texts.values())) & (text < too_late) & (text >= self._start_text())
+
+    def may_bring_due_lines(self) -> Column:
+        """Whether a file of that ``dataset`` has a ``landed_at`` late enough for it to hold a due reading."""
+        return F.date_format(times.add_hours("landed_at", CLOCK_SLACK_HOURS), times.ISO_ZULU) >= self._start_text()
 
     def resume_points(self) -> DataFrame:
         """Per dataset: its ``run_mode``, its ``start_time`` and the number of ``chunks`` to load."""
@@ -68,6 +87,11 @@ class Backlog:
             .select(*rows.columns, "chunk_start")
         )
 
+    def _start_text(self) -> Column:
+        """The start of column ``dataset`` as grid files write it; null for a dataset that is not to be loaded."""
+        datasets, starts = zip(*self._start_texts.items())
+        return F.try_element_at(F.map_from_arrays(F.lit(list(datasets)), F.lit(list(starts))), "dataset")
+
     def _chunk_count(self) -> Column:
         return F.greatest(F.ceil(times.hours_between("start_time", self._now) / F.col("chunk_hours")), F.lit(0))
 

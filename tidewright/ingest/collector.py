@@ -90,7 +90,8 @@ def dry_run(lines: DataFrame, backlog: Backlog) -> DataFrame:
 
 
 def _due_lines(backlog: Backlog, lines: DataFrame) -> DataFrame:
-    return backlog.in_chunks(good_lines(lines, backlog.catalog).select("dataset", *OBSERVATION))
+    good = good_lines(lines.where(backlog.may_be_due()), backlog.catalog)
+    return backlog.in_chunks(good.select("dataset", *OBSERVATION))
 
 
 def _report(backlog: Backlog, chunks: DataFrame) -> DataFrame:

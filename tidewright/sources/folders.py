@@ -22,9 +22,9 @@ class Folder:
         self._own_path = self._hadoop_path(self.path)
         self._files = self._own_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether there is anything at this path."""
-        return self._files.exists(self._own_path)
+    def exists(self, name: str | None = None) -> bool:
+        """Whether there is anything at this path, or at ``name`` within it."""
+        return self._files.exists(self._own_path if name is None else self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths, relative to this folder, that match ``pattern``."""
@@ -32,10 +32,9 @@ class Folder:
         paths = [status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or []]
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching ``pattern``, if there is any."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def size_of(self, name: str) -> int:
+        """The bytes of all files under ``name``."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -48,6 +47,7 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        self._files.mkdirs(target.getParent())
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -82,12 +82,14 @@ class OwnFolder(Folder):
 def shared_root(spark: SparkSession) -> str:
     """The library's place in the folder that all executors can reach, which ``spark.checkpoint.dir`` names.
 
-    Only in local mode, and only if nothing is set, a temporary folder stands in.
+    Only in local mode, and only if nothing is set, a new temporary folder stands in until the application ends.
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp())
+        stand_in = OwnFolder(spark, tempfile.gettempdir(), "tidewright-")
+        stand_in.remove_on_exit()
+        spark.sparkContext.setCheckpointDir(stand_in.path)
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/tidewright"

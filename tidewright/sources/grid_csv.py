@@ -6,8 +6,6 @@ value. Further fields are ignored. No line can fail a job.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,24 +32,26 @@ _LINE_WITH_NUMBERS = rf"\A[^,]*+,{_NUMBER},{_NUMBER},{_NUMBER_OR_NAN},{_NUMBER_O
 _LINE_WITH_VALUE = rf"\A{times.GRID_TIME},{_NUMBER},{_NUMBER},{_NUMBER},{_NUMBER}(?:,|\z)"
 
 
-def read_grid_files(spark: SparkSession, landing: str | list[str], landed_after: datetime | None = None) -> DataFrame:
+def read_grid_files(
+    spark: SparkSession, landing: str | list[str], files: Column | bool = True, lines: Column | None = None
+) -> DataFrame:
     """The lines of ``<landing>/<dataset>/*.csv``, or of a list of such files, in the form of the ``grid_lines`` table.
 
-    A file's modification time is its landing time, and its id is a hash of that time and its path. With
-    ``landed_after``, older files are not opened.
+    A file's modification time is its landing time, and its id is a hash of that time and its path. A file is opened
+    only if its ``dataset`` and ``landed_at`` meet the condition ``files``. Lines that fail the condition ``lines``
+    are counted as they are read, to keep the numbers of the others right, and go no further.
     """
-    reader = spark.read.schema("value string").options(lineSep="\n", **LANDED_FILES)
-    if landed_after is not None:
-        reader = reader.options(modifiedAfter=f"{times.as_utc(landed_after):%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
-    lines = reader.text(landing).selectExpr(
+    read = spark.read.schema("value string").options(lineSep="\n", **LANDED_FILES).text(landing)
+    described = read.selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
         "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS dataset",
         "_metadata.file_modification_time AS landed_at",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
         "try_validate_utf8(value) AS line_text",
     )
-    return _with_line_numbers(stage(lines)).select(*ORIGIN, "line_text")
+    placed = described.where(F.lit(files)).withColumn("position", F.monotonically_increasing_id())
+    rows = placed.withColumns({"size": F.lit(1), "wanted": F.lit(True)}) if lines is None else _fold_others(placed, lines)
+    return _with_line_numbers(stage(rows)).where("wanted").select(*ORIGIN, "line_text")
 
 
 def good_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
@@ -85,10 +85,17 @@ def judge_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return judged.select(*ORIGIN, "line_text", "verdict", *values_if_good)
 
 
+def _fold_others(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` lines, and one row for all others of a split, with their first ``position`` and their ``size``."""
+    own = {"wanted": wanted, "key": F.when(wanted, F.col("position")), "line_text": F.when(wanted, F.col("line_text"))}
+    folded = lines.withColumns(own).groupBy("file_id", "dataset", "landed_at", "split_start", *own)
+    return folded.agg(F.min("position").alias("position"), F.count("*").alias("size")).drop("key")
+
+
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Large files are read in parallel splits. A line's number is its place in its split plus the lines before that."""
-    splits = lines.groupBy("file_id", "split_start").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    lines_before = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("size")
+    splits = lines.groupBy("file_id", "split_start").agg(F.min("position").alias("first"), F.sum("size").alias("n"))
+    lines_before = F.sum("n").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("n")
     offsets = splits.select("file_id", "split_start", (lines_before - F.col("first") + 1).alias("offset"))
     return lines.join(offsets, ["file_id", "split_start"]).withColumn("line_no", F.expr("int(position + offset)"))
 

@@ -14,7 +14,7 @@ ENTRY_KEY = ["dataset", "last_time"]
 
 
 class IngestLog:
-    """The log at ``path``, stored by dataset so that collectors of different datasets can run side by side."""
+    """The log at ``path``, stored by dataset so that a run rewrites only the datasets that it loaded."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, schemas.INGEST_LOG, ["dataset"])

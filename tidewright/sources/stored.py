@@ -6,11 +6,13 @@ visible. Here Spark writes each change to a folder of its own, which counts only
     <table>/write=<id>.<codec>/resolution=2km/obs_day=2025-03-18/part-*.parquet
     <table>/_versions/0000000007.json
 
-No data is ever changed in place or deleted, so a job may read the very partitions that it is replacing.
+No data is ever changed in place or deleted, so a job may read the very partitions that it is replacing. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
@@ -29,8 +31,14 @@ logger = logging.getLogger(__name__)
 
 MAX_ROWS_PER_FILE = 20_000_000
 MAX_NAMED_PARTITIONS = 100_000
+MAX_LIVE_WRITES = 16
 DEFAULT_CODEC = "snappy"
 
+# A plain read of the folder would return superseded and unpublished rows too. This file makes it fail instead,
+# because its folder's name conflicts with the partition columns.
+_WARNING_FILE = "read_with=tidewright/README.txt"
+_WARNING = "Not every Parquet file here is live. The newest file in _versions lists the folders that are.\n"
+
 # The folder name that Spark gives to an empty partition value. Partition values here are never null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,7 +54,7 @@ class Batch(NamedTuple):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed a partition that this one has written. Nothing was published; run the job again."""
+    """Another job changed the table after this one opened it. Nothing was published; run the job again."""
 
 
 @dataclass
@@ -71,13 +79,18 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self._folder = Folder(spark, self.path)
         self._versions = Folder(spark, f"{self.path}/_versions")
         self.version = self._latest_version()
 
     def exists(self) -> bool:
-        """Whether anything has ever been written to the table."""
+        """Whether any write to the table has been published."""
         return self.version.number > 0
 
+    def is_begun(self) -> bool:
+        """Whether the path holds such a table at all, even if only the files of a first write that stopped."""
+        return self.exists() or bool(self._folder.glob("write=*"))
+
     def read(self, keep: Callable[[Partition], bool] | None = None) -> DataFrame:
         """The table or, with ``keep``, the partitions whose values (as text) it accepts. No other is listed."""
         return self._scan(self.version.folders(keep))
@@ -95,18 +108,27 @@ class StoredTable:
         return self.read(lambda partition: partition in partitions)
 
     def read_added_since(self, earlier: Version) -> DataFrame:
-        """The rows of the live writes that ``earlier`` did not have."""
-        return self._scan(self.version.folders() - earlier.folders())
+        """The rows that ``earlier`` did not have."""
+        now, before = self.version.folders(), earlier.folders()
+        added = self._scan(now - before)
+        return added if before <= now else added.exceptAll(self._scan(before - now))
 
     def append(self, rows: DataFrame, order: Order = (), batch: Batch | None = None) -> DataFrame:
-        """Add ``rows``, sorted by ``order`` within each file, and return them as read back."""
-        return self._write(rows, order, batch, DEFAULT_CODEC, replace=False)
+        """Add ``rows``, sorted by ``order`` within each file, and return them as read back.
+
+        A partition that has gathered too many writes has its latest small ones merged.
+        """
+        appended = self._write(rows, order, batch, DEFAULT_CODEC, supersedes=lambda _: False)
+        crowded = [folder for folder, writes in self.version.writes.items() if len(writes) > MAX_LIVE_WRITES]
+        if small := {path for folder in crowded for path in self._latest_small_writes(folder)}:
+            self._write(self._scan(small), order, None, DEFAULT_CODEC, supersedes=lambda path: path in small)
+        return appended
 
     def replace(
         self, rows: DataFrame, order: Order = (), batch: Batch | None = None, codec: str = DEFAULT_CODEC
     ) -> DataFrame:
         """Make ``rows`` the whole content of the partitions that they fall in, and return them as read back."""
-        return self._write(rows, order, batch, codec, replace=True)
+        return self._write(rows, order, batch, codec, supersedes=lambda _: True)
 
     def codecs(self) -> dict[Partition, list[str]]:
         """The compression codec of each live write, per partition."""
@@ -117,10 +139,21 @@ class StoredTable:
 
     def unreferenced_folders(self) -> list[str]:
         """Folders that this version does not use: superseded, left by a stopped job, or still being written."""
-        present = Folder(self.spark, self.path).glob(_folder_pattern(["write", *self.partition_by]))
+        present = self._folder.glob(_folder_pattern(["write", *self.partition_by]))
         return [f"{self.path}/{folder}" for folder in sorted(set(present) - self.version.folders())]
 
-    def _write(self, rows: DataFrame, order: Order, batch: Batch | None, codec: str, *, replace: bool) -> DataFrame:
+    def _latest_small_writes(self, folder: str) -> list[str]:
+        """The last two writes, and each before them that is no larger than all after it, so a row is seldom rewritten."""
+        paths = [f"{write}/{folder}" for write in self.version.writes[folder]]
+        sizes = list(map(self._folder.size_of, paths))
+        first = len(paths) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return paths[first:]
+
+    def _write(
+        self, rows: DataFrame, order: Order, batch: Batch | None, codec: str, supersedes: Callable[[str], bool]
+    ) -> DataFrame:
         if batch is not None and self.version.batches.get(batch.stream, -1) >= batch.number:
             return self._scan([])
 
@@ -134,34 +167,39 @@ class StoredTable:
 
         folders = write.glob(_folder_pattern(self.partition_by)) if self.partition_by else [""]
         if folders:
-            self._publish(write.name, folders, batch, replace=replace)
+            self._publish(write.name, folders, batch, supersedes)
         else:
             write.remove()
         return self._scan(f"{write.name}/{folder}" for folder in folders)
 
-    def _publish(self, write: str, folders: list[str], batch: Batch | None, *, replace: bool) -> None:
-        """List a finished write in a new version. Jobs that write different partitions do not block each other."""
-        while True:
-            latest = self._latest_version()
-            for folder in folders:
-                if latest.writes.get(folder) != self.version.writes.get(folder):
-                    raise ConcurrentWriteError(f"{self.path}: {folder}")
-                kept = [] if replace else latest.writes.get(folder, [])
-                latest.writes[folder] = [*kept, write]
-            if batch is not None:
-                latest.batches[batch.stream] = batch.number
-            latest.number += 1
-            try:
-                self._versions.publish_text(f"{latest.number:010d}.json", json.dumps(asdict(latest)))
-            except FileExistsError:
-                continue
-            self.version = latest
-            logger.info("%s: version %d changed %d partitions", self.path, latest.number, len(folders))
-            return
+    def _publish(self, write: str, folders: list[str], batch: Batch | None, supersedes: Callable[[str], bool]) -> None:
+        """List a finished write in the next version."""
+        version = Version(self.version.number + 1, dict(self.version.writes), dict(self.version.batches))
+        for folder in folders:
+            kept = [old for old in version.writes.get(folder, []) if not supersedes(f"{old}/{folder}")]
+            version.writes[folder] = [*kept, write]
+        if batch is not None:
+            version.batches[batch.stream] = batch.number
+        try:
+            if not self._folder.exists(_WARNING_FILE):
+                self._folder.publish_text(_WARNING_FILE, _WARNING)
+            self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(self.path) from error
+        self.version = version
+        logger.info("%s: version %d changed %d partitions", self.path, version.number, len(folders))
 
     def _latest_version(self) -> Version:
-        name = self._versions.last_name("[0-9]*.json")
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+        """Versions are numbered without gaps, so the last is found by doubling and halving, without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.exists(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else Version()
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
@@ -174,6 +212,10 @@ class StoredTable:
         return rows.select(self.schema.names)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _folder_pattern(columns: Sequence[str]) -> str:
     return "/".join(f"{name}=*" for name in columns)
 
