@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import CATALOG, at, cell, iso, landed_file, reading, rows_of, table
 from tidewright import schemas
 from tidewright.sources.archive import Archive
+from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
 from tidewright.sources.stored import Batch, StoredTable
 from tidewright.streaming import monitors
 from tidewright.streaming.ingest import ingest_continuously
 from tidewright.streaming.live_tables import CoverageBoard, LatestCurrents
-from tidewright.streaming.requests import PointAnswers, WaitingAreas
+from tidewright.streaming.requests import PointAnswers, Salts, WaitingAreas
 from tidewright.streaming.running import Progress, read_stream
 
 
@@ -114,6 +115,18 @@ def test_an_older_reading_never_overwrites_a_newer_one(spark, output, lines, pro
     assert rows_of(latest.read()) == [("500m", *cell("500m", 0, 0), at(5), 2, 2, 2)]
 
 
+def test_a_batch_rewrites_only_the_tiles_whose_present_conditions_it_changes(spark, output):
+    latest = LatestCurrents(spark, output.path("latest"))
+
+    def live_folders_after(*rows: tuple) -> set[str]:
+        latest.absorb(good_lines(table("grid_lines", landed_file(1, "offshore", 9, rows)), CATALOG))
+        return latest.table.version.folders()
+
+    before = live_folders_after(*[reading("6km", 5, row, 0) for row in (0, 64, 128)])
+    after = live_folders_after(reading("6km", 6, 0, 0), reading("6km", 4, 64, 0))
+    assert (len(before), len(after), len(after - before)) == (3, 3, 1)
+
+
 def test_files_that_land_together_do_not_see_each_other_across_batches(spark, output, lines, progress):
     def file(file_id: int, landed: int, *hours: float) -> list[tuple]:
         return landed_file(file_id, "bay", landed, [reading("500m", hour, 0, 0) for hour in hours])
@@ -156,3 +169,17 @@ def test_a_waiting_request_matches_for_twelve_hours_and_is_then_let_go(spark, ou
 
     assert rows_of(waits.read()) == [(request_id, 3, at(2), 120.0) for request_id in range(20)]
     assert afterwards < 20 < while_waiting
+
+
+def test_a_whole_coast_box_and_a_large_file_make_little_state(spark, output, lines, progress):
+    requests, waits = Inbox(output, "area_requests"), WaitingAreas(spark, output.path("waits"), Salts(3, 5))
+    south_west, north_east = cell("500m", 30, 30), cell("500m", 33, 34)
+    boxes = [(30.0, 50.0, -130.0, -115.0), (south_west[0], north_east[0], south_west[1], north_east[1])]
+    requests.deliver([(request_id, *box, iso(), "500m", at(0)) for request_id, box in enumerate(boxes)])
+    lines.deliver(landed_file(1, "bay", 1, [reading("500m", 0, row, col) for row in range(50) for col in range(50)]))
+
+    query = waits.follow(requests.stream, lines.stream, CATALOG, progress)
+    query.awaitTermination()
+
+    assert rows_of(waits.read(), "request_id", "matched_lines") == [(0, 2500), (1, 20)]
+    assert max(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress) < 150

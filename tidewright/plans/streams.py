@@ -18,7 +18,7 @@ from tidewright.streaming import monitors
 from tidewright.streaming.ingest import ingest_continuously
 from tidewright.streaming.live_tables import CoverageBoard, LatestCurrents
 from tidewright.streaming.replay import Replay, run_replays
-from tidewright.streaming.requests import PointAnswers, WaitingAreas
+from tidewright.streaming.requests import PointAnswers, Salts, WaitingAreas
 from tidewright.streaming.running import Progress
 
 
@@ -82,10 +82,16 @@ def stream_point_answers(spark: SparkSession, data_dir: str, output: str | None
     return answers.read()
 
 
-def stream_waiting_areas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_waiting_areas(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    request_salts: int = Salts().requests,
+    line_salts: int = Salts().lines,
+) -> DataFrame:
     """Match area requests that came before their data with the files that land afterwards, and report the wait."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
-    waits = WaitingAreas(spark, out.path("waits"))
+    waits = WaitingAreas(spark, out.path("waits"), Salts(request_salts, line_salts))
     files = _landing(tables, out)
     requests = Replay(tables.area_requests, out.path("requests"), ordered_by="received_at")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewright.catalog import Catalog
-from tidewright.functions import currents, times
+from tidewright.functions import currents, geo, times
 from tidewright.ingest.late_data import DELIVERY_ORDER
 from tidewright.operators.filters import with_day
 from tidewright.operators.grouping import last_by
@@ -17,16 +17,23 @@ from tidewright.sources.staging import stage
 from tidewright.sources.stored import Batch, StoredTable
 from tidewright.streaming.running import Progress, for_each_batch
 
+LATEST_TILES_PER_DEGREE = 0.5
+
+_NEWNESS = ["obs_time", *DELIVERY_ORDER, "u", "v"]
+
 
 class LatestCurrents:
-    """The present conditions: a stored table with the newest delivered reading of every cell."""
+    """The present conditions: a stored table with the newest delivered reading of every cell.
+
+    It is stored by tier and map tile, and a batch rewrites only the tiles in which it changes something.
+    """
 
     SCHEMA = """
         resolution string, lat float, lon float, obs_time timestamp, u float, v float, file_id bigint,
-        landed_at timestamp, line_no int"""
+        landed_at timestamp, line_no int, tile_row int, tile_col int"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, ["resolution"])
+        self.table = StoredTable(spark, path, self.SCHEMA, ["resolution", "tile_row", "tile_col"])
 
     def follow(self, lines: DataFrame, catalog: Catalog, progress: Progress) -> StreamingQuery:
         """Keep the table current from a stream of landed lines."""
@@ -35,12 +42,15 @@ class LatestCurrents:
     def absorb(self, good: DataFrame, batch: Batch | None = None) -> None:
         """Upsert good lines. Taking the newest is indifferent to order and to repeats."""
         offered = stage(_newest_per_cell(good))
-        merged = _newest_per_cell(self.table.read_touched_by(offered).unionByName(offered))
+        held = self.table.read_touched_by(offered).select(*CELL, F.struct(*_NEWNESS).alias("held"))
+        is_news = F.isnull("held") | (F.struct(*_NEWNESS) > F.col("held"))
+        news = stage(offered.join(held, CELL, "left").where(is_news).drop("held"))
+        merged = self.table.read_touched_by(news).join(news, CELL, "left_anti").unionByName(news)
         self.table.replace(merged, ["lat", "lon"], batch)
 
     def read(self) -> DataFrame:
         """Each cell's newest reading so far, and the file that brought it."""
-        return self.table.read().drop("landed_at", "line_no")
+        return self.table.read().drop("landed_at", "line_no", "tile_row", "tile_col")
 
 
 class CoverageBoard:
@@ -94,4 +104,4 @@ class CoverageBoard:
 
 
 def _newest_per_cell(rows: DataFrame) -> DataFrame:
-    return last_by(rows, CELL, ["obs_time", *DELIVERY_ORDER, "u", "v"])
+    return last_by(rows, CELL, _NEWNESS).withColumns(geo.map_tiles(LATEST_TILES_PER_DEGREE, "int"))

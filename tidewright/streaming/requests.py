@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewright import schemas
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
+from tidewright.kernels.packing import pack_positions
 from tidewright.lookups import areas, points, validation
-from tidewright.operators.tile_index import TILE_POSITION, tile_position
+from tidewright.operators import containment
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Batch, StoredTable
@@ -23,10 +24,13 @@ MAX_WAIT_HOURS = 12
 # Both inputs are ordered. The slack only keeps rows that tie with the newest one of an earlier batch.
 WATERMARK_SLACK = "1 minute"
 
-# Smaller tiles pair fewer lines with boxes that miss them, and larger ones keep fewer copies of a wide box.
-JOIN_TILE_CELLS = 64
+# A good line's position lies within its tier's bounds as written, so as a float it lies well within this of them.
+BOUNDS_MARGIN_DEGREES = 0.001
 
-_JOIN_KEYS = ["tier", "hour", *TILE_POSITION, "request_salt", "line_salt"]
+_JOIN_KEYS = ["tier", "hour", *containment.KEYS, "request_salt", "line_salt"]
+_PACKS = """
+    tier string, obs_time timestamp, landed_at timestamp, tile_row bigint, tile_col bigint,
+    lat_list array<float>, lon_list array<float>"""
 
 
 class Salts(NamedTuple):
@@ -76,17 +80,23 @@ class WaitingAreas:
         self.salts = salts or Salts()
 
     def follow(self, requests: DataFrame, lines: DataFrame, catalog: Catalog, progress: Progress) -> StreamingQuery:
-        """Join the two streams on tier, hour and tile, and store each batch's matches per request.
+        """Join the two streams on tier, hour and nested map tiles, and store each batch's matches per request.
 
-        The time bound in the join lets Spark drop a request from its state once its 12 hours are over, and a line
-        once every request that could have waited for it has arrived.
+        A box of any size covers only a few tiles of its own grid. Lines travel in packs, one per small tile, and a
+        pack that lies wholly inside a box is counted without being opened. The time bound in the join lets Spark drop
+        a request from its state once its 12 hours are over, and a pack once every request that could have waited for
+        it has arrived.
         """
+        is_enclosed = geo.inside_box() & geo.inside_box("last_lat", "last_lon")
+        inside = F.filter(F.zip_with("lat_list", "lon_list", geo.inside_box), lambda is_inside: is_inside)
         matches = (
             _keyed_requests(requests, catalog, self.salts)
-            .join(_keyed_lines(lines, catalog, self.salts), _JOIN_KEYS)
+            .join(_keyed_packs(lines, catalog, self.salts), _JOIN_KEYS)
             .where(f"landed_at > received_at AND landed_at <= received_at + INTERVAL {MAX_WAIT_HOURS} HOURS")
-            .where(geo.inside_box() & F.expr("obs_time BETWEEN window_start AND window_end"))
-            .selectExpr("request_id", "received_at", "1L AS matched_lines", "landed_at AS first_landed_at")
+            .where("obs_time BETWEEN window_start AND window_end")
+            .where("lat <= north AND last_lat >= south AND lon <= east AND last_lon >= west")
+            .withColumn("matched_lines", F.when(is_enclosed, F.size("lat_list")).otherwise(F.size(inside)))
+            .selectExpr("request_id", "received_at", "matched_lines", "landed_at AS first_landed_at")
         )
         return for_each_batch(matches, progress, self._record)
 
@@ -96,37 +106,39 @@ class WaitingAreas:
         return _per_request(self.table.read()).withColumn("wait_minutes", wait).drop("received_at")
 
     def _record(self, matches: DataFrame, batch: Batch) -> None:
-        self.table.append(_per_request(matches), batch=batch)
+        self.table.append(_per_request(matches.where("matched_lines > 0")), batch=batch)
 
 
 def _keyed_requests(requests: DataFrame, catalog: Catalog, salts: Salts) -> DataFrame:
     """Each valid request once per hour and tile that it covers within its tier's bounds, where all good lines lie."""
     checked = validation.check_areas(requests.withWatermark("received_at", WATERMARK_SLACK), catalog)
-    narrower = {"south": F.greatest, "north": F.least, "west": F.greatest, "east": F.least}
-    clipped = {edge: pick(edge, catalog.of_tier(edge, "tier")) for edge, pick in narrower.items()}
-    first = tile_position(catalog, JOIN_TILE_CELLS, "south", "west", "tier")
-    last = tile_position(catalog, JOIN_TILE_CELLS, "north", "east", "tier")
+    clipped = {
+        **{edge: F.greatest(edge, catalog.of_tier(edge, "tier") - BOUNDS_MARGIN_DEGREES) for edge in ("south", "west")},
+        **{edge: F.least(edge, catalog.of_tier(edge, "tier") + BOUNDS_MARGIN_DEGREES) for edge in ("north", "east")},
+    }
     return (
-        areas.requested_boxes(checked, "received_at")
-        .withColumns(clipped)
-        .where(geo.is_upright_box())
-        .withColumn("tile_row", F.explode(F.sequence(first["tile_row"], last["tile_row"])))
-        .withColumn("tile_col", F.explode(F.sequence(first["tile_col"], last["tile_col"])))
+        containment.box_tiles(areas.requested_boxes(checked, "received_at").withColumns(clipped))
         .withColumn("hour", F.explode(times.hours_touched("window_start", "window_end")))
         .withColumn("request_salt", F.pmod(F.hash("request_id"), salts.requests))
         .withColumn("line_salt", _every_salt(salts.lines))
     )
 
 
-def _keyed_lines(lines: DataFrame, catalog: Catalog, salts: Salts) -> DataFrame:
-    return (
-        good_lines(lines, catalog)
+def _keyed_packs(lines: DataFrame, catalog: Catalog, salts: Salts) -> DataFrame:
+    """The good lines in packs, each spanning ``lat`` and ``lon`` to ``last_lat`` and ``last_lon``, once per grid."""
+    positions = good_lines(lines, catalog).selectExpr("resolution AS tier", "obs_time", "landed_at", "lat", "lon")
+    packs = (
+        positions.withColumns(geo.map_tiles(1 / min(containment.TILE_DEGREES)))
+        .mapInArrow(pack_positions, _PACKS)
         .withWatermark("landed_at", WATERMARK_SLACK)
-        .withColumns(tile_position(catalog, JOIN_TILE_CELLS))
-        .withColumns({"tier": F.col("resolution"), "hour": times.hour_number("obs_time")})
-        .withColumn("line_salt", F.pmod(F.hash("file_id", "line_no"), salts.lines))
+        .withColumns({name: F.array_min(f"{name}_list") for name in ("lat", "lon")})
+        .withColumns({f"last_{name}": F.array_max(f"{name}_list") for name in ("lat", "lon")})
+    )
+    return (
+        containment.point_tiles(packs)
+        .withColumn("hour", times.hour_number("obs_time"))
+        .withColumn("line_salt", F.pmod(F.hash("landed_at", "lat", "lon"), salts.lines))
         .withColumn("request_salt", _every_salt(salts.requests))
-        .select(*_JOIN_KEYS, "obs_time", "lat", "lon", "landed_at")
     )
 
 
