@@ -8,10 +8,12 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 
 from tests.builders import at, cell, reading, rows_of, table, write_folder
 from tidewright.models import modes, reconstruction, regimes
 from tidewright.models.tides import CONSTITUENT_HOURS
+from tidewright.operators import clustering
 from tidewright.plans import models
 from tidewright.schemas import CELL, OBSERVATION, READING
 
@@ -160,7 +162,24 @@ def test_there_are_fewer_regimes_only_if_fewer_cells_differ():
     assert rows_of(found, "regime", "mean_u") == [(0, 0.5)] * 3 + [(1, 1.0)] * 2
 
 
-def test_modes_equal_a_direct_singular_value_decomposition():
+def test_clustering_that_cannot_fill_every_cluster_says_so(monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ATTEMPTS", 1)
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [2, 0])
+    rows = [reading("2km", 0, 0, col, col, 0) for col in range(2)]
+    with pytest.raises(RuntimeError, match="empty"):
+        regimes.assign_regimes(table("observations", rows), min_readings=1)
+
+
+def test_modes_equal_a_direct_singular_value_decomposition_with_a_basis_of_fixed_size(monkeypatch):
+    widths, absorb = [], modes._KrylovSearch.absorb
+
+    def absorb_and_measure(search, product: np.ndarray) -> None:
+        absorb(search, product)
+        widths.append(search.basis.shape[1])
+
+    monkeypatch.setattr(modes._KrylovSearch, "absorb", absorb_and_measure)
+    monkeypatch.setattr(modes, "ENTRIES_PER_JOB", 150 * 20)
+
     # Pure noise has no dominant pattern, which is the hardest case for an iteration.
     rng = np.random.default_rng(4)
     rows = [
@@ -183,6 +202,7 @@ def test_modes_equal_a_direct_singular_value_decomposition():
     assert found.variance_share.first().to_numpy() == pytest.approx(shares, rel=1e-4)
     assert patterns @ patterns.T == pytest.approx(np.eye(3), abs=1e-9)
     assert ((matrix @ patterns.T) ** 2).sum(axis=0) / (matrix**2).sum() == pytest.approx(shares, rel=1e-4)
+    assert len(widths) > 3 and set(widths[1:]) == {48}
 
 
 def test_a_tier_has_no_more_modes_than_its_rank(spark, tmp_path):
@@ -194,21 +214,33 @@ def test_a_tier_has_no_more_modes_than_its_rank(spark, tmp_path):
 
 
 def test_withheld_outages_are_rebuilt_within_their_uncertainty(sea):
-    def is_withheld(row: tuple) -> bool:
-        return (row[0] == "2km" and at(100) <= row[1] < at(160)) or at(300) <= row[1] < at(420)
+    def outage_of(row: tuple) -> str | None:
+        tier, time, *position = row[:4]
+        if tier == "2km" and tuple(position) == cell("2km", 1, 2):
+            return "sparse cell" if time >= at(4) else None
+        if at(300) <= time < at(420):
+            return "network"
+        if tier == "2km" and at(100) <= time < at(160):
+            return "tier"
+        return "still down" if tier == "6km" and time >= at(520) else None
 
-    rare = [reading("500m", hour, 0, 0) for hour in (0, 9)]
-    kept = [row for row in sea if not is_withheld(row)] + rare
+    kept = [row for row in sea if not outage_of(row)] + [reading("500m", 0.5, 0, 0), reading("500m", 7, 900, 900)]
 
-    rebuilt = fetch(reconstruction.reconstruct_hours(table("observations", [*kept, reading("6km", 0.5, 0, 0)])))
+    rebuilt = fetch(reconstruction.reconstruct_hours(table("observations", kept)))
 
     observed = rebuilt[rebuilt.origin == "observed"]
     assert sorted(observed[OBSERVATION].itertuples(index=False)) == sorted(as_pandas(kept).itertuples(index=False))
-    for _, record in rebuilt[rebuilt.resolution != "500m"].groupby(CELL):
-        assert sorted(record.obs_time) == list(pd.date_range(record.obs_time.min(), record.obs_time.max(), freq="h"))
-
-    scored = rebuilt.merge(as_pandas([row for row in sea if is_withheld(row)]), on=READING, suffixes=("", "_true"))
+    assert np.isfinite(rebuilt[["u", "v"]]).all(axis=None)
+    assert ((rebuilt.uncertainty_ms > 0) == (rebuilt.origin != "observed")).all()
+    for _, record in rebuilt.groupby(CELL):
+        every_hour = pd.date_range(record.obs_time.min().ceil("h"), rebuilt.obs_time.max(), freq="h")
+        assert sorted(record.obs_time[record.obs_time.dt.minute == 0]) == list(every_hour)
+        assert every_hour[-1] == at(HOURS - 1)
+
+    withheld = as_pandas(sea).assign(outage=list(map(outage_of, sea))).dropna()
+    scored = rebuilt.merge(withheld, on=READING, suffixes=("", "_true"))
     scored["error"] = np.hypot(scored.u - scored.u_true, scored.v - scored.v_true)
-    rms = scored.groupby("origin")[["error", "uncertainty_ms"]].agg(lambda values: np.sqrt((values**2).mean()))
-    assert rms.error["neighbours"] < 0.06 < rms.error["bridged"] < 0.25
-    assert (rms.error / rms.uncertainty_ms).between(0.5, 2).all()
+    rms = scored.groupby("outage")[["error", "uncertainty_ms"]].agg(lambda values: np.sqrt((values**2).mean()))
+    assert max(rms.error["tier"], rms.error["still down"]) < 0.06 < rms.error["network"] < 0.25
+    assert rms.uncertainty_ms["sparse cell"] > 2 * rms.uncertainty_ms["tier"]
+    assert (rms.error / rms.uncertainty_ms).between(0.5, 2).all(), rms

@@ -1,9 +1,10 @@
 """Each tier's leading spatial patterns of variation (empirical orthogonal functions).
 
 A tier's anomaly matrix ``X`` has a row per snapshot and two columns per cell. It stays distributed by cell and is
-never formed, nor is ``X X'``. A block Krylov iteration multiplies ``X X'`` with a thin basis, one Spark job per
-product for all tiers together, and usually converges in a few. Only that basis, a few dozen numbers per snapshot,
-is broadcast, and its length is checked. The loadings are computed where the cells are.
+never formed, nor is ``X X'``. A restarted block Krylov iteration multiplies ``X X'`` with a thin basis, one Spark job
+per product for all tiers together, and usually converges in a few. The basis has a fixed number of vectors over the
+snapshots, so it grows with neither the cells nor the iterations, and it is broadcast in slices of a bounded size. The
+loadings are computed where the cells are.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 
 from tidewright.kernels.projection import gram_products, loadings
 from tidewright.schemas import CELL
-from tidewright.sizing import broadcast_if_small, collect_if_small
+from tidewright.sizing import broadcast_if_small
 from tidewright.sources.staging import stage
 
 MODES = 3
 SPARE_VECTORS = 21
 TOLERANCE = 1e-3
 
-# Over twenty years of five hourly tiers.
-MAX_SNAPSHOTS = 1_000_000
+# Between products, the basis is cut back to its best vectors: as many as this many blocks have.
+KEPT_BLOCKS = 2
+
+# The numbers that one job broadcasts and gets back: a whole block for about ten years of five hourly tiers.
+ENTRIES_PER_JOB = 10_000_000
 
 # A mode with less than this share of the leading mode's variance is rounding noise.
 NEGLIGIBLE_SHARE = 1e-12
@@ -62,51 +66,53 @@ class _KrylovSearch:
     def __init__(self, times: np.ndarray, modes: int) -> None:
         self.times = times
         self.modes = modes
+        self.width = modes + SPARE_VECTORS
         self.converged = False
         self.variances = np.zeros(0)
-        self.vectors = self._basis = self._products = np.zeros((len(times), 0))
-        random_start = np.random.default_rng(0).standard_normal((len(times), modes + SPARE_VECTORS))
+        self.vectors = self.basis = self._products = np.zeros((len(times), 0))
+        random_start = np.random.default_rng(0).standard_normal((len(times), self.width))
         self.next_block = np.linalg.qr(random_start).Q
 
     def absorb(self, product: np.ndarray) -> None:
         """Take the product with ``next_block``, update the estimates, and choose the block after it."""
-        self._basis = np.hstack([self._basis, self.next_block])
-        self._products = np.hstack([self._products, product])
-        values, mixes = np.linalg.eigh(self._basis.T @ self._products)
-        leading = np.flatnonzero(values > NEGLIGIBLE_SHARE * abs(values[-1]))[::-1][: self.modes]
-        self.variances = values[leading]
-        self.vectors = self._basis @ mixes[:, leading]
-
-        errors = np.linalg.norm(self._products @ mixes[:, leading] - self.vectors * self.variances, axis=0)
-        self.next_block = np.linalg.qr(np.hstack([self._basis, product])).Q[:, self._basis.shape[1] :]
+        basis, products = np.hstack([self.basis, self.next_block]), np.hstack([self._products, product])
+        values, mixes = np.linalg.eigh(basis.T @ products)
+        best = np.argsort(-values)[: KEPT_BLOCKS * self.width]
+        values, self.basis, self._products = values[best], basis @ mixes[:, best], products @ mixes[:, best]
+
+        found = min(self.modes, np.count_nonzero(values > NEGLIGIBLE_SHARE * abs(values[0])))
+        self.variances, self.vectors = values[:found], self.basis[:, :found]
+        residuals = (self._products - self.basis * values)[:, : self.width]
+        errors = np.linalg.norm(residuals[:, :found], axis=0)
+        self.next_block = np.linalg.qr(np.hstack([self.basis, residuals])).Q[:, len(best) :]
         self.converged = bool((errors <= TOLERANCE * self.variances).all()) or self.next_block.size == 0
 
 
 def _multiply(records: DataFrame, searches: dict[str, _KrylovSearch]) -> dict[str, np.ndarray]:
     """Per tier, ``X X'`` times its search's next block, summed over the partitions of ``records``."""
-    blocks = {tier: (search.times, search.next_block) for tier, search in searches.items()}
-    shared_blocks = records.sparkSession.sparkContext.broadcast(blocks)
-    entries = (
-        records.mapInArrow(partial(gram_products, bases=shared_blocks), _PRODUCT_ENTRIES)
-        .groupBy("resolution", "entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    shared_blocks.unpersist()
-
     products = {tier: np.zeros(search.next_block.shape) for tier, search in searches.items()}
-    for tier, product in products.items():
-        own = entries.filter(pc.field("resolution") == tier)
-        product.flat[own["entry"].to_numpy()] = own["value"].to_numpy()
+    columns_per_job = max(1, ENTRIES_PER_JOB // sum(map(len, products.values())))
+    for first in range(0, max(product.shape[1] for product in products.values()), columns_per_job):
+        columns = slice(first, first + columns_per_job)
+        blocks = {tier: (search.times, search.next_block[:, columns]) for tier, search in searches.items()}
+        shared_blocks = records.sparkSession.sparkContext.broadcast(blocks)
+        entries = (
+            records.mapInArrow(partial(gram_products, bases=shared_blocks), _PRODUCT_ENTRIES)
+            .groupBy("resolution", "entry")
+            .agg(F.sum("value").alias("value"))
+            .toArrow()
+        )
+        shared_blocks.destroy()
+        for tier, product in products.items():
+            own = entries.filter(pc.field("resolution") == tier)
+            product[:, columns].flat[own["entry"].to_numpy()] = own["value"].to_numpy()
     return products
 
 
 def _times_per_tier(snapshots: DataFrame) -> dict[str, np.ndarray]:
-    listed = collect_if_small(snapshots, MAX_SNAPSHOTS)
-    if listed is None:
-        raise ValueError(f"modes are computed over at most {MAX_SNAPSHOTS} snapshots at once; pass one tier or period")
-    tiers = {row.resolution for row in listed}
-    return {tier: np.sort([row.time for row in listed if row.resolution == tier]) for tier in tiers}
+    """One number per snapshot, of which an hourly tier has under 10,000 a year however large it is."""
+    listed = snapshots.toArrow().group_by("resolution").aggregate([("time", "list")])
+    return {tier.as_py(): np.sort(times.values) for tier, times in zip(listed["resolution"], listed["time_list"])}
 
 
 def _cell_records(readings: DataFrame, snapshots_per_tier: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ MAX_ATTEMPTS = 10
 def assign_clusters(rows: DataFrame, features: Sequence[str], clusters: int, name: str) -> DataFrame:
     """Add column ``name``: each row's cluster, from 0 for the largest. ``rows`` is read repeatedly, so stage it.
 
-    There are fewer clusters only if fewer rows differ. A start that leaves a cluster empty is replaced by another.
+    There are fewer clusters only if fewer rows differ. A start that leaves a cluster empty is replaced by another,
+    and it is an error if every start does.
     """
     distinct = rows.select(*features).distinct().limit(clusters).count()
     if distinct < 2:
@@ -25,8 +26,10 @@ def assign_clusters(rows: DataFrame, features: Sequence[str], clusters: int, nam
     for seed in range(MAX_ATTEMPTS):
         model = KMeans(k=distinct, seed=seed, maxIter=100, predictionCol=name).fit(vectors)
         sizes = model.summary.clusterSizes
-        if all(sizes):
+        if len(sizes) == distinct and all(sizes):
             break
+    else:
+        raise RuntimeError(f"all {MAX_ATTEMPTS} starts left one of {distinct} clusters empty; ask for fewer")
     by_size = sorted(range(distinct), key=lambda cluster: -sizes[cluster])
     numbers = F.lit([by_size.index(cluster) for cluster in range(distinct)])
     return model.transform(vectors).withColumn(name, F.get(numbers, F.col(name))).drop("features")
