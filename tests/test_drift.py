@@ -8,11 +8,13 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import CATALOG, at, iso, numbered, observations_of, reading, rows_of, table
+from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table
 from tests.comparison import run_sql
 from tidewright.drift import reports, routes, tracks, transport
 from tidewright.lookups import validation
+from tidewright.operators import zoning
 from tidewright.plans import drift, sql
 
 
@@ -63,10 +65,50 @@ def test_still_water_neither_stretches_nor_connects():
 def test_water_is_flushed_when_it_first_leaves_the_radius():
     # Half a metre a second is just under a nautical mile an hour.
     flowing = [reading("2km", 12 + hour, 0, 0, 0, 0.5) for hour in range(24)]
-    times = transport.residence_times(observations_of(*flowing, reading("6km", 12, 0, 0, 0, 0)), CATALOG)
+    still = [reading("6km", 12 + hour, 0, 0, 0, 0) for hour in range(24)]
+    times = transport.residence_times(observations_of(*flowing, *still), CATALOG)
     assert rows_of(times, "resolution", "retained_share", "mean_flush_hours") == [("2km", 0, 4), ("6km", 1, None)]
 
 
+def test_water_that_meets_an_outage_is_censored_and_not_retained():
+    def day(tier: str, number: int, hours: int, speed: float) -> list[tuple]:
+        return [reading(tier, 12 + 24 * number + hour, 0, 0, 0, speed) for hour in range(hours)]
+
+    fast_until_the_outage = day("2km", 0, 3, 0.5)
+    # One of three is flushed after 4 hours, one is lost from sight after 10, and one stays all day.
+    mixed = day("6km", 0, 24, 0.5) + day("6km", 1, 10, 0) + day("6km", 2, 24, 0)
+    times = transport.residence_times(observations_of(*fast_until_the_outage, *mixed), CATALOG)
+    assert rows_of(times.drop("tile_row", "tile_col")) == [
+        ("2km", 1, 0, 1, None, None),
+        ("6km", 3, 1, 1, pytest.approx(2 / 3), 4),
+    ]
+
+
+def test_an_incident_spreads_over_more_groups_as_its_cells_grow_and_keeps_its_tracks(monkeypatch):
+    requests = [(*cell("6km", 1, 1), iso(hour), 72, None) for hour in range(0, 96, 4)]
+    passes, form_groups = [], zoning.Zoning.groups
+
+    def week(side: int) -> list[tuple]:
+        cells = product(range(168), range(side), range(side))
+        return [reading("6km", hour, row, col, 0.01 * (row - hour % 5), 0.01 * (2 - col)) for hour, row, col in cells]
+
+    def recorded(*arguments) -> zoning.Groups:
+        groups = form_groups(*arguments)
+        passes.append([load for _, load in groups.field.groupBy("group").agg(F.sum(F.array_size("cells"))).collect()])
+        return groups
+
+    expected = rows_of(trace(requests, week(5)))
+    monkeypatch.setattr(zoning.Zoning, "groups", recorded)
+    monkeypatch.setattr(zoning, "MAX_WHOLE_SNAPSHOT_CELLS", 1000)
+    monkeypatch.setattr(zoning, "MAX_GROUP_CELLS", 2400)
+
+    trace(requests, week(2))
+    assert rows_of(trace(requests, week(5))) == expected
+    with_few_cells, with_many_cells, *resumed = passes
+    assert len(with_few_cells) < len(with_many_cells)
+    assert resumed and max(map(max, passes)) <= 2400
+
+
 def test_documents_hold_exactly_the_tracks(spark, awkward_dir):
     requests = {row["request_id"]: row for row in run_sql(sql.statement("usable_drifts"), awkward_dir).to_pylist()}
     trajectories = defaultdict(list)
@@ -95,7 +137,7 @@ def test_routes_separate_the_main_currents_from_a_stray_track():
     starts = [0] * 11 + [10] * 4 + [20, 100]
     requests = [(37.01 + place / 1000, -122.9, iso(start), 8, None) for place, start in enumerate(starts)]
 
-    found = routes.cluster_routes(trace([*requests, (math.nan, 0.0, iso(), 8, None)], observations), routes=2)
+    found = routes.cluster_routes(trace([*requests, (math.nan, 0.0, iso(), 8, None)], observations))
 
     assert [row[1:] for row in rows_of(found, "request_id", "route", "role", "origin_share")] == [
         *[(0, "typical", 0.75)] * 11,
@@ -103,5 +145,21 @@ def test_routes_separate_the_main_currents_from_a_stray_track():
         (0, "outlier", 0.75),
         (None, "no_data", None),
     ]
-    (eastward_end,) = set(rows_of(found.where("route = 1"), "usual_end_lat", "usual_end_lon"))
-    assert eastward_end == pytest.approx((37.0225, -122.7375), abs=1e-4)
+    eastward_ends = rows_of(found.where("route = 1"), "usual_end_lat", "usual_end_lon")
+    assert eastward_ends == [pytest.approx((37.021 + place / 1000, -122.7375), abs=1e-4) for place in range(4)]
+
+
+def test_short_and_long_tracks_in_one_current_share_a_route_of_their_origin():
+    # The second current sets off northward like the first, but then turns east.
+    northward = [reading("6km", hour, 0, 0, 0, 0.3) for hour in range(101)]
+    eastward = [reading("6km", hour, 0, 0, 0.3, 0) for hour in range(101, 180)]
+    asked = [(0, 6), (0, 72), (1, 6), (1, 72), (2, 1), (101, 6), (101, 72), (100, 72)]
+    requests = [(37.1, -122.9, iso(start), hours, None) for start, hours in asked] + [(40.1, -122.9, iso(101), 6, None)]
+
+    found = routes.cluster_routes(trace(requests, northward + eastward))
+
+    assert [row[1:] for row in rows_of(found, "request_id", "origin_row", "route", "route_tracks")] == [
+        *[(148, 0, 5)] * 5,
+        *[(148, 1, 3)] * 3,
+        (160, 0, 1),
+    ]

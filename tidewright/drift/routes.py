@@ -1,91 +1,120 @@
-"""Typical drift routes: where objects from an area usually go, and which tracks go their own way."""
+"""Typical drift routes: where objects from an area usually go, and which tracks go their own way.
+
+Each origin tile has its own routes, found by k-means for all origins at once. A track is described by its *pace*: for
+every hour that it has drifted, its mean velocity since the start, in knots. A route is the mean pace of its tracks,
+hour by hour, and a track is compared with it only over the hours that both have. How long a track was asked for thus
+has no bearing on its route. Hours without data, in which an object stands still, do not count.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewright.functions import geo
+from tidewright.functions import currents, geo
 from tidewright.functions.nested import collect_in_order
-from tidewright.operators.clustering import assign_clusters
 from tidewright.operators.grouping import share_within
-from tidewright.sizing import broadcast_if_small
-from tidewright.sources.staging import stage, stage_for_join
+from tidewright.sources.staging import stage, stage_and_measure, stage_for_join
 
-ROUTES = 8
-WAYPOINTS = 4
+ROUTES = 4
 ORIGIN_TILES_PER_DEGREE = 4
 NM_PER_DEGREE = 60
 
+# Routes are refined until fewer than this share of the tracks change theirs.
+SETTLED_SHARE = 0.02
+MAX_PASSES = 10
+
 # An outlier lies this many standard deviations beyond its route's mean deviation, or has a route almost to itself.
 OUTLIER_DEVIATIONS = 2
 MIN_ROUTE_TRACKS = 3
 
 _ORIGIN = ["origin_row", "origin_col"]
-_SHAPE = [f"{axis}_{place}" for place in range(1, WAYPOINTS + 1) for axis in ("north", "east")]
-_ON_ROUTE = ["route", "role", "deviation_nm", "route_tracks", "origin_share", "usual_end_lat", "usual_end_lon"]
+_ROUTE = [*_ORIGIN, "route"]
+_ON_ROUTE = ["route", "role", "deviation_knots", "route_tracks", "origin_share", "usual_end_lat", "usual_end_lon"]
 
 
 def cluster_routes(tracks: DataFrame, routes: int = ROUTES) -> DataFrame:
-    """One row per track with its ``route``, from 0 for the busiest, and its ``role`` on it.
+    """One row per track with its ``route``, from 0 for the busiest of its quarter-degree origin, and its ``role``.
 
-    Routes are k-means clusters of track shapes: the displacement in nautical miles at four evenly spaced steps.
-    The role is ``typical``, ``outlier``, or ``no_data`` (and no route) for a track that never met a reading.
-    ``origin_share`` is the part of the tracks from the same quarter-degree origin tile that take the same route, and
-    ``usual_end_lat`` and ``usual_end_lon`` are where those end on average.
+    An origin has up to ``routes`` routes, which start out as the compass sectors in which its tracks set off. The role
+    is ``typical``, ``outlier``, or ``no_data`` (and no route) for a track that never met a reading. ``origin_share``
+    is the part of the origin's tracks that take the route, and ``usual_end_lat`` and ``usual_end_lon`` are where the
+    route would have carried this object.
     """
-    shapes = stage(_shapes(tracks))
-    routed = stage(assign_clusters(shapes.where("has_data"), _SHAPE, routes, "route"))
-    without_data = shapes.where("NOT has_data").withColumn("role", F.lit("no_data"))
+    paces = stage(_paces(tracks))
+    first_hour = F.get("pace", 0)
+    sector = F.floor(currents.direction(first_hour.east, first_hour.north) * routes / 360 + 0.5) % routes
+    routed = paces.where("size(pace) > 0").withColumn("route", sector)
+    for _ in range(MAX_PASSES):
+        routed, size = stage_and_measure(_to_nearest_route(routed, paces.columns), moved=F.expr("avg(int(has_moved))"))
+        if size["moved"] < SETTLED_SHARE:
+            break
+
+    is_lonely = F.col("route_tracks") < MIN_ROUTE_TRACKS
+    is_far_off = F.round(F.col("deviation_knots") - F.col("usual_knots"), 6) > 0
     return (
-        _with_role(routed, routes)
-        .join(stage_for_join(_usual_trips(routed)), [*_ORIGIN, "route"])
-        .unionByName(without_data, allowMissingColumns=True)
+        routed.join(stage_for_join(_norms(routed)), _ROUTE)
+        .withColumns({"route": F.col("place"), "role": F.when(is_lonely | is_far_off, "outlier").otherwise("typical")})
+        .unionByName(paces.where("size(pace) = 0").withColumn("role", F.lit("no_data")), allowMissingColumns=True)
         .select("request_id", *_ORIGIN, *_ON_ROUTE)
     )
 
 
-def _shapes(tracks: DataFrame) -> DataFrame:
-    """Per track: its origin tile, its end, and how far north and east of its start it is at each waypoint."""
-    paths = tracks.groupBy("request_id").agg(
-        collect_in_order(F.struct("lat", "lon"), "step").alias("path"),
-        F.expr("bool_or(step > 0 AND NOT no_data)").alias("has_data"),
+def _paces(tracks: DataFrame) -> DataFrame:
+    """Per track: its ``start``, its origin tile and its ``pace``."""
+    start = F.col("start")
+
+    def mean_velocity(place: Column, earlier_hours: Column) -> Column:
+        north, east = (place.lat - start.lat) * NM_PER_DEGREE, (place.lon - start.lon) * _nm_per_degree_east()
+        return F.struct((north / (earlier_hours + 1)).alias("north"), (east / (earlier_hours + 1)).alias("east"))
+
+    path = collect_in_order(F.struct("lat", "lon"), "step").alias("path")
+    paths = tracks.where("NOT no_data").groupBy("request_id").agg(path).withColumn("start", F.get("path", 0))
+    return paths.select(
+        "request_id",
+        "start",
+        geo.map_tile(start.lat, ORIGIN_TILES_PER_DEGREE).alias("origin_row"),
+        geo.map_tile(start.lon, ORIGIN_TILES_PER_DEGREE).alias("origin_col"),
+        F.transform(F.slice("path", 2, F.size("path")), mean_velocity).alias("pace"),
     )
-    start, end = F.element_at("path", 1), F.element_at("path", -1)
-    shape = {
-        "origin_row": geo.map_tile(start.lat, ORIGIN_TILES_PER_DEGREE),
-        "origin_col": geo.map_tile(start.lon, ORIGIN_TILES_PER_DEGREE),
-        "end_lat": end.lat,
-        "end_lon": end.lon,
-    }
-    for place in range(1, WAYPOINTS + 1):
-        waypoint = F.get("path", F.ceil((F.size("path") - 1) * place / WAYPOINTS).cast("int"))
-        shape[f"north_{place}"] = (waypoint.lat - start.lat) * NM_PER_DEGREE
-        shape[f"east_{place}"] = (waypoint.lon - start.lon) * NM_PER_DEGREE * F.cos(F.radians(start.lat))
-    return paths.withColumns(shape).drop("path")
-
-
-def _with_role(routed: DataFrame, routes: int) -> DataFrame:
-    """Add each track's ``deviation_nm`` from its route's mean shape, the route's size, and the track's ``role``."""
-    centres = routed.groupBy("route").agg(*[F.avg(name).alias(f"mean_{name}") for name in _SHAPE])
-    squares = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _SHAPE)
-    with_centre = routed.join(broadcast_if_small(centres, routes), "route")
-    measured = with_centre.withColumn("deviation_nm", F.sqrt(squares / WAYPOINTS))
-
-    norms = measured.groupBy("route").agg(
-        F.count("*").alias("route_tracks"),
-        (F.avg("deviation_nm") + OUTLIER_DEVIATIONS * F.stddev_pop("deviation_nm")).alias("usual_nm"),
+
+
+def _to_nearest_route(routed: DataFrame, carried: list[str]) -> DataFrame:
+    """One pass of k-means: average each route, and move each track to the route of its origin that it is nearest to."""
+    by_hour = routed.select(*_ROUTE, F.posexplode("pace").alias("hour", "at")).groupBy(*_ROUTE, "hour")
+    means = by_hour.agg(F.struct(F.avg("at.north").alias("north"), F.avg("at.east").alias("east")).alias("at"))
+    centres = means.groupBy(_ROUTE).agg(collect_in_order(F.col("at"), "hour").alias("pace"))
+    choices = stage(centres.groupBy(_ORIGIN).agg(F.collect_list(F.struct("route", "pace")).alias("choices")))
+    hours = F.size("pace")
+
+    def weighed(choice: Column) -> Column:
+        gaps = F.zip_with("pace", choice.pace, lambda own, mean: F.hypot(own.north - mean.north, own.east - mean.east))
+        in_common = F.least(hours, F.size(choice.pace))
+        squares = F.aggregate(F.array_compact(gaps), F.lit(0.0), lambda total, gap: total + gap * gap)
+        last = F.element_at(choice.pace, in_common)
+        return F.struct(F.sqrt(squares / in_common).alias("knots"), choice.route.alias("route"), last.alias("last"))
+
+    best = F.col("best")
+    chosen = routed.join(choices, _ORIGIN).withColumn("best", F.array_min(F.transform("choices", weighed)))
+    return chosen.select(
+        *carried,
+        best.route.alias("route"),
+        (best.route != F.col("route")).alias("has_moved"),
+        best.knots.alias("deviation_knots"),
+        (F.col("start.lat") + best.last.north * hours / NM_PER_DEGREE).alias("usual_end_lat"),
+        (F.col("start.lon") + best.last.east * hours / _nm_per_degree_east()).alias("usual_end_lon"),
     )
-    is_lonely = F.col("route_tracks") < MIN_ROUTE_TRACKS
-    is_far_off = F.round(F.col("deviation_nm") - F.col("usual_nm"), 6) > 0
-    role = F.when(is_lonely | is_far_off, "outlier").otherwise("typical")
-    return measured.join(broadcast_if_small(norms, routes), "route").withColumn("role", role)
 
 
-def _usual_trips(routed: DataFrame) -> DataFrame:
-    trips = routed.groupBy(*_ORIGIN, "route").agg(
-        F.count("*").alias("trips"),
-        F.avg("end_lat").alias("usual_end_lat"),
-        F.avg("end_lon").alias("usual_end_lon"),
+def _norms(routed: DataFrame) -> DataFrame:
+    """Per route: its tracks, their share of the origin's, its ``place`` by size, and the deviation that is usual."""
+    sized = routed.groupBy(_ROUTE).agg(
+        F.count("*").alias("route_tracks"),
+        (F.avg("deviation_knots") + OUTLIER_DEVIATIONS * F.stddev_pop("deviation_knots")).alias("usual_knots"),
     )
-    return trips.withColumn("origin_share", share_within("trips", *_ORIGIN))
+    place = F.row_number().over(Window.partitionBy(_ORIGIN).orderBy(F.desc("route_tracks"), "route")) - 1
+    return sized.withColumns({"place": place, "origin_share": share_within("route_tracks", *_ORIGIN)})
+
+
+def _nm_per_degree_east() -> Column:
+    return NM_PER_DEGREE * F.cos(F.radians("start.lat"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
@@ -72,19 +72,33 @@ def residence_times(
 ) -> DataFrame:
     """Per tier and release tile, how long water stays near where it was, and so how slowly a spill would clear.
 
-    An object is flushed at the first step that leaves it more than ``radius_nm`` from its release.
-    ``retained_share`` is the part of the ``objects`` never flushed within ``hours``, and ``mean_flush_hours`` is
-    over the others; it is null if there are none.
+    An object is ``flushed`` at the first step that leaves it more than ``radius_nm`` from its release. One that meets
+    a step without data before that is ``censored``: nothing is known of it from then on. ``retained_share`` is the
+    Kaplan-Meier estimate of the part that stays for all ``hours``, and null if outages leave that open.
+    ``mean_flush_hours`` is over the flushed objects.
     """
-    points = advect(midnight_seeds(observations, hours), observations, catalog)
+    points = advect(midnight_seeds(observations, hours), observations, catalog).where("step > 0")
     is_away = geo.great_circle_nm("seed.lat", "seed.lon", "lat", "lon") > radius_nm
-    objects = (
-        points.groupBy([f"seed.{name}" for name in READING])
-        .agg(F.min(F.when(is_away, F.col("step"))).alias("flush_hours"))
-        .withColumns(geo.map_tiles(TRANSPORT_TILES_PER_DEGREE))
+    objects = points.groupBy([f"seed.{name}" for name in READING]).agg(
+        F.min(F.when(is_away, F.col("step"))).alias("first_away"),
+        F.min(F.when(F.isnull("resolution"), F.col("step"))).alias("first_gap"),
     )
-    return objects.groupBy("resolution", "tile_row", "tile_col").agg(
-        F.count("*").alias("objects"),
-        (F.count_if(F.isnull("flush_hours")) / F.count("*")).alias("retained_share"),
-        F.avg("flush_hours").alias("mean_flush_hours"),
+
+    tile = ["resolution", "tile_row", "tile_col"]
+    followed = F.col("followed_hours")
+    at_risk = F.sum("objects").over(Window.partitionBy(tile).orderBy(followed.desc()))
+    by_hour = (
+        objects.withColumns(geo.map_tiles(TRANSPORT_TILES_PER_DEGREE))
+        .withColumn("followed_hours", F.least("first_away", F.col("first_gap") - 1, F.lit(hours)))
+        .groupBy(*tile, followed)
+        .agg(F.count("*").alias("objects"), F.count_if(F.col("first_away") == followed).alias("flushed"))
+        .withColumn("staying", 1 - F.col("flushed") / at_risk)
+    )
+    retained = F.product("staying")
+    return by_hour.groupBy(tile).agg(
+        F.sum("objects").alias("objects"),
+        F.sum("flushed").alias("flushed"),
+        F.sum(F.when(followed < hours, F.expr("objects - flushed")).otherwise(0)).alias("censored"),
+        F.when((F.max(followed) == hours) | (retained == 0), retained).alias("retained_share"),
+        F.try_divide(F.sum(followed * F.col("flushed")), F.sum("flushed")).alias("mean_flush_hours"),
     )
