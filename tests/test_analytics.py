@@ -6,12 +6,14 @@ import math
 import random
 from collections import defaultdict
 from itertools import product
+from statistics import median
 
 import pytest
 
 from tests.builders import CATALOG, at, cell, observations_of, reading, rows_of, table, write_folder
-from tidewright.analytics import fields, quality, statistics
+from tidewright.analytics import fields, quality, spectra, statistics
 from tidewright.operators import components
+from tidewright.operators.medians import exact_medians
 from tidewright.plans import analytics, archive
 
 
@@ -65,6 +67,31 @@ def test_the_error_of_an_old_reading_counts_only_exact_lags():
     assert rows_of(quality.error_by_age(speeding_up)) == [("2km", lag, 1, lag / 4, lag / 4) for lag in (1, 2, 3)]
 
 
+def test_every_age_up_to_a_day_has_its_error():
+    speeding_up = observations_of(*[reading("2km", hour + 0.5, 0, 0, hour / 4, 0) for hour in range(26)])
+    expected = [("2km", lag, 26 - lag, lag / 4, lag / 4) for lag in range(1, 25)]
+    assert rows_of(quality.error_by_age(speeding_up)) == expected
+
+
+def test_a_current_that_turns_clockwise_twice_a_day_has_all_its_power_there():
+    # The test's noon is that of a Monday. The second cell has one hour too few for a segment.
+    turns = [(hour, math.cos(math.pi * hour / 6), -math.sin(math.pi * hour / 6)) for hour in range(-12, 156)]
+    rows = [reading("2km", hour, 0, 0, 0.3 + u / 2, v / 2) for hour, u, v in turns]
+    rows += [reading("2km", hour, 0, 1, u, v) for hour, u, v in turns[:83]] + [reading("2km", 90.5, 0, 1)]
+
+    found = rows_of(spectra.rotary_spectra(observations_of(*rows)), "cycles_per_week", "segments", "power")
+
+    assert found == [(k, 1, pytest.approx(0.25 * (k == -14), abs=1e-7)) for k in range(-83, 85) if k]
+
+
+def test_exact_medians_of_odd_even_and_tied_groups(spark):
+    rng = random.Random(3)
+    groups = [[7.0], [1.0, 900.0], [0.0] * 50 + [2.0] * 50, [rng.gauss(0, 0.001) for _ in range(999)]]
+    rows = [(key, value) for key, values in enumerate(groups) for value in values]
+    found = exact_medians(spark.createDataFrame(rows, "key int, value double"), ["key"], "value")
+    assert rows_of(found) == list(enumerate(map(median, groups)))
+
+
 def test_a_patch_that_winds_through_many_blocks_is_one_patch(monkeypatch):
     monkeypatch.setattr(components, "BLOCK_BITS", 2)
     monkeypatch.setattr(components, "MERGE_BITS", 2)
@@ -79,15 +106,15 @@ def test_a_patch_that_winds_through_many_blocks_is_one_patch(monkeypatch):
 
 @pytest.mark.parametrize(
     ("max_unseen_hours", "tracks"),
-    [(0, [[0, 1, 2, 3, 4], [6]]), (1, [[0, 1, 2, 3, 4, 6]])],
+    [(0, [[0, 1, 2, 2.5, 3, 4], [6]]), (1, [[0, 1, 2, 2.5, 3, 4, 6]])],
     ids=["a missing hour ends a track", "a missing hour is bridged"],
 )
 def test_two_moving_eddies_are_found_and_followed(spark, tmp_path, max_unseen_hours, tracks):
-    def centres(hour: int) -> dict[str, tuple]:
+    def centres(hour: float) -> dict[str, tuple]:
         return {"anticlockwise": (14 + hour / 2, 14, 1), "clockwise": (44, 44 - hour, -1)}
 
     rng, rows = random.Random(2), []
-    for hour, row, col in product([0, 1, 2, 3, 4, 6], range(60), range(60)):
+    for hour, row, col in product([0, 1, 2, 2.5, 3, 4, 6], range(60), range(60)):
         u, v = 0.3 * math.sin(hour), 0.1
         for centre_row, centre_col, spin in centres(hour).values():
             north, east = row - centre_row, 0.8 * (col - centre_col)
@@ -103,5 +130,6 @@ def test_two_moving_eddies_are_found_and_followed(spark, tmp_path, max_unseen_ho
     assert rows_of(found, "sense", "obs_time", "age_hours", "lifetime_hours") == expected
     assert found.select("eddy_id").distinct().count() == 2 * len(tracks)
     for sense, time, lat, lon, radius_km in rows_of(found, "sense", "obs_time", "lat", "lon", "radius_km"):
-        assert (lat, lon) == pytest.approx(cell("2km", *centres(time.hour - 12)[sense][:2]), abs=1 / 64)
+        hour = (time - at()).total_seconds() / 3600
+        assert (lat, lon) == pytest.approx(cell("2km", *centres(hour)[sense][:2]), abs=1 / 64)
         assert radius_km == pytest.approx(4 * 111 / 64, rel=0.2)

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.analytics.timeseries import with_other_hours
 from tidewright.catalog import Catalog
-from tidewright.functions import currents
+from tidewright.functions import currents, times
 from tidewright.functions.numbers import exact
+from tidewright.operators.grouping import window_per
 from tidewright.operators.stencil import SIDES, with_four_neighbours
-from tidewright.schemas import OBSERVATION
+from tidewright.schemas import CELL, OBSERVATION
 
 SPIKE_JUMP_MS = 0.6
-PERSISTENCE_LAG_HOURS = (1, 2, 3, 6, 12, 24)
+MAX_LAG_HOURS = 24
 
 
 def find_spikes(readings: DataFrame, min_jump: float = SPIKE_JUMP_MS) -> DataFrame:
@@ -54,14 +53,17 @@ def find_spatial_outliers(readings: DataFrame, catalog: Catalog, min_jump: float
     )
 
 
-def error_by_age(readings: DataFrame, lags: Sequence[int] = PERSISTENCE_LAG_HOURS) -> DataFrame:
-    """Per tier and ``lag_hours``, the error of letting a cell's reading that much older stand for the present one."""
-    earlier = {f"back_{hours}": -hours for hours in lags}
+def error_by_age(readings: DataFrame, max_hours: int = MAX_LAG_HOURS) -> DataFrame:
+    """Per tier and whole ``lag_hours``, the error of letting a cell's reading that much older stand for the present."""
+    hour = F.col("hour")
+    # Readings are whole hours apart exactly if they were taken at the same time past the hour.
+    before = window_per(*CELL, "past_hour").orderBy(hour).rangeBetween(-max_hours, -1)
     pairs = (
-        with_other_hours(readings, **earlier)
-        .select("resolution", "u", "v", F.posexplode(F.array(*earlier)).alias("place", "old"))
-        .where("old IS NOT NULL")
-        .withColumn("lag_hours", F.get(F.lit(list(lags)), "place"))
+        readings.withColumn("hour", times.hour_number("obs_time"))
+        .withColumn("past_hour", F.pmod(F.unix_micros("obs_time"), times.HOUR_MICROS))
+        .withColumn("earlier", F.collect_list(F.struct(hour, "u", "v")).over(before))
+        .select("resolution", hour, "u", "v", F.explode("earlier").alias("old"))
+        .withColumn("lag_hours", (hour - F.col("old.hour")).cast("int"))
     )
     error = _difference_from("old.u", "old.v")
     return pairs.groupBy("resolution", "lag_hours").agg(

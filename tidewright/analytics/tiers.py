@@ -31,19 +31,28 @@ def finest_mosaic(readings: DataFrame, catalog: Catalog, tiles_per_degree: int =
 def tier_agreement(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Per pair of tiers and day, the bias and scatter of the finer one, averaged onto the coarser one's grid."""
     coarse_cell = ["obs_time", "coarse_resolution", *GRID_POSITION]
-    fine = (
-        readings.withColumn("coarse_resolution", F.explode(_coarser_tiers(catalog)))
+    is_coarse = F.col("resolution") == F.col("coarse_resolution")
+    mean = F.struct("resolution", "u", "v")
+
+    # One pass serves both sides: on its own tier's grid each reading stays apart, and on coarser ones it is averaged.
+    per_cell = (
+        readings.withColumn("coarse_resolution", F.explode(_grids_to_compare_on(catalog)))
         .withColumns(catalog.grid_position("coarse_resolution"))
-        .groupBy(F.col("resolution").alias("fine_resolution"), *coarse_cell)
-        .agg(F.avg("u").alias("fine_u"), F.avg("v").alias("fine_v"))
+        .groupBy(*coarse_cell, "resolution", F.when(is_coarse, F.col("lat")), F.when(is_coarse, F.col("lon")))
+        .agg(F.avg("u").alias("u"), F.avg("v").alias("v"))
+        .groupBy(coarse_cell)
+        .agg(
+            F.collect_list(F.when(is_coarse, mean)).alias("coarse"),
+            F.collect_list(F.when(~is_coarse, mean)).alias("fine"),
+        )
     )
-    coarse = (
-        readings.where(F.col("resolution").isin(catalog.tiers[1:]))
-        .withColumns(catalog.grid_position())
-        .withColumnRenamed("resolution", "coarse_resolution")
+    pairs = (
+        with_day(per_cell)
+        .withColumn("coarse", F.explode("coarse"))
+        .withColumn("fine", F.explode("fine"))
+        .withColumn("fine_resolution", F.col("fine.resolution"))
     )
-    pairs = with_day(fine.join(coarse, coarse_cell))
-    u_gap, v_gap = F.expr("fine_u - u"), F.expr("fine_v - v")
+    u_gap, v_gap = F.expr("fine.u - coarse.u"), F.expr("fine.v - coarse.v")
     return pairs.groupBy("fine_resolution", "coarse_resolution", "obs_day").agg(
         F.count("*").alias("pairs"),
         F.avg(u_gap).alias("bias_u"),
@@ -52,8 +61,8 @@ def tier_agreement(readings: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _coarser_tiers(catalog: Catalog) -> Column:
-    """The array of the tiers that are coarser than column ``resolution``; null for an unknown tier."""
+def _grids_to_compare_on(catalog: Catalog) -> Column:
+    """The tier in column ``resolution``, unless it is the finest, and all coarser ones; null for an unknown tier."""
     tiers = F.lit(catalog.tiers)
-    place = F.nullifzero(F.array_position(tiers, F.col("resolution"))).cast("int")
-    return F.slice(tiers, place + 1, len(catalog.tiers))
+    place = F.array_position(tiers, F.col("resolution")).cast("int")
+    return F.when(place > 0, F.slice(tiers, F.greatest(place, F.lit(2)), len(catalog.tiers)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.analytics import eddies, fields, quality, statistics, tiers, timeseries
+from tidewright.analytics import eddies, fields, quality, spectra, statistics, tiers, timeseries
 from tidewright.analytics.daily_table import DailyMeans
 from tidewright.functions import times
 from tidewright.operators.filters import with_day
@@ -92,10 +92,15 @@ def snapshot_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.fill_snapshot_holes(tables.readings, tables.catalog)
 
 
-def eddy_tracks(spark: SparkSession, data_dir: str, max_unseen_hours: int = eddies.MAX_UNSEEN_HOURS) -> DataFrame:
+def eddy_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    max_unseen_hours: int = eddies.MAX_UNSEEN_HOURS,
+    min_core_bins: int = eddies.MIN_CORE_BINS,
+) -> DataFrame:
     """Detect eddies in every snapshot and follow each through time: its path, size, sense of turn and lifetime."""
     tables = Tables(spark, data_dir)
-    return eddies.track_eddies(tables.readings, tables.catalog, max_unseen_hours=max_unseen_hours)
+    return eddies.track_eddies(tables.readings, tables.catalog, min_core_bins, max_unseen_hours)
 
 
 def cross_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +117,16 @@ def best_available_mosaic(spark: SparkSession, data_dir: str, output: str | None
 
 
 def dense_grid_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export snapshots as dense blocks of their grid with gaps marked, stored by tier and day."""
-    tables = Tables(spark, data_dir)
-    blocks = with_day(fields.dense_blocks(tables.observations, tables.catalog))
-    return Output(spark, output).table("blocks", blocks, TIER_DAY, ["obs_time"]).drop("obs_day")
+    """Export snapshots as dense blocks of their grid with gaps marked, stored by tier and day.
+
+    Readings that lose their grid position to another go to the side table ``displaced``.
+    """
+    tables, out = Tables(spark, data_dir), Output(spark, output)
+    blocks, displaced = fields.dense_blocks(tables.observations, tables.catalog)
+    out.table("displaced", displaced)
+    return out.table("blocks", with_day(blocks), TIER_DAY, ["obs_time"]).drop("obs_day")
+
+
+def current_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per tier and area how the currents' variation divides among periods from two hours to a week."""
+    return spectra.rotary_spectra(Tables(spark, data_dir).readings)

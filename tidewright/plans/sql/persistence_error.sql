@@ -1,7 +1,7 @@
 -- Measure per tier how wrong a reading is once it is 1 to 24 hours old, which is what a stalled feed costs.
 WITH readings AS MATERIALIZED $readings,
 aged AS (
-    SELECT *, unnest([1, 2, 3, 6, 12, 24]) AS lag_hours
+    SELECT *, unnest(range(1, 25))::INT AS lag_hours
     FROM readings
 ),
 errors AS (
