@@ -39,6 +39,7 @@ def write(folder: Path) -> str:
         area_requests=_requests(rng, 80, lambda: (*_box(rng), _time(rng))),
         drift_requests=_requests(rng, 40, lambda: (*_place(rng), _time(rng), rng.choice(_HORIZONS))),
         map_views=[(view, *_box(rng), rng.choice(_SLIDERS), rng.choice(_TIERS), _taps(rng)) for view in range(40)],
+        buoy_fixes=[fix for buoy in range(6) for fix in _fixes(rng, buoy)],
     )
 
 
@@ -129,3 +130,15 @@ def _time(rng: random.Random) -> str | None:
 
 def _taps(rng: random.Random) -> list | None:
     return rng.choice([None, [], *[[_place(rng) for _ in range(8)] + [None]] * 6])
+
+
+def _fixes(rng: random.Random, buoy: int) -> Iterator[tuple]:
+    """A wandering buoy. The first reports every minute, and the others now and then fall silent."""
+    lat, lon = cell("2km", rng.uniform(0, 6), rng.uniform(0, 6))
+    minute = HOURS[0] * 60
+    while minute < HOURS[-1] * 60:
+        faults = [(None, lon), (lat, _NAN), (0.0, 0.0), (999.999, 999.999), (lat, -lon), (lat + 0.5, lon)]
+        for position in rng.choices([[(lat, lon)], [(lat, lon), (lat, lon + 1e-4)], [rng.choice(faults)]], [8, 1, 1])[0]:
+            yield buoy, at(minute / 60), *position
+        pause = rng.choices([20, 60, 360, 380], [10, 10, 1, 1])[0] if buoy else 1
+        minute, lat, lon = minute + pause, lat + rng.gauss(0, pause / 9000), lon + rng.gauss(0, pause / 9000)

@@ -40,6 +40,7 @@ TABLE_NAMES = [
     "area_requests",
     "drift_requests",
     "map_views",
+    "buoy_fixes",
 ]
 
 

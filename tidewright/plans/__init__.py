@@ -12,14 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tidewright.plans import analytics, archive, drift, ingest, lookups, models, streams
+from tidewright.plans import analytics, archive, buoys, drift, ingest, lookups, models, streams
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of this package's modules."""
     return {
         name: job
-        for module in (ingest, archive, lookups, drift, analytics, models, streams)
+        for module in (ingest, archive, lookups, drift, buoys, analytics, models, streams)
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
