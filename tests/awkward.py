@@ -138,7 +138,8 @@ def _fixes(rng: random.Random, buoy: int) -> Iterator[tuple]:
     minute = HOURS[0] * 60
     while minute < HOURS[-1] * 60:
         faults = [(None, lon), (lat, _NAN), (0.0, 0.0), (999.999, 999.999), (lat, -lon), (lat + 0.5, lon)]
-        for position in rng.choices([[(lat, lon)], [(lat, lon), (lat, lon + 1e-4)], [rng.choice(faults)]], [8, 1, 1])[0]:
+        sound, repeated, faulty = [(lat, lon)], [(lat, lon), (lat, lon + 1e-4)], [rng.choice(faults)]
+        for position in rng.choices([sound, repeated, faulty], [8, 1, 1])[0]:
             yield buoy, at(minute / 60), *position
         pause = rng.choices([20, 60, 360, 380], [10, 10, 1, 1])[0] if buoy else 1
         minute, lat, lon = minute + pause, lat + rng.gauss(0, pause / 9000), lon + rng.gauss(0, pause / 9000)

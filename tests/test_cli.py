@@ -82,9 +82,8 @@ def test_a_first_load_that_stopped_before_publishing_shows_no_rows(spark, run, t
     def stop(*_):
         raise InterruptedError
 
-    data = write_folder(
-        tmp_path / "data", observations=[reading("2km", 0, 0, 0)], point_requests=numbered([(37.0, -123.0, iso(), None)])
-    )
+    requests = numbered([(37.0, -123.0, iso(), None)])
+    data = write_folder(tmp_path / "data", observations=[reading("2km", 0, 0, 0)], point_requests=requests)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(folders.Folder, "publish_text", stop)
         run(f"import --observations {data}/observations.parquet", "catalog", "archive")

@@ -41,9 +41,12 @@ def by_hour(speeds: dict[float, float]) -> dict[str, list[tuple]]:
 
 # 0.37 m/s is 0.012 degrees an hour. With the finest tier the track has 37.05, 37.062, 37.062 (no data) and 37.086.
 DRIFT = {
-    "observations": [reading("2km", 0, 0, 0, 0, 0.37), reading("6km", 0, 0, 0, 0, -0.37), reading("6km", 2, 0, 0, 0, 0.74)],
+    "observations": [
+        reading(tier, hour, 0, 0, 0, v) for tier, hour, v in [("2km", 0, 0.37), ("6km", 0, -0.37), ("6km", 2, 0.74)]
+    ],
     "drift_requests": numbered([(37.05, -123.0, iso(), 3, "6km")]),
 }
+CORNER_NM = NM_PER_DEGREE * math.hypot(0.01, 0.01 * math.cos(math.radians(37.081)))
 SHARED_POSITION = eastward("2km", (0, 0, 0, 2), (0, 0, 0, 5), (0, 0.25, 0.25, 1), (0, 1, 2, 3))
 
 EXAMPLES = {
@@ -147,7 +150,7 @@ EXAMPLES = {
     "drift_search_area": Example(
         DRIFT,
         "centre_lat, south, north, west, east, radius_nm",
-        [(37.086, 37.076, 37.096, -123.01, -122.99, NM_PER_DEGREE / 100 * math.hypot(1, math.cos(math.radians(37.081))))],
+        [(37.086, 37.076, 37.096, -123.01, -122.99, CORNER_NM)],
         where="step = 3",
     ),
     "drift_exposure_map": Example(
@@ -161,7 +164,10 @@ EXAMPLES = {
         [(1, 1, at(1), 2, 2)],
     ),
     "archive_duplicate_audit": Example(
-        {"observations": eastward("2km", *[(0, 0, 0, 1), (0, 0, 1, 1)] * 2, (0, 0, 1, 1.5), (0, 0, 2, 9), (1, 0, 0, 1))},
+        {
+            "observations": 2 * eastward("2km", (0, 0, 0, 1), (0, 0, 1, 1))
+            + eastward("2km", (0, 0, 1, 1.5), (0, 0, 2, 9), (1, 0, 0, 1))
+        },
         "obs_time, total_rows, readings, repeated_readings, conflicting_readings, max_copies, max_spread",
         [(at(0), 6, 3, 2, 1, 3, 0.5)],
     ),
@@ -238,7 +244,10 @@ EXAMPLES = {
         where="place NOT BETWEEN 3 AND 9",
     ),
     "snapshot_gap_fill": Example(
-        {"observations": eastward("2km", (0, 0, 0, 1), (0, 0, 2, 3), (0, 1, 0, 6), *product([1], (0, 1), range(4), [0]))},
+        {
+            "observations": eastward("2km", (0, 0, 0, 1), (0, 0, 2, 3), (0, 1, 0, 6))
+            + [reading("2km", 1, row, col) for row, col in product(range(2), range(4))]
+        },
         "obs_time, grid_row - 448, grid_col - 448, fill_round, u",
         [(at(0), 0, 1, 1, 2), (at(0), 1, 1, 2, 4), (at(0), 1, 2, 3, 3.5)],
     ),

@@ -9,7 +9,7 @@ WEEK_HOURS = 168
 
 
 def periodograms(records: pa.Array) -> pa.Array:
-    """Per list of ``hour`` of the week, ``u`` and ``v``: the power at 0 to 167 cycles a week. Gaps count as the mean."""
+    """Per list of ``hour`` of the week, ``u`` and ``v``: the power at 0 to 167 cycles a week. Gaps add nothing."""
     hour, u, v = (values.to_numpy() for values in records.flatten().flatten())
     sizes = records.value_lengths().to_numpy()
     record = np.repeat(np.arange(len(records)), sizes)

@@ -27,7 +27,8 @@ def shortfall_map(
     a reading within the radius. ``farthest_nm`` is the greatest distance of an answer.
     """
     nearest = points.nearest_in_each_tier(checked, observations, catalog)
-    offer = F.struct(catalog.tier_rank().alias("rank"), (F.col("distance_deg") < radius).alias("is_near"), "distance_nm")
+    is_near = (F.col("distance_deg") < radius).alias("is_near")
+    offer = F.struct(catalog.tier_rank().alias("rank"), is_near, "distance_nm")
     offers = nearest.groupBy("request_id").agg(F.collect_list(offer).alias("offers"))
 
     asked, answer = F.col("asked_rank"), F.col("answer")

@@ -17,8 +17,8 @@ from tidewright.schemas import SNAPSHOT
 from tidewright.sizing import broadcast_if_small
 from tidewright.sources.staging import stage_and_measure
 
-# A snapshot of up to this many rows, about 50 MB, may be handed to a task whole. A larger one is cut up.
-WHOLE_SNAPSHOT_ROWS = 2_000_000
+# A snapshot of up to this many rows, about 12 MB, may be handed to a task whole. A larger one is cut up.
+WHOLE_SNAPSHOT_ROWS = 500_000
 
 
 class SnapshotList:

@@ -54,7 +54,7 @@ class Objects(NamedTuple):
 
 
 class Groups(NamedTuple):
-    """The ``objects`` with their ``group``, and a ``field`` of rows with a snapshot's ``zone`` or some of its ``cells``.
+    """The ``objects`` with their ``group``, and a ``field`` of rows with a snapshot's ``zone`` or ``cells``.
 
     ``cut_short`` tells that the limit on the load will pause some objects.
     """
@@ -94,7 +94,8 @@ class Zoning:
         demand = self._demand(grouped, widening)
         if demand.heaviest > MAX_GROUP_CELLS:
             parts = F.least(F.ceil(F.max("load") / MAX_GROUP_CELLS), F.lit(MAX_SPLIT)).alias("parts")
-            heavy = demand.zones.groupBy(F.substring_index("group", "#", 1).alias("group")).agg(parts).where("parts > 1")
+            without_salt = F.substring_index("group", "#", 1).alias("group")
+            heavy = demand.zones.groupBy(without_salt).agg(parts).where("parts > 1")
             finer = F.concat_ws("/", "group", self._name(objects, F.coalesce("parts", F.lit(1)), by_region=True))
             split = homes.join(stage_for_join(heavy), "group", "left").withColumn("group", finer).drop("parts")
             grouped = _salted(split, objects.count)

@@ -19,7 +19,9 @@ pairs AS (
     JOIN observations o ON o.obs_time = m.track_time
     JOIN feed_catalog USING (resolution)
     WHERE distance < lat_step
-    QUALIFY row_number() OVER (PARTITION BY buoy_id, track_time, resolution ORDER BY distance, o.lat, o.lon, o.u, o.v) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY buoy_id, track_time, resolution ORDER BY distance, o.lat, o.lon, o.u, o.v
+    ) = 1
 )
 SELECT
     resolution,

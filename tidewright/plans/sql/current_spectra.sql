@@ -19,7 +19,8 @@ terms AS (
 powers AS (
     SELECT
         resolution, lat, lon, k,
-        (pow(sum(x * cos(angle) + y * sin(angle)), 2) + pow(sum(y * cos(angle) - x * sin(angle)), 2)) / (168 * n) AS power
+        (pow(sum(x * cos(angle) + y * sin(angle)), 2) + pow(sum(y * cos(angle) - x * sin(angle)), 2))
+            / (168 * n) AS power
     FROM terms
     GROUP BY resolution, lat, lon, monday, k, n
 )

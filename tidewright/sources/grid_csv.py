@@ -50,7 +50,7 @@ def read_grid_files(
         "try_validate_utf8(value) AS line_text",
     )
     placed = described.where(F.lit(files)).withColumn("position", F.monotonically_increasing_id())
-    rows = placed.withColumns({"size": F.lit(1), "wanted": F.lit(True)}) if lines is None else _fold_others(placed, lines)
+    rows = placed.selectExpr("*", "1 AS size", "true AS wanted") if lines is None else _fold_others(placed, lines)
     return _with_line_numbers(stage(rows)).where("wanted").select(*ORIGIN, "line_text")
 
 

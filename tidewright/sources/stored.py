@@ -143,7 +143,7 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in sorted(set(present) - self.version.folders())]
 
     def _latest_small_writes(self, folder: str) -> list[str]:
-        """The last two writes, and each before them that is no larger than all after it, so a row is seldom rewritten."""
+        """The last two writes, and each before that is no larger than all after it, so a row is seldom rewritten."""
         paths = [f"{write}/{folder}" for write in self.version.writes[folder]]
         sizes = list(map(self._folder.size_of, paths))
         first = len(paths) - 2
