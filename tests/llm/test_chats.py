@@ -105,7 +105,7 @@ def test_any_text_survives_the_template_and_cannot_forge_a_turn(spark, template)
     conversations += [[("assistant", text) for text in [*ODD_TEXTS, "<" + "\\" * 300_000]], EXCHANGE * 10_000]
     formatted, mask = F.col("formatted"), F.col("loss_mask")
     read_back = template.format_chats(chats(spark, conversations)).select(
-        "conv_id", template.parse(formatted), template.trained_text(formatted, mask), F.length(formatted), F.length(mask)
+        "conv_id", template.parse(formatted), template.trained_text(formatted, mask), *map(F.length, (formatted, mask))
     )
     for turns, (_, parsed, trained, n_chars, n_marks) in zip(conversations, sorted(read_back.collect()), strict=True):
         assert parsed == [(role, text or "") for role, text in turns]

@@ -46,8 +46,8 @@ def brute_force(rows: list[tuple], target_ids: set[int], settings: ModelSettings
         return statistics.fmean(bits)
 
     return [
-        (row[0], len(tokens) - 1, loss(tokens, target, counts if chosen else Counter()), loss(tokens, background, counts))
-        for row, tokens, counts, chosen in zip(rows, sequences, own, in_target)
+        (row[0], len(text) - 1, loss(text, target, counts if chosen else Counter()), loss(text, background, counts))
+        for row, text, counts, chosen in zip(rows, sequences, own, in_target)
     ]
 
 

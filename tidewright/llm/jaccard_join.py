@@ -141,7 +141,7 @@ def _candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     prefix = F.slice("tokens", 1, (F.col("n_tokens") - after_prefix).cast("int"))
     entries = nodes.select("node", "block", "size", "n_tokens", F.posexplode(prefix).alias("position", "token"))
 
-    # If this is the first token in common, the overlap is at most what is left from here, which limits a partner's size.
+    # If this is the first token in common, the overlap is at most what is left, which limits a partner's size.
     reach = F.expr(f"(n_tokens - position) * {above + below} div {above} - size")
     entries = entries.select("token", "node", "block", "size", reach.alias("reach"))
     postings = entries.groupBy("token", F.col("block").alias("other")).agg(

@@ -73,8 +73,8 @@ def _disclosures(docs: DataFrame, carriers: DataFrame, rule: DisclosureRule) ->
     """Each ``entity`` with every ``term`` that discloses too much of it."""
     contexts = text_function(partial(contexts_of, rule.window), "array<struct<entity: string, terms: array<string>>>")
     nearby = carriers.select("digest", F.inline(contexts("text"))).withColumn("term", F.explode("terms"))
-    pairs = nearby.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.count_distinct("digest").alias("texts"))
-    pairs = stage(pairs.where(F.col("texts") >= rule.min_texts))
+    counts = [F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts")]
+    pairs = stage(nearby.groupBy("entity", "term").agg(*counts).where(F.col("n_texts") >= rule.min_texts))
 
     mentions = carriers.select(F.explode("entities").alias("entity"))
     entities = stage(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))

@@ -61,7 +61,8 @@ WITH texts AS (
 ), tried AS (
     SELECT id AS doc_id, place, run[:size] AS run FROM ahead, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
 ), hits AS (
-    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS hit FROM tried JOIN windows USING (run)
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS hit
+    FROM tried JOIN windows USING (run)
 )
 SELECT
     d.id AS doc_id,
