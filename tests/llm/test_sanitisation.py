@@ -75,8 +75,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, letter
     # Of 100 documents, 3 have the address and 5 the surname, 2 of them near it: ln(100 * 2 / 15) / ln(100 / 3) = 0.739.
     docs = documents(spark, enumerate(letters))
     strict, lenient = (
-        [row.text for row in sorted(sanitisation.sanitise_documents(docs, DisclosureRule(limit)).collect())]
-        for limit in (0.73, 0.74)
+        [row.text for row in sorted(sanitisation.sanitise_documents(docs, rule).collect())]
+        for rule in (DisclosureRule(0.73, min_texts=2), DisclosureRule(0.74, min_texts=2))
     )
     assert strict[:3] == [
         "Write to mar* of [TERM] at [EMAIL] today",
@@ -90,7 +90,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, letter
 def test_odd_rows_keep_their_place_and_clean_texts_are_untouched(spark):
     rows = with_odd_rows([f"pay {CARD}.", "version 1.2.3.400 costs 4111 1111 1111 1112"]) + [(None, f"pay {CARD}.")]
     found = sanitisation.sanitise_documents(documents(spark, rows)).collect()
-    masked = ("pay [CARD].", [("card", 4, 23, "[CARD]")])
+    masked = ("[TERM] [CARD].", [("card", 4, 23, "[CARD]"), ("term", 0, 3, "[TERM]")])
     expected = [(doc_id, *(masked if text == rows[0][1] else (text, []))) for doc_id, text in rows]
     assert in_any_order((row.doc_id, row.text, list(map(tuple, row.spans))) for row in found) == in_any_order(expected)
 

@@ -37,12 +37,12 @@ _SANITISED = pa.struct({"text": pa.string(), "spans": _SPANS})
 @dataclass(frozen=True)
 class DisclosureRule:
     """A term is risky above ``max_disclosure``, given that it stands within ``window`` words of the entity in at
-    least ``min_texts`` different texts. One text alone would tie every rare word in it to the entity.
+    least ``min_texts`` different texts. One is enough by default, so that a name is caught that occurs only once.
     """
 
     max_disclosure: float = 0.9
     window: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
 
 
 def sanitise_documents(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:
