@@ -10,15 +10,16 @@ character U+2581, which would otherwise come back as a space. Neither direction
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidewright.llm.kernels.arrays import slices_within
+from tidewright.llm.kernels.arrays import slices_within, to_struct
 from tidewright.llm.kernels.lattice import n_best_segmentations
 from tidewright.llm.kernels.pieces import PieceModel
 from tidewright.llm.kernels.text import SLICE_BYTES
@@ -26,6 +27,10 @@ from tidewright.llm.runtime import text_function
 
 N_BEST = 3
 
+# The more text a slice has, the more of its words share a lattice.
+_SLICE_BYTES = 2 * SLICE_BYTES
+_SEGMENTATIONS = "array<struct<score: double, ids: array<int>>>"
+
 
 class PieceCodec:
     """Encodes and decodes with a ``.model`` file, which is read once and travels to the executors with the tasks."""
@@ -38,10 +43,7 @@ class PieceCodec:
 
         Equal scores come in an order that the text alone decides. A null or empty text has one, of no ids and score 0.
         """
-        if n_best < 1:
-            raise ValueError("n_best must be at least 1")
-        kernel = partial(n_best_segmentations, self.model, n_best)
-        return text_function(kernel, "array<struct<score: double, ids: array<int>>>", 3 * SLICE_BYTES)(text)
+        return text_function(self._kernel(n_best), _SEGMENTATIONS, _SLICE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, or null for null.
@@ -62,13 +64,26 @@ class PieceCodec:
         """Per document: ``doc_id``, the best segmentation's ``n_tokens``, ``ids`` and ``score``, the other
         segmentations as ``runners_up``, and ``round_trip``: whether decoding ``ids`` gives the text back.
         """
-        encoded = docs.select("doc_id", "text", self.segmentations("text", n_best).alias("found"))
-        best = F.col("found")[0]
-        return encoded.select(
+        model, segment = self.model, self._kernel(n_best)
+
+        # Decoding in the same task saves sending the ids to a second Python process.
+        def segment_and_check(texts: pa.Array) -> pa.Array:
+            found = segment(texts)
+            decoded = model.decode(pc.list_element(found, 0).field("ids"))
+            return to_struct(found=found, round_trip=pc.equal(decoded, texts.fill_null("")))
+
+        checked = text_function(segment_and_check, f"found {_SEGMENTATIONS}, round_trip boolean", _SLICE_BYTES)
+        best = F.col("encoded.found")[0]
+        return docs.select("doc_id", checked("text").alias("encoded")).select(
             "doc_id",
             F.size(best["ids"]).cast("long").alias("n_tokens"),
             best["ids"].alias("ids"),
             best["score"].alias("score"),
-            F.slice("found", 2, n_best).alias("runners_up"),
-            (self.decode(best["ids"]) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+            F.slice("encoded.found", 2, n_best).alias("runners_up"),
+            "encoded.round_trip",
         )
+
+    def _kernel(self, n_best: int) -> Callable[[pa.Array], pa.Array]:
+        if n_best < 1:
+            raise ValueError("n_best must be at least 1")
+        return partial(n_best_segmentations, self.model, n_best)
