@@ -76,11 +76,12 @@ def test_any_damage_to_a_block_is_noticed():
 def test_encoding_word_by_word_equals_the_library(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
     definition = Path(WORD_TOKENIZER).read_text(encoding="utf-8")
-    assert BatchTokenizer.works_word_by_word(definition)
-    ours, library = BatchTokenizer(definition, word_by_word=True), Tokenizer.from_file(WORD_TOKENIZER)
-    parts = st.sampled_from([*"aZ' \n\t1.Σİ́ \x1c\x85\x00🌊", "'s", "<|endoftext|>"]) | st.text(max_size=2)
+    word_ends = tokenizing.word_end_ids(definition)
+    assert word_ends
+    ours, library = BatchTokenizer(definition, word_ends), Tokenizer.from_file(WORD_TOKENIZER)
+    parts = st.sampled_from([*"aZ' \n\t1.,Σİ́ \x1c\x85\x00🌊", "'s", "<|endoftext|>"]) | st.text(max_size=2)
 
-    @settings(deadline=None)
+    @settings(deadline=None, max_examples=400)
     @given(st.lists(st.lists(parts, max_size=15).map("".join), max_size=4))
     def check(texts):
         ids, offsets = ours.encode(pa.array(texts, pa.string()))

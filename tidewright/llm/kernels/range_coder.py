@@ -45,7 +45,7 @@ _LEAST_RANGE = _FULL_RANGE >> _DIGIT_BITS
 _ORDER_TWO_SLOTS = 1 << 12
 _ORDER_ZERO_RESERVE = _CERTAINTY >> 6
 _LEAST_WEIGHT = _CERTAINTY >> 9
-_CREDIT = 1 << 10
+_CREDIT = 1 << 8
 _STEPS_PER_REWEIGHING = 32
 
 
@@ -65,16 +65,17 @@ class _Mixer:
     """
 
     def __init__(self, n_lanes: int, n_symbols: int) -> None:
+        lanes = np.arange(n_lanes, dtype=np.int32)
         self.width = n_symbols + 2
-        self.base = np.arange(n_lanes) * self.width
-        self.counts = np.zeros(n_lanes * self.width, np.int16)
-        self.after_one = np.full(n_lanes * self.width, -1, np.int16)
-        self.after_two = np.full(n_lanes * _ORDER_TWO_SLOTS, -1, np.int16)
-        self.pair_base = np.arange(n_lanes) * _ORDER_TWO_SLOTS
-        self.context_one, self.context_two = self.base + n_symbols + 1, self.pair_base
-        self.previous = np.zeros(n_lanes, np.int64)
-        self.n_used = np.zeros(n_lanes, np.int64)
-        self.step = 0
+        self.base = lanes * self.width
+        self.counts = np.zeros(n_lanes * self.width, np.int32)
+        self.previous, self.n_used = np.zeros((2, n_lanes), np.int32)
+        self.step, self.lessons = 0, []
+
+        # Orders 1 and 2 share one table of successors, and what concerns them has a row for each.
+        self.pair_base = len(self.counts) + lanes * _ORDER_TWO_SLOTS
+        self.successors = np.full(len(self.counts) + n_lanes * _ORDER_TWO_SLOTS, -1, np.int16)
+        self.contexts = np.array([self.base + n_symbols + 1, self.pair_base], np.int64)
 
         # Rows: novelty, order 1, order 2.
         self.credits = np.repeat([[6 * _CREDIT], [_CREDIT], [_CREDIT]], n_lanes, axis=1)
@@ -84,81 +85,85 @@ class _Mixer:
 
     def predict(self) -> None:
         """Look up what orders 1 and 2 expect next, and share out the probability."""
-        self.guess_one = self.after_one.take(self.context_one).astype(np.int64)
-        self.guess_two = self.after_two.take(self.context_two).astype(np.int64)
-        self.has_one, self.has_two = self.guess_one >= 0, self.guess_two >= 0
-        self.weight_one, self.weight_two = self.weights[1] * self.has_one, self.weights[2] * self.has_two
-        self.unit = (self.not_novel - self.weight_one - self.weight_two) // np.maximum(self.total, 1)
+        self.guesses = self.successors.take(self.contexts).astype(np.int32)
+        self.stakes = self.weights & ~_all_ones_if_negative(self.guesses)
+        self.unit = (self.not_novel - self.stakes[0] - self.stakes[1]) // (self.total + 1)
 
     def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the size of a symbol's share. The novel symbol comes last and gets all that is left."""
-        place = self.base + symbol
-        start = self.unit * self.below.take(place)
-        start += self.weight_one * (self.guess_one < symbol)
-        start += self.weight_two * (self.guess_two < symbol)
-        self.from_one = self.weight_one * (self.guess_one == symbol)
-        self.from_two = self.weight_two * (self.guess_two == symbol)
+        below, frequency = self.order_zero.take(self.base + symbol, axis=0).T
+        earlier = self.stakes & _all_ones_if_negative(self.guesses - symbol)
+        self.won = self.stakes * (self.guesses == symbol)
         self.is_novel = symbol == self.n_used
-        size = self.unit * self.frequency.take(place) + self.from_one + self.from_two
-        return start, np.where(self.is_novel, _CERTAINTY - start, size)
+        start = self.unit * below + earlier[0] + earlier[1]
+        return start, np.where(self.is_novel, _CERTAINTY - start, self.unit * frequency + self.won[0] + self.won[1])
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds ``point``. With the two guesses' weights taken out, it is a table lookup."""
+        """The symbol whose interval holds ``point``. With the two guesses' stakes taken out, it is a table lookup."""
         if self.owner is None:
             self._index_slots()
-        two_first = self.guess_two < self.guess_one
-        at_one = self.unit * self.below.take(self.base + self.guess_one) + self.weight_two * two_first
-        at_two = self.unit * self.below.take(self.base + self.guess_two) + self.weight_one * ~two_first
-        passed = np.minimum(np.maximum(point - at_one, 0), self.weight_one)
-        passed += np.minimum(np.maximum(point - at_two, 0), self.weight_two)
-        return self.owner.take(self.slot_base + np.minimum((point - passed) // self.unit, self.total)).astype(np.int64)
+        beyond = point - self.unit * self.order_zero.take(2 * (self.base + self.guesses))
+        second_is_lower = _all_ones_if_negative(self.guesses[1] - self.guesses[0])
+        beyond[0] -= self.stakes[1] & second_is_lower
+        beyond[1] -= self.stakes[0] & ~second_is_lower
+        passed = np.minimum(np.maximum(beyond, 0), self.stakes)
+        slot = np.minimum((point - passed[0] - passed[1]) // self.unit, self.total)
+        return self.owner.take(self.slot_base + slot).astype(np.int32)
 
     def learn(self, symbol: np.ndarray, size: np.ndarray) -> None:
         """Take in the symbol that came, whose :meth:`interval` had that size."""
-        self.credits[0] += _CREDIT * self.is_novel
-        self.credits[1] += _CREDIT * self.from_one // size
-        self.credits[2] += _CREDIT * self.from_two // size
-        self.chances[1] += self.has_one
-        self.chances[2] += self.has_two
-        self.n_used += self.is_novel
-        self.total += self.is_novel
-
-        self.after_one[self.context_one] = self.after_two[self.context_two] = symbol.astype(np.int16)
-        self.context_one = self.base + symbol
-        self.context_two = self.pair_base + ((self.previous * 2531 + symbol) & (_ORDER_TWO_SLOTS - 1))
-        self.counts[self.context_one] += 1
+        novelty = self.is_novel.astype(np.int32)
+        self.n_used += novelty
+        self.total += novelty
+        self.successors.put(self.contexts, symbol.astype(np.int16))
+        self.contexts[0] = self.base + symbol
+        self.contexts[1] = self.pair_base + ((self.previous * 2531 + symbol) & (_ORDER_TWO_SLOTS - 1))
         self.previous = symbol
 
         self.step += 1
-        if self.step % _STEPS_PER_REWEIGHING == 0:
-            self.chances[0] += _STEPS_PER_REWEIGHING
+        self.lessons.append((symbol, novelty, self.stakes, self.won, size))
+        if len(self.lessons) == _STEPS_PER_REWEIGHING:
+            self._take_stock(*map(np.array, zip(*self.lessons)))
+            self.lessons.clear()
             self._reweigh()
             if self.step.bit_count() == 1:
                 self._recount()
 
+    def _take_stock(
+        self, symbols: np.ndarray, novelties: np.ndarray, stakes: np.ndarray, won: np.ndarray, sizes: np.ndarray
+    ) -> None:
+        np.add.at(self.counts, (self.base + symbols).T.ravel(), np.int32(1))
+        self.credits[0] += _CREDIT * novelties.sum(axis=0, dtype=np.int32)
+        self.credits[1:] += (_CREDIT * won // sizes[:, None]).sum(axis=0, dtype=np.int32)
+        self.chances[0] += len(symbols)
+        self.chances[1:] += np.minimum(stakes, 1).sum(axis=0, dtype=np.int32)
+
     def _reweigh(self) -> None:
         """Weigh each prediction by its mean credit, leaving order 0 its reserve. Old evidence fades."""
         weights = self.credits * (_CERTAINTY // _CREDIT) // self.chances + _LEAST_WEIGHT
-        weights[0] = np.minimum(weights[0], _CERTAINTY - 2 * _ORDER_ZERO_RESERVE)
-        room = _CERTAINTY - _ORDER_ZERO_RESERVE - weights[0]
-        weights[1:] = weights[1:] * room // np.maximum(weights[1] + weights[2], room)
-        self.weights = weights
-        self.not_novel = _CERTAINTY - self.weights[0]
+        self.not_novel = np.maximum(_CERTAINTY - weights[0], 2 * _ORDER_ZERO_RESERVE).astype(np.int32)
+        room = self.not_novel - _ORDER_ZERO_RESERVE
+        self.weights = (weights[1:] * room // np.maximum(weights[1] + weights[2], room)).astype(np.int32)
         faded = self.chances - (self.chances >> 3)
         self.credits, self.chances = self.credits * faded // self.chances, faded
 
     def _recount(self) -> None:
-        """Renew order 0. Symbols that first come before the next recount have a count of 1 waiting."""
-        frequency = np.maximum(self.counts, 1).reshape(-1, self.width)
-        self.frequency = frequency.ravel()
-        self.below = (np.cumsum(frequency, axis=1, dtype=np.int16) - frequency).ravel()
-        self.total = self.below.take(self.base + self.n_used).astype(np.int64)
+        """Renew order 0: per symbol, the counts below it and its own. Symbols yet to come have a count of 1 waiting."""
+        frequency = np.maximum(self.counts, 1).astype(np.int16).reshape(-1, self.width)
+        below = np.cumsum(frequency, axis=1, dtype=np.int16) - frequency
+        self.order_zero = np.column_stack([below.ravel(), frequency.ravel()])
+        self.total = below.take(self.base + self.n_used).astype(np.int32)
         self.owner = None
 
     def _index_slots(self) -> None:
         """For decoding: the symbol that owns each unit of order 0's counts."""
-        self.owner = np.repeat(np.tile(np.arange(self.width, dtype=np.int16), len(self.base)), self.frequency)
-        self.slot_base = offsets_of(self.frequency.reshape(-1, self.width).sum(axis=1))[:-1]
+        frequency = self.order_zero[:, 1]
+        self.owner = np.repeat(np.tile(np.arange(self.width, dtype=np.int16), len(self.base)), frequency)
+        self.slot_base = offsets_of(frequency.reshape(-1, self.width).sum(axis=1))[:-1].astype(np.int32)
+
+
+def _all_ones_if_negative(values: np.ndarray) -> np.ndarray:
+    return values >> 31
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
@@ -193,11 +198,11 @@ def _encode_symbols(steps: np.ndarray, lengths: np.ndarray, n_symbols: int) -> l
     mixer = _Mixer(n_lanes, n_symbols)
     low, span = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_RANGE)
     sums = np.zeros((len(steps) * (_PROBABILITY_BITS + 1) // _DIGIT_BITS + 2, n_lanes), np.int64)
-    n_sums = np.zeros(n_lanes, np.int64)
+    next_sum = np.arange(n_lanes)
     codes, ends = [b""] * n_lanes, set(lengths.tolist())
 
     for step, symbol in enumerate(steps, 1):
-        symbol = symbol.astype(np.int64)
+        symbol = symbol.astype(np.int32)
         mixer.predict()
         start, size = mixer.interval(symbol)
         mixer.learn(symbol, size)
@@ -205,14 +210,15 @@ def _encode_symbols(steps: np.ndarray, lengths: np.ndarray, n_symbols: int) -> l
         low += span * start
         span *= size
 
-        narrow = np.flatnonzero(span < _LEAST_RANGE)
-        sums[n_sums[narrow], narrow] = low[narrow]
-        n_sums[narrow] += 1
+        (narrow,) = (span < _LEAST_RANGE).nonzero()
+        places = next_sum[narrow]
+        sums.put(places, low[narrow])
+        next_sum[narrow] = places + n_lanes
         low[narrow] = 0
         span[narrow] <<= _DIGIT_BITS
         if step in ends:
             for lane in np.flatnonzero(lengths == step):
-                codes[lane] = _carry(np.append(sums[: n_sums[lane], lane], low[lane]))
+                codes[lane] = _carry(np.append(sums[: next_sum[lane] // n_lanes, lane], low[lane]))
     return codes
 
 
@@ -225,26 +231,28 @@ def _carry(sums: np.ndarray) -> bytes:
 def _decode_symbols(codes: Sequence[bytes], lengths: np.ndarray, n_symbols: int) -> np.ndarray:
     """Follow the encoder's ranges. ``offset`` is how far above their low end the coded number lies."""
     mixer = _Mixer(len(codes), n_symbols)
-    digits = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
+    digits = np.frombuffer(b"".join([*codes, bytes(4)]), ">u4").astype(np.uint32)
     cursor = offsets_of([len(code) // 4 for code in codes])[:-1] + 2
     offset = (digits[cursor - 2].astype(np.int64) << _DIGIT_BITS) | digits[cursor - 1]
     span = np.full(len(codes), _FULL_RANGE)
-    steps = np.zeros((lengths.max(), len(codes)), np.int16)
+    steps, ends = np.zeros((lengths.max(), len(codes)), np.int16), set(lengths.tolist())
 
     for step in range(len(steps)):
-        # A lane that has ended repeats its first symbol.
-        offset *= lengths > step
+        if step in ends:
+            # A lane that has ended reads zeros, and so repeats its first symbol.
+            offset[lengths == step], cursor[lengths == step] = 0, len(digits)
         mixer.predict()
         span >>= _PROBABILITY_BITS
-        steps[step] = symbol = mixer.symbol_at(offset // span)
+        steps[step] = symbol = mixer.symbol_at((offset // span).astype(np.int32))
         start, size = mixer.interval(symbol)
         mixer.learn(symbol, size)
         offset -= span * start
         span *= size
 
-        narrow = np.flatnonzero(span < _LEAST_RANGE)
-        offset[narrow] = (offset[narrow] << _DIGIT_BITS) | digits.take(cursor[narrow], mode="clip")
-        cursor[narrow] += 1
+        (narrow,) = (span < _LEAST_RANGE).nonzero()
+        places = cursor[narrow]
+        offset[narrow] = (offset[narrow] << _DIGIT_BITS) | digits.take(places, mode="clip")
+        cursor[narrow] = places + 1
         span[narrow] <<= _DIGIT_BITS
     return steps
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,44 +12,52 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidewright.llm.kernels.arrays import from_lists, offsets_of, ranges
-from tidewright.llm.kernels.text import NON_SPACE, split_words
+from tidewright.llm.kernels.text import Words, byte_classes, classify, cut_into_words, utf8_bytes
 
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS = 2_000_000
 
-_WORDS_PER_CALL = 2000
-_SPACED_PROBE = " A's\tb,\n\nc1\r\n \x0b\x0c(é) "
+_WORDS_PER_CALL = 200
+_LETTER, _STOP = 1, 2
+_KINDS = byte_classes(rb"[A-Za-z]", rb"[.,]", rb"[^\x20\x09-\x0D]")
+_PROBE = " A's\tb,\n\nc1.\r\n \x0b\x0c(é) e.g., it's... "
+
+
+def word_end_ids(definition: str) -> list[int]:
+    """The ids that end a word, if the tokenizer that this JSON defines encodes word by word; otherwise none."""
+    model = json.loads(definition)["model"]
+    if not (suffix := model.get("end_of_word_suffix")) or model.get("dropout"):
+        return []
+    tokenizer, words = Tokenizer.from_str(definition), _split(pa.array([_PROBE]))
+    listed = words.vocabulary.take(words.ids).tolist()
+    by_words = tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+    added = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.string())
+    if by_words.ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids or (_split(added).counts != 1).any():
+        return []
+    return [token_id for token, token_id in model["vocab"].items() if token.endswith(suffix)]
 
 
 class BatchTokenizer:
     """Encodes texts without adding special tokens.
 
-    A tokenizer that marks word ends and drops white space treats each word alike wherever it stands. For such a one,
+    A tokenizer that has ``word_ends`` and drops white space treats each word alike wherever it stands. For such a one,
     each distinct word is encoded once and remembered. Any other gets the texts as they are.
     """
 
-    def __init__(self, definition: str, word_by_word: bool) -> None:
+    def __init__(self, definition: str, word_ends: list[int]) -> None:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.word_by_word = word_by_word
+        self.ends_word = np.isin(np.arange(self.tokenizer.get_vocab_size()), word_ends)
         self._forget()
 
-    @staticmethod
-    def works_word_by_word(definition: str) -> bool:
-        """Whether the tokenizer that this JSON defines marks word ends and takes no notice of white space."""
-        model = json.loads(definition)["model"]
-        if not model.get("end_of_word_suffix") or model.get("dropout"):
-            return False
-        tokenizer = Tokenizer.from_str(definition)
-        by_words = tokenizer.encode(_SPACED_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        return by_words.ids == tokenizer.encode(_SPACED_PROBE, add_special_tokens=False).ids
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. A null text is empty."""
-        if not self.word_by_word:
+        if not self.ends_word.any():
             encoded = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
             return from_lists(pa.array(encoded, pa.list_(pa.uint32())))
-        words = split_words(texts, NON_SPACE)
+        words = _split(texts)
         entries = self._entries(words.vocabulary)
         firsts = self.offsets[entries]
         lengths = (self.offsets[entries + 1] - firsts)[words.ids]
@@ -60,21 +70,40 @@ class BatchTokenizer:
         place = pc.index_in(self.words, value_set=vocabulary).fill_null(-1).to_numpy()
         entries = np.full(len(vocabulary), -1)
         entries[place[place >= 0]] = np.flatnonzero(place >= 0)
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self.words) + np.arange(len(unknown))
-        self._remember(vocabulary.take(unknown))
+        is_plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_words)):
+            unknown = np.flatnonzero(chosen & (entries < 0))
+            entries[unknown] = len(self.words) + np.arange(len(unknown))
+            self._remember(vocabulary.take(unknown), encode)
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
-        ids, lengths = [self.ids], [np.diff(self.offsets)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+    def _remember(self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        parts = [encode(listed[first : first + _WORDS_PER_CALL]) for first in range(0, len(listed), _WORDS_PER_CALL)]
+        ids, lengths = map(np.concatenate, zip((self.ids, np.diff(self.offsets)), *parts))
+        self.words, self.ids, self.offsets = pa.concat_arrays([self.words, words]), ids, offsets_of(lengths)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, and how many each has."""
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same at half the cost, for words of letters: as one text, which the ids that end a word cut up again."""
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_words(words)
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.large_string())
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+
+def _split(texts: pa.Array) -> Words:
+    """Cut at ASCII white space, and before a full stop or comma that follows a letter."""
+    data, offsets = utf8_bytes(texts)
+    kinds = classify(data, _KINDS)
+    before, after = kinds[:-1], kinds[1:]
+    cuts = ((before == 0) != (after == 0)) | ((before == _LETTER) & (after == _STOP))
+    return cut_into_words(data, offsets, cuts, kinds)

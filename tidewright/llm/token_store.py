@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tidewright.llm.kernels.arrays import offsets_of
 from tidewright.llm.kernels.range_coder import MAX_BLOCK_IDS
 from tidewright.llm.kernels.segments import read_segment, write_segments
-from tidewright.llm.kernels.tokenizing import BatchTokenizer
+from tidewright.llm.kernels.tokenizing import BatchTokenizer, word_end_ids
 
 SEGMENT_SCHEMA = "shard long, first long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
@@ -52,11 +52,11 @@ def write_tokens(
 ) -> None:
     """Encode every text with a ``tokenizers`` JSON file, append ``end_id``, and write the store to a new folder."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    word_by_word = BatchTokenizer.works_word_by_word(definition)
+    word_ends = word_end_ids(definition)
     block_ids, segment_ids = layout.block_ids, layout.segment_ids
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(definition, word_by_word)
+        tokenizer = BatchTokenizer(definition, word_ends)
         return write_segments(TaskContext.get().partitionId(), batches, tokenizer, end_id, segment_ids, block_ids)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
