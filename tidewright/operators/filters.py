@@ -69,16 +69,16 @@ def in_requested_windows(observations: DataFrame, requests: DataFrame) -> DataFr
         return observations.limit(0)
 
     keeps_tiers = len({span.tier for span in listed}) <= MAX_LISTED_TIERS
-    spans_of = defaultdict(list)
-    for span in sorted(listed, key=lambda span: span.first):
-        spans_of[span.tier if keeps_tiers else None].append(span)
-
-    on_day, in_range = [], []
-    for tier, spans in spans_of.items():
-        has_tier = F.lit(True) if tier is None else F.col("resolution") == tier
-        on_day.append(has_tier & F.expr(f"unix_date(obs_day) IN ({', '.join({str(span.day) for span in spans})})"))
-        in_range.append(has_tier & _within_any(spans))
-    return with_day(observations).where(reduce(operator.or_, on_day) & reduce(operator.or_, in_range))
+    days_of = defaultdict(set)
+    for span in listed:
+        days_of[span.tier if keeps_tiers else None].add(span.day)
+
+    def on_days(tier: str | None) -> Column:
+        is_listed = F.expr(f"unix_date(obs_day) IN ({', '.join(map(str, sorted(days_of[tier])))})")
+        return is_listed if tier is None else (F.col("resolution") == tier) & is_listed
+
+    in_ranges = _within_any(sorted(listed, key=lambda span: span.first))
+    return with_day(observations).where(reduce(operator.or_, map(on_days, days_of)) & in_ranges)
 
 
 def at_times_of(observations: DataFrame, rows: DataFrame) -> DataFrame:
