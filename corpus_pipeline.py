@@ -3,11 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``labels`` and ``benchmark``. All
 but the last return the columns of ``docs``. Each result is written as Parquet and read back for the next stage, so
 the loss of an executor never costs more than part of one stage.
+
+Run it with ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tidewright.llm import decontamination, jaccard_join, line_dedup, quality_ru
 from tidewright.llm.jobs import PIECE_MODEL, tokenizer_path
 from tidewright.llm.runtime import configure, read_table
 from tidewright.llm.sentence_pieces import PieceCodec
+from tidewright.session import open_session
 from tidewright.sources.staging import stage_outcome
 
 
@@ -60,8 +63,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage_outcome(spark, partial(apply_stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``. A stage's table is freed once the next one is written."""
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, apply_stage = STAGES[n_stages - 1]
+        return stage_outcome(spark, lambda: apply_stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.data).write.parquet(options.output)
