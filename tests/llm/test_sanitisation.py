@@ -67,7 +67,7 @@ def letters() -> list[str]:
         "Marlowick " + prose(1, 30) + " qqqb mw@example.org",
         "Quenby has +1 (555) 010-0199 and knows Marlowick today",
         "Quenby has +1 (555) 010-0199 and knows Marlowick today",
-        *(f"Write today from the market of {prose(seed, 30)} at which one reads" for seed in range(1, 96)),
+        *(f"Write today to and from the market of {prose(seed, 30)} at which one reads" for seed in range(1, 96)),
     ]
 
 

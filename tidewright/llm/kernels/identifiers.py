@@ -6,10 +6,9 @@ words with the same first letters.
 
 from __future__ import annotations
 
-import bisect
 import re
-import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,11 +33,13 @@ _PATTERNS = {
 }
 _NEEDED_CHARACTER = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+# Stands for each character of an identifier in a lower-cased text, which cannot have it otherwise.
+_HIDDEN = "X"
 
 
 class Span(NamedTuple):
-    """A stretch of a text and its ``value``: the identifier in a standard form, or the lower-cased word."""
+    """An identifier in a text, with its ``value`` in a standard form."""
 
     kind: str
     start: int
@@ -67,18 +68,19 @@ def contexts_of(window: int, texts: pa.Array) -> pa.Array:
     contexts = []
     for text in texts.to_pylist():
         found = list(identifiers(text))
-        words = _free_words(text, found)
-        starts, nearby = [word.start for word in words], {}
+        forward = _lowered_without(text, found)
+        backward, nearby = forward[::-1], {}
         for span in found:
-            place = bisect.bisect_left(starts, span.start)
-            nearby.setdefault(span.value, set()).update(_terms(words[max(0, place - window) : place + window]))
+            after = [word[0] for word in islice(_WORD.finditer(forward, span.start), window + 1)]
+            before = [word[0][::-1] for word in islice(_WORD.finditer(backward, len(text) - span.end), window + 1)]
+            nearby.setdefault(span.value, set()).update(_terms(before + after))
         contexts.append([(entity, list(terms)) for entity, terms in nearby.items()])
     return pa.array(contexts, pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.string())})))
 
 
 def terms_of(texts: pa.Array) -> pa.Array:
     """Per text, its distinct terms outside identifiers."""
-    terms = [list(_terms(_free_words(text, list(identifiers(text))))) for text in texts.to_pylist()]
+    terms = [list(_terms(_WORD.findall(_lowered_without(text, identifiers(text))))) for text in texts.to_pylist()]
     return pa.array(terms, pa.list_(pa.string()))
 
 
@@ -101,11 +103,11 @@ def sanitise(text: str, risky_terms: set[str]) -> tuple[str, list[tuple[str, int
     """The text without its identifiers and risky terms, and each changed span's kind, start, end and replacement."""
     found = list(identifiers(text))
     changes = [(span.kind, span.start, span.end, f"[{span.kind.upper()}]") for span in found]
-    for word in _free_words(text, found) if risky_terms else []:
-        stem = _stem(word.value)
-        if word.value in risky_terms or stem in risky_terms:
+    for word in _WORD.finditer(_lowered_without(text, found)) if risky_terms else []:
+        stem = _stem(word[0])
+        if (word[0] in risky_terms or stem in risky_terms) and _HIDDEN not in word[0]:
             is_safe = stem is not None and stem not in risky_terms
-            changes.append((word.kind, word.start, word.end, stem if is_safe else f"[{word.kind.upper()}]"))
+            changes.append((TERM_KIND, *word.span(), stem if is_safe else f"[{TERM_KIND.upper()}]"))
 
     parts, done = [], 0
     for _, start, end, replacement in sorted(changes, key=lambda change: change[1]):
@@ -132,21 +134,21 @@ def _passes_luhn(digits: str) -> bool:
     return sum(sum(divmod(int(digit) << (place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
 
 
-def _free_words(text: str, found: list[Span]) -> list[Span]:
-    """The words that no identifier overlaps."""
-    taken = bytearray(len(text))
-    for span in found:
-        taken[span.start : span.end] = b"\x01" * (span.end - span.start)
-    words = _WORD.finditer(text.translate(_LOWER_CASE))
-    return [Span(TERM_KIND, *word.span(), word[0]) for word in words if taken.find(1, *word.span()) < 0]
+def _lowered_without(text: str, found: Iterable[Span]) -> str:
+    """The text with A to Z lower-cased and its identifiers hidden. Every position stays the same."""
+    lowered, parts, done = text.encode().lower().decode(), [], 0
+    for span in sorted(found, key=lambda span: span.start):
+        parts += [lowered[done : span.start], _HIDDEN * (span.end - max(done, span.start))]
+        done = max(done, span.end)
+    return "".join([*parts, lowered[done:]])
 
 
 def _stem(word: str) -> str | None:
     return word[:STEM_LETTERS] + STEM_MARK if len(word) > STEM_LETTERS else None
 
 
-def _terms(words: list[Span]) -> set[str]:
-    return {term for word in words for term in (word.value, _stem(word.value)) if term}
+def _terms(words: list[str]) -> set[str]:
+    return {term for word in set(words) if _HIDDEN not in word for term in (word, _stem(word)) if term}
 
 
 def _distinct_pairs(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -56,7 +56,7 @@ def sanitise_documents(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
     mentions_any = F.size("entities") > 0
     carriers = stage(scanned.where(mentions_any).withColumn("digest", F.unhex(F.md5("text"))))
     with short_lived_shuffles(spark):
-        risky = stage_outcome(spark, lambda: _risky_terms_per_text(carriers, _disclosures(docs, carriers, rule)))
+        risky = stage_outcome(spark, partial(_risky_terms_per_text, docs, carriers, rule))
 
     def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), terms.to_pylist())
@@ -69,32 +69,34 @@ def sanitise_documents(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
     return rewritten.select("doc_id", "sanitised.*").union(untouched)
 
 
-def _disclosures(docs: DataFrame, carriers: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """Each ``entity`` with every ``term`` that discloses too much of it."""
+def _risky_terms_per_text(docs: DataFrame, carriers: DataFrame, rule: DisclosureRule) -> DataFrame:
+    """Per text ``digest``, the ``terms`` anywhere in it that disclose an entity which it mentions."""
     contexts = text_function(partial(contexts_of, rule.window), "array<struct<entity: string, terms: array<string>>>")
-    nearby = carriers.select("digest", F.inline(contexts("text"))).withColumn("term", F.explode("terms"))
-    counts = [F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts")]
-    pairs = stage(nearby.groupBy("entity", "term").agg(*counts).where(F.col("n_texts") >= rule.min_texts))
+    around = carriers.select("digest", F.inline(contexts("text")))
+    nearby = stage(around.select("digest", "entity", F.explode("terms").alias("term")))
+    mentions = carriers.select("digest", F.explode("entities").alias("entity"))
+    disclosures = stage(_disclosures(docs, mentions, nearby, rule))
+
+    # A text can have a term away from the entity only if each of the two also occurs without the other near it.
+    apart = disclosures.where("n_both < least(n_entity, n_term)")
+    exposed = stage(mentions.distinct().join(stage(apart.select("entity").distinct()), "entity"))
+    texts = carriers.join(stage_for_join(exposed.select("digest").distinct()), "digest").dropDuplicates(["digest"])
+    anywhere = texts.select("digest", F.explode(text_function(terms_of, "array<string>")("text")).alias("term"))
+    distant = anywhere.join(apart, "term").join(exposed, ["digest", "entity"], "left_semi")
+
+    revealing = nearby.join(disclosures, ["entity", "term"]).unionByName(distant)
+    return revealing.groupBy("digest").agg(F.collect_set("term").alias("terms"))
+
 
-    mentions = carriers.select(F.explode("entities").alias("entity"))
+def _disclosures(docs: DataFrame, mentions: DataFrame, nearby: DataFrame, rule: DisclosureRule) -> DataFrame:
+    """Each ``entity`` with every ``term`` that discloses too much of it, and their counts."""
+    counts = [F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts")]
+    pairs = nearby.groupBy("entity", "term").agg(*counts).where(F.col("n_texts") >= rule.min_texts)
     entities = stage(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))
     partial_counts = summarise_texts(docs, count_terms, "term string, n_term long")
-    needed = partial_counts.withColumn("key", F.xxhash64("term")).join(
-        stage_for_join(pairs.select(F.xxhash64("term").alias("key")).distinct()), "key", "left_semi"
-    )
-    terms = stage(needed.groupBy("term").agg(F.sum("n_term").alias("n_term")))
+    terms = stage(partial_counts.groupBy("term").agg(F.sum("n_term").alias("n_term")))
 
     information = F.log(docs.count() / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
     measured = pairs.join(entities, "entity").join(terms, "term")
-    return stage(measured.where(mutual_information > rule.max_disclosure * information).select("entity", "term"))
-
-
-def _risky_terms_per_text(carriers: DataFrame, disclosures: DataFrame) -> DataFrame:
-    """Per text ``digest``, the ``terms`` anywhere in it that disclose an entity which it mentions."""
-    mentions = carriers.select("digest", F.explode("entities").alias("entity"))
-    exposed = stage(mentions.distinct().join(stage(disclosures.select("entity").distinct()), "entity"))
-    texts = carriers.join(stage_for_join(exposed.select("digest").distinct()), "digest").dropDuplicates(["digest"])
-    terms = texts.select("digest", F.explode(text_function(terms_of, "array<string>")("text")).alias("term"))
-    revealing = terms.join(disclosures, "term").join(exposed, ["digest", "entity"], "left_semi")
-    return revealing.groupBy("digest").agg(F.collect_set("term").alias("terms"))
+    return measured.where(mutual_information > rule.max_disclosure * information)
