@@ -116,7 +116,8 @@ def test_odd_rows_come_back_in_order_across_shards_and_segments(spark, tmp_path,
 
 def test_a_store_that_lost_a_block_cannot_be_read(spark, tmp_path):
     whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
-    token_store.write_tokens(documents(spark, [(1, prose(1, 100))]), whole, WORD_TOKENIZER, 1, StoreLayout(block_ids=50))
+    docs = documents(spark, [(1, prose(1, 100))])
+    token_store.write_tokens(docs, whole, WORD_TOKENIZER, 1, StoreLayout(block_ids=50))
     spark.read.parquet(whole).withColumn("blocks", F.slice("blocks", 2, 99)).write.parquet(cut)
     with pytest.raises(PythonException, match="DamagedBlock"):
         token_store.read_tokens(spark, cut).collect()

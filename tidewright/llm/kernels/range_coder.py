@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +47,28 @@ _ORDER_TWO_SLOTS = 1 << 12
 _ORDER_ZERO_RESERVE = _CERTAINTY >> 6
 _LEAST_WEIGHT = _CERTAINTY >> 9
 _CREDIT = 1 << 8
-_STEPS_PER_REWEIGHING = 32
+_LESSON_STEPS = 32
+_COUNT_BITS = 16
+_COUNT_MASK = (1 << _COUNT_BITS) - 1
+
+# Where both orders guess the same symbol, the stake of order 2 lies after that of order 1.
+_LATER_IF_EQUAL = np.array([[0], [1]], np.int32)
 
 
 class DamagedBlock(ValueError):
     """A block's bytes, or the ids decoded from them, do not match their checksum."""
 
 
+class _Forecast(NamedTuple):
+    """The ``guesses`` of orders 1 and 2 with their ``stakes``, and the share of each of order 0's ``total`` counts."""
+
+    guesses: np.ndarray
+    stakes: np.ndarray
+    unit: np.ndarray
+    total: np.ndarray
+    n_used: np.ndarray
+
+
 class _Mixer:
     """Per lane, the probability of the next symbol as a weighted sum of four predictions.
 
@@ -62,6 +78,9 @@ class _Mixer:
 
     The weights are learned by online expectation-maximisation: each prediction is credited with its share of the
     probability that the true symbol got. An order whose context is new leaves its weight to order 0.
+
+    Weights and counts change only between *lessons* of 32 steps. The encoder knows all symbols, so it asks for a whole
+    lesson's intervals at once, with an axis of steps before the lanes. The decoder asks step by step.
     """
 
     def __init__(self, n_lanes: int, n_symbols: int) -> None:
@@ -69,13 +88,14 @@ class _Mixer:
         self.width = n_symbols + 2
         self.base = lanes * self.width
         self.counts = np.zeros(n_lanes * self.width, np.int32)
-        self.previous, self.n_used = np.zeros((2, n_lanes), np.int32)
-        self.step, self.lessons = 0, []
+        self.n_learned = 0
 
-        # Orders 1 and 2 share one table of successors, and what concerns them has a row for each.
+        # The first symbol is always 0, so it need not be novel.
+        self.n_used = np.ones(n_lanes, np.int32)
+
+        # Orders 1 and 2 share one table of successors, and what concerns them has a leading axis for the order.
         self.pair_base = len(self.counts) + lanes * _ORDER_TWO_SLOTS
         self.successors = np.full(len(self.counts) + n_lanes * _ORDER_TWO_SLOTS, -1, np.int16)
-        self.contexts = np.array([self.base + n_symbols + 1, self.pair_base], np.int64)
 
         # Rows: novelty, order 1, order 2.
         self.credits = np.repeat([[6 * _CREDIT], [_CREDIT], [_CREDIT]], n_lanes, axis=1)
@@ -83,60 +103,50 @@ class _Mixer:
         self._reweigh()
         self._recount()
 
-    def predict(self) -> None:
-        """Look up what orders 1 and 2 expect next, and share out the probability."""
-        self.guesses = self.successors.take(self.contexts).astype(np.int32)
-        self.stakes = self.weights & ~_all_ones_if_negative(self.guesses)
-        self.unit = (self.not_novel - self.stakes[0] - self.stakes[1]) // (self.total + 1)
-
-    def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the size of a symbol's share. The novel symbol comes last and gets all that is left."""
-        below, frequency = self.order_zero.take(self.base + symbol, axis=0).T
-        earlier = self.stakes & _all_ones_if_negative(self.guesses - symbol)
-        self.won = self.stakes * (self.guesses == symbol)
-        self.is_novel = symbol == self.n_used
-        start = self.unit * below + earlier[0] + earlier[1]
-        return start, np.where(self.is_novel, _CERTAINTY - start, self.unit * frequency + self.won[0] + self.won[1])
-
-    def symbol_at(self, point: np.ndarray) -> np.ndarray:
+    def contexts(self, second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The places in ``successors`` of what follows these symbols."""
+        pair = (second_last * 2531 + last) & (_ORDER_TWO_SLOTS - 1)
+        return np.array([self.base + last, self.pair_base + pair], np.int64)
+
+    def forecast(self, guesses: np.ndarray, n_used: np.ndarray) -> _Forecast:
+        """Share out the probability, given the successors of the contexts and the number of symbols used so far."""
+        guesses = guesses.astype(np.int32)
+        stakes = (self.weights if guesses.ndim == 2 else self.weights[:, None]) & _all_ones_if_negative(~guesses)
+        total = self.surplus + n_used
+        return _Forecast(guesses, stakes, (self.not_novel - stakes[0] - stakes[1]) // total, total, n_used)
+
+    def interval(self, forecast: _Forecast, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and the size of a symbol's share, and the stakes in it. The novel symbol gets all that is left."""
+        entry = self.order_zero.take(self.base + symbol)
+        earlier = forecast.stakes & _all_ones_if_negative(forecast.guesses - symbol)
+        won = forecast.stakes * (forecast.guesses == symbol)
+        start = forecast.unit * (entry >> _COUNT_BITS) + earlier[0] + earlier[1]
+        size = forecast.unit * (entry & _COUNT_MASK) + won[0] + won[1]
+        return start, np.where(symbol == forecast.n_used, _CERTAINTY - start, size), won
+
+    def symbol_at(self, forecast: _Forecast, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``. With the two guesses' stakes taken out, it is a table lookup."""
+        guesses, stakes, unit, total, _ = forecast
         if self.owner is None:
             self._index_slots()
-        beyond = point - self.unit * self.order_zero.take(2 * (self.base + self.guesses))
-        second_is_lower = _all_ones_if_negative(self.guesses[1] - self.guesses[0])
-        beyond[0] -= self.stakes[1] & second_is_lower
-        beyond[1] -= self.stakes[0] & ~second_is_lower
-        passed = np.minimum(np.maximum(beyond, 0), self.stakes)
-        slot = np.minimum((point - passed[0] - passed[1]) // self.unit, self.total)
-        return self.owner.take(self.slot_base + slot).astype(np.int32)
-
-    def learn(self, symbol: np.ndarray, size: np.ndarray) -> None:
-        """Take in the symbol that came, whose :meth:`interval` had that size."""
-        novelty = self.is_novel.astype(np.int32)
-        self.n_used += novelty
-        self.total += novelty
-        self.successors.put(self.contexts, symbol.astype(np.int16))
-        self.contexts[0] = self.base + symbol
-        self.contexts[1] = self.pair_base + ((self.previous * 2531 + symbol) & (_ORDER_TWO_SLOTS - 1))
-        self.previous = symbol
-
-        self.step += 1
-        self.lessons.append((symbol, novelty, self.stakes, self.won, size))
-        if len(self.lessons) == _STEPS_PER_REWEIGHING:
-            self._take_stock(*map(np.array, zip(*self.lessons)))
-            self.lessons.clear()
-            self._reweigh()
-            if self.step.bit_count() == 1:
-                self._recount()
-
-    def _take_stock(
-        self, symbols: np.ndarray, novelties: np.ndarray, stakes: np.ndarray, won: np.ndarray, sizes: np.ndarray
-    ) -> None:
+        beyond = point - unit * (self.order_zero.take(self.base + guesses) >> _COUNT_BITS)
+        beyond -= stakes[::-1] & _all_ones_if_negative(guesses[::-1] - guesses - _LATER_IF_EQUAL)
+        passed = np.minimum(np.maximum(beyond, 0), stakes)
+        slot = np.minimum((point - passed[0] - passed[1]) // unit, total)
+        return self.owner.take(self.slot_base + slot)
+
+    def learn(self, symbols: np.ndarray, stakes: np.ndarray, won: np.ndarray, sizes: np.ndarray) -> None:
+        """Take in the symbols of one lesson, and how each was predicted."""
         np.add.at(self.counts, (self.base + symbols).T.ravel(), np.int32(1))
-        self.credits[0] += _CREDIT * novelties.sum(axis=0, dtype=np.int32)
-        self.credits[1:] += (_CREDIT * won // sizes[:, None]).sum(axis=0, dtype=np.int32)
+        n_used = np.maximum(self.n_used, symbols.max(axis=0) + 1)
+        self.credits[0] += _CREDIT * (n_used - self.n_used)
+        self.credits[1:] += (_CREDIT * won // sizes).sum(axis=1, dtype=np.int32)
         self.chances[0] += len(symbols)
-        self.chances[1:] += np.minimum(stakes, 1).sum(axis=0, dtype=np.int32)
+        self.chances[1:] += np.minimum(stakes, 1).sum(axis=1, dtype=np.int32)
+        self.n_used, self.n_learned = n_used, self.n_learned + len(symbols)
+        self._reweigh()
+        if self.n_learned.bit_count() == 1:
+            self._recount()
 
     def _reweigh(self) -> None:
         """Weigh each prediction by its mean credit, leaving order 0 its reserve. Old evidence fades."""
@@ -149,17 +159,17 @@ class _Mixer:
 
     def _recount(self) -> None:
         """Renew order 0: per symbol, the counts below it and its own. Symbols yet to come have a count of 1 waiting."""
-        frequency = np.maximum(self.counts, 1).astype(np.int16).reshape(-1, self.width)
-        below = np.cumsum(frequency, axis=1, dtype=np.int16) - frequency
-        self.order_zero = np.column_stack([below.ravel(), frequency.ravel()])
-        self.total = below.take(self.base + self.n_used).astype(np.int32)
+        frequency = np.maximum(self.counts, 1).reshape(-1, self.width)
+        below = np.cumsum(frequency, axis=1, dtype=np.int32) - frequency
+        self.order_zero = (below << _COUNT_BITS) | frequency
+        self.surplus = below.take(self.base + self.n_used) - self.n_used
         self.owner = None
 
     def _index_slots(self) -> None:
         """For decoding: the symbol that owns each unit of order 0's counts."""
-        frequency = self.order_zero[:, 1]
-        self.owner = np.repeat(np.tile(np.arange(self.width, dtype=np.int16), len(self.base)), frequency)
-        self.slot_base = offsets_of(frequency.reshape(-1, self.width).sum(axis=1))[:-1].astype(np.int32)
+        frequency = self.order_zero & _COUNT_MASK
+        self.owner = np.repeat(np.tile(np.arange(self.width, dtype=np.int16), len(self.base)), frequency.ravel())
+        self.slot_base = offsets_of(frequency.sum(axis=1))[:-1].astype(np.int32)
 
 
 def _all_ones_if_negative(values: np.ndarray) -> np.ndarray:
@@ -192,20 +202,35 @@ def decode_blocks(frames: Sequence[bytes]) -> list[np.ndarray]:
     return blocks
 
 
+def _intervals(steps: np.ndarray, n_symbols: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Step by step, the start and the size of the interval of each lane's symbol."""
+    mixer = _Mixer(steps.shape[1], n_symbols)
+    history = np.zeros((2, steps.shape[1]), np.int32)
+    for first in range(0, len(steps), _LESSON_STEPS):
+        lesson = steps[first : first + _LESSON_STEPS]
+        history = np.concatenate([history[-2:], lesson])
+        contexts = mixer.contexts(history[:-2], history[1:-1])
+        guesses, n_used = np.empty(contexts.shape, np.int16), np.empty(lesson.shape, np.int32)
+        for step, symbol in enumerate(lesson):
+            n_used[step] = np.maximum(n_used[step - 1], history[step + 1] + 1) if step else mixer.n_used
+            for order, places in enumerate(contexts[:, step]):
+                guesses[order, step] = mixer.successors[places]
+                mixer.successors[places] = symbol
+        forecast = mixer.forecast(guesses, n_used)
+        starts, sizes, won = mixer.interval(forecast, history[2:])
+        mixer.learn(history[2:], forecast.stakes, won, sizes)
+        yield from zip(starts.astype(np.int64), sizes.astype(np.int64))
+
+
 def _encode_symbols(steps: np.ndarray, lengths: np.ndarray, n_symbols: int) -> list[bytes]:
     """Narrow each lane's range symbol by symbol. ``sums[i]`` is what was added to its low end at the i-th scale."""
     n_lanes = len(lengths)
-    mixer = _Mixer(n_lanes, n_symbols)
     low, span = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_RANGE)
     sums = np.zeros((len(steps) * (_PROBABILITY_BITS + 1) // _DIGIT_BITS + 2, n_lanes), np.int64)
     next_sum = np.arange(n_lanes)
     codes, ends = [b""] * n_lanes, set(lengths.tolist())
 
-    for step, symbol in enumerate(steps, 1):
-        symbol = symbol.astype(np.int32)
-        mixer.predict()
-        start, size = mixer.interval(symbol)
-        mixer.learn(symbol, size)
+    for step, (start, size) in enumerate(_intervals(steps, n_symbols), 1):
         span >>= _PROBABILITY_BITS
         low += span * start
         span *= size
@@ -236,16 +261,27 @@ def _decode_symbols(codes: Sequence[bytes], lengths: np.ndarray, n_symbols: int)
     offset = (digits[cursor - 2].astype(np.int64) << _DIGIT_BITS) | digits[cursor - 1]
     span = np.full(len(codes), _FULL_RANGE)
     steps, ends = np.zeros((lengths.max(), len(codes)), np.int16), set(lengths.tolist())
+    second_last = last = np.zeros(len(codes), np.int32)
+    n_used, lesson = mixer.n_used, []
 
     for step in range(len(steps)):
         if step in ends:
             # A lane that has ended reads zeros, and so repeats its first symbol.
             offset[lengths == step], cursor[lengths == step] = 0, len(digits)
-        mixer.predict()
+        contexts = mixer.contexts(second_last, last)
+        forecast = mixer.forecast(mixer.successors.take(contexts), n_used)
         span >>= _PROBABILITY_BITS
-        steps[step] = symbol = mixer.symbol_at((offset // span).astype(np.int32))
-        start, size = mixer.interval(symbol)
-        mixer.learn(symbol, size)
+        steps[step] = mixer.symbol_at(forecast, (offset // span).astype(np.int32))
+        for places in contexts:
+            mixer.successors[places] = steps[step]
+        second_last, last = last, steps[step].astype(np.int32)
+        n_used = np.maximum(n_used, last + 1)
+
+        start, size, won = mixer.interval(forecast, last)
+        lesson.append((last, forecast.stakes, won, size))
+        if len(lesson) == _LESSON_STEPS:
+            mixer.learn(*(np.array(parts).swapaxes(0, -2) for parts in zip(*lesson)))
+            lesson.clear()
         offset -= span * start
         span *= size
 

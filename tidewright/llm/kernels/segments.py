@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from tidewright.llm.kernels.tokenizing import BatchTokenizer
 
 _IDS_PER_BATCH = 1 << 20
 
+# Decoding costs less per id the more blocks go side by side, so segments are gathered until they have this many.
+_BLOCKS_AT_ONCE = 2000
+
 
 def write_segments(
     shard: int,
@@ -54,9 +58,27 @@ def write_segments(
         yield close_segment()
 
 
-def read_segment(segment: pa.StructScalar, shard_start: int) -> Iterator[pa.RecordBatch]:
-    """The documents of one segment, with their ids as bytes."""
-    ids = np.concatenate(decode_blocks(segment["blocks"].as_py()))
+def read_segments(shard_starts: Mapping[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of all segments, with their ids as bytes."""
+    for segments in _gathered(batches):
+        blocks = iter(decode_blocks([frame for segment in segments for frame in segment["blocks"].as_py()]))
+        for segment in segments:
+            ids = np.concatenate(list(islice(blocks, len(segment["blocks"]))))
+            yield from _documents(segment, ids, shard_starts[segment["shard"].as_py()])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.StructScalar]]:
+    segments, n_blocks = [], 0
+    for segment in (segment for batch in batches for segment in batch.to_struct_array()):
+        segments.append(segment)
+        n_blocks += len(segment["blocks"])
+        if n_blocks >= _BLOCKS_AT_ONCE:
+            yield segments
+            segments, n_blocks = [], 0
+    yield segments
+
+
+def _documents(segment: pa.StructScalar, ids: np.ndarray, shard_start: int) -> Iterator[pa.RecordBatch]:
     lengths = segment["lengths"].values.to_numpy()
     offsets = offsets_of(lengths)
     if len(ids) != offsets[-1]:

@@ -14,12 +14,12 @@ from tokenizers import Tokenizer
 from tidewright.llm.kernels.arrays import from_lists, offsets_of, ranges
 from tidewright.llm.kernels.text import Words, byte_classes, classify, cut_into_words, utf8_bytes
 
-MAX_REMEMBERED_WORDS = 2_000_000
+MAX_REMEMBERED_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 200
-_LETTER, _STOP = 1, 2
-_KINDS = byte_classes(rb"[A-Za-z]", rb"[.,]", rb"[^\x20\x09-\x0D]")
-_PROBE = " A's\tb,\n\nc1.\r\n \x0b\x0c(é) e.g., it's... "
+_LETTER, _MARK = 1, 2
+_KINDS = byte_classes(rb"[A-Za-z]", rb"[!#$%&*,.:;?]", rb"[^\x20\x09-\x0D]")
+_PROBE = " A's\tb,\n\nc1.\r\n \x0b\x0c(é) e.g., it's... a!b#c$d%e&f*g:h;i?"
 
 
 def word_end_ids(definition: str) -> list[int]:
@@ -101,9 +101,9 @@ class BatchTokenizer:
 
 
 def _split(texts: pa.Array) -> Words:
-    """Cut at ASCII white space, and before a full stop or comma that follows a letter."""
+    """Cut at ASCII white space, and before a common punctuation mark that follows a letter."""
     data, offsets = utf8_bytes(texts)
     kinds = classify(data, _KINDS)
     before, after = kinds[:-1], kinds[1:]
-    cuts = ((before == 0) != (after == 0)) | ((before == _LETTER) & (after == _STOP))
+    cuts = ((before == 0) != (after == 0)) | ((before == _LETTER) & (after == _MARK))
     return cut_into_words(data, offsets, cuts, kinds)

@@ -22,9 +22,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tidewright.llm.kernels.arrays import offsets_of
 from tidewright.llm.kernels.range_coder import MAX_BLOCK_IDS
-from tidewright.llm.kernels.segments import read_segment, write_segments
+from tidewright.llm.kernels.segments import read_segments, write_segments
 from tidewright.llm.kernels.tokenizing import BatchTokenizer, word_end_ids
 
 SEGMENT_SCHEMA = "shard long, first long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
@@ -55,9 +55,14 @@ def write_tokens(
     word_ends = word_end_ids(definition)
     block_ids, segment_ids = layout.block_ids, layout.segment_ids
 
+    # A Python worker loads a broadcast only once, so a tokenizer kept in one remembers its words from shard to shard.
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
+
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(definition, word_ends)
-        return write_segments(TaskContext.get().partitionId(), batches, tokenizer, end_id, segment_ids, block_ids)
+        if not per_worker.value:
+            per_worker.value.append(BatchTokenizer(definition, word_ends))
+        shard = TaskContext.get().partitionId()
+        return write_segments(shard, batches, per_worker.value[0], end_id, segment_ids, block_ids)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -76,11 +81,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     # One number per task that wrote the store.
     totals = segments.groupBy("shard").agg(F.sum("n_ids").alias("n_ids")).toArrow().sort_by("shard")
-    shards, shard_starts = totals["shard"].to_numpy(), offsets_of(totals["n_ids"].to_numpy())
-
-    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for segment in batch.to_struct_array():
-                yield from read_segment(segment, shard_starts[np.searchsorted(shards, segment["shard"].as_py())])
-
-    return segments.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
+    shard_starts = dict(zip(totals["shard"].to_pylist(), offsets_of(totals["n_ids"].to_numpy()).tolist()))
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return segments.mapInArrow(partial(read_segments, shard_starts), schema)
