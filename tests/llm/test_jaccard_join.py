@@ -71,6 +71,20 @@ def test_odd_rows_and_pairs_at_the_threshold_equal_brute_force(spark):
     assert in_any_order(jaccard_join.link_documents(documents(spark, rows)).collect()) == expected
 
 
+def test_thousands_of_copies_that_differ_in_a_word_of_their_own_are_compared_as_one(spark, monkeypatch):
+    compared, tile_links = [], jaccard_join._tile_links
+
+    def count_and_link(nodes, threshold):
+        compared.append(nodes.count())
+        return tile_links(nodes, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_tile_links", count_and_link)
+    texts = [prose(1, 100)] * 2000 + [f"{prose(1, 100)} page{number}" for number in range(2000)]
+    linked = jaccard_join.link_documents(documents(spark, enumerate(texts)))
+    assert {(row.component_id, row.n_links) for row in linked.collect()} == {(0, 3999)}
+    assert compared == [2]
+
+
 def test_one_row_of_each_component_stays(spark):
     rows = [(5, prose(1, 50)), (2, prose(1, 48)), (None, prose(1, 50)), (3, prose(2, 50)), (4, None), (6, None)]
     kept = jaccard_join.keep_one_per_component(documents(spark, [*rows, rows[1]]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -58,7 +58,7 @@ def write_segments(
         yield close_segment()
 
 
-def read_segments(shard_starts: Mapping[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_segments(shard_starts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of all segments, with their ids as bytes."""
     for segments in _gathered(batches):
         blocks = iter(decode_blocks([frame for segment in segments for frame in segment["blocks"].as_py()]))

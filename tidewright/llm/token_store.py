@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(folder)
 
     # One number per task that wrote the store.
-    totals = segments.groupBy("shard").agg(F.sum("n_ids").alias("n_ids")).toArrow().sort_by("shard")
-    shard_starts = dict(zip(totals["shard"].to_pylist(), offsets_of(totals["n_ids"].to_numpy()).tolist()))
+    totals = segments.groupBy("shard").agg(F.sum("n_ids").alias("n_ids")).toArrow()
+    shard_starts = offsets_of(np.bincount(totals["shard"], totals["n_ids"]).astype(np.int64))
     schema = "doc_id long, start long, n_tokens long, ids binary"
     return segments.mapInArrow(partial(read_segments, shard_starts), schema)
