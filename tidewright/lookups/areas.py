@@ -13,11 +13,10 @@ from tidewright.functions import times
 from tidewright.lookups import validation
 from tidewright.operators import boxes, presentation
 from tidewright.operators.box_sampling import sample_inside
-from tidewright.operators.snapshots import SnapshotList, snapshots_in_window
+from tidewright.operators.snapshots import rows_in_windows, snapshots_in_window
 from tidewright.operators.tile_index import TileIndex
 from tidewright.schemas import EDGES
 from tidewright.sizing import spread
-from tidewright.sources.staging import stage
 
 TOLERANCE_MINUTES = 30
 DEFAULT_TIER = "2km"
@@ -70,6 +69,5 @@ def timed_boxes(rows: DataFrame, time: str, *carried: str) -> DataFrame:
 
 def match_boxes(timed: DataFrame, key: str, observations: DataFrame, catalog: Catalog) -> tuple[TileIndex, DataFrame]:
     """The index of just the snapshots that the boxes draw on, and one row per box and snapshot."""
-    listed = SnapshotList(observations, timed)
-    matches = stage(snapshots_in_window(timed, listed.table).drop("snapshot_id", "row_count"))
-    return TileIndex(listed.rows_asked_by(matches), catalog, boxes.TILING), spread(matches, key)
+    index = TileIndex(rows_in_windows(observations, timed), catalog, boxes.TILING)
+    return index, snapshots_in_window(spread(timed, key), index.snapshots)

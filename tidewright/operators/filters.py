@@ -73,12 +73,14 @@ def in_requested_windows(observations: DataFrame, requests: DataFrame) -> DataFr
     for span in listed:
         days_of[span.tier if keeps_tiers else None].add(span.day)
 
-    def on_days(tier: str | None) -> Column:
-        is_listed = F.expr(f"unix_date(obs_day) IN ({', '.join(map(str, sorted(days_of[tier])))})")
-        return is_listed if tier is None else (F.col("resolution") == tier) & is_listed
+    def is_wanted(tier: str | None) -> Column:
+        has_tier = F.lit(True) if tier is None else F.col("resolution") == tier
+        if "obs_day" not in observations.columns:
+            return has_tier
+        return has_tier & F.expr(f"unix_date(obs_day) IN ({', '.join(map(str, sorted(days_of[tier])))})")
 
     in_ranges = _within_any(sorted(listed, key=lambda span: span.first))
-    return with_day(observations).where(reduce(operator.or_, map(on_days, days_of)) & in_ranges)
+    return observations.where(reduce(operator.or_, map(is_wanted, days_of)) & in_ranges)
 
 
 def at_times_of(observations: DataFrame, rows: DataFrame) -> DataFrame:

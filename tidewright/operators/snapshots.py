@@ -15,7 +15,7 @@ from tidewright.functions import times
 from tidewright.operators.filters import in_requested_windows, located
 from tidewright.schemas import SNAPSHOT
 from tidewright.sizing import broadcast_if_small
-from tidewright.sources.staging import stage_and_measure
+from tidewright.sources.staging import stage_and_measure, stage_for_join
 
 # A snapshot of up to this many rows, about 12 MB, may be handed to a task whole. A larger one is cut up.
 WHOLE_SNAPSHOT_ROWS = 500_000
@@ -49,6 +49,22 @@ class SnapshotList:
         return self.observations.join(asked, SNAPSHOT, "left_semi")
 
 
+def rows_in_windows(observations: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored rows that ``requests``, which all name a tier, can draw on, without listing the snapshots first.
+
+    Times are matched by *slots*: each whole or half hour is one, and so is all that lies between two of those.
+    """
+
+    def slot(time: str) -> Column:
+        half_hours = F.unix_seconds(time) / (times.HOUR_SECONDS / 2)
+        return F.floor(half_hours) + F.ceil(half_hours)
+
+    slots = F.explode(F.sequence(slot("window_start"), slot("window_end"))).alias("slot")
+    wanted = stage_for_join(requests.select("tier", slots).distinct())
+    is_wanted = (F.col("resolution") == F.col("tier")) & (slot("obs_time") == F.col("slot"))
+    return in_requested_windows(observations, requests).join(wanted, is_wanted, "left_semi")
+
+
 def is_large() -> Column:
     """Whether the snapshot with this ``row_count`` is too large for one task."""
     return F.col("row_count") > WHOLE_SNAPSHOT_ROWS
