@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, in_any_order, prose, with_odd_rows
 from tidewright.llm import line_dedup
-from tidewright.llm.line_dedup import Chunking
+from tidewright.llm.line_chunks import Chunking
 
 SPARK_HASH_SEED = 42
 
@@ -37,15 +37,29 @@ def plain_chunks(text_lines: list[str], chunking: Chunking) -> list[tuple[str, .
     return [tuple(text_lines[start:stop]) for start, stop in itertools.pairwise([0, *cuts, len(text_lines)])]
 
 
+def removable_runs(text_lines: list[str], chunking: Chunking) -> list[tuple[int, int]]:
+    """The multi-line chunks, and by brute force every run that is long enough to be a passage."""
+    n_words = [len(line.split()) for line in text_lines]
+    cuts = itertools.accumulate(map(len, plain_chunks(text_lines, chunking)), initial=0)
+    runs = {(start, stop) for start, stop in itertools.pairwise(cuts) if sum(map(bool, n_words[start:stop])) >= 2}
+    if chunking.passage_words is not None:
+        runs |= {
+            (start, stop)
+            for start, stop in itertools.combinations(range(len(text_lines) + 1), 2)
+            if n_words[start] and n_words[stop - 1] and sum(n_words[start:stop]) > chunking.passage_words
+        }
+    return sorted(runs)
+
+
 def sequentially(texts: list[str], chunking: Chunking) -> list[str]:
     seen, results = set(), []
     for text in texts:
-        kept = []
-        for chunk in plain_chunks(text.split("\n"), chunking):
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        results.append("\n".join(kept))
+        text_lines, removed = text.split("\n"), set()
+        for start, stop in removable_runs(text_lines, chunking):
+            if (run := tuple(text_lines[start:stop])) in seen:
+                removed.update(range(start, stop))
+            seen.add(run)
+        results.append("\n".join(line for index, line in enumerate(text_lines) if index not in removed))
     return results
 
 
@@ -58,10 +72,12 @@ def remaining(spark, texts: list[str], chunking: Chunking = Chunking()) -> list[
 def patchwork() -> list[str]:
     draw = random.Random(0)
     passages = [lines(100 * number, draw.randint(1, 15)) for number in range(12)] + [[""], [" ", ""], ["é"] * 6]
+    uneven = [prose(5000 + seed, draw.choice([0, 1, 3, 25, 50, 51, 70])) for seed in range(20)]
+    passages += [draw.sample(uneven, size) for size in range(1, 8)]
     return ["\n".join(itertools.chain(*draw.choices(passages, k=draw.randint(1, 5)))) for _ in range(60)]
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, reach=2)])
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 2, passage_words=20), Chunking(passage_words=None)])
 def test_the_result_equals_a_sequential_pass(spark, patchwork, chunking):
     expected = sequentially(patchwork, chunking)
     assert expected != patchwork
@@ -79,8 +95,24 @@ def test_a_passage_is_found_at_any_offset_and_no_other_line_is_lost(spark):
     first, *others = (text.split("\n") for text in remaining(spark, ["\n".join(text) for text in [passage, *hosts]]))
     assert first == passage
     for host, left in zip(hosts, others):
-        assert set(host) - set(passage) <= set(left)
-        assert not set(left) & set(passage[7:-7])
+        assert left == [line for line in host if line not in passage]
+
+
+def test_a_passage_of_few_lines_goes_whole_once_it_has_over_fifty_words(spark):
+    shapes = [[51], [26, 25], [1, 60, 1], [20, 0, 0, 31], [1] * 51, [50]]
+    texts, expected = [], []
+    for number, shape in enumerate(shapes):
+        passage = [prose(100 * number + place, n_words) for place, n_words in enumerate(shape)]
+        for copy in range(3):
+            before, after = lines(10_000 + 100 * len(texts), copy), lines(50_000 + 100 * len(texts), 2)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy and sum(shape) > 50 else texts[-1])
+    assert remaining(spark, texts) == expected
+
+
+def test_a_very_long_text_of_one_repeated_line_keeps_that_line(spark):
+    (row,) = line_dedup.dedup_lines(documents(spark, [(1, "\n".join(["again"] * 100_000))])).collect()
+    assert (row.text, row.n_removed_lines, row.removed) == ("again", 99_999, [(2, 99_999)])
 
 
 def test_odd_rows_are_left_alone_and_a_repeated_row_is_no_copy_of_itself(spark):

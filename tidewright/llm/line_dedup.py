@@ -1,14 +1,12 @@
 """Removal of repeated runs of lines, found by content-defined chunking. Only built-in Spark functions are used.
 
-Every line is hashed, and a rolling hash combines the last ``window`` line hashes. A chunk ends at each line whose
-rolling hash is lower than those of the ``reach`` lines on either side. A boundary thus depends on a few neighbouring
-lines alone, so a passage is cut alike wherever it stands. Chunks have more than ``reach`` lines, unless the whole text
-has no more, and ``2 * reach + 1`` on average.
+A chunk, as :mod:`.line_chunks` cuts them, is removed when the same bytes are a chunk at an earlier place: in a document
+with a lower ``doc_id``, or further up in the same one. A repeated run of whole lines with more than 50 words thus goes
+entirely, and the first occurrence of any line always stays.
 
-A chunk with at least two lines that are not blank is removed when the same bytes are a chunk at an earlier place: in a
-document with a lower ``doc_id``, or further up in the same one. Chunks meet by their hashes first, and only those
-whose hash repeats are shuffled with their bytes to be compared. Both steps reduce a chunk's copies within each task
-before the shuffle and join the result back from a staged table, where Spark can split a much-copied chunk.
+Chunks meet by their hashes first. Only the lines of those whose hash repeats are shuffled with their bytes, once
+however many chunks hold them, and two chunks are equal if all their lines are. Each step reduces copies within each
+task before the shuffle and joins the result back from a staged table, where Spark can split a much-copied key.
 
 Rows with the same ``doc_id`` and text are one document and get the same result. Different texts under one id are
 ordered by their hash, and rows without an id come last. A null text stays null.
@@ -16,139 +14,108 @@ ordered by their hash, and rows without an id come last. A null text stays null.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewright.llm.line_chunks import Chunking, first_of, is_filled, merged, outside, size_of, stop_of, within
 from tidewright.llm.runtime import document_key, let, restore, set_aside, short_lived_shuffles
 from tidewright.sources.staging import stage, stage_outcome
 
-MIN_LINES = 2
-
-
-@dataclass(frozen=True)
-class Chunking:
-    """How lines are grouped into chunks."""
-
-    window: int = 2
-    reach: int = 1
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.window <= 64 or self.reach < 1:
-            raise ValueError("window must be 1 to 64 and reach at least 1")
-
-    def spans(self, lines: Column) -> Column:
-        """The chunks of an array of lines: the ``first`` line of each, counted from 1, and its ``size``."""
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
-
-        def between(cuts: Column) -> Column:
-            return F.zip_with(
-                F.array_prepend(cuts, 0),
-                F.array_append(cuts, F.size(lines)),
-                lambda before, last: F.struct((before + 1).alias("first"), (last - before).alias("size")),
-            )
-
-        return let(let(rolling, self._local_minima), between)
-
-    def _rolling_hashes(self, hashes: Column) -> Column:
-        """A cyclic-polynomial hash: the exclusive or of the window's line hashes, each rotated by its age."""
-
-        def rotated(index: Column, age: int) -> Column:
-            value = F.coalesce(F.get(hashes, index - age), F.lit(0))
-            return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
-
-        return F.transform(
-            hashes,
-            lambda own, index: reduce(
-                lambda value, age: value.bitwiseXOR(rotated(index, age)), range(1, self.window), own
-            ),
-        )
-
-    def _local_minima(self, rolling: Column) -> Column:
-        """The numbers of the lines that end a chunk, other than the last chunk."""
-
-        def number_if_lowest(own: Column, index: Column) -> Column:
-            others = [F.get(rolling, index + step) for step in range(-self.reach, self.reach + 1) if step]
-            has_room = (index >= self.reach) & (index + 1 + self.reach < F.size(rolling))
-            return F.when(has_room & (own < F.least(*others)), index + 1)
-
-        return F.array_compact(F.transform(rolling, number_if_lowest))
-
 
 def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_removed_lines`` and ``removed``.
 
-    ``removed`` lists the ``first`` line, counted from 1, and the ``size`` of each removed chunk.
+    ``removed`` lists the ``first`` line, counted from 1, and the ``size`` of each removed run of lines.
     """
+    runs = F.transform("removed", lambda span: F.struct(first_of(span).alias("first"), size_of(span).alias("size")))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + size_of(span))
     return _with_removals(docs.select("doc_id", "text"), chunking).select(
         "doc_id",
         _remaining_text().alias("text"),
         F.when(F.col("text") != "", F.size(_lines())).otherwise(0).cast("long").alias("n_lines"),
-        F.aggregate("removed.size", F.lit(0).cast("long"), lambda total, size: total + size).alias("n_removed_lines"),
-        "removed",
+        n_removed.alias("n_removed_lines"),
+        runs.alias("removed"),
     )
 
 
 def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows of ``docs`` with their remaining text. Those that the removal leaves blank are dropped."""
     rewritten = _with_removals(set_aside(docs), chunking).withColumn("text", _remaining_text())
-    return restore(rewritten.where((F.size("removed") == 0) | _is_filled(F.col("text"))), docs)
+    return restore(rewritten.where((F.size("removed") == 0) | is_filled(F.col("text"))), docs)
 
 
 def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Add the sorted spans to be ``removed`` from each text."""
+    """Add the ascending, disjoint spans to be ``removed`` from each text."""
     spark = docs.sparkSession
     rows = docs.withColumn("document", document_key())
+
+    def find_removals() -> DataFrame:
+        suspects = stage_outcome(spark, lambda: _with_repeated_hash(rows, chunking))
+        return _later_copies(stage_outcome(spark, lambda: _spelled_chunks(rows, suspects)))
+
     with short_lived_shuffles(spark):
-        removals = stage_outcome(spark, lambda: _later_copies(rows, _with_repeated_hash(rows, chunking)))
+        removals = stage_outcome(spark, find_removals)
     joined = rows.join(removals.hint("shuffle_hash"), "document", "left")
     return joined.select(*docs.columns, F.coalesce("spans", F.array()).alias("removed"))
 
 
 def _with_repeated_hash(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per ``document``, the ``spans`` of its multi-line chunks whose hash occurs more than once in the corpus."""
+    """Per ``document``, the ``spans`` of its chunks whose hash occurs more than once in the corpus."""
 
     def hashed_chunks(lines: Column) -> Column:
-        multi_line = F.filter(
-            chunking.spans(lines), lambda span: F.size(F.filter(_within(lines, span), _is_filled)) >= MIN_LINES
-        )
         return F.transform(
-            multi_line, lambda span: F.struct(span.alias("span"), _chunk_hash(_within(lines, span)).alias("hash"))
+            chunking.spans(lines),
+            lambda span: F.struct(span.alias("span"), _chunk_hash(within(lines, span)).alias("hash")),
         )
 
     chunks = stage(rows.select("document", F.inline(let(_lines(), hashed_chunks))))
     repeated = stage(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    return stage(_per_document(chunks.join(repeated, "hash", "left_semi")))
+    return _per_document(chunks.join(repeated, "hash", "left_semi"))
 
 
-def _later_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Per ``document``, the ``spans`` among ``suspects`` whose bytes equal those of an earlier chunk."""
+def _spelled_chunks(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each suspect ``span`` of a ``document`` with its ``line_ids``, which are equal only for lines of equal bytes."""
 
-    def spelled_chunks(lines: Column) -> Column:
-        return F.transform(
-            "spans", lambda span: F.struct(span.alias("span"), F.array_join(_within(lines, span), "\n").alias("bytes"))
-        )
+    def suspect_lines(lines: Column) -> Column:
+        numbers = F.flatten(F.transform("spans", lambda span: F.sequence(first_of(span), stop_of(span) - 1)))
+        return F.transform(numbers, lambda n: F.struct(n.alias("number"), F.element_at(lines, n).alias("bytes")))
+
+    with_spans = rows.join(_disjoint(suspects).hint("shuffle_hash"), "document")
+    lines = stage(with_spans.select("document", F.inline(let(_lines(), suspect_lines))))
+    ids = stage(lines.select("bytes").distinct().withColumn("id", F.monotonically_increasing_id()))
+    known = F.sort_array(F.collect_set(F.struct("number", "id")))
+    spelled = lines.join(ids, "bytes").groupBy("document").agg(let(known, _by_line_number).alias("ids"))
+    chunks = spelled.join(suspects, "document").select("document", "ids", F.explode("spans").alias("span"))
+    span = F.col("span")
+    return chunks.select("document", span, F.slice("ids", first_of(span), size_of(span)).alias("line_ids"))
+
+
+def _by_line_number(known: Column) -> Column:
+    """An array with each ``id`` at its line's ``number``. The places before it, which no span reads, repeat it."""
+
+    def up_to_its_place(line: Column, index: Column) -> Column:
+        return F.array_repeat(line["id"], line["number"] - F.coalesce(F.get(known, index - 1)["number"], F.lit(0)))
+
+    return F.flatten(F.transform(known, up_to_its_place))
 
-    with_spans = rows.join(suspects.hint("shuffle_hash"), "document")
-    chunks = stage(with_spans.select("document", F.inline(let(_lines(), spelled_chunks))))
+
+def _later_copies(chunks: DataFrame) -> DataFrame:
+    """Per ``document``, the ``spans`` of the chunks whose lines equal those of an earlier one."""
     place = F.struct("document", "span")
-    originals = stage(chunks.groupBy("bytes").agg(F.min(place).alias("original")))
-    return _per_document(chunks.join(originals, "bytes").where(place != F.col("original")))
+    originals = stage(chunks.groupBy("line_ids").agg(F.min(place).alias("original")))
+    return _disjoint(_per_document(chunks.join(originals, "line_ids").where(place != F.col("original"))))
 
 
 def _per_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    return chunks.groupBy("document").agg(F.collect_set("span").alias("spans"))
 
 
-def _remaining_text() -> Column:
-    def between_removals(lines: Column) -> Column:
-        starts = F.array_prepend(F.transform("removed", lambda span: span["first"] + span["size"]), 1)
-        stops = F.array_append("removed.first", F.size(lines) + 1)
-        return F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start, stop - start)))
+def _disjoint(per_document: DataFrame) -> DataFrame:
+    return per_document.withColumn("spans", merged(F.col("spans")))
 
-    remaining = F.array_join(let(_lines(), between_removals), "\n")
+
+def _remaining_text() -> Column:
+    remaining = F.array_join(let(_lines(), lambda lines: outside(lines, F.col("removed"))), "\n")
     return F.when(F.size("removed") == 0, F.col("text")).otherwise(remaining)
 
 
@@ -158,11 +125,3 @@ def _chunk_hash(lines: Column) -> Column:
 
 def _lines() -> Column:
     return F.split("text", "\n")
-
-
-def _within(lines: Column, span: Column) -> Column:
-    return F.slice(lines, span["first"], span["size"])
-
-
-def _is_filled(text: Column) -> Column:
-    return text.rlike(r"\S")
