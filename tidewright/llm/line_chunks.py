@@ -10,7 +10,7 @@ lines may have no others. *Edge chunks* cover them: the shortest run with more t
 line on, and the shortest up to each line. They depend on their own lines alone, and those inside any run of that many
 words cover it from its first word to its last. A line with that many words is an edge chunk by itself.
 
-A *span* is one long: the number of a run's first line, counted from 1, above the number of the line after its last.
+A *span* is one long: the number of a run's first line, counted from 1, in its high half, and its size in the low one.
 """
 
 from __future__ import annotations
@@ -103,14 +103,14 @@ def first_of(span: Column) -> Column:
     return F.shiftright(span, _NUMBER_BITS).cast("int")
 
 
-def stop_of(span: Column) -> Column:
-    """The number of the line after a span's last."""
+def size_of(span: Column) -> Column:
+    """How many lines a span has."""
     return span.bitwiseAND((1 << _NUMBER_BITS) - 1).cast("int")
 
 
-def size_of(span: Column) -> Column:
-    """How many lines a span has."""
-    return stop_of(span) - first_of(span)
+def stop_of(span: Column) -> Column:
+    """The number of the line after a span's last."""
+    return first_of(span) + size_of(span)
 
 
 def within(per_line: Column, span: Column) -> Column:
@@ -150,4 +150,5 @@ def is_filled(text: Column) -> Column:
 
 
 def _span(first: Column, stop: Column) -> Column:
-    return F.shiftleft(first.cast("long"), _NUMBER_BITS) + stop
+    # The JVM hashes a long by the exclusive or of its halves, so two nearby line numbers would mostly collide.
+    return F.shiftleft(first.cast("long"), _NUMBER_BITS) + (stop - first)
