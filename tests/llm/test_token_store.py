@@ -73,6 +73,14 @@ def test_any_damage_to_a_block_is_noticed():
             decode_blocks([damaged])
 
 
+def test_a_tokenizer_that_keeps_capitals_gets_them():
+    library = Tokenizer.from_file(WORD_TOKENIZER)
+    library.normalizer = None
+    definition, text = library.to_str(), "Tide TIDE tide Ébb"
+    ids, _ = BatchTokenizer(definition, tokenizing.word_end_ids(definition)).encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_word_by_word_equals_the_library(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
     definition = Path(WORD_TOKENIZER).read_text(encoding="utf-8")

@@ -1,6 +1,7 @@
 """The range coder's adaptive model, for many independent blocks, or *lanes*, side by side.
 
 Symbols are numbered from 0 in the order of their first use. Probabilities are whole parts of ``2 ** 22``.
+Every place that is looked up lies within its table; ``mode="wrap"`` is merely NumPy's fastest way to take one.
 """
 
 from __future__ import annotations
@@ -58,18 +59,16 @@ class Mixer:
     """
 
     def __init__(self, n_lanes: int, n_symbols: int) -> None:
-        lanes = np.arange(n_lanes, dtype=np.int32)
+        self.lanes = np.arange(n_lanes, dtype=np.int32)
         self.width = n_symbols + 2
-        self.base = lanes * self.width
-        self.counts = np.zeros(n_lanes * self.width, np.int32)
-        self.n_learned = 0
+        self.counts = np.zeros((self.width, n_lanes), np.int32)
+        self.n_learned, self.uncounted = 0, []
 
         # The first symbol is always 0, so it need not be novel.
         self.n_used = np.ones(n_lanes, np.int32)
 
         # Orders 1 and 2 share one table of successors, and what concerns them has a leading axis for the order.
-        self.pair_base = len(self.counts) + lanes * _ORDER_TWO_SLOTS
-        self.successors = np.full(len(self.counts) + n_lanes * _ORDER_TWO_SLOTS, -1, np.int16)
+        self.successors = np.full((self.width + _ORDER_TWO_SLOTS) * n_lanes, -1, np.int16)
 
         # Rows: novelty, order 1, order 2.
         self.credits = np.repeat([[6 * _CREDIT], [_CREDIT], [_CREDIT]], n_lanes, axis=1)
@@ -80,48 +79,52 @@ class Mixer:
     def contexts(self, second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The places in ``successors`` of what follows these symbols."""
         pair = (second_last * _PAIR_MULTIPLIER + last) & (_ORDER_TWO_SLOTS - 1)
-        return np.array([self.base + last, self.pair_base + pair], np.int64)
+        return self._places(np.array([last, self.width + pair]))
 
     def forecast(self, guesses: np.ndarray, n_used: np.ndarray) -> Forecast:
         """Share out the probability, given the successors of the contexts and the number of symbols used so far."""
         guesses = guesses.astype(np.int32)
         stakes = (self.weights if guesses.ndim == 2 else self.weights[:, None]) & _all_ones_if_negative(~guesses)
         total = self.surplus + n_used
-        return Forecast(guesses, stakes, (self.not_novel - stakes[0] - stakes[1]) // total, total, n_used)
+        return Forecast(guesses, stakes, _quotient(self.not_novel - stakes[0] - stakes[1], total), total, n_used)
 
     def interval(self, forecast: Forecast, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start and the size of a symbol's share, and the stakes in it. The novel symbol gets all that is left."""
-        entry = self.order_zero.take(self.base + symbol)
+        entry = self.order_zero.take(self._places(symbol), mode="wrap")
         earlier = forecast.stakes & _all_ones_if_negative(forecast.guesses - symbol)
         won = forecast.stakes * (forecast.guesses == symbol)
         start = forecast.unit * (entry >> _COUNT_BITS) + earlier[0] + earlier[1]
         size = forecast.unit * (entry & _COUNT_MASK) + won[0] + won[1]
-        return start, np.where(symbol == forecast.n_used, _CERTAINTY - start, size), won
+        return start, size + (_CERTAINTY - start - size) * (symbol == forecast.n_used), won
 
     def symbol_at(self, forecast: Forecast, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``. With the two guesses' stakes taken out, it is a table lookup."""
         guesses, stakes, unit, total, _ = forecast
         if self.owner is None:
             self._index_slots()
-        beyond = point - unit * (self.order_zero.take(self.base + guesses) >> _COUNT_BITS)
+        beyond = point - unit * (self.order_zero.take(self._places(abs(guesses)), mode="wrap") >> _COUNT_BITS)
         beyond -= stakes[::-1] & _all_ones_if_negative(guesses[::-1] - guesses - _LATER_IF_EQUAL)
         passed = np.minimum(np.maximum(beyond, 0), stakes)
-        slot = np.minimum((point - passed[0] - passed[1]) // unit, total)
-        return self.owner.take(self.slot_base + slot)
+        slot = np.minimum(_quotient(point - passed[0] - passed[1], unit), total)
+        return self.owner.take(self.slot_base + slot, mode="wrap")
 
     def learn(self, symbols: np.ndarray, stakes: np.ndarray, won: np.ndarray, sizes: np.ndarray) -> None:
         """Take in the symbols of one lesson, and how each was predicted."""
-        np.add.at(self.counts, (self.base + symbols).T.ravel(), np.int32(1))
+        self.uncounted.append(symbols)
         n_used = np.maximum(self.n_used, symbols.max(axis=0) + 1)
         self.credits[0] += _CREDIT * (n_used - self.n_used)
-        self.credits[1:] += (_CREDIT * won // sizes).sum(axis=1, dtype=np.int32)
+        self.credits[1:] += _quotient(_CREDIT * won, sizes).sum(axis=1, dtype=np.int32)
         self.chances[0] += len(symbols)
-        self.chances[1:] += np.minimum(stakes, 1).sum(axis=1, dtype=np.int32)
+        self.chances[1:] += (stakes > 0).view(np.int8).sum(axis=1, dtype=np.int8)
         self.n_used, self.n_learned = n_used, self.n_learned + len(symbols)
         self._reweigh()
         if self.n_learned.bit_count() == 1:
             self._recount()
 
+    def _places(self, rows: np.ndarray) -> np.ndarray:
+        """Where each lane has its entry. Tables have a row per symbol, so that the much-used ones lie together."""
+        return (rows * np.int32(len(self.lanes)) + self.lanes).astype(np.int64)
+
     def _reweigh(self) -> None:
         """Weigh each prediction by its mean credit, leaving order 0 its reserve. Old evidence fades."""
         weights = self.credits * (_CERTAINTY // _CREDIT) // self.chances + _LEAST_WEIGHT
@@ -133,18 +136,30 @@ class Mixer:
 
     def _recount(self) -> None:
         """Renew order 0: per symbol, the counts below it and its own. Symbols yet to come have a count of 1 waiting."""
-        frequency = np.maximum(self.counts, 1).reshape(-1, self.width)
-        below = np.cumsum(frequency, axis=1, dtype=np.int32) - frequency
+        while self.uncounted:
+            np.add.at(self.counts.ravel(), self._places(self.uncounted.pop()).ravel(), np.int32(1))
+
+        # Each step until the next recount can bring one new symbol.
+        frequency = np.maximum(self.counts[: self.n_used.max(initial=0) + self.n_learned + LESSON_STEPS + 1], 1)
+        below = np.zeros_like(frequency)
+        for symbol in range(1, len(below)):
+            np.add(below[symbol - 1], frequency[symbol - 1], out=below[symbol])
         self.order_zero = (below << _COUNT_BITS) | frequency
-        self.surplus = below.take(self.base + self.n_used) - self.n_used
+        self.surplus = below.take(self._places(self.n_used)) - self.n_used
         self.owner = None
 
     def _index_slots(self) -> None:
         """For decoding: the symbol that owns each unit of order 0's counts."""
-        frequency = self.order_zero & _COUNT_MASK
-        self.owner = np.repeat(np.tile(np.arange(self.width, dtype=np.int16), len(self.base)), frequency.ravel())
+        frequency = (self.order_zero & _COUNT_MASK).astype(np.int16).T
+        symbols = np.tile(np.arange(len(self.order_zero), dtype=np.int16), len(self.lanes))
+        self.owner = np.repeat(symbols, frequency.ravel())
         self.slot_base = offsets_of(frequency.sum(axis=1))[:-1].astype(np.int32)
 
 
+def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """``//`` for 32-bit integers from 0 up, without the cost of handling signs."""
+    return (dividend.view(np.uint32) // divisor.view(np.uint32)).view(np.int32)
+
+
 def _all_ones_if_negative(values: np.ndarray) -> np.ndarray:
     return values >> 31

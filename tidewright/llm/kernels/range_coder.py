@@ -84,11 +84,12 @@ def _intervals(steps: np.ndarray, n_symbols: int) -> Iterator[tuple[np.ndarray,
         for step, symbol in enumerate(lesson):
             n_used[step] = np.maximum(n_used[step - 1], history[step + 1] + 1) if step else mixer.n_used
             for order, places in enumerate(contexts[:, step]):
-                guesses[order, step] = mixer.successors[places]
+                mixer.successors.take(places, out=guesses[order, step], mode="wrap")
                 mixer.successors[places] = symbol
         forecast = mixer.forecast(guesses, n_used)
         starts, sizes, won = mixer.interval(forecast, history[2:])
-        mixer.learn(history[2:], forecast.stakes, won, sizes)
+        if first + LESSON_STEPS < len(steps):
+            mixer.learn(lesson, forecast.stakes, won, sizes)
         yield from zip(starts.astype(np.int64), sizes.astype(np.int64))
 
 
@@ -139,7 +140,7 @@ def _decode_symbols(codes: Sequence[bytes], lengths: np.ndarray, n_symbols: int)
             # A lane that has ended reads zeros, and so repeats its first symbol.
             offset[lengths == step], cursor[lengths == step] = 0, len(digits)
         contexts = mixer.contexts(second_last, last)
-        forecast = mixer.forecast(mixer.successors.take(contexts), n_used)
+        forecast = mixer.forecast(mixer.successors.take(contexts, mode="wrap"), n_used)
         span >>= PROBABILITY_BITS
         steps[step] = mixer.symbol_at(forecast, (offset // span).astype(np.int32))
         for places in contexts:
@@ -148,9 +149,10 @@ def _decode_symbols(codes: Sequence[bytes], lengths: np.ndarray, n_symbols: int)
         n_used = np.maximum(n_used, last + 1)
 
         start, size, won = mixer.interval(forecast, last)
-        lesson.append((last, forecast.stakes, won, size))
-        if len(lesson) == LESSON_STEPS:
-            mixer.learn(*(np.array(parts).swapaxes(0, -2) for parts in zip(*lesson)))
+        lesson.append((forecast.stakes, won, size))
+        if len(lesson) == LESSON_STEPS and step + 1 < len(steps):
+            predictions = (np.array(parts).swapaxes(0, -2) for parts in zip(*lesson))
+            mixer.learn(steps[step + 1 - LESSON_STEPS : step + 1], *predictions)
             lesson.clear()
         offset -= span * start
         span *= size

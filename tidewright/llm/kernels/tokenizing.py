@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tidewright.llm.kernels.arrays import from_lists, offsets_of, ranges
 from tidewright.llm.kernels.text import Words, byte_classes, classify, cut_into_words, utf8_bytes
@@ -50,6 +52,7 @@ class BatchTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ends_word = np.isin(np.arange(self.tokenizer.get_vocab_size()), word_ends)
+        self.bare = _bare_model(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +74,12 @@ class BatchTokenizer:
         entries = np.full(len(vocabulary), -1)
         entries[place[place >= 0]] = np.flatnonzero(place >= 0)
         is_plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
-        for chosen, encode in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_words)):
+        is_ascii = pc.string_is_ascii(vocabulary).to_numpy(zero_copy_only=False)
+        for chosen, encode in (
+            (is_plain & is_ascii, self._encode_plain_words),
+            (is_plain & ~is_ascii, self._encode_plain_words),
+            (~is_plain, self._encode_words),
+        ):
             unknown = np.flatnonzero(chosen & (entries < 0))
             entries[unknown] = len(self.words) + np.arange(len(unknown))
             self._remember(vocabulary.take(unknown), encode)
@@ -90,7 +98,9 @@ class BatchTokenizer:
 
     def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same at half the cost, for words of letters: as one text, which the ids that end a word cut up again."""
-        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        text = " ".join(words)
+        tokenizer, text = (self.bare, text.lower()) if self.bare and text.isascii() else (self.tokenizer, text)
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         ends = np.flatnonzero(self.ends_word[ids])
         return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_words(words)
@@ -100,6 +110,16 @@ class BatchTokenizer:
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
+def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The tokenizer without the steps before its model, if all they do to a word of ASCII letters is lower-case it."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = CharDelimiterSplit(" ")
+    probe = " ".join([ascii_letters, *ascii_letters])
+    has_added_word = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    is_alike = bare.encode(probe.lower()).ids == tokenizer.encode(probe, add_special_tokens=False).ids
+    return bare if is_alike and not has_added_word else None
+
+
 def _split(texts: pa.Array) -> Words:
     """Cut at ASCII white space, and before a common punctuation mark that follows a letter."""
     data, offsets = utf8_bytes(texts)
