@@ -14,6 +14,7 @@ from tidewright.llm.kernels.text import SLICE_BYTES, text_slices
 from tidewright.llm.kernels.tokenizing import BatchTokenizer
 
 _IDS_PER_BATCH = 1 << 20
+_SLICES_PER_LOOKUP = 10
 
 # Decoding costs less per id the more blocks go side by side, so segments are gathered until they have this many.
 _BLOCKS_AT_ONCE = 2000
@@ -48,10 +49,10 @@ def write_segments(
             }
         )
 
-    for batch in batches:
-        for part in text_slices(batch["text"], 3 * SLICE_BYTES):
-            ids, offsets = tokenizer.encode(batch["text"][part])
-            pending.append((batch["doc_id"][part], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
+    parts = (batch[part] for batch in batches for part in text_slices(batch["text"], 3 * SLICE_BYTES))
+    while group := list(islice(parts, _SLICES_PER_LOOKUP)):
+        for part, (ids, offsets) in zip(group, tokenizer.encode_slices([part["text"] for part in group])):
+            pending.append((part["doc_id"], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
             if sum(len(held) for _, _, held in pending) >= segment_ids:
                 yield close_segment()
     if pending:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
-from string import ascii_letters
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from tidewright.llm.kernels.arrays import from_lists, offsets_of, ranges
+from tidewright.llm.kernels.arrays import from_lists, offsets_of, ranges, to_lists
 from tidewright.llm.kernels.text import Words, byte_classes, classify, cut_into_words, utf8_bytes
 
 MAX_REMEMBERED_WORDS = 1_500_000
@@ -52,19 +52,32 @@ class BatchTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ends_word = np.isin(np.arange(self.tokenizer.get_vocab_size()), word_ends)
-        self.bare = _bare_model(self.tokenizer)
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = CharDelimiterSplit(" ")
+        self.spelling = _latin_spelling(self.tokenizer, self.bare) if word_ends else {}
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. A null text is empty."""
+        return next(self.encode_slices([texts]))
+
+    def encode_slices(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for each of several arrays, whose words are looked up in one pass over the remembered ones."""
         if not self.ends_word.any():
-            encoded = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-            return from_lists(pa.array(encoded, pa.list_(pa.uint32())))
-        words = _split(texts)
-        entries = self._entries(words.vocabulary)
-        firsts = self.offsets[entries]
-        lengths = (self.offsets[entries + 1] - firsts)[words.ids]
-        return self.ids[ranges(firsts[words.ids], lengths)], offsets_of(lengths)[words.offsets]
+            yield from map(self._encode_whole, slices)
+            return
+        split = [replace(words, ids=words.ids.astype(np.int32)) for words in map(_split, slices)]
+        together = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        all_entries = self._entries(together.dictionary)[together.indices.to_numpy()]
+        for words, entries in zip(split, np.split(all_entries, np.cumsum([len(words.vocabulary) for words in split]))):
+            firsts = self.offsets[entries]
+            lengths = self.offsets[entries + 1] - firsts
+            per_word = to_lists(self.ids[ranges(firsts, lengths)], offsets_of(lengths)).take(words.ids)
+            yield per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.offsets].astype(np.int64)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        return from_lists(pa.array(encoded, pa.list_(pa.uint32())))
 
     def _entries(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, which those that are new now join."""
@@ -74,10 +87,10 @@ class BatchTokenizer:
         entries = np.full(len(vocabulary), -1)
         entries[place[place >= 0]] = np.flatnonzero(place >= 0)
         is_plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
-        is_ascii = pc.string_is_ascii(vocabulary).to_numpy(zero_copy_only=False)
+        is_latin = pc.match_substring_regex(vocabulary, r"^[\x00-\xFF]*$").to_numpy(zero_copy_only=False)
         for chosen, encode in (
-            (is_plain & is_ascii, self._encode_plain_words),
-            (is_plain & ~is_ascii, self._encode_plain_words),
+            (is_plain & is_latin & bool(self.spelling), self._encode_latin_words),
+            (is_plain, self._encode_plain_words),
             (~is_plain, self._encode_words),
         ):
             unknown = np.flatnonzero(chosen & (entries < 0))
@@ -98,8 +111,13 @@ class BatchTokenizer:
 
     def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same at half the cost, for words of letters: as one text, which the ids that end a word cut up again."""
-        text = " ".join(words)
-        tokenizer, text = (self.bare, text.lower()) if self.bare and text.isascii() else (self.tokenizer, text)
+        return self._encode_joined(self.tokenizer, " ".join(words), words)
+
+    def _encode_latin_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Cheaper still, for words of Latin-1 letters: spelled as the model reads them, and given to it directly."""
+        return self._encode_joined(self.bare, " ".join(words).translate(self.spelling), words)
+
+    def _encode_joined(self, tokenizer: Tokenizer, text: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         ends = np.flatnonzero(self.ends_word[ids])
@@ -110,14 +128,21 @@ class BatchTokenizer:
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
-def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
-    """The tokenizer without the steps before its model, if all they do to a word of ASCII letters is lower-case it."""
-    bare = Tokenizer(tokenizer.model)
-    bare.pre_tokenizer = CharDelimiterSplit(" ")
-    probe = " ".join([ascii_letters, *ascii_letters])
-    has_added_word = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
-    is_alike = bare.encode(probe.lower()).ids == tokenizer.encode(probe, add_special_tokens=False).ids
-    return bare if is_alike and not has_added_word else None
+def _latin_spelling(tokenizer: Tokenizer, bare: Tokenizer) -> dict[int, str]:
+    """What the steps before the model make of each Latin-1 letter, if they treat a word letter by letter; else none."""
+
+    def prepared(letter: str) -> str:
+        letter = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+        return {}
+    letters = "".join(filter(str.isalpha, map(chr, range(256))))
+    spelling = {ord(" "): " "} | {ord(letter): prepared(letter) for letter in letters}
+    probe = " ".join([letters, letters[::-1], *letters])
+    is_alike = bare.encode(probe.translate(spelling)).ids == tokenizer.encode(probe, add_special_tokens=False).ids
+    return spelling if is_alike else {}
 
 
 def _split(texts: pa.Array) -> Words:
