@@ -88,7 +88,8 @@ def test_encoding_word_by_word_equals_the_library(monkeypatch):
     assert word_ends
     ours, library = BatchTokenizer(definition, word_ends), Tokenizer.from_file(WORD_TOKENIZER)
     assert ours.spelling
-    parts = st.sampled_from([*"aZÉßµªÿ×' \n\t1.,Σİ́ \x1c\x85\x00🌊", "'s", "<|endoftext|>"]) | st.text(max_size=2)
+    characters = "aZÉßµªÿ×' \n\t1.,Σİ́ \x1c\x85\x00🌊"
+    parts = st.sampled_from([*characters, "'s", "<|endoftext|>"]) | st.text(max_size=2)
 
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.lists(parts, max_size=15).map("".join), max_size=4))
