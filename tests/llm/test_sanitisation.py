@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -72,11 +75,11 @@ def letters() -> list[str]:
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, letters):
-    # Of 100 documents, 3 have the address and 5 the surname, 2 of them near it: ln(100 * 2 / 15) / ln(100 / 3) = 0.739.
+    # Of 100 documents, 3 have the address and 5 the surname, 3 of them both: ln(100 * 3 / 15) / ln(100 / 3) = 0.854.
     docs = documents(spark, enumerate(letters))
     strict, lenient = (
         [row.text for row in sorted(sanitisation.sanitise_documents(docs, rule).collect())]
-        for rule in (DisclosureRule(0.73, min_texts=2), DisclosureRule(0.74, min_texts=2))
+        for rule in (DisclosureRule(0.85, min_texts=2), DisclosureRule(0.86, min_texts=2))
     )
     assert strict[:3] == [
         "Write to mar* of [TERM] at [EMAIL] today",
@@ -87,6 +90,37 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, letter
     assert lenient == [text.replace("mar*", "Marlowick") for text in strict]
 
 
+def test_a_name_in_the_heading_gives_away_the_address_in_the_signature(spark):
+    bodies = [prose(seed, 40, 10) for seed in range(50)]
+    texts = [f"Marlowick {body} mw@example.org" for body in bodies[:2]] + bodies[2:]
+    found = sorted(sanitisation.sanitise_documents(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == [f"[TERM] {body} [EMAIL]" for body in bodies[:2]] + bodies[2:]
+
+
+@pytest.mark.parametrize("rule", [DisclosureRule(), DisclosureRule(0.6, min_texts=2)])
+def test_risky_terms_equal_those_of_counting_every_pair(spark, monkeypatch, rule):
+    monkeypatch.setattr(sanitisation, "BROADCAST_TERMS", 1000)
+    draw = random.Random(0)
+    addresses = [[f"10.0.0.{int(draw.expovariate(0.1))}" for _ in range(draw.randrange(4))] for _ in range(120)]
+    rows = [(prose(seed, 50, 2000).split(), set(own)) for seed, own in enumerate(addresses)]
+    rows += rows[:10] + [(prose(seed, 50, 2000).split(), {"10.1.1.1", "10.1.1.2"}) for seed in (200, 201)]
+    texts = [" ".join([*words, *sorted(entities)]) for words, entities in rows]
+    sets = [({*words, *(word[:3] + "*" for word in words if len(word) > 3)}, entities) for words, entities in rows]
+    alone = Counter(key for terms, entities in sets for key in terms | entities)
+    both = Counter((entity, term) for terms, entities in sets for entity in entities for term in terms)
+    n_texts = Counter((e, t) for terms, entities in dict(zip(texts, sets)).values() for e in entities for t in terms)
+
+    def is_risky(entity: str, term: str) -> bool:
+        mutual = math.log(len(rows) * both[entity, term] / (alone[entity] * alone[term]))
+        disclosure = mutual / math.log(len(rows) / alone[entity])
+        return n_texts[entity, term] >= rule.min_texts and disclosure > rule.max_disclosure
+
+    risky = [{term for entity in entities for term in terms if is_risky(entity, term)} for terms, entities in sets]
+    found = sorted(sanitisation.sanitise_documents(documents(spark, enumerate(texts)), rule).collect())
+    assert any(risky)
+    assert [row.text for row in found] == [sanitise(text, own)[0] for text, own in zip(texts, risky)]
+
+
 def test_odd_rows_keep_their_place_and_clean_texts_are_untouched(spark):
     rows = with_odd_rows([f"pay {CARD}.", "version 1.2.3.400 costs 4111 1111 1111 1112"]) + [(None, f"pay {CARD}.")]
     found = sanitisation.sanitise_documents(documents(spark, rows)).collect()

@@ -1,4 +1,4 @@
-"""Finding personal identifiers and the terms around them, and rewriting texts without them.
+"""Finding personal identifiers and the terms that occur with them, and rewriting texts without them.
 
 Positions are code points, with exclusive ends. A *term* is a lower-cased word, or the *stem* that stands for all longer
 words with the same first letters.
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -63,21 +62,6 @@ def entities_of(texts: pa.Array) -> pa.Array:
     return pa.array(values, pa.list_(pa.string()))
 
 
-def contexts_of(window: int, texts: pa.Array) -> pa.Array:
-    """Per text, each ``entity`` with the distinct ``terms`` within ``window`` words of any of its mentions."""
-    contexts = []
-    for text in texts.to_pylist():
-        found = list(identifiers(text))
-        forward = _lowered_without(text, found)
-        backward, nearby = forward[::-1], {}
-        for span in found:
-            after = [word[0] for word in islice(_WORD.finditer(forward, span.start), window + 1)]
-            before = [word[0][::-1] for word in islice(_WORD.finditer(backward, len(text) - span.end), window + 1)]
-            nearby.setdefault(span.value, set()).update(_terms(before + after))
-        contexts.append([(entity, list(terms)) for entity, terms in nearby.items()])
-    return pa.array(contexts, pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.string())})))
-
-
 def terms_of(texts: pa.Array) -> pa.Array:
     """Per text, its distinct terms outside identifiers."""
     terms = [list(_terms(_WORD.findall(_lowered_without(text, identifiers(text))))) for text in texts.to_pylist()]

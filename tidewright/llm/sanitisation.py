@@ -2,7 +2,7 @@
 
 The *protected entities* are the e-mail addresses, IPv4 addresses, card numbers and phone numbers that patterns find.
 Masking one is not enough if a word that stays, such as its owner's surname, goes with it throughout the corpus. Of N
-documents, let ``n_entity`` mention an entity, ``n_term`` have a term, and ``n_both`` have the term near the entity:
+documents, let ``n_entity`` mention an entity, ``n_term`` have a term, and ``n_both`` do both, at any distance:
 
     information = log(N / n_entity)
     disclosure  = log(N * n_both / (n_entity * n_term)) / information
@@ -26,9 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tidewright.llm.kernels.identifiers import contexts_of, count_terms, entities_of, sanitise, terms_of
+from tidewright.llm.kernels.identifiers import count_terms, entities_of, sanitise, terms_of
 from tidewright.llm.runtime import short_lived_shuffles, summarise_texts, text_function
-from tidewright.sources.staging import stage, stage_for_join, stage_outcome
+from tidewright.sources.staging import stage, stage_and_measure, stage_outcome
+
+# At most so many of the commonest terms are broadcast. This changes how much is shuffled, never the result.
+BROADCAST_TERMS = 200_000
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()}))
 _SANITISED = pa.struct({"text": pa.string(), "spans": _SPANS})
@@ -36,12 +39,12 @@ _SANITISED = pa.struct({"text": pa.string(), "spans": _SPANS})
 
 @dataclass(frozen=True)
 class DisclosureRule:
-    """A term is risky above ``max_disclosure``, given that it stands within ``window`` words of the entity in at
-    least ``min_texts`` different texts. One is enough by default, so that a name is caught that occurs only once.
+    """A term is risky above ``max_disclosure``, given that it occurs with the entity in at least ``min_texts``
+    different texts. One is enough by default, so that a name is caught that occurs only once. That also takes any other
+    word as rare out of the entity's documents; a higher ``min_texts`` spares such chance pairs.
     """
 
     max_disclosure: float = 0.9
-    window: int = 10
     min_texts: int = 1
 
 
@@ -71,32 +74,45 @@ def sanitise_documents(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
 
 def _risky_terms_per_text(docs: DataFrame, carriers: DataFrame, rule: DisclosureRule) -> DataFrame:
     """Per text ``digest``, the ``terms`` anywhere in it that disclose an entity which it mentions."""
-    contexts = text_function(partial(contexts_of, rule.window), "array<struct<entity: string, terms: array<string>>>")
-    around = carriers.select("digest", F.inline(contexts("text")))
-    nearby = stage(around.select("digest", "entity", F.explode("terms").alias("term")))
-    mentions = carriers.select("digest", F.explode("entities").alias("entity"))
-    disclosures = stage(_disclosures(docs, mentions, nearby, rule))
-
-    # A text can have a term away from the entity only if each of the two also occurs without the other near it.
-    apart = disclosures.where("n_both < least(n_entity, n_term)")
-    exposed = stage(mentions.distinct().join(stage(apart.select("entity").distinct()), "entity"))
-    texts = carriers.join(stage_for_join(exposed.select("digest").distinct()), "digest").dropDuplicates(["digest"])
-    anywhere = texts.select("digest", F.explode(text_function(terms_of, "array<string>")("text")).alias("term"))
-    distant = anywhere.join(apart, "term").join(exposed, ["digest", "entity"], "left_semi")
-
-    revealing = nearby.join(disclosures, ["entity", "term"]).unionByName(distant)
-    return revealing.groupBy("digest").agg(F.collect_set("term").alias("terms"))
-
-
-def _disclosures(docs: DataFrame, mentions: DataFrame, nearby: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """Each ``entity`` with every ``term`` that discloses too much of it, and their counts."""
-    counts = [F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts")]
-    pairs = nearby.groupBy("entity", "term").agg(*counts).where(F.col("n_texts") >= rule.min_texts)
-    entities = stage(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))
-    partial_counts = summarise_texts(docs, count_terms, "term string, n_term long")
-    terms = stage(partial_counts.groupBy("term").agg(F.sum("n_term").alias("n_term")))
-
-    information = F.log(docs.count() / F.col("n_entity"))
+    n_documents = docs.count()
+    mentions = stage(_mentions(carriers, n_documents, rule))
+    candidates = stage_outcome(docs.sparkSession, partial(_candidate_terms, docs, carriers, mentions))
+    pairs = candidates.join(mentions, "digest").where("n_term <= max_n_term")
+
+    counts = [F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")]
+    measured = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(*counts)
+    information = F.log(n_documents / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    measured = pairs.join(entities, "entity").join(terms, "term")
-    return measured.where(mutual_information > rule.max_disclosure * information)
+    is_risky = (F.col("n_texts") >= rule.min_texts) & (mutual_information > rule.max_disclosure * information)
+    disclosures = stage(measured.where(is_risky).select("entity", "term"))
+    return pairs.join(disclosures, ["entity", "term"]).groupBy("digest").agg(F.collect_set("term").alias("terms"))
+
+
+def _mentions(carriers: DataFrame, n_documents: int, rule: DisclosureRule) -> DataFrame:
+    """Per text ``digest`` and ``entity``: the text's ``copies``, ``n_entity`` and ``max_n_term``.
+
+    A term in more than ``max_n_term`` documents is safe even if all of the entity's have it. Entities that are in the
+    very same texts are disclosed by the same terms, so one stands for all, and a long list of addresses costs as one.
+    """
+    mentioned = carriers.select("digest", F.explode("entities").alias("entity"))
+    mentions = stage(mentioned.groupBy("digest", "entity").agg(F.count("*").alias("copies")))
+    texts_hash = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), texts_hash.alias("texts"))
+    distinct = stage(entities.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity")))
+    max_n_term = F.ceil(F.col("n_entity") * F.pow(n_documents / F.col("n_entity"), 1.0 - rule.max_disclosure))
+    return mentions.join(distinct.select("entity", "n_entity", max_n_term.alias("max_n_term")), "entity")
+
+
+def _candidate_terms(docs: DataFrame, carriers: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per text ``digest``, each ``term`` that is rare enough to disclose one of its entities, with ``n_term``."""
+    partial_counts = summarise_texts(docs, count_terms, "term string, n_term long")
+    totals = partial_counts.groupBy("term").agg(F.sum("n_term").alias("n_term"))
+    terms, size = stage_and_measure(totals, all=F.sum("n_term"))
+    common = F.broadcast(terms.where(F.col("n_term") > size["all"] / BROADCAST_TERMS))
+
+    bounds = mentions.groupBy("digest").agg(F.max("max_n_term").alias("max_n_term"))
+    texts = carriers.select("digest", "text").dropDuplicates(["digest"]).join(bounds, "digest")
+    term = F.explode(text_function(terms_of, "array<string>")("text")).alias("term")
+    occurrences = texts.select("digest", "max_n_term", term).join(common, "term", "left")
+    undecided = occurrences.where("n_term IS NULL OR n_term <= max_n_term").drop("n_term")
+    return undecided.join(terms, "term").where("n_term <= max_n_term").drop("max_n_term")
