@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, table, with_odd_rows
 from tidewright.llm import bundles, lm_scoring
@@ -71,6 +72,30 @@ def test_losses_equal_brute_force_across_bundles_and_shards(spark, monkeypatch,
         assert row[2:] == pytest.approx((target, background, target - background))
 
 
+def test_a_word_seen_twice_is_known_among_millions_of_others(spark):
+    # Each of 2.2 million words is in two documents, which are equal, so every loss has the same closed form.
+    n_documents, length = 4400, 1000
+    first = F.col("id") % (n_documents // 2) * length
+    text = F.array_join(F.sequence(first, first + length - 1).cast("array<string>"), " ")
+    docs = spark.range(n_documents).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    weight, n_types = ModelSettings().prior_weight, n_documents // 2 * length + 2
+    others = n_documents - 1
+    word, boundary = ((count + 0.5) / (others * (length + 1) + n_types / 2) for count in (1, others))
+    bits = -(
+        math.log2((1 + weight * word) / (others + weight))
+        + (length - 1) * math.log2((1 + weight * word) / (1 + weight))
+        + math.log2((1 + weight * boundary) / (1 + weight))
+    )
+    losses = [row.target_loss for row in lm_scoring.score_documents(docs, docs).collect()]
+    assert losses == pytest.approx([bits / (length + 1)] * n_documents)
+
+
+def test_texts_without_any_word_are_scored(spark):
+    scored = lm_scoring.score_documents(documents(spark, enumerate([None, " "])), ids(spark, [0]))
+    assert [row[:2] for row in sorted(scored.collect())] == [(0, 1), (1, 1)]
+
+
 def test_without_a_target_every_score_is_zero(spark):
     scored = lm_scoring.score_documents(documents(spark, enumerate(["a b a", None])), ids(spark, []))
     assert [row.score for row in scored.collect()] == [0, 0]

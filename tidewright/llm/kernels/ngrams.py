@@ -1,19 +1,31 @@
-"""Counting a bundle's n-grams, and its documents' losses under the target and the background model."""
+"""Numbering a bundle's words, counting its n-grams, and its documents' losses under the two models."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tidewright.llm.kernels.arrays import offsets_of, row_numbers, row_sums
-from tidewright.llm.kernels.text import ALPHANUMERIC_OR_MARKS, split_words
+from tidewright.llm.kernels.arrays import (
+    offsets_of,
+    row_numbers,
+    row_sums,
+    run_starts,
+    scramble,
+    slices_within,
+    to_lists,
+)
+from tidewright.llm.kernels.tallies import Exchange, pack
+from tidewright.llm.kernels.text import ALPHANUMERIC_OR_MARKS, split_words, text_slices
 
 # No token is 0, so n-grams of different orders never pack into the same key.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
-TOKEN_BITS = 21
-MAX_ORDER = 63 // TOKEN_BITS
+MAX_ORDER = 3
+
+# Whole texts are scored about so many tokens at a time, which keeps the working arrays small.
+SLICE_TOKENS = 1 << 16
 
 
 def count_words(texts: pa.Array) -> pa.RecordBatch:
@@ -22,13 +34,59 @@ def count_words(texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"word": words.vocabulary_hashes().view(np.int64), "count": np.bincount(words.ids)})
 
 
-def to_tokens(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words of each text, and all words as tokens of ``vocabulary``, which is sorted word hashes."""
-    words = split_words(texts, ALPHANUMERIC_OR_MARKS, lower=True)
-    hashes = words.vocabulary_hashes().view(np.int64)
-    place = np.searchsorted(vocabulary, hashes)
-    is_known = np.searchsorted(vocabulary, hashes, "right") > place
-    return words.counts, np.where(is_known, FIRST_WORD + place, UNKNOWN)[words.ids]
+def to_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of each text, all words as places among the distinct ones, and the hashes of those."""
+    parts = [split_words(texts[part], ALPHANUMERIC_OR_MARKS, lower=True) for part in text_slices(texts)]
+    hashes = pa.array(np.concatenate([part.vocabulary_hashes() for part in parts])).dictionary_encode()
+    firsts = offsets_of([len(part.vocabulary) for part in parts])
+    places = [hashes.indices.to_numpy()[first + part.ids] for first, part in zip(firsts, parts)]
+    return np.concatenate([part.counts for part in parts]), np.concatenate(places), hashes.dictionary.to_numpy()
+
+
+def rank_known(min_count: float, totals: np.ndarray) -> np.ndarray:
+    """1, 2, ... for the words of a shard that reach ``min_count``, and 0 for the others."""
+    is_known = totals >= min_count
+    return np.cumsum(is_known) * is_known
+
+
+class WordNumbering(Exchange):
+    """An exchange whose shards answer with :func:`rank_known`. Rank and shard give each word a token of its own."""
+
+    def read(self, keys: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
+        """The token of each of a bundle's distinct words."""
+        (ranks,) = super().read(keys, answers)
+        tokens = FIRST_WORD + (ranks - 1) * self.n_shards + self._shards(keys).astype(np.int64)
+        return [np.where(ranks > 0, tokens, UNKNOWN)]
+
+
+class WordTally:
+    """The distinct words of one bundle, counted in its target documents."""
+
+    def __init__(self, details: pa.StructArray, n_words: np.ndarray, words: np.ndarray, hashes: np.ndarray) -> None:
+        self.details = details
+        self.n_words = n_words.view(np.int64)
+        self.words = words.view(np.int64)
+        self.keys = hashes
+
+    @property
+    def counts(self) -> list[np.ndarray]:
+        """How often each word occurs in the bundle's target documents."""
+        in_target = np.repeat(self.details.field("in_target").to_numpy(zero_copy_only=False), self.n_words)
+        return [np.bincount(self.words[in_target], minlength=len(self.keys))]
+
+    def finish(self, tokens: np.ndarray) -> pa.Table:
+        """The bundle as one row, with tokens in place of its words."""
+        details = to_lists(self.details, np.array([0, len(self.details)]))
+        arrays = [pack(self.n_words), pack(tokens[self.words])]
+        return pa.table({"details": details, "arrays": [arrays], "n_words": [len(self.words)]})
+
+
+def extend(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The key of each n-gram from its context's key and its last token: side by side if both fit, or else hashed."""
+    keys = (contexts << np.uint64(32)) | tokens
+    wide = np.flatnonzero((contexts | tokens) >> np.uint64(31))
+    keys[wide] = scramble(scramble(contexts[wide]) + tokens[wide]) | np.uint64(1 << 63)
+    return keys
 
 
 @dataclass(frozen=True)
@@ -51,19 +109,15 @@ class NgramTally:
         n_words = n_words.astype(np.int64)
         tokens = np.insert(words, np.cumsum(n_words), BOUNDARY)
         self.offsets = offsets_of(n_words + 1)
-        self.text = row_numbers(self.offsets)
-        self.in_target = details.field("in_target").to_numpy(zero_copy_only=False)[self.text]
-
-        # The boundary that ends a text is also the context of its first word.
-        self.previous = np.arange(-1, len(tokens) - 1)
-        self.previous[self.offsets[:-1]] = self.offsets[1:] - 1
-
-        keys, self.key_numbers, ending_here = [], [], tokens
-        for _ in range(models.order):
-            distinct, numbers = np.unique(ending_here, return_inverse=True)
-            self.key_numbers.append(numbers + sum(map(len, keys)))
+        self.in_target = np.repeat(details.field("in_target").to_numpy(zero_copy_only=False), n_words + 1)
+
+        keys, self.key_numbers, ending_here = [], [], tokens.copy()
+        for order in range(models.order):
+            for part, offsets in self._slices() if order else []:
+                ending_here[part] = extend(ending_here[part][_previous(offsets)], tokens[part])
+            distinct, numbers = _numbered(ending_here, sum(map(len, keys)))
+            self.key_numbers.append(numbers)
             keys.append(distinct)
-            ending_here = (ending_here[self.previous] << np.uint64(TOKEN_BITS)) | tokens
         self.keys = np.concatenate(keys)
 
     @property
@@ -76,29 +130,49 @@ class NgramTally:
 
     def finish(self, target_totals: np.ndarray, background_totals: np.ndarray) -> pa.Table:
         """Each document's mean loss under both models, in bits per token."""
-        own_counts = [self._count_within_text(numbers) for numbers in self.key_numbers]
+        target, background = [], []
+        for part, offsets in self._slices():
+            texts = _Texts(self.models, offsets, [numbers[part] for numbers in self.key_numbers])
+            target.append(texts.losses(target_totals, self.models.target_tokens, self.in_target[part]))
+            background.append(texts.losses(background_totals, self.models.background_tokens, True))
         return pa.table(
             {
                 "doc_id": self.details.field("doc_id"),
                 "n_tokens": np.diff(self.offsets),
-                "target_loss": self._losses(target_totals, self.models.target_tokens, own_counts, self.in_target),
-                "background_loss": self._losses(background_totals, self.models.background_tokens, own_counts, True),
+                "target_loss": np.concatenate(target),
+                "background_loss": np.concatenate(background),
             }
         )
 
+    def _slices(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """The tokens of a few whole texts at a time, and the offsets of those texts among them."""
+        for texts in slices_within(np.diff(self.offsets), SLICE_TOKENS):
+            offsets = self.offsets[texts.start : texts.stop + 1]
+            yield slice(offsets[0], offsets[-1]), offsets - offsets[0]
+
+
+class _Texts:
+    """A few texts of a bundle, as the numbers of the n-grams of each order that end at each token."""
+
+    def __init__(self, models: ModelPair, offsets: np.ndarray, key_numbers: list[np.ndarray]) -> None:
+        self.models = models
+        self.offsets = offsets
+        self.key_numbers = key_numbers
+        self.text = row_numbers(offsets)
+        self.previous = _previous(offsets)
+        self.own_counts = [self._count_within_text(numbers) for numbers in key_numbers]
+
     def _count_within_text(self, numbers: np.ndarray) -> np.ndarray:
-        _, pairs, counts = np.unique(self.text * len(self.keys) + numbers, return_inverse=True, return_counts=True)
+        _, pairs, counts = np.unique((self.text << 32) | numbers, return_inverse=True, return_counts=True)
         return counts.astype(np.int32)[pairs]
 
-    def _losses(
-        self, totals: np.ndarray, n_tokens: int, own_counts: list[np.ndarray], was_counted: np.ndarray | bool
-    ) -> np.ndarray:
+    def losses(self, totals: np.ndarray, n_tokens: int, was_counted: np.ndarray | bool) -> np.ndarray:
         """Each order is smoothed towards the one below, the lowest towards the uniform distribution."""
         lengths = np.diff(self.offsets)
         scale = self.models.target_tokens / max(n_tokens, 1)
         context = scale * (n_tokens - was_counted * lengths[self.text])
         probability, prior_weight = 1 / self.models.n_types, self.models.n_types / 2
-        for order, (numbers, own) in enumerate(zip(self.key_numbers, own_counts), 1):
+        for order, (numbers, own) in enumerate(zip(self.key_numbers, self.own_counts), 1):
             count = scale * (totals[numbers] - was_counted * own)
             refined = (count + prior_weight * probability) / (context + prior_weight)
             if order > 2:
@@ -106,3 +180,22 @@ class NgramTally:
                 refined[self.offsets[:-1]] = probability[self.offsets[:-1]]
             probability, context, prior_weight = refined, count[self.previous], self.models.prior_weight
         return row_sums(-np.log2(probability), self.offsets, np.float64) / lengths
+
+
+def _previous(offsets: np.ndarray) -> np.ndarray:
+    """The place of each token's context. The boundary that ends a text is also the context of its first word."""
+    previous = np.arange(-1, offsets[-1] - 1)
+    previous[offsets[:-1]] = offsets[1:] - 1
+    return previous
+
+
+def _numbered(keys: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's number among them from ``first``, in less memory than np.unique."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = run_starts(ordered)
+    ranks = starts.astype(np.int32)
+    ranks[0] = first
+    numbers = np.empty_like(ranks)
+    numbers[order] = np.cumsum(ranks, out=ranks)
+    return ordered[starts], numbers

@@ -5,7 +5,8 @@ same vocabulary, order and smoothing, and the background counts are scaled to th
 sampled. A document's own n-grams are taken out of the counts while it is scored, so neither model has memorised it.
 
 Tokens are runs of letters and digits, or of other marks, with A to Z lower-cased, and one boundary token per text. An
-empty text is that token alone. The models stay distributed and grow with the corpus: see :mod:`.bundles`.
+empty text is that token alone. The vocabulary and the models stay distributed and grow with the corpus: see
+:mod:`.bundles`. One exchange gives the words their tokens, and a second adds up the n-grams.
 """
 
 from __future__ import annotations
@@ -13,38 +14,44 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.llm.bundles import Bundles
-from tidewright.llm.kernels.ngrams import MAX_ORDER, ModelPair, NgramTally, count_words, to_tokens
+from tidewright.llm.kernels.ngrams import (
+    MAX_ORDER,
+    ModelPair,
+    NgramTally,
+    WordNumbering,
+    WordTally,
+    count_words,
+    rank_known,
+    to_words,
+)
 from tidewright.llm.kernels.tallies import Exchange
 from tidewright.llm.runtime import short_lived_shuffles, summarise_texts
-from tidewright.sources.staging import stage_and_measure, stage_for_join, staging_scope
-
-SMALLEST_WORD_SHARE = 1e-6
+from tidewright.sources.staging import stage_and_measure, stage_for_join, stage_outcome, staging_scope
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The form of both models.
 
-    The vocabulary is the words that occur ``min_word_count`` times in the target and make up ``min_word_share`` of it,
-    so it cannot have more than ``1 / min_word_share`` entries. All other words are counted as one unknown word. Each
-    context's counts are smoothed with ``prior_weight`` tokens drawn from the next lower order.
+    The vocabulary is all words that occur ``min_word_count`` times in the target, however many they are. If given,
+    they must also make up ``min_word_share`` of it. All other words are counted as one unknown word. Each context's
+    counts are smoothed with ``prior_weight`` tokens drawn from the next lower order.
     """
 
     order: int = 2
     prior_weight: float = 500.0
     min_word_count: int = 2
-    min_word_share: float = SMALLEST_WORD_SHARE
+    min_word_share: float = 0.0
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= MAX_ORDER:
             raise ValueError(f"order must be 1 to {MAX_ORDER}")
-        if self.prior_weight <= 0 or self.min_word_share < SMALLEST_WORD_SHARE:
-            raise ValueError(f"prior_weight must be positive and min_word_share at least {SMALLEST_WORD_SHARE}")
+        if self.prior_weight <= 0 or self.min_word_share < 0:
+            raise ValueError("prior_weight must be positive and min_word_share not negative")
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -57,13 +64,14 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, settings: ModelSetti
         flags = stage_for_join(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct())
         flagged = docs.select("doc_id", "text").join(flags, "doc_id", "left").fillna({"in_target": False})
         vocabulary = _vocabulary(flagged.where("in_target"), settings)
-        details = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "in_target")
-        bundles = Bundles.stage(flagged, details, partial(to_tokens, vocabulary.words))
+        tokenized = stage_outcome(docs.sparkSession, partial(_tokenized, flagged, vocabulary.min_count))
+    n_documents, n_words = tokenized.agg(F.sum(F.size("details")), F.sum("n_words")).first()
+    bundles = Bundles(tokenized, n_documents or 0, n_words or 0)
 
     models = ModelPair(
         order=settings.order,
         prior_weight=settings.prior_weight,
-        n_types=len(vocabulary.words) + 2,
+        n_types=vocabulary.size + 2,
         target_tokens=vocabulary.target_words + flagged.where("in_target").count(),
         background_tokens=bundles.n_words + bundles.n_documents,
     )
@@ -78,7 +86,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, settings: ModelSetti
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    words: np.ndarray
+    min_count: float
+    size: int
     target_words: int
 
 
@@ -86,5 +95,18 @@ def _vocabulary(target: DataFrame, settings: ModelSettings) -> _Vocabulary:
     with staging_scope(target.sparkSession):
         partial_counts = summarise_texts(target, count_words, "word long, count long")
         counts, size = stage_and_measure(partial_counts.groupBy("word").agg(F.sum("count").alias("n")), all=F.sum("n"))
-        frequent = counts.where(F.col("n") >= max(settings.min_word_count, settings.min_word_share * size["all"]))
-        return _Vocabulary(np.sort(frequent.select("word").toArrow()["word"].to_numpy()), size["all"])
+        min_count = max(1, settings.min_word_count, settings.min_word_share * size["all"])
+        return _Vocabulary(min_count, counts.where(F.col("n") >= min_count).count(), size["all"])
+
+
+def _tokenized(flagged: DataFrame, min_count: float) -> DataFrame:
+    """A table of bundles in which each word that the target has ``min_count`` times is a token of its own."""
+    details = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "in_target")
+    words = Bundles.stage(flagged, details, to_words)
+    tokenized = words.finish_with_totals(
+        WordTally,
+        WordNumbering(words.n_shards, condense=partial(rank_known, min_count)),
+        n_counts=1,
+        schema=words.table.drop("bundle").schema.toDDL(),
+    )
+    return tokenized.withColumn("bundle", F.monotonically_increasing_id())
