@@ -58,6 +58,23 @@ def test_each_record_is_read_by_the_layout_of_its_fingerprint(spark):
     assert found[0].fingerprint == found[1].fingerprint == chat_layouts.fingerprint(paths)
 
 
+def test_long_records_are_read_like_short_ones(spark, monkeypatch):
+    odd = {"messages": [{"role": "user", "content": text} for text in [*ODD_TEXTS, '{"a": "\\n"}']]}
+    texts = [json.dumps(record) for record, _, _ in RECORDS] + [json.dumps(odd), None, "", '{"prompt": ']
+    rows = records(spark, [*texts, '{"prompt": "q", "completion": "a", "id": "cut'])
+    as_short = sorted(chat_layouts.turns_from_records(rows).collect())
+    monkeypatch.setattr(chat_layouts, "MAX_VARIANT_RECORD_BYTES", 0)
+    assert sorted(chat_layouts.turns_from_records(rows).collect()) == as_short
+
+
+def test_a_record_too_large_for_a_variant_keeps_all_its_turns(spark):
+    message = F.struct(F.lit("user").alias("role"), F.repeat(F.col("id").cast("string"), 1 << 20).alias("content"))
+    record = F.to_json(F.struct(F.array_repeat(message, 130).alias("messages")))
+    rows = spark.range(1, numPartitions=1).select(F.col("id").alias("conv_id"), record.alias("record"))
+    lengths = chat_layouts.turns_from_records(rows).select(F.transform("turns", lambda turn: F.length(turn["text"])))
+    assert lengths.first()[0] == [1 << 20] * 130
+
+
 def test_a_new_source_needs_only_a_layout(spark):
     layouts = {"tickets": [Turn("user", ["ticket.subject", "ticket.body"]), Messages("replies", "by", "says")]}
     record = {"ticket": {"subject": "s", "body": "b"}, "replies": [{"by": "assistant", "says": "a"}]}

@@ -12,12 +12,39 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A variant holds at most 128 MiB, can be several times as large as its JSON, and takes no string of over 20 million
+# characters. Longer records are read as text instead, which is slower but has no such limits.
+MAX_VARIANT_RECORD_BYTES = 16 << 20
+
+
+class _VariantReader:
+    """Reads a value that is a parsed variant."""
+
+    def get(self, value: Column, path: str | None, shape: str) -> Column:
+        """What is at ``path`` as the type ``shape``, in which ``{}`` stands for a nested value; or else null."""
+        return F.try_variant_get(value, f"$.{path}" if path else "$", shape.format("variant"))
+
+
+class _TextReader:
+    """Reads a value that is JSON text, one level at a time."""
+
+    def get(self, value: Column, path: str | None, shape: str) -> Column:
+        """What is at ``path`` as the type ``shape``, in which ``{}`` stands for a nested value; or else null."""
+        for name in path.split(".") if path else []:
+            value = F.try_element_at(self.get(value, None, "map<string, {}>"), F.lit(name))
+        if shape == "string":
+            return value
+        return F.from_json(value, shape.format("string"), {"allowSingleQuotes": "false"})
+
+
+_Reader = _VariantReader | _TextReader
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -34,9 +61,9 @@ class Turn:
         """The paths that a record must have, and all that it may have."""
         return set() if self.optional else {self.fields[0]}, set(self.fields)
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Column, reader: _Reader) -> Column:
         """The turn, or none, as an array."""
-        text = F.concat_ws("\n\n", *(F.nullif(_text_at(record, path), F.lit("")) for path in self.fields))
+        text = F.concat_ws("\n\n", *(F.nullif(reader.get(record, path, "string"), F.lit("")) for path in self.fields))
         turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -55,15 +82,15 @@ class Messages:
         elements = f"{self.path}[]"
         return {elements, f"{elements}.{self.role}", f"{elements}.{self.text}"}, set()
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Column, reader: _Reader) -> Column:
         """The list's turns in their order."""
 
         def turn_of(message: Column) -> Column:
-            role = _text_at(message, self.role)
+            role = reader.get(message, self.role, "string")
             renamed = [F.when(role == given, canonical) for given, canonical in self.roles.items()]
-            return _turn(F.coalesce(*renamed, role), _text_at(message, self.text))
+            return _turn(F.coalesce(*renamed, role), reader.get(message, self.text, "string"))
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn_of)
+        return F.transform(reader.get(record, self.path, "array<{}>"), turn_of)
 
 
 Layout = Sequence[Turn | Messages]
@@ -85,24 +112,36 @@ def turns_from_records(records: DataFrame, layouts: Mapping[str, Layout] = LAYOU
     """Per row of ``conv_id`` and JSON ``record``: ``conv_id``, ``fingerprint``, ``layout`` and ``turns``.
 
     A field that is JSON null counts as present and empty. A record that is null, malformed or of no known layout,
-    such as one with an empty list of messages, keeps its row with null ``layout`` and ``turns``.
+    such as one with an empty list of messages, keeps its row with null ``layout`` and ``turns``. A record may be
+    of any length that fits in a task's memory.
     """
     selection = _fingerprints(layouts)
     known = sorted(set().union(*(path for layout in layouts.values() for part in layout for path in part.paths())))
     depth = max(len(re.findall(r"[^.\[\]]+|\[\]", path)) for path in known)
 
-    record = F.col("record")
-    paths = F.array_intersect(F.lit(known), _field_paths(record, None, depth))
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("record"))
+    def read(how: Callable[[Column, _Reader], Column]) -> Column:
+        text, variant = F.col("long_record"), F.col("record")
+        return F.when(text.isNull(), how(variant, _VariantReader())).otherwise(how(text, _TextReader()))
+
+    def turns(record: Column, reader: _Reader) -> Column:
+        converted = [
+            F.when(F.col("layout") == name, F.concat(*(part.turns(record, reader) for part in layout)))
+            for name, layout in layouts.items()
+        ]
+        return F.coalesce(*converted)
+
+    is_long = F.octet_length("record") > MAX_VARIANT_RECORD_BYTES
+    parsed = records.select(
+        "conv_id",
+        F.when(is_long, F.col("record")).alias("long_record"),
+        F.try_parse_json(F.when(~is_long, F.col("record"))).alias("record"),
+    )
+    paths = F.array_intersect(F.lit(known), read(lambda record, reader: _field_paths(record, reader, None, depth)))
     marked = parsed.withColumn("fingerprint", F.sha2(F.array_join(F.sort_array(paths), "\n"), 256))
     chosen = marked.withColumn(
         "layout", F.try_element_at(F.create_map(*map(F.lit, itertools.chain(*selection.items()))), "fingerprint")
     )
-    converted = [
-        F.when(F.col("layout") == name, F.concat(*(part.turns(record) for part in layout)))
-        for name, layout in layouts.items()
-    ]
-    return chosen.select("conv_id", "fingerprint", "layout", F.coalesce(*converted).alias("turns"))
+    return chosen.select("conv_id", "fingerprint", "layout", read(turns).alias("turns"))
 
 
 def turns_from_rows(rows: DataFrame) -> DataFrame:
@@ -132,25 +171,21 @@ def _fingerprints(layouts: Mapping[str, Layout]) -> dict[str, str]:
     return selection
 
 
-def _field_paths(value: Column, path: Column | None, depth: int) -> Column:
-    """The paths up to ``depth`` steps below a variant ``value``, whose own is ``path``."""
+def _field_paths(value: Column, reader: _Reader, path: Column | None, depth: int) -> Column:
+    """The paths up to ``depth`` steps below ``value``, whose own is ``path``."""
 
     def with_own(child: Column, own: Column) -> Column:
-        return F.array_prepend(_field_paths(child, own, depth - 1), own) if depth > 1 else F.array(own)
+        return F.array_prepend(_field_paths(child, reader, own, depth - 1), own) if depth > 1 else F.array(own)
 
     def of_field(entry: Column) -> Column:
         return with_own(entry["value"], entry["key"] if path is None else F.concat_ws(".", path, entry["key"]))
 
-    below = [F.transform(F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")), of_field)]
+    below = [F.transform(F.map_entries(reader.get(value, None, "map<string, {}>")), of_field)]
     if path is not None:
-        elements = F.try_variant_get(value, "$", "array<variant>")
+        elements = reader.get(value, None, "array<{}>")
         below.append(F.transform(elements, lambda element: with_own(element, F.concat(path, F.lit("[]")))))
     return F.coalesce(F.flatten(F.coalesce(*below)), F.array().cast("array<string>"))
 
 
-def _text_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "string")
-
-
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
