@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -69,6 +70,6 @@ def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> list[tuple]:
     """The rows that DuckDB gives over a data folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return in_any_order(connection.sql(statement).fetchall())

@@ -1,7 +1,8 @@
 """Ready-made jobs: each applies one operator, with its production settings, to the tables of a data folder.
 
-The folder holds ``documents``, ``labels`` and ``benchmark``, each as ``<name>.parquet``. Tokenizer files are looked up
-in the folder that the environment variable ``TOKENIZER_DIR`` names, unless a job is given one.
+The folder holds whichever of ``documents``, ``labels``, ``benchmark``, ``conversations``, ``embeddings`` and ``pages`` a
+job reads, each as ``<name>.parquet``. Tokenizer files are looked up in the folder that the environment variable
+``TOKENIZER_DIR`` names, unless a job is given one.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright.llm import (
+    centroid_clustering,
     chat_layouts,
     decontamination,
+    importance_resampling,
     jaccard_join,
     line_dedup,
     lm_scoring,
     quality_rules,
     sanitisation,
     token_store,
+    url_filters,
 )
 from tidewright.llm.chat_template import ChatTemplate
 from tidewright.llm.kernels.identifiers import KINDS
@@ -27,6 +31,7 @@ from tidewright.llm.labels import settled_labels
 from tidewright.llm.quality_classifier import QualityClassifier
 from tidewright.llm.runtime import read_table
 from tidewright.llm.sentence_pieces import PieceCodec
+from tidewright.sizing import broadcast_if_small
 from tidewright.sources.outputs import Output
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -35,6 +40,14 @@ END_OF_DOCUMENT_ID = 1
 HELD_OUT_FOLDS = 5
 LOWEST_GOOD_SCORE = 0.3
 CLOSE_COPIES = jaccard_join.Similarity(shingle_words=4, threshold=0.85)
+TOPICS = centroid_clustering.KMeans(dimensions=64, n_clusters=16, passes=3)
+SITE_RULES = (
+    url_filters.Rule("site", "org/", "allow"),
+    url_filters.Rule("site", "example.org/es/", "block"),
+    url_filters.Rule("site", "example.org/en/1", "block"),
+    url_filters.Rule("site", "com/fr/", "allow"),
+    url_filters.Rule("site", "com/de/", "block"),
+)
 
 
 def tokenizer_path(name: str) -> str:
@@ -145,5 +158,39 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's cluster and squared distance, with the inertia and a digest of its centroid."""
+    members, clusters = centroid_clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"), TOPICS)
+    (inertia,) = clusters.agg(F.sum("inertia")).first()
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        _sha256(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256"),
+    )
+    joined = members.join(broadcast_if_small(described, TOPICS.n_clusters), "cluster")
+    return joined.select(*members.columns, "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page is allowed, by a site ``rule`` or else by a ``pattern`` of commonly unwanted pages."""
+    rules = url_filters.rule_table(spark, [*SITE_RULES, *url_filters.COMMON_RULES])
+    by_site = F.col("kind") == "site"
+    return url_filters.judge_urls(read_table(spark, data_dir, "pages"), rules).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(by_site, F.col("rule")).alias("rule"),
+        "verdict",
+        F.when(~by_site, F.col("rule")).alias("pattern"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance with the benchmark as the target, and its rank if it is in the tenth drawn."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_resampling.resample_documents(docs, benchmark).drop("n_words")
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

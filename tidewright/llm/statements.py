@@ -1,5 +1,7 @@
 """The results of those jobs that plain SQL can state, for DuckDB. They work by brute force, on small tables only."""
 
+from tidewright.llm.url_filters import UNWANTED_HOSTS, UNWANTED_PATHS
+
 NEAR_COPY_COMPONENTS_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT
@@ -75,3 +77,124 @@ FROM split d LEFT JOIN hits ON hits.doc_id = d.id
 WHERE NOT d.is_item
 GROUP BY d.id, len(d.words)
 """
+
+_NEAREST_CENTROIDS = """
+    SELECT vec_id, point, cluster, centroid,
+           list_sum(list_transform(point, lambda x, axis: (x - centroid[axis]) * (x - centroid[axis]))) AS distance
+    FROM points, {centroids}
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY distance, cluster) = 1
+"""
+
+_MOVED_CENTROIDS = f"""
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM {{centroids}} LEFT JOIN (
+        SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY axis) AS moved
+        FROM (
+            SELECT cluster, axis, sum(point[axis]) AS total, count(*) AS n
+            FROM ({_NEAREST_CENTROIDS}), range(1, 65) AS axes(axis)
+            GROUP BY ALL
+        )
+        GROUP BY cluster
+    ) USING (cluster)
+"""
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, row_number() OVER () AS number,
+           list_transform(embedding, lambda x: try_cast(floor(64 * x::DOUBLE) AS BIGINT)) AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), drawn AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), point) - 1)::INT AS cluster, point AS centroid
+    FROM points
+    QUALIFY cluster < 16
+), once AS MATERIALIZED ({_MOVED_CENTROIDS.format(centroids="drawn")}
+), twice AS MATERIALIZED ({_MOVED_CENTROIDS.format(centroids="once")}
+), thrice AS MATERIALIZED ({_MOVED_CENTROIDS.format(centroids="twice")})
+SELECT
+    vec_id,
+    cluster,
+    distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM ({_NEAREST_CENTROIDS.format(centroids="thrice")})
+"""
+
+URL_VERDICTS_SQL = rf"""
+WITH parts AS MATERIALIZED (
+    SELECT
+        page_id,
+        row_number() OVER () AS number,
+        translate(coalesce(url, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
+        regexp_extract(lowered, '://([^/?#]*)', 1) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        regexp_extract(lowered, '(?s)://[^/?#]*(.*)', 1) AS rest
+    FROM pages
+), sites(site, prefix, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), patterns AS (
+    SELECT true AS in_host, unnest({list(UNWANTED_HOSTS)}) AS pattern
+    UNION ALL SELECT false, unnest({list(UNWANTED_PATHS)})
+), fitting AS (
+    SELECT number, site || prefix AS rule, verdict, NULL AS pattern, NULL AS in_host
+    FROM parts, sites
+    WHERE ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+    UNION ALL
+    SELECT number, NULL, 'block', pattern, in_host
+    FROM parts, patterns
+    WHERE ' ' || if(in_host, host, rest) || ' ' GLOB (
+        if(pattern GLOB '[a-z0-9]*', '*[!a-z0-9]', '*') || replace(pattern, '?', '[?]')
+        || if(pattern GLOB '*[a-z0-9]', '[!a-z0-9]*', '*')
+    )
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict, pattern
+FROM parts LEFT JOIN fitting USING (number)
+QUALIFY row_number() OVER (
+    PARTITION BY number ORDER BY length(rule) DESC NULLS LAST, length(pattern) DESC, in_host DESC, pattern
+) = 1
+"""
+
+BENCHMARK_LIKE_SAMPLE_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, in_target, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT false AS in_target, doc_id, text FROM documents UNION ALL SELECT true, NULL, text FROM benchmark)
+), features AS MATERIALIZED (
+    SELECT number, in_target, unnest(words) AS word FROM texts
+), spelled AS (
+    SELECT word, list_transform(regexp_extract_all(hex(word), '..'), lambda byte: ('0x' || byte)::BIGINT) AS bytes
+    FROM (SELECT DISTINCT word FROM features)
+), hashed AS MATERIALIZED (
+    -- CRC-32 bit by bit. 3988292384 is its reversed polynomial.
+    SELECT word, xor(4294967295, list_reduce(
+        flatten(list_transform(bytes, lambda byte: [byte, 0, 0, 0, 0, 0, 0, 0])),
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384),
+        4294967295::BIGINT
+    )) % 10000 AS bucket
+    FROM spelled
+), counts AS (
+    SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t
+    FROM features JOIN hashed USING (word)
+    GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weights AS (
+    SELECT number, sum(gain) AS total FROM features JOIN hashed USING (word) JOIN gains USING (bucket) GROUP BY number
+), scored AS (
+    SELECT doc_id, len(words) AS n_features, coalesce(total, 0)::BIGINT AS weight,
+           ('0x' || sha256(concat('2024:', doc_id))[:8])::BIGINT::DOUBLE AS h,
+           weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM texts LEFT JOIN weights USING (number)
+    WHERE NOT in_target
+), placed AS (
+    SELECT *, row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id, n_features) AS place FROM scored
+)
+SELECT doc_id, n_features, weight, score,
+       if(place <= 10 * count_if(n_features >= 20) OVER () // 100, place, NULL) AS rank
+FROM placed
+"""
