@@ -56,8 +56,13 @@ def ids(spark, values):
     return table(spark, [(value,) for value in values], doc_id=pa.int64())
 
 
-@pytest.mark.parametrize("settings", [ModelSettings(), ModelSettings(order=3, prior_weight=2, min_word_share=0.02)])
-def test_losses_equal_brute_force_across_bundles_and_shards(spark, monkeypatch, settings):
+@pytest.mark.parametrize(
+    ("settings", "fan_out"),
+    [(ModelSettings(), 512), (ModelSettings(order=3, prior_weight=2, min_word_share=0.02), 3)],
+    ids=["bigrams in one hop", "trigrams in several"],
+)
+def test_losses_equal_brute_force_across_bundles_and_shards(spark, monkeypatch, settings, fan_out):
+    monkeypatch.setattr(bundles, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(bundles, "WORDS_PER_SHARD", 30_000)
     monkeypatch.setattr(bundles, "BUNDLE_BYTES", 2000)
     rows = with_odd_rows([prose(seed, 3 * seed, 10 + seed).capitalize() + ", too!" for seed in range(40)])
@@ -91,6 +96,13 @@ def test_a_word_seen_twice_is_known_among_millions_of_others(spark):
     assert losses == pytest.approx([bits / (length + 1)] * n_documents)
 
 
+def test_a_text_is_left_out_of_its_own_counts_but_its_copy_is_not(spark):
+    texts = [prose(seed, 100, 300) for seed in (0, *range(30))]
+    scored = lm_scoring.score_documents(documents(spark, enumerate(texts)), ids(spark, range(31)))
+    losses = [row.target_loss for row in sorted(scored.collect())]
+    assert losses[0] == losses[1] < min(losses[2:])
+
+
 def test_texts_without_any_word_are_scored(spark):
     scored = lm_scoring.score_documents(documents(spark, enumerate([None, " "])), ids(spark, [0]))
     assert [row[:2] for row in sorted(scored.collect())] == [(0, 1), (1, 1)]

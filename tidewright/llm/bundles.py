@@ -4,12 +4,15 @@ A *bundle* is a few megabytes of consecutive documents, turned into integers and
 its distinct keys and sends them to *shards*, which keys are dealt to by hash. Each shard adds up its keys and answers
 every bundle with their totals. The bundles then meet their answers and finish their documents.
 
-The number of shards follows the size of the corpus, so bundles and shards stay bounded as it grows. A key costs one
-entry per bundle however frequent it is, and no column of the input decides where a document goes, so nothing is hot.
+The number of shards follows the size of the corpus, so bundles and shards stay bounded as it grows. So do the rows that
+each sends, because more shards are reached in more hops: two beyond some 5 GB of text, and three beyond 2.5 TB. A key
+costs one entry per sender however frequent it is, and no column of the input decides where a document goes, so nothing
+is hot.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewright.llm.kernels.arrays import to_lists
-from tidewright.llm.kernels.tallies import Exchange, pack, unpack
+from tidewright.llm.kernels.exchange import ANSWERS, PARCELS, Exchange
+from tidewright.llm.kernels.tallies import pack, unpack
 from tidewright.llm.kernels.text import text_slices
+from tidewright.operators.grouping import fresh_columns
 from tidewright.sources.staging import stage_and_measure
 
 BUNDLE_BYTES = 10 << 20
 WORDS_PER_SHARD = 1_500_000
+MAX_FAN_OUT = 512
 
 
 class Tally(Protocol):
@@ -73,14 +79,13 @@ class Bundles:
         table, size = stage_and_measure(numbered, documents=F.sum(F.size("details")), words=F.sum("n_words"))
         return cls(table, size["documents"], size["words"])
 
-    @property
-    def n_shards(self) -> int:
-        """Enough shards for about one key per word."""
-        return max(1, math.ceil((self.n_words + self.n_documents) / WORDS_PER_SHARD))
+    def exchange(self, keys_per_word: int = 1) -> Exchange:
+        """An exchange with enough shards for that many keys, in the fewest hops."""
+        n_shards = max(1, math.ceil(keys_per_word * (self.n_words + self.n_documents) / WORDS_PER_SHARD))
+        n_hops = next(hops for hops in itertools.count(1) if MAX_FAN_OUT**hops >= n_shards)
+        return Exchange(next(width for width in itertools.count(1) if width**n_hops >= n_shards), n_hops)
 
-    def finish_with_totals(
-        self, tally: Callable[..., Tally], exchange: Exchange, n_counts: int, schema: str
-    ) -> DataFrame:
+    def finish_with_totals(self, tally: Callable[..., Tally], exchange: Exchange, schema: str) -> DataFrame:
         """Add up ``tally(details, *arrays)`` over all bundles, and let each finish with the totals of its keys."""
 
         def tally_of(bundles: pa.RecordBatch | pa.Table, row: int) -> Tally:
@@ -90,17 +95,31 @@ class Bundles:
             for batch in batches:
                 for row, bundle in enumerate(batch["bundle"].to_pylist()):
                     own = tally_of(batch, row)
-                    yield exchange.ask(bundle, own.keys, own.counts)
-
-        def answer(requests: pa.Table) -> pa.Table:
-            return exchange.answer(requests)
+                    yield from exchange.send(0, bundle, own.keys, own.counts).to_batches()
 
         def finish(bundle: pa.Table, answers: pa.Table) -> pa.Table:
             own = tally_of(bundle, 0)
-            return own.finish(*exchange.read(own.keys, answers))
+            return own.finish(*exchange.read(0, own.keys, answers))
+
+        answers = _answers(self.table.mapInArrow(ask, from_arrow_schema(PARCELS)), exchange, next_hop=1)
+        return self.table.groupBy("bundle").cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
+
+
+def _answers(parcels: DataFrame, exchange: Exchange, next_hop: int) -> DataFrame:
+    """The answer to each parcel. A receiver on the way reads its parcels twice, from the same shuffle files."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        return exchange.answer(received)
+
+    def forward(received: pa.Table) -> pa.Table:
+        return exchange.forward(next_hop, received)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return exchange.pass_back(next_hop, received, answers)
 
-        nothing = np.zeros(0, np.uint64)
-        no_requests = pa.table(exchange.ask(0, nothing, [nothing] * n_counts))
-        requests = self.table.mapInArrow(ask, from_arrow_schema(no_requests.schema))
-        answers = requests.groupBy("shard").applyInArrow(answer, from_arrow_schema(answer(no_requests).schema))
-        return self.table.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(finish, schema)
+    receivers = parcels.groupBy("receiver")
+    if next_hop == exchange.n_hops:
+        return receivers.applyInArrow(answer, from_arrow_schema(ANSWERS))
+    onward = _answers(receivers.applyInArrow(forward, from_arrow_schema(PARCELS)), exchange, next_hop + 1)
+    returned = fresh_columns(onward, *ANSWERS.names).groupBy("sender")
+    return receivers.cogroup(returned).applyInArrow(pass_back, from_arrow_schema(ANSWERS))

@@ -18,19 +18,17 @@ No candidate is ever dropped to save work. Shingles are compared by 56-bit hashe
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.llm.bundles import Bundles
 from tidewright.llm.components import connected_components
-from tidewright.llm.kernels.shingles import ShingleTally, hashed_words, link_tile, rarity_class
-from tidewright.llm.kernels.tallies import Exchange
+from tidewright.llm.kernels.shingles import HASH_BITS, ShingleTally, hashed_words, link_tile, rarity_class
 from tidewright.llm.runtime import doc_id_of, document_key, restore, set_aside, short_lived_shuffles
 from tidewright.sizing import spread
 from tidewright.sources.staging import stage, stage_for_join, stage_outcome
@@ -38,6 +36,9 @@ from tidewright.sources.staging import stage, stage_for_join, stage_outcome
 BLOCK_TOKENS = 1 << 18
 BLOCK_NODES = 512
 
+# A shard tells shingles apart by so many bits. A collision only makes one seem more common, to all documents alike.
+FREQUENCY_KEY_BITS = 32
+
 _KEY_TYPE = "struct<unnamed: boolean, id: long, version: long>"
 _NODE_IDENTITY = ["fingerprint", "size"]
 
@@ -105,12 +106,12 @@ def _linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    # Frequencies travel under 32-bit keys. A collision only makes a shingle seem more common, to all documents alike.
     bundles = Bundles.stage(docs, document_key(), hashed_words)
+    exchange = bundles.exchange()
+    spare_bits = max(0, HASH_BITS - FREQUENCY_KEY_BITS - exchange.n_shards.bit_length() + 1)
     return bundles.finish_with_totals(
         partial(ShingleTally, similarity.shingle_words, similarity.fraction),
-        Exchange(bundles.n_shards, key_type=np.int32, condense=rarity_class),
-        n_counts=1,
+        replace(exchange, dropped_bits=spare_bits, condense=rarity_class),
         schema=f"document {_KEY_TYPE}, size long, fingerprint binary, family long, tokens array<long>",
     )
 

@@ -17,7 +17,7 @@ from tidewright.llm.kernels.arrays import (
     slices_within,
     to_lists,
 )
-from tidewright.llm.kernels.tallies import Exchange, pack
+from tidewright.llm.kernels.tallies import pack
 from tidewright.llm.kernels.text import ALPHANUMERIC_OR_MARKS, split_words, text_slices
 
 # No token is 0, so n-grams of different orders never pack into the same key.
@@ -43,20 +43,10 @@ def to_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([part.counts for part in parts]), np.concatenate(places), hashes.dictionary.to_numpy()
 
 
-def rank_known(min_count: float, totals: np.ndarray) -> np.ndarray:
-    """1, 2, ... for the words of a shard that reach ``min_count``, and 0 for the others."""
+def number_words(min_count: float, n_shards: int, totals: np.ndarray, shard: int) -> np.ndarray:
+    """The token of each word of one shard. Its rank there and the shard give each known word a token of its own."""
     is_known = totals >= min_count
-    return np.cumsum(is_known) * is_known
-
-
-class WordNumbering(Exchange):
-    """An exchange whose shards answer with :func:`rank_known`. Rank and shard give each word a token of its own."""
-
-    def read(self, keys: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
-        """The token of each of a bundle's distinct words."""
-        (ranks,) = super().read(keys, answers)
-        tokens = FIRST_WORD + (ranks - 1) * self.n_shards + self._shards(keys).astype(np.int64)
-        return [np.where(ranks > 0, tokens, UNKNOWN)]
+    return np.where(is_known, FIRST_WORD + (np.cumsum(is_known) - 1) * n_shards + shard, UNKNOWN)
 
 
 class WordTally:

@@ -39,8 +39,8 @@ def prefix_length(size: np.ndarray, threshold: Fraction) -> np.ndarray:
     return size + 1 + (-size * threshold.numerator) // threshold.denominator
 
 
-def rarity_class(n_documents: np.ndarray) -> np.ndarray:
-    """A document frequency on a logarithmic scale. Only a frequency of 1 has class 0."""
+def rarity_class(n_documents: np.ndarray, _shard: int) -> np.ndarray:
+    """A document frequency on a logarithmic scale, the same in every shard. Only a frequency of 1 has class 0."""
     return np.ceil(CLASSES_PER_DOUBLING * np.log2(n_documents)).clip(0, 127).astype(np.int8)
 
 

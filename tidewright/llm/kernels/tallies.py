@@ -1,16 +1,10 @@
-"""Packing bundles of documents, and adding up the counts of their keys shard by shard."""
+"""Packing arrays of counts and keys into few bytes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
 import zstandard
 
-from tidewright.llm.kernels.arrays import from_lists, run_starts, scramble, to_lists
-
 _BYTES_PER_VALUE = 8
 
 
@@ -40,50 +34,3 @@ def unpack_signed(packed: bytes) -> np.ndarray:
     """The integers given to :func:`pack_signed`."""
     values = unpack(packed).view(np.int64)
     return (values >> 1) ^ -(values & 1)
-
-
-@dataclass(frozen=True)
-class Exchange:
-    """The three steps by which every bundle learns the corpus-wide totals of its own distinct keys.
-
-    A narrower ``key_type`` sends only the low bits of each key, so that a few keys of a shard share their totals.
-    ``condense`` turns totals into what is sent back.
-    """
-
-    n_shards: int
-    key_type: type = np.int64
-    condense: Callable[[np.ndarray], np.ndarray] = np.asarray
-
-    def ask(self, bundle: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> pa.RecordBatch:
-        """One row per shard, with the bundle's keys that belong there and a list for each kind of count."""
-        shards = self._shards(keys)
-        order = np.argsort(shards, kind="stable")
-        firsts = np.flatnonzero(run_starts(shards[order]))
-        offsets = np.append(firsts, len(keys))
-        return pa.record_batch(
-            {
-                "shard": shards[order[firsts]].astype(np.int64),
-                "bundle": np.full(len(firsts), bundle),
-                "keys": to_lists(keys[order].astype(self.key_type), offsets),
-                **{f"count{kind}": to_lists(own[order].astype(np.int32), offsets) for kind, own in enumerate(counts)},
-            }
-        )
-
-    def answer(self, requests: pa.Table) -> pa.Table:
-        """The rows of one shard without their keys, and with totals in place of the counts."""
-        keys, offsets = from_lists(requests["keys"])
-        _, key_numbers = np.unique(keys.astype(np.int64), return_inverse=True)
-        answers = requests.select(["shard", "bundle"])
-        for name in requests.column_names[3:]:
-            totals = np.bincount(key_numbers, from_lists(requests[name])[0]).astype(np.int64)
-            answers = answers.append_column(name, to_lists(self.condense(totals)[key_numbers], offsets))
-        return answers
-
-    def read(self, keys: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
-        """For each kind of count, the answers to one bundle in the order of its ``keys``."""
-        place = np.empty(len(keys), np.int64)
-        place[np.argsort(self._shards(keys), kind="stable")] = np.arange(len(keys))
-        return [from_lists(totals)[0][place] for totals in answers.sort_by("shard").columns[2:]]
-
-    def _shards(self, keys: np.ndarray) -> np.ndarray:
-        return (scramble(keys) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))

@@ -2,7 +2,8 @@
 
 One n-gram model is counted from the target documents and one from all documents. They are *matched*: they have the
 same vocabulary, order and smoothing, and the background counts are scaled to the target's size instead of being
-sampled. A document's own n-grams are taken out of the counts while it is scored, so neither model has memorised it.
+sampled. A row's own n-grams are taken out of the counts while it is scored. Those of its copies stay in, so a text that
+occurs several times has lower losses than one that occurs once; remove copies first where that is not wanted.
 
 Tokens are runs of letters and digits, or of other marks, with A to Z lower-cased, and one boundary token per text. An
 empty text is that token alone. The vocabulary and the models stay distributed and grow with the corpus: see
@@ -11,7 +12,7 @@ empty text is that token alone. The vocabulary and the models stay distributed a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,13 +23,11 @@ from tidewright.llm.kernels.ngrams import (
     MAX_ORDER,
     ModelPair,
     NgramTally,
-    WordNumbering,
     WordTally,
     count_words,
-    rank_known,
+    number_words,
     to_words,
 )
-from tidewright.llm.kernels.tallies import Exchange
 from tidewright.llm.runtime import short_lived_shuffles, summarise_texts
 from tidewright.sources.staging import stage_and_measure, stage_for_join, stage_outcome, staging_scope
 
@@ -59,6 +58,9 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, settings: ModelSetti
 
     Losses are mean bits per token, and a lower score is more like the target: the documents whose ``doc_id`` is in
     ``target_ids``. Without any, both models are uniform and every score is 0.
+
+    A null text is scored as an empty one, and a text of any length is read whole. Every row is counted and scored, also
+    a repeated one or one without an id, so an empty table gives no rows. Other columns are ignored, whatever their names.
     """
     with short_lived_shuffles(docs.sparkSession):
         flags = stage_for_join(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct())
@@ -77,8 +79,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, settings: ModelSetti
     )
     losses = bundles.finish_with_totals(
         partial(NgramTally, models),
-        Exchange(bundles.n_shards * max(1, settings.order - 1)),
-        n_counts=2,
+        replace(bundles.exchange(keys_per_word=max(1, settings.order - 1)), n_counts=2),
         schema="doc_id long, n_tokens long, target_loss double, background_loss double",
     )
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -103,10 +104,10 @@ def _tokenized(flagged: DataFrame, min_count: float) -> DataFrame:
     """A table of bundles in which each word that the target has ``min_count`` times is a token of its own."""
     details = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "in_target")
     words = Bundles.stage(flagged, details, to_words)
+    exchange = words.exchange()
     tokenized = words.finish_with_totals(
         WordTally,
-        WordNumbering(words.n_shards, condense=partial(rank_known, min_count)),
-        n_counts=1,
+        replace(exchange, condense=partial(number_words, min_count, exchange.n_shards)),
         schema=words.table.drop("bundle").schema.toDDL(),
     )
     return tokenized.withColumn("bundle", F.monotonically_increasing_id())
