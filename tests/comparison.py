@@ -23,6 +23,23 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(frame: DataFrame, operator: str, metric: str) -> int:
+    """Run ``frame``, and add up a metric over the operators whose name begins with ``operator``."""
+    frame.collect()
+    total, pending = 0, [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name.startswith(operator):
+            total += node.metrics().apply(metric).value()
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+    return total
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, and only by summation error."""
     assert [(field.name, _plain(field.type)) for field in actual.schema] == [

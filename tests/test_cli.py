@@ -15,6 +15,7 @@ from tidewright.cli import main
 from tidewright.plans import all_jobs
 from tidewright.sources import folders, grid_csv, staging
 from tidewright.sources.archive import Archive
+from tidewright.sources.ingest_log import IngestLog
 
 
 @pytest.fixture
@@ -34,9 +35,11 @@ def run(tmp_path):
     return command
 
 
-def land(path: Path, *rows: tuple) -> None:
+def land(path: Path, *rows: tuple, landed_hours: float | None = None) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join([*HEADER, *map(csv_line, rows)]))
+    if landed_hours is not None:
+        os.utime(path, (at(landed_hours).timestamp(),) * 2)
 
 
 def test_collect_one_dataset_then_report_and_answer(spark, run, tmp_path, capsys):
@@ -60,12 +63,10 @@ def test_collect_one_dataset_then_report_and_answer(spark, run, tmp_path, capsys
     assert rows_of(spark.read.parquet(f"{tmp_path}/output/answers"), "status", "obs_time") == [("ok", at(1))]
 
 
-def test_a_second_collect_opens_no_old_file_and_stages_no_line_from_before_the_mark(spark, run, tmp_path, monkeypatch):
+def test_a_second_collect_loads_no_finished_file_and_no_line_from_before_the_mark(spark, run, tmp_path, monkeypatch):
     stores = ("catalog", "landing", "archive", "log")
     run(f"collect --run-time {iso(2)} --backfill-days 1", *stores)
-    old_file = tmp_path / "landing/inshore/old.csv"
-    land(old_file, reading("2km", -100, 0, 0))
-    os.utime(old_file, (at(-99).timestamp(),) * 2)
+    land(tmp_path / "landing/inshore/old.csv", reading("2km", -100, 0, 0), landed_hours=-99)
     land(tmp_path / "landing/inshore/second.csv", reading("2km", 1, 1, 1), reading("2km", 2, 0, 0))
     staged = []
     monkeypatch.setattr(grid_csv, "stage", lambda rows: staged.append(staging.stage(rows)) or staged[-1])
@@ -73,11 +74,25 @@ def test_a_second_collect_opens_no_old_file_and_stages_no_line_from_before_the_m
     run(f"collect --run-time {iso(3)} --dataset inshore", *stores)
 
     assert rows_of(staged[0].dropna(subset="line_text"), "line_text") == [(csv_line(reading("2km", 2, 0, 0)),)]
-    assert staged[0].select("file_id").distinct().count() == 2
+    assert staged[0].select("file_id").distinct().count() == 1
     stored = rows_of(Archive(spark, f"{tmp_path}/archive").scan("2km"), "obs_time")
     assert stored == [(at(0),), (at(1),), (at(2),)]
 
 
+def test_collect_loads_the_same_as_with_all_files_whatever_their_dates(spark, run, tmp_path):
+    for number, landed_hours in enumerate((-9000, -30, 9000)):
+        land(tmp_path / f"landing/inshore/[{number}].csv", reading("2km", -number, 1, 1), landed_hours=landed_hours)
+
+    def collected(name: str, flags: str = "") -> list[list[tuple]]:
+        archive, log = f"{tmp_path}/{name}/archive", f"{tmp_path}/{name}/log"
+        run(f"collect --run-time {iso(2)} --archive {archive} --log {log} {flags}", "catalog", "landing")
+        return [rows_of(Archive(spark, archive).scan()), rows_of(IngestLog(spark, log).read())]
+
+    by_ledger = collected("by_ledger")
+    assert by_ledger == collected("all", "--all-files")
+    assert len(by_ledger[0]) == 6
+
+
 def test_a_first_load_that_stopped_before_publishing_shows_no_rows(spark, run, tmp_path, monkeypatch, capsys):
     def stop(*_):
         raise InterruptedError
@@ -104,6 +119,32 @@ def test_follow_loads_each_landed_file_once(spark, run, tmp_path):
     assert stored == [("2km", at(0)), ("2km", at(1)), ("6km", at(-48)), ("6km", at(0))]
 
 
+def test_follow_loads_a_file_a_year_older_than_the_newest_once_across_restarts(spark, run, tmp_path):
+    stores = ("catalog", "landing", "archive", "log", "checkpoint")
+    run("follow", *stores)
+    land(tmp_path / "landing/bay/{copied} *.csv", reading("500m", -9000, 0, 0), landed_hours=-8999)
+    run("follow", *stores)
+    run("follow", *stores)
+
+    assert rows_of(Archive(spark, f"{tmp_path}/archive").scan("500m"), "obs_time") == [(at(-9000),)]
+    assert rows_of(IngestLog(spark, f"{tmp_path}/log").read())[0] == ("bay", at(-9000), 1, at(-8999))
+    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 2
+
+
+def test_follow_fills_its_batches_by_bytes_and_the_first_file_wins_across_them(spark, run, tmp_path):
+    folder = tmp_path / "by_size/bay"
+    for number in range(4):
+        land(folder / f"small{number}.csv", reading("500m", number // 3, 0, 0, 9 - number, 0), landed_hours=number)
+    land(folder / "large.csv", *(reading("500m", hour, 0, 0, 1, 0) for hour in range(30)), landed_hours=9)
+    two_small = 2 * (folder / "small0.csv").stat().st_size
+
+    run(f"follow --landing {folder.parent} --batch-bytes {two_small}", "catalog", "archive", "log", "checkpoint")
+
+    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 3
+    stored = rows_of(Archive(spark, f"{tmp_path}/archive").scan(), "obs_time", "u")
+    assert stored == [(at(hour), u) for hour, u in enumerate([9, 6, *[1] * 28])]
+
+
 def test_drift_reads_a_plain_table_as_its_archive(spark, run, tmp_path):
     data = write_folder(
         tmp_path / "data",

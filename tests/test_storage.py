@@ -137,18 +137,49 @@ def test_a_stop_before_publishing_loses_and_doubles_nothing(archive, monkeypatch
     assert stored_rows(archive) == rows
 
 
-def test_a_second_writer_changes_nothing_and_can_run_again(spark, archive):
+def test_a_second_writer_of_a_tier_changes_nothing_and_can_run_again(spark, archive):
+    rows = [reading("2km", 0, 0, col, 1, 1) for col in range(3)]
+    archive.append(table("observations", rows[:1]))
     second = Archive(spark, archive.table.path)
-    rows = [reading("2km", 0, 0, 0, 1, 1), reading("6km", 0, 0, 0, 1, 1)]
-    archive.append_missing(table("observations", rows[:1]))
+    archive.append_missing(table("observations", rows[:2]))
     with pytest.raises(ConcurrentWriteError):
         second.append_missing(table("observations", rows))
-    assert stored_rows(archive) == rows[:1]
+    assert stored_rows(archive) == rows[:2]
 
     Archive(spark, archive.table.path).append_missing(table("observations", rows))
     assert stored_rows(archive) == rows
 
 
+def test_a_writer_that_opened_an_empty_archive_doubles_nothing(spark, archive):
+    second = Archive(spark, archive.table.path)
+    rows = [reading("2km", 0, 0, 0, 1, 1), reading("6km", 0, 0, 0, 1, 1)]
+    archive.append_missing(table("observations", rows[:1]))
+    assert rows_of(second.append_missing(table("observations", rows))) == rows[1:]
+    assert stored_rows(archive) == rows
+
+
+def test_writers_of_different_tiers_do_not_conflict(spark, archive):
+    rows = [reading(tier, hour, 0, 0, 1, 1) for tier in ("2km", "6km") for hour in range(2)]
+    archive.append(table("observations", rows[::2]))
+    second = Archive(spark, archive.table.path)
+    archive.append_missing(table("observations", rows[:2]))
+    second.append_missing(table("observations", rows[2:]))
+    assert stored_rows(archive) == rows
+
+
+def test_a_tier_may_have_any_name(archive):
+    rows = [(tier, at(0), 1, 1, 1, 1) for tier in ("", "007", "a b/c=%20*", "ä")]
+    archive.append(table("observations", rows))
+    assert stored_rows(archive) == rows
+    assert rows_of(archive.spans(), "resolution") == [row[:1] for row in rows]
+
+
+def test_an_undivided_table_is_not_mistaken_for_an_empty_archive(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), "id bigint").append(spark.range(1))
+    with pytest.raises(ValueError, match="undivided"):
+        Archive(spark, str(tmp_path))
+
+
 def test_a_plain_read_of_an_archive_fails_instead_of_returning_superseded_rows(spark, archive):
     archive.append(observations_of(reading("2km", 0, 0, 0)))
     for reader in (spark.read, spark.read.schema(OBSERVATIONS)):

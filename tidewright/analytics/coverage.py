@@ -20,18 +20,22 @@ from tidewright.sources.staging import stage_for_join
 CELL_SKETCH_BITS = 14
 
 
-def tier_status(observations: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per catalog tier, its time span and rows, and the latest time of any tier. An empty tier is not ``available``."""
-    known = observations.where(F.col("resolution").isin(catalog.tiers))
-    spans = known.groupBy("resolution").agg(
+def tier_spans(observations: DataFrame) -> DataFrame:
+    """Per tier with rows, its time span and its rows. A stored archive has these in its footers: ``Archive.spans``."""
+    return observations.groupBy("resolution").agg(
         F.min("obs_time").alias("earliest"),
         F.max("obs_time").alias("latest"),
         F.count("*").alias("total_rows"),
     )
+
+
+def tier_status(spans: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per catalog tier, its row of ``spans`` and the latest time of any tier. An empty tier is not ``available``."""
+    known = spans.where(F.col("resolution").isin(catalog.tiers))
     status = ["resolution", "earliest", "latest", "total_rows"]
     return (
-        catalog.frame(observations.sparkSession)
-        .join(broadcast_if_small(spans, len(catalog.feeds)), "resolution", "left")
+        catalog.frame(spans.sparkSession)
+        .join(broadcast_if_small(known, len(catalog.feeds)), "resolution", "left")
         .fillna(0, ["total_rows"])
         .agg(F.collect_list(F.struct(status)).alias("tiers"), F.max("latest").alias("archive_latest"))
         .select(F.inline("tiers"), "archive_latest")

@@ -17,6 +17,7 @@ from tidewright.catalog import MAX_FEEDS, CatalogError
 from tidewright.drift.tracks import run_drift
 from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog
 from tidewright.ingest.collector import Collector, dry_run
+from tidewright.ingest.ledger import FileLedger
 from tidewright.lookups import jobs
 from tidewright.operators.filters import Box
 from tidewright.plans import all_jobs
@@ -27,7 +28,8 @@ from tidewright.sources.grid_csv import read_grid_files
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
 from tidewright.sources.tables import read_catalog, read_table
-from tidewright.streaming.ingest import ingest_landing_folder
+from tidewright.sources.tile_counts import TileCounts, unreferenced_counts
+from tidewright.streaming.ingest import BATCH_BYTES, ingest_landing_folder
 from tidewright.streaming.running import Progress
 
 Action = Callable[[SparkSession, argparse.Namespace], None]
@@ -113,13 +115,14 @@ def _add_loading(commands: _Commands) -> None:
         parser.add_argument("--dataset", help="only this dataset")
         parser.add_argument("--backfill-days", type=int, default=BACKFILL_DAYS, help="where a new dataset starts")
         _add_run_time(parser)
-    collect.add_argument("--all-files", action="store_true", help="also open files that landed before the due hours")
+    collect.add_argument("--all-files", action="store_true", help="open every file, whatever the ledger says of it")
     collect.add_argument("--dry-run", action="store_true", help="report what would be loaded and change nothing")
     collect.add_argument("--skip-staleness-check", action="store_true", help="write no alert, as during a backfill")
     collect.add_argument("--output", help="folder for the report and any alert")
 
     follow = commands.add("follow", _follow, "catalog", "landing", "archive", "log", "checkpoint")
     follow.add_argument("--every", help="keep running and look for files at this interval, such as '1 hour'")
+    follow.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most to load at a time")
     commands.add("import", _import, "catalog", "observations", "archive")
 
 
@@ -164,17 +167,22 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each dataset's outstanding hours from the landed files."""
-    backlog = _backlog(spark, options)
-    files = options.all_files or backlog.may_bring_due_lines()
-    lines = read_grid_files(spark, options.landing, files, backlog.may_be_due())
+    log = IngestLog(spark, options.log)
+
+    def lines_for(backlog: Backlog) -> DataFrame:
+        if options.all_files:
+            return read_grid_files(spark, options.landing, lines=backlog.may_be_due())
+        return FileLedger(log, options.landing).due_lines(backlog, remember=not options.dry_run)
+
     if options.dry_run:
-        report = dry_run(lines, backlog)
+        backlog = _backlog(spark, options)
+        report = dry_run(lines_for(backlog), backlog)
     else:
         collector = Collector(
-            lines,
+            lines_for,
             Archive(spark, options.archive),
-            IngestLog(spark, options.log),
-            backlog.catalog,
+            log,
+            read_catalog(spark, options.catalog),
             options.run_time,
             dataset=options.dataset,
             backfill_days=options.backfill_days,
@@ -187,45 +195,54 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load files as they land, late ones included."""
     catalog = read_catalog(spark, options.catalog)
     progress = Progress(options.checkpoint, options.every)
-    ingest_landing_folder(spark, options.landing, catalog, options.archive, options.log, progress).awaitTermination()
+    stores = options.archive, options.log
+    ingest_landing_folder(spark, options.landing, catalog, *stores, progress, options.batch_bytes).awaitTermination()
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a table of observations to the archive."""
     observations = read_table(spark, options.observations, schemas.OBSERVATIONS)
-    added = Archive(spark, options.archive).load(observations, read_catalog(spark, options.catalog))
+    archive, catalog = Archive(spark, options.archive), read_catalog(spark, options.catalog)
+    added = archive.load(observations, catalog)
+    TileCounts(archive, catalog).update()
     print(f"added {added.count()} readings")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print each tier's time span and rows as JSON."""
-    status = coverage.tier_status(_observations(spark, options), read_catalog(spark, options.catalog))
+    source = _source(spark, options)
+    spans = source.spans() if isinstance(source, Archive) else coverage.tier_spans(source)
+    status = coverage.tier_status(spans, read_catalog(spark, options.catalog))
     print(coverage.status_document(status).first().document)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compress the days that have gone cold."""
-    days = Archive(spark, options.archive).compact(read_catalog(spark, options.catalog), options.run_time)
+    """Compress the days that have gone cold, and count the tiles of any rows that have no counts yet."""
+    archive, catalog = Archive(spark, options.archive), read_catalog(spark, options.catalog)
+    days = archive.compact(catalog, options.run_time)
+    TileCounts(archive, catalog).update()
     print(f"compacted {days} tier-days")
 
 
 def _unreferenced(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the archive's folders that are no longer in use."""
-    for folder in Archive(spark, options.archive).table.unreferenced_folders():
+    archive = Archive(spark, options.archive)
+    for folder in archive.table.unreferenced_folders() + unreferenced_counts(archive):
         print(folder)
 
 
 def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
     schema, job = _LOOKUPS[options.command]
     requests = read_table(spark, options.requests, schema)
-    job(requests, _observations(spark, options), read_catalog(spark, options.catalog), Output(spark, options.output))
+    job(requests, _source(spark, options), read_catalog(spark, options.catalog), Output(spark, options.output))
 
 
 def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
     """Trace a table of drift requests."""
+    source = _source(spark, options)
     run_drift(
         read_table(spark, options.requests, schemas.DRIFT_REQUESTS),
-        _observations(spark, options),
+        source.scan() if isinstance(source, Archive) else source,
         read_catalog(spark, options.catalog),
         Output(spark, options.output),
         backward=options.backward,
@@ -245,10 +262,10 @@ def _backlog(spark: SparkSession, options: argparse.Namespace) -> Backlog:
     return Backlog(catalog, IngestLog(spark, options.log).read(), options.run_time, options.backfill_days)
 
 
-def _observations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """The rows at ``--archive``, which for reading may also be a plain Parquet table."""
+def _source(spark: SparkSession, options: argparse.Namespace) -> jobs.Source:
+    """What is at ``--archive``, which for reading may also be a plain Parquet table."""
     archive = Archive(spark, options.archive)
-    return archive.scan() if archive.table.is_begun() else read_table(spark, options.archive, schemas.OBSERVATIONS)
+    return archive if archive.table.is_begun() else read_table(spark, options.archive, schemas.OBSERVATIONS)
 
 
 def _optional_parameters(job: Callable) -> list[inspect.Parameter]:

@@ -6,6 +6,7 @@ A dataset resumes an hour after its mark, or backfills if it has none. From ther
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,24 +20,31 @@ from tidewright.sources.ingest_log import with_marks
 
 BACKFILL_DAYS = 90
 
-# A file cannot hold readings that were taken after it landed, unless the clocks differ. This much is allowed for.
-CLOCK_SLACK_HOURS = 24
-
 # The source's variables, and its syntax for a time, latitude and longitude range at stride 1.
 SOURCE_VARIABLES = ("water_u", "water_v")
 SUBSET_RANGES = "[(%s):1:(%s)][(%s):1:(%s)][(%s):1:(%s)]"
 
 
 class Backlog:
-    """The outstanding work of every catalog dataset at ``run_time``, given the ingest ``log``."""
+    """The outstanding work of every catalog dataset at ``run_time``, given the ingest ``log``.
+
+    The ``skipped`` datasets, which are another run's business, have none. ``datasets`` are the others.
+    """
 
     def __init__(
-        self, catalog: Catalog, log: DataFrame, run_time: datetime, backfill_days: int = BACKFILL_DAYS
+        self,
+        catalog: Catalog,
+        log: DataFrame,
+        run_time: datetime,
+        backfill_days: int = BACKFILL_DAYS,
+        skipped: Sequence[str] = (),
     ) -> None:
         now = current_hour(run_time)
-        start = F.coalesce(times.add_hours("mark", 1), times.instant(now - timedelta(days=backfill_days)))
         self.catalog = catalog
+        self.datasets = [dataset for dataset in catalog.datasets if dataset not in skipped]
         self._now = times.instant(now)
+        resume_at = F.coalesce(times.add_hours("mark", 1), times.instant(now - timedelta(days=backfill_days)))
+        start = F.when(F.col("dataset").isin(self.datasets), resume_at)
 
         # One row per feed, read once, so that the starts can go into the predicates of scans.
         spark = log.sparkSession
@@ -47,18 +55,22 @@ class Backlog:
 
     def may_be_due(self) -> Column:
         """A cheap condition that every due line meets. A good line begins with its time, which sorts as text does."""
-        text = F.col("line_text")
+        if not self.datasets:
+            return F.lit(False)
+        text, earliest = F.col("line_text"), min(self._start_texts[dataset] for dataset in self.datasets)
         too_late = F.date_format(times.add_minutes(self._now, 1), times.ISO_ZULU)
-        return (text >= min(self._start_texts.values())) & (text < too_late) & (text >= self._start_text())
+        return (text >= earliest) & (text < too_late) & (text >= self._start_text())
 
-    def may_bring_due_lines(self) -> Column:
-        """Whether a file of that ``dataset`` has a ``landed_at`` late enough for it to hold a due reading."""
-        return F.date_format(times.add_hours("landed_at", CLOCK_SLACK_HOURS), times.ISO_ZULU) >= self._start_text()
+    def overlaps(self, first: str, last: str) -> Column:
+        """Whether the times from column ``first`` to column ``last`` reach into what is due for that ``dataset``."""
+        start = self._start_text().cast("timestamp")
+        return (start < self._now) & (F.col(first) <= self._now) & (F.col(last) >= start)
 
     def resume_points(self) -> DataFrame:
         """Per dataset: its ``run_mode``, its ``start_time`` and the number of ``chunks`` to load."""
         mode = (
-            F.when(F.col("start_time") >= self._now, "up_to_date")
+            F.when(F.isnull("start_time"), "skipped")
+            .when(F.col("start_time") >= self._now, "up_to_date")
             .when(F.isnull("mark"), "backfill")
             .otherwise("resume")
         )
@@ -90,7 +102,8 @@ class Backlog:
     def _start_text(self) -> Column:
         """The start of column ``dataset`` as grid files write it; null for a dataset that is not to be loaded."""
         datasets, starts = zip(*self._start_texts.items())
-        return F.try_element_at(F.map_from_arrays(F.lit(list(datasets)), F.lit(list(starts))), "dataset")
+        by_dataset = F.map_from_arrays(F.lit(list(datasets)), F.lit(list(starts)).cast("array<string>"))
+        return F.try_element_at(by_dataset, "dataset")
 
     def _chunk_count(self) -> Column:
         return F.greatest(F.ceil(times.hours_between("start_time", self._now) / F.col("chunk_hours")), F.lit(0))

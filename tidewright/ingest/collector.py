@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -15,11 +17,13 @@ from tidewright.functions import times
 from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog, chunk_totals
 from tidewright.ingest.staleness import run_staleness_check
 from tidewright.schemas import OBSERVATION
+from tidewright.session import concurrently
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
 from tidewright.sources.staging import stage, stage_and_measure
+from tidewright.sources.tile_counts import TileCounts
 
 logger = logging.getLogger(__name__)
 
@@ -34,13 +38,18 @@ class Collected(NamedTuple):
 class Collector:
     """One run at ``run_time`` over the landed ``lines``, for one ``dataset`` or for all.
 
+    ``lines`` may be a function that reads them for a backlog, such as ``FileLedger.due_lines``.
+
     Rows are stored first and logged second, and storing skips what is there. The log is thus never ahead of the
     archive, and a run that stops at any point is completed by simply running again.
+
+    Runs may overlap, as when a long backfill meets the hourly run. Each claims its datasets before it reads their
+    marks, and skips without waiting those that another has claimed.
     """
 
     def __init__(
         self,
-        lines: DataFrame,
+        lines: DataFrame | Callable[[Backlog], DataFrame],
         archive: Archive,
         log: IngestLog,
         catalog: Catalog,
@@ -54,28 +63,55 @@ class Collector:
         self.log = log
         self.run_time = run_time
         self.dataset = dataset
-        self.backlog = Backlog(catalog.only(dataset), log.read(), run_time, backfill_days)
+        self.catalog = catalog.only(dataset)
+        self.backfill_days = backfill_days
+        self.skipped: list[str] = []
+        self._folders_before = archive.table.folders()
 
     def run(self, output: Output, *, check_staleness: bool = True) -> Collected:
-        """Store and log, then write the ``report`` and, after a run over all datasets, any staleness ``alert``."""
-        appended = self.store()
-        self.record()
-        report = output.table("report", _report(self.backlog, self._chunks))
+        """Claim, store and log, then write the ``report`` and, after a run over all datasets, any ``alert``."""
+        with self.claim():
+            appended = self.store()
+            self.record()
+        report = output.table("report", self.report())
         if check_staleness and self.dataset is None:
-            run_staleness_check(self.log.read(), self.backlog.catalog, self.run_time, output)
+            run_staleness_check(self.log.read(), self.catalog, self.run_time, output)
         return Collected(report, appended)
 
+    @contextmanager
+    def claim(self) -> Iterator[None]:
+        """Hold the run's datasets, but for the ``skipped`` ones, until the block ends or fails."""
+        with self.log.claim(self.catalog.datasets) as self.skipped:
+            for dataset in self.skipped:
+                logger.info("%s is being loaded by another run, and is skipped", dataset)
+            self.archive.table.refresh()
+            yield
+
+    @cached_property
+    def backlog(self) -> Backlog:
+        """What is due, by the marks as they stand when this is first asked for."""
+        return Backlog(self.catalog, self.log.read(), self.run_time, self.backfill_days, self.skipped)
+
     def store(self) -> DataFrame:
         """The first half of a run: append the readings that the archive lacks, and return them."""
         return self.archive.append_missing(self._offered)
 
     def record(self) -> None:
-        """The second half of a run: log each non-empty chunk, which moves the marks."""
-        self.log.upsert(self._chunks.withColumn("ingested_at", times.instant(self.run_time)))
+        """The second half of a run: log each non-empty chunk, which moves the marks, and count the new tiles."""
+        concurrently(
+            self.log.table.spark,
+            lambda: self.log.upsert(self._chunks.withColumn("ingested_at", times.instant(self.run_time))),
+            lambda: TileCounts(self.archive, self.catalog).update(self._folders_before),
+        )
+
+    def report(self) -> DataFrame:
+        """Per dataset: how it resumed, what it was offered and its new mark."""
+        return _report(self.backlog, self._chunks)
 
     @cached_property
     def _offered(self) -> DataFrame:
-        offered, size = stage_and_measure(_due_lines(self.backlog, self.lines), lines=F.count("*"))
+        lines = self.lines if isinstance(self.lines, DataFrame) else self.lines(self.backlog)
+        offered, size = stage_and_measure(_due_lines(self.backlog, lines), lines=F.count("*"))
         logger.info("%d good lines are due for %s", size["lines"], self.dataset or "all datasets")
         return offered
 

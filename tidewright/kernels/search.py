@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 from tidewright.kernels.arrays import expand_ranges, pair_keys, run_starts, select
 
 PROBES_PER_SEARCH = 4096
+ROWS_PER_SEARCH = 1_000_000
 
 
 class Matches(NamedTuple):
@@ -87,6 +89,30 @@ def nearest_in_bundle(probes: pa.Table, rows: pa.Table, count: int) -> pa.Table:
     return pa.table(asked | found)
 
 
+def nearest_in_scan(probes: pa.Table, batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """:func:`nearest_in_bundle` for each stretch of a scan, with those ``probes`` whose snapshots it has rows of.
+
+    The probes must be sorted by ``snapshot_id``.
+    """
+    asked = probes["snapshot_id"].to_numpy()
+    for rows in _stretches(batches):
+        present = rows["snapshot_id"].unique().to_numpy()
+        _, asking = expand_ranges(np.searchsorted(asked, present), np.searchsorted(asked, present, "right"))
+        yield from nearest_in_bundle(probes.take(asking), rows, count).to_batches()
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= ROWS_PER_SEARCH:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
+
+
 def _sorted_readings(
     snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, u: np.ndarray, v: np.ndarray
 ) -> np.ndarray:

@@ -1,6 +1,7 @@
 """All currents in a box at a time. ``checked`` is the output of ``validation.check_areas``.
 
 A box draws on exactly one tier, with no fallback, and on every snapshot within half an hour of its time.
+``tile_counts`` are those that a stored archive keeps. With them the observations are scanned once instead of twice.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from tidewright.functions import times
 from tidewright.lookups import validation
 from tidewright.operators import boxes, presentation
 from tidewright.operators.box_sampling import sample_inside
-from tidewright.operators.snapshots import rows_in_windows, snapshots_in_window
+from tidewright.operators.snapshots import RequestedBoxes, snapshots_in_window
 from tidewright.operators.tile_index import TileIndex
 from tidewright.schemas import EDGES
 from tidewright.sizing import spread
@@ -24,19 +25,29 @@ MAX_ROWS = 10_000
 SAMPLE_SIZE = 200
 
 
-def answer_areas(checked: DataFrame, observations: DataFrame, catalog: Catalog, max_rows: int = MAX_ROWS) -> DataFrame:
+def answer_areas(
+    checked: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    max_rows: int = MAX_ROWS,
+    tile_counts: DataFrame | None = None,
+) -> DataFrame:
     """Each request's first ``max_rows`` stored rows by time and position, as shown to callers."""
-    index, matches = match_boxes(requested_boxes(checked), "request_id", observations, catalog)
+    index, matches = match_boxes(requested_boxes(checked), "request_id", observations, catalog, tile_counts)
     rows = boxes.first_rows_inside(index, matches, "request_id", max_rows)
     return presentation.with_shown_reading(rows).select("request_id", "seq", *presentation.READING_FIELDS)
 
 
 def summarise_areas(
-    checked: DataFrame, observations: DataFrame, catalog: Catalog, max_rows: int = MAX_ROWS
+    checked: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    max_rows: int = MAX_ROWS,
+    tile_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per valid request, statistics over everything in its box, and whether its answer would be cut short."""
     requested = requested_boxes(checked)
-    index, matches = match_boxes(requested, "request_id", observations, catalog)
+    index, matches = match_boxes(requested, "request_id", observations, catalog, tile_counts)
     totals = requested.join(boxes.totals_inside(index, matches, "request_id"), "request_id", "left")
     return totals.fillna(0, ["matched_rows", "readings"]).selectExpr(
         "request_id",
@@ -50,9 +61,15 @@ def summarise_areas(
     )
 
 
-def sample_areas(checked: DataFrame, observations: DataFrame, catalog: Catalog, size: int = SAMPLE_SIZE) -> DataFrame:
+def sample_areas(
+    checked: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    size: int = SAMPLE_SIZE,
+    tile_counts: DataFrame | None = None,
+) -> DataFrame:
     """An even, repeatable sample of each request's readings, for callers who want the whole box but fewer rows."""
-    index, matches = match_boxes(requested_boxes(checked), "request_id", observations, catalog)
+    index, matches = match_boxes(requested_boxes(checked), "request_id", observations, catalog, tile_counts)
     return sample_inside(index, matches, "request_id", size)
 
 
@@ -67,7 +84,11 @@ def timed_boxes(rows: DataFrame, time: str, *carried: str) -> DataFrame:
     return rows.withColumns(added).select(*carried, *EDGES, *added)
 
 
-def match_boxes(timed: DataFrame, key: str, observations: DataFrame, catalog: Catalog) -> tuple[TileIndex, DataFrame]:
+def match_boxes(
+    timed: DataFrame, key: str, observations: DataFrame, catalog: Catalog, tile_counts: DataFrame | None = None
+) -> tuple[TileIndex, DataFrame]:
     """The index of just the snapshots that the boxes draw on, and one row per box and snapshot."""
-    index = TileIndex(rows_in_windows(observations, timed), catalog, boxes.TILING)
+    requested = RequestedBoxes(timed)
+    counts = None if tile_counts is None else requested.tiles(tile_counts)
+    index = TileIndex(requested.rows(observations), catalog, boxes.TILING, counts)
     return index, snapshots_in_window(spread(timed, key), index.snapshots)

@@ -1,7 +1,7 @@
 """What an interactive map of the last 24 hours shows: the time slider, the arrows in view, and tapped arrows.
 
 ``newest`` is any part of the observations that holds the latest one, such as the archive's last day. Without it, all
-observations are searched for their latest time.
+observations are searched for their latest time. ``tile_counts`` are those of a stored archive, which save a scan.
 """
 
 from __future__ import annotations
@@ -64,10 +64,14 @@ def pad_boxes(views: DataFrame, margin: float = VIEW_MARGIN_DEGREES) -> DataFram
 
 
 def view_arrows(
-    views: DataFrame, observations: DataFrame, catalog: Catalog, newest: DataFrame | None = None
+    views: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    newest: DataFrame | None = None,
+    tile_counts: DataFrame | None = None,
 ) -> DataFrame:
     """The arrows of each valid view: the area answer for its padded box at the hour that its slider picks."""
-    index, matches = _match_views(views, observations, catalog, newest)
+    index, matches = _match_views(views, observations, catalog, newest, tile_counts)
     arrows = _with_direction_and_knots(boxes.first_rows_inside(index, matches, "view_id", areas.MAX_ROWS))
     intensity = currents.intensity("knots").alias("intensity")
     return arrows.select("view_id", "seq", *_ARROW, "direction_deg", "knots", intensity)
@@ -79,6 +83,7 @@ def tap_readings(
     catalog: Catalog,
     radius: float = TAP_RADIUS_DEGREES,
     newest: DataFrame | None = None,
+    tile_counts: DataFrame | None = None,
 ) -> DataFrame:
     """For each tap, the nearest arrow of its own view strictly within ``radius`` degrees, described in words.
 
@@ -86,7 +91,7 @@ def tap_readings(
     to learn which readings are beyond the last one shown.
     """
     tapped = views.where(F.size("taps") > 0)
-    index, matches = _match_views(tapped, observations, catalog, newest)
+    index, matches = _match_views(tapped, observations, catalog, newest, tile_counts)
     taps = _taps(tapped)
     surroundings = taps.join(matches, "view_id").withColumns(_visible_part_around_tap(radius))
     around, cut_offs = concurrently(
@@ -114,11 +119,12 @@ def tap_readings(
 
 
 def _match_views(
-    views: DataFrame, observations: DataFrame, catalog: Catalog, newest: DataFrame | None
+    views: DataFrame, observations: DataFrame, catalog: Catalog, newest: DataFrame | None, tile_counts: DataFrame | None
 ) -> tuple[TileIndex, DataFrame]:
     valid = views.fillna(_NEWEST, ["slider"]).where(all_finite(*EDGES) & F.col("slider").between(0, _NEWEST))
     padded = pad_boxes(valid).withColumn("view_time", _slider_time(newest or observations))
-    return areas.match_boxes(areas.timed_boxes(padded, "view_time", "view_id"), "view_id", observations, catalog)
+    timed = areas.timed_boxes(padded, "view_time", "view_id")
+    return areas.match_boxes(timed, "view_id", observations, catalog, tile_counts)
 
 
 def _taps(views: DataFrame) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
-from collections import defaultdict
 from datetime import datetime
-from functools import reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,11 +13,12 @@ from tidewright.functions import times
 from tidewright.functions.numbers import all_finite, exact
 from tidewright.schemas import OBSERVATION
 from tidewright.sizing import collect_if_small
+from tidewright.sources.staging import stage_for_join
 
-# How much of the requests goes into the predicate of a scan. These only save reading.
-MAX_LISTED_DAYS = 50_000
-MAX_LISTED_TIERS = 16
+# How finely the requests' times go into the predicate of a scan. These only save reading.
+MAX_LISTED_DAYS = 5_000
 MAX_TIME_RANGES = 8
+SPANS_MERGED = 32
 
 
 class Box(NamedTuple):
@@ -56,31 +55,48 @@ def within_box(observations: DataFrame, box: Box) -> DataFrame:
     return observations.where(exact("lat").between(south, north) & exact("lon").between(west, east))
 
 
-def in_requested_windows(observations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Narrow the archive towards each request's ``tier``, null for any, and its ``window_start`` to ``window_end``.
+class RequestedWindows:
+    """Each request's ``tier``, null for any, and its ``window_start`` to ``window_end``, as a filter for scans.
 
-    Tiers and days prune partitions, and time ranges prune the row groups within them. This only saves reading: other
-    rows may remain, and if the requests span too many days to list, the archive is returned whole.
+    A partitioned archive is joined with the requested days, from which Spark prunes its partitions at run time, however
+    many there are. A few time ranges that cover all requests also prune the row groups within files. This only saves
+    reading: other rows may remain.
     """
-    listed = collect_if_small(_daily_spans(requests), MAX_LISTED_DAYS)
-    if listed is None:
-        return observations
-    if not listed:
-        return observations.limit(0)
 
-    keeps_tiers = len({span.tier for span in listed}) <= MAX_LISTED_TIERS
-    days_of = defaultdict(set)
-    for span in listed:
-        days_of[span.tier if keeps_tiers else None].add(span.day)
+    def __init__(self, requests: DataFrame) -> None:
+        self._days = _by_day(requests)
+        spans = _merged(self._days, F.col("day"))
+        while (listed := collect_if_small(spans, MAX_LISTED_DAYS)) is None:
+            spans = _merged(spans, F.expr(f"day DIV {SPANS_MERGED}"))
+        self._spans = sorted(listed, key=lambda span: span.first)
+        self._name_tiers = all(span.name_tiers for span in listed)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least those of ``rows`` whose ``resolution`` and ``obs_time`` are asked about."""
+        if not self._spans:
+            return rows.limit(0)
+        rows = rows.where(_within_any(self._spans))
+        if self._name_tiers:
+            lowest, highest = min(span.lowest for span in self._spans), max(span.highest for span in self._spans)
+            rows = rows.where(F.col("resolution").between(lowest, highest))
+        if "obs_day" not in rows.columns:
+            return rows
+        return rows.join(self._partitions, self._key("resolution", F.col("obs_day")) == F.col("asked"), "left_semi")
+
+    @cached_property
+    def _partitions(self) -> DataFrame:
+        asked = self._key("lowest", F.date_from_unix_date("day")).alias("asked")
+        # Spark prunes at run time only by a table that has a filter of its own.
+        return stage_for_join(self._days.groupBy(asked).count()).where("count > 0")
+
+    def _key(self, tier: str, day: Column) -> Column:
+        """Spark prunes by each join key on its own, so a tier and a day have to be one key to be pruned as a pair."""
+        return F.xxhash64(tier, day) if self._name_tiers else day
 
-    def is_wanted(tier: str | None) -> Column:
-        has_tier = F.lit(True) if tier is None else F.col("resolution") == tier
-        if "obs_day" not in observations.columns:
-            return has_tier
-        return has_tier & F.expr(f"unix_date(obs_day) IN ({', '.join(map(str, sorted(days_of[tier])))})")
 
-    in_ranges = _within_any(sorted(listed, key=lambda span: span.first))
-    return observations.where(reduce(operator.or_, map(is_wanted, days_of)) & in_ranges)
+def in_requested_windows(observations: DataFrame, requests: DataFrame) -> DataFrame:
+    """Narrow the archive towards the requests, as :class:`RequestedWindows` does."""
+    return RequestedWindows(requests).narrow(observations)
 
 
 def at_times_of(observations: DataFrame, rows: DataFrame) -> DataFrame:
@@ -89,22 +105,29 @@ def at_times_of(observations: DataFrame, rows: DataFrame) -> DataFrame:
     return in_requested_windows(observations, windows)
 
 
-def _daily_spans(requests: DataFrame) -> DataFrame:
-    """Per ``tier`` and ``day``, the ``first`` and the ``last`` microsecond that any request asks about."""
+def _by_day(requests: DataFrame) -> DataFrame:
+    """Per request and ``day``: the ``first`` and ``last`` microsecond, and the ``lowest`` and ``highest`` tier."""
     day_micros = 24 * times.HOUR_MICROS
     start, end, midnight = F.unix_micros("window_start"), F.unix_micros("window_end"), F.col("day") * day_micros
     days = F.sequence(*(F.unix_date(times.utc_day(edge)) for edge in ("window_start", "window_end")))
     return (
         requests.where(start <= end)
         .withColumn("day", F.explode(days))
-        .groupBy("tier", "day")
-        .agg(
-            F.min(F.greatest(start, midnight)).alias("first"),
-            F.max(F.least(end, midnight + day_micros - 1)).alias("last"),
+        .select(
+            "day",
+            F.greatest(start, midnight).alias("first"),
+            F.least(end, midnight + day_micros - 1).alias("last"),
+            *(F.col("tier").alias(name) for name in ("lowest", "highest")),
+            F.isnotnull("tier").alias("name_tiers"),
         )
     )
 
 
+def _merged(spans: DataFrame, period: Column) -> DataFrame:
+    extremes = {"first": F.min, "last": F.max, "lowest": F.min, "highest": F.max, "name_tiers": F.min}
+    return spans.groupBy(period.alias("day")).agg(*(extreme(name).alias(name) for name, extreme in extremes.items()))
+
+
 def _within_any(spans: list[Row]) -> Column:
     """Whether ``obs_time`` lies among the ascending spans, leaving out only the widest gaps between them."""
     gaps, reached = [], spans[0].last

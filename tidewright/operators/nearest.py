@@ -1,4 +1,7 @@
-"""The nearest-neighbour join between probes and snapshots: exact, at any distance, in one shuffle of the readings.
+"""The nearest-neighbour join between probes and snapshots: exact and at any distance.
+
+Probes that were counted and found few are broadcast, and each scan task searches the rows that it reads. No reading is
+shuffled then, only each task's best candidates. Otherwise the readings go to the probes, in one shuffle:
 
 1. Probes are grouped into *units* of bounded work. A snapshot that was counted and found small is one unit, a large
    one is cut into regions, and a unit with a crowd of probes is salted.
@@ -11,7 +14,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
-from tidewright.kernels.search import nearest_in_bundle
+from tidewright.kernels.search import nearest_in_bundle, nearest_in_scan
 from tidewright.operators import snapshots, tile_search
 from tidewright.operators.grouping import fresh_columns
 from tidewright.operators.salting import SaltedSide
@@ -36,6 +39,9 @@ PROBES_PER_SALT = 200_000
 ROWS_PER_BUNDLE = 1_000_000
 MIN_BUNDLES_PER_CORE = 8
 
+# A broadcast probe is searched for by every task that has rows of its snapshot. At most so many searches are allowed.
+MAX_SCAN_SEARCHES = 4_000_000
+
 _REGION = ["snapshot_id", "region_row", "region_col"]
 _UNIT = [*SNAPSHOT, "snapshot_id", "unit"]
 _SUPPLIED = ["unit", "snapshot_id", "lat", "lon", "u", "v"]
@@ -79,7 +85,46 @@ def nearest_readings(
     degrees. Equal distances are settled by ``ties``, then by the lowest time, position and value. The result adds
     ``lat``, ``lon``, ``u``, ``v`` and ``distance_deg`` to the probes.
     """
-    regions = SaltedSide.of(_with_region(probes, catalog), _REGION, PROBES_PER_SALT)
+    staged, size = stage_and_measure(probes, rows=F.count("*"))
+    are_few = fits_broadcast(size["rows"]) and size["rows"] * listed.most_tasks <= MAX_SCAN_SEARCHES
+    if are_few and not search.excess:
+        found = candidates_from_scan(staged, listed, search.count)
+    else:
+        found = _candidates_from_shuffle(staged, size["rows"], listed, catalog, search)
+
+    found = found.withColumn("distance_deg", F.sqrt("squared"))
+    if search.radius is not None:
+        found = found.where(F.col("distance_deg") < search.radius)
+    by_distance = Window.partitionBy(*keys).orderBy("squared", *ties, "obs_time", "lat", "lon", "u", "v")
+    if search.count > 1:
+        # Copies of one reading may have been found by different tasks.
+        reading = F.struct("obs_time", "lat", "lon")
+        found = found.withColumn("is_copy", F.lag(reading).over(by_distance).eqNullSafe(reading)).where("NOT is_copy")
+    return (
+        found.withColumn("place", F.row_number().over(by_distance))
+        .where(F.col("place") <= search.count)
+        .drop("snapshot_id", "squared", "place", "is_copy")
+    )
+
+
+def candidates_from_scan(probes: DataFrame, listed: SnapshotList, count: int) -> DataFrame:
+    """Each probe with its nearest rows in every scan task that reads its snapshot. ``probes`` must fit a broadcast."""
+    asking = probes.drop("row_count").withColumn("slack", F.lit(0.0))
+    table = asking.toArrow().sort_by("snapshot_id").combine_chunks()
+    shared = probes.sparkSession.sparkContext.broadcast(table)
+
+    def search_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return nearest_in_scan(shared.value, batches, count)
+
+    asked = probes.sparkSession.createDataFrame(table.group_by([*SNAPSHOT, "snapshot_id"]).aggregate([]))
+    rows = listed.observations.join(F.broadcast(asked), SNAPSHOT).drop(*SNAPSHOT)
+    return rows.mapInArrow(search_scan, _with_found(asking)).drop("slack")
+
+
+def _candidates_from_shuffle(
+    probes: DataFrame, n_probes: int, listed: SnapshotList, catalog: Catalog, search: Search
+) -> DataFrame:
+    regions = SaltedSide(_with_region(probes, catalog), n_probes, _REGION, PROBES_PER_SALT)
     asking = regions.with_salt().select(*probes.columns, F.xxhash64(*_REGION, "salt").alias("unit"))
 
     if search.excess:
@@ -94,16 +139,11 @@ def nearest_readings(
     load = regions.row_count + sum(supply.max_rows for supply in supplies)
     cores = probes.sparkSession.sparkContext.defaultParallelism
     bundles = max(MIN_BUNDLES_PER_CORE * cores, math.ceil(load / ROWS_PER_BUNDLE))
+    return _search_bundles(asking, rows, bundles, catalog, search)
 
-    found = _search_bundles(asking, rows, bundles, catalog, search).withColumn("distance_deg", F.sqrt("squared"))
-    if search.radius is not None:
-        found = found.where(F.col("distance_deg") < search.radius)
-    by_distance = Window.partitionBy(*keys).orderBy("squared", *ties, "obs_time", "lat", "lon")
-    return (
-        found.withColumn("place", F.row_number().over(by_distance))
-        .where(F.col("place") <= search.count)
-        .drop("snapshot_id", "squared", "place")
-    )
+
+def _with_found(probes: DataFrame) -> StructType:
+    return StructType(probes.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
 
 
 def _with_region(probes: DataFrame, catalog: Catalog) -> DataFrame:
@@ -154,6 +194,5 @@ def _search_bundles(probes: DataFrame, rows: DataFrame, bundles: int, catalog: C
     slack = catalog.cell_size("lon_step") * search.slack_cells
     asking = in_bundles(probes.drop("row_count").withColumn("slack", slack))
     offered = in_bundles(fresh_columns(rows, *_SUPPLIED))
-    schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
     paired = asking.groupBy("bundle").cogroup(offered.groupBy("bundle"))
-    return paired.applyInArrow(search_bundle, schema).drop("bundle", "slack")
+    return paired.applyInArrow(search_bundle, _with_found(asking)).drop("bundle", "slack")

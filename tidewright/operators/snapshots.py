@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions import times
-from tidewright.operators.filters import in_requested_windows, located
-from tidewright.schemas import SNAPSHOT
+from tidewright.functions import geo, times
+from tidewright.operators.filters import Box, RequestedWindows, in_requested_windows, located, within_box
+from tidewright.schemas import EDGES, SNAPSHOT
+from tidewright.session import concurrently
 from tidewright.sizing import broadcast_if_small
-from tidewright.sources.staging import stage_and_measure, stage_for_join
+from tidewright.sources.staging import stage_and_measure
 
 # A snapshot of up to this many rows, about 12 MB, may be handed to a task whole. A larger one is cut up.
 WHOLE_SNAPSHOT_ROWS = 500_000
@@ -25,21 +26,24 @@ class SnapshotList:
     """At least the snapshots that ``requests`` ask about, as a ``table`` with their id and their ``row_count``.
 
     Listing them reads two run-length encoded columns, and tells the joins which snapshots have to be cut up.
-    ``observations`` are their stored rows.
+    ``observations`` are their stored rows, and ``most_tasks`` is the most scan tasks that any one of them lies in.
     """
 
     def __init__(self, observations: DataFrame, requests: DataFrame) -> None:
         relevant = in_requested_windows(observations, requests)
-        counted = relevant.groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
+        per_task = relevant.withColumn("task", F.spark_partition_id()).groupBy(*SNAPSHOT, "task").count()
+        counted = per_task.groupBy(SNAPSHOT).agg(F.sum("count").alias("row_count"), F.count("*").alias("tasks"))
         table, size = stage_and_measure(
             counted.withColumn("snapshot_id", F.monotonically_increasing_id()),
             snapshots=F.count("*"),
             large_snapshots=F.count_if(is_large()),
             small_rows=F.sum(F.when(~is_large(), F.col("row_count"))),
+            most_tasks=F.max("tasks"),
         )
         self.count = size["snapshots"]
         self.observations = located(relevant)
-        self.table = broadcast_if_small(table, self.count)
+        self.table = broadcast_if_small(table.drop("tasks"), self.count)
+        self.most_tasks = size["most_tasks"]
         self.small_rows = size["small_rows"]
         self.has_large = size["large_snapshots"] > 0
 
@@ -49,20 +53,38 @@ class SnapshotList:
         return self.observations.join(asked, SNAPSHOT, "left_semi")
 
 
-def rows_in_windows(observations: DataFrame, requests: DataFrame) -> DataFrame:
-    """The stored rows that ``requests``, which all name a tier, can draw on, without listing the snapshots first.
+class RequestedBoxes:
+    """Boxes that all name a tier, as a filter for scans that does not need the snapshots to be listed first.
 
-    Times are matched by *slots*: each whole or half hour is one, and so is all that lies between two of those.
+    Times are matched by *slots*: each whole or half hour is one, and so is all that lies between two of those. The box
+    around all boxes goes to the scan, where it skips the row groups and pages of other places.
     """
 
-    def slot(time: str) -> Column:
-        half_hours = F.unix_seconds(time) / (times.HOUR_SECONDS / 2)
-        return F.floor(half_hours) + F.ceil(half_hours)
+    def __init__(self, boxes: DataFrame) -> None:
+        slots = F.explode(F.sequence(_slot("window_start"), _slot("window_end")))
+        per_slot = boxes.withColumn("slot", slots).groupBy("tier", "slot").agg(*geo.enclosing_box())
+        self._windows, (wanted, size) = concurrently(
+            boxes.sparkSession,
+            lambda: RequestedWindows(boxes),
+            lambda: stage_and_measure(per_slot, slots=F.count("*"), **dict(zip(EDGES, geo.enclosing_box()))),
+        )
+        self._slots = broadcast_if_small(wanted.select("tier", "slot"), size.pop("slots"))
+        self._around = Box(**size)
+
+    def rows(self, observations: DataFrame) -> DataFrame:
+        """At least the stored rows that any box can draw on."""
+        return self._in_slots(within_box(observations, self._around))
+
+    def tiles(self, tile_counts: DataFrame) -> DataFrame:
+        """At least the tiles that any box can draw on."""
+        south, north, west, east = (F.col(edge) for edge in EDGES)
+        box = self._around
+        overlaps = (south <= box.north) & (north >= box.south) & (west <= box.east) & (east >= box.west)
+        return self._in_slots(tile_counts.where(overlaps))
 
-    slots = F.explode(F.sequence(slot("window_start"), slot("window_end"))).alias("slot")
-    wanted = stage_for_join(requests.select("tier", slots).distinct())
-    is_wanted = (F.col("resolution") == F.col("tier")) & (slot("obs_time") == F.col("slot"))
-    return in_requested_windows(observations, requests).join(wanted, is_wanted, "left_semi")
+    def _in_slots(self, rows: DataFrame) -> DataFrame:
+        is_wanted = (F.col("resolution") == F.col("tier")) & (_slot("obs_time") == F.col("slot"))
+        return self._windows.narrow(rows).join(self._slots, is_wanted, "left_semi")
 
 
 def is_large() -> Column:
@@ -85,3 +107,8 @@ def finest_tier(matches: DataFrame, catalog: Catalog, keys: Sequence[str]) -> Da
     """Per request, only the rows of the finest tier that it has any row of."""
     by_fineness = Window.partitionBy(*keys).orderBy(catalog.tier_rank(), "resolution")
     return matches.withColumn("tier_place", F.rank().over(by_fineness)).where("tier_place = 1").drop("tier_place")
+
+
+def _slot(time: str) -> Column:
+    half_hours = F.unix_seconds(time) / (times.HOUR_SECONDS / 2)
+    return F.floor(half_hours) + F.ceil(half_hours)

@@ -49,11 +49,20 @@ class _Level(NamedTuple):
 
 
 class TileIndex:
-    """The index of ``observations``. Building it reads them all, so narrow them to the wanted snapshots first."""
-
-    def __init__(self, observations: DataFrame, catalog: Catalog, tiling: Tiling) -> None:
-        self._rows = located(observations).withColumns(tile_position(catalog, tiling.cells))
-        tiles = stage(self._rows.groupBy(TILE).agg(*geo.bounding_box(), F.count("*").alias("row_count")))
+    """The index of ``observations``, which should first be narrowed to the wanted snapshots.
+
+    Building it reads them all, unless their ``counts`` are given, as :func:`count_tiles` makes them. A tile may have
+    several rows there, one for each load that added to it.
+    """
+
+    def __init__(
+        self, observations: DataFrame, catalog: Catalog, tiling: Tiling, counts: DataFrame | None = None
+    ) -> None:
+        self._rows = _with_tiles(observations, catalog, tiling)
+        if counts is None:
+            tiles = stage(_counted(self._rows))
+        else:
+            tiles = stage(counts.groupBy(TILE).agg(*geo.enclosing_box(), F.sum("row_count").alias("row_count")))
         size = _measure(tiles)
         self.snapshots = broadcast_if_small(tiles.select(SNAPSHOT).distinct(), size.snapshots)
         self._most_rows = MAX_ROWS_PER_CELL * tiling.cells**2
@@ -101,6 +110,11 @@ class TileIndex:
         return F.least(row_count, F.lit(self._most_rows))
 
 
+def count_tiles(observations: DataFrame, catalog: Catalog, tiling: Tiling) -> DataFrame:
+    """Per snapshot and tile, the four edges around its rows and their ``row_count``."""
+    return _counted(_with_tiles(observations, catalog, tiling))
+
+
 def tile_position(
     catalog: Catalog, cells: Column | int, lat: str = "lat", lon: str = "lon", tier: str = "resolution"
 ) -> dict[str, Column]:
@@ -118,6 +132,14 @@ def region_position(catalog: Catalog, lat: str, lon: str, tier: str = "resolutio
     return {"region_row": tile["tile_row"], "region_col": tile["tile_col"]}
 
 
+def _with_tiles(observations: DataFrame, catalog: Catalog, tiling: Tiling) -> DataFrame:
+    return located(observations).withColumns(tile_position(catalog, tiling.cells))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(TILE).agg(*geo.bounding_box(), F.count("*").alias("row_count"))
+
+
 def _as_children(tiles: DataFrame) -> DataFrame:
     edges = [exact(edge).alias(edge) for edge in EDGES]
     return tiles.withColumn("tile", F.struct(*TILE_POSITION, *edges, "row_count"))

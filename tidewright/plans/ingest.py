@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from tidewright.sources.outputs import Output
 from tidewright.sources.staging import stage
 from tidewright.sources.tables import ARCHIVE_FOLDER, LOG_FOLDER, Tables
 
+# When the backfill that overlaps the hourly run starts, unless it is told.
+BACKFILL_TIME = RUN_TIME - timedelta(hours=3)
+
 
 def collect_incremental(
     spark: SparkSession,
@@ -111,6 +114,46 @@ def collect_restart(
     return stored.join(logged, TIER_DAY, "left").fillna(0, ["log_entries", "logged_rows"])
 
 
+def collect_side_by_side(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    backfill_time: datetime = BACKFILL_TIME,
+) -> DataFrame:
+    """Run the coarsest dataset's backfill and the hourly collection at once, on one archive and log.
+
+    The backfill claims its dataset first and logs last, so the hourly run finds it busy and loads all the others.
+    Returns each run's ``outcome`` per dataset, with what the archive and the log hold once both have ended.
+    """
+    tables, out = Tables(spark, data_dir), Output(spark, output)
+    imported_stores(tables, out)
+
+    def stores() -> tuple[Archive, IngestLog]:
+        return Archive(spark, out.path(ARCHIVE_FOLDER)), IngestLog(spark, out.path(LOG_FOLDER))
+
+    catalog = tables.catalog
+    backfill = Collector(tables.grid_lines, *stores(), catalog, backfill_time, dataset=catalog.datasets[-1])
+    hourly = Collector(tables.grid_lines, *stores(), catalog, run_time)
+    with backfill.claim():
+        concurrently(spark, backfill.store, lambda: hourly.run(out))
+        backfill.record()
+
+    archive, log = stores()
+    stored = archive.scan().groupBy(catalog.of_tier("dataset").alias("dataset"))
+    logged = log.read().groupBy("dataset")
+    runs = {"backfill": backfill, "hourly": hourly}
+    reports = [run.report().withColumn("run_name", F.lit(name)) for name, run in runs.items()]
+    return (
+        DataFrame.union(*reports)
+        .join(stored.agg(F.count("*").alias("total_rows"), F.avg("u").alias("mean_u")), "dataset", "left")
+        .join(logged.agg(F.count("*").alias("log_entries"), F.max("last_time").alias("mark")), "dataset", "left")
+        .fillna(0, ["total_rows", "log_entries"])
+        .withColumn("outcome", F.expr("IF(chunks > 0, 'loaded', run_mode)"))
+        .select("run_name", "dataset", "outcome", "rows_offered", "total_rows", "mean_u", "log_entries", "mark")
+    )
+
+
 def point_answers_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -45,7 +45,7 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every point request with the nearest reading of the finest tier available, or say why not."""
     tables = Tables(spark, data_dir)
-    return jobs.run_point_lookup(tables.point_requests, tables.observations, tables.catalog, Output(spark, output))
+    return jobs.run_point_lookup(tables.point_requests, tables.source, tables.catalog, Output(spark, output))
 
 
 def point_lookup_in_radius(
@@ -97,7 +97,7 @@ def station_history(
 def series_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every series request with the nearest reading in each hour of its range, all from one tier."""
     tables = Tables(spark, data_dir)
-    return jobs.run_series_lookup(tables.series_requests, tables.observations, tables.catalog, Output(spark, output))
+    return jobs.run_series_lookup(tables.series_requests, tables.source, tables.catalog, Output(spark, output))
 
 
 def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,19 +116,19 @@ def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every area request with its tier's readings inside the box, at most 10,000 each."""
     tables = Tables(spark, data_dir)
-    return jobs.run_area_lookup(tables.area_requests, tables.observations, tables.catalog, Output(spark, output))
+    return jobs.run_area_lookup(tables.area_requests, tables.source, tables.catalog, Output(spark, output))
 
 
 def area_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise everything in each requested box, and show which answers the row limit cuts short."""
     tables = Tables(spark, data_dir)
-    return areas.summarise_areas(_areas(tables), tables.observations, tables.catalog)
+    return areas.summarise_areas(_areas(tables), tables.observations, tables.catalog, tile_counts=tables.tile_counts)
 
 
 def area_sample(spark: SparkSession, data_dir: str, size: int = areas.SAMPLE_SIZE) -> DataFrame:
     """Thin large area answers to an even sample, instead of cutting them off at one side."""
     tables = Tables(spark, data_dir)
-    return areas.sample_areas(_areas(tables), tables.observations, tables.catalog, size)
+    return areas.sample_areas(_areas(tables), tables.observations, tables.catalog, size, tables.tile_counts)
 
 
 def reading_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -158,13 +158,15 @@ def recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_view_arrows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every map view with its current arrows."""
     tables = Tables(spark, data_dir)
-    return maps.view_arrows(tables.map_views, tables.observations, tables.catalog, tables.newest)
+    return maps.view_arrows(tables.map_views, tables.observations, tables.catalog, tables.newest, tables.tile_counts)
 
 
 def map_tap_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the arrow nearest to every tap on a map view, if one is close enough."""
     tables = Tables(spark, data_dir)
-    return maps.tap_readings(tables.map_views, tables.observations, tables.catalog, newest=tables.newest)
+    return maps.tap_readings(
+        tables.map_views, tables.observations, tables.catalog, newest=tables.newest, tile_counts=tables.tile_counts
+    )
 
 
 def _points(tables: Tables) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tidewright.session import concurrently
 from tidewright.sources.archive import Archive
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
+from tidewright.sources.split_table import SplitTable
 from tidewright.sources.tables import ARCHIVE_FOLDER, LOG_FOLDER, Tables
 
 # What "now" means to a job that is not told. It is fixed so that a run over a data folder can be repeated.
@@ -16,18 +20,16 @@ RUN_TIME = datetime(2025, 4, 3, 12, 5, tzinfo=UTC)
 
 
 def imported_archive(tables: Tables, output: Output) -> Archive:
-    """The archive in ``output``, first filled with the folder's observations, repeats included, if it is new."""
+    """The archive in ``output``. Tiers that it lacks are filled with the folder's observations, repeats included."""
     archive = Archive(tables.spark, output.path(ARCHIVE_FOLDER))
-    if not archive.table.exists():
-        archive.append(tables.observations)
+    archive.append(_of_missing_parts(tables.observations, archive.table))
     return archive
 
 
 def imported_log(tables: Tables, output: Output) -> IngestLog:
-    """The ingest log in ``output``, first filled with the folder's entries if it is new."""
+    """The ingest log in ``output``. Datasets that it lacks are filled with the folder's entries."""
     log = IngestLog(tables.spark, output.path(LOG_FOLDER))
-    if not log.table.exists():
-        log.upsert(tables.ingest_log)
+    log.upsert(_of_missing_parts(tables.ingest_log, log.table))
     return log
 
 
@@ -36,3 +38,7 @@ def imported_stores(tables: Tables, output: Output) -> tuple[Archive, IngestLog]
     steps = (partial(imported_archive, tables, output), partial(imported_log, tables, output))
     archive, log = concurrently(tables.spark, *steps)
     return archive, log
+
+
+def _of_missing_parts(rows: DataFrame, table: SplitTable) -> DataFrame:
+    return rows.where(~F.col(table.key).isin([value for value, part in table.parts.items() if part.exists()]))

@@ -26,13 +26,13 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     """Keep the archive and the log current as files land, late data included. Returns the rows added."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
     archive, log = (store.table for store in imported_stores(tables, out))
-    files = _landing(tables, out)
+    files, before = _landing(tables, out), archive.folders()
 
     def start() -> StreamingQuery:
         return ingest_continuously(files.stream(), tables.catalog, archive.path, log.path, _progress(out))
 
     run_replays(start, files)
-    return Archive(spark, archive.path).table.read_added_since(archive.version).select(OBSERVATION)
+    return Archive(spark, archive.path).table.read_added_since(before).select(OBSERVATION)
 
 
 def stream_latest_currents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

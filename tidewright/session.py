@@ -40,6 +40,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+MAX_STEPS_AT_ONCE = 16
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
@@ -68,6 +70,6 @@ def open_session(name: str = "tidewright", settings: dict[str, str] | None = Non
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, run side by side so that their short stages do not idle the cluster."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,9 +1,10 @@
-"""The archive of observations, stored by tier and UTC day."""
+"""The archive of observations, stored by tier and UTC day. Each tier is a table of its own."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +15,27 @@ from tidewright.functions import times
 from tidewright.operators.filters import Box, with_day, within_box, within_time
 from tidewright.operators.grouping import first_by
 from tidewright.operators.repeats import distinct_readings, resolve_repeats
+from tidewright.operators.z_order import sort_in_z_order
 from tidewright.schemas import OBSERVATION, READING, TIER_DAY
+from tidewright.session import concurrently
 from tidewright.sizing import collect_if_small
+from tidewright.sources.footers import spans_from_footers
+from tidewright.sources.split_table import SplitTable
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Partition, StoredTable
 
 COLD_CODEC = "zstd"
 MAX_LISTED_SNAPSHOTS = 20_000
 
-# Sorted files let Parquet's statistics skip the hours and latitudes that a lookup does not ask for.
-_FILE_ORDER = ["obs_time", "lat", "lon"]
-
 
 class Archive:
-    """Reads and changes the archive at ``path``. Every change touches only the tiers and days involved."""
+    """Reads and changes the archive at ``path``. Every change touches only the tiers and days involved.
+
+    Jobs that change different tiers can run at the same time.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, f"{schemas.OBSERVATIONS}, obs_day date", TIER_DAY)
+        self.table = SplitTable(spark, path, f"{schemas.OBSERVATIONS}, obs_day date", TIER_DAY)
 
     def scan(
         self,
@@ -55,39 +60,35 @@ class Archive:
         last = max((day for _, day in self.table.codecs()), default=None)
         return self.table.read(lambda partition: partition[1] == last)
 
+    def spans(self) -> DataFrame:
+        """Per tier with rows, its ``earliest`` and ``latest`` time and its ``total_rows``. Only footers are read."""
+        listed = spans_from_footers(self.table).toArrow() if self.table.exists() else []
+        schema = "resolution string, earliest timestamp, latest timestamp, total_rows bigint"
+        return self.table.spark.createDataFrame(listed, schema)
+
     def days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the tiers and days that ``rows`` fall in."""
         return self.table.read_touched_by(with_day(rows))
 
     def snapshots_of(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows of the snapshots that ``rows`` fall in. For a new hour that is nothing."""
-        if not self.table.exists():
-            return self.scan()
-        snapshots = with_day(rows).select(*TIER_DAY, F.unix_micros("obs_time").alias("micros")).distinct()
-        listed = collect_if_small(snapshots, MAX_LISTED_SNAPSHOTS)
-        if listed is None:
-            return self.days_of(rows)
-        days = {(snapshot.resolution, snapshot.obs_day.isoformat()) for snapshot in listed}
-        on_those_days = self.table.read(lambda partition: partition in days)
-        return on_those_days.where(times.is_among("obs_time", {snapshot.micros for snapshot in listed}))
+        return _snapshots_of(self.table, rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` exactly as they are, repeats included, and return them as read back."""
-        return self.table.append(with_day(rows.select(OBSERVATION)), _FILE_ORDER).select(OBSERVATION)
+        return self.table.append(with_day(rows.select(OBSERVATION)), _oldest_first).select(OBSERVATION)
 
     def missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """One row per offered reading that is not stored: the first by ``precedence``, then the lowest values."""
-        chosen = first_by(offered, READING, [*precedence, "u", "v"]).select(OBSERVATION)
-        return chosen.join(self._stored_keys(offered), READING, "left_anti")
+        return _not_stored(self.table, _first_offers(offered, precedence), offered)
 
     def append_missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """Store the :meth:`missing` readings and return them. Offering the same rows again adds nothing."""
-        return self.append(self.missing(offered, precedence))
+        return self._append_new(offered, lambda own: _first_offers(own, precedence))
 
     def load(self, observations: DataFrame, catalog: Catalog) -> DataFrame:
         """:meth:`append_missing` for a bulk import, which screens for repeats instead of shuffling every row."""
-        readings = resolve_repeats(observations, catalog)
-        return self.append(readings.join(self._stored_keys(observations), READING, "left_anti"))
+        return self._append_new(observations, lambda own: resolve_repeats(own, catalog))
 
     def merge(self, readings: DataFrame) -> DataFrame:
         """Insert or overwrite ``readings``, which has one row each, rewriting only the days that change.
@@ -98,9 +99,11 @@ class Archive:
         stored = distinct_readings(self.snapshots_of(offered)).withColumnsRenamed({"u": "old_u", "v": "old_v"})
         changes = stage(offered.join(stored, READING, "left").where("NOT (u <=> old_u AND v <=> old_v)"))
 
-        kept = self.days_of(changes).join(changes, READING, "left_anti")
-        merged = self.table.replace(kept.unionByName(with_day(changes.select(OBSERVATION))), _FILE_ORDER)
+        def rewrite(tier: StoredTable, own: DataFrame) -> DataFrame:
+            kept = tier.read_touched_by(own).join(own, READING, "left_anti")
+            return tier.replace(kept.unionByName(own), _oldest_first)
 
+        merged = self.table.change(with_day(changes.select(OBSERVATION)), rewrite)
         outcome = F.when(F.isnull("old_u"), "inserted").otherwise("updated")
         read_back = merged.join(changes.drop("u", "v"), READING)
         return read_back.select(*READING, outcome.alias("outcome"), "old_u", "old_v", "u", "v")
@@ -114,9 +117,11 @@ class Archive:
             for (tier, day), codecs in self.table.codecs().items()
             if date.fromisoformat(day) < first_warm_day.get(tier, date.min) and codecs != [COLD_CODEC]
         }
-        if due:
-            cold_rows = self.table.read(lambda partition: partition in due)
-            self.table.replace(cold_rows, [F.desc("obs_time"), "lat", "lon"], codec=COLD_CODEC)
+
+        def rewrite(tier: StoredTable) -> None:
+            tier.replace(tier.read(lambda partition: partition in due), _newest_first, codec=COLD_CODEC)
+
+        concurrently(self.table.spark, *(partial(rewrite, self.table.parts[tier]) for tier in dict(due)))
         return len(due)
 
     def inventory(self) -> DataFrame:
@@ -137,5 +142,37 @@ class Archive:
             F.count_distinct("file").alias("data_files"),
         )
 
-    def _stored_keys(self, offered: DataFrame) -> DataFrame:
-        return self.snapshots_of(offered).select(READING).distinct()
+    def _append_new(self, offered: DataFrame, one_each: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def append(tier: StoredTable, own: DataFrame) -> DataFrame:
+            return tier.append(with_day(_not_stored(tier, one_each(own), own)), _oldest_first)
+
+        return self.table.change(offered, append).select(OBSERVATION)
+
+
+def _first_offers(offered: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    return first_by(offered, READING, [*precedence, "u", "v"]).select(OBSERVATION)
+
+
+def _not_stored(table: SplitTable | StoredTable, readings: DataFrame, offered: DataFrame) -> DataFrame:
+    return readings.join(_snapshots_of(table, offered).select(READING).distinct(), READING, "left_anti")
+
+
+def _snapshots_of(table: SplitTable | StoredTable, rows: DataFrame) -> DataFrame:
+    if not table.exists():
+        return table.read()
+    snapshots = with_day(rows).select(*TIER_DAY, F.unix_micros("obs_time").alias("micros")).distinct()
+    listed = collect_if_small(snapshots, MAX_LISTED_SNAPSHOTS)
+    if listed is None:
+        return table.read_touched_by(with_day(rows))
+    days = {(snapshot.resolution, snapshot.obs_day.isoformat()) for snapshot in listed}
+    on_those_days = table.read(lambda partition: partition in days)
+    return on_those_days.where(times.is_among("obs_time", {snapshot.micros for snapshot in listed}))
+
+
+def _oldest_first(rows: DataFrame) -> DataFrame:
+    """The order that lets Parquet's statistics skip the hours and places that a lookup does not ask for."""
+    return sort_in_z_order(rows, *TIER_DAY, "obs_time")
+
+
+def _newest_first(rows: DataFrame) -> DataFrame:
+    return sort_in_z_order(rows, *TIER_DAY, F.desc("obs_time"))

@@ -28,9 +28,11 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths, relative to this folder, that match ``pattern``."""
-        depth = pattern.count("/") + 1
-        paths = [status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or []]
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        return list(self._statuses(pattern))
+
+    def modification_seconds(self, pattern: str) -> dict[str, float]:
+        """When each file that matches ``pattern`` was last written, by the storage's clock."""
+        return {path: status.getModificationTime() / 1000 for path, status in self._statuses(pattern).items()}
 
     def size_of(self, name: str) -> int:
         """The bytes of all files under ``name``."""
@@ -57,6 +59,11 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _statuses(self, pattern: str) -> dict[str, JavaObject]:
+        depth = pattern.count("/") + 1
+        statuses = self._files.globStatus(self._child(pattern)) or []
+        return {"/".join(status.getPath().toString().split("/")[-depth:]): status for status in statuses}
+
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -68,6 +75,10 @@ class OwnFolder(Folder):
         self.name = f"{prefix}{uuid.uuid4().hex}{suffix}"
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def touch(self, name: str) -> None:
+        """Create an empty file, or renew its modification time."""
+        self._files.create(self._child(name), True).close()
+
     def remove_on_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
         self._files.mkdirs(self._own_path)

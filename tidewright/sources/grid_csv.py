@@ -6,23 +6,37 @@ value. Further fields are ignored. No line can fail a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.functions.numbers import all_finite
 from tidewright.schemas import EDGES, OBSERVATION
+from tidewright.sizing import collect_if_small
 from tidewright.sources.staging import stage
 
 LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 HEADER_LINES = 2
 ORIGIN = ["file_id", "line_no", "dataset", "landed_at"]
 
+# Up to so many files are opened by name. Beyond that the whole folder is read, and a join keeps their lines.
+MAX_NAMED_FILES = 100_000
+
 # Verdicts on lines that are taken or left out as a matter of course, and so do not go to the quarantine.
 ROUTINE_VERDICTS = ["good", "header", "no_value"]
 
 _FIELDS = ["time", "lat", "lon", "u", "v"]
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_OF_FILE = [
+    "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS dataset",
+    "_metadata.file_path AS path",
+    "_metadata.file_modification_time AS landed_at",
+]
 
 # Spark's cast accepts more than the format does (hexadecimal, "1.5f", "Infinity"), so patterns decide what is a
 # number. Their quantifiers are possessive, which keeps matching linear on lines with thousands of digits.
@@ -32,36 +46,36 @@ _LINE_WITH_NUMBERS = rf"\A[^,]*+,{_NUMBER},{_NUMBER},{_NUMBER_OR_NAN},{_NUMBER_O
 _LINE_WITH_VALUE = rf"\A{times.GRID_TIME},{_NUMBER},{_NUMBER},{_NUMBER},{_NUMBER}(?:,|\z)"
 
 
+def list_grid_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    """The ``dataset``, ``path``, ``landed_at`` and ``size`` of each ``<landing>/<dataset>/*.csv``. None is opened."""
+    files = reader.format("binaryFile").schema(_BINARY_FILES).options(**LANDED_FILES).load(landing)
+    return files.selectExpr(*_OF_FILE, "length AS size")
+
+
+def time_spans(landing: str, files: DataFrame) -> DataFrame:
+    """Per ``path`` of the listed ``files``, the ``first_time`` and ``last_time`` of its lines with a value, if any."""
+    lines = _open(files.sparkSession, landing, files).where(_has_value())
+    time = F.substring_index("line_text", ",", 1).try_cast("timestamp")
+    return lines.groupBy("path").agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+
+
 def read_grid_files(
-    spark: SparkSession, landing: str | list[str], files: Column | bool = True, lines: Column | None = None
+    spark: SparkSession, landing: str, files: DataFrame | Column | bool = True, lines: Column | None = None
 ) -> DataFrame:
-    """The lines of ``<landing>/<dataset>/*.csv``, or of a list of such files, in the form of the ``grid_lines`` table.
+    """The lines of ``<landing>/<dataset>/*.csv`` in the form of the ``grid_lines`` table.
 
-    A file's modification time is its landing time, and its id is a hash of that time and its path. A file is opened
-    only if its ``dataset`` and ``landed_at`` meet the condition ``files``. Lines that fail the condition ``lines``
-    are counted as they are read, to keep the numbers of the others right, and go no further.
+    A file's modification time is its landing time, and its id is a hash of that time and its path. ``files`` says which
+    to open: some rows of :func:`list_grid_files`, or a condition on ``dataset`` and ``landed_at``. Lines that fail the
+    condition ``lines`` are counted as they are read, to keep the numbers of the others right, and go no further.
     """
-    read = spark.read.schema("value string").options(lineSep="\n", **LANDED_FILES).text(landing)
-    described = read.selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
-        "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS dataset",
-        "_metadata.file_modification_time AS landed_at",
-        "_metadata.file_block_start AS split_start",
-        "try_validate_utf8(value) AS line_text",
-    )
-    placed = described.where(F.lit(files)).withColumn("position", F.monotonically_increasing_id())
+    placed = _open(spark, landing, files).drop("path")
     rows = placed.selectExpr("*", "1 AS size", "true AS wanted") if lines is None else _fold_others(placed, lines)
     return _with_line_numbers(stage(rows)).where("wanted").select(*ORIGIN, "line_text")
 
 
 def good_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """The lines that stand for an observation, typed, with their origin. Works on streams too.
-
-    Most lines hold NaN. A glance at the fourth field discards those before any pattern is matched or field converted.
-    """
-    has_nan = F.substring_index("line_text", ",", 4).endswith("NaN")
-    is_data = F.col("line_no") > HEADER_LINES
-    parsed = _parse(lines.where(is_data & ~has_nan & F.col("line_text").rlike(_LINE_WITH_VALUE)))
+    """The lines that stand for an observation, typed, with their origin. Works on streams too."""
+    parsed = _parse(lines.where((F.col("line_no") > HEADER_LINES) & _has_value()))
     good = parsed.where(F.isnotnull("obs_time") & all_finite("u", "v") & _is_in_bounds(catalog))
     return good.withColumn("resolution", catalog.of_dataset("resolution")).select(*ORIGIN, *OBSERVATION)
 
@@ -85,6 +99,33 @@ def judge_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return judged.select(*ORIGIN, "line_text", "verdict", *values_if_good)
 
 
+def _open(spark: SparkSession, landing: str, files: DataFrame | Column | bool) -> DataFrame:
+    """The lines of ``files``, each with its file, its split and a ``position`` that counts up within the split."""
+
+    def lines_of(paths: list[str], condition: Column | bool = True) -> DataFrame:
+        read = spark.read.schema("value string").options(lineSep="\n", **LANDED_FILES).text(paths)
+        described = read.selectExpr(
+            *_OF_FILE,
+            "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
+            "_metadata.file_block_start AS split_start",
+            "try_validate_utf8(value) AS line_text",
+        )
+        return described.where(F.lit(condition)).withColumn("position", F.monotonically_increasing_id())
+
+    if not isinstance(files, DataFrame):
+        return lines_of([landing], files)
+    named = collect_if_small(files.select("path"), MAX_NAMED_FILES)
+    if named is None:
+        return lines_of([landing]).join(files, "path", "left_semi")
+    return lines_of([re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file.path)) for file in named])
+
+
+def _has_value() -> Column:
+    """Most lines hold NaN. A glance at the fourth field discards those before any pattern is matched."""
+    has_nan = F.substring_index("line_text", ",", 4).endswith("NaN")
+    return ~has_nan & F.col("line_text").rlike(_LINE_WITH_VALUE)
+
+
 def _fold_others(lines: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` lines, and one row for all others of a split, with their first ``position`` and their ``size``."""
     own = {"wanted": wanted, "key": F.when(wanted, F.col("position")), "line_text": F.when(wanted, F.col("line_text"))}

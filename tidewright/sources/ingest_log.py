@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright import schemas
 from tidewright.catalog import Catalog
 from tidewright.sizing import broadcast_if_small
+from tidewright.sources.claims import claiming
+from tidewright.sources.split_table import SplitTable
 from tidewright.sources.stored import Batch, StoredTable
 
 ENTRY_KEY = ["dataset", "last_time"]
+CLAIMS_FOLDER = "_claims"
 
 
 class IngestLog:
-    """The log at ``path``, stored by dataset so that a run rewrites only the datasets that it loaded."""
+    """The log at ``path``, with a table per dataset, so that runs for different datasets can write at once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, schemas.INGEST_LOG, ["dataset"])
+        self.table = SplitTable(spark, path, schemas.INGEST_LOG, ["dataset"])
 
     def read(self) -> DataFrame:
         """All entries; none if the log has never been written."""
@@ -25,8 +32,22 @@ class IngestLog:
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``entries`` into the stored log as :func:`merge_entries` does."""
-        merged = merge_entries(self.table.read_touched_by(entries), entries)
-        self.table.replace(merged, ["last_time"], batch)
+
+        def merge(dataset: StoredTable, own: DataFrame) -> DataFrame:
+            return dataset.replace(merge_entries(dataset.read(), own), ["last_time"], batch)
+
+        self.table.change(entries, merge)
+
+    @contextmanager
+    def claim(self, datasets: Sequence[str]) -> Iterator[list[str]]:
+        """Claim ``datasets`` for loading until the block ends, and yield those that another run is busy with.
+
+        Within the block the log is up to date for all the others.
+        """
+        folders = {name: f"{self.table.path}/{CLAIMS_FOLDER}/of-{quote(name, safe='')}" for name in datasets}
+        with claiming(self.table.spark, folders.values()) as held:
+            self.table.refresh()
+            yield [name for name in datasets if folders[name] not in held]
 
 
 def merge_entries(log: DataFrame, entries: DataFrame) -> DataFrame:

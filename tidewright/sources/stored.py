@@ -34,6 +34,9 @@ MAX_NAMED_PARTITIONS = 100_000
 MAX_LIVE_WRITES = 16
 DEFAULT_CODEC = "snappy"
 
+# A row group is what a filter can skip without opening any of its columns. This is about a million observations.
+ROW_GROUP_BYTES = 8 << 20
+
 # A plain read of the folder would return superseded and unpublished rows too. This file makes it fail instead,
 # because its folder's name conflicts with the partition columns.
 _WARNING_FILE = "read_with=tidewright/README.txt"
@@ -43,7 +46,9 @@ _WARNING = "Not every Parquet file here is live. The newest file in _versions li
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = tuple[str, ...]
-Order = Sequence[Column | str]
+
+# The columns to sort by within a partition, or a function that sorts each task's rows, by partition first.
+Order = Sequence[Column | str] | Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -93,25 +98,33 @@ class StoredTable:
 
     def read(self, keep: Callable[[Partition], bool] | None = None) -> DataFrame:
         """The table or, with ``keep``, the partitions whose values (as text) it accepts. No other is listed."""
-        return self._scan(self.version.folders(keep))
+        return self.scan(self.version.folders(keep))
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored partitions into which any of ``rows`` would go."""
         if not self.exists() or not self.partition_by:
             return self.read()
-        touched = rows.select(self.partition_by).distinct()
-        as_text = touched.select([F.col(name).cast("string") for name in self.partition_by])
-        listed = collect_if_small(as_text, MAX_NAMED_PARTITIONS)
-        if listed is None:
-            return self.read().join(touched, self.partition_by, "left_semi").select(self.schema.names)
-        partitions = set(map(tuple, listed))
-        return self.read(lambda partition: partition in partitions)
+        return touched_partitions(self.read, rows, self.partition_by)
 
     def read_added_since(self, earlier: Version) -> DataFrame:
         """The rows that ``earlier`` did not have."""
-        now, before = self.version.folders(), earlier.folders()
-        added = self._scan(now - before)
-        return added if before <= now else added.exceptAll(self._scan(before - now))
+        return self.scan_difference(self.version.folders(), earlier.folders())
+
+    def scan_difference(self, now: set[str], before: set[str]) -> DataFrame:
+        """The rows in the folders ``now`` that were not in the folders ``before``."""
+        added = self.scan(now - before)
+        return added if before <= now else added.exceptAll(self.scan(before - now))
+
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in these folders, which are relative to the table."""
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        if not paths:
+            # The limit tells the optimiser that there are no rows, so it drops joins with this table altogether.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        if any(_EMPTY_VALUE in path for path in paths):
+            rows = rows.fillna("", self.partition_by)
+        return rows.select(self.schema.names)
 
     def append(self, rows: DataFrame, order: Order = (), batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, sorted by ``order`` within each file, and return them as read back.
@@ -121,7 +134,7 @@ class StoredTable:
         appended = self._write(rows, order, batch, DEFAULT_CODEC, supersedes=lambda _: False)
         crowded = [folder for folder, writes in self.version.writes.items() if len(writes) > MAX_LIVE_WRITES]
         if small := {path for folder in crowded for path in self._latest_small_writes(folder)}:
-            self._write(self._scan(small), order, None, DEFAULT_CODEC, supersedes=lambda path: path in small)
+            self._write(self.scan(small), order, None, DEFAULT_CODEC, supersedes=lambda path: path in small)
         return appended
 
     def replace(
@@ -155,22 +168,24 @@ class StoredTable:
         self, rows: DataFrame, order: Order, batch: Batch | None, codec: str, supersedes: Callable[[str], bool]
     ) -> DataFrame:
         if batch is not None and self.version.batches.get(batch.stream, -1) >= batch.number:
-            return self._scan([])
+            return self.scan([])
 
         # Rebalancing gives a small partition one file and spreads a huge one, such as a storm day, over many tasks.
         laid_out = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
-        if order:
+        if callable(order):
+            laid_out = order(laid_out)
+        elif order:
             laid_out = laid_out.sortWithinPartitions(*self.partition_by, *order)
         write = OwnFolder(self.spark, self.path, "write=", f".{codec}")
         writer = laid_out.write.partitionBy(self.partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.parquet(write.path, compression=codec)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(write.path, compression=codec)
 
         folders = write.glob(_folder_pattern(self.partition_by)) if self.partition_by else [""]
         if folders:
             self._publish(write.name, folders, batch, supersedes)
         else:
             write.remove()
-        return self._scan(f"{write.name}/{folder}" for folder in folders)
+        return self.scan(f"{write.name}/{folder}" for folder in folders)
 
     def _publish(self, write: str, folders: list[str], batch: Batch | None, supersedes: Callable[[str], bool]) -> None:
         """List a finished write in the next version."""
@@ -201,15 +216,17 @@ class StoredTable:
         number = bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
         return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else Version()
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        if not paths:
-            # The limit tells the optimiser that there are no rows, so it drops joins with this table altogether.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        if any(_EMPTY_VALUE in path for path in paths):
-            rows = rows.fillna("", self.partition_by)
-        return rows.select(self.schema.names)
+
+def touched_partitions(read: Callable[..., DataFrame], rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Of the table that ``read`` reads, the partitions into which any of ``rows`` would go."""
+    touched = rows.select(partition_by).distinct()
+    as_text = touched.select([F.col(name).cast("string") for name in partition_by])
+    listed = collect_if_small(as_text, MAX_NAMED_PARTITIONS)
+    if listed is None:
+        whole = read()
+        return whole.join(touched, partition_by, "left_semi").select(whole.columns)
+    partitions = set(map(tuple, listed))
+    return read(lambda partition: partition in partitions)
 
 
 def _version_file(number: int) -> str:

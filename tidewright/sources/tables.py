@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewright import schemas
+from tidewright.analytics.coverage import tier_spans
 from tidewright.catalog import Catalog
 from tidewright.operators.repeats import distinct_readings, resolve_repeats
 from tidewright.session import configure
@@ -14,6 +15,7 @@ from tidewright.sources.archive import Archive
 from tidewright.sources.folders import Folder
 from tidewright.sources.grid_csv import read_grid_files
 from tidewright.sources.ingest_log import IngestLog
+from tidewright.sources.tile_counts import TileCounts
 
 ARCHIVE_FOLDER = "archive"
 LOG_FOLDER = "ingest_log"
@@ -54,6 +56,21 @@ class Tables:
             return self._archive.scan()
         return self._read("observations", schemas.OBSERVATIONS)
 
+    @cached_property
+    def source(self) -> Archive | DataFrame:
+        """The stored archive if there is one, which lets a job narrow it before listing it; else the observations."""
+        return self._archive if self._archive.table.exists() else self.observations
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        """Each tier's time span and number of rows."""
+        return self._archive.spans() if self._archive.table.exists() else tier_spans(self.observations)
+
+    @cached_property
+    def tile_counts(self) -> DataFrame | None:
+        """The tile counts of a stored archive. A plain table has none."""
+        return TileCounts(self._archive, self.catalog).read() if self._archive.table.exists() else None
+
     @cached_property
     def newest(self) -> DataFrame:
         """A part of the observations that holds the latest one: of a stored archive, just the last day."""

@@ -7,23 +7,24 @@ that is backfilling. What must be remembered is in the archive itself, where a r
 from __future__ import annotations
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewright.catalog import Catalog
+from tidewright.session import concurrently
 from tidewright.sources.archive import Archive
-from tidewright.sources.grid_csv import LANDED_FILES, good_lines, read_grid_files
+from tidewright.sources.grid_csv import good_lines, list_grid_files, read_grid_files
 from tidewright.sources.ingest_log import IngestLog, file_entries
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Batch
+from tidewright.sources.tile_counts import TileCounts
 from tidewright.streaming.running import Progress, for_each_batch
 
-MAX_FILES_PER_BATCH = 10_000
+BATCH_BYTES = 32 << 30
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+# Left to itself, Spark ignores a file that is dated over a week before the newest that it has seen.
+_ANY_AGE = f"{10_000 * 366}d"
 
 
 def ingest_continuously(
@@ -33,33 +34,41 @@ def ingest_continuously(
 
     ``lines`` must arrive as whole files in the order they landed.
     """
-    return for_each_batch(good_lines(lines, catalog), progress, partial(_load, archive_path, log_path))
+    return for_each_batch(good_lines(lines, catalog), progress, partial(_load, catalog, archive_path, log_path))
 
 
 def ingest_landing_folder(
-    spark: SparkSession, landing: str, catalog: Catalog, archive_path: str, log_path: str, progress: Progress
+    spark: SparkSession,
+    landing: str,
+    catalog: Catalog,
+    archive_path: str,
+    log_path: str,
+    progress: Progress,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Like :func:`ingest_continuously`, for the CSV files themselves in ``<landing>/<dataset>/``.
 
-    The stream carries only the names of new files, a bounded number per batch. Each batch reads them in splits.
+    A file is new if the checkpoint does not have its path, whatever its date. It must appear whole, as by a rename, and
+    a revision needs a new name. The stream carries only the names. A batch takes the oldest new files up to
+    ``batch_bytes`` in all, or one larger file, and reads them in splits.
     """
-    names = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **LANDED_FILES)
-        .load(landing)
-        .select(F.col("_metadata.file_path").alias("path"))
-    )
+    files = list_grid_files(spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE), landing)
 
-    def load(files: DataFrame, batch: Batch) -> None:
-        if paths := [unquote(file.path) for file in files.collect()]:
-            _load(archive_path, log_path, good_lines(read_grid_files(spark, paths), catalog), batch)
+    def load(new_files: DataFrame, batch: Batch) -> None:
+        lines = read_grid_files(new_files.sparkSession, landing, new_files)
+        _load(catalog, archive_path, log_path, good_lines(lines, catalog), batch)
 
-    return for_each_batch(names, progress, load)
+    return for_each_batch(files, progress, load)
 
 
-def _load(archive_path: str, log_path: str, good: DataFrame, batch: Batch) -> None:
+def _load(catalog: Catalog, archive_path: str, log_path: str, good: DataFrame, batch: Batch) -> None:
     """Rows first and the log second, so that a stop in between leaves the log behind the archive, never ahead."""
-    offered = stage(good)
-    Archive(good.sparkSession, archive_path).append_missing(offered, precedence=["landed_at", "file_id"])
-    IngestLog(good.sparkSession, log_path).upsert(file_entries(offered), batch)
+    spark, offered = good.sparkSession, stage(good)
+    archive = Archive(spark, archive_path)
+    before = archive.table.folders()
+    archive.append_missing(offered, precedence=["landed_at", "file_id"])
+    concurrently(
+        spark,
+        lambda: IngestLog(spark, log_path).upsert(file_entries(offered), batch),
+        lambda: TileCounts(archive, catalog).update(before),
+    )
