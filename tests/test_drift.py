@@ -163,3 +163,22 @@ def test_short_and_long_tracks_in_one_current_share_a_route_of_their_origin():
         *[(148, 1, 3)] * 3,
         (160, 0, 1),
     ]
+
+
+def test_a_busy_origin_changes_no_route_of_another(spark):
+    def tracks_at(lat: float, first_id: int, bearings: list[float]) -> list[tuple]:
+        return [
+            (number, step, False, lat + step * math.cos(bearing) / 60, -122.9 + step * math.sin(bearing) / 48)
+            for number, bearing in enumerate(map(math.radians, bearings), first_id)
+            for step in range(2)
+        ]
+
+    def routes_of(rows: list[tuple]) -> list[tuple]:
+        frame = spark.createDataFrame(rows, "request_id long, step int, no_data boolean, lat double, lon double")
+        return rows_of(routes.cluster_routes(frame).where("origin_row = 148"), "request_id", "route", "route_tracks")
+
+    # The sectors cut this even fan near its edge, and the cut takes several passes to reach the middle.
+    fan = tracks_at(37.1, 0, [42 + 8 * place for place in range(11)])
+    alone = routes_of(fan)
+    assert sorted(row[2] for row in alone) == [5] * 5 + [6] * 6
+    assert routes_of(fan + tracks_at(40.1, 100, [0] * 2000)) == alone

@@ -2,27 +2,33 @@
 
 Each origin tile has its own routes, found by k-means for all origins at once. A track is described by its *pace*: for
 every hour that it has drifted, its mean velocity since the start, in knots. A route is the mean pace of its tracks,
-hour by hour, and a track is compared with it only over the hours that both have. How long a track was asked for thus
-has no bearing on its route. Hours without data, in which an object stands still, do not count.
+hour by hour, and keeps its last pace beyond them. A track is compared with it over the track's own hours. Hours without
+data, in which an object stands still, do not count.
+
+Every move lowers its origin's sum of squared deviations, so each origin settles after some number of passes. It then
+leaves the passes, and so never depends on another.
 """
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.functions import currents, geo
 from tidewright.functions.nested import collect_in_order
 from tidewright.operators.grouping import share_within
+from tidewright.sizing import broadcast_if_small
 from tidewright.sources.staging import stage, stage_and_measure, stage_for_join
 
 ROUTES = 4
 ORIGIN_TILES_PER_DEGREE = 4
 NM_PER_DEGREE = 60
 
-# Routes are refined until fewer than this share of the tracks change theirs.
-SETTLED_SHARE = 0.02
-MAX_PASSES = 10
+# A track changes its route only for one that is nearer by more than this, far below what radar can measure.
+MIN_GAIN_KNOTS = 0.001
 
 # An outlier lies this many standard deviations beyond its route's mean deviation, or has a route almost to itself.
 OUTLIER_DEVIATIONS = 2
@@ -44,11 +50,7 @@ def cluster_routes(tracks: DataFrame, routes: int = ROUTES) -> DataFrame:
     paces = stage(_paces(tracks))
     first_hour = F.get("pace", 0)
     sector = F.floor(currents.direction(first_hour.east, first_hour.north) * routes / 360 + 0.5) % routes
-    routed = paces.where("size(pace) > 0").withColumn("route", sector)
-    for _ in range(MAX_PASSES):
-        routed, size = stage_and_measure(_to_nearest_route(routed, paces.columns), moved=F.expr("avg(int(has_moved))"))
-        if size["moved"] < SETTLED_SHARE:
-            break
+    routed = _settle(paces.where("size(pace) > 0").withColumn("route", sector), paces.columns)
 
     is_lonely = F.col("route_tracks") < MIN_ROUTE_TRACKS
     is_far_off = F.round(F.col("deviation_knots") - F.col("usual_knots"), 6) > 0
@@ -79,6 +81,18 @@ def _paces(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _settle(routed: DataFrame, carried: list[str]) -> DataFrame:
+    """Refine the routes of each origin until none of its own tracks moves."""
+    settled = []
+    while True:
+        routed, size = stage_and_measure(_to_nearest_route(routed, carried), moved=F.count_if("has_moved"))
+        if not size["moved"]:
+            return stage(reduce(DataFrame.unionByName, settled, routed))
+        unsettled = broadcast_if_small(routed.where("has_moved").select(_ORIGIN), size["moved"])
+        settled.append(routed.join(unsettled, _ORIGIN, "left_anti"))
+        routed = routed.join(unsettled, _ORIGIN, "left_semi")
+
+
 def _to_nearest_route(routed: DataFrame, carried: list[str]) -> DataFrame:
     """One pass of k-means: average each route, and move each track to the route of its origin that it is nearest to."""
     by_hour = routed.select(*_ROUTE, F.posexplode("pace").alias("hour", "at")).groupBy(*_ROUTE, "hour")
@@ -88,11 +102,14 @@ def _to_nearest_route(routed: DataFrame, carried: list[str]) -> DataFrame:
     hours = F.size("pace")
 
     def weighed(choice: Column) -> Column:
-        gaps = F.zip_with("pace", choice.pace, lambda own, mean: F.hypot(own.north - mean.north, own.east - mean.east))
-        in_common = F.least(hours, F.size(choice.pace))
-        squares = F.aggregate(F.array_compact(gaps), F.lit(0.0), lambda total, gap: total + gap * gap)
-        last = F.element_at(choice.pace, in_common)
-        return F.struct(F.sqrt(squares / in_common).alias("knots"), choice.route.alias("route"), last.alias("last"))
+        def squared_gap(own: Column, earlier_hours: Column) -> Column:
+            mean = F.get(choice.pace, F.least(earlier_hours, F.size(choice.pace) - 1))
+            return F.pow(own.north - mean.north, 2) + F.pow(own.east - mean.east, 2)
+
+        knots = F.sqrt(F.aggregate(F.transform("pace", squared_gap), F.lit(0.0), operator.add) / hours)
+        handicap = F.when(choice.route == F.col("route"), 0.0).otherwise(MIN_GAIN_KNOTS)
+        last = F.element_at(choice.pace, F.least(hours, F.size(choice.pace))).alias("last")
+        return F.struct((knots + handicap).alias("cost"), choice.route.alias("route"), knots.alias("knots"), last)
 
     best = F.col("best")
     chosen = routed.join(choices, _ORIGIN).withColumn("best", F.array_min(F.transform("choices", weighed)))
