@@ -23,14 +23,13 @@ def find_spikes(readings: DataFrame, min_jump: float = SPIKE_JUMP_MS) -> DataFra
     def expected(component: str) -> Column:
         return (exact(f"before.{component}") + exact(f"after.{component}")) / 2
 
-    smaller_jump = F.least(_difference_from("before.u", "before.v"), _difference_from("after.u", "after.v"))
-    return (
-        with_other_hours(readings, before=-1, after=1)
-        .dropna(subset=["before", "after"])
-        .withColumn("jump_ms", smaller_jump)
-        .where(F.col("jump_ms") > min_jump)
-        .select(*OBSERVATION, "jump_ms", expected("u").alias("expected_u"), expected("v").alias("expected_v"))
-    )
+    spikes = _with_jump(readings).where(F.col("jump_ms") > min_jump)
+    return spikes.select(*OBSERVATION, "jump_ms", expected("u").alias("expected_u"), expected("v").alias("expected_v"))
+
+
+def without_spikes(readings: DataFrame, min_jump: float = SPIKE_JUMP_MS) -> DataFrame:
+    """All readings but those of :func:`find_spikes`."""
+    return _with_jump(readings).where(F.isnull("jump_ms") | (F.col("jump_ms") <= min_jump)).select(OBSERVATION)
 
 
 def find_spatial_outliers(readings: DataFrame, catalog: Catalog, min_jump: float = SPIKE_JUMP_MS) -> DataFrame:
@@ -73,6 +72,13 @@ def error_by_age(readings: DataFrame, max_hours: int = MAX_LAG_HOURS) -> DataFra
     )
 
 
+def _with_jump(readings: DataFrame) -> DataFrame:
+    """Add the velocities an hour ``before`` and ``after`` and, if there are both, the smaller difference from them."""
+    smaller = F.least(_difference_from("before.u", "before.v"), _difference_from("after.u", "after.v"))
+    jump = F.when(F.isnotnull("before") & F.isnotnull("after"), smaller)
+    return with_other_hours(readings, before=-1, after=1).withColumn("jump_ms", jump)
+
+
 def _difference_from(other_u: str, other_v: str) -> Column:
     """The length of the vector between a reading's velocity and another."""
     return currents.speed(exact("u") - exact(other_u), exact("v") - exact(other_v))

@@ -62,9 +62,16 @@ class SaltedSide:
         """An ``inner`` or ``left`` join of the rows to ``other``, with hot keys split over their salts."""
         if not self.extra_groups:
             return self.rows.join(other, self.keys, how)
-        every_salt = F.expr("explode(sequence(0L, salts - 1))")
-        copies = self._with_salt_count(other).withColumn("salt", every_salt).drop("salts")
-        return self.with_salt().join(copies, [*self.keys, "salt"], how).drop("salt")
+        return self.with_salt().join(self._for_every_salt(other), [*self.keys, "salt"], how).drop("salt")
+
+    def multiply(self, other: DataFrame) -> DataFrame:
+        """The inner join where both sides have many rows of a key, so that the result is far larger than they are.
+
+        The salts are dealt over all tasks, which Spark would otherwise merge again on account of their small input.
+        """
+        keys = [*self.keys, "salt"]
+        own, copies = (sizing.spread(side, *keys) for side in (self.with_salt(), self._for_every_salt(other)))
+        return own.join(copies, keys).drop("salt")
 
     def with_salt(self) -> DataFrame:
         """The rows with their ``salt``, which is 0 unless their key is hot."""
@@ -73,6 +80,11 @@ class SaltedSide:
         salt = F.pmod(F.xxhash64(*self.rows.columns), "salts")
         return self._with_salt_count(self.rows).withColumn("salt", salt).drop("salts")
 
+    def _for_every_salt(self, other: DataFrame) -> DataFrame:
+        if not self.extra_groups:
+            return other.withColumn("salt", F.lit(0))
+        return self._with_salt_count(other).withColumn("salt", F.expr("explode(sequence(0L, salts - 1))")).drop("salts")
+
     def _with_salt_count(self, frame: DataFrame) -> DataFrame:
         hot_keys = sizing.broadcast_if_small(self._salts.where("salts > 1"), self._hot_key_count)
         return frame.join(hot_keys, self.keys, "left").fillna(1, ["salts"])

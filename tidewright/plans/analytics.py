@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.analytics import eddies, fields, quality, spectra, statistics, tiers, timeseries
+from tidewright.analytics import (
+    analogues,
+    correlation,
+    eddies,
+    extremes,
+    fields,
+    quality,
+    spectra,
+    statistics,
+    streamfunction,
+    tiers,
+    timeseries,
+)
 from tidewright.analytics.daily_table import DailyMeans
 from tidewright.functions import times
 from tidewright.operators.filters import with_day
@@ -130,3 +142,25 @@ def dense_grid_export(spark: SparkSession, data_dir: str, output: str | None = N
 def current_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per tier and area how the currents' variation divides among periods from two hours to a week."""
     return spectra.rotary_spectra(Tables(spark, data_dir).readings)
+
+
+def extreme_current_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from each cell's despiked daily peaks the speed that it exceeds once a month and once a year."""
+    return extremes.return_levels(extremes.daily_peaks(Tables(spark, data_dir).readings))
+
+
+def flow_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every hour's flow in every area the three earlier hours that looked most alike."""
+    return analogues.find_analogues(Tables(spark, data_dir).readings)
+
+
+def flow_streamfunction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a stream function to every snapshot, whose contours are streamlines and whose differences are transports."""
+    tables = Tables(spark, data_dir)
+    return streamfunction.stream_function(tables.observations, tables.catalog)
+
+
+def spatial_correlation(spark: SparkSession, data_dir: str, max_lag: int = correlation.MAX_LAG_CELLS) -> DataFrame:
+    """Measure per tier how the likeness of currents fades with distance and direction."""
+    tables = Tables(spark, data_dir)
+    return correlation.correlation_by_offset(correlation.anomalies(tables.readings, tables.catalog), max_lag)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewright.drift import exposure, reports, routes, tracks, transport
+from tidewright.drift import accumulation, exposure, reports, routes, tracks, transport
 from tidewright.lookups import points, validation
 from tidewright.operators.presentation import VELOCITY_FIELDS
 from tidewright.sources.outputs import Output
@@ -82,6 +82,11 @@ def drift_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.connectivity(transport.daily_releases(tables.observations, tables.catalog))
 
 
+def debris_accumulation(spark: SparkSession, data_dir: str, days: int = accumulation.DAYS) -> DataFrame:
+    """Carry evenly spread floating matter through a month of typical drift, to map where it gathers or clears."""
+    return accumulation.accumulate(drift_connectivity(spark, data_dir), days)
+
+
 def flow_stretching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map for each day how strongly the flow pulls neighbouring water apart, which marks barriers to drift."""
     tables = Tables(spark, data_dir)
