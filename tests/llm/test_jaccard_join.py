@@ -55,7 +55,32 @@ def test_links_equal_brute_force_when_families_span_many_blocks_and_shards(spark
     monkeypatch.setattr(bundles, "BUNDLE_BYTES", 10_000)
     rows = list(enumerate(mutated_families(similarity.shingle_words)))
     linked = jaccard_join.link_documents(documents(spark, rows), similarity)
-    assert in_any_order(linked.collect()) == brute_force(rows, similarity)
+    expected = brute_force(rows, similarity)
+    assert in_any_order(linked.collect()) == expected
+    grouped = jaccard_join.group_documents(documents(spark, rows), similarity)
+    assert in_any_order(grouped.collect()) == in_any_order(row[:3] for row in expected)
+
+
+def test_four_times_the_near_copies_fill_about_four_times_the_tile_rows(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 64)
+    tile_rows, link_tiles = [], jaccard_join._link_tiles
+
+    def count_and_link(members, threshold):
+        tile_rows[-1] += members.count()
+        return link_tiles(members, threshold)
+
+    def near_copy(seed: int) -> str:
+        draw, words = random.Random(seed), prose(1, 200).split()
+        for place in draw.sample(range(200), 2):
+            words[place] = word(draw.randrange(2))
+        return " ".join(words)
+
+    monkeypatch.setattr(jaccard_join, "_link_tiles", count_and_link)
+    for n_copies in (1000, 4000):
+        tile_rows.append(0)
+        grouped = jaccard_join.group_documents(documents(spark, enumerate(map(near_copy, range(n_copies)))))
+        assert {row.component_id for row in grouped.collect()} == {0}
+    assert tile_rows[1] < 4.5 * tile_rows[0] < 4.5 * 4 * 1000, tile_rows
 
 
 def test_odd_rows_and_pairs_at_the_threshold_equal_brute_force(spark):

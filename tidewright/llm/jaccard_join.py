@@ -13,7 +13,10 @@ or its whole text as one shingle if it has too few words. A text without words h
    by pair and the remaining pairs are verified. A pair belongs to one tile, so it is verified once.
 6. Tiles return components and link counts, not pairs, and these are merged across tiles.
 
-No candidate is ever dropped to save work. Shingles are compared by 56-bit hashes.
+Counting links takes every tile of a family, which is quadratic in its size. Components alone do not: a large family is
+first linked along a tree of tiles, and after that only nodes that are not yet connected are joined at all.
+
+No candidate that could change the result is ever dropped. Shingles are compared by 56-bit hashes.
 """
 
 from __future__ import annotations
@@ -30,17 +33,21 @@ from tidewright.llm.bundles import Bundles
 from tidewright.llm.components import connected_components
 from tidewright.llm.kernels.shingles import HASH_BITS, ShingleTally, hashed_words, link_tile, rarity_class
 from tidewright.llm.runtime import doc_id_of, document_key, restore, set_aside, short_lived_shuffles
-from tidewright.sizing import spread
-from tidewright.sources.staging import stage, stage_for_join, stage_outcome
+from tidewright.sizing import broadcast_if_small, spread
+from tidewright.sources.staging import stage, stage_and_measure, stage_for_join, stage_outcome
 
 BLOCK_TOKENS = 1 << 18
 BLOCK_NODES = 512
 
+# In the tree of a large family's blocks, a block has up to so many children.
+TREE_WIDTH = 16
+
 # A shard tells shingles apart by so many bits. A collision only makes one seem more common, to all documents alike.
 FREQUENCY_KEY_BITS = 32
 
 _KEY_TYPE = "struct<unnamed: boolean, id: long, version: long>"
 _NODE_IDENTITY = ["fingerprint", "size"]
+_TILE = ["low", "high"]
 
 
 @dataclass(frozen=True)
@@ -60,23 +67,25 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10_000)
 
 
-def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def group_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own included, or null if none of
-    them has an id. ``n_links`` counts the other rows that it is linked to directly, repeats of itself included.
+    them has an id. A null text has no words, and a text of any length is read whole. Every row gives one result, also a
+    repeated one, so an empty table gives none. Other columns are ignored, whatever their names.
     """
-    return _linked(docs, similarity).select(
-        doc_id_of(F.col("document")).alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        doc_id_of(F.col("component")).alias("component_id"),
-        "n_links",
-    )
+    return _with_ids(_linked(docs, similarity, count_links=False))
+
+
+def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Like :func:`group_documents`, with ``n_links``: the other rows that each is linked to, its own repeats included."""
+    return _with_ids(_linked(docs, similarity, count_links=True), "n_links")
 
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component, the row of ``docs`` with the smallest ``doc_id``. Of rows alike in id and text, one stays."""
-    followers = _linked(docs, similarity).where("document != component").select("document").distinct()
+    linked = _linked(docs, similarity, count_links=False)
+    followers = linked.where("document != component").select("document").distinct()
     rows = set_aside(docs)
     by_other_columns = [F.col(name).cast("string") for name in rows.columns if name != "text"]
     number = F.row_number().over(Window.partitionBy("document").orderBy(*by_other_columns))
@@ -84,15 +93,26 @@ def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity(
     return restore(single.join(followers, "document", "left_anti"), docs)
 
 
-def _linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``document`` with its ``size``, ``component`` and ``n_links``."""
+def _with_ids(linked: DataFrame, *further: str) -> DataFrame:
+    return linked.select(
+        doc_id_of(F.col("document")).alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        doc_id_of(F.col("component")).alias("component_id"),
+        *further,
+    )
+
+
+def _linked(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each ``document`` with its ``size``, ``component`` and ``n_links``, which are all only if ``count_links``."""
     spark, threshold = docs.sparkSession, similarity.fraction
 
     def build() -> DataFrame:
         sets = stage_outcome(spark, partial(_ordered_sets, docs, similarity))
         hopeful = sets.where(F.col("fingerprint").isNotNull())
         nodes = stage(_nodes(hopeful))
-        outcomes = stage_for_join(_outcomes(nodes, stage(_tile_links(_in_blocks(nodes), threshold)), threshold))
+        blocked, has_large_family = _in_blocks(nodes)
+        link = _connecting_links if has_large_family and not count_links else _tile_links
+        outcomes = stage_for_join(_outcomes(nodes, stage(link(blocked, threshold)), threshold))
         placed = hopeful.join(outcomes, _NODE_IDENTITY, "left")
         return placed.unionByName(sets.where(F.col("fingerprint").isNull()), allowMissingColumns=True).select(
             "document",
@@ -126,34 +146,96 @@ def _nodes(sets: DataFrame) -> DataFrame:
     return nodes.withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
-def _in_blocks(nodes: DataFrame) -> DataFrame:
-    """Add ``block``, dealing each family over as many as its counted nodes and tokens need."""
+def _in_blocks(nodes: DataFrame) -> tuple[DataFrame, bool]:
+    """Deal each family over the ``n_blocks`` that its counted nodes and tokens need. Also tells if any needs several."""
     load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_tokens") / BLOCK_TOKENS)
-    large = stage_for_join(nodes.groupBy("family").agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1"))
-    part = F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1)))
-    return nodes.join(large, "family", "left").withColumn("block", F.xxhash64("family", part))
+    needs = nodes.groupBy("family").agg(F.ceil(load).alias("n_blocks"))
+    large, size = stage_and_measure(needs.where("n_blocks > 1"), families=F.count("*"))
+    dealt = nodes.join(broadcast_if_small(large, size["families"]), "family", "left").fillna(1, ["n_blocks"])
+    parts = dealt.withColumn("part", F.pmod(F.xxhash64("node"), "n_blocks"))
+    return parts.withColumn("block", F.xxhash64("family", "part")), size["families"] > 0
+
+
+def _tile_links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """All links, as :func:`link_tile` reports them."""
+    entries = _prefix_entries(nodes, threshold)
+    met = entries.join(_postings(entries), "token")
+    return _link_tiles(_members(nodes, _candidates(met, threshold), "node"), threshold)
+
+
+def _connecting_links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough links to give the same components as all of them do."""
+    tree = stage_for_join(_tree_tiles(nodes, threshold))
+    sides = tree.selectExpr("stack(2, low, high, high, low) AS (block, other)").distinct()
+    first_links = stage(_link_tiles(_members(nodes, sides, "block"), threshold))
 
+    known = nodes.join(stage_for_join(_linked_nodes(first_links)), "node", "left")
+    entries = _prefix_entries(known.withColumn("group", F.xxhash64(F.coalesce("component", "node"))), threshold)
+    members = _members(nodes, _candidates(_meet_other_groups(entries), threshold), "node")
+    return first_links.union(_link_tiles(members.join(tree, _TILE, "left_anti"), threshold))
 
-def _candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` with every block, ``other``, that may hold a node similar to it."""
+
+def _tree_tiles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tiles that are likely to connect a large family, a few for each of its blocks.
+
+    They are each block with itself and with its parent, and each block of strays, which have much of a large family's
+    prefixes but another min-hash, with one block of that family.
+    """
+    parent = F.xxhash64("family", F.expr(f"part DIV {TREE_WIDTH}"))
+    within = nodes.where("n_blocks > 1").select("block", F.explode(F.array("block", parent)).alias("other"))
+
+    entries = _prefix_entries(nodes, threshold)
+    hosts = entries.where("n_blocks > 1").groupBy("token").agg(F.max(F.struct("n_blocks", "family")).alias("host"))
+    guests = entries.join(stage_for_join(hosts), "token").where("host.family != family")
+    least_share = float(threshold * (1 - threshold) / (1 + threshold))
+    strays = guests.groupBy("node", "size", "block", "host").count().where(F.col("count") > least_share * F.col("size"))
+    adopted = strays.select("block", F.xxhash64("host.family", F.pmod("block", "host.n_blocks")))
+    return within.union(adopted).select(*_tile()).distinct()
+
+
+def _meet_other_groups(entries: DataFrame) -> DataFrame:
+    """The join of ``entries`` with their postings, wherever the two sides are not all of one ``group``.
+
+    A token's main group is kept from meeting itself by the join key, since a filter would first pair them all.
+    """
+    by_group = entries.groupBy("token", "group").count()
+    tokens = by_group.groupBy("token").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
+    contested = stage(entries.join(stage_for_join(tokens.where("groups > 1")), "token").drop("family", "n_blocks"))
+
+    sole_group = F.when(F.min("group") == F.max("group"), F.min("group")).alias("sole_group")
+    postings = _postings(contested, sole_group, F.expr("bool_and(group = main)").alias("of_main"))
+    seeking = contested.withColumn("of_main", F.expr("explode(IF(group = main, array(false), array(false, true)))"))
+    return seeking.join(postings, ["token", "of_main"]).where("NOT (group <=> sole_group)")
+
+
+def _prefix_entries(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per node and ``token`` of its prefix, with the ``reach``: the largest partner that it can bring."""
     above, below = threshold.numerator, threshold.denominator
-    size = F.col("size")
     after_prefix = F.expr(f"(size * {above} - 1) div {below}")
     prefix = F.slice("tokens", 1, (F.col("n_tokens") - after_prefix).cast("int"))
-    entries = nodes.select("node", "block", "size", "n_tokens", F.posexplode(prefix).alias("position", "token"))
+    entries = nodes.select("*", F.posexplode(prefix).alias("position", "token"))
 
     # If this is the first token in common, the overlap is at most what is left, which limits a partner's size.
     reach = F.expr(f"(n_tokens - position) * {above + below} div {above} - size")
-    entries = entries.select("token", "node", "block", "size", reach.alias("reach"))
-    postings = entries.groupBy("token", F.col("block").alias("other")).agg(
+    carried = [name for name in ("node", "size", "block", "family", "n_blocks", "group") if name in nodes.columns]
+    return entries.select("token", *carried, reach.alias("reach"))
+
+
+def _postings(entries: DataFrame, *further: Column) -> DataFrame:
+    return entries.groupBy("token", F.col("block").alias("other")).agg(
         F.count("*").alias("holders"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
         F.max("reach").alias("farthest"),
+        *further,
     )
 
+
+def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
+    """From entries joined with postings, each ``node`` with every block, ``other``, that may hold one similar to it."""
+    above, below, size = threshold.numerator, threshold.denominator, F.col("size")
     smallest, largest = F.col("smallest"), F.col("largest")
-    met = entries.join(postings, "token").where("other != block OR holders > 1")
+    met = met.where("other != block OR holders > 1")
     of_like_length = met.where((largest * below >= size * above) & (size * below >= smallest * above))
     tallied = of_like_length.groupBy("node", "size", "other").agg(
         F.count("*").alias("matches"),
@@ -171,30 +253,39 @@ def _candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return tallied.where(F.col("within_reach") & (enough_for(smallest) | enough_for(largest))).select("node", "other")
 
 
-def _tile_links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+def _tile() -> list[Column]:
+    return [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+
+
+def _members(nodes: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """A node's row for the tile with each ``other`` block that ``partners`` names for it."""
+    return nodes.join(stage_for_join(partners), key).select(*_tile(), "block", "node", "size", "copies", "tokens")
+
+
+def _link_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(tile, threshold)
 
-    members = nodes.join(stage_for_join(_candidates(nodes, threshold)), "node").select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        *("block", "node", "size", "copies", "tokens"),
-    )
-    tiles = spread(members, "low", "high").groupBy("low", "high")
-    return tiles.applyInArrow(link, f"node {_KEY_TYPE}, root {_KEY_TYPE}, n_links long")
+    return spread(members, *_TILE).groupBy(_TILE).applyInArrow(link, f"node {_KEY_TYPE}, root {_KEY_TYPE}, n_links long")
 
 
-def _outcomes(nodes: DataFrame, tile_links: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``component`` and ``n_links`` of the documents of each node that has any link."""
+def _linked_nodes(tile_links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``component``, and its links ``outside`` itself."""
     per_node = tile_links.groupBy("node").agg(F.min("root").alias("lowest"), F.sum("n_links").alias("outside"))
     per_node = stage_for_join(per_node)
     merged = connected_components(tile_links.join(per_node, "node").select("root", "lowest"))
-    joined = nodes.join(per_node, "node", "left").join(merged.withColumnRenamed("node", "lowest"), "lowest", "left")
+    joined = per_node.join(merged.withColumnRenamed("node", "lowest"), "lowest", "left")
+    return joined.select("node", F.coalesce("component", "lowest").alias("component"), "outside")
+
+
+def _outcomes(nodes: DataFrame, tile_links: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``component`` and ``n_links`` of the documents of each node that has any link."""
+    joined = nodes.join(_linked_nodes(tile_links), "node", "left")
 
     # The documents of one node have exactly their shared tokens in common.
     shared = F.col("n_tokens")
     are_similar = shared * threshold.denominator >= (2 * F.col("size") - shared) * threshold.numerator
     n_links = F.coalesce("outside", F.lit(0)) + F.when(are_similar, F.col("copies") - 1).otherwise(0)
     return joined.where(n_links > 0).select(
-        *_NODE_IDENTITY, F.coalesce("component", "lowest", "node").alias("component"), n_links.alias("n_links")
+        *_NODE_IDENTITY, F.coalesce("component", "node").alias("component"), n_links.alias("n_links")
     )

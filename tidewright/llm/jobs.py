@@ -122,8 +122,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of close copies, and its number of links."""
-    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+    """Every document's group of close copies."""
+    return jaccard_join.group_documents(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

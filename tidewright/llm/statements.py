@@ -34,7 +34,7 @@ WITH RECURSIVE words AS (
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
