@@ -16,6 +16,7 @@ from tests.llm.corpora import documents, in_any_order, prose, with_odd_rows
 from tidewright.llm import jobs, sanitisation
 from tidewright.llm.kernels.identifiers import identifiers, sanitise
 from tidewright.llm.sanitisation import DisclosureRule
+from tidewright.operators.salting import SaltedSide
 
 CARD = "4111 1111-1111 1111"
 
@@ -75,11 +76,11 @@ def letters() -> list[str]:
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, letters):
-    # Of 100 documents, 3 have the address and 5 the surname, 3 of them both: ln(100 * 3 / 15) / ln(100 / 3) = 0.854.
+    # Of 100 texts, 3 have the address and 5 the surname, 3 of them both: ln(100 / 3 * 2 / 4) / ln(100 / 3) = 0.802.
     docs = documents(spark, enumerate(letters))
     strict, lenient = (
         [row.text for row in sorted(sanitisation.sanitise_documents(docs, rule).collect())]
-        for rule in (DisclosureRule(0.85, min_texts=2), DisclosureRule(0.86, min_texts=2))
+        for rule in (DisclosureRule(0.80), DisclosureRule(0.81))
     )
     assert strict[:3] == [
         "Write to mar* of [TERM] at [EMAIL] today",
@@ -97,7 +98,7 @@ def test_a_name_in_the_heading_gives_away_the_address_in_the_signature(spark):
     assert [row.text for row in found] == [f"[TERM] {body} [EMAIL]" for body in bodies[:2]] + bodies[2:]
 
 
-@pytest.mark.parametrize("rule", [DisclosureRule(), DisclosureRule(0.6, min_texts=2)])
+@pytest.mark.parametrize("rule", [DisclosureRule(), DisclosureRule(0.3, min_texts=3)])
 def test_risky_terms_equal_those_of_counting_every_pair(spark, monkeypatch, rule):
     monkeypatch.setattr(sanitisation, "BROADCAST_TERMS", 1000)
     draw = random.Random(0)
@@ -111,9 +112,11 @@ def test_risky_terms_equal_those_of_counting_every_pair(spark, monkeypatch, rule
     n_texts = Counter((e, t) for terms, entities in dict(zip(texts, sets)).values() for e in entities for t in terms)
 
     def is_risky(entity: str, term: str) -> bool:
-        mutual = math.log(len(rows) * both[entity, term] / (alone[entity] * alone[term]))
-        disclosure = mutual / math.log(len(rows) / alone[entity])
-        return n_texts[entity, term] >= rule.min_texts and disclosure > rule.max_disclosure
+        if n_texts[entity, term] < rule.min_texts:
+            return False
+        held_out = both[entity, term] / n_texts[entity, term]
+        mutual = math.log(len(rows) / alone[entity] * (both[entity, term] - held_out) / (alone[term] - held_out))
+        return mutual / math.log(len(rows) / alone[entity]) > rule.max_disclosure
 
     risky = [{term for entity in entities for term in terms if is_risky(entity, term)} for terms, entities in sets]
     found = sorted(sanitisation.sanitise_documents(documents(spark, enumerate(texts)), rule).collect())
@@ -121,10 +124,31 @@ def test_risky_terms_equal_those_of_counting_every_pair(spark, monkeypatch, rule
     assert [row.text for row in found] == [sanitise(text, own)[0] for text, own in zip(texts, risky)]
 
 
+def test_a_name_seen_once_goes_if_the_address_has_it_and_unrelated_rare_words_stay(spark):
+    letter = f"Dr Marlowick, for example, studies quaggas and zymurgy: j.marlowick7@example.org pays {CARD}, ending 1111"
+    texts = [letter, letter, *(prose(seed, 30) for seed in range(50))]
+    first, *_ = sorted(sanitisation.sanitise_documents(documents(spark, enumerate(texts))).collect())
+    assert first.text == "Dr [TERM], for example, studies quaggas and zymurgy: [EMAIL] pays [CARD], ending [TERM]"
+
+
+def test_a_directory_page_makes_pairs_in_proportion_to_its_size(spark, monkeypatch):
+    n_pairs, multiply = [], SaltedSide.multiply
+
+    def count_and_multiply(side, other):
+        n_pairs.append(multiply(side, other).count())
+        return multiply(side, other)
+
+    monkeypatch.setattr(SaltedSide, "multiply", count_and_multiply)
+    entries = [f"surname{number} u{number}@example.org" for number in range(900)]
+    found = sorted(sanitisation.sanitise_documents(documents(spark, enumerate(["\n".join(entries), *entries]))).collect())
+    assert [row.text for row in found] == ["\n".join(["sur* [EMAIL]"] * 900), *["sur* [EMAIL]"] * 900]
+    assert n_pairs == [900]
+
+
 def test_odd_rows_keep_their_place_and_clean_texts_are_untouched(spark):
     rows = with_odd_rows([f"pay {CARD}.", "version 1.2.3.400 costs 4111 1111 1111 1112"]) + [(None, f"pay {CARD}.")]
     found = sanitisation.sanitise_documents(documents(spark, rows)).collect()
-    masked = ("[TERM] [CARD].", [("card", 4, 23, "[CARD]"), ("term", 0, 3, "[TERM]")])
+    masked = ("pay [CARD].", [("card", 4, 23, "[CARD]")])
     expected = [(doc_id, *(masked if text == rows[0][1] else (text, []))) for doc_id, text in rows]
     assert in_any_order((row.doc_id, row.text, list(map(tuple, row.spans))) for row in found) == in_any_order(expected)
 

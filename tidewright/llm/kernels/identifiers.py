@@ -33,6 +33,9 @@ _PATTERNS = {
 _NEEDED_CHARACTER = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
+# The parts of an identifier that say something by themselves, such as a name or the last four digits of a card.
+_TELLING_PART = re.compile(r"[a-z]{3,}|[0-9]{4,}")
+
 # Stands for each character of an identifier in a lower-cased text, which cannot have it otherwise.
 _HIDDEN = "X"
 
@@ -84,13 +87,14 @@ def count_terms(texts: pa.Array) -> pa.RecordBatch:
 
 
 def sanitise(text: str, risky_terms: set[str]) -> tuple[str, list[tuple[str, int, int, str]]]:
-    """The text without its identifiers and risky terms, and each changed span's kind, start, end and replacement."""
+    """The text without its identifiers, their parts and the risky terms; and each change's kind, start, end and mark."""
     found = list(identifiers(text))
     changes = [(span.kind, span.start, span.end, f"[{span.kind.upper()}]") for span in found]
-    for word in _WORD.finditer(_lowered_without(text, found)) if risky_terms else []:
+    own_words = {word for span in found for word in _telling_words(text[span.start : span.end])}
+    for word in _WORD.finditer(_lowered_without(text, found)) if risky_terms or own_words else []:
         stem = _stem(word[0])
-        if (word[0] in risky_terms or stem in risky_terms) and _HIDDEN not in word[0]:
-            is_safe = stem is not None and stem not in risky_terms
+        if (word[0] in own_words or word[0] in risky_terms or stem in risky_terms) and _HIDDEN not in word[0]:
+            is_safe = stem is not None and stem not in risky_terms and word[0] not in own_words
             changes.append((TERM_KIND, *word.span(), stem if is_safe else f"[{TERM_KIND.upper()}]"))
 
     parts, done = [], 0
@@ -101,6 +105,12 @@ def sanitise(text: str, risky_terms: set[str]) -> tuple[str, list[tuple[str, int
     return "".join([*parts, text[done:]]), changes
 
 
+def _telling_words(identifier: str) -> set[str]:
+    """The words and parts of words that an identifier is made of. A domain is shared by many, so it does not count."""
+    own = identifier.partition("@")[0].lower()
+    return {*_TELLING_PART.findall(own), *filter(_TELLING_PART.search, _WORD.findall(own))}
+
+
 def _standard_form(kind: str, match: str) -> str | None:
     """The form under which differently written mentions count as one entity, or None if the match fails its check."""
     if kind == "email":

@@ -2,18 +2,21 @@
 
 The *protected entities* are the e-mail addresses, IPv4 addresses, card numbers and phone numbers that patterns find.
 Masking one is not enough if a word that stays, such as its owner's surname, goes with it throughout the corpus. Of N
-documents, let ``n_entity`` mention an entity, ``n_term`` have a term, and ``n_both`` do both, at any distance:
+documents, let ``n_entity`` mention an entity, ``n_term`` have a term, and ``n_both`` do both, at any distance. That they
+meet in one text proves nothing, since every rare word stands in some text. So the ``copies`` of one of the texts in which
+they meet are held out, and only the rest of the corpus counts as evidence:
 
     information = log(N / n_entity)
-    disclosure  = log(N * n_both / (n_entity * n_term)) / information
+    disclosure  = log(N / n_entity * (n_both - copies) / (n_term - copies)) / information
 
 That is the share of the entity's information that the term reveals: their pointwise mutual information over the
 entity's information content. In every document that mentions an entity, each word that discloses too much of it is
-generalised to its first three letters, or removed if that stem still does. Documents that mention no entity are left
-as they are, null texts included.
+generalised to its first three letters, or removed if that stem still does. A word that is part of the identifier itself,
+such as the name in an address, needs no evidence and is removed. Documents that mention no entity are left as they are.
 
 All counts cover the whole corpus and are reduced within tasks before they are shuffled. Only documents that mention
-an entity are staged or shuffled themselves.
+an entity are staged or shuffled themselves. Entities are paired with terms in all their texts but the one with the most
+terms, which is then only looked up, so a directory of addresses makes rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -22,17 +25,21 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tidewright.llm.kernels.identifiers import count_terms, entities_of, sanitise, terms_of
 from tidewright.llm.runtime import short_lived_shuffles, summarise_texts, text_function
-from tidewright.sources.staging import stage, stage_and_measure, stage_outcome
+from tidewright.operators.salting import SaltedSide
+from tidewright.sources.staging import stage, stage_and_measure, stage_for_join, stage_outcome
 
 # At most so many of the commonest terms are broadcast. This changes how much is shuffled, never the result.
 BROADCAST_TERMS = 200_000
 
+# The entities of one text are paired with its terms so many to a task.
+ENTITIES_PER_SALT = 64
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()}))
 _SANITISED = pa.struct({"text": pa.string(), "spans": _SPANS})
 
@@ -40,12 +47,15 @@ _SANITISED = pa.struct({"text": pa.string(), "spans": _SPANS})
 @dataclass(frozen=True)
 class DisclosureRule:
     """A term is risky above ``max_disclosure``, given that it occurs with the entity in at least ``min_texts``
-    different texts. One is enough by default, so that a name is caught that occurs only once. That also takes any other
-    word as rare out of the entity's documents; a higher ``min_texts`` spares such chance pairs.
+    different texts.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 1
+    min_texts: int = 2
+
+    def __post_init__(self) -> None:
+        if self.min_texts < 2:
+            raise ValueError("min_texts must be at least 2, because one text is held out")
 
 
 def sanitise_documents(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:
@@ -53,6 +63,10 @@ def sanitise_documents(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
 
     A span has a ``kind`` (email, ip, card, phone or term, in that order), a ``start`` and an exclusive ``end`` in code
     points, and a ``replacement``. Identifiers of different kinds may overlap; the first one's mark then covers both.
+
+    A null text stays null and an empty one empty, and a text of any length is read whole. Every row gives one result, so
+    an empty table gives none. Repeated rows count as documents but not as different texts. Other columns are ignored,
+    whatever their names.
     """
     spark = docs.sparkSession
     scanned = docs.select("doc_id", "text", text_function(entities_of, "array<string>")("text").alias("entities"))
@@ -77,15 +91,39 @@ def _risky_terms_per_text(docs: DataFrame, carriers: DataFrame, rule: Disclosure
     n_documents = docs.count()
     mentions = stage(_mentions(carriers, n_documents, rule))
     candidates = stage_outcome(docs.sparkSession, partial(_candidate_terms, docs, carriers, mentions))
-    pairs = candidates.join(mentions, "digest").where("n_term <= max_n_term")
 
-    counts = [F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")]
-    measured = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(*counts)
+    # Terms that are equally common and in the very same of these texts share their fate, so they are judged as one kin.
+    spread_of = candidates.groupBy("term", "n_term").agg(F.count("*").alias("n_texts"), _texts_hash())
+    terms = stage(spread_of.where(F.col("n_texts") >= rule.min_texts).withColumn("kin", F.xxhash64("texts", "n_term")))
+    kins = stage(candidates.join(terms.select("term", "kin"), "term").select("digest", "kin", "n_term").distinct())
+
+    held_out = F.col("n_both") / F.col("n_texts")
     information = F.log(n_documents / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
+    mutual_information = information + F.log(F.try_divide(F.col("n_both") - held_out, F.col("n_term") - held_out))
     is_risky = (F.col("n_texts") >= rule.min_texts) & (mutual_information > rule.max_disclosure * information)
-    disclosures = stage(measured.where(is_risky).select("entity", "term"))
-    return pairs.join(disclosures, ["entity", "term"]).groupBy("digest").agg(F.collect_set("term").alias("terms"))
+    disclosures = stage(_meetings(mentions, kins).where(is_risky).select("entity", "kin"))
+
+    risky = disclosures.join(kins, "kin").join(mentions, ["digest", "entity"], "left_semi").select("digest", "kin")
+    return risky.distinct().join(terms, "kin").groupBy("digest").agg(F.collect_list("term").alias("terms"))
+
+
+def _meetings(mentions: DataFrame, kins: DataFrame) -> DataFrame:
+    """``n_both`` and ``n_texts`` for at least each ``entity`` and ``kin`` that meet in two texts and may be risky."""
+    weighed = mentions.join(stage_for_join(kins.groupBy("digest").count()), "digest")
+    longest = weighed.groupBy("entity").agg(F.max(F.struct("count", "digest", "copies")).alias("longest"))
+    elsewhere = mentions.join(stage_for_join(longest), "entity").where("digest != longest.digest")
+
+    pairs = SaltedSide.of(elsewhere, ["digest"], ENTITIES_PER_SALT).multiply(kins).where("n_term <= max_n_term")
+    counts = [F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")]
+    counted = pairs.groupBy("entity", "kin", "n_entity", "n_term", "longest").agg(*counts).select("*", "longest.*")
+    looked_up = counted.join(kins.select("digest", "kin", F.lit(1).alias("there")), ["digest", "kin"], "left")
+    complete = {"n_both": F.expr("n_both + there * copies"), "n_texts": F.expr("n_texts + there")}
+    return looked_up.fillna(0, ["there"]).withColumns(complete)
+
+
+def _texts_hash() -> Column:
+    """An aggregate that identifies a set of text digests."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2))).alias("texts")
 
 
 def _mentions(carriers: DataFrame, n_documents: int, rule: DisclosureRule) -> DataFrame:
@@ -96,9 +134,9 @@ def _mentions(carriers: DataFrame, n_documents: int, rule: DisclosureRule) -> Da
     """
     mentioned = carriers.select("digest", F.explode("entities").alias("entity"))
     mentions = stage(mentioned.groupBy("digest", "entity").agg(F.count("*").alias("copies")))
-    texts_hash = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), texts_hash.alias("texts"))
-    distinct = stage(entities.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity")))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n"), _texts_hash())
+    recurring = entities.where(F.col("n") >= rule.min_texts)
+    distinct = stage(recurring.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity")))
     max_n_term = F.ceil(F.col("n_entity") * F.pow(n_documents / F.col("n_entity"), 1.0 - rule.max_disclosure))
     return mentions.join(distinct.select("entity", "n_entity", max_n_term.alias("max_n_term")), "entity")
 
