@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import random
+import re
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, table
-from tidewright.llm import chat_layouts, jobs
+from tests.llm.corpora import ODD_TEXTS, in_any_order, run_sql, table
+from tidewright.llm import chat_layouts, jobs, statements
 from tidewright.llm.chat_layouts import Messages, Turn
 from tidewright.llm.chat_template import ChatTemplate
 
@@ -58,16 +60,22 @@ def test_each_record_is_read_by_the_layout_of_its_fingerprint(spark):
     assert found[0].fingerprint == found[1].fingerprint == chat_layouts.fingerprint(paths)
 
 
-def test_long_records_are_read_like_short_ones(spark, monkeypatch):
-    odd = {"messages": [{"role": "user", "content": text} for text in [*ODD_TEXTS, '{"a": "\\n"}']]}
-    texts = [json.dumps(record) for record, _, _ in RECORDS] + [json.dumps(odd), None, "", '{"prompt": ']
-    rows = records(spark, [*texts, '{"prompt": "q", "completion": "a", "id": "cut'])
-    as_short = sorted(chat_layouts.turns_from_records(rows).collect())
-    monkeypatch.setattr(chat_layouts, "MAX_VARIANT_RECORD_BYTES", 0)
-    assert sorted(chat_layouts.turns_from_records(rows).collect()) == as_short
+@pytest.mark.parametrize("padding", [0, 17 << 20])
+def test_awkward_records_are_read_alike_at_any_size(spark, padding):
+    odd = [("user", text) for text in [*ODD_TEXTS, '{"a": "\\n"}']]
+    turns_of = {
+        '"prompt": "q", "prompt": "again", "completion": "a"}': EXCHANGE,
+        '"messages": "[{\\"role\\": \\"user\\", \\"content\\": \\"q\\"}]"}': EXCHANGE[:1],
+        '"prompt": 7, "completion": {"b":1,"a":2}}': [("user", "7"), ("assistant", '{"b":1,"a":2}')],
+        '"prompt": "q", "completion": "a", "id": "cut': None,
+        json.dumps({"messages": [{"role": r, "content": t} for r, t in odd]})[1:]: [(r, t or "") for r, t in odd],
+    }
+    padded = F.concat(F.lit('{"padding": "'), F.repeat(F.col("conv_id").cast("string"), padding), F.lit('", '), "record")
+    found = chat_layouts.turns_from_records(records(spark, turns_of).repartition(2).withColumn("record", padded))
+    assert [row.turns for row in sorted(found.collect())] == list(turns_of.values())
 
 
-def test_a_record_too_large_for_a_variant_keeps_all_its_turns(spark):
+def test_a_record_of_130_megabytes_keeps_all_its_turns(spark):
     message = F.struct(F.lit("user").alias("role"), F.repeat(F.col("id").cast("string"), 1 << 20).alias("content"))
     record = F.to_json(F.struct(F.array_repeat(message, 130).alias("messages")))
     rows = spark.range(1, numPartitions=1).select(F.col("id").alias("conv_id"), record.alias("record"))
@@ -90,7 +98,9 @@ def test_layouts_with_the_same_fields_are_refused(spark):
 def test_odd_rows_become_turns_in_a_defined_order(spark):
     rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     types = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
-    gathered = chat_layouts.turns_from_rows(table(spark, [*rows, (None, 0, "user", "q")], **types))
+    given = table(spark, [*rows, (None, 0, "user", "q")], **types).withColumns({"turns": F.lit(0), "content": F.lit(0)})
+    assert chat_layouts.turns_from_rows(table(spark, [], **types)).collect() == []
+    gathered = chat_layouts.turns_from_rows(given)
     assert dict(gathered.collect()) == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
         None: [("user", "q")],
@@ -135,3 +145,22 @@ def test_the_job_reports_digests_for_every_record(spark):
     turns, trained = (hashlib.sha256(text).hexdigest() for text in (b"user\nq\nassistant\na\n", b"a"))
     assert sorted(map(tuple, digests.collect())) == [(0, 2, turns, 1, trained, 55), (1, *[None] * 5)]
     assert jobs.formatted_chats(records(spark, [])).collect() == []
+
+
+def test_the_conversations_job_equals_plain_python_and_its_sql(spark, data_dir):
+    extra = [(-1, 1, "assistant", "<\\/turn> </turn> 🌊"), (-1, 0, "user", None)]
+    extra_rows = spark.createDataFrame(extra, "conv_id long, turn int, role string, text string")
+    rows = spark.read.parquet(f"{data_dir}/conversations.parquet").select(extra_rows.columns).collect()
+
+    def digests(conv_id: int, turns: list[tuple[str, str]]) -> tuple:
+        trained = "".join(text for role, text in turns if role == "assistant")
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        escaped = [(role, re.sub(r"<(\\*(turn|says|/turn)>)", r"<\\\1", text)) for role, text in turns]
+        formatted = "".join(f"<turn>{role}<says>{text}</turn>\n" for role, text in escaped)
+        sha_listed, sha_trained = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained))
+        return conv_id, len(turns), sha_listed, len(trained), sha_trained, len(formatted)
+
+    by_id = itertools.groupby(sorted([*extra, *map(tuple, rows)]), key=lambda row: row[0])
+    expected = [digests(conv_id, [(role, text or "") for _, _, role, text in own]) for conv_id, own in by_id]
+    assert sorted(jobs.formatted_conversations(spark, data_dir, extra_rows=extra_rows).collect()) == expected
+    assert run_sql(statements.FORMATTED_CONVERSATIONS_SQL, data_dir) == in_any_order(expected[1:])

@@ -4,6 +4,10 @@ A record is a JSON object. Its *fingerprint* is the hash of its nested field pat
 as any layout mentions them, so ids and metadata make no difference. The fingerprint selects the layout, which says
 where the turns are. Records of all layouts can be mixed in one table, and a new source needs only a new layout.
 
+Records are read as JSON text, one level at a time and only along the layouts' paths, by the same rules at every size.
+Of a repeated key the first counts. Where text is expected, any other value is taken as its JSON. Where a list or an
+object is expected, a string that holds one is opened.
+
 Canonical ``turns`` are an array of ``role`` and ``text``, neither of them null.
 """
 
@@ -12,38 +16,18 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A variant holds at most 128 MiB, can be several times as large as its JSON, and takes no string of over 20 million
-# characters. Longer records are read as text instead, which is slower but has no such limits.
-MAX_VARIANT_RECORD_BYTES = 16 << 20
-
-
-class _VariantReader:
-    """Reads a value that is a parsed variant."""
-
-    def get(self, value: Column, path: str | None, shape: str) -> Column:
-        """What is at ``path`` as the type ``shape``, in which ``{}`` stands for a nested value; or else null."""
-        return F.try_variant_get(value, f"$.{path}" if path else "$", shape.format("variant"))
+from tidewright.llm.runtime import let
 
+_ELEMENTS = "[]"
 
-class _TextReader:
-    """Reads a value that is JSON text, one level at a time."""
-
-    def get(self, value: Column, path: str | None, shape: str) -> Column:
-        """What is at ``path`` as the type ``shape``, in which ``{}`` stands for a nested value; or else null."""
-        for name in path.split(".") if path else []:
-            value = F.try_element_at(self.get(value, None, "map<string, {}>"), F.lit(name))
-        if shape == "string":
-            return value
-        return F.from_json(value, shape.format("string"), {"allowSingleQuotes": "false"})
-
-
-_Reader = _VariantReader | _TextReader
+# The steps that can follow a path, each with the steps that can follow it in turn.
+_PathTree = dict[str, "_PathTree"]
 
 
 @dataclass(frozen=True)
@@ -61,9 +45,9 @@ class Turn:
         """The paths that a record must have, and all that it may have."""
         return set() if self.optional else {self.fields[0]}, set(self.fields)
 
-    def turns(self, record: Column, reader: _Reader) -> Column:
+    def turns(self, record: Column) -> Column:
         """The turn, or none, as an array."""
-        text = F.concat_ws("\n\n", *(F.nullif(reader.get(record, path, "string"), F.lit("")) for path in self.fields))
+        text = F.concat_ws("\n\n", *(F.nullif(_at(record, path), F.lit("")) for path in self.fields))
         turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -79,18 +63,18 @@ class Messages:
 
     def paths(self) -> tuple[set[str], set[str]]:
         """The paths that a record must have, and all that it may have."""
-        elements = f"{self.path}[]"
+        elements = self.path + _ELEMENTS
         return {elements, f"{elements}.{self.role}", f"{elements}.{self.text}"}, set()
 
-    def turns(self, record: Column, reader: _Reader) -> Column:
+    def turns(self, record: Column) -> Column:
         """The list's turns in their order."""
 
         def turn_of(message: Column) -> Column:
-            role = reader.get(message, self.role, "string")
+            role = _at(message, self.role)
             renamed = [F.when(role == given, canonical) for given, canonical in self.roles.items()]
-            return _turn(F.coalesce(*renamed, role), reader.get(message, self.text, "string"))
+            return _turn(F.coalesce(*renamed, role), _at(message, self.text))
 
-        return F.transform(reader.get(record, self.path, "array<{}>"), turn_of)
+        return F.transform(F.transform(_elements(_at(record, self.path)), _fields), turn_of)
 
 
 Layout = Sequence[Turn | Messages]
@@ -113,42 +97,32 @@ def turns_from_records(records: DataFrame, layouts: Mapping[str, Layout] = LAYOU
 
     A field that is JSON null counts as present and empty. A record that is null, malformed or of no known layout,
     such as one with an empty list of messages, keeps its row with null ``layout`` and ``turns``. A record may be
-    of any length that fits in a task's memory.
+    of any length that fits in a task's memory. Every row gives one result, also a repeated one, so an empty table gives
+    none. Other columns are ignored, whatever their names.
     """
     selection = _fingerprints(layouts)
     known = sorted(set().union(*(path for layout in layouts.values() for part in layout for path in part.paths())))
-    depth = max(len(re.findall(r"[^.\[\]]+|\[\]", path)) for path in known)
-
-    def read(how: Callable[[Column, _Reader], Column]) -> Column:
-        text, variant = F.col("long_record"), F.col("record")
-        return F.when(text.isNull(), how(variant, _VariantReader())).otherwise(how(text, _TextReader()))
-
-    def turns(record: Column, reader: _Reader) -> Column:
-        converted = [
-            F.when(F.col("layout") == name, F.concat(*(part.turns(record, reader) for part in layout)))
-            for name, layout in layouts.items()
-        ]
-        return F.coalesce(*converted)
-
-    is_long = F.octet_length("record") > MAX_VARIANT_RECORD_BYTES
-    parsed = records.select(
-        "conv_id",
-        F.when(is_long, F.col("record")).alias("long_record"),
-        F.try_parse_json(F.when(~is_long, F.col("record"))).alias("record"),
-    )
-    paths = F.array_intersect(F.lit(known), read(lambda record, reader: _field_paths(record, reader, None, depth)))
+    record = F.col("record")
+    converted = [
+        F.when(F.col("layout") == name, F.concat(*(part.turns(record) for part in layout)))
+        for name, layout in layouts.items()
+    ]
+
+    parsed = records.select("conv_id", _fields(record).alias("record"))
+    paths = F.array_intersect(F.lit(known), _paths_in(record, "", _path_tree(known)))
     marked = parsed.withColumn("fingerprint", F.sha2(F.array_join(F.sort_array(paths), "\n"), 256))
     chosen = marked.withColumn(
         "layout", F.try_element_at(F.create_map(*map(F.lit, itertools.chain(*selection.items()))), "fingerprint")
     )
-    return chosen.select("conv_id", "fingerprint", "layout", read(turns).alias("turns"))
+    return chosen.select("conv_id", "fingerprint", "layout", F.coalesce(*converted).alias("turns"))
 
 
 def turns_from_rows(rows: DataFrame) -> DataFrame:
     """Per ``conv_id``, the ``turns`` of a table with one row per ``turn``, ``role`` and ``text``.
 
     A null role or text is empty. Rows without a turn number come last, ties are ordered by role and text, and
-    repeated rows all stay. Rows without ``conv_id`` form one conversation.
+    repeated rows all stay. Rows without ``conv_id`` form one conversation. An empty table gives no rows, and other
+    columns are ignored, whatever their names.
     """
     place = F.struct(F.col("turn").isNull(), "turn", _turn(F.col("role"), F.col("text")).alias("content"))
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(place))["content"].alias("turns"))
@@ -171,20 +145,49 @@ def _fingerprints(layouts: Mapping[str, Layout]) -> dict[str, str]:
     return selection
 
 
-def _field_paths(value: Column, reader: _Reader, path: Column | None, depth: int) -> Column:
-    """The paths up to ``depth`` steps below ``value``, whose own is ``path``."""
+def _path_tree(paths: Iterable[str]) -> _PathTree:
+    tree = {}
+    for path in paths:
+        branch = tree
+        for step in re.findall(r"[^.\[\]]+|\[\]", path):
+            branch = branch.setdefault(step, {})
+    return tree
+
+
+def _paths_in(fields: Column, prefix: str, tree: _PathTree) -> Column:
+    """Those paths of ``tree`` that an object has, each after ``prefix``."""
+    found = [
+        F.when(F.map_contains_key(fields, name), _paths_from(_at(fields, name), prefix + name, below))
+        for name, below in tree.items()
+        if name != _ELEMENTS
+    ]
+    return F.flatten(F.array_compact(F.array(*found)))
+
+
+def _paths_from(value: Column, path: str, tree: _PathTree) -> Column:
+    """The ``path`` of a value, and those paths of ``tree`` that go on from there."""
+    found = [F.lit([path])]
+    if _ELEMENTS in tree:
+        each = F.transform(_elements(value), lambda element: _paths_from(element, path + _ELEMENTS, tree[_ELEMENTS]))
+        found.append(F.flatten(each))
+    if tree.keys() - {_ELEMENTS}:
+        found.append(let(_fields(value), lambda fields: _paths_in(fields, f"{path}.", tree)))
+    return F.flatten(F.array_compact(F.array(*found))) if tree else found[0]
+
+
+def _at(fields: Column, path: str) -> Column:
+    """What an object has at ``path``, as text; or else null."""
+    name, _, rest = path.partition(".")
+    value = F.try_element_at(fields, F.lit(name))
+    return _at(_fields(value), rest) if rest else value
+
 
-    def with_own(child: Column, own: Column) -> Column:
-        return F.array_prepend(_field_paths(child, reader, own, depth - 1), own) if depth > 1 else F.array(own)
+def _fields(json: Column) -> Column:
+    return F.from_json(json, "map<string, string>", {"allowSingleQuotes": "false"})
 
-    def of_field(entry: Column) -> Column:
-        return with_own(entry["value"], entry["key"] if path is None else F.concat_ws(".", path, entry["key"]))
 
-    below = [F.transform(F.map_entries(reader.get(value, None, "map<string, {}>")), of_field)]
-    if path is not None:
-        elements = reader.get(value, None, "array<{}>")
-        below.append(F.transform(elements, lambda element: with_own(element, F.concat(path, F.lit("[]")))))
-    return F.coalesce(F.flatten(F.coalesce(*below)), F.array().cast("array<string>"))
+def _elements(json: Column) -> Column:
+    return F.from_json(json, "array<string>", {"allowSingleQuotes": "false"})
 
 
 def _turn(role: Column, text: Column) -> Column:

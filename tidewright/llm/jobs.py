@@ -89,24 +89,17 @@ def stored_tokens(
 
 def formatted_chats(records: DataFrame, output: str | None = None) -> DataFrame:
     """Write chat records of any known layout as training text, and report each one's digests as read back."""
-    template = ChatTemplate()
-    formatted = template.format_chats(chat_layouts.turns_from_records(records))
-    stored = Output(records.sparkSession, output).table("chats", formatted)
-    parsed = stored.select(
-        "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
-        template.trained_text(F.col("formatted"), F.col("loss_mask")).alias("trained"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return parsed.select(
-        "conv_id",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        _sha256(F.col("trained")).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    return _write_chats(chat_layouts.turns_from_records(records), output)
+
+
+def formatted_conversations(
+    spark: SparkSession, data_dir: str, output: str | None = None, extra_rows: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`formatted_chats` for ``conversations``, which has a row per turn, and any ``extra_rows`` like them."""
+    rows = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    if extra_rows is not None:
+        rows = rows.union(extra_rows.select(rows.columns))
+    return _write_chats(chat_layouts.turns_from_rows(rows), output)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,5 +185,25 @@ def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_resampling.resample_documents(docs, benchmark).drop("n_words")
 
 
+def _write_chats(chats: DataFrame, output: str | None) -> DataFrame:
+    template = ChatTemplate()
+    stored = Output(chats.sparkSession, output).table("chats", template.format_chats(chats))
+    parsed = stored.select(
+        "conv_id",
+        template.parse(F.col("formatted")).alias("turns"),
+        template.trained_text(F.col("formatted"), F.col("loss_mask")).alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return parsed.select(
+        "conv_id",
+        F.array_size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256(F.col("trained")).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

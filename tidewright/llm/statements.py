@@ -198,3 +198,26 @@ SELECT doc_id, n_features, weight, score,
        if(place <= 10 * count_if(n_features >= 20) OVER () // 100, place, NULL) AS rank
 FROM placed
 """
+
+FORMATTED_CONVERSATIONS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT
+        conv_id,
+        count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS listed,
+        string_agg(CASE WHEN role = 'assistant' THEN text ELSE '' END, '' ORDER BY turn NULLS LAST, role, text) AS loss
+    FROM turns
+    GROUP BY conv_id
+)
+SELECT
+    conv_id,
+    n_turns,
+    sha256(listed) AS turns_sha256,
+    length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256,
+    length(listed) + n_turns * (length('<turn><says></turn>') - 1)
+        + len(regexp_extract_all(listed, '<\\*(turn|says|/turn)>')) AS formatted_chars
+FROM joined
+"""
