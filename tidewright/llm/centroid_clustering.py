@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.llm.kernels.bisectors import Tournament
+from tidewright.llm.runtime import broadcast_kernel
 from tidewright.sources.staging import stage, stage_outcome
 
 # The bisectors of all pairs of centroids are broadcast, so settings that need more than this are refused.
@@ -102,7 +103,7 @@ def fit_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
 
 def assign_points(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Per point: ``vec_id``, its nearest centroid as ``cluster``, and the squared ``distance``. Nothing is shuffled."""
-    tournament = points.sparkSession.sparkContext.broadcast(Tournament(centroids))
+    tournament = broadcast_kernel(points.sparkSession, Tournament(centroids))
 
     def assign(lists: pa.Array) -> pa.Array:
         return tournament.value.assign(lists)
@@ -112,7 +113,7 @@ def assign_points(points: DataFrame, centroids: np.ndarray) -> DataFrame:
 
 
 def _refined(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    tournament = points.sparkSession.sparkContext.broadcast(Tournament(centroids))
+    tournament = broadcast_kernel(points.sparkSession, Tournament(centroids))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tournament.value.subtotals(batches)

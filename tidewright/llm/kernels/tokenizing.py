@@ -48,6 +48,7 @@ class BatchTokenizer:
     def __init__(self, definition: str, word_ends: list[int]) -> None:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._made_from = definition, word_ends
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -57,6 +58,10 @@ class BatchTokenizer:
         self.spelling = _latin_spelling(self.tokenizer, self.bare) if word_ends else {}
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        """A copy is built anew where it arrives, and remembers words of its own."""
+        return BatchTokenizer, self._made_from
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. A null text is empty."""
         return next(self.encode_slices([texts]))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,16 @@ def summarise_texts(docs: DataFrame, kernel: Callable[[pa.Array], pa.RecordBatch
     return docs.select("text").mapInArrow(over_texts, schema)
 
 
+def broadcast_kernel(spark: SparkSession, kernel: object) -> Broadcast:
+    """Broadcast an object together with its class. Spark would send only the name, which executors need not know."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(kernel),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -14,7 +14,8 @@ only the envelope, one row per segment, so that Spark commits the files safely o
 ============ ====================================================
 
 A null or empty text is stored as the end id alone. Every row is stored, also a repeated one. Different texts under
-one id are ordered by their hash, and rows without an id come last.
+one id are ordered by their hash, and rows without an id come last. A text of any length is stored whole, an empty table
+gives a store without rows, and other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from tidewright.llm.kernels.arrays import offsets_of
 from tidewright.llm.kernels.range_coder import MAX_BLOCK_IDS
 from tidewright.llm.kernels.segments import read_segments, write_segments
 from tidewright.llm.kernels.tokenizing import BatchTokenizer, word_end_ids
+from tidewright.llm.runtime import broadcast_kernel
 
 SEGMENT_SCHEMA = "shard long, first long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
@@ -53,17 +55,14 @@ def write_tokens(
 ) -> None:
     """Encode every text with a ``tokenizers`` JSON file, append ``end_id``, and write the store to a new folder."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    word_ends = word_end_ids(definition)
     block_ids, segment_ids = layout.block_ids, layout.segment_ids
 
-    # A Python worker loads a broadcast only once, so a tokenizer kept in one remembers its words from shard to shard.
-    per_worker = docs.sparkSession.sparkContext.broadcast([])
+    # A Python worker loads a broadcast only once, so its tokenizer serves all the shards that it writes.
+    tokenizer = broadcast_kernel(docs.sparkSession, BatchTokenizer(definition, word_end_ids(definition)))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not per_worker.value:
-            per_worker.value.append(BatchTokenizer(definition, word_ends))
         shard = TaskContext.get().partitionId()
-        return write_segments(shard, batches, per_worker.value[0], end_id, segment_ids, block_ids)
+        return write_segments(shard, batches, tokenizer.value, end_id, segment_ids, block_ids)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

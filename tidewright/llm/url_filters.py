@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright.llm.kernels.url_rules import EMPTY_TOKEN, KINDS, TOKEN, RuleIndex, compile_rules
+from tidewright.llm.runtime import broadcast_kernel
 from tidewright.sizing import fits_broadcast
 from tidewright.sources.staging import stage, stage_and_measure, stage_for_join
 
@@ -65,7 +66,7 @@ def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, the ``kind`` and the text of the winning ``rule``, and the ``verdict``.
+    """Per page: ``page_id``, ``host``, ``path``, the ``kind`` and text of the winning ``rule``, and the ``verdict``.
 
     Where no rule fits, both are null and the verdict is ``default``. A URL that is null or has no ``://`` has an empty
     host and path, and one of any length is read whole. Every row gives one result, also a repeated one or one without
@@ -111,7 +112,7 @@ def _with_winner(pages: DataFrame, rules: DataFrame) -> DataFrame:
     measures = {"rules": F.count("*"), "bytes": F.sum(F.octet_length("expression"))}
     filed, size = stage_and_measure(file_rules(pages, rules), **measures)
     if fits_broadcast(size["rules"]) and size["bytes"] <= MAX_BROADCAST_BYTES:
-        index = pages.sparkSession.sparkContext.broadcast(RuleIndex(filed.toArrow()))
+        index = broadcast_kernel(pages.sparkSession, RuleIndex(filed.toArrow()))
 
         def strongest(addresses: pa.Array) -> pa.Array:
             return index.value.strongest(addresses)
