@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, in_any_order, prose, run_sql, with_odd_rows
 from tidewright.llm import jobs, statements
-from tidewright.llm.importance_resampling import Resampling, resample_documents
+from tidewright.llm.importance_resampling import Resampling, keep_drawn, resample_documents
 from tidewright.llm.kernels import features
 from tidewright.llm.kernels.features import Features
 
@@ -35,7 +35,8 @@ def by_brute_force(rows, target_texts, how: Resampling) -> list[tuple]:
     source = Counter(bucket for buckets in own for bucket in buckets)
     target = Counter(bucket for text in target_texts for bucket in buckets_of(text, how.features))
     n_source, n_target = (counts.total() + how.features.n_buckets for counts in (source, target))
-    gains = {b: math.floor(1000 * math.log((target[b] + 1) * n_source / ((s + 1) * n_target))) for b, s in source.items()}
+    ratios = {bucket: (target[bucket] + 1) * n_source / ((count + 1) * n_target) for bucket, count in source.items()}
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
 
     scored = []
     for (doc_id, text), buckets in zip(rows, own):
@@ -82,8 +83,9 @@ def test_ranks_run_on_across_sorting_tasks_and_ties_go_to_the_smaller_id(spark):
 
 def test_the_documents_like_the_target_are_drawn(spark):
     rows = [(number, prose(number, 50, 40 if number % 10 == 0 else 5000)) for number in range(200)]
-    drawn = resample_documents(documents(spark, rows), documents(spark, [(0, prose(999, 20_000, 40))]))
-    assert {row.doc_id for row in drawn.dropna(subset="rank").collect()} == set(range(0, 200, 10))
+    target = documents(spark, [(0, prose(999, 20_000, 40))])
+    drawn = keep_drawn(documents(spark, [*rows, (0, prose(500, 50))]), target)
+    assert in_any_order(drawn.collect()) == in_any_order(documents(spark, rows[::10]).collect())
 
 
 def test_an_empty_corpus_gives_no_rows(spark):

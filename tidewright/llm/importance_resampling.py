@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.llm.kernels.features import Features, bucket_gains, sum_gains
-from tidewright.llm.runtime import text_function
+from tidewright.llm.runtime import doc_id_of, document_key, restore, set_aside, text_function
 from tidewright.sizing import broadcast_if_small
-from tidewright.sources.staging import stage, stage_and_measure, stage_outcome
+from tidewright.sources.staging import stage, stage_and_measure, stage_for_join, stage_outcome
 
 UNITS = 1000
 
@@ -56,20 +56,31 @@ def resample_documents(docs: DataFrame, target: DataFrame, settings: Resampling
     which only ``text`` is read, stands for an even spread over the buckets. Other columns are ignored, whatever their
     names.
     """
+    doc_id = doc_id_of(F.col("document")).alias("doc_id")
+    return _ranked(docs, target, settings).select(doc_id, "n_words", "n_features", "weight", "score", "rank")
+
+
+def keep_drawn(docs: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
+    """The rows of ``docs`` that :func:`resample_documents` draws, with all their columns. Repeats of one come along."""
+    drawn = stage_for_join(_ranked(docs, target, settings).dropna(subset="rank").select("document").distinct())
+    return restore(set_aside(docs).withColumn("document", document_key()).join(drawn, "document", "left_semi"), docs)
+
+
+def _ranked(docs: DataFrame, target: DataFrame, settings: Resampling) -> DataFrame:
     scored = stage_outcome(docs.sparkSession, lambda: _scored(docs, target, settings))
     may_be_drawn = F.col("n_words") >= settings.min_words
-    order = [F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("n_words"), F.asc("row")]
+    order = [F.desc("score"), "document.unnamed", "document.id", "n_words", "document.version", "row"]
     placed, n_candidates = _with_places(scored.where(may_be_drawn), order)
     rank = F.when(F.col("place") <= int(settings.percent * n_candidates // 100), F.col("place"))
-    ranked = placed.withColumn("rank", rank).unionByName(scored.where(~may_be_drawn), allowMissingColumns=True)
-    return ranked.select("doc_id", "n_words", "n_features", "weight", "score", "rank")
+    return placed.withColumn("rank", rank).unionByName(scored.where(~may_be_drawn), allowMissingColumns=True)
 
 
 def _scored(docs: DataFrame, target: DataFrame, settings: Resampling) -> DataFrame:
     """Each document's numbers, and a unique ``row`` that lets a sort spread even identical rows over its tasks."""
     features = settings.features
     histogram = text_function(features.histograms, "n_words long, buckets array<int>, counts array<long>")("text")
-    corpus = stage(docs.select("doc_id", histogram.alias("found")).select("doc_id", "found.*"))
+    counted = docs.select(document_key().alias("document"), histogram.alias("found"))
+    corpus = stage(counted.select("document", "found.*"))
     wanted = target.select(histogram.alias("found")).select("found.*")
     gains = bucket_gains(_totals(corpus, features), _totals(wanted, features), UNITS)
     shared = docs.sparkSession.sparkContext.broadcast(gains)
@@ -78,7 +89,7 @@ def _scored(docs: DataFrame, target: DataFrame, settings: Resampling) -> DataFra
         return sum_gains(shared.value, buckets, counts)
 
     sums = F.arrow_udf(weigh, "n_features long, weight long")("buckets", "counts")
-    weighed = corpus.withColumn("sums", sums).select("doc_id", "n_words", "sums.*")
+    weighed = corpus.withColumn("sums", sums).select("document", "n_words", "sums.*")
     score = F.col("weight") + _gumbel_noise(settings.seed)
     return weighed.withColumns({"score": score, "row": F.monotonically_increasing_id()})
 
@@ -92,13 +103,13 @@ def _totals(histograms: DataFrame, features: Features) -> np.ndarray:
 
 
 def _gumbel_noise(seed: int) -> Column:
-    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), doc_id_of(F.col("document")).cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     return F.floor(-UNITS * F.log(-F.log(uniform)))
 
 
-def _with_places(rows: DataFrame, order: list[Column]) -> tuple[DataFrame, int]:
-    """The rows with their ``place`` in ``order``, from 1, and their number. The driver sees one row per sorting task."""
+def _with_places(rows: DataFrame, order: list[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with their ``place`` in ``order``, from 1, and their count. One row per sorting task is collected."""
     position = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     ordered, size = stage_and_measure(rows.orderBy(*order).withColumns(position), rows=F.count("*"))
     tasks = sorted(ordered.groupBy("task").agg(F.min("position").alias("first"), F.count("*").alias("n")).collect())
