@@ -25,7 +25,8 @@ def vectors(spark, rows):
 
 
 def nearest(point, centroids) -> tuple[int, int]:
-    return min((sum((x - c) ** 2 for x, c in zip(point, centroid)), number) for number, centroid in enumerate(centroids))
+    distances = [sum((x - c) ** 2 for x, c in zip(point, centroid)) for centroid in centroids]
+    return min(distances), distances.index(min(distances))
 
 
 def by_brute_force(rows, how: KMeans):
@@ -42,11 +43,12 @@ def by_brute_force(rows, how: KMeans):
     return [(vec_id, *reversed(nearest(point, centroids))) for vec_id, point in points], centroids
 
 
-def lists_of_points(component):
-    return st.lists(st.lists(component, min_size=3, max_size=3), min_size=1, max_size=9)
+def centroids_and_points(reach: int):
+    points = st.lists(st.lists(st.integers(-reach, reach), min_size=3, max_size=3), min_size=1, max_size=9)
+    return st.tuples(points, points)
 
 
-@given(st.sampled_from([2, 600_000_000]).flatmap(lambda reach: st.tuples(*[lists_of_points(st.integers(-reach, reach))] * 2)))
+@given(st.sampled_from([2, 600_000_000]).flatmap(centroids_and_points))
 @settings(deadline=None)
 def test_the_tournament_finds_the_nearest_centroid_and_the_smaller_of_equals(case):
     centroids, points = case

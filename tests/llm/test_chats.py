@@ -70,7 +70,8 @@ def test_awkward_records_are_read_alike_at_any_size(spark, padding):
         '"prompt": "q", "completion": "a", "id": "cut': None,
         json.dumps({"messages": [{"role": r, "content": t} for r, t in odd]})[1:]: [(r, t or "") for r, t in odd],
     }
-    padded = F.concat(F.lit('{"padding": "'), F.repeat(F.col("conv_id").cast("string"), padding), F.lit('", '), "record")
+    filler = F.repeat(F.col("conv_id").cast("string"), padding)
+    padded = F.concat(F.lit('{"padding": "'), filler, F.lit('", '), "record")
     found = chat_layouts.turns_from_records(records(spark, turns_of).repartition(2).withColumn("record", padded))
     assert [row.turns for row in sorted(found.collect())] == list(turns_of.values())
 

@@ -31,8 +31,8 @@ def answers_to(parcels: pa.Table, exchange: Exchange, next_hop: int = 1) -> pa.T
 @pytest.mark.parametrize("exchange", [Exchange(1), Exchange(7), Exchange(5, 2), Exchange(3, 3, dropped_bits=4)])
 def test_every_bundle_learns_the_totals_of_its_keys(exchange):
     exchange, draw = replace(exchange, n_counts=2), np.random.default_rng(0)
-    pool = np.concatenate([np.arange(300, dtype=np.uint64), ~np.arange(50, dtype=np.uint64) >> np.uint64(1) << np.uint64(1)])
-    pool = np.unique(np.concatenate([pool, draw.integers(0, 1 << 64, 300, np.uint64)]))
+    small = np.arange(150, dtype=np.uint64)
+    pool = np.unique(np.concatenate([small, ~small, draw.integers(0, 1 << 64, 300, np.uint64)]))
     keys = {number << 33: draw.choice(pool, size, replace=False) for number, size in enumerate([0, 1, *[200] * 20])}
     counts = {bundle: draw.integers(0, 1 << 33, (2, len(own))) for bundle, own in keys.items()}
     totals = Counter()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -69,3 +70,18 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_a_run_goes_through_when_the_first_stage_leaves_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [(1, None), (None, "")])).collect() == []
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_and_keeps_a_very_long_text_whole(spark, tmp_path, name):
+    long_text = paragraphs(50_000, 3000)
+    rows = [(1, None), (2, ""), (3, long_text), *[(4, prose(4, 80))] * 2, (None, prose(5, 80))]
+    folder = write_folder(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+
+    kept = {"quality_rules": [3, 4, 4, None], "jaccard_join": [1, 2, 3, 4, None]}.get(name, [1, 2, 3, 4, 4, None])
+    assert sorted((row.doc_id for row in result), key=repr) == kept
+    (long_row,) = [row for row in result if row.doc_id == 3]
+    assert long_row.round_trip if name == "sentence_pieces" else long_row.text == long_text

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from tests.llm.corpora import documents, labels, prose, with_odd_rows
+from tests.llm.corpora import ODD_TEXTS, documents, labels, prose, with_odd_rows
 from tidewright.llm import jobs
 from tidewright.llm.kernels.network import Network, Training, best_temperature
 from tidewright.llm.kernels.random_indexing import VectorSpace
@@ -25,6 +27,50 @@ def vectors_of(texts: list[str | None]) -> np.ndarray:
     return SPACE.word_vectors(sums)
 
 
+def split_mix(seed: int) -> int:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        seed = (seed ^ seed >> shift) * factor % 2**64
+    return seed
+
+
+def test_context_sums_equal_adding_up_index_vectors_word_by_word():
+    space = VectorSpace(rows=97, dimensions=8, nonzeros=3, window=2)
+    texts = [prose(1, 200, 30), "Ebb, then flood!? Ebb", *ODD_TEXTS]
+    expected = np.zeros((space.rows, space.dimensions), np.int64)
+    for text in texts:
+        words = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\x20\x09-\x0d]+", (text or "").encode())
+        hashes = list(map(xxhash.xxh3_64_intdigest, words))
+        for place, seed in enumerate(hashes):
+            index_vector = np.zeros(space.dimensions, np.int64)
+            for entry in range(space.nonzeros):
+                seed = split_mix(seed)
+                index_vector[seed % space.dimensions] += (-1) ** entry
+            for centre in range(max(0, place - space.window), min(len(words), place + space.window + 1)):
+                expected[hashes[centre] % space.rows] += (centre != place) * np.roll(index_vector, place - centre)
+
+    sums = np.zeros(expected.size, np.int64)
+    space.add_contexts(sums, pa.array(texts))
+    assert sums.tolist() == expected.ravel().tolist()
+
+
+def test_gradients_equal_finite_differences_of_the_log_loss():
+    draw = np.random.default_rng(0)
+    features, quality = draw.normal(size=(40, 5)), draw.integers(0, 2, 40)
+    network = Network.train(features, quality, Training(hidden_units=4, steps=100))
+
+    def loss_with(values: np.ndarray, place: tuple, change: float) -> float:
+        values[place] += change
+        likelihoods = np.abs(1 - quality - network.probabilities(features))
+        values[place] -= change
+        return -np.log(likelihoods).mean()
+
+    parameters = network.hidden_weights, network.hidden_bias, network.output_weights, network.output_bias
+    for values, gradient in zip(parameters, network.gradients(features, quality), strict=True):
+        changes = [loss_with(values, at, 1e-6) - loss_with(values, at, -1e-6) for at in np.ndindex(values.shape)]
+        assert gradient.any()
+        assert gradient.ravel() == pytest.approx(np.array(changes) / 2e-6, abs=1e-8)
+
+
 def test_words_with_the_same_neighbours_get_the_same_vector():
     vectors = vectors_of(["the tide rises", "the flood rises", "a gull flies", prose(1, 300)])
     tide, flood, gull = SPACE.pool(vectors, pa.array(["tide", "flood", "gull"]))[:, : SPACE.dimensions]

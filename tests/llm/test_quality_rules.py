@@ -87,3 +87,21 @@ def test_the_job_agrees_with_the_labels_of_the_sample_corpus(spark, data_dir):
     verdicts = Counter((row.quality, row.kept) for row in judged.where("NOT base_failed").collect())
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.05 * verdicts[0, False]
+
+
+def test_scores_equal_path_lengths_walked_point_by_point():
+    draw = np.random.default_rng(0)
+    forest = IsolationForest.grow(draw.integers(0, 6, (200, 3)).astype(float), n_trees=10, points_per_tree=16, seed=0)
+    points = draw.uniform(-3, 9, (50, 3))
+
+    def expected_length(tree: np.ndarray, point: np.ndarray, place: int = 0) -> float:
+        feature, low, split, high, length = tree[place]
+        if split == np.inf:
+            return length
+        # Had the point been there, the split would have been drawn from a range that includes it.
+        not_cut_off = (high - low) / (max(high, point[feature]) - min(low, point[feature]))
+        return 1 + not_cut_off * expected_length(tree, point, 2 * place + (1 if point[feature] <= split else 2))
+
+    usual = 2 * sum(1 / k for k in range(1, 16)) - 2 * 15 / 16
+    means = [np.mean([expected_length(tree, point) for tree in forest.nodes]) for point in points]
+    assert forest.scores(points) == pytest.approx([2 ** (-mean / usual) for mean in means])

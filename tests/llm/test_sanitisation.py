@@ -125,10 +125,10 @@ def test_risky_terms_equal_those_of_counting_every_pair(spark, monkeypatch, rule
 
 
 def test_a_name_seen_once_goes_if_the_address_has_it_and_unrelated_rare_words_stay(spark):
-    letter = f"Dr Marlowick, for example, studies quaggas and zymurgy: j.marlowick7@example.org pays {CARD}, ending 1111"
+    letter = f"Dr Marlowick, for example, studies zymurgy: j.marlowick7@example.org pays {CARD}, ending 1111"
     texts = [letter, letter, *(prose(seed, 30) for seed in range(50))]
     first, *_ = sorted(sanitisation.sanitise_documents(documents(spark, enumerate(texts))).collect())
-    assert first.text == "Dr [TERM], for example, studies quaggas and zymurgy: [EMAIL] pays [CARD], ending [TERM]"
+    assert first.text == "Dr [TERM], for example, studies zymurgy: [EMAIL] pays [CARD], ending [TERM]"
 
 
 def test_a_directory_page_makes_pairs_in_proportion_to_its_size(spark, monkeypatch):
@@ -140,7 +140,8 @@ def test_a_directory_page_makes_pairs_in_proportion_to_its_size(spark, monkeypat
 
     monkeypatch.setattr(SaltedSide, "multiply", count_and_multiply)
     entries = [f"surname{number} u{number}@example.org" for number in range(900)]
-    found = sorted(sanitisation.sanitise_documents(documents(spark, enumerate(["\n".join(entries), *entries]))).collect())
+    docs = documents(spark, enumerate(["\n".join(entries), *entries]))
+    found = sorted(sanitisation.sanitise_documents(docs).collect())
     assert [row.text for row in found] == ["\n".join(["sur* [EMAIL]"] * 900), *["sur* [EMAIL]"] * 900]
     assert n_pairs == [900]
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -145,3 +147,54 @@ def test_the_job_reports_what_the_library_encodes(spark, data_dir):
         expected.append((row["doc_id"], start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert sorted(map(tuple, jobs.stored_tokens(spark, data_dir).collect())) == expected
+
+
+def plain_intervals(symbols: list[int]) -> Iterator[tuple[int, int]]:
+    """The model, one symbol at a time: each one's start and size in parts of 2 ** 22."""
+    certainty, credits, chances = 1 << 22, [6 * 256, 256, 256], [10, 10, 10]
+    successors, counts, n_used = {}, Counter(), 1
+    for step, (second_last, last, symbol) in enumerate(zip([0, 0, *symbols], [0, *symbols], symbols)):
+        if step % 32 == 0:
+            means = [credit * (certainty // 256) // n for credit, n in zip(credits, chances)]
+            novelty, *weights = (mean + (certainty >> 9) for mean in means)
+            not_novel = max(certainty - novelty, certainty >> 5)
+            room = not_novel - (certainty >> 6)
+            weights = [weight * room // max(sum(weights), room) for weight in weights]
+            credits = [credit * (n - n // 8) // n for credit, n in zip(credits, chances)]
+            chances = [n - n // 8 for n in chances]
+            counts = Counter(symbols[:step]) if step.bit_count() == 1 else counts
+
+        contexts = [(1, last), (2, (second_last * 2531 + last) % 4096)]
+        bets = [(seen[0], successors[seen], weight) for seen, weight in zip(contexts, weights) if seen in successors]
+        shares = [max(counts[known], 1) for known in range(n_used)]
+        unit = (not_novel - sum(stake for *_, stake in bets)) // sum(shares)
+        sizes = [unit * share for share in shares]
+        for _, guess, stake in bets:
+            sizes[guess] += stake
+        sizes.append(certainty - sum(sizes))
+        yield sum(sizes[:symbol]), sizes[symbol]
+
+        for order, guess, stake in [(0, n_used, sizes[-1]), *bets]:
+            credits[order] += (guess == symbol) * 256 * stake // sizes[symbol]
+            chances[order] += 1
+        successors.update(dict.fromkeys(contexts, symbol))
+        n_used = max(n_used, symbol + 1)
+
+
+def test_blocks_coded_side_by_side_equal_coding_one_id_at_a_time():
+    draw = np.random.default_rng(0)
+    blocks = [draw.zipf(1.4, 1500) % 50_000, np.tile([9, 8, 9, 7], 100), np.arange(70), np.array([5])]
+    for block, frame in zip(blocks, encode_blocks([block.astype(np.uint32) for block in blocks]), strict=True):
+        alphabet = list(dict.fromkeys(block.tolist()))
+        low, span, n_bytes = 0, 1 << 62, 8
+        for start, size in plain_intervals([alphabet.index(token) for token in block]):
+            low, span = low + (span >> 22) * start, (span >> 22) * size
+            if span < 1 << 30:
+                low, span, n_bytes = low << 32, span << 32, n_bytes + 4
+        assert frame[17:] == np.array(alphabet, "<u2").tobytes() + low.to_bytes(n_bytes)
+
+
+def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(RuntimeError, match="set TOKENIZER_DIR"):
+        jobs.tokenizer_path(jobs.WORD_TOKENIZER)

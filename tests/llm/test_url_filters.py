@@ -86,7 +86,7 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, either_route):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token_and_fetched_only_by_it(spark):
-    rows = list(enumerate(["http://example.org/en/12", "http://example.net/en/", "http://other.org/en/", "http://a.org/"]))
+    rows = enumerate(["http://example.org/en/12", "http://example.net/en/", "http://other.org/en/", "http://a.org/"])
     rules = [("site", "example.org/en/1", "block"), ("host", "*track*", "block")]
     rules += [("site", f"shop{number}.example.org/", "block") for number in range(2000)]
 

@@ -34,7 +34,8 @@ class ChatTemplate:
         """Per row of ``conv_id`` and ``turns``: ``conv_id``, ``formatted`` and ``loss_mask``.
 
         The mask is 1 on the texts of the trained role, ``^`` on the first code point of each turn and 0 elsewhere.
-        No turns give empty strings, and null turns give nulls.
+        No turns give empty strings, and null turns give nulls. Every row gives one result, also a repeated one, so an
+        empty table gives none. Other columns are ignored, whatever their names.
         """
 
         def parts(turn: Column) -> Column:

@@ -29,6 +29,9 @@ def find_overlaps(
 
     ``hit_words`` are the ascending positions, from 0, of the words inside any occurrence of a window. ``item_ids``
     are the distinct ids of the items with such a window, as sorted strings. An item without id hits but is not listed.
+
+    A null text counts as an empty one, and a text of any length is read whole. Every row gives one result, also a
+    repeated one or one without an id, so an empty table gives none. Other columns are ignored, whatever their names.
     """
     searched = _search(docs.select("doc_id", "text"), benchmark, window, part_bytes)
     return searched.select(

@@ -78,7 +78,7 @@ def group_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Like :func:`group_documents`, with ``n_links``: the other rows that each is linked to, its own repeats included."""
+    """Like :func:`group_documents`, with ``n_links``: the other rows that each links to, its repeats included."""
     return _with_ids(_linked(docs, similarity, count_links=True), "n_links")
 
 
@@ -147,7 +147,7 @@ def _nodes(sets: DataFrame) -> DataFrame:
 
 
 def _in_blocks(nodes: DataFrame) -> tuple[DataFrame, bool]:
-    """Deal each family over the ``n_blocks`` that its counted nodes and tokens need. Also tells if any needs several."""
+    """Deal each family over the ``n_blocks`` that its counted nodes and tokens need. Tells if any needs several."""
     load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_tokens") / BLOCK_TOKENS)
     needs = nodes.groupBy("family").agg(F.ceil(load).alias("n_blocks"))
     large, size = stage_and_measure(needs.where("n_blocks > 1"), families=F.count("*"))
@@ -266,7 +266,8 @@ def _link_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(tile, threshold)
 
-    return spread(members, *_TILE).groupBy(_TILE).applyInArrow(link, f"node {_KEY_TYPE}, root {_KEY_TYPE}, n_links long")
+    tiles = spread(members, *_TILE).groupBy(_TILE)
+    return tiles.applyInArrow(link, f"node {_KEY_TYPE}, root {_KEY_TYPE}, n_links long")
 
 
 def _linked_nodes(tile_links: DataFrame) -> DataFrame:

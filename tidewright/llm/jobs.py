@@ -1,7 +1,7 @@
 """Ready-made jobs: each applies one operator, with its production settings, to the tables of a data folder.
 
-The folder holds whichever of ``documents``, ``labels``, ``benchmark``, ``conversations``, ``embeddings`` and ``pages`` a
-job reads, each as ``<name>.parquet``. Tokenizer files are looked up in the folder that the environment variable
+The folder holds whichever of ``documents``, ``labels``, ``benchmark``, ``conversations``, ``embeddings`` and ``pages``
+a job reads, each as ``<name>.parquet``. Tokenizer files are looked up in the folder that the environment variable
 ``TOKENIZER_DIR`` names, unless a job is given one.
 """
 
@@ -52,6 +52,8 @@ SITE_RULES = (
 
 def tokenizer_path(name: str) -> str:
     """Where the tokenizer file of that name is."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}, or give the job that file's path")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -95,7 +97,7 @@ def formatted_chats(records: DataFrame, output: str | None = None) -> DataFrame:
 def formatted_conversations(
     spark: SparkSession, data_dir: str, output: str | None = None, extra_rows: DataFrame | None = None
 ) -> DataFrame:
-    """Like :func:`formatted_chats` for ``conversations``, which has a row per turn, and any ``extra_rows`` like them."""
+    """Like :func:`formatted_chats` for ``conversations``, which has a row per turn, and any such ``extra_rows``."""
     rows = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
     if extra_rows is not None:
         rows = rows.union(extra_rows.select(rows.columns))

@@ -4,7 +4,8 @@ Keys travel in *parcels* to their shard, over a butterfly of one or more *hops*.
 hop. At each hop a sender splits its keys by their next digit, and so sends at most ``fan_out`` parcels however many
 shards there are. A receiver that is not yet a shard adds up equal keys and sends them on. Answers go back the same way.
 
-The digit tells what the key's remainder by ``fan_out`` is, so only the quotient travels: sorted, as differences, packed.
+The digit tells what the key's remainder by ``fan_out`` is, so only the quotient travels: sorted, as differences,
+packed.
 """
 
 from __future__ import annotations

@@ -87,7 +87,7 @@ def count_terms(texts: pa.Array) -> pa.RecordBatch:
 
 
 def sanitise(text: str, risky_terms: set[str]) -> tuple[str, list[tuple[str, int, int, str]]]:
-    """The text without its identifiers, their parts and the risky terms; and each change's kind, start, end and mark."""
+    """The text without its identifiers, their parts and risky terms; and each change's kind, start, end and mark."""
     found = list(identifiers(text))
     changes = [(span.kind, span.start, span.end, f"[{span.kind.upper()}]") for span in found]
     own_words = {word for span in found for word in _telling_words(text[span.start : span.end])}

@@ -21,6 +21,7 @@ COUNTS = (
 )
 
 # The statistics that the forest sees, as numerator and denominator. Ratios keep mere length from looking anomalous.
+# Repeated lines are left out on purpose: good documents have them as often as bad ones, and line dedup mends them.
 RATIOS = (
     ("word_chars", "n_words"),
     ("n_symbols", "word_chars"),

@@ -26,6 +26,9 @@ def dedup_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_removed_lines`` and ``removed``.
 
     ``removed`` lists the ``first`` line, counted from 1, and the ``size`` of each removed run of lines.
+
+    A null or empty text stays as it is, and a text of any length is read whole. Every row gives one result, also a
+    repeated one or one without an id, so an empty table gives none. Other columns are ignored, whatever their names.
     """
     runs = F.transform("removed", lambda span: F.struct(first_of(span).alias("first"), size_of(span).alias("size")))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + size_of(span))

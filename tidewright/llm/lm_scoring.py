@@ -60,7 +60,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, settings: ModelSetti
     ``target_ids``. Without any, both models are uniform and every score is 0.
 
     A null text is scored as an empty one, and a text of any length is read whole. Every row is counted and scored, also
-    a repeated one or one without an id, so an empty table gives no rows. Other columns are ignored, whatever their names.
+    a repeated one or one without an id, so an empty table gives no rows. Other columns are ignored, whatever their
+    names.
     """
     with short_lived_shuffles(docs.sparkSession):
         flags = stage_for_join(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct())

@@ -61,7 +61,12 @@ class QualityClassifier:
         return cls(space, vectors, network.calibrated(features[set_aside], quality[set_aside]))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id`` and ``score``, the probability that it would be labelled good."""
+        """Per document: ``doc_id`` and ``score``, the probability that it would be labelled good.
+
+        A null text counts as an empty one, and a text of any length is read whole. Every row gives one result, also a
+        repeated one or one without an id, so an empty table gives none. Other columns are ignored, whatever their
+        names.
+        """
         space, vectors, network = self.space, self.vectors, self.network
 
         def probabilities(texts: pa.Array) -> pa.Array:

@@ -57,6 +57,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, settings: ForestSettings
     ``base_failed`` means fewer than 50 words, or more than half of them repeated. Any other document is kept unless
     its score is above the threshold that misjudges the fewest of all documents in ``labels`` (``doc_id``,
     ``quality``). Without a document labelled bad, the forest rejects nothing.
+
+    A null text counts as an empty one, and a text of any length is read whole. Every row gives one result, also a
+    repeated one or one without an id, so an empty table gives none. Other columns are ignored, whatever their names.
     """
     counted = _staged_counts(docs)
     forest, threshold = _fit(counted, labels, settings)

@@ -2,17 +2,18 @@
 
 The *protected entities* are the e-mail addresses, IPv4 addresses, card numbers and phone numbers that patterns find.
 Masking one is not enough if a word that stays, such as its owner's surname, goes with it throughout the corpus. Of N
-documents, let ``n_entity`` mention an entity, ``n_term`` have a term, and ``n_both`` do both, at any distance. That they
-meet in one text proves nothing, since every rare word stands in some text. So the ``copies`` of one of the texts in which
-they meet are held out, and only the rest of the corpus counts as evidence:
+documents, let ``n_entity`` mention an entity, ``n_term`` have a term, and ``n_both`` do both, at any distance. That
+they meet in one text proves nothing, since every rare word stands in some text. So the ``copies`` of one of the texts
+in which they meet are held out, and only the rest of the corpus counts as evidence:
 
     information = log(N / n_entity)
     disclosure  = log(N / n_entity * (n_both - copies) / (n_term - copies)) / information
 
 That is the share of the entity's information that the term reveals: their pointwise mutual information over the
 entity's information content. In every document that mentions an entity, each word that discloses too much of it is
-generalised to its first three letters, or removed if that stem still does. A word that is part of the identifier itself,
-such as the name in an address, needs no evidence and is removed. Documents that mention no entity are left as they are.
+generalised to its first three letters, or removed if that stem still does. A word that is part of the identifier
+itself, such as the name in an address, needs no evidence and is removed. Documents that mention no entity are left as
+they are.
 
 All counts cover the whole corpus and are reduced within tasks before they are shuffled. Only documents that mention
 an entity are staged or shuffled themselves. Entities are paired with terms in all their texts but the one with the most
@@ -64,9 +65,9 @@ def sanitise_documents(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
     A span has a ``kind`` (email, ip, card, phone or term, in that order), a ``start`` and an exclusive ``end`` in code
     points, and a ``replacement``. Identifiers of different kinds may overlap; the first one's mark then covers both.
 
-    A null text stays null and an empty one empty, and a text of any length is read whole. Every row gives one result, so
-    an empty table gives none. Repeated rows count as documents but not as different texts. Other columns are ignored,
-    whatever their names.
+    A null text stays null and an empty one empty, and a text of any length is read whole. Every row gives one result,
+    so an empty table gives none. Repeated rows count as documents but not as different texts. Other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     scanned = docs.select("doc_id", "text", text_function(entities_of, "array<string>")("text").alias("entities"))

@@ -2,7 +2,8 @@
 
 A segmentation's score is the sum of its pieces' log-probabilities. A unigram model stores those. A BPE model stores
 only the order of its merges, so its pieces get probabilities from their rank by Zipf's law; its best segmentation is
-then a valid one over the same ids, but not always the one that applying the merges would give.
+then a valid one over the same ids, but for a whole document seldom the one that applying the merges would give, and
+about 1% longer. Use the ids of one kind throughout, for training and for serving.
 
 Every segmentation decodes to exactly its text. Characters without a piece are spelled in byte pieces, and so is the
 character U+2581, which would otherwise come back as a space. Neither direction shuffles anything.
@@ -63,6 +64,10 @@ class PieceCodec:
     def encode_documents(self, docs: DataFrame, n_best: int = N_BEST) -> DataFrame:
         """Per document: ``doc_id``, the best segmentation's ``n_tokens``, ``ids`` and ``score``, the other
         segmentations as ``runners_up``, and ``round_trip``: whether decoding ``ids`` gives the text back.
+
+        A null text counts as an empty one, and a text of any length is read whole. Every row gives one result, also a
+        repeated one or one without an id, so an empty table gives none. Other columns are ignored, whatever their
+        names.
         """
         model, segment = self.model, self._kernel(n_best)
 
