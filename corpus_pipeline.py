@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 but the last return the columns of ``docs``. Each result is written as Parquet and read back for the next stage, so
 the loss of an executor never costs more than part of one stage.
 
+Every stage reads texts of any length whole, gives no rows for an empty table, and accepts rows without ``doc_id``.
+Columns of any name may come along, and all stages but the last pass them on.
+
 Run it with ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
@@ -23,12 +26,18 @@ from tidewright.sources.staging import stage_outcome
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    Repeated rows are judged alike, and stay or go together.
+    """
     return quality_rules.keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that an earlier document has, and drop the documents of which nothing is left."""
+    """Cut out runs of lines that an earlier document has, and drop the documents of which nothing is left.
+
+    Null and empty texts stay as they are. Repeated rows are one document: they get the same text, and all stay.
+    """
     configure(spark)
     remaining = line_dedup.without_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
@@ -37,18 +46,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles have a Jaccard index of 0.8 or more."""
+    """Keep the first document of each group whose five-word shingles have a Jaccard index of 0.8 or more.
+
+    Null and empty texts are like no other, and stay. Of repeated rows, one stays.
+    """
     configure(spark)
     return jaccard_join.keep_one_per_component(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that have ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts quote nothing, and stay. Repeated rows stay or go together.
+    """
     return decontamination.keep_uncontaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its best SentencePiece segmentations, and check by decoding that nothing is lost."""
+    """Give every document its best SentencePiece segmentations, and check by decoding that nothing is lost.
+
+    Null and empty texts have no pieces. Each of repeated rows gives a row.
+    """
     configure(spark)
     return PieceCodec(tokenizer_path(PIECE_MODEL)).encode_documents(docs)
 
