@@ -19,6 +19,8 @@ from tidewright.sources.archive import Archive
 from tidewright.sources.claims import claiming
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
+from tidewright.streaming import ingest
+from tidewright.streaming.running import Progress
 
 BACKFILLED, HOURLY = reading("12km", -50, 0, 0, 1, 1), reading("2km", 0, 0, 0, 2, 2)
 
@@ -60,6 +62,35 @@ def test_a_dataset_is_free_again_after_its_run_fails(spark, collector, monkeypat
     assert rows_of(collector("basin").run(Output(spark)).appended) == [BACKFILLED]
 
 
+def test_compaction_leaves_a_busy_tier_for_the_next_time(collector):
+    backfill, archive = collector("basin"), collector().archive
+    archive.append(table("observations", [BACKFILLED, HOURLY]))
+    with backfill.claim():
+        assert archive.compact(CATALOG, at(9999)) == 1
+    assert archive.compact(CATALOG, at(9999)) == 1
+
+
+def test_a_stream_loads_the_free_datasets_and_waits_for_the_busy_one(spark, collector, tmp_path, monkeypatch):
+    is_waiting = threading.Event()
+    monkeypatch.setattr(ingest, "BUSY_PAUSE_SECONDS", 0.2)
+    monkeypatch.setattr(ingest.logger, "info", lambda *_: is_waiting.set())
+    revised, later = reading("12km", -50, 0, 0, 0, 0), reading("12km", 0, 0, 0, 3, 3)
+    land(tmp_path / "landing/basin/one.csv", csv_line(revised), csv_line(later))
+    land(tmp_path / "landing/inshore/one.csv", csv_line(HOURLY))
+    backfill, stores = collector("basin"), (f"{tmp_path}/archive", f"{tmp_path}/log", Progress(f"{tmp_path}/progress"))
+
+    with backfill.claim():
+        stream = ingest.ingest_landing_folder(spark, f"{tmp_path}/landing", CATALOG, *stores)
+        assert is_waiting.wait(300)
+        assert rows_of(collector().archive.scan().drop("obs_day")) == [HOURLY]
+        backfill.store()
+        backfill.record()
+    assert stream.awaitTermination(300)
+
+    assert rows_of(collector().archive.scan().drop("obs_day")) == [BACKFILLED, later, HOURLY]
+    assert collector().log.read().count() == 3
+
+
 def test_of_runs_that_start_together_exactly_one_gets_the_claim(spark, tmp_path):
     together = threading.Barrier(4, timeout=60)
 

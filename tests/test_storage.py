@@ -198,7 +198,8 @@ def test_many_appends_leave_few_live_folders_and_list_no_versions(spark, tmp_pat
         numbers.append(spark.range(number, number + 1), batch=Batch("stream", number))
         assert len(numbers.version.folders()) <= 3
 
-    assert rows_of(numbers.read_added_since(start)) == [(number,) for number in range(9)]
+    added = numbers.scan_difference(numbers.version.folders(), start.folders())
+    assert rows_of(added) == [(number,) for number in range(9)]
     assert large_write < files_of(numbers.read())
 
 

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +67,7 @@ def stream_function(observations: DataFrame, catalog: Catalog, accuracy: float =
 
     solved = _solve_whole(_nodes(rows, snapshots.where(~is_large), catalog), size["small_rows"], accuracy)
     if size["large"]:
-        in_blocks = partial(_solve_in_blocks, _nodes(rows, snapshots.where(is_large), catalog), accuracy)
-        solved = solved.union(stage_outcome(rows.sparkSession, in_blocks))
+        solved = solved.union(_solve_in_blocks(_nodes(rows, snapshots.where(is_large), catalog), accuracy))
     return solved.join(snapshots, "snapshot_id").selectExpr(
         *SNAPSHOT, "int(first_row + row) AS grid_row", "int(first_col + col) AS grid_col", "patch_nodes", "psi"
     )
@@ -97,6 +97,17 @@ def _solve_whole(nodes: DataFrame, n_rows: int, accuracy: float) -> DataFrame:
 
 
 def _solve_in_blocks(nodes: DataFrame, accuracy: float) -> DataFrame:
+    """The blocks are shuffled once and stay where they are. A lost executor's are read again from a staged table."""
+    distinct = first_by(nodes, _NODE, ["u", "v", "east", "north"])
+    staged = stage(distinct.withColumn("block", _block(F.col("row"), F.col("col"))))
+    blocks = spread(staged, *_BLOCK).sortWithinPartitions(*_BLOCK, "row", "col").persist(StorageLevel.DISK_ONLY)
+    try:
+        return stage_outcome(nodes.sparkSession, partial(_join_blocks, blocks, accuracy))
+    finally:
+        blocks.unpersist()
+
+
+def _join_blocks(blocks: DataFrame, accuracy: float) -> DataFrame:
     cells = BLOCK_CELLS
 
     def border(block: pa.Table) -> pa.Table:
@@ -114,9 +125,7 @@ def _solve_in_blocks(nodes: DataFrame, accuracy: float) -> DataFrame:
     def finish(block: pa.Table, ends: pa.Table) -> pa.Table:
         return Nodes(block).finish(ends)
 
-    distinct = first_by(nodes, _NODE, ["u", "v", "east", "north"])
-    blocks = stage(distinct.withColumn("block", _block(F.col("row"), F.col("col"))))
-    borders = spread(blocks, *_BLOCK).groupBy(_BLOCK).applyInArrow(border, _BORDER)
+    borders = blocks.groupBy(_BLOCK).applyInArrow(border, _BORDER)
     seams = borders.groupBy("snapshot_id").applyInArrow(begin, _SEAM)
     while True:
         seams, size = stage_and_measure(seams, open_links=F.count_if("is_open"))
@@ -136,8 +145,8 @@ def _ends(seams: DataFrame) -> DataFrame:
 
 
 def _per_block(blocks: DataFrame, ends: DataFrame, kernel: Callable[..., pa.Table], schema: str) -> DataFrame:
-    nodes, links = (spread(side, *_BLOCK).groupBy(_BLOCK) for side in (blocks, fresh_columns(ends, *ends.columns)))
-    return nodes.cogroup(links).applyInArrow(kernel, schema)
+    links = spread(fresh_columns(ends, *ends.columns), *_BLOCK)
+    return blocks.groupBy(_BLOCK).cogroup(links.groupBy(_BLOCK)).applyInArrow(kernel, schema)
 
 
 def _block(row: Column, col: Column) -> Column:

@@ -239,10 +239,9 @@ def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
     """Trace a table of drift requests."""
-    source = _source(spark, options)
     run_drift(
         read_table(spark, options.requests, schemas.DRIFT_REQUESTS),
-        source.scan() if isinstance(source, Archive) else source,
+        _source(spark, options),
         read_catalog(spark, options.catalog),
         Output(spark, options.output),
         backward=options.backward,

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
 from tidewright.lookups import validation
-from tidewright.operators.advection import advect
+from tidewright.operators.advection import TOLERANCE_MINUTES, advect
 from tidewright.operators.presentation import VELOCITY_FIELDS, with_rounding, with_shown_velocity
 from tidewright.schemas import EDGES
+from tidewright.session import concurrently
+from tidewright.sources.archive import Source, rows_around
 from tidewright.sources.outputs import Output
 
 # The decimals shown of a track's positions and of distances between them.
@@ -42,7 +44,7 @@ def trace_requests(
 
 def run_drift(
     requests: DataFrame,
-    observations: DataFrame,
+    source: Source,
     catalog: Catalog,
     output: Output,
     *,
@@ -51,9 +53,14 @@ def run_drift(
 ) -> DataFrame:
     """Write the ``tracks``, each in step order, and the ``rejected`` requests. Returns the tracks."""
     checked = validation.check_drifts(requests)
-    output.table("rejected", validation.rejected(checked))
-    tracks = trace_requests(checked, observations, catalog, backward=backward, radius=radius)
-    return output.table("tracks", tracks.repartition("request_id"), order=["request_id", "step"])
+
+    def write_tracks() -> DataFrame:
+        margin = TOLERANCE_MINUTES + (60 * validation.MAX_DRIFT_HOURS if backward else 0)
+        observations = rows_around(source, checked, margin)
+        tracks = trace_requests(checked, observations, catalog, backward=backward, radius=radius)
+        return output.table("tracks", tracks.repartition("request_id"), order=["request_id", "step"])
+
+    return concurrently(output.spark, write_tracks, lambda: output.table("rejected", validation.rejected(checked)))[0]
 
 
 def compare_forced_tier(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:

@@ -81,10 +81,12 @@ class Collector:
     @contextmanager
     def claim(self) -> Iterator[None]:
         """Hold the run's datasets, but for the ``skipped`` ones, until the block ends or fails."""
-        with self.log.claim(self.catalog.datasets) as self.skipped:
+        with self.archive.table.claim(self.catalog.tiers) as busy:
+            self.skipped = [feed.dataset for feed in self.catalog if feed.resolution in busy]
             for dataset in self.skipped:
-                logger.info("%s is being loaded by another run, and is skipped", dataset)
-            self.archive.table.refresh()
+                logger.info("%s is busy with another run, and is skipped", dataset)
+            self.log.table.refresh()
+            self._folders_before = self.archive.table.folders()
             yield
 
     @cached_property

@@ -38,6 +38,10 @@ class CellSearch:
         self._line_start = np.append(np.flatnonzero(opens_line), len(snapshot))
         self._cell_keys = pair_keys(np.cumsum(opens_line) - 1, self.lon)
 
+        firsts = np.flatnonzero(run_starts(snapshot))
+        self._snapshots = snapshot[firsts]
+        self._west, self._east = (np.append(edge.reduceat(self.lon, firsts), 0) for edge in (np.minimum, np.maximum))
+
     def nearest(
         self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, count: int = 1, slack: np.ndarray | float = 0.0
     ) -> Matches:
@@ -55,10 +59,18 @@ class CellSearch:
             reach = np.zeros(len(lat[part]))
             guesses = _closest(self._candidates(*probes, reach, count), count)
             np.maximum.at(reach, guesses.probe, np.sqrt(guesses.squared) * (1 + 1e-9) - slack[part][guesses.probe])
+            reach = self._reach_in_latitude(snapshot[part], lon[part], reach)
             best = _closest(self._candidates(*probes, reach, count), count)
             found.append(best._replace(probe=best.probe + start))
         return _concatenate(found)
 
+    def _reach_in_latitude(self, snapshot: np.ndarray, lon: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """A probe that lies east or west of all its cells spends part of its reach on getting there."""
+        own = np.searchsorted(self._snapshots, snapshot)
+        aside = np.maximum(self._west[own] - lon, lon - self._east[own]).clip(0)
+        with np.errstate(over="ignore"):
+            return np.sqrt((reach - aside).clip(0) * (reach + aside).clip(0))
+
     def _candidates(
         self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, reach: np.ndarray, count: int
     ) -> Matches:

@@ -5,30 +5,26 @@ The ``source`` is a table of observations or a stored archive, of which only the
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions import times
 from tidewright.lookups import areas, points, series, validation
 from tidewright.session import concurrently
-from tidewright.sources.archive import Archive
+from tidewright.sources.archive import Archive, Source, days_around, rows_around
 from tidewright.sources.outputs import Output
-from tidewright.sources.split_table import Keep
 from tidewright.sources.staging import stage
 from tidewright.sources.tile_counts import TileCounts
 
-Source = Archive | DataFrame
+_MARGIN_MINUTES = max(points.TOLERANCE_MINUTES, areas.TOLERANCE_MINUTES)
 
 
 def run_point_lookup(requests: DataFrame, source: Source, catalog: Catalog, output: Output) -> DataFrame:
     """Write ``answers``, one row per request, and the ``rejected`` requests. Returns the answers."""
     checked = stage(validation.check_points(requests, catalog))
+    observations = rows_around(source, checked, _MARGIN_MINUTES)
     answers, _ = concurrently(
         output.spark,
-        lambda: output.table("answers", points.answer_points(checked, _in_reach(source, checked), catalog)),
+        lambda: output.table("answers", points.answer_points(checked, observations, catalog)),
         lambda: output.table("rejected", validation.rejected(checked)),
     )
     return answers
@@ -37,7 +33,8 @@ def run_point_lookup(requests: DataFrame, source: Source, catalog: Catalog, outp
 def run_series_lookup(requests: DataFrame, source: Source, catalog: Catalog, output: Output) -> DataFrame:
     """Write ``answers``, each series in time order, and the invalid or unanswered requests as ``rejected``."""
     checked = stage(validation.check_series(requests))
-    return _write_lists(checked, series.answer_series(checked, _in_reach(source, checked), catalog), output)
+    observations = rows_around(source, checked, _MARGIN_MINUTES)
+    return _write_lists(checked, series.answer_series(checked, observations, catalog), output)
 
 
 def run_area_lookup(requests: DataFrame, source: Source, catalog: Catalog, output: Output) -> DataFrame:
@@ -45,24 +42,11 @@ def run_area_lookup(requests: DataFrame, source: Source, catalog: Catalog, outpu
     checked = stage(validation.check_areas(requests, catalog))
     tile_counts = None
     if isinstance(source, Archive):
-        days = _days_in_reach(checked)
+        days = days_around(checked, _MARGIN_MINUTES)
         source, tile_counts = source.table.read(days), TileCounts(source, catalog).read(days)
     return _write_lists(checked, areas.answer_areas(checked, source, catalog, tile_counts=tile_counts), output)
 
 
-def _in_reach(source: Source, checked: DataFrame) -> DataFrame:
-    return source.table.read(_days_in_reach(checked)) if isinstance(source, Archive) else source
-
-
-def _days_in_reach(checked: DataFrame) -> Keep:
-    """Accepts the days from the first to the last that an answer can come from."""
-    margin = max(points.TOLERANCE_MINUTES, areas.TOLERANCE_MINUTES)
-    edges = times.add_minutes(F.min("start_time"), -margin), times.add_minutes(F.max("end_time"), margin)
-    first, last = checked.agg(*(F.unix_date(times.utc_day(edge)) for edge in edges)).first()
-    days = range(0) if first is None else range(first, last + 1)
-    return lambda partition: (date.fromisoformat(partition[1]) - date(1970, 1, 1)).days in days
-
-
 def _write_lists(checked: DataFrame, answers: DataFrame, output: Output) -> DataFrame:
     written = output.table("answers", answers, order=["request_id", "seq"])
     output.table("rejected", validation.without_answer(checked, written.where("seq = 1")))

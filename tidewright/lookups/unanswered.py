@@ -23,6 +23,7 @@ def explain_unanswered(
     checked_areas: DataFrame,
     observations: DataFrame,
     catalog: Catalog,
+    tile_counts: DataFrame | None = None,
 ) -> DataFrame:
     """The valid requests without data, each with the first cause that applies.
 
@@ -32,7 +33,8 @@ def explain_unanswered(
     requests = stage(spread(_windows(checked_points, checked_series, checked_areas), *_KEY))
 
     def occupied_areas() -> DataFrame:
-        index, matches = areas.match_boxes(requests.where("kind = 'area'"), "request_id", observations, catalog)
+        asked = requests.where("kind = 'area'")
+        index, matches = areas.match_boxes(asked, "request_id", observations, catalog, tile_counts)
         return boxes.occupied_boxes(index, matches, "request_id")
 
     occupied, with_data = concurrently(

@@ -14,7 +14,7 @@ from tidewright.sources.tables import Tables
 def drift_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trace every drift request hour by hour through the archived currents."""
     tables = Tables(spark, data_dir)
-    return tracks.run_drift(tables.drift_requests, tables.observations, tables.catalog, Output(spark, output))
+    return tracks.run_drift(tables.drift_requests, tables.source, tables.catalog, Output(spark, output))
 
 
 def drift_backtrack(spark: SparkSession, data_dir: str) -> DataFrame:

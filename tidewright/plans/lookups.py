@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewright.lookups import areas, documents, jobs, maps, points, series, shortfall, stations, unanswered, validation
@@ -39,6 +41,7 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         validation.check_areas(tables.area_requests, tables.catalog),
         tables.observations,
         tables.catalog,
+        tables.tile_counts,
     )
 
 
@@ -135,11 +138,12 @@ def reading_documents(spark: SparkSession, data_dir: str, output: str | None = N
     """Export the answer to each point, series and area request as one JSON document, in a folder per kind."""
     tables, out = Tables(spark, data_dir), Output(spark, output)
     observations, catalog = tables.observations, tables.catalog
+    answer_areas = partial(areas.answer_areas, tile_counts=tables.tile_counts)
     of_points, of_series, of_areas = concurrently(
         spark,
         lambda: documents.export_points(points.answer_points(_points(tables), observations, catalog), out, "point"),
         lambda: documents.export_lists(series.answer_series(_series(tables), observations, catalog), out, "series"),
-        lambda: documents.export_lists(areas.answer_areas(_areas(tables), observations, catalog), out, "area"),
+        lambda: documents.export_lists(answer_areas(_areas(tables), observations, catalog), out, "area"),
     )
     return validation.by_kind({"point": of_points, "series": of_series, "area": of_areas})
 

@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright import schemas
-from tidewright.catalog import Catalog
+from tidewright.catalog import Catalog, Feed
 from tidewright.functions import times
 from tidewright.operators.filters import Box, with_day, within_box, within_time
 from tidewright.operators.grouping import first_by
@@ -20,7 +20,7 @@ from tidewright.schemas import OBSERVATION, READING, TIER_DAY
 from tidewright.session import concurrently
 from tidewright.sizing import collect_if_small
 from tidewright.sources.footers import spans_from_footers
-from tidewright.sources.split_table import SplitTable
+from tidewright.sources.split_table import Keep, SplitTable
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Partition, StoredTable
 
@@ -31,7 +31,7 @@ MAX_LISTED_SNAPSHOTS = 20_000
 class Archive:
     """Reads and changes the archive at ``path``. Every change touches only the tiers and days involved.
 
-    Jobs that change different tiers can run at the same time.
+    Jobs that change different tiers can run at the same time. Those that run unattended claim their tiers first.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -72,7 +72,7 @@ class Archive:
 
     def snapshots_of(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows of the snapshots that ``rows`` fall in. For a new hour that is nothing."""
-        return _snapshots_of(self.table, rows)
+        return _in_snapshots(self.table, rows, _list_snapshots(rows))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` exactly as they are, repeats included, and return them as read back."""
@@ -80,7 +80,7 @@ class Archive:
 
     def missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """One row per offered reading that is not stored: the first by ``precedence``, then the lowest values."""
-        return _not_stored(self.table, _first_offers(offered, precedence), offered)
+        return _without(_first_offers(offered, precedence), self.snapshots_of(offered))
 
     def append_missing(self, offered: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """Store the :meth:`missing` readings and return them. Offering the same rows again adds nothing."""
@@ -109,20 +109,28 @@ class Archive:
         return read_back.select(*READING, outcome.alias("outcome"), "old_u", "old_v", "u", "v")
 
     def compact(self, catalog: Catalog, now: datetime) -> int:
-        """Rewrite the cold days that are not yet compacted, compressed and newest first. Returns how many."""
+        """Rewrite the cold days that are not yet compacted, compressed and newest first. Returns how many.
+
+        A tier that another job is loading is left for the next time.
+        """
         today = times.as_utc(now).date()
-        first_warm_day = {feed.resolution: today - timedelta(days=feed.cold_after_days) for feed in catalog}
-        due = {
-            (tier, day)
-            for (tier, day), codecs in self.table.codecs().items()
-            if date.fromisoformat(day) < first_warm_day.get(tier, date.min) and codecs != [COLD_CODEC]
-        }
-
-        def rewrite(tier: StoredTable) -> None:
+
+        def due_days(feed: Feed) -> set[Partition]:
+            first_warm_day = today - timedelta(days=feed.cold_after_days)
+            return {
+                (tier, day)
+                for (tier, day), codecs in self.table.codecs().items()
+                if tier == feed.resolution and date.fromisoformat(day) < first_warm_day and codecs != [COLD_CODEC]
+            }
+
+        def rewrite(tier: StoredTable, due: set[Partition]) -> int:
             tier.replace(tier.read(lambda partition: partition in due), _newest_first, codec=COLD_CODEC)
+            return len(due)
 
-        concurrently(self.table.spark, *(partial(rewrite, self.table.parts[tier]) for tier in dict(due)))
-        return len(due)
+        feeds = {feed.resolution: feed for feed in catalog if due_days(feed)}
+        with self.table.claim(feeds) as busy:
+            steps = [partial(rewrite, self.table.parts[tier], due_days(feeds[tier])) for tier in feeds.keys() - busy]
+            return sum(concurrently(self.table.spark, *steps))
 
     def inventory(self) -> DataFrame:
         """Per tier and day: rows, snapshots, time span, mean velocity and the number of files."""
@@ -143,25 +151,47 @@ class Archive:
         )
 
     def _append_new(self, offered: DataFrame, one_each: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        listed = _list_snapshots(offered)
+
         def append(tier: StoredTable, own: DataFrame) -> DataFrame:
-            return tier.append(with_day(_not_stored(tier, one_each(own), own)), _oldest_first)
+            return tier.append(with_day(_without(one_each(own), _in_snapshots(tier, own, listed))), _oldest_first)
+
+        tiers = None if listed is None else {snapshot.resolution for snapshot in listed}
+        return self.table.change(offered, append, tiers).select(OBSERVATION)
+
 
-        return self.table.change(offered, append).select(OBSERVATION)
+# What requests are answered from: a stored archive, or a plain table of observations.
+Source = Archive | DataFrame
+
+
+def rows_around(source: Source, requests: DataFrame, margin_minutes: int) -> DataFrame:
+    """At least the rows of the :func:`days_around` the requests. Of a stored archive, no other day is even listed."""
+    return source.table.read(days_around(requests, margin_minutes)) if isinstance(source, Archive) else source
+
+
+def days_around(requests: DataFrame, margin_minutes: int) -> Keep:
+    """Accepts the partitions from the least ``start_time`` to the greatest ``end_time``, with a margin either side."""
+    start = times.add_minutes(F.min("start_time"), -margin_minutes)
+    end = times.add_minutes(F.max("end_time"), margin_minutes)
+    first, last = requests.agg(*(F.unix_date(times.utc_day(edge)) for edge in (start, end))).first()
+    days = range(0) if first is None else range(first, last + 1)
+    return lambda partition: (date.fromisoformat(partition[1]) - date(1970, 1, 1)).days in days
 
 
 def _first_offers(offered: DataFrame, precedence: Sequence[str]) -> DataFrame:
     return first_by(offered, READING, [*precedence, "u", "v"]).select(OBSERVATION)
 
 
-def _not_stored(table: SplitTable | StoredTable, readings: DataFrame, offered: DataFrame) -> DataFrame:
-    return readings.join(_snapshots_of(table, offered).select(READING).distinct(), READING, "left_anti")
+def _without(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    return readings.join(stored.select(READING).distinct(), READING, "left_anti")
 
 
-def _snapshots_of(table: SplitTable | StoredTable, rows: DataFrame) -> DataFrame:
-    if not table.exists():
-        return table.read()
+def _list_snapshots(rows: DataFrame) -> list[Row] | None:
     snapshots = with_day(rows).select(*TIER_DAY, F.unix_micros("obs_time").alias("micros")).distinct()
-    listed = collect_if_small(snapshots, MAX_LISTED_SNAPSHOTS)
+    return collect_if_small(snapshots, MAX_LISTED_SNAPSHOTS)
+
+
+def _in_snapshots(table: SplitTable | StoredTable, rows: DataFrame, listed: list[Row] | None) -> DataFrame:
     if listed is None:
         return table.read_touched_by(with_day(rows))
     days = {(snapshot.resolution, snapshot.obs_day.isoformat()) for snapshot in listed}

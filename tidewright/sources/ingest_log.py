@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright import schemas
 from tidewright.catalog import Catalog
 from tidewright.sizing import broadcast_if_small
-from tidewright.sources.claims import claiming
 from tidewright.sources.split_table import SplitTable
 from tidewright.sources.stored import Batch, StoredTable
 
 ENTRY_KEY = ["dataset", "last_time"]
-CLAIMS_FOLDER = "_claims"
 
 
 class IngestLog:
@@ -38,17 +32,6 @@ class IngestLog:
 
         self.table.change(entries, merge)
 
-    @contextmanager
-    def claim(self, datasets: Sequence[str]) -> Iterator[list[str]]:
-        """Claim ``datasets`` for loading until the block ends, and yield those that another run is busy with.
-
-        Within the block the log is up to date for all the others.
-        """
-        folders = {name: f"{self.table.path}/{CLAIMS_FOLDER}/of-{quote(name, safe='')}" for name in datasets}
-        with claiming(self.table.spark, folders.values()) as held:
-            self.table.refresh()
-            yield [name for name in datasets if folders[name] not in held]
-
 
 def merge_entries(log: DataFrame, entries: DataFrame) -> DataFrame:
     """Add entries, one per key. An existing key takes the new count and keeps its first ingest time."""

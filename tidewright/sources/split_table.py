@@ -7,7 +7,8 @@ The parts share nothing but a parent folder, and are read together in one scan::
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from urllib.parse import quote, unquote
 
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright.session import concurrently
+from tidewright.sources.claims import claiming
 from tidewright.sources.folders import Folder
 from tidewright.sources.stored import Order, Partition, StoredTable, touched_partitions
 
 PART_COLUMN = "table"
+CLAIMS_FOLDER = "_claims"
 
 _PART_PREFIX = f"{PART_COLUMN}=of-"
 
@@ -44,6 +47,17 @@ class SplitTable:
         names = Folder(self.spark, self.path).glob(f"{_PART_PREFIX}*")
         self.parts = {unquote(name.removeprefix(_PART_PREFIX)): self._open(f"{self.path}/{name}") for name in names}
 
+    @contextmanager
+    def claim(self, values: Collection[str]) -> Iterator[list[str]]:
+        """Be the one writer of these parts until the block ends, but for those that it yields: they are another job's.
+
+        The block begins with a refresh, so what it reads of its own parts stays true throughout.
+        """
+        folders = {value: f"{self.path}/{CLAIMS_FOLDER}/{_name(value)}" for value in values}
+        with claiming(self.spark, folders.values()) as held:
+            self.refresh()
+            yield [value for value in values if folders[value] not in held]
+
     def exists(self) -> bool:
         """Whether any write has been published."""
         return any(part.exists() for part in self.parts.values())
@@ -72,9 +86,15 @@ class SplitTable:
         """The rows that the table did not have when those were its :meth:`folders`."""
         return self._whole.scan_difference(self.folders(), earlier_folders)
 
-    def change(self, rows: DataFrame, how: Callable[[StoredTable, DataFrame], DataFrame]) -> DataFrame:
-        """Call ``how`` with each part that ``rows`` fall in and its own rows, side by side, and stack the results."""
-        values = [value for (value,) in rows.select(self.key).distinct().collect()]
+    def change(
+        self, rows: DataFrame, how: Callable[[StoredTable, DataFrame], DataFrame], values: Collection[str] | None = None
+    ) -> DataFrame:
+        """Call ``how`` with each part that ``rows`` fall in and its own rows, side by side, and stack the results.
+
+        Callers that know the ``values`` of those parts save a pass over the rows.
+        """
+        if values is None:
+            values = [value for (value,) in rows.select(self.key).distinct().collect()]
         for value in set(values) - set(self.parts):
             self.parts[value] = self._open(f"{self.path}/{_name(value)}")
         steps = [partial(how, self.parts[value], rows.where(F.col(self.key) == value)) for value in values]

@@ -106,10 +106,6 @@ class StoredTable:
             return self.read()
         return touched_partitions(self.read, rows, self.partition_by)
 
-    def read_added_since(self, earlier: Version) -> DataFrame:
-        """The rows that ``earlier`` did not have."""
-        return self.scan_difference(self.version.folders(), earlier.folders())
-
     def scan_difference(self, now: set[str], before: set[str]) -> DataFrame:
         """The rows in the folders ``now`` that were not in the folders ``before``."""
         added = self.scan(now - before)

@@ -43,8 +43,10 @@ class TileCounts:
     def read(self, keep: Keep | None = None) -> DataFrame:
         """Per tile and write of the days that ``keep`` accepts, its four edges and its ``row_count``."""
         uncounted, stored = self._rows.folders(keep), []
-        for prefix, folders in self._by_write(uncounted).items():
-            if (partitions := self._partitions(prefix)) is not None:
+        writes = self._by_write(uncounted)
+        found = concurrently(self._rows.spark, *(partial(self._partitions, prefix) for prefix in writes))
+        for folders, partitions in zip(writes.values(), found):
+            if partitions is not None:
                 uncounted -= folders
                 stored += [partitions[day] for day in map(_partition_of, folders) if day in partitions]
         counted_now = self._counts_of(uncounted)

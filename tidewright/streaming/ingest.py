@@ -2,13 +2,18 @@
 
 There is no watermark. Spark has one per query, so a dataset that is up to date would make it drop the rows of one
 that is backfilling. What must be remembered is in the archive itself, where a row may be any amount late.
+
+A batch claims its datasets as a collector run does. It cannot skip one that is busy, so it loads the others and waits.
 """
 
 from __future__ import annotations
 
+import logging
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewright.catalog import Catalog
@@ -16,12 +21,15 @@ from tidewright.session import concurrently
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import good_lines, list_grid_files, read_grid_files
 from tidewright.sources.ingest_log import IngestLog, file_entries
-from tidewright.sources.staging import stage
+from tidewright.sources.staging import stage_and_measure
 from tidewright.sources.stored import Batch
 from tidewright.sources.tile_counts import TileCounts
 from tidewright.streaming.running import Progress, for_each_batch
 
+logger = logging.getLogger(__name__)
+
 BATCH_BYTES = 32 << 30
+BUSY_PAUSE_SECONDS = 10
 
 # Left to itself, Spark ignores a file that is dated over a week before the newest that it has seen.
 _ANY_AGE = f"{10_000 * 366}d"
@@ -62,13 +70,25 @@ def ingest_landing_folder(
 
 
 def _load(catalog: Catalog, archive_path: str, log_path: str, good: DataFrame, batch: Batch) -> None:
+    spark = good.sparkSession
+    offered, seen = stage_and_measure(good, tiers=F.collect_set("resolution"))
+    archive, waiting = Archive(spark, archive_path), seen["tiers"]
+    while waiting:
+        with archive.table.claim(waiting) as busy:
+            if claimed := set(waiting) - set(busy):
+                own = offered.where(F.col("resolution").isin(claimed))
+                _store_and_log(own, archive, IngestLog(spark, log_path), catalog, batch)
+        if waiting := busy:
+            logger.info("waiting for another run to finish with %s", ", ".join(waiting))
+            time.sleep(BUSY_PAUSE_SECONDS)
+
+
+def _store_and_log(offered: DataFrame, archive: Archive, log: IngestLog, catalog: Catalog, batch: Batch) -> None:
     """Rows first and the log second, so that a stop in between leaves the log behind the archive, never ahead."""
-    spark, offered = good.sparkSession, stage(good)
-    archive = Archive(spark, archive_path)
     before = archive.table.folders()
     archive.append_missing(offered, precedence=["landed_at", "file_id"])
     concurrently(
-        spark,
-        lambda: IngestLog(spark, log_path).upsert(file_entries(offered), batch),
+        offered.sparkSession,
+        lambda: log.upsert(file_entries(offered), batch),
         lambda: TileCounts(archive, catalog).update(before),
     )
