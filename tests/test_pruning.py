@@ -15,7 +15,7 @@ from tests.test_storage import files_of, spoil
 from tidewright.analytics import coverage
 from tidewright.kernels import search
 from tidewright.lookups import areas, jobs, points, series, validation
-from tidewright.operators import filters, nearest
+from tidewright.operators import filters, nearest, scan_search, snapshots
 from tidewright.operators.filters import Box, in_requested_windows
 from tidewright.operators.z_order import sort_in_z_order
 from tidewright.sources import stored
@@ -117,6 +117,25 @@ def test_one_series_shuffles_its_answers_and_no_reading(spark, archive, monkeypa
     assert sorted(in_scan.collect()) == sorted(shuffled.collect())
 
 
+def test_in_a_large_snapshot_only_a_probe_without_near_readings_causes_a_whole_scan(spark, archive, monkeypatch):
+    monkeypatch.setattr(stored, "ROW_GROUP_BYTES", 8_000)
+    monkeypatch.setattr(snapshots, "WHOLE_SNAPSHOT_ROWS", 100)
+    archive.append(full_grid(spark, 256))
+    rows_read, rows_in_boxes = [], scan_search._rows_in_boxes
+
+    def measure_and_read(*arguments) -> DataFrame:
+        rows_read.append(measured(rows_in_boxes(*arguments), "Scan", "numOutputRows"))
+        return rows_in_boxes(*arguments)
+
+    monkeypatch.setattr(scan_search, "_rows_in_boxes", measure_and_read)
+    for asked, nearest_cell in (((100.2, 90.7), (100, 91)), ((100.2, 300), (100, 255))):
+        checked = validation.check_points(table("point_requests", numbered([(*cell("2km", *asked), iso(), None)])))
+        found = points.best_readings(checked, archive.scan(), CATALOG)
+        assert rows_of(found, "lat", "lon") == [cell("2km", *nearest_cell)]
+
+    assert [n_rows > 256 * 256 / 4 for n_rows in rows_read] == [False, False, False, True]
+
+
 def test_copies_of_a_reading_in_different_scan_tasks_count_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(search, "ROWS_PER_SEARCH", 1)
     for u in (3, 1, 2):

@@ -13,6 +13,9 @@ from tidewright.kernels.arrays import expand_ranges, pair_keys, run_starts, sele
 PROBES_PER_SEARCH = 4096
 ROWS_PER_SEARCH = 1_000_000
 
+# What a search adds to a probe.
+FOUND = "lat float, lon float, u float, v float, squared double"
+
 
 class Matches(NamedTuple):
     """Parallel arrays of a probe's index, a cell's index and the squared distance between them."""

@@ -1,7 +1,7 @@
 """The nearest-neighbour join between probes and snapshots: exact and at any distance.
 
-Probes that were counted and found few are broadcast, and each scan task searches the rows that it reads. No reading is
-shuffled then, only each task's best candidates. Otherwise the readings go to the probes, in one shuffle:
+Probes that were counted and found few go to the readings: see :mod:`.scan_search`. Otherwise the readings go to the
+probes, in one shuffle:
 
 1. Probes are grouped into *units* of bounded work. A snapshot that was counted and found small is one unit, a large
    one is cut into regions, and a unit with a crowd of probes is salted.
@@ -14,7 +14,7 @@ shuffled then, only each task's best candidates. Otherwise the readings go to th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,10 +25,11 @@ from pyspark.sql.types import StructType
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
-from tidewright.kernels.search import nearest_in_bundle, nearest_in_scan
+from tidewright.kernels.search import FOUND, nearest_in_bundle
 from tidewright.operators import snapshots, tile_search
 from tidewright.operators.grouping import fresh_columns
 from tidewright.operators.salting import SaltedSide
+from tidewright.operators.scan_search import candidates_from_scan
 from tidewright.operators.snapshots import SnapshotList, is_large
 from tidewright.operators.tile_index import TILE, TILE_POSITION, TileIndex, Tiling, region_position, tile_position
 from tidewright.schemas import SNAPSHOT
@@ -45,7 +46,6 @@ MAX_SCAN_SEARCHES = 4_000_000
 _REGION = ["snapshot_id", "region_row", "region_col"]
 _UNIT = [*SNAPSHOT, "snapshot_id", "unit"]
 _SUPPLIED = ["unit", "snapshot_id", "lat", "lon", "u", "v"]
-_FOUND = "lat float, lon float, u float, v float, squared double"
 
 
 class Search(NamedTuple):
@@ -88,7 +88,7 @@ def nearest_readings(
     staged, size = stage_and_measure(probes, rows=F.count("*"))
     are_few = fits_broadcast(size["rows"]) and size["rows"] * listed.most_tasks <= MAX_SCAN_SEARCHES
     if are_few and not search.excess:
-        found = candidates_from_scan(staged, listed, search.count)
+        found = candidates_from_scan(staged.drop("row_count"), listed, catalog, search.count, search.radius)
     else:
         found = _candidates_from_shuffle(staged, size["rows"], listed, catalog, search)
 
@@ -107,20 +107,6 @@ def nearest_readings(
     )
 
 
-def candidates_from_scan(probes: DataFrame, listed: SnapshotList, count: int) -> DataFrame:
-    """Each probe with its nearest rows in every scan task that reads its snapshot. ``probes`` must fit a broadcast."""
-    asking = probes.drop("row_count").withColumn("slack", F.lit(0.0))
-    table = asking.toArrow().sort_by("snapshot_id").combine_chunks()
-    shared = probes.sparkSession.sparkContext.broadcast(table)
-
-    def search_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return nearest_in_scan(shared.value, batches, count)
-
-    asked = probes.sparkSession.createDataFrame(table.group_by([*SNAPSHOT, "snapshot_id"]).aggregate([]))
-    rows = listed.observations.join(F.broadcast(asked), SNAPSHOT).drop(*SNAPSHOT)
-    return rows.mapInArrow(search_scan, _with_found(asking)).drop("slack")
-
-
 def _candidates_from_shuffle(
     probes: DataFrame, n_probes: int, listed: SnapshotList, catalog: Catalog, search: Search
 ) -> DataFrame:
@@ -142,10 +128,6 @@ def _candidates_from_shuffle(
     return _search_bundles(asking, rows, bundles, catalog, search)
 
 
-def _with_found(probes: DataFrame) -> StructType:
-    return StructType(probes.schema.toNullable().fields + StructType.fromDDL(_FOUND).fields)
-
-
 def _with_region(probes: DataFrame, catalog: Catalog) -> DataFrame:
     region = region_position(catalog, "probe_lat", "probe_lon")
     return probes.withColumns({name: F.when(is_large(), index).otherwise(0) for name, index in region.items()})
@@ -194,5 +176,6 @@ def _search_bundles(probes: DataFrame, rows: DataFrame, bundles: int, catalog: C
     slack = catalog.cell_size("lon_step") * search.slack_cells
     asking = in_bundles(probes.drop("row_count").withColumn("slack", slack))
     offered = in_bundles(fresh_columns(rows, *_SUPPLIED))
+    schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(FOUND).fields)
     paired = asking.groupBy("bundle").cogroup(offered.groupBy("bundle"))
-    return paired.applyInArrow(search_bundle, _with_found(asking)).drop("bundle", "slack")
+    return paired.applyInArrow(search_bundle, schema).drop("bundle", "slack")
