@@ -10,6 +10,7 @@ from tidewright.functions import times
 from tidewright.operators.grouping import first_by
 from tidewright.operators.repeats import screen_repeats
 from tidewright.schemas import OBSERVATION, READING, SNAPSHOT
+from tidewright.session import concurrently
 from tidewright.sources import grid_csv
 from tidewright.sources.ingest_log import ENTRY_KEY
 from tidewright.sources.outputs import Output
@@ -27,8 +28,9 @@ def sort_lines(lines: DataFrame, catalog: Catalog, output: Output) -> DataFrame:
     is_faulty = ~F.col("verdict").isin(grid_csv.ROUTINE_VERDICTS)
     text_if_faulty = F.when(is_faulty, F.col("line_text"))
     judged = stage(grid_csv.judge_lines(lines, catalog).withColumn("line_text", text_if_faulty))
-    output.table("good_lines", judged.where("verdict = 'good'").select(*grid_csv.ORIGIN, *OBSERVATION))
-    output.table("quarantine", judged.where(is_faulty).select(*grid_csv.ORIGIN, "line_text", "verdict"))
+    good = judged.where("verdict = 'good'").select(*grid_csv.ORIGIN, *OBSERVATION)
+    faulty = judged.where(is_faulty).select(*grid_csv.ORIGIN, "line_text", "verdict")
+    concurrently(output.spark, lambda: output.table("good_lines", good), lambda: output.table("quarantine", faulty))
     return judged.select("file_id", "line_no", "verdict", *OBSERVATION)
 
 

@@ -73,10 +73,10 @@ class Collector:
         with self.claim():
             appended = self.store()
             self.record()
-        report = output.table("report", self.report())
+        steps = [lambda: output.table("report", self.report())]
         if check_staleness and self.dataset is None:
-            run_staleness_check(self.log.read(), self.catalog, self.run_time, output)
-        return Collected(report, appended)
+            steps.append(lambda: run_staleness_check(self.log.read(), self.catalog, self.run_time, output))
+        return Collected(concurrently(output.spark, *steps)[0], appended)
 
     @contextmanager
     def claim(self) -> Iterator[None]:
@@ -96,7 +96,8 @@ class Collector:
 
     def store(self) -> DataFrame:
         """The first half of a run: append the readings that the archive lacks, and return them."""
-        return self.archive.append_missing(self._offered)
+        offered = self._offered
+        return concurrently(offered.sparkSession, lambda: self.archive.append_missing(offered), lambda: self._chunks)[0]
 
     def record(self) -> None:
         """The second half of a run: log each non-empty chunk, which moves the marks, and count the new tiles."""
