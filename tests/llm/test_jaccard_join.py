@@ -62,7 +62,6 @@ def test_links_equal_brute_force_when_families_span_many_blocks_and_shards(spark
 
 
 def test_four_times_the_near_copies_fill_about_four_times_the_tile_rows(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 64)
     tile_rows, link_tiles = [], jaccard_join._link_tiles
 
     def count_and_link(members, threshold):
@@ -70,17 +69,19 @@ def test_four_times_the_near_copies_fill_about_four_times_the_tile_rows(spark, m
         return link_tiles(members, threshold)
 
     def near_copy(seed: int) -> str:
+        """Those with many edits link to only a few others, so the tree leaves some of them behind."""
         draw, words = random.Random(seed), prose(1, 200).split()
-        for place in draw.sample(range(200), 2):
+        for place in draw.sample(range(200), *draw.choices([1, 2, 3, 4], [10, 10, 3, 1])):
             words[place] = word(draw.randrange(2))
         return " ".join(words)
 
     monkeypatch.setattr(jaccard_join, "_link_tiles", count_and_link)
-    for n_copies in (1000, 4000):
+    for n_copies in (2000, 8000):
         tile_rows.append(0)
-        grouped = jaccard_join.group_documents(documents(spark, enumerate(map(near_copy, range(n_copies)))))
+        docs = documents(spark, enumerate(map(near_copy, range(n_copies))))
+        grouped = jaccard_join.group_documents(docs, jobs.CLOSE_COPIES)
         assert {row.component_id for row in grouped.collect()} == {0}
-    assert tile_rows[1] < 4.5 * tile_rows[0] < 4.5 * 4 * 1000, tile_rows
+    assert tile_rows[1] < 4.5 * tile_rows[0] < 4.5 * 4 * 2000, tile_rows
 
 
 def test_odd_rows_and_pairs_at_the_threshold_equal_brute_force(spark):

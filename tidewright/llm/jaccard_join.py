@@ -165,32 +165,52 @@ def _tile_links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _connecting_links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough links to give the same components as all of them do."""
-    tree = stage_for_join(_tree_tiles(nodes, threshold))
-    sides = tree.selectExpr("stack(2, low, high, high, low) AS (block, other)").distinct()
+    tree = stage(_tree_tiles(nodes, threshold))
+    sides = tree.selectExpr("stack(2, block, other, other, block) AS (block, other)").distinct()
     first_links = stage(_link_tiles(_members(nodes, sides, "block"), threshold))
 
     known = nodes.join(stage_for_join(_linked_nodes(first_links)), "node", "left")
-    entries = _prefix_entries(known.withColumn("group", F.xxhash64(F.coalesce("component", "node"))), threshold)
-    members = _members(nodes, _candidates(_meet_other_groups(entries), threshold), "node")
-    return first_links.union(_link_tiles(members.join(tree, _TILE, "left_anti"), threshold))
+    regrouped = _stragglers_apart(known.withColumn("group", F.xxhash64(F.coalesce("component", "node"))), tree)
+    candidates = _candidates(_meet_other_groups(_prefix_entries(regrouped, threshold)), threshold)
+    return first_links.union(_link_tiles(_members(regrouped, candidates, "node", "home", "compared"), threshold))
+
+
+def _stragglers_apart(nodes: DataFrame, tree: DataFrame) -> DataFrame:
+    """Deal anew, with the nodes that the tree left outside their family's main ``group`` in blocks of their own.
+
+    One such node in every block would make every block meet every other. Each node keeps its first block as ``home``,
+    and the blocks that this was ``compared`` with, so that no pair is verified again.
+    """
+    per_block = tree.groupBy("block").agg(F.collect_set("other").alias("compared"), F.min("host").alias("host"))
+    placed = nodes.join(stage_for_join(per_block), "block", "left")
+    mains = placed.groupBy("host", "group").count().groupBy("host").agg(F.max_by("group", "count").alias("main"))
+    renamed = placed.join(stage_for_join(mains), "host", "left").withColumns(
+        {
+            "family": F.expr("IF(group != main, xxhash64(host), family)"),
+            "home": F.col("block"),
+            "compared": F.coalesce("compared", F.array()),
+        }
+    )
+    return _in_blocks(renamed.drop("n_blocks"))[0]
 
 
 def _tree_tiles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The tiles that are likely to connect a large family, a few for each of its blocks.
+    """The tiles that are likely to connect a large family, a few for each ``block``, with the ``other`` one
+    and that one's family, the ``host``.
 
     They are each block with itself and with its parent, and each block of strays, which have much of a large family's
     prefixes but another min-hash, with one block of that family.
     """
     parent = F.xxhash64("family", F.expr(f"part DIV {TREE_WIDTH}"))
-    within = nodes.where("n_blocks > 1").select("block", F.explode(F.array("block", parent)).alias("other"))
+    within = nodes.where("n_blocks > 1").select("block", F.explode(F.array("block", parent)), "family")
 
     entries = _prefix_entries(nodes, threshold)
     hosts = entries.where("n_blocks > 1").groupBy("token").agg(F.max(F.struct("n_blocks", "family")).alias("host"))
     guests = entries.join(stage_for_join(hosts), "token").where("host.family != family")
     least_share = float(threshold * (1 - threshold) / (1 + threshold))
     strays = guests.groupBy("node", "size", "block", "host").count().where(F.col("count") > least_share * F.col("size"))
-    adopted = strays.select("block", F.xxhash64("host.family", F.pmod("block", "host.n_blocks")))
-    return within.union(adopted).select(*_tile()).distinct()
+    adopted = strays.select("block", F.xxhash64("host.family", F.pmod("block", "host.n_blocks")), "host.family")
+    return within.union(adopted).toDF("block", "other", "host").distinct()
 
 
 def _meet_other_groups(entries: DataFrame) -> DataFrame:
@@ -253,13 +273,11 @@ def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
     return tallied.where(F.col("within_reach") & (enough_for(smallest) | enough_for(largest))).select("node", "other")
 
 
-def _tile() -> list[Column]:
-    return [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-
-
-def _members(nodes: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+def _members(nodes: DataFrame, partners: DataFrame, key: str, *further: str) -> DataFrame:
     """A node's row for the tile with each ``other`` block that ``partners`` names for it."""
-    return nodes.join(stage_for_join(partners), key).select(*_tile(), "block", "node", "size", "copies", "tokens")
+    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    members = nodes.join(stage_for_join(partners), key)
+    return members.select(*tile, "block", "node", "size", "copies", "tokens", *further)
 
 
 def _link_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:

@@ -158,6 +158,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     prefix_end = sets.offsets[1:] - (size - prefix_length(size, threshold))
 
     matches = _join_on_prefixes(sets, prefix_end, left, right)
+    if "compared" in tile.column_names:
+        matches[_compared_before(tile, left, right)] = 0
     rows, columns = np.nonzero(np.triu(matches, 1) if tile["low"][0] == tile["high"][0] else matches)
     one, other, matched = left[rows], right[columns], matches[rows, columns].astype(np.int64)
     needed = -((-(size[one] + size[other]) * threshold.numerator) // (threshold.numerator + threshold.denominator))
@@ -179,6 +181,16 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": tile["node"], "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
+def _compared_before(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each ``left`` and ``right`` set, whether the ``home`` of one is among those ``compared`` with the other's."""
+    homes, home = np.unique(tile["home"].to_numpy(), return_inverse=True)
+    blocks, offsets = from_lists(tile["compared"])
+    is_here = np.isin(blocks, homes)
+    have_met = np.zeros((len(homes), len(homes)), bool)
+    have_met[home[row_numbers(offsets)[is_here]], np.searchsorted(homes, blocks[is_here])] = True
+    return (have_met | have_met.T)[np.ix_(home[left], home[right])]
+
+
 def _join_on_prefixes(sets: _Sets, prefix_end: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many prefix tokens each ``left`` set has in common with each ``right`` one."""
     owner, token = sets.common_entries(np.arange(len(sets.rank)) < prefix_end[sets.owner])
