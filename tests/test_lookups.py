@@ -109,6 +109,10 @@ def test_the_approximate_lookup_moves_fewer_rows_even_of_a_small_snapshot(monkey
 
     monkeypatch.setattr(nearest_join, "_search_bundles", count_and_search)
     points.best_readings(checked, observations, CATALOG)
+    assert not moved, "so few probes go to the rows instead"
+
+    monkeypatch.setattr(nearest_join, "MAX_SCAN_SEARCHES", 0)
+    points.best_readings(checked, observations, CATALOG)
     points.nearby_readings(checked, observations, CATALOG)
 
     # The first request needs its own tile and the two nearest beside it, and the distant one a single tile.

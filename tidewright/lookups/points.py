@@ -68,6 +68,7 @@ def nearby_readings(
 
     The one it returns is at most ``excess`` of the true distance, plus one grid step, farther away. That slack
     lets the search skip the tiles and cells that could improve on its answer only marginally, in snapshots of any size.
+    That pays where there are too many requests to broadcast; for fewer, the exact search shuffles no reading anyway.
     """
     return _nearest_in_finest_tier(_probes(checked), observations, catalog, Search(excess=excess, slack_cells=1))
 
