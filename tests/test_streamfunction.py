@@ -68,7 +68,8 @@ def test_ragged_snapshots_equal_least_squares(either_route):
     rows = [reading("2km", hour, *node, *flow) for hour, field in enumerate(fields) for node, flow in field.items()]
     losers = [reading("2km", 0, row + shift, col, 2, 0) for row, col in shapes[0][::7] for shift in (0, 0.25)]
 
-    found = rows_of(streamfunction.stream_function(observations_of(*rows, *rows[:50], *losers), CATALOG))
+    stored = observations_of(*rows, *rows[:50], *rows[-1:] * 5, *losers)
+    found = rows_of(streamfunction.stream_function(stored, CATALOG))
 
     for hour, field in enumerate(fields):
         on_grid = {(FIRST_ROW + row, FIRST_COL + col): flow for (row, col), flow in field.items()}

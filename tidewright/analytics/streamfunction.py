@@ -35,7 +35,7 @@ from tidewright.sources.staging import stage, stage_and_measure, stage_outcome
 ACCURACY = 2e-4
 
 WHOLE_SNAPSHOT_ROWS = 500_000
-ROWS_PER_BUNDLE = 50_000
+NODES_PER_BUNDLE = 50_000
 BLOCK_CELLS = 256
 
 _NODE = ["snapshot_id", "row", "col"]
@@ -53,19 +53,29 @@ _SEAM = """
 def stream_function(observations: DataFrame, catalog: Catalog, accuracy: float = ACCURACY) -> DataFrame:
     """Per node: ``patch_nodes`` and ``psi``. Of a node's stored rows, the lowest ``u``, then ``v``, counts."""
     rows = located(observations).withColumns(catalog.grid_position()).dropna(subset=GRID_POSITION)
-    is_large = F.col("row_count") > WHOLE_SNAPSHOT_ROWS
+    extent = (F.max("grid_row") - F.min("grid_row") + 1.0) * (F.max("grid_col") - F.min("grid_col") + 1.0)
     counted = rows.groupBy(SNAPSHOT).agg(
-        F.count("*").alias("row_count"), F.min("grid_row").alias("first_row"), F.min("grid_col").alias("first_col")
+        F.count("*").alias("row_count"),
+        F.least(F.count("*"), extent).alias("most_nodes"),
+        F.min("grid_row").alias("first_row"),
+        F.min("grid_col").alias("first_col"),
     )
+    # A snapshot that was loaded again and again is small once Spark has resolved its repeats.
+    is_large = F.col("most_nodes") > WHOLE_SNAPSHOT_ROWS
+    is_replayed = ~is_large & (F.col("row_count") > WHOLE_SNAPSHOT_ROWS)
     listed, size = stage_and_measure(
         counted.withColumn("snapshot_id", F.monotonically_increasing_id()),
         snapshots=F.count("*"),
         large=F.count_if(is_large),
-        small_rows=F.sum(F.when(~is_large, F.col("row_count"))),
+        replayed=F.count_if(is_replayed),
+        small_nodes=F.sum(F.when(~is_large, F.col("most_nodes"))),
     )
     snapshots = broadcast_if_small(listed, size["snapshots"])
 
-    solved = _solve_whole(_nodes(rows, snapshots.where(~is_large), catalog), size["small_rows"], accuracy)
+    small = _nodes(rows, snapshots.where(~is_large & ~is_replayed), catalog)
+    if size["replayed"]:
+        small = small.unionByName(_distinct(_nodes(rows, snapshots.where(is_replayed), catalog)))
+    solved = _solve_whole(small, size["small_nodes"], accuracy)
     if size["large"]:
         solved = solved.union(_solve_in_blocks(_nodes(rows, snapshots.where(is_large), catalog), accuracy))
     return solved.join(snapshots, "snapshot_id").selectExpr(
@@ -88,18 +98,21 @@ def _nodes(rows: DataFrame, snapshots: DataFrame, catalog: Catalog) -> DataFrame
     )
 
 
-def _solve_whole(nodes: DataFrame, n_rows: int, accuracy: float) -> DataFrame:
+def _distinct(nodes: DataFrame) -> DataFrame:
+    return first_by(nodes, _NODE, ["u", "v", "east", "north"])
+
+
+def _solve_whole(nodes: DataFrame, n_nodes: float, accuracy: float) -> DataFrame:
     def fit(bundle: pa.Table) -> pa.Table:
         return Nodes(bundle).fit(accuracy)
 
-    bundle = F.pmod(F.xxhash64("snapshot_id"), math.ceil((n_rows + 1) / ROWS_PER_BUNDLE))
+    bundle = F.pmod(F.xxhash64("snapshot_id"), math.ceil((n_nodes + 1) / NODES_PER_BUNDLE))
     return spread(nodes.withColumn("bundle", bundle), "bundle", waves=2).groupBy("bundle").applyInArrow(fit, _SOLVED)
 
 
 def _solve_in_blocks(nodes: DataFrame, accuracy: float) -> DataFrame:
     """The blocks are shuffled once and stay where they are. A lost executor's are read again from a staged table."""
-    distinct = first_by(nodes, _NODE, ["u", "v", "east", "north"])
-    staged = stage(distinct.withColumn("block", _block(F.col("row"), F.col("col"))))
+    staged = stage(_distinct(nodes).withColumn("block", _block(F.col("row"), F.col("col"))))
     blocks = spread(staged, *_BLOCK).sortWithinPartitions(*_BLOCK, "row", "col").persist(StorageLevel.DISK_ONLY)
     try:
         return stage_outcome(nodes.sparkSession, partial(_join_blocks, blocks, accuracy))
