@@ -80,7 +80,7 @@ def test_a_stream_loads_the_free_datasets_and_waits_for_the_busy_one(spark, coll
     backfill, stores = collector("basin"), (f"{tmp_path}/archive", f"{tmp_path}/log", Progress(f"{tmp_path}/progress"))
 
     with backfill.claim():
-        stream = ingest.ingest_landing_folder(spark, f"{tmp_path}/landing", CATALOG, *stores)
+        stream = ingest.Follower(spark, f"{tmp_path}/landing", CATALOG, *stores).start()
         assert is_waiting.wait(300)
         assert rows_of(collector().archive.scan().drop("obs_day")) == [HOURLY]
         backfill.store()

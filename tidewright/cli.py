@@ -29,7 +29,7 @@ from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.outputs import Output
 from tidewright.sources.tables import read_catalog, read_table
 from tidewright.sources.tile_counts import TileCounts, unreferenced_counts
-from tidewright.streaming.ingest import BATCH_BYTES, ingest_landing_folder
+from tidewright.streaming.ingest import BATCH_BYTES, RECHECK_SECONDS, Follower
 from tidewright.streaming.running import Progress
 
 Action = Callable[[SparkSession, argparse.Namespace], None]
@@ -123,6 +123,7 @@ def _add_loading(commands: _Commands) -> None:
     follow = commands.add("follow", _follow, "catalog", "landing", "archive", "log", "checkpoint")
     follow.add_argument("--every", help="keep running and look for files at this interval, such as '1 hour'")
     follow.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most to load at a time")
+    follow.add_argument("--recheck-seconds", type=float, default=RECHECK_SECONDS, help="how often to seek changes")
     commands.add("import", _import, "catalog", "observations", "archive")
 
 
@@ -192,11 +193,11 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load files as they land, late ones included."""
+    """Load files as they land or change, late ones included."""
     catalog = read_catalog(spark, options.catalog)
     progress = Progress(options.checkpoint, options.every)
     stores = options.archive, options.log
-    ingest_landing_folder(spark, options.landing, catalog, *stores, progress, options.batch_bytes).awaitTermination()
+    Follower(spark, options.landing, catalog, *stores, progress, options.batch_bytes).run(options.recheck_seconds)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:

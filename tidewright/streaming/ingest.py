@@ -9,19 +9,22 @@ A batch claims its datasets as a collector run does. It cannot skip one that is
 from __future__ import annotations
 
 import logging
+import threading
 import time
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tidewright.catalog import Catalog
+from tidewright.ingest.receipts import Receipts, in_instalments
 from tidewright.session import concurrently
 from tidewright.sources.archive import Archive
 from tidewright.sources.grid_csv import good_lines, list_grid_files, read_grid_files
 from tidewright.sources.ingest_log import IngestLog, file_entries
-from tidewright.sources.staging import stage_and_measure
+from tidewright.sources.staging import stage_and_measure, staging_scope
 from tidewright.sources.stored import Batch
 from tidewright.sources.tile_counts import TileCounts
 from tidewright.streaming.running import Progress, for_each_batch
@@ -30,6 +33,8 @@ logger = logging.getLogger(__name__)
 
 BATCH_BYTES = 32 << 30
 BUSY_PAUSE_SECONDS = 10
+RECHECK_SECONDS = 900
+RECEIPTS_FOLDER = "receipts"
 
 # Left to itself, Spark ignores a file that is dated over a week before the newest that it has seen.
 _ANY_AGE = f"{10_000 * 366}d"
@@ -45,31 +50,73 @@ def ingest_continuously(
     return for_each_batch(good_lines(lines, catalog), progress, partial(_load, catalog, archive_path, log_path))
 
 
-def ingest_landing_folder(
-    spark: SparkSession,
-    landing: str,
-    catalog: Catalog,
-    archive_path: str,
-    log_path: str,
-    progress: Progress,
-    batch_bytes: int = BATCH_BYTES,
-) -> StreamingQuery:
-    """Like :func:`ingest_continuously`, for the CSV files themselves in ``<landing>/<dataset>/``.
+@dataclass
+class Follower:
+    """Like :func:`ingest_continuously`, for the CSV files themselves in ``<landing>/<dataset>/``, whatever their dates.
 
-    A file is new if the checkpoint does not have its path, whatever its date. It must appear whole, as by a rename, and
-    a revision needs a new name. The stream carries only the names. A batch takes the oldest new files up to
-    ``batch_bytes`` in all, or one larger file, and reads them in splits.
+    A stream of file names finds the new ones. Spark offers it each path only once, even if the file is still empty or
+    its dataset not yet in the catalog. So what counts as loaded is decided by receipts, which are kept with the
+    checkpoint, and :meth:`catch_up` loads whatever has none. A file that changes adds its new readings, and those that
+    are stored stay. Landing files by a rename is still best: a number that is cut short looks like any other.
     """
-    files = list_grid_files(spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE), landing)
-
-    def load(new_files: DataFrame, batch: Batch) -> None:
-        lines = read_grid_files(new_files.sparkSession, landing, new_files)
-        _load(catalog, archive_path, log_path, good_lines(lines, catalog), batch)
-
-    return for_each_batch(files, progress, load)
-
 
-def _load(catalog: Catalog, archive_path: str, log_path: str, good: DataFrame, batch: Batch) -> None:
+    spark: SparkSession
+    landing: str
+    catalog: Catalog
+    archive_path: str
+    log_path: str
+    progress: Progress
+    batch_bytes: int = BATCH_BYTES
+
+    def __post_init__(self) -> None:
+        self._loading = threading.Lock()
+
+    def run(self, recheck_seconds: float = RECHECK_SECONDS) -> None:
+        """Follow the folder until the stream ends, catching up at that interval and once more at the end."""
+        stream, has_ended = self.start(), False
+        try:
+            while not has_ended:
+                has_ended = stream.awaitTermination(recheck_seconds)
+                self.catch_up()
+        finally:
+            stream.stop()
+
+    def start(self) -> StreamingQuery:
+        """Start the stream. A batch takes the oldest new files up to ``batch_bytes`` in all, or one larger file."""
+        reader = self.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge=_ANY_AGE)
+        return for_each_batch(self._listing(reader), self.progress, lambda files, _: self._load_files(files))
+
+    def catch_up(self) -> int:
+        """Load the files without a receipt, about ``batch_bytes`` at a time, and return their number."""
+        loaded = 0
+        with staging_scope(self.spark):
+            outstanding = self._receipts(self.spark).outstanding(self._listing(self.spark.read))
+            for files in in_instalments(outstanding, self.batch_bytes):
+                with staging_scope(self.spark):
+                    loaded += self._load_files(files)
+        return loaded
+
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return list_grid_files(reader, self.landing).where(F.col("dataset").isin(self.catalog.datasets))
+
+    def _receipts(self, spark: SparkSession) -> Receipts:
+        return Receipts(spark, f"{self.progress.checkpoint}/{RECEIPTS_FOLDER}")
+
+    def _load_files(self, files: DataFrame) -> int:
+        """Receipts come last. A stop before them has the files loaded again, which adds no row and no log entry."""
+        spark = files.sparkSession
+        with self._loading:
+            receipts = self._receipts(spark)
+            listed = files.coalesce(spark.sparkContext.defaultParallelism)
+            due, size = stage_and_measure(receipts.outstanding(listed), files=F.count("*"))
+            if size["files"]:
+                good = good_lines(read_grid_files(spark, self.landing, due), self.catalog)
+                _load(self.catalog, self.archive_path, self.log_path, good, None)
+                receipts.record(due)
+        return size["files"]
+
+
+def _load(catalog: Catalog, archive_path: str, log_path: str, good: DataFrame, batch: Batch | None) -> None:
     spark = good.sparkSession
     offered, seen = stage_and_measure(good, tiers=F.collect_set("resolution"))
     archive, waiting = Archive(spark, archive_path), seen["tiers"]
@@ -83,7 +130,7 @@ def _load(catalog: Catalog, archive_path: str, log_path: str, good: DataFrame, b
             time.sleep(BUSY_PAUSE_SECONDS)
 
 
-def _store_and_log(offered: DataFrame, archive: Archive, log: IngestLog, catalog: Catalog, batch: Batch) -> None:
+def _store_and_log(offered: DataFrame, archive: Archive, log: IngestLog, catalog: Catalog, batch: Batch | None) -> None:
     """Rows first and the log second, so that a stop in between leaves the log behind the archive, never ahead."""
     before = archive.table.folders()
     archive.append_missing(offered, precedence=["landed_at", "file_id"])
