@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import pickle
 import random
 
 import numpy as np
@@ -48,11 +49,11 @@ def centroids_and_points(reach: int):
     return st.tuples(points, points)
 
 
-@given(st.sampled_from([2, 600_000_000]).flatmap(centroids_and_points))
+@given(st.sampled_from([2, 600_000_000]).flatmap(centroids_and_points), st.integers(1, 9))
 @settings(deadline=None)
-def test_the_tournament_finds_the_nearest_centroid_and_the_smaller_of_equals(case):
+def test_the_tournament_finds_the_nearest_centroid_and_the_smaller_of_equals(case, heat_size):
     centroids, points = case
-    found = Tournament(np.array(centroids)).assign(pa.array(points)).to_pylist()
+    found = Tournament(np.array(centroids), heat_size).assign(pa.array(points)).to_pylist()
     assert [(row["distance"], row["cluster"]) for row in found] == [nearest(point, centroids) for point in points]
 
 
@@ -74,6 +75,26 @@ def test_clusters_equal_brute_force_with_odd_rows(spark, partitions):
     assert sorted(clusters.collect()) == [(n, centroids[n], len(own), sum(own)) for n, own in enumerate(distances)]
 
 
+def test_thousands_of_centroids_need_little_more_memory_than_their_own():
+    centroids, points = np.split(np.random.default_rng(0).integers(-2, 3, (5040, 64)), [5000])
+    tournament = Tournament(centroids)
+    assert len(pickle.dumps(tournament)) < 1.5 * centroids.nbytes
+    assert tournament.winners(points).tolist() == [((centroids - point) ** 2).sum(1).argmin() for point in points]
+
+
+@pytest.mark.parametrize(("n_named", "n_clusters"), [(900, 70), (60, 5), (3, 5)])
+def test_several_heats_and_a_draw_that_has_to_widen_equal_brute_force(spark, n_named, n_clusters):
+    draw = random.Random(n_named)
+    rows = [(number if number < n_named else None, [draw.gauss(0, 1), draw.gauss(0, 1)]) for number in range(900)]
+    how = KMeans(dimensions=2, n_clusters=n_clusters, passes=1, scale=8)
+
+    members, clusters = cluster_vectors(vectors(spark, rows), how)
+
+    expected, centroids = by_brute_force(rows, how)
+    assert in_any_order(members.collect()) == in_any_order(expected)
+    assert [row.centroid for row in sorted(clusters.collect())] == centroids
+
+
 def test_equal_vectors_fill_the_first_cluster_and_the_others_stay(spark):
     members, clusters = cluster_vectors(vectors(spark, [(number, [-0.01]) for number in range(3)]), KMeans(1))
     assert sorted(members.collect()) == [(number, 0, 0) for number in range(3)]
@@ -87,8 +108,8 @@ def test_without_usable_vectors_there_are_no_rows(spark, tmp_path, rows):
 
 
 def test_what_cannot_be_held_exactly_is_refused(spark):
-    with pytest.raises(ValueError, match="bisectors"):
-        KMeans(dimensions=64, n_clusters=5000)
+    with pytest.raises(ValueError, match="centroids"):
+        KMeans(dimensions=64, n_clusters=200_000)
     with pytest.raises(PythonException, match="64 bits"):
         cluster_vectors(vectors(spark, [(1, [1e30])]), KMeans(1))
 

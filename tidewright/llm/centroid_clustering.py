@@ -2,7 +2,8 @@
 
 Vectors are scaled and floored to integer *points*. A point finds its nearest centroid without measuring its distance
 to each: two centroids have a bisecting plane, whose integer normal and threshold are worked out in advance, and one
-sign test against it knocks out the farther of the two. After ``k - 1`` tests one centroid is left.
+sign test against it knocks out the farther of the two. After ``k - 1`` tests one centroid is left. Many centroids
+play in heats, so that a task holds the bisectors of only a few at a time.
 
 Each pass reads the staged points once and shuffles only ``k * dimensions`` sums per task, so it makes no difference
 how unevenly the points fall into clusters. Only the centroids reach the driver.
@@ -19,12 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewright.llm.kernels.arrays import from_lists, offsets_of, to_lists
 from tidewright.llm.kernels.bisectors import Tournament
 from tidewright.llm.runtime import broadcast_kernel
 from tidewright.sources.staging import stage, stage_outcome
 
-# The bisectors of all pairs of centroids are broadcast, so settings that need more than this are refused.
-MAX_BISECTOR_BYTES = 256 << 20
+# The centroids are broadcast, so settings that need more than this are refused.
+MAX_CENTROID_BYTES = 64 << 20
+
+# The starting centroids are sought among so many times their number of points, and so many times more if that fails.
+DRAW_SURPLUS = 8
 
 
 @dataclass(frozen=True)
@@ -43,8 +48,8 @@ class KMeans:
     def __post_init__(self) -> None:
         if min(self.dimensions, self.n_clusters, self.scale) <= 0 or self.passes < 0:
             raise ValueError("dimensions, n_clusters and scale must be positive, and passes not negative")
-        if self.n_clusters**2 * self.dimensions * 8 > MAX_BISECTOR_BYTES:
-            raise ValueError(f"the bisectors of {self.n_clusters} clusters exceed {MAX_BISECTOR_BYTES >> 20} MiB")
+        if self.n_clusters * self.dimensions * 8 > MAX_CENTROID_BYTES:
+            raise ValueError(f"the centroids of {self.n_clusters} clusters exceed {MAX_CENTROID_BYTES >> 20} MiB")
 
 
 class Clustering(NamedTuple):
@@ -75,7 +80,8 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans) -> Clustering:
         return assign_points(points, centroids)
 
     members = stage_outcome(spark, fit_and_assign)
-    placed = spark.createDataFrame(list(enumerate(centroids.tolist())), "cluster int, centroid array<long>")
+    listed = to_lists(centroids.ravel(), offsets_of([settings.dimensions] * len(centroids)))
+    placed = spark.createDataFrame(pa.table({"cluster": np.arange(len(centroids), dtype=np.int32), "centroid": listed}))
     totals = members.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("distance").alias("inertia"))
     return Clustering(members, stage(placed.coalesce(1).join(totals, "cluster", "left").fillna(0)))
 
@@ -90,10 +96,7 @@ def to_points(vectors: DataFrame, settings: KMeans) -> DataFrame:
 
 def fit_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
     """The centroids after all passes, one per row. Each pass moves a centroid to the floor of its points' mean."""
-    lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = points.select(lot.alias("lot"), "point").orderBy(F.asc_nulls_last("lot"), "point")
-    first = [row.point for row in drawn.limit(settings.n_clusters).collect()]
-    centroids = np.array(first, np.int64).reshape(-1, settings.dimensions)
+    centroids = _starting_centroids(points, settings)
     for _ in range(settings.passes):
         before, centroids = centroids, _refined(points, centroids)
         if np.array_equal(before, centroids):
@@ -112,6 +115,18 @@ def assign_points(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     return points.select("vec_id", nearest.alias("nearest")).select("vec_id", "nearest.*")
 
 
+def _starting_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
+    """The points with the lowest lots. Lots are spread evenly, so a bound spares most tasks from offering any."""
+    lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
+    share = settings.n_clusters / max(points.count(), 1)
+    while True:
+        share *= DRAW_SURPLUS
+        low = points if share >= 1 else points.where(lot < f"{int(share * 16**16):016x}")
+        drawn = low.orderBy(lot.asc_nulls_last(), "point").limit(settings.n_clusters).toArrow()
+        if share >= 1 or len(drawn) == settings.n_clusters:
+            return from_lists(drawn["point"].combine_chunks())[0].reshape(-1, settings.dimensions)
+
+
 def _refined(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
     tournament = broadcast_kernel(points.sparkSession, Tournament(centroids))
 
@@ -119,9 +134,10 @@ def _refined(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
         yield tournament.value.subtotals(batches)
 
     subtotals = points.select("point").mapInArrow(add_up, "cluster long, axis long, total long, count long")
-    totals = subtotals.groupBy("cluster", "axis").agg(F.sum(F.col("total").cast("decimal(28)")), F.sum("count"))
+    sums = F.sum(F.col("total").cast("decimal(28)")).alias("total"), F.sum("count").alias("count")
+    totals = subtotals.groupBy("cluster", "axis").agg(*sums)
+    means = totals.selectExpr("cluster", "axis", "(total - pmod(total, count)) DIV count AS floored").toArrow()
     refined = centroids.copy()
-    for cluster, axis, total, count in totals.collect():
-        refined[cluster, axis] = int(total) // count
+    refined[means["cluster"].to_numpy(), means["axis"].to_numpy()] = means["floored"].to_numpy()
     tournament.destroy()
     return refined

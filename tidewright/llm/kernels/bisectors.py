@@ -15,8 +15,11 @@ MAX_SQUARED_LENGTH = 1 << 60
 # So many components are worked on at a time, which keeps the working arrays in the processor's cache.
 _COMPONENTS_PER_STEP = 1 << 16
 
+# A heat's bisectors grow with the square of its size, so more centroids than this play in several.
+HEAT_SIZE = 32
 
-class Tournament:
+
+class Heat:
     """The bisectors of all pairs of ``centroids``, one per row.
 
     Centroid ``j`` is strictly nearer to ``x`` than centroid ``i`` exactly if ``normals[j, i] @ x > thresholds[j, i]``.
@@ -38,6 +41,26 @@ class Tournament:
                 holder[_row_products(self.normals[rival][holder], some) > self.thresholds[rival][holder]] = rival
         return winners
 
+
+class Tournament:
+    """Any number of ``centroids``, in heats. It takes one sign test to knock out each, however they are divided."""
+
+    def __init__(self, centroids: np.ndarray, heat_size: int = HEAT_SIZE) -> None:
+        self.centroids = centroids
+        self.heat_size = heat_size
+        self.squared_lengths = _row_products(centroids, centroids)
+        self.first_heat = Heat(centroids[:heat_size])
+
+    def winners(self, points: np.ndarray) -> np.ndarray:
+        """Each point's nearest centroid. A later heat's winner has to beat the holder across their own bisector."""
+        holders = self.first_heat.winners(points)
+        for first in range(self.heat_size, len(self.centroids), self.heat_size):
+            rivals = first + Heat(self.centroids[first : first + self.heat_size]).winners(points)
+            normals = 2 * (self.centroids[rivals] - self.centroids[holders])
+            thresholds = self.squared_lengths[rivals] - self.squared_lengths[holders]
+            holders = np.where(_row_products(normals, points) > thresholds, rivals, holders)
+        return holders
+
     def assign(self, lists: pa.Array) -> pa.StructArray:
         """Each point's ``cluster``, and its squared ``distance`` from that centroid."""
         points = self._points(lists)
@@ -52,11 +75,12 @@ class Tournament:
             points = self._points(batch["point"])
             winners = self.winners(points)
             counts += np.bincount(winners, minlength=len(counts))
-            for cluster in np.unique(winners):
-                totals[cluster] += points[winners == cluster].sum(axis=0)
-        cluster, axis = np.indices(totals.shape).reshape(2, -1)
-        rows = pa.record_batch({"cluster": cluster, "axis": axis, "total": totals.ravel(), "count": counts[cluster]})
-        return rows.filter(counts[cluster] > 0)
+            order = np.argsort(winners)
+            clusters, starts = np.unique(winners[order], return_index=True)
+            totals[clusters] += np.add.reduceat(points[order], starts)
+        cluster, axis = np.nonzero(np.broadcast_to(counts[:, None], totals.shape))
+        sums = {"total": totals[cluster, axis], "count": counts[cluster]}
+        return pa.record_batch({"cluster": cluster, "axis": axis} | sums)
 
     def _points(self, lists: pa.Array) -> np.ndarray:
         points = from_lists(lists)[0].reshape(-1, self.centroids.shape[1])
