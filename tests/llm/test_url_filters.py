@@ -93,8 +93,45 @@ def test_a_rule_is_filed_under_its_rarest_whole_token_and_fetched_only_by_it(spa
     filed = file_rules(pages(spark, rows), rule_table(spark, rules))
 
     tokens = {row.rule.text: row.token for row in filed.collect()}
-    assert (tokens["example.org/en/1"], tokens["*track*"], tokens["shop7.example.org/"]) == ("example", "", "shop7")
-    assert len(RuleIndex(filed.toArrow()).candidates("shop7.example.org/en/")) == 3
+    assert (tokens["example.org/en/1"], tokens["*track*"], tokens["shop7.example.org/"]) == ("example", "*ack", "shop7")
+    assert len(RuleIndex(filed.toArrow()).candidates("shop7.example.org/en/")) == 2
+
+
+def test_a_rule_without_a_whole_token_is_filed_under_its_rarest_fragment(spark):
+    rows = enumerate(["http://back.net/", "http://Extra.net/", "http://a.net/stack"])
+    rules = rule_table(spark, [("host", "*TRACK*", "block"), ("path", "*a*", "block")])
+    tokens = {row.rule.text: row.token for row in file_rules(pages(spark, rows), rules).collect()}
+    assert tokens == {"*TRACK*": "*rac", "*a*": ""}
+
+
+def test_rules_filed_under_fragments_miss_no_url(spark, either_route):
+    draw = random.Random(4)
+
+    def letters(least: int, most: int) -> str:
+        return "".join(draw.choices("abB1", k=draw.randint(least, most)))
+
+    shapes = [("host", "*{}*"), ("host", "{}*"), ("path", "*{}"), ("path", "/{}*1*")]
+    rules = [Rule(kind, shape.format(letters(3, 5)), draw.choice(url_filters.VERDICTS)) for kind, shape in shapes * 8]
+    rows = list(enumerate(f"http://{letters(2, 8)}.net/{letters(2, 8)}" for _ in range(300)))
+
+    found = judge_urls(pages(spark, rows), rule_table(spark, rules)).collect()
+
+    assert sorted(found) == [(page_id, *by_brute_force(url, rules)) for page_id, url in rows]
+    assert len({row.rule for row in found}) > 15
+
+
+def test_a_url_of_very_many_different_tokens_is_not_copied_for_each(spark, monkeypatch):
+    monkeypatch.setattr(url_filters, "MAX_BROADCAST_BYTES", -1)
+    plans, stage = [], url_filters.stage
+    monkeypatch.setattr(url_filters, "stage", lambda rows: plans.append(physical_plan(rows)) or stage(rows))
+    long_url = "http://a.net/" + "/".join(map(str, range(150_000))) + "/cart/"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = judge_urls(pages(spark, [(1, long_url)] * 2), rule_table(spark, url_filters.COMMON_RULES))
+        assert judged.select("rule").collect() == [("/cart/",)] * 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"Generate explode.*, \[digest#\d+L\], false, \[token#", plans[-1])
 
 
 def test_filtering_keeps_all_columns_and_repeats(spark, either_route):

@@ -13,9 +13,11 @@ import pyarrow as pa
 
 KINDS = ("site", "host", "path")
 
-# A token is a run of ASCII letters and digits, lower-cased. Every address also has the empty token, under which go
-# the rules that have no other.
+# A token is a run of ASCII letters and digits, lower-cased. A rule without a whole one makes do with a fragment: any
+# three of them in a row, marked as such. Every address also has the empty token, for the rules that have neither.
 TOKEN = "[a-z0-9]+"
+FRAGMENT = "(?=([a-z0-9]{3}))"
+FRAGMENT_MARK = "*"
 EMPTY_TOKEN = ""
 
 _HOST_CHARACTER = "[^/?#]"
@@ -40,9 +42,9 @@ def expression_of(kind: str, text: str) -> str:
 
 
 def literal_tokens(kind: str, text: str) -> list[str]:
-    """The tokens that every address has which the rule fits. Letters that may run on, as before a ``*``, are none."""
+    """Tokens of every address that the rule fits. Letters that may run on, as before a ``*``, are not whole."""
     runs_on = kind == "site" and "/" in text
-    return sorted(set(_WHOLE_TOKEN.findall(_lowered(text) + "*" * runs_on))) or [EMPTY_TOKEN]
+    return sorted(set(_WHOLE_TOKEN.findall(_lowered(text) + "*" * runs_on)) or _fragments(text)) or [EMPTY_TOKEN]
 
 
 def compile_rules(kinds: pa.Array, texts: pa.Array) -> pa.Array:
@@ -63,10 +65,13 @@ class RuleIndex:
         self.by_token = defaultdict(list)
         for number, token in enumerate(filed["token"].to_pylist()):
             self.by_token[token].append(number)
+        self.has_fragments = any(token.startswith(FRAGMENT_MARK) for token in self.by_token)
 
     def candidates(self, address: str) -> list[int]:
         """The numbers of the rules filed under any token of ``address``, strongest first."""
         tokens = {EMPTY_TOKEN, *re.findall(TOKEN, _lowered(address))}
+        if self.has_fragments:
+            tokens |= _fragments(address)
         return sorted(number for token in tokens for number in self.by_token.get(token, ()))
 
     def strongest(self, addresses: pa.Array) -> pa.Array:
@@ -83,5 +88,9 @@ class RuleIndex:
         return self.compiled[number].match(address) is not None
 
 
+def _fragments(text: str) -> set[str]:
+    return {FRAGMENT_MARK + letters for letters in re.findall(FRAGMENT, _lowered(text))}
+
+
 def _lowered(text: str) -> str:
     return text.encode().lower().decode()

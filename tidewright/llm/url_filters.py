@@ -12,8 +12,9 @@ letters and digits unless a ``*`` says so. Of the rules that fit, a site rule wi
 then ``block``.
 
 No URL is tried against all rules. Each rule is filed under one of its literal tokens, the one that the fewest URLs of
-the table have. A URL's own tokens fetch its few candidates, and only those run their regular expressions. An index that
-was measured small is broadcast, and then no page is shuffled. A larger one is joined on the token, to the same effect.
+the table have. For a rule without a whole token, such as ``*track*``, three letters in a row stand in. A URL's own
+tokens fetch its few candidates, and only those run their regular expressions. An index that was measured small is
+broadcast, and then no page is shuffled. A larger one is joined on the token, to the same effect.
 """
 
 from __future__ import annotations
@@ -26,7 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewright.llm.kernels.url_rules import EMPTY_TOKEN, KINDS, TOKEN, RuleIndex, compile_rules
+from tidewright.llm.kernels.url_rules import (
+    EMPTY_TOKEN,
+    FRAGMENT,
+    FRAGMENT_MARK,
+    KINDS,
+    TOKEN,
+    RuleIndex,
+    compile_rules,
+)
 from tidewright.llm.runtime import broadcast_kernel
 from tidewright.sizing import fits_broadcast
 from tidewright.sources.staging import stage, stage_and_measure, stage_for_join
@@ -98,10 +107,11 @@ def file_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """
     compiled = F.arrow_udf(compile_rules, "expression string, tokens array<string>")("rule.kind", "rule.text")
     offers = _ranked(rules).withColumn("compiled", compiled)
-    offers = stage(offers.select("rule", "compiled.expression", F.explode("compiled.tokens").alias("token")))
+    offers = offers.select("rule", "compiled.expression", F.explode("compiled.tokens").alias("token"))
+    offers, size = stage_and_measure(offers, fragments=_count_fragments())
 
     offered = stage_for_join(offers.groupBy("token").agg(F.count("*").alias("n_rules")))
-    seen = pages.select(F.explode(_tokens(_address())).alias("token")).join(offered, "token", "left_semi")
+    seen = pages.select(_each_token(_address(), size["fragments"] > 0)).join(offered, "token", "left_semi")
     counts = offered.join(seen.groupBy("token").agg(F.count("*").alias("n_urls")), "token", "left").fillna(0)
     rarest = F.min(F.struct("n_urls", "n_rules", "token"))["token"].alias("token")
     return offers.join(stage_for_join(counts), "token").groupBy("rule", "expression").agg(rarest)
@@ -109,7 +119,7 @@ def file_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _with_winner(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the strongest ``rule`` that fits each ``url``."""
-    measures = {"rules": F.count("*"), "bytes": F.sum(F.octet_length("expression"))}
+    measures = {"rules": F.count("*"), "bytes": F.sum(F.octet_length("expression")), "fragments": _count_fragments()}
     filed, size = stage_and_measure(file_rules(pages, rules), **measures)
     if fits_broadcast(size["rules"]) and size["bytes"] <= MAX_BROADCAST_BYTES:
         index = broadcast_kernel(pages.sparkSession, RuleIndex(filed.toArrow()))
@@ -119,11 +129,21 @@ def _with_winner(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
         return pages.withColumn("rule", F.arrow_udf(strongest, filed.schema["rule"].dataType)(_address()))
 
-    # Both sides of each join are plain scans, which lets Spark split the tasks of a very common token or address.
     addressed = pages.withColumn("address", _address())
-    candidates = addressed.select("address", F.explode(_tokens(F.col("address"))).alias("token")).join(filed, "token")
-    winners = candidates.where(F.rlike("address", "expression")).groupBy("address").agg(F.min("rule").alias("rule"))
-    return addressed.join(stage(winners), "address", "left")
+    addresses = stage(addressed.select("address").distinct().withColumn("digest", F.xxhash64("address")))
+    return addressed.join(stage(_joined_winners(addresses, filed, size["fragments"] > 0)), "address", "left")
+
+
+def _joined_winners(addresses: DataFrame, filed: DataFrame, with_fragments: bool) -> DataFrame:
+    """The strongest ``rule`` of each ``address`` that any fits.
+
+    Tokens travel with the ``digest`` of their address, so a long address is not shuffled once for each. Addresses that
+    share a digest merely get each other's candidates too. Spark can split the task of a very common token, because
+    both sides of that join are plain scans.
+    """
+    fetched = addresses.select("digest", _each_token(F.col("address"), with_fragments)).join(filed, "token")
+    fitting = fetched.join(addresses, "digest").where(F.rlike("address", "expression"))
+    return fitting.groupBy("digest", "address").agg(F.min("rule").alias("rule")).drop("digest")
 
 
 def _ranked(rules: DataFrame) -> DataFrame:
@@ -156,8 +176,16 @@ def _address() -> Column:
     return F.concat(_host(), _after_host())
 
 
-def _tokens(address: Column) -> Column:
-    return F.array_union(F.regexp_extract_all(_lowered(address), F.lit(TOKEN), 0), F.lit([EMPTY_TOKEN]))
+def _each_token(address: Column, with_fragments: bool) -> Column:
+    tokens = F.array_union(F.regexp_extract_all(_lowered(address), F.lit(TOKEN), 0), F.lit([EMPTY_TOKEN]))
+    if with_fragments:
+        fragments = F.regexp_extract_all(_lowered(address), F.lit(FRAGMENT), 1)
+        tokens = F.array_union(tokens, F.transform(fragments, lambda letters: F.concat(F.lit(FRAGMENT_MARK), letters)))
+    return F.explode(tokens).alias("token")
+
+
+def _count_fragments() -> Column:
+    return F.count_if(F.col("token").startswith(FRAGMENT_MARK))
 
 
 def _lowered(text: Column) -> Column:
