@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import CATALOG, HEADER, at, csv_line, reading, rows_of
 from tidewright.ingest import receipts
 from tidewright.sources.archive import Archive
+from tidewright.sources.grid_csv import LISTING
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.streaming import ingest
 from tidewright.streaming.ingest import Follower
@@ -112,5 +113,5 @@ def test_a_running_follower_notices_a_change_although_no_new_file_lands(spark, f
 def test_instalments_go_by_bytes_and_keep_each_datasets_order(spark):
     sizes = [("bay", 4), ("bay", 6), ("bay", 25), ("bay", 1), ("inshore", 3)]
     listed = [(dataset, f"{hour}.csv", at(hour), size) for hour, (dataset, size) in enumerate(sizes)]
-    instalments = receipts.in_instalments(spark.createDataFrame(listed, receipts.SCHEMA), 10)
+    instalments = receipts.in_instalments(spark.createDataFrame(listed, LISTING), 10)
     assert [rows_of(files, "size") for files in instalments] == [[(4,), (6,)], [(3,)], [(25,)], [(1,)]]

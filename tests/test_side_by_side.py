@@ -12,9 +12,10 @@ import pytest
 
 from tests.builders import CATALOG, HEADER, at, csv_line, iso, landed_file, reading, rows_of, table
 from tidewright.ingest.backlog import Backlog
+from tidewright.ingest.bulk import import_observations
 from tidewright.ingest.collector import Collector
 from tidewright.ingest.ledger import FileLedger
-from tidewright.sources import claims, grid_csv
+from tidewright.sources import claims, grid_csv, split_table
 from tidewright.sources.archive import Archive
 from tidewright.sources.claims import claiming
 from tidewright.sources.ingest_log import IngestLog
@@ -70,10 +71,32 @@ def test_compaction_leaves_a_busy_tier_for_the_next_time(collector):
     assert archive.compact(CATALOG, at(9999)) == 1
 
 
-def test_a_stream_loads_the_free_datasets_and_waits_for_the_busy_one(spark, collector, tmp_path, monkeypatch):
-    is_waiting = threading.Event()
-    monkeypatch.setattr(ingest, "BUSY_PAUSE_SECONDS", 0.2)
-    monkeypatch.setattr(ingest.logger, "info", lambda *_: is_waiting.set())
+@pytest.fixture
+def is_waiting(monkeypatch) -> threading.Event:
+    """Is set when a writer has to wait for its turn."""
+    event = threading.Event()
+    monkeypatch.setattr(split_table, "BUSY_PAUSE_SECONDS", 0.2)
+    monkeypatch.setattr(split_table.logger, "info", lambda *_: event.set())
+    return event
+
+
+def test_an_import_loads_the_free_tiers_and_does_not_make_a_running_backfill_fail(collector, is_waiting):
+    later, uncatalogued = reading("12km", 0, 0, 0, 3, 3), ("3km", at(0), 37.0, -123.0, 1, 1)
+    rows = table("observations", [reading("12km", -50, 0, 0, 0, 0), later, later, HOURLY, uncatalogued])
+    backfill = collector("basin")
+
+    with ThreadPoolExecutor(1) as pool, backfill.claim():
+        importing = pool.submit(import_observations, rows, collector().archive, CATALOG)
+        assert is_waiting.wait(120)
+        assert rows_of(collector().archive.scan().drop("obs_day")) == [HOURLY, uncatalogued]
+        backfill.store()
+        backfill.record()
+
+    assert importing.result() == 3
+    assert rows_of(collector().archive.scan().drop("obs_day")) == [BACKFILLED, later, HOURLY, uncatalogued]
+
+
+def test_a_stream_loads_the_free_datasets_and_waits_for_the_busy_one(spark, collector, tmp_path, is_waiting):
     revised, later = reading("12km", -50, 0, 0, 0, 0), reading("12km", 0, 0, 0, 3, 3)
     land(tmp_path / "landing/basin/one.csv", csv_line(revised), csv_line(later))
     land(tmp_path / "landing/inshore/one.csv", csv_line(HOURLY))

@@ -16,8 +16,10 @@ from tidewright.analytics import coverage
 from tidewright.catalog import MAX_FEEDS, CatalogError
 from tidewright.drift.tracks import run_drift
 from tidewright.ingest.backlog import BACKFILL_DAYS, Backlog
+from tidewright.ingest.bulk import import_observations
 from tidewright.ingest.collector import Collector, dry_run
 from tidewright.ingest.ledger import FileLedger
+from tidewright.ingest.repair import repair_from_folder
 from tidewright.lookups import jobs
 from tidewright.operators.filters import Box
 from tidewright.plans import all_jobs
@@ -131,6 +133,8 @@ def _add_maintenance(commands: _Commands) -> None:
     commands.add("status", _status, "catalog", "archive")
     _add_run_time(commands.add("compact", _compact, "catalog", "archive"))
     commands.add("unreferenced", _unreferenced, "archive")
+    repair = commands.add("repair", _repair, "catalog", "landing", "archive", "log")
+    repair.add_argument("--dataset", help="only this dataset")
 
 
 def _add_lookups(commands: _Commands) -> None:
@@ -203,10 +207,18 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a table of observations to the archive."""
     observations = read_table(spark, options.observations, schemas.OBSERVATIONS)
-    archive, catalog = Archive(spark, options.archive), read_catalog(spark, options.catalog)
-    added = archive.load(observations, catalog)
-    TileCounts(archive, catalog).update()
-    print(f"added {added.count()} readings")
+    added = import_observations(observations, Archive(spark, options.archive), read_catalog(spark, options.catalog))
+    print(f"added {added} readings")
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the snapshots that the collector skipped from the files that landed late."""
+    catalog = read_catalog(spark, options.catalog).only(options.dataset)
+    stores = Archive(spark, options.archive), IngestLog(spark, options.log)
+    appended, skipped = repair_from_folder(options.landing, *stores, catalog)
+    for dataset in skipped:
+        print(f"skipped {dataset}, which another run is loading")
+    print(f"added {appended.count()} readings")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:

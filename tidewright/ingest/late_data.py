@@ -34,16 +34,23 @@ def repair_holes(good_lines: DataFrame, archive: Archive, log: DataFrame, catalo
 
     Stored rows and the log stay as they are, and a snapshot that is merely incomplete is left alone.
     """
-    behind_mark = stage(with_marks(good_lines, log, catalog).where("obs_time < mark").select(OBSERVATION))
-    stored = stage(archive.scan().select(SNAPSHOT).distinct())
-    holes = (
-        behind_mark.select(SNAPSHOT)
+    offered = stage(_behind_mark(good_lines, log, catalog).select("dataset", *OBSERVATION))
+    holes = stage_for_join(holes_among(offered, archive.scan(), log, catalog))
+    return archive.append_missing(offered.join(holes, SNAPSHOT, "left_semi"))
+
+
+def holes_among(offered: DataFrame, stored: DataFrame, log: DataFrame, catalog: Catalog) -> DataFrame:
+    """The ``offered`` snapshots that are not ``stored``, after their tier's first and before their dataset's mark."""
+    present = stage(stored.select(SNAPSHOT).distinct())
+    return (
+        _behind_mark(offered, log, catalog)
+        .select(SNAPSHOT)
         .distinct()
-        .join(stored, SNAPSHOT, "left_anti")
-        .join(stored.groupBy("resolution").agg(F.min("obs_time").alias("earliest")), "resolution")
+        .join(present, SNAPSHOT, "left_anti")
+        .join(present.groupBy("resolution").agg(F.min("obs_time").alias("earliest")), "resolution")
         .where("obs_time > earliest")
+        .select(SNAPSHOT)
     )
-    return archive.append_missing(behind_mark.join(stage_for_join(holes), SNAPSHOT, "left_semi"))
 
 
 def merge_revisions(good_lines: DataFrame, archive: Archive) -> DataFrame:
@@ -51,6 +58,10 @@ def merge_revisions(good_lines: DataFrame, archive: Archive) -> DataFrame:
     return archive.merge(last_by(good_lines, READING, [*DELIVERY_ORDER, "u", "v"]))
 
 
+def _behind_mark(rows: DataFrame, log: DataFrame, catalog: Catalog) -> DataFrame:
+    return with_marks(rows, log, catalog).where("obs_time < mark").drop("mark")
+
+
 def _is_late() -> Column:
     """A dataset that was never logged has no mark, and so no late lines."""
     return F.coalesce(F.col("obs_time") < times.add_hours("mark", 1), F.lit(False))

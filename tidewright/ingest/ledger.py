@@ -1,4 +1,4 @@
-"""The ledger of landed files: which times each one holds, so that a run opens only those with something due.
+"""Ledgers of landed files: which times each one holds, so that a run opens only those with something due.
 
 When a file landed says nothing about what is in it: a backfill may be copied in with its old dates. So each file is
 surveyed once, when it is first seen or when its size or modification time has changed. After that a join of the
@@ -7,6 +7,8 @@ folder's listing with the ledger picks the files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,47 @@ from tidewright.ingest.backlog import Backlog
 from tidewright.sources import grid_csv
 from tidewright.sources.ingest_log import IngestLog
 from tidewright.sources.split_table import SplitTable
-from tidewright.sources.staging import stage
+from tidewright.sources.staging import stage, stage_and_measure
+from tidewright.sources.stored import StoredTable
 
-LEDGER_FOLDER = "_files"
-SCHEMA = "dataset string, path string, landed_at timestamp, size bigint, first_time timestamp, last_time timestamp"
 
+class Ledger:
+    """What ``survey`` finds in each file under ``landing``, kept beside the ingest ``log`` with a table per dataset."""
 
-class FileLedger:
-    """The ledger of the folder ``landing``, kept beside the ingest ``log`` with a table per dataset."""
+    folder: str
+    findings: str
+    survey: Callable[[str, DataFrame], DataFrame]
 
     def __init__(self, log: IngestLog, landing: str) -> None:
         self.landing = landing
-        self.table = SplitTable(log.table.spark, f"{log.table.path}/{LEDGER_FOLDER}", SCHEMA, ["dataset"])
+        schema = f"{grid_csv.LISTING}, {self.findings}"
+        self.table = SplitTable(log.table.spark, f"{log.table.path}/{self.folder}", schema, ["dataset"])
+
+    def entries(self, datasets: list[str], *, remember: bool = True) -> DataFrame:
+        """The present files of ``datasets`` with their findings, if any. With ``remember``, new ones are entered."""
+        spark = self.table.spark
+        self.table.refresh()
+        present = grid_csv.list_grid_files(spark.read, self.landing).where(F.col("dataset").isin(datasets))
+        known = self.table.read(lambda partition: partition[0] in datasets).withColumn("is_known", F.lit(True))
+        files = present.coalesce(spark.sparkContext.defaultParallelism).join(known, present.columns, "left")
+        files, seen = stage_and_measure(files, with_new=F.collect_set(F.when(F.isnull("is_known"), F.col("dataset"))))
+        entries = files.where("is_known").drop("is_known")
+        if not seen["with_new"]:
+            return entries
+
+        new = files.where(F.isnull("is_known")).select(present.columns)
+        surveyed = stage(new.join(self.survey(self.landing, new), "path", "left"))
+        if remember:
+            self.table.change(surveyed, StoredTable.append, seen["with_new"])
+        return entries.unionByName(surveyed)
+
+
+class FileLedger(Ledger):
+    """Each file's first and last time, which is all that the collector needs to know."""
+
+    folder = "_files"
+    findings = "first_time timestamp, last_time timestamp"
+    survey = staticmethod(grid_csv.time_spans)
 
     def due_lines(self, backlog: Backlog, *, remember: bool = True) -> DataFrame:
         """The lines that may be due, from just the :meth:`due_files`."""
@@ -33,16 +64,13 @@ class FileLedger:
         return grid_csv.read_grid_files(self.table.spark, self.landing, files, backlog.may_be_due())
 
     def due_files(self, backlog: Backlog, *, remember: bool = True) -> DataFrame:
-        """The present files whose times reach into the ``backlog``. With ``remember``, new ones are entered."""
-        spark = self.table.spark
-        self.table.refresh()
-        present = grid_csv.list_grid_files(spark.read, self.landing).where(F.col("dataset").isin(backlog.datasets))
-        known = self.table.read(lambda partition: partition[0] in backlog.datasets).withColumn("is_known", F.lit(True))
-        files = stage(present.coalesce(spark.sparkContext.defaultParallelism).join(known, present.columns, "left"))
+        """Those of the :meth:`entries` whose times reach into the ``backlog``."""
+        return self.entries(backlog.datasets, remember=remember).where(backlog.overlaps("first_time", "last_time"))
 
-        new = files.where(F.isnull("is_known")).select(present.columns)
-        surveyed = stage(new.join(grid_csv.time_spans(self.landing, new), "path", "left"))
-        if remember:
-            self.table.append(surveyed)
-        entries = files.where("is_known").drop("is_known").unionByName(surveyed)
-        return entries.where(backlog.overlaps("first_time", "last_time"))
+
+class TimeLedger(Ledger):
+    """A row for each time that a file holds. A span would not show a snapshot at half past between two stored ones."""
+
+    folder = "_times"
+    findings = "obs_time timestamp"
+    survey = staticmethod(grid_csv.times_held)

@@ -11,17 +11,16 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewright.sources.grid_csv import LISTING
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import StoredTable
 
-SCHEMA = "dataset string, path string, landed_at timestamp, size bigint"
-
 
 class Receipts:
     """The receipts at ``path``. All ``files`` are rows of ``grid_csv.list_grid_files``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, SCHEMA)
+        self.table = StoredTable(spark, path, LISTING)
 
     def outstanding(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` that have not been loaded as they are now."""

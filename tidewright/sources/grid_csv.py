@@ -22,6 +22,7 @@ from tidewright.sources.staging import stage
 
 LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 HEADER_LINES = 2
+LISTING = "dataset string, path string, landed_at timestamp, size bigint"
 ORIGIN = ["file_id", "line_no", "dataset", "landed_at"]
 
 # Up to so many files are opened by name. Beyond that the whole folder is read, and a join keeps their lines.
@@ -54,9 +55,13 @@ def list_grid_files(reader: DataFrameReader | DataStreamReader, landing: str) ->
 
 def time_spans(landing: str, files: DataFrame) -> DataFrame:
     """Per ``path`` of the listed ``files``, the ``first_time`` and ``last_time`` of its lines with a value, if any."""
-    lines = _open(files.sparkSession, landing, files).where(_has_value())
-    time = F.substring_index("line_text", ",", 1).try_cast("timestamp")
-    return lines.groupBy("path").agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+    per_file = _times_of_lines(landing, files).groupBy("path")
+    return per_file.agg(F.min("obs_time").alias("first_time"), F.max("obs_time").alias("last_time"))
+
+
+def times_held(landing: str, files: DataFrame) -> DataFrame:
+    """Per ``path`` of the listed ``files``, each ``obs_time`` that a line with a value has."""
+    return _times_of_lines(landing, files).distinct().dropna()
 
 
 def read_grid_files(
@@ -120,6 +125,11 @@ def _open(spark: SparkSession, landing: str, files: DataFrame | Column | bool) -
     return lines_of([re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file.path)) for file in named])
 
 
+def _times_of_lines(landing: str, files: DataFrame) -> DataFrame:
+    lines = _open(files.sparkSession, landing, files).where(_has_value())
+    return lines.select("path", F.substring_index("line_text", ",", 1).try_cast("timestamp").alias("obs_time"))
+
+
 def _has_value() -> Column:
     """Most lines hold NaN. A glance at the fourth field discards those before any pattern is matched."""
     has_nan = F.substring_index("line_text", ",", 4).endswith("NaN")

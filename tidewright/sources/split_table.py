@@ -7,6 +7,8 @@ The parts share nothing but a parent folder, and are read together in one scan::
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
@@ -20,8 +22,11 @@ from tidewright.sources.claims import claiming
 from tidewright.sources.folders import Folder
 from tidewright.sources.stored import Order, Partition, StoredTable, touched_partitions
 
+logger = logging.getLogger(__name__)
+
 PART_COLUMN = "table"
 CLAIMS_FOLDER = "_claims"
+BUSY_PAUSE_SECONDS = 10
 
 _PART_PREFIX = f"{PART_COLUMN}=of-"
 
@@ -58,6 +63,18 @@ class SplitTable:
             self.refresh()
             yield [value for value in values if folders[value] not in held]
 
+    def in_turn[T](self, values: Collection[str], work: Callable[[set[str]], T]) -> list[T]:
+        """Call ``work`` under a :meth:`claim` with the parts that are free, and with the others as they become so."""
+        results, waiting = [], values
+        while waiting:
+            with self.claim(waiting) as busy:
+                if claimed := set(waiting) - set(busy):
+                    results.append(work(claimed))
+            if waiting := busy:
+                logger.info("waiting for another run to finish with %s", ", ".join(waiting))
+                time.sleep(BUSY_PAUSE_SECONDS)
+        return results
+
     def exists(self) -> bool:
         """Whether any write has been published."""
         return any(part.exists() for part in self.parts.values())

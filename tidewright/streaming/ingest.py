@@ -8,9 +8,7 @@ A batch claims its datasets as a collector run does. It cannot skip one that is
 
 from __future__ import annotations
 
-import logging
 import threading
-import time
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,10 +27,7 @@ from tidewright.sources.stored import Batch
 from tidewright.sources.tile_counts import TileCounts
 from tidewright.streaming.running import Progress, for_each_batch
 
-logger = logging.getLogger(__name__)
-
 BATCH_BYTES = 32 << 30
-BUSY_PAUSE_SECONDS = 10
 RECHECK_SECONDS = 900
 RECEIPTS_FOLDER = "receipts"
 
@@ -117,25 +112,18 @@ class Follower:
 
 
 def _load(catalog: Catalog, archive_path: str, log_path: str, good: DataFrame, batch: Batch | None) -> None:
+    """Rows first and the log second, so that a stop in between leaves the log behind the archive, never ahead."""
     spark = good.sparkSession
     offered, seen = stage_and_measure(good, tiers=F.collect_set("resolution"))
-    archive, waiting = Archive(spark, archive_path), seen["tiers"]
-    while waiting:
-        with archive.table.claim(waiting) as busy:
-            if claimed := set(waiting) - set(busy):
-                own = offered.where(F.col("resolution").isin(claimed))
-                _store_and_log(own, archive, IngestLog(spark, log_path), catalog, batch)
-        if waiting := busy:
-            logger.info("waiting for another run to finish with %s", ", ".join(waiting))
-            time.sleep(BUSY_PAUSE_SECONDS)
-
-
-def _store_and_log(offered: DataFrame, archive: Archive, log: IngestLog, catalog: Catalog, batch: Batch | None) -> None:
-    """Rows first and the log second, so that a stop in between leaves the log behind the archive, never ahead."""
-    before = archive.table.folders()
-    archive.append_missing(offered, precedence=["landed_at", "file_id"])
-    concurrently(
-        offered.sparkSession,
-        lambda: log.upsert(file_entries(offered), batch),
-        lambda: TileCounts(archive, catalog).update(before),
-    )
+    archive = Archive(spark, archive_path)
+
+    def store_and_log(tiers: set[str]) -> None:
+        own, before = offered.where(F.col("resolution").isin(tiers)), archive.table.folders()
+        archive.append_missing(own, precedence=["landed_at", "file_id"])
+        concurrently(
+            spark,
+            lambda: IngestLog(spark, log_path).upsert(file_entries(own), batch),
+            lambda: TileCounts(archive, catalog).update(before),
+        )
+
+    archive.table.in_turn(seen["tiers"] or [], store_and_log)
