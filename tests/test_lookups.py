@@ -80,7 +80,9 @@ def test_nearest_is_measured_in_raw_degrees_before_time():
 
 
 @pytest.mark.parametrize("whole_snapshot_rows", [snapshots.WHOLE_SNAPSHOT_ROWS, 10])
-def test_approximate_lookup_stays_within_its_bound(spark, awkward_dir, monkeypatch, whole_snapshot_rows):
+@pytest.mark.parametrize("searches", [nearest_join.MAX_SCAN_SEARCHES, 0], ids=["in the scan", "shuffled"])
+def test_approximate_lookup_stays_within_its_bound(spark, awkward_dir, monkeypatch, whole_snapshot_rows, searches):
+    monkeypatch.setattr(nearest_join, "MAX_SCAN_SEARCHES", searches)
     monkeypatch.setattr(snapshots, "WHOLE_SNAPSHOT_ROWS", whole_snapshot_rows)
     monkeypatch.setattr(tile_search, "FINE_TILING", Tiling(cells=3, fan_out=2))
     nearest = {row["request_id"]: row for row in run_sql(sql.statement("point_winners"), awkward_dir).to_pylist()}
@@ -109,6 +111,7 @@ def test_the_approximate_lookup_moves_fewer_rows_even_of_a_small_snapshot(monkey
 
     monkeypatch.setattr(nearest_join, "_search_bundles", count_and_search)
     points.best_readings(checked, observations, CATALOG)
+    points.nearby_readings(checked, observations, CATALOG)
     assert not moved, "so few probes go to the rows instead"
 
     monkeypatch.setattr(nearest_join, "MAX_SCAN_SEARCHES", 0)

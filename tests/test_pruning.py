@@ -5,8 +5,11 @@ from __future__ import annotations
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table
@@ -14,6 +17,7 @@ from tests.comparison import measured, physical_plan
 from tests.test_storage import files_of, spoil
 from tidewright.analytics import coverage
 from tidewright.kernels import search
+from tidewright.kernels.covering import cover
 from tidewright.lookups import areas, jobs, points, series, validation
 from tidewright.operators import filters, nearest, scan_search, snapshots
 from tidewright.operators.filters import Box, in_requested_windows
@@ -21,6 +25,7 @@ from tidewright.operators.z_order import sort_in_z_order
 from tidewright.sources import stored
 from tidewright.sources.archive import Archive
 from tidewright.sources.footers import spans_from_footers
+from tidewright.sources.outputs import Output
 from tidewright.sources.tables import Tables
 from tidewright.sources.tile_counts import TileCounts, unreferenced_counts
 
@@ -61,6 +66,42 @@ def test_a_box_that_is_narrow_either_way_skips_most_row_groups(spark, archive, m
         assert rows.count() == 3 * 256
 
 
+@given(st.lists(st.tuples(*[st.floats(allow_nan=False) | st.integers(-9, 9)] * 4), max_size=30), st.integers(1, 6))
+@settings(deadline=None)
+def test_a_cover_encloses_every_box_however_odd(boxes, most):
+    covering = cover(np.array(boxes, float).reshape(-1, 4), most)
+    assert len(covering) <= most
+    for south, north, west, east in boxes:
+        assert any(s <= south and north <= n and w <= west and east <= e for s, n, w, e in covering)
+
+
+def test_a_cover_has_a_box_for_each_crowd_and_leaves_an_even_spread_whole():
+    crowds = [(lat + step, lat + step + 9, lon, lon + 9) for lat, lon in product((0, 50), repeat=2) for step in (0, 1)]
+    expected = [[lat, lat + 10, lon, lon + 9] for lat, lon in product((0, 50), repeat=2)]
+    assert sorted(cover(np.array(crowds), 16).tolist()) == expected
+    even = [(lat, lat + 1, lon, lon + 1) for lat, lon in product(range(20), repeat=2)]
+    assert cover(np.array(even), 16).tolist() == [[0, 20, 0, 20]]
+
+
+def test_requests_in_opposite_corners_do_not_have_the_sea_between_them_read(spark, archive, monkeypatch):
+    monkeypatch.setattr(stored, "ROW_GROUP_BYTES", 8_000)
+    monkeypatch.setattr(snapshots, "WHOLE_SNAPSHOT_ROWS", 100)
+    archive.append(full_grid(spark, 256))
+    corners = [cell("2km", *place) for place in product((2, 253), repeat=2)]
+
+    around = numbered((lat - 0.02, lat + 0.02, lon - 0.02, lon + 0.02, iso(), None) for lat, lon in corners)
+    checked = validation.check_areas(table("area_requests", around), CATALOG)
+    in_boxes = snapshots.RequestedBoxes(areas.requested_boxes(checked)).rows(archive.scan())
+    assert measured(in_boxes, "Scan", "numOutputRows") < 256 * 256 / 8
+    assert areas.answer_areas(checked, archive.scan(), CATALOG).count() == 4 * 3 * 3
+
+    scans, rows_in_boxes = [], scan_search._rows_in_boxes
+    monkeypatch.setattr(scan_search, "_rows_in_boxes", lambda *given: scans.append(rows_in_boxes(*given)) or scans[-1])
+    checked = validation.check_points(table("point_requests", numbered((*corner, iso(), None) for corner in corners)))
+    assert rows_of(points.best_readings(checked, archive.scan(), CATALOG), "lat", "lon") == corners
+    assert sum(measured(scan, "Scan", "numOutputRows") for scan in scans) < 256 * 256 / 3
+
+
 def test_the_status_comes_from_the_footers_of_the_live_files(archive):
     rows = [reading(tier, hour, 0, 0) for tier in ("500m", "6km") for hour in (-500_000, 0, 0, 1.5, 30)]
     archive.append(observations_of(*rows[::2]))
@@ -177,6 +218,25 @@ def test_with_tile_counts_an_area_lookup_scans_the_archive_once(spark, awkward_d
     assert rows_of(answers) == rows_of(areas.answer_areas(checked, tables.observations, CATALOG))
 
 
+def test_with_tile_counts_points_and_series_scan_the_archive_once(spark, awkward_dir, archive, written_plans):
+    tables = Tables(spark, awkward_dir)
+    archive.append(tables.observations)
+    TileCounts(archive, CATALOG).update()
+    counted_files = files_of(archive.scan("2km"))
+    uncounted = observations_of(reading("500m", 0.25, 0, 0), ("unlisted", at(-200), 37, -123, 1, 1))
+    archive.append(uncounted)
+    only_unlisted = table("point_requests", [(-77, 37.0, -123.0, iso(-200), None, at())])
+
+    for job, requests in (
+        (jobs.run_point_lookup, tables.point_requests.union(only_unlisted)),
+        (jobs.run_series_lookup, tables.series_requests),
+    ):
+        written_plans.clear()
+        answers = job(requests, archive, CATALOG, Output(spark))
+        assert len([frame for frame in written_plans if files_of(frame) & counted_files]) == 1
+        assert rows_of(answers) == rows_of(job(requests, tables.observations.union(uncounted), CATALOG, Output(spark)))
+
+
 def test_tile_counts_are_right_after_any_change_whether_or_not_they_were_updated(archive):
     counts = TileCounts(archive, CATALOG)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tidewright.catalog import Catalog
 from tidewright.lookups import areas, points, series, validation
 from tidewright.session import concurrently
-from tidewright.sources.archive import Archive, Source, days_around, rows_around
+from tidewright.sources.archive import Archive, Source, days_around
 from tidewright.sources.outputs import Output
 from tidewright.sources.staging import stage
 from tidewright.sources.tile_counts import TileCounts
@@ -21,10 +21,10 @@ _MARGIN_MINUTES = max(points.TOLERANCE_MINUTES, areas.TOLERANCE_MINUTES)
 def run_point_lookup(requests: DataFrame, source: Source, catalog: Catalog, output: Output) -> DataFrame:
     """Write ``answers``, one row per request, and the ``rejected`` requests. Returns the answers."""
     checked = stage(validation.check_points(requests, catalog))
-    observations = rows_around(source, checked, _MARGIN_MINUTES)
+    observations, sizes = _rows_and_sizes(source, checked, catalog)
     answers, _ = concurrently(
         output.spark,
-        lambda: output.table("answers", points.answer_points(checked, observations, catalog)),
+        lambda: output.table("answers", points.answer_points(checked, observations, catalog, sizes=sizes)),
         lambda: output.table("rejected", validation.rejected(checked)),
     )
     return answers
@@ -33,8 +33,8 @@ def run_point_lookup(requests: DataFrame, source: Source, catalog: Catalog, outp
 def run_series_lookup(requests: DataFrame, source: Source, catalog: Catalog, output: Output) -> DataFrame:
     """Write ``answers``, each series in time order, and the invalid or unanswered requests as ``rejected``."""
     checked = stage(validation.check_series(requests))
-    observations = rows_around(source, checked, _MARGIN_MINUTES)
-    return _write_lists(checked, series.answer_series(checked, observations, catalog), output)
+    observations, sizes = _rows_and_sizes(source, checked, catalog)
+    return _write_lists(checked, series.answer_series(checked, observations, catalog, sizes=sizes), output)
 
 
 def run_area_lookup(requests: DataFrame, source: Source, catalog: Catalog, output: Output) -> DataFrame:
@@ -47,6 +47,14 @@ def run_area_lookup(requests: DataFrame, source: Source, catalog: Catalog, outpu
     return _write_lists(checked, areas.answer_areas(checked, source, catalog, tile_counts=tile_counts), output)
 
 
+def _rows_and_sizes(source: Source, checked: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame | None]:
+    """At least the rows around the requests and, of a stored archive, the sizes of their snapshots."""
+    if not isinstance(source, Archive):
+        return source, None
+    days = days_around(checked, _MARGIN_MINUTES)
+    return source.table.read(days), TileCounts(source, catalog).sizes(days)
+
+
 def _write_lists(checked: DataFrame, answers: DataFrame, output: Output) -> DataFrame:
     written = output.table("answers", answers, order=["request_id", "seq"])
     output.table("rejected", validation.without_answer(checked, written.where("seq = 1")))

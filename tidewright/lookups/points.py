@@ -27,18 +27,22 @@ _REQUEST = ["request_id"]
 _FOUND = ["request_id", *OBSERVATION, "distance_deg"]
 
 
-def best_readings(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
+def best_readings(
+    checked: DataFrame, observations: DataFrame, catalog: Catalog, *, sizes: DataFrame | None = None
+) -> DataFrame:
     """Per request, the nearest stored reading within an hour, however far away; no row if there is none.
 
     It comes from the request's tier or, without one, from the finest tier that has data at that time anywhere.
-    Equal distances go to the reading closest in time.
+    Equal distances go to the reading closest in time. A stored archive's snapshot ``sizes`` save a pass over the rows.
     """
-    return _nearest_in_finest_tier(_probes(checked), observations, catalog)
+    return _nearest_in_finest_tier(_probes(checked), observations, catalog, sizes=sizes)
 
 
-def answer_points(checked: DataFrame, observations: DataFrame, catalog: Catalog, *carried: str) -> DataFrame:
+def answer_points(
+    checked: DataFrame, observations: DataFrame, catalog: Catalog, *carried: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """One row per request: its ``status``, its best reading as shown to callers, and its ``carried`` columns."""
-    found = presentation.with_shown_reading(best_readings(checked, observations, catalog))
+    found = presentation.with_shown_reading(best_readings(checked, observations, catalog, sizes=sizes))
     status = F.coalesce("reason", F.when(F.isnull("obs_time"), validation.NO_DATA).otherwise("ok"))
     return (
         checked.select("request_id", "reason", *carried)
@@ -68,7 +72,7 @@ def nearby_readings(
 
     The one it returns is at most ``excess`` of the true distance, plus one grid step, farther away. That slack
     lets the search skip the tiles and cells that could improve on its answer only marginally, in snapshots of any size.
-    That pays where there are too many requests to broadcast; for fewer, the exact search shuffles no reading anyway.
+    That pays most where there are too many requests to broadcast, since fewer readings are then shuffled.
     """
     return _nearest_in_finest_tier(_probes(checked), observations, catalog, Search(excess=excess, slack_cells=1))
 
@@ -127,15 +131,21 @@ def _probes(checked: DataFrame, minutes: int = TOLERANCE_MINUTES, *, any_tier: b
     return probes.withColumns(times.window_around("probe_time", minutes))
 
 
-def _match(probes: DataFrame, observations: DataFrame) -> tuple[SnapshotList, DataFrame]:
-    listed = SnapshotList(observations, probes)
+def _match(
+    probes: DataFrame, observations: DataFrame, sizes: DataFrame | None = None
+) -> tuple[SnapshotList, DataFrame]:
+    listed = SnapshotList(observations, probes, sizes)
     return listed, snapshots_in_window(spread(probes, "request_id"), listed.table)
 
 
 def _nearest_in_finest_tier(
-    probes: DataFrame, observations: DataFrame, catalog: Catalog, search: Search = NEAREST
+    probes: DataFrame,
+    observations: DataFrame,
+    catalog: Catalog,
+    search: Search = NEAREST,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    listed, matches = _match(probes, observations)
+    listed, matches = _match(probes, observations, sizes)
     finest = finest_tier(matches, catalog, _REQUEST)
     return nearest_readings(finest, _REQUEST, listed, catalog, search, ties=[_time_gap()]).select(_FOUND)
 

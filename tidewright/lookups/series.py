@@ -23,11 +23,13 @@ KM_PER_HOUR_AT_ONE_MS = 3.6
 DISPLACEMENT_DIGITS = 5
 
 
-def answer_series(checked: DataFrame, observations: DataFrame, catalog: Catalog) -> DataFrame:
+def answer_series(
+    checked: DataFrame, observations: DataFrame, catalog: Catalog, *, sizes: DataFrame | None = None
+) -> DataFrame:
     """Per request and clock hour of its range that has data, the nearest reading, numbered by ``seq``.
 
     A series never mixes tiers: it uses the request's own or the finest with any data in the range. The cell may
-    change from hour to hour.
+    change from hour to hour. A stored archive's snapshot ``sizes`` save a pass over the observations.
     """
     probes = validation.accepted(checked).selectExpr(
         "request_id",
@@ -37,7 +39,7 @@ def answer_series(checked: DataFrame, observations: DataFrame, catalog: Catalog)
         "start_time AS window_start",
         "end_time AS window_end",
     )
-    listed = SnapshotList(observations, probes)
+    listed = SnapshotList(observations, probes, sizes)
     matches = snapshots_in_window(spread(probes, "request_id"), listed.table)
     hours = finest_tier(matches, catalog, ["request_id"]).withColumn("hour_start", times.hour_start("obs_time"))
     nearest = nearest_readings(hours, ["request_id", "hour_start"], listed, catalog)

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidewright.functions import times
+from tidewright.functions import geo, times
 from tidewright.functions.numbers import all_finite, exact
-from tidewright.schemas import OBSERVATION
+from tidewright.kernels.covering import cover
+from tidewright.schemas import EDGES, OBSERVATION
 from tidewright.sizing import collect_if_small
 from tidewright.sources.staging import stage_for_join
 
-# How finely the requests' times go into the predicate of a scan. These only save reading.
+# How finely the requests' times and places go into the predicate of a scan. These only save reading.
 MAX_LISTED_DAYS = 5_000
 MAX_TIME_RANGES = 8
 SPANS_MERGED = 32
+MAX_SCAN_BOXES = 16
 
 
 class Box(NamedTuple):
@@ -51,8 +57,42 @@ def within_time(observations: DataFrame, start: datetime | None = None, end: dat
 
 def within_box(observations: DataFrame, box: Box) -> DataFrame:
     """The rows whose exact position lies in ``box``."""
-    south, north, west, east = map(float, box)
-    return observations.where(exact("lat").between(south, north) & exact("lon").between(west, east))
+    return Places([box]).rows(observations)
+
+
+class Places(NamedTuple):
+    """A few ``boxes`` that cover all requested ones, as a filter for scans.
+
+    One box around requests that lie far apart would have all the sea between them read. These leave most of it out.
+    """
+
+    boxes: Sequence[Box]
+
+    @classmethod
+    def covering(cls, boxes: pa.Table) -> Places:
+        """The cover of boxes that are at hand. NaN is above every number, as it is to Spark."""
+        edges = np.column_stack([boxes[edge].to_numpy() for edge in EDGES])
+        return cls([Box(*box) for box in cover(np.where(np.isnan(edges), np.inf, edges), MAX_SCAN_BOXES).tolist()])
+
+    @classmethod
+    def requested_by(cls, boxes: DataFrame) -> Places:
+        """The cover of any number of boxes. Spark first merges them into at most one per square degree of the globe."""
+        corner = [F.expr("floor(least(greatest(south, -90), 90))"), F.expr("floor(least(greatest(west, -180), 180))")]
+        merged = boxes.where("south <= north AND west <= east").groupBy(corner).agg(*geo.enclosing_box())
+        return cls.covering(merged.toArrow())
+
+    def rows(self, observations: DataFrame) -> DataFrame:
+        """The rows whose exact position lies in any of the boxes."""
+        return observations.where(self._overlap(exact("lat"), exact("lat"), exact("lon"), exact("lon")))
+
+    def tiles(self, tiles: DataFrame) -> DataFrame:
+        """The rows whose four edges reach into any of the boxes."""
+        return tiles.where(self._overlap(*map(F.col, EDGES)))
+
+    def _overlap(self, south: Column, north: Column, west: Column, east: Column) -> Column:
+        boxes = [Box(*map(float, box)) for box in self.boxes]
+        each = [(north >= box.south) & (south <= box.north) & (east >= box.west) & (west <= box.east) for box in boxes]
+        return reduce(operator.or_, each, F.lit(False))
 
 
 class RequestedWindows:

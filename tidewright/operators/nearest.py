@@ -52,7 +52,7 @@ class Search(NamedTuple):
     """What to look for: the ``count`` nearest readings, strictly within ``radius`` degrees if that is set.
 
     An approximate search accepts a reading at up to ``1 + excess`` times the nearest one's distance, plus
-    ``slack_cells`` times the tier's ``lon_step``. It is sent only the tiles that could do better than that.
+    ``slack_cells`` times the tier's ``lon_step``. It visits only the tiles and cells that could do better.
     """
 
     count: int = 1
@@ -87,8 +87,8 @@ def nearest_readings(
     """
     staged, size = stage_and_measure(probes, rows=F.count("*"))
     are_few = fits_broadcast(size["rows"]) and size["rows"] * listed.most_tasks <= MAX_SCAN_SEARCHES
-    if are_few and not search.excess:
-        found = candidates_from_scan(staged.drop("row_count"), listed, catalog, search.count, search.radius)
+    if are_few:
+        found = candidates_from_scan(_with_slack(staged, catalog, search), listed, catalog, search.count, search.radius)
     else:
         found = _candidates_from_shuffle(staged, size["rows"], listed, catalog, search)
 
@@ -128,6 +128,10 @@ def _candidates_from_shuffle(
     return _search_bundles(asking, rows, bundles, catalog, search)
 
 
+def _with_slack(probes: DataFrame, catalog: Catalog, search: Search) -> DataFrame:
+    return probes.drop("row_count").withColumn("slack", catalog.cell_size("lon_step") * search.slack_cells)
+
+
 def _with_region(probes: DataFrame, catalog: Catalog) -> DataFrame:
     region = region_position(catalog, "probe_lat", "probe_lon")
     return probes.withColumns({name: F.when(is_large(), index).otherwise(0) for name, index in region.items()})
@@ -173,8 +177,7 @@ def _search_bundles(probes: DataFrame, rows: DataFrame, bundles: int, catalog: C
     def in_bundles(frame: DataFrame) -> DataFrame:
         return frame.withColumn("bundle", F.pmod("unit", bundles)).drop("unit")
 
-    slack = catalog.cell_size("lon_step") * search.slack_cells
-    asking = in_bundles(probes.drop("row_count").withColumn("slack", slack))
+    asking = in_bundles(_with_slack(probes, catalog, search))
     offered = in_bundles(fresh_columns(rows, *_SUPPLIED))
     schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(FOUND).fields)
     paired = asking.groupBy("bundle").cogroup(offered.groupBy("bundle"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
 from tidewright.kernels.search import FOUND, nearest_in_scan
-from tidewright.operators.filters import Box, within_box, within_time
+from tidewright.operators.filters import Places, within_time
 from tidewright.operators.snapshots import SnapshotList
 from tidewright.schemas import SNAPSHOT
 from tidewright.sources.staging import stage
@@ -36,7 +36,10 @@ _EDGE_SLACK = 1e-9
 def candidates_from_scan(
     probes: DataFrame, listed: SnapshotList, catalog: Catalog, count: int, radius: float | None
 ) -> DataFrame:
-    """Each probe with at least its ``count`` nearest readings within any ``radius``, some of them several times."""
+    """Each probe with at least its ``count`` nearest readings within any ``radius``, some of them several times.
+
+    A reading that is farther away by no more than the probe's ``slack`` may stand in for a nearer one.
+    """
     if radius is not None or not listed.has_large:
         return _search(probes, listed, count, F.lit(math.inf if radius is None else radius))
     reach = NEARBY_CELLS * catalog.cell_size("lon_step")
@@ -47,25 +50,25 @@ def candidates_from_scan(
 
 def _search(probes: DataFrame, listed: SnapshotList, count: int, reach: Column) -> DataFrame:
     """Each task's nearest rows, of those in the box that holds all within ``reach`` of their snapshot's probes."""
-    spark, asking = probes.sparkSession, probes.withColumn("slack", F.lit(0.0))
-    points = asking.withColumns(dict(zip(_OUTERMOST, map(F.col, ["probe_lat", "probe_lat", "probe_lon", "probe_lon"]))))
+    spark = probes.sparkSession
+    points = probes.withColumns(dict(zip(_OUTERMOST, map(F.col, ["probe_lat", "probe_lat", "probe_lon", "probe_lon"]))))
     table = points.withColumns(geo.grown_box(reach + _EDGE_SLACK, reach + _EDGE_SLACK)).toArrow()
-    shared = spark.sparkContext.broadcast(table.select(asking.columns).sort_by("snapshot_id").combine_chunks())
+    shared = spark.sparkContext.broadcast(table.select(probes.columns).sort_by("snapshot_id").combine_chunks())
 
     def search_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return nearest_in_scan(shared.value, batches, count)
 
-    schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(FOUND).fields)
+    schema = StructType(probes.schema.toNullable().fields + StructType.fromDDL(FOUND).fields)
     return _rows_in_boxes(listed.observations, table).mapInArrow(search_scan, schema).drop("slack")
 
 
 def _rows_in_boxes(observations: DataFrame, boxes: pa.Table) -> DataFrame:
-    """The rows within the box around each snapshot's ``boxes``. What they all have in common goes to the scan."""
+    """The rows within the box around each snapshot's ``boxes``. Their places, tiers and times go to the scan."""
     keys = [*SNAPSHOT, "snapshot_id"]
     asked = boxes.group_by(keys).aggregate(list(_OUTERMOST.items())).rename_columns([*keys, *_OUTERMOST])
     if len(asked):
-        around = Box(*(pc.min_max(asked[edge])[extreme].as_py() for edge, extreme in _OUTERMOST.items()))
-        in_span = within_time(within_box(observations, around), *pc.min_max(asked["obs_time"]).as_py().values())
+        in_places = Places.covering(boxes).rows(observations)
+        in_span = within_time(in_places, *pc.min_max(asked["obs_time"]).as_py().values())
         narrowed = in_span.where(F.col("resolution").isin(asked["resolution"].unique().to_pylist()))
     else:
         narrowed = observations.limit(0)

@@ -11,28 +11,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
-from tidewright.functions import geo, times
-from tidewright.operators.filters import Box, RequestedWindows, in_requested_windows, located, within_box
-from tidewright.schemas import EDGES, SNAPSHOT
+from tidewright.functions import times
+from tidewright.operators.filters import Places, RequestedWindows, located
+from tidewright.schemas import SNAPSHOT
 from tidewright.session import concurrently
 from tidewright.sizing import broadcast_if_small
-from tidewright.sources.staging import stage_and_measure
+from tidewright.sources.staging import stage_and_measure, stage_for_join
 
 # A snapshot of up to this many rows, about 12 MB, may be handed to a task whole. A larger one is cut up.
 WHOLE_SNAPSHOT_ROWS = 500_000
 
+# Without a scan to tell, a snapshot is taken to lie in one task for every so many rows, which errs toward too many.
+ROWS_PER_SCAN_TASK = 250_000
+
 
 class SnapshotList:
     """At least the snapshots that ``requests`` ask about, as a ``table`` with their id and their ``row_count``.
 
-    Listing them reads two run-length encoded columns, and tells the joins which snapshots have to be cut up.
+    The list tells the joins which snapshots have to be cut up. It adds up the ``row_count`` of the stored ``sizes`` if
+    there are any, and otherwise reads two run-length encoded columns of every row.
     ``observations`` are their stored rows, and ``most_tasks`` is the most scan tasks that any one of them lies in.
     """
 
-    def __init__(self, observations: DataFrame, requests: DataFrame) -> None:
-        relevant = in_requested_windows(observations, requests)
-        per_task = relevant.withColumn("task", F.spark_partition_id()).groupBy(*SNAPSHOT, "task").count()
-        counted = per_task.groupBy(SNAPSHOT).agg(F.sum("count").alias("row_count"), F.count("*").alias("tasks"))
+    def __init__(self, observations: DataFrame, requests: DataFrame, sizes: DataFrame | None = None) -> None:
+        windows = RequestedWindows(requests)
+        relevant = windows.narrow(observations)
+        counted = _counted_in_scan(relevant) if sizes is None else _added_up(windows.narrow(sizes))
         table, size = stage_and_measure(
             counted.withColumn("snapshot_id", F.monotonically_increasing_id()),
             snapshots=F.count("*"),
@@ -56,31 +60,26 @@ class SnapshotList:
 class RequestedBoxes:
     """Boxes that all name a tier, as a filter for scans that does not need the snapshots to be listed first.
 
-    Times are matched by *slots*: each whole or half hour is one, and so is all that lies between two of those. The box
-    around all boxes goes to the scan, where it skips the row groups and pages of other places.
+    Times are matched by *slots*: each whole or half hour is one, and so is all that lies between two of those. A few
+    boxes that cover them all go to the scan, where they skip the row groups and pages of other places.
     """
 
     def __init__(self, boxes: DataFrame) -> None:
         slots = F.explode(F.sequence(_slot("window_start"), _slot("window_end")))
-        per_slot = boxes.withColumn("slot", slots).groupBy("tier", "slot").agg(*geo.enclosing_box())
-        self._windows, (wanted, size) = concurrently(
+        self._windows, self._places, self._slots = concurrently(
             boxes.sparkSession,
             lambda: RequestedWindows(boxes),
-            lambda: stage_and_measure(per_slot, slots=F.count("*"), **dict(zip(EDGES, geo.enclosing_box()))),
+            lambda: Places.requested_by(boxes),
+            lambda: stage_for_join(boxes.select("tier", slots.alias("slot")).distinct()),
         )
-        self._slots = broadcast_if_small(wanted.select("tier", "slot"), size.pop("slots"))
-        self._around = Box(**size)
 
     def rows(self, observations: DataFrame) -> DataFrame:
         """At least the stored rows that any box can draw on."""
-        return self._in_slots(within_box(observations, self._around))
+        return self._in_slots(self._places.rows(observations))
 
     def tiles(self, tile_counts: DataFrame) -> DataFrame:
         """At least the tiles that any box can draw on."""
-        south, north, west, east = (F.col(edge) for edge in EDGES)
-        box = self._around
-        overlaps = (south <= box.north) & (north >= box.south) & (west <= box.east) & (east >= box.west)
-        return self._in_slots(tile_counts.where(overlaps))
+        return self._in_slots(self._places.tiles(tile_counts))
 
     def _in_slots(self, rows: DataFrame) -> DataFrame:
         is_wanted = (F.col("resolution") == F.col("tier")) & (_slot("obs_time") == F.col("slot"))
@@ -109,6 +108,16 @@ def finest_tier(matches: DataFrame, catalog: Catalog, keys: Sequence[str]) -> Da
     return matches.withColumn("tier_place", F.rank().over(by_fineness)).where("tier_place = 1").drop("tier_place")
 
 
+def _counted_in_scan(rows: DataFrame) -> DataFrame:
+    per_task = rows.withColumn("task", F.spark_partition_id()).groupBy(*SNAPSHOT, "task").count()
+    return per_task.groupBy(SNAPSHOT).agg(F.sum("count").alias("row_count"), F.count("*").alias("tasks"))
+
+
+def _added_up(sizes: DataFrame) -> DataFrame:
+    totals = sizes.groupBy(SNAPSHOT).agg(F.sum("row_count").alias("row_count"))
+    return totals.withColumn("tasks", F.ceil(F.col("row_count") / ROWS_PER_SCAN_TASK))
+
+
 def _slot(time: str) -> Column:
     half_hours = F.unix_seconds(time) / (times.HOUR_SECONDS / 2)
     return F.floor(half_hours) + F.ceil(half_hours)

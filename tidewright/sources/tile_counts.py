@@ -1,4 +1,4 @@
-"""The archive's rows counted and outlined per tile when they are loaded, so that box lookups need not do it each time.
+"""The archive's rows counted and outlined per tile when they are loaded, so that lookups need not do it each time.
 
 The archive never changes a write once it is made, so each write has its counts as a plain Parquet table that cannot go
 out of date. A write without counts, as after a stop at the wrong moment or a change of grid, is counted as it is read.
@@ -11,6 +11,7 @@ from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.operators import boxes
@@ -42,18 +43,32 @@ class TileCounts:
 
     def read(self, keep: Keep | None = None) -> DataFrame:
         """Per tile and write of the days that ``keep`` accepts, its four edges and its ``row_count``."""
-        uncounted, stored = self._rows.folders(keep), []
+        stored, uncounted = self._stored(keep)
+        counted_now = self._counts_of(uncounted)
+        return counted_now if stored is None else stored.union(counted_now)
+
+    def sizes(self, keep: Keep | None = None) -> DataFrame | None:
+        """Rows whose ``row_count`` adds up to each snapshot's, in any tier; None if no counts are stored."""
+        stored, uncounted = self._stored(keep)
+        if stored is None:
+            return None
+        snapshot = [*TIER_DAY, "obs_time"]
+        return stored.select(*snapshot, "row_count").union(self._rows.scan(uncounted).select(*snapshot, F.lit(1)))
+
+    def _stored(self, keep: Keep | None) -> tuple[DataFrame | None, set[str]]:
+        """The stored counts, if there are any, and the archive's folders that they do not cover."""
+        uncounted, paths = self._rows.folders(keep), []
         writes = self._by_write(uncounted)
         found = concurrently(self._rows.spark, *(partial(self._partitions, prefix) for prefix in writes))
         for folders, partitions in zip(writes.values(), found):
             if partitions is not None:
                 uncounted -= folders
-                stored += [partitions[day] for day in map(_partition_of, folders) if day in partitions]
-        counted_now = self._counts_of(uncounted)
-        if not stored:
-            return counted_now
-        reader = self._rows.spark.read.schema(counted_now.schema).option("basePath", self._folder.path)
-        return reader.parquet(*stored).select(counted_now.columns).union(counted_now)
+                paths += [partitions[day] for day in map(_partition_of, folders) if day in partitions]
+        if not paths:
+            return None, uncounted
+        schema = self._counts_of(set()).schema
+        reader = self._rows.spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(schema.names), uncounted
 
     def _by_write(self, folders: set[str]) -> dict[str, set[str]]:
         """Those ``folders`` whose tier is in the catalog, by how the path of their counts begins."""
