@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewright.buoys.skill import ALL_TIERS, prediction_cases
+from tidewright.buoys.skill import ALL_TIERS, hours_with_data, prediction_cases
 from tidewright.catalog import Catalog
 from tidewright.functions import currents, times
 from tidewright.operators.grouping import window_per
@@ -48,7 +48,8 @@ def predict_radii(
     so_far = window_per("buoy_id", "start_time").orderBy("horizon_hours")
     case = ["buoy_id", "start_time", "horizon_hours", "error_nm"]
     path = F.sum(currents.knots(currents.speed())).over(so_far).alias("path_nm")
-    cases = stage(prediction_cases(paths, observations, catalog, [ALL_TIERS]).select(*case, path))
+    hours = hours_with_data(paths, observations, [ALL_TIERS])
+    cases = stage(prediction_cases(paths, hours, observations, catalog, [*case, "u", "v"]).select(*case, path))
 
     earlier = cases.where(times.add_hours("start_time", F.col("horizon_hours")) < times.instant(split))
     later = cases.where(F.col("start_time") >= times.instant(split))
