@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import CATALOG, at, observations_of, reading, rows_of, write_folder
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tidewright.models import reconstruction
 from tidewright.operators import zoning
 from tidewright.plans import buoys, sql
 from tidewright.sources import staging
@@ -47,3 +48,17 @@ def test_drift_skill_stores_one_number_per_case_also_for_paused_and_parted_crowd
     (of_cases,) = [table for table in staged if table.count() > cases / 2]
     assert of_cases.select("point.*").columns == ["resolution", "horizon_hours", "error_nm"]
     assert 0 < of_cases.where("state IS NOT NULL").count() < cases / 10
+
+
+def test_missing_hours_are_unpacked_after_the_last_join_whatever_the_block(monkeypatch):
+    hours = {0: [0, 1, 2, 5.5, 9, 30], 1: [0.5, 1, 2, 3, 9, 14], 2: [30], 40: [6]}
+    rows = [reading("2km", hour, row, 0, hour % 4 / 9, row / 50) for row in hours for hour in hours[row]]
+
+    rebuilt = reconstruction.reconstruct_hours(observations_of(*rows))
+
+    plan = physical_plan(rebuilt)
+    assert plan.index("Generate") < min(plan.index("Join"), plan.index("Exchange"))
+    expected = rebuilt.toArrow()
+    assert expected.num_rows == 32 + 31 + 1 + 25
+    monkeypatch.setattr(reconstruction, "BLOCK_HOURS", 7)
+    assert_same_rows(reconstruction.reconstruct_hours(observations_of(*rows)).toArrow(), expected)
