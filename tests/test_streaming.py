@@ -171,6 +171,21 @@ def test_a_waiting_request_matches_for_twelve_hours_and_is_then_let_go(spark, ou
     assert afterwards < 20 < while_waiting
 
 
+def test_lines_scattered_over_many_deliveries_make_no_more_state_than_one_pack(spark, output, lines, progress):
+    requests, waits = Inbox(output, "area_requests"), WaitingAreas(spark, output.path("waits"), Salts(1, 1))
+    requests.deliver([(1, 37.0, 37.4, -123.0, -122.6, iso(), "6km", at(0))])
+    landed = landed_file(1, "offshore", 1, [reading("6km", 0, row, col) for row in range(6) for col in range(6)])
+    for part in range(4):
+        lines.deliver(landed[part::4])
+
+    query = waits.follow(requests.stream, lines.stream, CATALOG, progress)
+    query.awaitTermination()
+
+    assert rows_of(waits.read(), "request_id", "matched_lines") == [(1, 36)]
+    # The request in the two hours that it touches, and one pack on each of the three grids.
+    assert max(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress) == 2 + 3
+
+
 def test_a_whole_coast_box_and_a_large_file_make_little_state(spark, output, lines, progress):
     requests, waits = Inbox(output, "area_requests"), WaitingAreas(spark, output.path("waits"), Salts(3, 5))
     south_west, north_east = cell("500m", 30, 30), cell("500m", 33, 34)

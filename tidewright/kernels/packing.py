@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 
+ROWS_PER_STRETCH = 250_000
 
-def pack_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each batch that differ only in ``lat`` and ``lon``, as one with a ``lat_list`` and a ``lon_list``."""
+
+def pack_rows(batches: Iterable[pa.RecordBatch], keys: Sequence[str], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of each stretch that have equal ``keys``, as one row with a ``<name>_list`` for each of ``names``."""
+    for rows in stretches(batches, ROWS_PER_STRETCH):
+        yield from rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in names]).to_batches()
+
+
+def stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Successive batches, put together until they have ``size`` rows."""
+    held, n_rows = [], 0
     for batch in batches:
-        alike = pa.table(batch).group_by(batch.drop_columns(["lat", "lon"]).column_names, use_threads=False)
-        yield from alike.aggregate([("lat", "list"), ("lon", "list")]).to_batches()
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= size:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidewright.kernels.arrays import expand_ranges, pair_keys, run_starts, select
+from tidewright.kernels.packing import stretches
 
 PROBES_PER_SEARCH = 4096
 ROWS_PER_SEARCH = 1_000_000
@@ -110,24 +111,12 @@ def nearest_in_scan(probes: pa.Table, batches: Iterator[pa.RecordBatch], count:
     The probes must be sorted by ``snapshot_id``.
     """
     asked = probes["snapshot_id"].to_numpy()
-    for rows in _stretches(batches):
+    for rows in stretches(batches, ROWS_PER_SEARCH):
         present = rows["snapshot_id"].unique().to_numpy()
         _, asking = expand_ranges(np.searchsorted(asked, present), np.searchsorted(asked, present, "right"))
         yield from nearest_in_bundle(probes.take(asking), rows, count).to_batches()
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, n_rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_rows += len(batch)
-        if n_rows >= ROWS_PER_SEARCH:
-            yield pa.Table.from_batches(held)
-            held, n_rows = [], 0
-    if n_rows:
-        yield pa.Table.from_batches(held)
-
-
 def _sorted_readings(
     snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, u: np.ndarray, v: np.ndarray
 ) -> np.ndarray:

@@ -3,6 +3,8 @@
 There are a few nested grids of map tiles. A box goes on the finest grid where it spans only a few tiles, and a
 point goes on its one tile of each grid. A point in a box then shares exactly one key with it, and a box of any
 size has a bounded number of keys. Join on ``KEYS`` and finish with ``geo.inside_box``.
+
+A ``scale`` of at least 1 widens the tiles of all grids. A point and a box must have the same one to meet.
 """
 
 from __future__ import annotations
@@ -21,19 +23,19 @@ MAX_TILES_ACROSS = 8
 COORDINATE_LIMIT = 180.0
 
 
-def point_tiles(points: DataFrame) -> DataFrame:
+def point_tiles(points: DataFrame, scale: Column | float = 1.0) -> DataFrame:
     """Each row of ``points`` once per grid, with the tile of its ``lat`` and ``lon``."""
-    on_each_grid = points.withColumn("tile_degrees", F.explode(F.lit(list(TILE_DEGREES))))
+    on_each_grid = points.withColumn("tile_degrees", F.explode(F.array([F.lit(size * scale) for size in TILE_DEGREES])))
     return on_each_grid.withColumns({"tile_row": _tile("lat"), "tile_col": _tile("lon")})
 
 
-def box_tiles(boxes: DataFrame) -> DataFrame:
+def box_tiles(boxes: DataFrame, scale: Column | float = 1.0) -> DataFrame:
     """Each upright box once per tile that it overlaps on its own grid."""
     span = F.expr("greatest(north - south, east - west)")
-    fitting = [F.when(span <= degrees * MAX_TILES_ACROSS, degrees) for degrees in TILE_DEGREES[:-1]]
+    fitting = [F.when(span <= size * scale * MAX_TILES_ACROSS, size * scale) for size in TILE_DEGREES[:-1]]
     return (
         boxes.where(geo.is_upright_box())
-        .withColumn("tile_degrees", F.coalesce(*fitting, F.lit(TILE_DEGREES[-1])))
+        .withColumn("tile_degrees", F.coalesce(*fitting, F.lit(TILE_DEGREES[-1] * scale)))
         .withColumn("tile_row", F.explode(F.sequence(_tile("south"), _tile("north"))))
         .withColumn("tile_col", F.explode(F.sequence(_tile("west"), _tile("east"))))
     )

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewright import schemas
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
-from tidewright.kernels.packing import pack_positions
 from tidewright.lookups import areas, points, validation
 from tidewright.operators import containment
+from tidewright.operators.grouping import packed
+from tidewright.sizing import spread
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.staging import stage
 from tidewright.sources.stored import Batch, StoredTable
@@ -27,10 +28,12 @@ WATERMARK_SLACK = "1 minute"
 # A good line's position lies within its tier's bounds as written, so as a float it lies well within this of them.
 BOUNDS_MARGIN_DEGREES = 0.001
 
-_JOIN_KEYS = ["tier", "hour", *containment.KEYS, "request_salt", "line_salt"]
-_PACKS = """
-    tier string, obs_time timestamp, landed_at timestamp, tile_row bigint, tile_col bigint,
-    lat_list array<float>, lon_list array<float>"""
+# A tier's smallest tiles are about this many of its cells high. Like the salts, this and the catalog's ``lat_step`` are
+# part of the join's state: changing them takes a new checkpoint.
+PACK_CELLS = 32
+
+_JOIN_KEYS = ["tier", "hour", "scale", *containment.KEYS, "request_salt", "line_salt"]
+_PACK = ["tier", "obs_time", "landed_at", "tile_row", "tile_col"]
 
 
 class Salts(NamedTuple):
@@ -116,8 +119,9 @@ def _keyed_requests(requests: DataFrame, catalog: Catalog, salts: Salts) -> Data
         **{edge: F.greatest(edge, catalog.of_tier(edge, "tier") - BOUNDS_MARGIN_DEGREES) for edge in ("south", "west")},
         **{edge: F.least(edge, catalog.of_tier(edge, "tier") + BOUNDS_MARGIN_DEGREES) for edge in ("north", "east")},
     }
+    boxes = areas.requested_boxes(checked, "received_at").withColumns(clipped | {"scale": _tile_scale(catalog)})
     return (
-        containment.box_tiles(areas.requested_boxes(checked, "received_at").withColumns(clipped))
+        containment.box_tiles(boxes, F.col("scale"))
         .withColumn("hour", F.explode(times.hours_touched("window_start", "window_end")))
         .withColumn("request_salt", F.pmod(F.hash("request_id"), salts.requests))
         .withColumn("line_salt", _every_salt(salts.lines))
@@ -125,23 +129,32 @@ def _keyed_requests(requests: DataFrame, catalog: Catalog, salts: Salts) -> Data
 
 
 def _keyed_packs(lines: DataFrame, catalog: Catalog, salts: Salts) -> DataFrame:
-    """The good lines in packs, each spanning ``lat`` and ``lon`` to ``last_lat`` and ``last_lon``, once per grid."""
+    """The good lines in packs, each spanning ``lat`` and ``lon`` to ``last_lat`` and ``last_lon``, once per grid.
+
+    The lines of a pack are first brought into one task, so that the state does not depend on the order they come in.
+    """
     positions = good_lines(lines, catalog).selectExpr("resolution AS tier", "obs_time", "landed_at", "lat", "lon")
+    tiled = positions.withColumns(geo.map_tiles(1 / (min(containment.TILE_DEGREES) * _tile_scale(catalog))))
     packs = (
-        positions.withColumns(geo.map_tiles(1 / min(containment.TILE_DEGREES)))
-        .mapInArrow(pack_positions, _PACKS)
+        packed(spread(tiled, *_PACK), _PACK, ["lat", "lon"])
         .withWatermark("landed_at", WATERMARK_SLACK)
         .withColumns({name: F.array_min(f"{name}_list") for name in ("lat", "lon")})
         .withColumns({f"last_{name}": F.array_max(f"{name}_list") for name in ("lat", "lon")})
     )
     return (
-        containment.point_tiles(packs)
+        containment.point_tiles(packs.withColumn("scale", _tile_scale(catalog)), F.col("scale"))
         .withColumn("hour", times.hour_number("obs_time"))
         .withColumn("line_salt", F.pmod(F.hash("landed_at", "lat", "lon"), salts.lines))
         .withColumn("request_salt", _every_salt(salts.requests))
     )
 
 
+def _tile_scale(catalog: Catalog) -> Column:
+    """A power of two, so that the grids of a ``tier`` still nest exactly."""
+    wanted = PACK_CELLS * catalog.cell_size("lat_step", "tier") / min(containment.TILE_DEGREES)
+    return F.pow(2.0, F.greatest(F.rint(F.log2(wanted)), F.lit(0.0)))
+
+
 def _every_salt(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
