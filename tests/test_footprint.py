@@ -8,10 +8,11 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import CATALOG, at, observations_of, reading, rows_of, write_folder
+from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table, write_folder
 from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tidewright.lookups import points, validation
 from tidewright.models import reconstruction
-from tidewright.operators import zoning
+from tidewright.operators import nearest, zoning
 from tidewright.plans import buoys, sql
 from tidewright.sources import staging
 
@@ -29,6 +30,23 @@ def staged(monkeypatch) -> list[DataFrame]:
     return tables
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run ``frame``, and count the rows that all of its shuffles write."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def square(tier: str, side: int, hour: float = 0) -> list[tuple]:
+    return [reading(tier, hour, row, col, row / 64, col / 64) for row, col in product(range(side), repeat=2)]
+
+
 def test_drift_skill_stores_one_number_per_case_also_for_paused_and_parted_crowds(spark, tmp_path, staged, monkeypatch):
     monkeypatch.setattr(zoning, "OBJECTS_PER_GROUP", 60)
     monkeypatch.setattr(zoning, "MAX_WHOLE_SNAPSHOT_CELLS", 0)
@@ -45,7 +63,7 @@ def test_drift_skill_stores_one_number_per_case_also_for_paused_and_parted_crowd
         error = math.radians(missed * horizon) * 3440.065
         assert score == pytest.approx([3 * (50 - horizon), 3, 0, error, error, 1 - missed / travelled], rel=1e-9)
     cases = sum(row[2] for row in scores)
-    (of_cases,) = [table for table in staged if table.count() > cases / 2]
+    (of_cases,) = [frame for frame in staged if frame.count() > cases / 2]
     assert of_cases.select("point.*").columns == ["resolution", "horizon_hours", "error_nm"]
     assert 0 < of_cases.where("state IS NOT NULL").count() < cases / 10
 
@@ -62,3 +80,13 @@ def test_missing_hours_are_unpacked_after_the_last_join_whatever_the_block(monke
     assert expected.num_rows == 32 + 31 + 1 + 25
     monkeypatch.setattr(reconstruction, "BLOCK_HOURS", 7)
     assert_same_rows(reconstruction.reconstruct_hours(observations_of(*rows)).toArrow(), expected)
+
+
+def test_readings_reach_a_crowd_of_probes_in_packs(monkeypatch):
+    monkeypatch.setattr(nearest, "MAX_SCAN_SEARCHES", 0)
+    checked = validation.check_points(table("point_requests", numbered([(*cell("2km", 8.2, 15.9), iso(), None)])))
+
+    found = points.best_readings(checked, observations_of(*square("2km", 60)), CATALOG)
+
+    assert 0 < shuffled_rows(found) < 360
+    assert rows_of(found, "u", "v") == [(0.125, 0.25)]

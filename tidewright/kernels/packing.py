@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ROWS_PER_STRETCH = 250_000
 
@@ -15,6 +17,13 @@ def pack_rows(batches: Iterable[pa.RecordBatch], keys: Sequence[str], names: Seq
         yield from rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in names]).to_batches()
 
 
+def unpack_rows(packs: pa.Table, keys: Sequence[str], names: Sequence[str]) -> pa.Table:
+    """The rows that :func:`pack_rows` packed."""
+    sizes = pc.list_value_length(packs[f"{names[0]}_list"]).to_numpy()
+    of_pack = {key: np.repeat(packs[key].to_numpy(), sizes) for key in keys}
+    return pa.table(of_pack | {name: pc.list_flatten(packs[f"{name}_list"]) for name in names})
+
+
 def stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Successive batches, put together until they have ``size`` rows."""
     held, n_rows = [], 0

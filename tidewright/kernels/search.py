@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidewright.kernels.arrays import expand_ranges, pair_keys, run_starts, select
-from tidewright.kernels.packing import stretches
+from tidewright.kernels.packing import stretches, unpack_rows
 
 PROBES_PER_SEARCH = 4096
 ROWS_PER_SEARCH = 1_000_000
@@ -105,6 +105,11 @@ def nearest_in_bundle(probes: pa.Table, rows: pa.Table, count: int) -> pa.Table:
     return pa.table(asked | found)
 
 
+def nearest_in_packs(probes: pa.Table, packs: pa.Table, count: int) -> pa.Table:
+    """:func:`nearest_in_bundle` for rows that are packed by ``snapshot_id``."""
+    return nearest_in_bundle(probes, unpack_rows(packs, ["snapshot_id"], ["lat", "lon", "u", "v"]), count)
+
+
 def nearest_in_scan(probes: pa.Table, batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """:func:`nearest_in_bundle` for each stretch of a scan, with those ``probes`` whose snapshots it has rows of.
 

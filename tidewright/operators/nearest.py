@@ -8,7 +8,7 @@ probes, in one shuffle:
 2. Each unit is given the rows that its probes can need: a small snapshot whole, and of a large one the tiles that
    the tile index cannot rule out, wherever those lie. An approximate search goes by tiles at every size.
 3. Those rows are counted, and units are hashed into as many *bundles* as give each about a million.
-4. Probes and rows are cogrouped by bundle, and each task runs a binary search over its own rows.
+4. Probes and packs of rows are cogrouped by bundle, and each task runs a binary search over its own rows.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo
-from tidewright.kernels.search import FOUND, nearest_in_bundle
+from tidewright.kernels.search import FOUND, nearest_in_packs
 from tidewright.operators import snapshots, tile_search
-from tidewright.operators.grouping import fresh_columns
+from tidewright.operators.grouping import fresh_columns, packed
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.scan_search import candidates_from_scan
 from tidewright.operators.snapshots import SnapshotList, is_large
@@ -172,13 +172,14 @@ def _search_bundles(probes: DataFrame, rows: DataFrame, bundles: int, catalog: C
     count = search.count
 
     def search_bundle(bundle_probes: pa.Table, bundle_rows: pa.Table) -> pa.Table:
-        return nearest_in_bundle(bundle_probes, bundle_rows, count)
+        return nearest_in_packs(bundle_probes, bundle_rows, count)
 
     def in_bundles(frame: DataFrame) -> DataFrame:
         return frame.withColumn("bundle", F.pmod("unit", bundles)).drop("unit")
 
     asking = in_bundles(_with_slack(probes, catalog, search))
-    offered = in_bundles(fresh_columns(rows, *_SUPPLIED))
+    packs = packed(rows, ["unit", "snapshot_id"], ["lat", "lon", "u", "v"])
+    offered = in_bundles(fresh_columns(packs, *packs.columns))
     schema = StructType(asking.schema.toNullable().fields + StructType.fromDDL(FOUND).fields)
     paired = asking.groupBy("bundle").cogroup(offered.groupBy("bundle"))
     return paired.applyInArrow(search_bundle, schema).drop("bundle", "slack")
