@@ -13,6 +13,8 @@ from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tidewright.lookups import points, validation
 from tidewright.models import reconstruction
 from tidewright.operators import nearest, zoning
+from tidewright.operators.salting import SaltedSide
+from tidewright.operators.tile_index import TILE, TileIndex, Tiling, count_tiles
 from tidewright.plans import buoys, sql
 from tidewright.sources import staging
 
@@ -90,3 +92,14 @@ def test_readings_reach_a_crowd_of_probes_in_packs(monkeypatch):
 
     assert 0 < shuffled_rows(found) < 360
     assert rows_of(found, "u", "v") == [(0.125, 0.25)]
+
+
+def test_a_snapshot_that_was_loaded_a_dozen_times_is_sent_once():
+    once, tiling = square("2km", 8) + square("2km", 8, hour=1), Tiling(cells=4, fan_out=2)
+    revisions = [(*row[:4], row[4] + revision, row[5]) for row in square("2km", 8) for revision in range(11)]
+    observations = observations_of(*revisions, *once)
+    wanted = SaltedSide.of(count_tiles(observations, CATALOG, tiling), TILE)
+
+    sent = TileIndex(observations, CATALOG, tiling).bounded_rows(wanted)
+
+    assert rows_of(sent, *observations.columns) == sorted(once)

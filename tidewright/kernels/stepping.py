@@ -16,6 +16,7 @@ from tidewright.functions.times import HOUR_MICROS, HOUR_SECONDS
 from tidewright.kernels.arrays import expand_ranges, pair_keys, run_starts, select
 from tidewright.kernels.search import CellSearch
 
+CELLS_PER_PIECE = 300_000
 POINTS_PER_BATCH = 50_000
 
 _FIELD = ["clock", "resolution", "res_rank", "zone", "cells"]
@@ -47,10 +48,11 @@ def decimal_values(values: np.ndarray) -> np.ndarray:
 
 
 def _split_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces whose rows are of one group, and either all have a clock or all lack one."""
+    """Pieces of a bounded number of cells, whose rows are of one group and all have a clock or all lack one."""
     for batch in batches:
         group = batch["group"].dictionary_encode().indices.to_numpy()
-        opens = run_starts(group, batch["clock"].is_valid().to_numpy(zero_copy_only=False))
+        piece = np.cumsum(batch["cells"].value_lengths().fill_null(0).to_numpy()) // CELLS_PER_PIECE
+        opens = run_starts(group, batch["clock"].is_valid().to_numpy(zero_copy_only=False), piece)
         for start, end in pairwise([*np.flatnonzero(opens), len(batch)]):
             yield batch.slice(start, end - start)
 
