@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table, write_folder
 from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tidewright.analytics import tiers
 from tidewright.lookups import points, validation
 from tidewright.models import reconstruction
 from tidewright.operators import nearest, zoning
@@ -103,3 +104,13 @@ def test_a_snapshot_that_was_loaded_a_dozen_times_is_sent_once():
     sent = TileIndex(observations, CATALOG, tiling).bounded_rows(wanted)
 
     assert rows_of(sent, *observations.columns) == sorted(once)
+
+
+def test_tiers_are_compared_without_a_shuffled_row_per_cell(tmp_path):
+    rows = square("500m", 40) + square("2km", 70) + square("6km", 10)
+
+    agreement = tiers.tier_agreement(observations_of(*rows), CATALOG)
+
+    assert 0 < shuffled_rows(agreement) < len(rows) / 10
+    expected = run_sql(sql.statement("cross_tier_agreement"), write_folder(tmp_path, observations=rows))
+    assert_same_rows(agreement.toArrow(), expected)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tidewright.analytics.statistics import count_and_means
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
+from tidewright.kernels.regridding import BLOCK, BLOCK_BITS, GAP_SUMS, gap_sums
 from tidewright.operators.filters import with_day
-from tidewright.operators.grouping import first_by
-from tidewright.schemas import GRID_POSITION
+from tidewright.operators.grouping import first_by, packed
+from tidewright.sizing import spread
 
 MOSAIC_TILES_PER_DEGREE = 16
 
@@ -29,40 +30,38 @@ def finest_mosaic(readings: DataFrame, catalog: Catalog, tiles_per_degree: int =
 
 
 def tier_agreement(readings: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per pair of tiers and day, the bias and scatter of the finer one, averaged onto the coarser one's grid."""
-    coarse_cell = ["obs_time", "coarse_resolution", *GRID_POSITION]
-    is_coarse = F.col("resolution") == F.col("coarse_resolution")
-    mean = F.struct("resolution", "u", "v")
+    """Per pair of tiers and day, the bias and scatter of the finer one, averaged onto the coarser one's grid.
 
-    # One pass serves both sides: on its own tier's grid each reading stays apart, and on coarser ones it is averaged.
-    per_cell = (
-        readings.withColumn("coarse_resolution", F.explode(_grids_to_compare_on(catalog)))
+    Readings travel in packs to the blocks of their own grid and of every coarser one, and a block returns only sums.
+    """
+    tiers, last_in_block = F.lit(catalog.tiers), 2**BLOCK_BITS - 1
+    in_block = {
+        "micros": F.unix_micros("obs_time"),
+        "block_row": F.shiftright("grid_row", BLOCK_BITS),
+        "block_col": F.shiftright("grid_col", BLOCK_BITS),
+        "cell": F.expr(f"smallint(shiftleft(grid_row & {last_in_block}, {BLOCK_BITS}) + (grid_col & {last_in_block}))"),
+    }
+    placed = (
+        readings.withColumn("tier", F.array_position(tiers, F.col("resolution")).cast("int"))
+        .withColumn("coarse", F.explode(_grids_to_compare_on(catalog)))
+        .withColumn("coarse_resolution", F.element_at(tiers, F.col("coarse")))
         .withColumns(catalog.grid_position("coarse_resolution"))
-        .groupBy(*coarse_cell, "resolution", F.when(is_coarse, F.col("lat")), F.when(is_coarse, F.col("lon")))
-        .agg(F.avg("u").alias("u"), F.avg("v").alias("v"))
-        .groupBy(coarse_cell)
-        .agg(
-            F.collect_list(F.when(is_coarse, mean)).alias("coarse"),
-            F.collect_list(F.when(~is_coarse, mean)).alias("fine"),
-        )
+        .withColumns(in_block)
+        .where("obs_time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL")
     )
-    pairs = (
-        with_day(per_cell)
-        .withColumn("coarse", F.explode("coarse"))
-        .withColumn("fine", F.explode("fine"))
-        .withColumn("fine_resolution", F.col("fine.resolution"))
-    )
-    u_gap, v_gap = F.expr("fine.u - coarse.u"), F.expr("fine.v - coarse.v")
-    return pairs.groupBy("fine_resolution", "coarse_resolution", "obs_day").agg(
-        F.count("*").alias("pairs"),
-        F.avg(u_gap).alias("bias_u"),
-        F.avg(v_gap).alias("bias_v"),
-        F.sqrt(F.avg(u_gap * u_gap + v_gap * v_gap)).alias("rms_diff"),
+    packs = spread(packed(placed, [*BLOCK, "tier"], ["cell", "u", "v"]), *BLOCK)
+    sums = packs.sortWithinPartitions(*BLOCK, "tier").mapInArrow(gap_sums, GAP_SUMS)
+    named = {f"{side}_resolution": F.element_at(tiers, F.col(side).cast("int")) for side in ("fine", "coarse")}
+    dated = with_day(sums.withColumns(named | {"obs_time": F.timestamp_micros("micros")}))
+    return dated.groupBy(*named, "obs_day").agg(
+        F.sum("pairs").alias("pairs"),
+        F.expr("sum(u_gap) / sum(pairs)").alias("bias_u"),
+        F.expr("sum(v_gap) / sum(pairs)").alias("bias_v"),
+        F.expr("sqrt(sum(squared_gap) / sum(pairs))").alias("rms_diff"),
     )
 
 
 def _grids_to_compare_on(catalog: Catalog) -> Column:
-    """The tier in column ``resolution``, unless it is the finest, and all coarser ones; null for an unknown tier."""
-    tiers = F.lit(catalog.tiers)
-    place = F.array_position(tiers, F.col("resolution")).cast("int")
-    return F.when(place > 0, F.slice(tiers, F.greatest(place, F.lit(2)), len(catalog.tiers)))
+    """The number in column ``tier``, unless it is the finest, and all coarser ones; null for an unknown tier."""
+    first, last = F.greatest("tier", F.lit(2)), F.lit(len(catalog.tiers))
+    return F.when((F.col("tier") > 0) & (first <= last), F.sequence(first, last))
