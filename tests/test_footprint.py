@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
+from collections.abc import Callable
 from itertools import product
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table, write_folder
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tidewright.analytics import tiers
+from tidewright.kernels import projection
 from tidewright.lookups import points, validation
 from tidewright.models import reconstruction
 from tidewright.operators import nearest, zoning
@@ -46,6 +52,16 @@ def shuffled_rows(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def peak_megabytes(work: Callable[[], object]) -> float:
+    """The most that NumPy and Python hold at once during ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def square(tier: str, side: int, hour: float = 0) -> list[tuple]:
     return [reading(tier, hour, row, col, row / 64, col / 64) for row, col in product(range(side), repeat=2)]
 
@@ -114,3 +130,14 @@ def test_tiers_are_compared_without_a_shuffled_row_per_cell(tmp_path):
     assert 0 < shuffled_rows(agreement) < len(rows) / 10
     expected = run_sql(sql.statement("cross_tier_agreement"), write_folder(tmp_path, observations=rows))
     assert_same_rows(agreement.toArrow(), expected)
+
+
+def test_a_large_batch_of_records_is_multiplied_in_little_memory():
+    cells, times = 4000, np.arange(500)
+    values = np.random.default_rng(0).normal(size=(2, cells * len(times))).astype(np.float32)
+    readings = pa.StructArray.from_arrays([np.tile(times, cells), *values], ["time", "u", "v"])
+    records = pa.ListArray.from_arrays(np.arange(cells + 1) * len(times), readings)
+    batch = pa.record_batch({"resolution": ["2km"] * cells, "record": records})
+    bases = SimpleNamespace(value={"2km": (times, np.ones((len(times), 2)))})
+
+    assert peak_megabytes(lambda: list(projection.gram_products([batch], bases))) < 30

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-MAX_BLOCK_ENTRIES = 8_000_000
+# Filling a block takes several index arrays of about its size.
+MAX_BLOCK_ENTRIES = 500_000
 
 
 def gram_products(batches: Iterable[pa.RecordBatch], bases: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -48,10 +49,10 @@ def _blocks(
 ) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for tier, (times, *_) in tiers.items():
-            own = batch.filter(pc.equal(batch["resolution"], tier))
+            own = pc.indices_nonzero(pc.equal(batch["resolution"], tier))
             width = max(1, MAX_BLOCK_ENTRIES // (2 * len(times)))
             for start in range(0, len(own), width):
-                cells = own.slice(start, width)
+                cells = batch.take(own.slice(start, width))
                 yield tier, cells, _anomalies(cells["record"], times)
 
 
