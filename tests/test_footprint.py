@@ -19,7 +19,7 @@ from tidewright.analytics import tiers
 from tidewright.kernels import projection
 from tidewright.lookups import points, validation
 from tidewright.models import reconstruction
-from tidewright.operators import nearest, zoning
+from tidewright.operators import advection, nearest, zoning
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.tile_index import TILE, TileIndex, Tiling, count_tiles
 from tidewright.plans import buoys, sql
@@ -141,3 +141,21 @@ def test_a_large_batch_of_records_is_multiplied_in_little_memory():
     bases = SimpleNamespace(value={"2km": (times, np.ones((len(times), 2)))})
 
     assert peak_megabytes(lambda: list(projection.gram_products([batch], bases))) < 30
+
+
+def test_cells_reach_drifting_objects_as_plain_lists_of_floats(spark, monkeypatch):
+    shuffled, spread = [], advection.spread
+
+    def recorded(rows: DataFrame, *keys: str, **options) -> DataFrame:
+        shuffled.append(rows)
+        return spread(rows, *keys, **options)
+
+    monkeypatch.setattr(advection, "spread", recorded)
+    schema = "seed int, tier string, steps int, start_time timestamp, lat double, lon double"
+    seeds = spark.createDataFrame([(1, None, 1, at(), *cell("2km", 8, 16))], schema)
+
+    ends = advection.advect(seeds, observations_of(*square("2km", 20)), CATALOG, ends_only=True)
+
+    assert rows_of(ends, "u", "v") == [(0.125, 0.25)]
+    (rows,) = shuffled
+    assert not [kind for _, kind in rows.dtypes if kind.startswith("array<struct")]

@@ -19,7 +19,10 @@ from tidewright.kernels.search import CellSearch
 CELLS_PER_PIECE = 300_000
 POINTS_PER_BATCH = 50_000
 
-_FIELD = ["clock", "resolution", "res_rank", "zone", "cells"]
+CELL_VALUES = ["lat", "lon", "u", "v"]
+
+_LISTS = [f"{name}_list" for name in CELL_VALUES]
+_FIELD = ["clock", "resolution", "res_rank", "zone", *_LISTS]
 _NONE = -1
 _END_OF_TIME = np.iinfo(np.int64).max
 
@@ -51,7 +54,7 @@ def _split_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Pieces of a bounded number of cells, whose rows are of one group and all have a clock or all lack one."""
     for batch in batches:
         group = batch["group"].dictionary_encode().indices.to_numpy()
-        piece = np.cumsum(batch["cells"].value_lengths().fill_null(0).to_numpy()) // CELLS_PER_PIECE
+        piece = np.cumsum(batch["lat_list"].value_lengths().fill_null(0).to_numpy()) // CELLS_PER_PIECE
         opens = run_starts(group, batch["clock"].is_valid().to_numpy(zero_copy_only=False), piece)
         for start, end in pairwise([*np.flatnonzero(opens), len(batch)]):
             yield batch.slice(start, end - start)
@@ -90,9 +93,9 @@ class _Field:
         self.zone = np.tile([-np.inf, np.inf, -np.inf, np.inf], (len(self.clock), 1))
         self.zone[snapshot_of_row[has_zone]] = zones.flatten().to_numpy().reshape(-1, 4)
 
-        tiles = rows["cells"].combine_chunks()
-        snapshot_of_cell = np.repeat(snapshot_of_row, tiles.value_lengths().fill_null(0).to_numpy())
-        self.cells = CellSearch(snapshot_of_cell, *(values.to_numpy() for values in tiles.flatten().flatten()))
+        lists = [rows[name].combine_chunks() for name in _LISTS]
+        snapshot_of_cell = np.repeat(snapshot_of_row, lists[0].value_lengths().fill_null(0).to_numpy())
+        self.cells = CellSearch(snapshot_of_cell, *(values.flatten().to_numpy() for values in lists))
 
     def sample(self, clock: np.ndarray, lat: np.ndarray, lon: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
         """Per object the winning snapshot and cell, or ``_NONE``, and whether it has left a zone that it needs."""

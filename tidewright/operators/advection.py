@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tidewright.catalog import Catalog
 from tidewright.functions import times
 from tidewright.functions.numbers import exact
-from tidewright.kernels.stepping import Rules, step_partition
+from tidewright.kernels.stepping import CELL_VALUES, Rules, step_partition
 from tidewright.operators.snapshots import SnapshotList
 from tidewright.operators.zoning import Groups, Objects, Zoning, time_after
 from tidewright.sizing import spread
@@ -135,7 +135,11 @@ def _move(groups: Groups, paths: DataFrame | None, catalog: Catalog, rules: Rule
         objects = objects.unionByName(_positions_ahead(groups.objects, paths), allowMissingColumns=True)
         outcome = f"{_OUTCOME}, {_ON_PATH}"
     clock = F.unix_micros("obs_time") * rules.sign
-    field = groups.field.withColumns({"clock": clock, "res_rank": catalog.tier_rank()}).drop("obs_time")
+
+    # Four lists of floats take a third of the bytes of one list of structs.
+    lists = {f"{name}_list": F.col("cells")[name] for name in CELL_VALUES}
+    field = groups.field.withColumns({"clock": clock, "res_rank": catalog.tier_rank()} | lists)
+    field = field.drop("obs_time", "cells")
 
     # The rows of objects and of known positions have no clock, so they sort ahead of their group's cells.
     together = spread(objects.unionByName(field, allowMissingColumns=True), "group", waves=TASK_WAVES)

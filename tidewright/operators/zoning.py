@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tidewright.catalog import Catalog
 from tidewright.functions import geo, times
-from tidewright.kernels.stepping import Rules
+from tidewright.kernels.stepping import CELL_VALUES, Rules
 from tidewright.operators import snapshots, tile_index, tile_search
+from tidewright.operators.grouping import packed
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.tile_index import TILE, TileIndex, tile_position
 from tidewright.schemas import EDGES, SNAPSHOT
@@ -33,8 +34,11 @@ from tidewright.sources.staging import stage, stage_and_measure, stage_for_join
 # These shape the work, never the result. A cell takes 16 bytes. Every part of a crowd needs its own copy of the
 # cells, so a crowd is parted only where its steps outweigh them.
 OBJECTS_PER_GROUP = 400_000
-MAX_GROUP_CELLS = 4_000_000
 MAX_WHOLE_SNAPSHOT_CELLS = 500_000
+
+# Cells stream through their task, so the load bounds its time and not its memory. The parts of a split group need much
+# the same cells, so the limit is about what a fully covered region with its zones holds over ten days.
+MAX_GROUP_CELLS = 128_000_000
 MAX_SPLIT = 4
 
 # Zones allow for one very fast hour and then grow at about one knot, up to about a fifth of a region.
@@ -195,7 +199,10 @@ def _salted(named: DataFrame, count: int, together: Sequence[str]) -> DataFrame:
 
 def _pack_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows travel as arrays, so that copying and sorting them costs per tile and not per cell."""
-    return rows.groupBy(keys).agg(F.collect_list(F.struct("lat", "lon", "u", "v")).alias("cells"))
+    pack = F.struct(*[f"{name}_list" for name in CELL_VALUES])
+    gathered = packed(rows, keys, CELL_VALUES).repartition(*keys).groupBy(keys).agg(F.collect_list(pack).alias("packs"))
+    lists = gathered.select(*keys, *[F.flatten(f"packs.{name}_list").alias(name) for name in CELL_VALUES])
+    return lists.select(*keys, F.sort_array(F.arrays_zip(*CELL_VALUES)).alias("cells"))
 
 
 def _border_pieces(zones: DataFrame) -> DataFrame:
