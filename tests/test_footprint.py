@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table, write_folder
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tidewright.analytics import tiers
-from tidewright.kernels import projection
+from tidewright.kernels import projection, search
 from tidewright.lookups import points, validation
 from tidewright.models import reconstruction
 from tidewright.operators import advection, nearest, zoning
@@ -159,3 +159,13 @@ def test_cells_reach_drifting_objects_as_plain_lists_of_floats(spark, monkeypatc
     assert rows_of(ends, "u", "v") == [(0.125, 0.25)]
     (rows,) = shuffled
     assert not [kind for _, kind in rows.dtypes if kind.startswith("array<struct")]
+
+
+def test_probes_with_every_line_in_reach_are_searched_in_little_memory():
+    # Two shores of a thousand lines each, and probes far out between them.
+    lat, lon = np.repeat(np.arange(1000) / 1024, 2), np.tile([-5.0, 6.0], 1000)
+    cells, lines = search.CellSearch(np.zeros(2000, int), lat, lon, lat, lon), np.arange(2000) % 1000
+    probes = np.zeros(2000, int), lines / 1024, np.zeros(2000)
+
+    assert peak_megabytes(lambda: cells.nearest(*probes)) < 30
+    assert cells.nearest(*probes).cell.tolist() == (2 * lines).tolist()

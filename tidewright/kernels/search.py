@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidewright.kernels.arrays import expand_ranges, pair_keys, run_starts, select
 from tidewright.kernels.packing import stretches, unpack_rows
 
 PROBES_PER_SEARCH = 4096
-ROWS_PER_SEARCH = 1_000_000
+LINE_VISITS_PER_SEARCH = 100_000
+ROWS_PER_SEARCH = 300_000
 
 # What a search adds to a probe.
 FOUND = "lat float, lon float, u float, v float, squared double"
@@ -61,10 +64,10 @@ class CellSearch:
 
             # The lines next to a probe give a distance, and the lines within that distance hold the answer.
             reach = np.zeros(len(lat[part]))
-            guesses = _closest(self._candidates(*probes, reach, count), count)
+            guesses = self._closest_within(*probes, reach, count)
             np.maximum.at(reach, guesses.probe, np.sqrt(guesses.squared) * (1 + 1e-9) - slack[part][guesses.probe])
             reach = self._reach_in_latitude(snapshot[part], lon[part], reach)
-            best = _closest(self._candidates(*probes, reach, count), count)
+            best = self._closest_within(*probes, reach, count)
             found.append(best._replace(probe=best.probe + start))
         return _concatenate(found)
 
@@ -75,15 +78,26 @@ class CellSearch:
         with np.errstate(over="ignore"):
             return np.sqrt((reach - aside).clip(0) * (reach + aside).clip(0))
 
-    def _candidates(
+    def _closest_within(
         self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, reach: np.ndarray, count: int
     ) -> Matches:
-        """The ``count`` cells either side of each probe, on the lines within ``reach`` and ``count`` lines beyond."""
+        """Each probe's ``count`` nearest cells on the lines within ``reach`` and ``count`` lines beyond.
+
+        A far probe may have every line in reach, so probes are taken in runs that visit a bounded number of lines.
+        """
         own_lines = [np.searchsorted(self._line_snapshot, snapshot, side) for side in ("left", "right")]
         south = np.searchsorted(self._line_keys, pair_keys(snapshot, lat - reach)) - count
         north = np.searchsorted(self._line_keys, pair_keys(snapshot, lat + reach)) + count
-        probe, line = expand_ranges(south.clip(*own_lines), north.clip(*own_lines))
+        south, north = south.clip(*own_lines), north.clip(*own_lines)
 
+        found, run = [], np.cumsum(north - south) // LINE_VISITS_PER_SEARCH
+        for start, end in pairwise([*np.flatnonzero(run_starts(run)), len(run)]):
+            probe, line = expand_ranges(south[start:end], north[start:end])
+            found.append(_closest(self._candidates(probe + start, line, lat, lon, count), count))
+        return _concatenate(found)
+
+    def _candidates(self, probe: np.ndarray, line: np.ndarray, lat: np.ndarray, lon: np.ndarray, count: int) -> Matches:
+        """The ``count`` cells either side of each ``probe`` on its ``line``."""
         own_cells = self._line_start[line], self._line_start[line + 1]
         first_east = np.searchsorted(self._cell_keys, pair_keys(line, lon[probe]))
         visit, cell = expand_ranges((first_east - count).clip(*own_cells), (first_east + count).clip(*own_cells))
@@ -106,8 +120,15 @@ def nearest_in_bundle(probes: pa.Table, rows: pa.Table, count: int) -> pa.Table:
 
 
 def nearest_in_packs(probes: pa.Table, packs: pa.Table, count: int) -> pa.Table:
-    """:func:`nearest_in_bundle` for rows that are packed by ``snapshot_id``."""
-    return nearest_in_bundle(probes, unpack_rows(packs, ["snapshot_id"], ["lat", "lon", "u", "v"]), count)
+    """:func:`nearest_in_bundle` for rows that are packed by ``snapshot_id``, unpacking a few snapshots at a time."""
+    asked = probes["snapshot_id"].to_numpy()
+    snapshots, of_pack = np.unique(packs["snapshot_id"].to_numpy(), return_inverse=True)
+    turn = np.cumsum(np.bincount(of_pack, pc.list_value_length(packs["lat_list"]).to_numpy())) // ROWS_PER_SEARCH
+    found = []
+    for number in np.union1d(turn, [0]):
+        rows = unpack_rows(packs.filter(turn[of_pack] == number), ["snapshot_id"], ["lat", "lon", "u", "v"])
+        found.append(nearest_in_bundle(probes.filter(np.isin(asked, snapshots[turn == number])), rows, count))
+    return pa.concat_tables(found)
 
 
 def nearest_in_scan(probes: pa.Table, batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
