@@ -6,10 +6,12 @@ import math
 import tracemalloc
 from collections.abc import Callable
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -17,7 +19,7 @@ from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, re
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tidewright.analytics import tiers
 from tidewright.kernels import projection, search
-from tidewright.lookups import points, validation
+from tidewright.lookups import areas, jobs, points, validation
 from tidewright.models import reconstruction
 from tidewright.operators import advection, nearest, zoning
 from tidewright.operators.salting import SaltedSide
@@ -169,3 +171,30 @@ def test_probes_with_every_line_in_reach_are_searched_in_little_memory():
 
     assert peak_megabytes(lambda: cells.nearest(*probes)) < 30
     assert cells.nearest(*probes).cell.tolist() == (2 * lines).tolist()
+
+
+def area_requests(*edges: tuple) -> DataFrame:
+    return table("area_requests", numbered((*box, iso(), "2km") for box in edges))
+
+
+def test_area_rows_meet_their_boxes_as_whole_tiles():
+    lat, _ = cell("2km", 12, 0)
+    checked = validation.check_areas(area_requests((lat - 1e-3, lat + 1e-3, -130.0, -115.0)), CATALOG)
+
+    answers = areas.answer_areas(checked, staging.stage(table("observations", square("2km", 80)).coalesce(1)), CATALOG)
+
+    # The box crosses at most eleven tiles, and each is gathered, joined and numbered as one row.
+    assert shuffled_rows(answers) <= 3 * 11
+    assert rows_of(answers, "seq") == [(seq,) for seq in range(1, 81)]
+
+
+def test_area_answers_are_written_in_order(output):
+    requests = area_requests(*[(30.0, 50.0, -130.0, -115.0)] * 20)
+
+    jobs.run_area_lookup(requests, table("observations", square("2km", 20)[::-1] * 2), CATALOG, output)
+
+    files = [pq.read_table(path).to_pylist() for path in Path(output.path("answers")).glob("*.parquet")]
+    assert sum(map(len, files)) == 20 * 800
+    for rows in files:
+        assert rows == sorted(rows, key=lambda row: (row["request_id"], row["seq"]))
+        assert rows == sorted(rows, key=lambda row: (row["request_id"], row["lat"], row["lon"]))

@@ -34,7 +34,8 @@ def run_series_lookup(requests: DataFrame, source: Source, catalog: Catalog, out
     """Write ``answers``, each series in time order, and the invalid or unanswered requests as ``rejected``."""
     checked = stage(validation.check_series(requests))
     observations, sizes = _rows_and_sizes(source, checked, catalog)
-    return _write_lists(checked, series.answer_series(checked, observations, catalog, sizes=sizes), output)
+    answers = series.answer_series(checked, observations, catalog, sizes=sizes)
+    return _write_lists(checked, answers.sortWithinPartitions("request_id", "seq"), output)
 
 
 def run_area_lookup(requests: DataFrame, source: Source, catalog: Catalog, output: Output) -> DataFrame:
@@ -56,6 +57,7 @@ def _rows_and_sizes(source: Source, checked: DataFrame, catalog: Catalog) -> tup
 
 
 def _write_lists(checked: DataFrame, answers: DataFrame, output: Output) -> DataFrame:
-    written = output.table("answers", answers, order=["request_id", "seq"])
+    """Write ``answers``, whose partitions are already in the order of request and ``seq``."""
+    written = output.table("answers", answers)
     output.table("rejected", validation.without_answer(checked, written.where("seq = 1")))
     return written

@@ -48,12 +48,14 @@ class SaltedSide:
     def prefilter(self, other: DataFrame) -> DataFrame:
         """Drop rows of ``other`` that match no key before they are shuffled, as far as a broadcast can tell.
 
-        Keys that fit are broadcast themselves. Up to 64 times as many are broadcast as one hashed bit each, which lets
-        some other rows through. Beyond that nothing is dropped, and the join does the work.
+        Keys that fit are broadcast as 64-bit hashes, which Spark looks up faster than several columns. Up to 64 times
+        as many are broadcast as one hashed bit each, which lets some other rows through. Beyond that nothing is
+        dropped, and the join does the work.
         """
         if sizing.fits_broadcast(self.max_groups):
             wanted = self.rows if self.max_groups == self.row_count else self._salts
-            return other.join(F.broadcast(wanted.select(self.keys)), self.keys, "left_semi")
+            hashes = F.broadcast(wanted.select(F.xxhash64(*self.keys).alias("wanted_hash")))
+            return other.join(hashes, F.xxhash64(*self.keys) == F.col("wanted_hash"), "left_semi")
         if sizing.fits_broadcast(self.max_groups // _WORD_BITS):
             return self._filter_by_bitmap(other, words=sizing.MAX_BROADCAST_ROWS)
         return other

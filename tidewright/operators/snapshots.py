@@ -66,11 +66,12 @@ class RequestedBoxes:
 
     def __init__(self, boxes: DataFrame) -> None:
         slots = F.explode(F.sequence(_slot("window_start"), _slot("window_end")))
+        hashed = boxes.select("tier", slots.alias("slot")).select(F.xxhash64("tier", "slot").alias("tier_slot"))
         self._windows, self._places, self._slots = concurrently(
             boxes.sparkSession,
             lambda: RequestedWindows(boxes),
             lambda: Places.requested_by(boxes),
-            lambda: stage_for_join(boxes.select("tier", slots.alias("slot")).distinct()),
+            lambda: stage_for_join(hashed.distinct()),
         )
 
     def rows(self, observations: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ class RequestedBoxes:
         return self._in_slots(self._places.tiles(tile_counts))
 
     def _in_slots(self, rows: DataFrame) -> DataFrame:
-        is_wanted = (F.col("resolution") == F.col("tier")) & (_slot("obs_time") == F.col("slot"))
+        is_wanted = F.xxhash64("resolution", _slot("obs_time")) == F.col("tier_slot")
         return self._windows.narrow(rows).join(self._slots, is_wanted, "left_semi")
 
 
