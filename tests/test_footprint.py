@@ -21,7 +21,7 @@ from tidewright.analytics import tiers
 from tidewright.kernels import projection, search
 from tidewright.lookups import areas, jobs, points, validation
 from tidewright.models import reconstruction
-from tidewright.operators import advection, nearest, zoning
+from tidewright.operators import advection, boxes, nearest, zoning
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.tile_index import TILE, TileIndex, Tiling, count_tiles
 from tidewright.plans import buoys, sql
@@ -198,3 +198,15 @@ def test_area_answers_are_written_in_order(output):
     for rows in files:
         assert rows == sorted(rows, key=lambda row: (row["request_id"], row["seq"]))
         assert rows == sorted(rows, key=lambda row: (row["request_id"], row["lat"], row["lon"]))
+
+
+def test_wide_boxes_share_the_totals_of_the_tiles_that_they_enclose(staged, monkeypatch):
+    monkeypatch.setattr(boxes, "TILING", Tiling(cells=2, fan_out=8))
+    requests = area_requests(*[(30.0 - number / 8, 50.0, -130.0, -115.0) for number in range(50)])
+    observations = observations_of(*square("2km", 40), reading("2km", 0, 3, 3, 9, 9))
+
+    totals = areas.summarise_areas(validation.check_areas(requests, CATALOG), observations, CATALOG)
+
+    assert rows_of(totals, "matched_rows", "readings", "mean_u") == [(1601, 1600, 19.5 / 64)] * 50
+    # Fifty boxes with 400 tiles each would make 20,000 pairs.
+    assert max(frame.count() for frame in staged) < 1000

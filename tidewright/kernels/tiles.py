@@ -13,6 +13,7 @@ from tidewright.kernels.arrays import run_starts
 ROWS_PER_SORT = 100_000
 
 STRIPS = "strips array<struct<lat: float, cells: array<struct<lon: float, u: float, v: float>>>>"
+SUBTOTAL = "matched_rows bigint, readings bigint, sum_u double, sum_v double, sum_speed double, max_speed double"
 
 _ORDER = ["lat", "lon", "u", "v"]
 
@@ -26,6 +27,22 @@ def cut_into_strips(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(keys | {"strips": _as_lists(strips, run_starts(tile[opens]))})
 
 
+def merge_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each reading's lowest row, with the ``copies`` of all its rows, and add each tile's ``SUBTOTAL``."""
+    for keys, tile, rows in _sorted_pieces(batches):
+        lowest = np.flatnonzero(run_starts(tile, rows["lat"].to_numpy(), rows["lon"].to_numpy()))
+        copies = np.add.reduceat(rows["copies"].to_numpy(), lowest)
+        readings = {name: rows[name].take(lowest) for name in _ORDER} | {"copies": pa.array(copies)}
+        opens = run_starts(tile[lowest])
+        lists = {f"{name}_list": _as_lists(values, opens) for name, values in readings.items()}
+
+        u, v = (readings[name].to_numpy(zero_copy_only=False).astype(float) for name in ("u", "v"))
+        speed, firsts = np.sqrt(u * u + v * v), np.flatnonzero(opens)
+        added = {"matched_rows": copies, "readings": np.ones_like(copies), "sum_u": u, "sum_v": v, "sum_speed": speed}
+        sums = {name: np.add.reduceat(values, firsts) for name, values in added.items()}
+        yield pa.record_batch(keys | lists | sums | {"max_speed": np.maximum.reduceat(speed, firsts)})
+
+
 def _sorted_pieces(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, dict[str, pa.Array]]]:
