@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import math
 import tracemalloc
 from collections.abc import Callable
@@ -19,7 +21,7 @@ from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, re
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tidewright.analytics import tiers
 from tidewright.kernels import projection, search
-from tidewright.lookups import areas, jobs, points, validation
+from tidewright.lookups import areas, documents, jobs, points, validation
 from tidewright.models import reconstruction
 from tidewright.operators import advection, boxes, nearest, zoning
 from tidewright.operators.salting import SaltedSide
@@ -210,3 +212,14 @@ def test_wide_boxes_share_the_totals_of_the_tiles_that_they_enclose(staged, monk
     assert rows_of(totals, "matched_rows", "readings", "mean_u") == [(1601, 1600, 19.5 / 64)] * 50
     # Fifty boxes with 400 tiles each would make 20,000 pairs.
     assert max(frame.count() for frame in staged) < 1000
+
+
+def test_reading_documents_take_a_fraction_of_their_text_on_disk(output):
+    checked = validation.check_areas(area_requests((30.0, 50.0, -130.0, -115.0)), CATALOG)
+    answers = areas.answer_areas(checked, table("observations", square("2km", 40)), CATALOG)
+
+    ((text,),) = rows_of(documents.export_lists(answers, output, "area"), "document")
+
+    stored = b"".join(path.read_bytes() for path in Path(output.path("area")).glob("part-*"))
+    assert len(stored) < len(text) / 4
+    assert json.loads(gzip.decompress(stored))["document"] == json.loads(text)

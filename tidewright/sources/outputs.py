@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewright.sources.folders import shared_root
 
+# Documents repeat their keys in every object, so even the fastest gzip shrinks them to a fraction. One task has to
+# read a compressed file, so files are kept short.
+_DOCUMENT_FILES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "20000"}
+
 
 class Output:
     """Named results under one folder; by default a new one in the cluster's shared folder.
@@ -35,8 +39,8 @@ class Output:
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def documents(self, name: str, rows: DataFrame, schema: str) -> DataFrame:
-        """Write ``rows`` as JSON lines, nulls included, and return them as read back with ``schema``."""
-        rows.write.json(self.path(name), ignoreNullFields=False)
+        """Write ``rows`` as gzipped JSON lines, nulls included, and return them as read back with ``schema``."""
+        rows.write.options(**_DOCUMENT_FILES).json(self.path(name), ignoreNullFields=False)
         return self.spark.read.schema(schema).json(self.path(name), mode="FAILFAST")
 
     def message(self, name: str, texts: DataFrame) -> None:
