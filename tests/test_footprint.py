@@ -26,7 +26,7 @@ from tidewright.models import reconstruction
 from tidewright.operators import advection, boxes, nearest, zoning
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.tile_index import TILE, TileIndex, Tiling, count_tiles
-from tidewright.plans import buoys, sql
+from tidewright.plans import buoys, drift, sql
 from tidewright.sources import staging
 
 
@@ -223,3 +223,13 @@ def test_reading_documents_take_a_fraction_of_their_text_on_disk(output):
     stored = b"".join(path.read_bytes() for path in Path(output.path("area")).glob("part-*"))
     assert len(stored) < len(text) / 4
     assert json.loads(gzip.decompress(stored))["document"] == json.loads(text)
+
+
+def stored_steps(staged: list[DataFrame]) -> list[DataFrame]:
+    return [frame.where("state IS NULL").select("point.*") for frame in staged if "point" in frame.columns]
+
+
+def test_comparing_tiers_stores_only_the_last_position_of_a_track(spark, awkward_dir, staged):
+    compared = drift.drift_forced_tier(spark, awkward_dir).count()
+
+    assert sum(steps.where("lat IS NOT NULL").count() for steps in stored_steps(staged)) == 2 * compared > 0

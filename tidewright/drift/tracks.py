@@ -71,18 +71,20 @@ def compare_forced_tier(checked: DataFrame, observations: DataFrame, catalog: Ca
         .withColumn("tier", F.when(F.col("forced"), F.col("resolution")))
         .withColumn("seed", F.struct("request_id", "resolution", "forced"))
     )
-    points = _with_shown_positions(advect(both_ways, observations, catalog), "lat", "lon")
+    last_position = [F.when(F.col("step") == F.col("steps"), F.col(name)).alias(name) for name in ("lat", "lon")]
+    report = [F.col("seed"), *last_position, _has_no_data().alias("no_data")]
+    points = _with_shown_positions(advect(both_ways, observations, catalog, report=report), "lat", "lon")
     forced = F.col("seed.forced")
 
     def at_end(coordinate: str, of_track: Column) -> Column:
-        return F.max(F.when(of_track & (F.col("step") == F.col("steps")), F.col(coordinate)))
+        return F.max(F.when(of_track, F.col(coordinate)))
 
     ends = points.groupBy("seed.request_id", "seed.resolution").agg(
         at_end("lat", forced).alias("end_lat"),
         at_end("lon", forced).alias("end_lon"),
         at_end("lat", ~forced).alias("auto_lat"),
         at_end("lon", ~forced).alias("auto_lon"),
-        F.count_if(forced & _has_no_data()).cast("int").alias("gap_steps"),
+        F.count_if(forced & F.col("no_data")).cast("int").alias("gap_steps"),
     )
     separation = geo.great_circle_nm("end_lat", "end_lon", "auto_lat", "auto_lon")
     return ends.withColumn("separation_nm", F.round(separation, DISTANCE_DIGITS))
