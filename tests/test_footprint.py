@@ -233,3 +233,9 @@ def test_comparing_tiers_stores_only_the_last_position_of_a_track(spark, awkward
     compared = drift.drift_forced_tier(spark, awkward_dir).count()
 
     assert sum(steps.where("lat IS NOT NULL").count() for steps in stored_steps(staged)) == 2 * compared > 0
+
+
+def test_search_areas_store_nothing_of_a_step_but_its_position(spark, awkward_dir, staged):
+    drift.drift_search_area(spark, awkward_dir)
+
+    assert {tuple(steps.columns) for steps in stored_steps(staged)} == {("request_id", "step", "lat", "lon")}

@@ -101,8 +101,12 @@ def search_areas(
         .withColumn("lon_offset", offsets)
         .withColumns({"lat": F.expr("lat + lat_offset"), "lon": F.expr("lon + lon_offset")})
     )
-    points = advect(starts, observations, catalog).withColumnRenamed("seed", "request_id")
-    clouds = points.groupBy("request_id", "step").agg(
+    report = [F.col("seed").alias("request_id"), *map(F.col, ["step", "lat", "lon"])]
+    points = advect(starts, observations, catalog, report=report)
+
+    # Bare points are smaller than partial aggregates, which would hold the same points and their sums and edges too.
+    by_hour = points.repartition("request_id").groupBy("request_id", "step")
+    clouds = by_hour.agg(
         F.avg("lat").alias("centre_lat"),
         F.avg("lon").alias("centre_lon"),
         *geo.bounding_box(),
