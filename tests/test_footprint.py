@@ -28,6 +28,7 @@ from tidewright.operators.salting import SaltedSide
 from tidewright.operators.tile_index import TILE, TileIndex, Tiling, count_tiles
 from tidewright.plans import buoys, drift, sql
 from tidewright.sources import staging
+from tidewright.streaming.live_tables import CoverageBoard
 
 
 @pytest.fixture
@@ -239,3 +240,13 @@ def test_search_areas_store_nothing_of_a_step_but_its_position(spark, awkward_di
     drift.drift_search_area(spark, awkward_dir)
 
     assert {tuple(steps.columns) for steps in stored_steps(staged)} == {("request_id", "step", "lat", "lon")}
+
+
+def test_the_coverage_board_finds_new_cells_a_line_at_a_time(spark, output, staged):
+    board = CoverageBoard(spark, output.folder)
+
+    board.absorb(observations_of(*square("2km", 20), ("2km", at(), 0.0, 0.0, 1.0, 1.0)))
+    board.absorb(observations_of(*square("2km", 30, 0.5) * 2, ("2km", at(), -0.0, -0.0, 1.0, 1.0)))
+
+    assert rows_of(board.read(), "total_rows", "cells") == [(2202, 901)]
+    assert max(frame.count() for frame in staged) == 31

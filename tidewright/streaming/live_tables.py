@@ -10,7 +10,7 @@ from tidewright.catalog import Catalog
 from tidewright.functions import currents, geo, times
 from tidewright.ingest.late_data import DELIVERY_ORDER
 from tidewright.operators.filters import with_day
-from tidewright.operators.grouping import last_by
+from tidewright.operators.grouping import last_by, packed
 from tidewright.schemas import CELL
 from tidewright.sources.grid_csv import good_lines
 from tidewright.sources.staging import stage
@@ -74,8 +74,22 @@ class CoverageBoard:
 
     def absorb(self, observations: DataFrame, batch: Batch | None = None) -> None:
         """Add one batch. The totals go first, because a repeat after a stop must still find its cells unseen."""
-        gains = stage(self._gains_per_cell(observations))
-        old_and_new = self.totals.read_touched_by(gains).unionByName(gains.select(self.totals.schema.names))
+        rows = with_day(observations).withColumn("hour_start", times.hour_start("obs_time"))
+        gains = stage(
+            rows.groupBy("resolution", "hour_start", "obs_day").agg(
+                F.count("*").alias("total_rows"),
+                F.lit(0).alias("cells"),
+                F.sum(currents.speed()).alias("sum_speed"),
+                F.max(currents.speed()).alias("max_speed"),
+            )
+        )
+        unseen = stage(_unseen_cells(rows, self.seen.read_touched_by(gains)))
+        new_cells = unseen.select("resolution", "hour_start", F.size("lons").alias("cells"))
+        old_and_new = (
+            self.totals.read_touched_by(gains)
+            .unionByName(gains.drop("obs_day"))
+            .unionByName(new_cells, allowMissingColumns=True)
+        )
         totals = old_and_new.groupBy("resolution", "hour_start").agg(
             F.sum("total_rows").alias("total_rows"),
             F.sum("cells").alias("cells"),
@@ -83,24 +97,28 @@ class CoverageBoard:
             F.max("max_speed").alias("max_speed"),
         )
         self.totals.replace(totals, ["hour_start"], batch)
-        self.seen.append(gains.where("cells = 1"), batch=batch)
+        self.seen.append(unseen.withColumn("lon", F.explode("lons")), batch=batch)
 
     def read(self) -> DataFrame:
         """The board as of the last batch."""
         mean_speed = (F.col("sum_speed") / F.col("total_rows")).alias("mean_speed")
         return self.totals.read().select("resolution", "hour_start", "total_rows", "cells", mean_speed, "max_speed")
 
-    def _gains_per_cell(self, observations: DataFrame) -> DataFrame:
-        """What a batch adds per cell and hour. ``cells`` is 1 if the hour has not had that cell before, else 0."""
-        cell_hour = self.seen.schema.names
-        rows = with_day(observations).withColumn("hour_start", times.hour_start("obs_time"))
-        per_cell = rows.groupBy(cell_hour).agg(
-            F.count("*").alias("total_rows"),
-            F.sum(currents.speed()).alias("sum_speed"),
-            F.max(currents.speed()).alias("max_speed"),
-        )
-        already_seen = self.seen.read_touched_by(rows).withColumn("cells", F.lit(0))
-        return per_cell.join(already_seen, cell_hour, "left").fillna(1, ["cells"])
+
+def _unseen_cells(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per tier, hour and latitude, the distinct ``lons`` that ``rows`` have and ``seen`` lacks.
+
+    Cells are shuffled as lists of longitudes, which the width of the tier's grid bounds.
+    """
+    line = [name for name in seen.columns if name != "lon"]
+
+    def lines(cells: DataFrame, name: str) -> DataFrame:
+        without_negative_zero = cells.withColumn("lon", F.col("lon") + F.lit(0).cast("float"))
+        return packed(without_negative_zero, line, ["lon"]).select(*line, F.array_distinct("lon_list").alias(name))
+
+    both = lines(rows, "offered").unionByName(lines(seen, "known"), allowMissingColumns=True)
+    lons = F.array_except(*[F.flatten(F.collect_list(name)) for name in ("offered", "known")])
+    return both.groupBy(line).agg(lons.alias("lons"))
 
 
 def _newest_per_cell(rows: DataFrame) -> DataFrame:

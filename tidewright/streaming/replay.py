@@ -23,7 +23,8 @@ class Replay:
     def __init__(self, rows: DataFrame, folder: str, ordered_by: str | None = None) -> None:
         self.rows = rows
         self.folder = folder
-        if ordered_by is None:
+        self._is_dealt = ordered_by is None
+        if self._is_dealt:
             self._instalment = F.pmod(F.xxhash64(*rows.columns), DELIVERIES)
         else:
             self._instalment = _instalment_by_time(rows, F.unix_micros(ordered_by))
@@ -34,7 +35,10 @@ class Replay:
 
     def deliver(self, instalment: int) -> None:
         """Add one instalment, counted from 0, to the folder."""
-        self.rows.where(self._instalment == instalment).hint("rebalance").write.mode("append").parquet(self.folder)
+        rows = self.rows.where(self._instalment == instalment)
+
+        # Dealing leaves every task the same share of its rows, so the files are even without a shuffle.
+        (rows if self._is_dealt else rows.hint("rebalance")).write.mode("append").parquet(self.folder)
 
 
 def run_replays(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
