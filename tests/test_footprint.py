@@ -250,3 +250,13 @@ def test_the_coverage_board_finds_new_cells_a_line_at_a_time(spark, output, stag
 
     assert rows_of(board.read(), "total_rows", "cells") == [(2202, 901)]
     assert max(frame.count() for frame in staged) == 31
+
+
+def test_sampling_stores_each_reading_once_and_without_its_hash(staged):
+    checked = validation.check_areas(area_requests((30.0, 50.0, -130.0, -115.0)), CATALOG)
+
+    sample = areas.sample_areas(checked, table("observations", square("2km", 20) * 3), CATALOG)
+
+    assert rows_of(sample, "matched_readings") == [(400,)] * 200
+    (cells,) = [frame.selectExpr("inline(cells)") for frame in staged if "cells" in frame.columns]
+    assert (cells.columns, cells.count()) == (["lat", "lon", "u", "v"], 400)

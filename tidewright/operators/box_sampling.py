@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from tidewright.functions import geo
 from tidewright.operators.boxes import overlapping_tiles
 from tidewright.operators.salting import SaltedSide
-from tidewright.operators.tile_index import TILE, TileIndex
+from tidewright.operators.tile_index import TILE, TileIndex, zipped_cells
 from tidewright.sources.staging import stage
 
 
 def sample_inside(index: TileIndex, boxes: DataFrame, key: str, size: int) -> DataFrame:
     """Up to ``size`` distinct readings per box, numbered by ``seq``, and the box's exact ``matched_readings``."""
     wanted = SaltedSide.of(overlapping_tiles(index, boxes, key), TILE)
-    cell = F.struct(F.xxhash64("obs_time", "lat", "lon").alias("hash"), "lat", "lon", "u", "v")
-    tiles = stage(index.readings(wanted).groupBy(TILE).agg(F.sort_array(F.collect_list(cell)).alias("cells")))
+    hashed = F.transform(zipped_cells("lat", "lon", "u", "v"), _with_hash)
+    tiles = stage(index.tile_readings(wanted).select(*TILE, F.sort_array(hashed)["cell"].alias("cells")))
 
     counted = wanted.join(tiles).withColumn("matches", F.size(_cells_inside())).drop("cells")
     quotas = _with_quota(_with_running_matches(counted, key), key, size)
@@ -35,6 +35,10 @@ def sample_inside(index: TileIndex, boxes: DataFrame, key: str, size: int) -> Da
     return drawn.select(key, seq.alias("seq"), "obs_time", "lat", "lon", "u", "v", "matched_readings")
 
 
+def _with_hash(cell: Column) -> Column:
+    return F.struct(F.xxhash64("obs_time", cell.lat, cell.lon).alias("hash"), cell.alias("cell"))
+
+
 def _cells_inside() -> Column:
     tested = F.filter("cells", lambda cell: geo.inside_box(cell.lat, cell.lon))
     return F.when(F.col("enclosed"), F.col("cells")).otherwise(tested)
