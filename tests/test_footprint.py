@@ -260,3 +260,10 @@ def test_sampling_stores_each_reading_once_and_without_its_hash(staged):
     assert rows_of(sample, "matched_readings") == [(400,)] * 200
     (cells,) = [frame.selectExpr("inline(cells)") for frame in staged if "cells" in frame.columns]
     assert (cells.columns, cells.count()) == (["lat", "lon", "u", "v"], 400)
+
+
+def test_drift_documents_take_a_fraction_of_their_text_on_disk(spark, awkward_dir, output):
+    texts = rows_of(drift.drift_documents(spark, awkward_dir, output.folder), "document")
+
+    stored = sum(path.stat().st_size for path in Path(output.folder).glob("*/part-*"))
+    assert 0 < stored < sum(len(text) for (text,) in texts) / 3
