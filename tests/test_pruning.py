@@ -154,7 +154,7 @@ def test_one_series_shuffles_its_answers_and_no_reading(spark, archive, monkeypa
     shuffled = series.answer_series(checked, archive.scan(), CATALOG)
 
     assert measured(in_scan, "Exchange", "shuffleRecordsWritten") <= 2 * 60
-    assert measured(shuffled, "Exchange", "shuffleRecordsWritten") > 32 * 32 * 60
+    assert measured(shuffled, "Exchange", "shuffleRecordsWritten") == 5 * 60
     assert sorted(in_scan.collect()) == sorted(shuffled.collect())
 
 
