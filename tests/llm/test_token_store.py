@@ -103,6 +103,25 @@ def test_encoding_word_by_word_equals_the_library(monkeypatch):
     check()
 
 
+def test_a_word_is_encoded_once_whatever_its_capitals_and_the_mark_after_it():
+    library = Tokenizer.from_file(WORD_TOKENIZER)
+    definition, text = library.to_str(), "Tide TIDE\n\ttide, café café. café, 2×. <|ENDOFTEXT|>"
+    ours = BatchTokenizer(definition, tokenizing.word_end_ids(definition))
+
+    ids, _ = ours.encode(pa.array([text]))
+
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(ours.words.to_pylist()) == [",", ".", "2×.", "<|ENDOFTEXT|>", "café", "tide"]
+
+
+def test_many_full_blocks_come_back_through_every_recount():
+    draw = np.random.default_rng(0)
+    blocks = [(draw.zipf(1.1 + lane / 50, MAX_BLOCK_IDS - lane) % 50_000).astype(np.uint32) for lane in range(70)]
+    frames = encode_blocks(blocks)
+    assert frames[-1:] == encode_blocks(blocks[-1:])
+    assert all(map(np.array_equal, decode_blocks(frames), blocks))
+
+
 @pytest.mark.parametrize("tokenizer_file", [WORD_TOKENIZER, BYTE_TOKENIZER], ids=["words", "bytes"])
 def test_odd_rows_come_back_in_order_across_shards_and_segments(spark, tmp_path, tokenizer_file):
     rows = with_odd_rows([prose(seed, 10 * seed) for seed in range(60)])[::-1]

@@ -1,7 +1,6 @@
 """The range coder's adaptive model, for many independent blocks, or *lanes*, side by side.
 
-Symbols are numbered from 0 in the order of their first use. Probabilities are whole parts of ``2 ** 22``.
-Every place that is looked up lies within its table; ``mode="wrap"`` is merely NumPy's fastest way to take one.
+It mixes the predictions of :mod:`.predictions`. Probabilities are whole parts of ``2 ** 22``.
 """
 
 from __future__ import annotations
@@ -10,8 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tidewright.llm.kernels.arrays import offsets_of
-
 PROBABILITY_BITS = 22
 LESSON_STEPS = 32
 
@@ -22,26 +19,40 @@ _LEAST_WEIGHT = _CERTAINTY >> 9
 # What the predictions share out among them for each symbol.
 _CREDIT = 1 << 8
 
-# Pairs of symbols are hashed into a table of this size per lane.
-_ORDER_TWO_SLOTS = 1 << 12
-_PAIR_MULTIPLIER = 2531
-
-# An entry of order 0 has a symbol's count in its low bits, and the counts of all lower symbols above them.
-_COUNT_BITS = 16
-_COUNT_MASK = (1 << _COUNT_BITS) - 1
-
-# Where both orders guess the same symbol, the stake of order 2 lies after that of order 1.
-_LATER_IF_EQUAL = np.array([[0], [1]], np.int32)
+# Shifting by this leaves all ones of a negative number, and else 0. NumPy takes an array faster than a Python number.
+_SIGN_SHIFT = np.array(31, np.int32)
 
 
 class Forecast(NamedTuple):
-    """The ``guesses`` of orders 1 and 2 with their ``stakes``, and the share of each of order 0's ``total`` counts."""
+    """The ``guesses`` of orders 1 and 2 with their ``stakes``, and the share of each of order 0's ``total`` slots."""
 
     guesses: np.ndarray
     stakes: np.ndarray
     unit: np.ndarray
     total: np.ndarray
-    n_used: np.ndarray
+
+    def interval(self, edges: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and the size of the share of the symbol between these ``edges``, and the stakes in it.
+
+        ``names`` are what the guesses call that symbol and the next.
+        """
+        earlier = self.guesses - names[:, None]
+        earlier >>= _SIGN_SHIFT
+        earlier &= self.stakes
+        bounds = self.unit * edges
+        bounds += earlier[:, 0]
+        bounds += earlier[:, 1]
+
+        # Only the novel symbol ends beyond the total, and it gets all that is left.
+        end = np.maximum(bounds[1], (self.total - edges[1]) & _CERTAINTY)
+        return bounds[0], end - bounds[0], earlier[1] - earlier[0]
+
+    def slot_at(self, point: np.ndarray) -> np.ndarray:
+        """A slot of the symbol whose interval holds ``point``, for guesses that name first slots."""
+        marks, past_one = self.unit * self.guesses, point - self.stakes
+        past_first = np.maximum(np.minimum(past_one[0], marks[1]), past_one[0] - self.stakes[1])
+        up_to_first = np.minimum(np.maximum(np.minimum(point, marks[1]), past_one[1]), marks[0])
+        return np.minimum(_quotient(np.maximum(past_first, up_to_first), self.unit), self.total)
 
 
 class Mixer:
@@ -58,72 +69,26 @@ class Mixer:
     lesson's intervals at once, with an axis of steps before the lanes. The decoder asks step by step.
     """
 
-    def __init__(self, n_lanes: int, n_symbols: int) -> None:
-        self.lanes = np.arange(n_lanes, dtype=np.int32)
-        self.width = n_symbols + 2
-        self.counts = np.zeros((self.width, n_lanes), np.int32)
-        self.n_learned, self.uncounted = 0, []
-
-        # The first symbol is always 0, so it need not be novel.
-        self.n_used = np.ones(n_lanes, np.int32)
-
-        # Orders 1 and 2 share one table of successors, and what concerns them has a leading axis for the order.
-        self.successors = np.full((self.width + _ORDER_TWO_SLOTS) * n_lanes, -1, np.int16)
-
+    def __init__(self, n_lanes: int) -> None:
         # Rows: novelty, order 1, order 2.
         self.credits = np.repeat([[6 * _CREDIT], [_CREDIT], [_CREDIT]], n_lanes, axis=1)
         self.chances = np.full((3, n_lanes), 10, np.int64)
         self._reweigh()
-        self._recount()
-
-    def contexts(self, second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The places in ``successors`` of what follows these symbols."""
-        pair = (second_last * _PAIR_MULTIPLIER + last) & (_ORDER_TWO_SLOTS - 1)
-        return self._places(np.array([last, self.width + pair]))
-
-    def forecast(self, guesses: np.ndarray, n_used: np.ndarray) -> Forecast:
-        """Share out the probability, given the successors of the contexts and the number of symbols used so far."""
-        guesses = guesses.astype(np.int32)
-        stakes = (self.weights if guesses.ndim == 2 else self.weights[:, None]) & _all_ones_if_negative(~guesses)
-        total = self.surplus + n_used
-        return Forecast(guesses, stakes, _quotient(self.not_novel - stakes[0] - stakes[1], total), total, n_used)
-
-    def interval(self, forecast: Forecast, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start and the size of a symbol's share, and the stakes in it. The novel symbol gets all that is left."""
-        entry = self.order_zero.take(self._places(symbol), mode="wrap")
-        earlier = forecast.stakes & _all_ones_if_negative(forecast.guesses - symbol)
-        won = forecast.stakes * (forecast.guesses == symbol)
-        start = forecast.unit * (entry >> _COUNT_BITS) + earlier[0] + earlier[1]
-        size = forecast.unit * (entry & _COUNT_MASK) + won[0] + won[1]
-        return start, size + (_CERTAINTY - start - size) * (symbol == forecast.n_used), won
-
-    def symbol_at(self, forecast: Forecast, point: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds ``point``. With the two guesses' stakes taken out, it is a table lookup."""
-        guesses, stakes, unit, total, _ = forecast
-        if self.owner is None:
-            self._index_slots()
-        beyond = point - unit * (self.order_zero.take(self._places(abs(guesses)), mode="wrap") >> _COUNT_BITS)
-        beyond -= stakes[::-1] & _all_ones_if_negative(guesses[::-1] - guesses - _LATER_IF_EQUAL)
-        passed = np.minimum(np.maximum(beyond, 0), stakes)
-        slot = np.minimum(_quotient(point - passed[0] - passed[1], unit), total)
-        return self.owner.take(self.slot_base + slot, mode="wrap")
-
-    def learn(self, symbols: np.ndarray, stakes: np.ndarray, won: np.ndarray, sizes: np.ndarray) -> None:
-        """Take in the symbols of one lesson, and how each was predicted."""
-        self.uncounted.append(symbols)
-        n_used = np.maximum(self.n_used, symbols.max(axis=0) + 1)
-        self.credits[0] += _CREDIT * (n_used - self.n_used)
+
+    def forecast(self, guesses: np.ndarray, total: np.ndarray) -> Forecast:
+        """Share out the probability among the ``guesses`` and the ``total`` slots of the symbols used so far."""
+        stakes = ~guesses
+        stakes >>= _SIGN_SHIFT
+        stakes &= self.weights if guesses.ndim == 2 else self.weights[:, None]
+        return Forecast(guesses, stakes, _quotient(self.not_novel - stakes[0] - stakes[1], total), total)
+
+    def learn(self, n_novel: np.ndarray, has_guessed: np.ndarray, won: np.ndarray, sizes: np.ndarray) -> None:
+        """Take in how the symbols of one lesson were predicted."""
+        self.credits[0] += _CREDIT * n_novel
         self.credits[1:] += _quotient(_CREDIT * won, sizes).sum(axis=1, dtype=np.int32)
-        self.chances[0] += len(symbols)
-        self.chances[1:] += (stakes > 0).view(np.int8).sum(axis=1, dtype=np.int8)
-        self.n_used, self.n_learned = n_used, self.n_learned + len(symbols)
+        self.chances[0] += len(sizes)
+        self.chances[1:] += has_guessed.view(np.int8).sum(axis=1, dtype=np.int8)
         self._reweigh()
-        if self.n_learned.bit_count() == 1:
-            self._recount()
-
-    def _places(self, rows: np.ndarray) -> np.ndarray:
-        """Where each lane has its entry. Tables have a row per symbol, so that the much-used ones lie together."""
-        return (rows * np.int32(len(self.lanes)) + self.lanes).astype(np.int64)
 
     def _reweigh(self) -> None:
         """Weigh each prediction by its mean credit, leaving order 0 its reserve. Old evidence fades."""
@@ -134,32 +99,7 @@ class Mixer:
         faded = self.chances - (self.chances >> 3)
         self.credits, self.chances = self.credits * faded // self.chances, faded
 
-    def _recount(self) -> None:
-        """Renew order 0: per symbol, the counts below it and its own. Symbols yet to come have a count of 1 waiting."""
-        while self.uncounted:
-            np.add.at(self.counts.ravel(), self._places(self.uncounted.pop()).ravel(), np.int32(1))
-
-        # Each step until the next recount can bring one new symbol.
-        frequency = np.maximum(self.counts[: self.n_used.max(initial=0) + self.n_learned + LESSON_STEPS + 1], 1)
-        below = np.zeros_like(frequency)
-        for symbol in range(1, len(below)):
-            np.add(below[symbol - 1], frequency[symbol - 1], out=below[symbol])
-        self.order_zero = (below << _COUNT_BITS) | frequency
-        self.surplus = below.take(self._places(self.n_used)) - self.n_used
-        self.owner = None
-
-    def _index_slots(self) -> None:
-        """For decoding: the symbol that owns each unit of order 0's counts."""
-        frequency = (self.order_zero & _COUNT_MASK).astype(np.int16).T
-        symbols = np.tile(np.arange(len(self.order_zero), dtype=np.int16), len(self.lanes))
-        self.owner = np.repeat(symbols, frequency.ravel())
-        self.slot_base = offsets_of(frequency.sum(axis=1))[:-1].astype(np.int32)
-
 
 def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     """``//`` for 32-bit integers from 0 up, without the cost of handling signs."""
     return (dividend.view(np.uint32) // divisor.view(np.uint32)).view(np.int32)
-
-
-def _all_ones_if_negative(values: np.ndarray) -> np.ndarray:
-    return values >> 31

@@ -29,6 +29,7 @@ import pyarrow as pa
 
 from tidewright.llm.kernels.arrays import offsets_of
 from tidewright.llm.kernels.context_mixer import LESSON_STEPS, PROBABILITY_BITS, Mixer
+from tidewright.llm.kernels.predictions import History, known_lessons
 
 MAX_BLOCK_IDS = 1 << 13
 
@@ -51,67 +52,72 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lengths = np.array([len(block) for block in blocks], np.int64)
     if ((lengths < 1) | (lengths > MAX_BLOCK_IDS)).any():
         raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
-    symbols, alphabets = np.zeros((len(blocks), lengths.max(initial=0)), np.int16), []
+    symbols, alphabets = np.zeros((len(blocks), _steps_for(lengths)), np.int16), []
     for lane, block in zip(symbols, blocks):
         numbered = pa.array(block).dictionary_encode()
         lane[: len(block)] = numbered.indices.to_numpy()
         alphabets.append(numbered.dictionary.to_numpy())
-    codes = _encode_symbols(np.ascontiguousarray(symbols.T), lengths, max(map(len, alphabets), default=0))
+    codes = _encode_symbols(symbols, lengths, max(map(len, alphabets), default=0))
     return [_frame(*parts) for parts in zip(blocks, alphabets, codes)]
 
 
 def decode_blocks(frames: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block. Raises :class:`DamagedBlock` if one fails a checksum."""
+    return list(decode_lazily(frames))
+
+
+def decode_lazily(frames: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """Like :func:`decode_blocks`, but a block's symbols are turned into ids and checked only when it is asked for."""
     if not frames:
-        return []
+        return
     lengths, checksums, alphabets, codes = zip(*map(_unframe, frames))
-    symbols = np.ascontiguousarray(_decode_symbols(codes, np.array(lengths), max(map(len, alphabets))).T)
-    blocks = [alphabet.take(lane[:length]) for alphabet, lane, length in zip(alphabets, symbols, lengths)]
-    if any(zlib.crc32(block) != checksum for block, checksum in zip(blocks, checksums)):
-        raise DamagedBlock("the decoded ids do not match their checksum")
-    return blocks
+    symbols = _decode_symbols(codes, np.array(lengths), max(map(len, alphabets)))
+    for alphabet, lane, length, checksum in zip(alphabets, symbols, lengths, checksums):
+        block = alphabet.take(lane[:length])
+        if zlib.crc32(block) != checksum:
+            raise DamagedBlock("the decoded ids do not match their checksum")
+        yield block
+
+
+def _steps_for(lengths: np.ndarray) -> int:
+    """The steps of as many whole lessons as the longest lane needs."""
+    return -(-int(lengths.max(initial=0)) // LESSON_STEPS) * LESSON_STEPS
+
 
+def _range_constants(kind: type) -> list[np.ndarray]:
+    """As arrays, since converting a Python number takes NumPy about as long as the work on a thousand lanes."""
+    return [np.array(number, kind) for number in (PROBABILITY_BITS, _LEAST_RANGE, _DIGIT_BITS)]
 
-def _intervals(steps: np.ndarray, n_symbols: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _intervals(symbols: np.ndarray, n_symbols: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Step by step, the start and the size of the interval of each lane's symbol."""
-    mixer = Mixer(steps.shape[1], n_symbols)
-    history = np.zeros((2, steps.shape[1]), np.int32)
-    for first in range(0, len(steps), LESSON_STEPS):
-        lesson = steps[first : first + LESSON_STEPS]
-        history = np.concatenate([history[-2:], lesson])
-        contexts = mixer.contexts(history[:-2], history[1:-1])
-        guesses, n_used = np.empty(contexts.shape, np.int16), np.empty(lesson.shape, np.int32)
-        for step, symbol in enumerate(lesson):
-            n_used[step] = np.maximum(n_used[step - 1], history[step + 1] + 1) if step else mixer.n_used
-            for order, places in enumerate(contexts[:, step]):
-                mixer.successors.take(places, out=guesses[order, step], mode="wrap")
-                mixer.successors[places] = symbol
-        forecast = mixer.forecast(guesses, n_used)
-        starts, sizes, won = mixer.interval(forecast, history[2:])
-        if first + LESSON_STEPS < len(steps):
-            mixer.learn(lesson, forecast.stakes, won, sizes)
+    mixer = Mixer(len(symbols))
+    for guesses, totals, edges, names in known_lessons(symbols, n_symbols):
+        starts, sizes, won = mixer.forecast(guesses, totals).interval(edges, names)
+        mixer.learn(np.maximum(totals[-1], edges[1, -1]) - totals[0], guesses >= 0, won, sizes)
         yield from zip(starts.astype(np.int64), sizes.astype(np.int64))
 
 
-def _encode_symbols(steps: np.ndarray, lengths: np.ndarray, n_symbols: int) -> list[bytes]:
+def _encode_symbols(symbols: np.ndarray, lengths: np.ndarray, n_symbols: int) -> list[bytes]:
     """Narrow each lane's range symbol by symbol. ``sums[i]`` is what was added to its low end at the i-th scale."""
     n_lanes = len(lengths)
     low, span = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_RANGE)
-    sums = np.zeros((len(steps) * (PROBABILITY_BITS + 1) // _DIGIT_BITS + 2, n_lanes), np.int64)
-    next_sum = np.arange(n_lanes)
+    sums = np.zeros((symbols.shape[1] * (PROBABILITY_BITS + 1) // _DIGIT_BITS + 2, n_lanes), np.int64)
+    all_sums, next_sum = sums.ravel(), np.arange(n_lanes)
+    probability_bits, least_range, digit_bits = _range_constants(np.int64)
     codes, ends = [b""] * n_lanes, set(lengths.tolist())
 
-    for step, (start, size) in enumerate(_intervals(steps, n_symbols), 1):
-        span >>= PROBABILITY_BITS
+    for step, (start, size) in enumerate(_intervals(symbols, n_symbols), 1):
+        span >>= probability_bits
         low += span * start
         span *= size
 
-        (narrow,) = (span < _LEAST_RANGE).nonzero()
+        (narrow,) = (span < least_range).nonzero()
         places = next_sum[narrow]
-        sums.put(places, low[narrow])
+        all_sums[places] = low[narrow]
         next_sum[narrow] = places + n_lanes
         low[narrow] = 0
-        span[narrow] <<= _DIGIT_BITS
+        span[narrow] <<= digit_bits
         if step in ends:
             for lane in np.flatnonzero(lengths == step):
                 codes[lane] = _carry(np.append(sums[: next_sum[lane] // n_lanes, lane], low[lane]))
@@ -124,45 +130,40 @@ def _carry(sums: np.ndarray) -> bytes:
     return (own + (overflow << _DIGIT_BITS)).to_bytes(4 * (len(sums) + 1))
 
 
-def _decode_symbols(codes: Sequence[bytes], lengths: np.ndarray, n_symbols: int) -> np.ndarray:
+def _decode_symbols(codes: Sequence[memoryview], lengths: np.ndarray, n_symbols: int) -> np.ndarray:
     """Follow the encoder's ranges. ``offset`` is how far above their low end the coded number lies."""
-    mixer = Mixer(len(codes), n_symbols)
-    digits = np.frombuffer(b"".join([*codes, bytes(4)]), ">u4").astype(np.uint32)
+    n_lanes, n_steps, ends = len(codes), _steps_for(lengths), set(lengths.tolist())
+    mixer, history = Mixer(n_lanes), History(n_lanes, n_steps, n_symbols)
+    digits = np.frombuffer(b"".join([*codes, bytes(4)]), ">u4")
     cursor = offsets_of([len(code) // 4 for code in codes])[:-1] + 2
-    offset = (digits[cursor - 2].astype(np.int64) << _DIGIT_BITS) | digits[cursor - 1]
-    span = np.full(len(codes), _FULL_RANGE)
-    steps, ends = np.zeros((lengths.max(), len(codes)), np.int16), set(lengths.tolist())
-    second_last = last = np.zeros(len(codes), np.int32)
-    n_used, lesson = mixer.n_used, []
-
-    for step in range(len(steps)):
-        if step in ends:
-            # A lane that has ended reads zeros, and so repeats its first symbol.
-            offset[lengths == step], cursor[lengths == step] = 0, len(digits)
-        contexts = mixer.contexts(second_last, last)
-        forecast = mixer.forecast(mixer.successors.take(contexts, mode="wrap"), n_used)
-        span >>= PROBABILITY_BITS
-        steps[step] = mixer.symbol_at(forecast, (offset // span).astype(np.int32))
-        for places in contexts:
-            mixer.successors[places] = steps[step]
-        second_last, last = last, steps[step].astype(np.int32)
-        n_used = np.maximum(n_used, last + 1)
-
-        start, size, won = mixer.interval(forecast, last)
-        lesson.append((forecast.stakes, won, size))
-        if len(lesson) == LESSON_STEPS and step + 1 < len(steps):
-            predictions = (np.array(parts).swapaxes(0, -2) for parts in zip(*lesson))
-            mixer.learn(steps[step + 1 - LESSON_STEPS : step + 1], *predictions)
-            lesson.clear()
-        offset -= span * start
-        span *= size
-
-        (narrow,) = (span < _LEAST_RANGE).nonzero()
-        places = cursor[narrow]
-        offset[narrow] = (offset[narrow] << _DIGIT_BITS) | digits.take(places, mode="clip")
-        cursor[narrow] = places + 1
-        span[narrow] <<= _DIGIT_BITS
-    return steps
+    offset = (digits[cursor - 2].astype(np.uint64) << _DIGIT_BITS) | digits[cursor - 1]
+    span = np.full(n_lanes, _FULL_RANGE, np.uint64)
+    has_guessed, won = (np.empty((2, LESSON_STEPS, n_lanes), kind) for kind in (bool, np.int32))
+    sizes = np.empty((LESSON_STEPS, n_lanes), np.int32)
+    probability_bits, least_range, digit_bits = _range_constants(np.uint64)
+
+    for first in range(0, n_steps, LESSON_STEPS):
+        total_before = history.total
+        for step in range(LESSON_STEPS):
+            if first + step in ends:
+                # A lane that has ended reads zeros, and so repeats its first symbol.
+                offset[lengths == first + step], cursor[lengths == first + step] = 0, len(digits)
+            forecast = mixer.forecast(history.guesses, history.total)
+            span >>= probability_bits
+            edges = history.take(forecast.slot_at((offset // span).astype(np.int32)))
+            start, sizes[step], won[:, step] = forecast.interval(edges, edges)
+            has_guessed[:, step] = forecast.guesses >= 0
+            offset -= span * start.astype(np.uint64)
+            span *= sizes[step].astype(np.uint64)
+
+            (narrow,) = (span < least_range).nonzero()
+            places = cursor[narrow]
+            offset[narrow] = (offset[narrow] << digit_bits) | digits.take(places, mode="clip")
+            cursor[narrow] = places + 1
+            span[narrow] <<= digit_bits
+        mixer.learn(history.total - total_before, has_guessed, won, sizes)
+        history.end_lesson()
+    return history.symbols
 
 
 def _frame(ids: np.ndarray, alphabet: np.ndarray, code: bytes) -> bytes:
@@ -172,14 +173,14 @@ def _frame(ids: np.ndarray, alphabet: np.ndarray, code: bytes) -> bytes:
     return _checksum(body) + body
 
 
-def _unframe(frame: bytes) -> tuple[int, int, np.ndarray, bytes]:
-    body = frame[_CHECKSUM_BYTES:]
-    if frame[:_CHECKSUM_BYTES] != _checksum(body) or not body.startswith(_MAGIC):
+def _unframe(frame: bytes) -> tuple[int, int, np.ndarray, memoryview]:
+    body = memoryview(frame)[_CHECKSUM_BYTES:]
+    if frame[:_CHECKSUM_BYTES] != _checksum(body) or not frame.startswith(_MAGIC, _CHECKSUM_BYTES):
         raise DamagedBlock("a block's bytes do not match their checksum")
     _, checksum, n_ids, n_distinct, width = struct.unpack_from(_HEADER, body)
     alphabet = np.frombuffer(body, f"<u{width}", n_distinct, _HEADER_BYTES).astype("<u4")
     return n_ids, checksum, alphabet, body[_HEADER_BYTES + width * n_distinct :]
 
 
-def _checksum(body: bytes) -> bytes:
+def _checksum(body: bytes | memoryview) -> bytes:
     return zlib.crc32(body).to_bytes(_CHECKSUM_BYTES, "little")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidewright.llm.kernels.arrays import offsets_of, slices_within, to_lists
-from tidewright.llm.kernels.range_coder import DamagedBlock, decode_blocks, encode_blocks
+from tidewright.llm.kernels.range_coder import DamagedBlock, decode_lazily, encode_blocks
 from tidewright.llm.kernels.text import SLICE_BYTES, text_slices
 from tidewright.llm.kernels.tokenizing import BatchTokenizer
 
@@ -35,7 +35,8 @@ def write_segments(
         nonlocal first
         doc_ids, lengths, ids = zip(*pending)
         pending.clear()
-        doc_ids, lengths, ids = pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
+        doc_ids, lengths, ids = pa.concat_arrays(doc_ids), np.concatenate(lengths), pa.chunked_array(ids)
+        blocks = [ids[start : start + block_ids].to_numpy() for start in range(0, len(ids), block_ids)]
         one_row = np.array([0, len(lengths)])
         first += len(ids)
         return pa.record_batch(
@@ -45,7 +46,7 @@ def write_segments(
                 "n_ids": [len(ids)],
                 "doc_ids": to_lists(doc_ids, one_row),
                 "lengths": to_lists(lengths, one_row),
-                "blocks": [encode_blocks(np.split(ids, range(block_ids, len(ids), block_ids)))],
+                "blocks": [encode_blocks(blocks)],
             }
         )
 
@@ -62,7 +63,7 @@ def write_segments(
 def read_segments(shard_starts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of all segments, with their ids as bytes."""
     for segments in _gathered(batches):
-        blocks = iter(decode_blocks([frame for segment in segments for frame in segment["blocks"].as_py()]))
+        blocks = decode_lazily([frame for segment in segments for frame in segment["blocks"].as_py()])
         for segment in segments:
             ids = np.concatenate(list(islice(blocks, len(segment["blocks"]))))
             yield from _documents(segment, ids, shard_starts[segment["shard"].as_py()])

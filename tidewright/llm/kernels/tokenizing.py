@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,14 @@ from tidewright.llm.kernels.text import Words, byte_classes, classify, cut_into_
 MAX_REMEMBERED_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 200
-_LETTER, _MARK = 1, 2
-_KINDS = byte_classes(rb"[A-Za-z]", rb"[!#$%&*,.:;?]", rb"[^\x20\x09-\x0D]")
-_PROBE = " A's\tb,\n\nc1.\r\n \x0b\x0c(é) e.g., it's... a!b#c$d%e&f*g:h;i?"
+_LATIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_LETTER, _MARK, _LATIN_LEAD, _LATIN_END = 1, 2, 3, 4
+
+# Beyond ASCII, a Latin-1 letter has two bytes. The signs for times and divided by share its first.
+_KINDS = byte_classes(
+    rb"[A-Za-z]", rb"[!#$%&*,.:;?]", rb"\xC3", rb"[\x80-\x96\x98-\xB6\xB8-\xBF]", rb"[^\x20\x09-\x0D]"
+)
+_PROBE = " A's\tb,\n\nc1.\r\n \x0b\x0c(é) e.g., it's... a!b#c$d%e&f*g:h;i? é, ß."
 
 
 def word_end_ids(definition: str) -> list[int]:
@@ -56,6 +61,7 @@ class BatchTokenizer:
         self.bare = Tokenizer(self.tokenizer.model)
         self.bare.pre_tokenizer = CharDelimiterSplit(" ")
         self.spelling = _latin_spelling(self.tokenizer, self.bare) if word_ends else {}
+        self.folds_case = ascii_uppercase.translate(self.spelling) == ascii_lowercase.translate(self.spelling)
         self._forget()
 
     def __reduce__(self) -> tuple:
@@ -71,8 +77,8 @@ class BatchTokenizer:
         if not self.ends_word.any():
             yield from map(self._encode_whole, slices)
             return
-        split = [replace(words, ids=words.ids.astype(np.int32)) for words in map(_split, slices)]
-        together = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        split = list(map(_split, slices))
+        together = pa.concat_arrays([self._folded(words.vocabulary) for words in split]).dictionary_encode()
         all_entries = self._entries(together.dictionary)[together.indices.to_numpy()]
         for words, entries in zip(split, np.split(all_entries, np.cumsum([len(words.vocabulary) for words in split]))):
             firsts = self.offsets[entries]
@@ -84,6 +90,10 @@ class BatchTokenizer:
         encoded = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
         return from_lists(pa.array(encoded, pa.list_(pa.uint32())))
 
+    def _folded(self, words: pa.Array) -> pa.Array:
+        """Words of A to Z in lower case, if the tokenizer makes no difference, so that they are encoded only once."""
+        return pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words) if self.folds_case else words
+
     def _entries(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, which those that are new now join."""
         if len(self.words) > MAX_REMEMBERED_WORDS:
@@ -91,16 +101,22 @@ class BatchTokenizer:
         place = pc.index_in(self.words, value_set=vocabulary).fill_null(-1).to_numpy()
         entries = np.full(len(vocabulary), -1)
         entries[place[place >= 0]] = np.flatnonzero(place >= 0)
-        is_plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
-        is_latin = pc.match_substring_regex(vocabulary, r"^[\x00-\xFF]*$").to_numpy(zero_copy_only=False)
-        for chosen, encode in (
-            (is_plain & is_latin & bool(self.spelling), self._encode_latin_words),
-            (is_plain, self._encode_plain_words),
-            (~is_plain, self._encode_words),
-        ):
-            unknown = np.flatnonzero(chosen & (entries < 0))
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = self._add(vocabulary.take(unknown))
+        return entries
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Remember these new words, each encoded in the cheapest way that suits it. Returns their places."""
+        is_plain, is_latin = pc.utf8_is_alpha(words), pc.match_substring_regex(words, _LATIN_WORD)
+        entries = np.full(len(words), -1)
+
+        # Words of ASCII go by themselves, since a text without any other letter is respelled far faster.
+        ways = [(pc.ascii_is_alpha(words), self._encode_latin_words), (is_latin, self._encode_latin_words)]
+        ways = [*(ways if self.spelling else []), (is_plain, self._encode_plain_words)]
+        for chosen, encode in (*ways, (pc.invert(is_plain), self._encode_words)):
+            unknown = np.flatnonzero(chosen.to_numpy(zero_copy_only=False) & (entries < 0))
             entries[unknown] = len(self.words) + np.arange(len(unknown))
-            self._remember(vocabulary.take(unknown), encode)
+            self._remember(words.take(unknown), encode)
         return entries
 
     def _remember(self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
@@ -151,9 +167,15 @@ def _latin_spelling(tokenizer: Tokenizer, bare: Tokenizer) -> dict[int, str]:
 
 
 def _split(texts: pa.Array) -> Words:
-    """Cut at ASCII white space, and before a common punctuation mark that follows a letter."""
+    """Cut at ASCII white space, and before a common punctuation mark that follows a letter.
+
+    A word is cut out with the white space before it, which is stripped from the vocabulary alone. An entry may thus
+    repeat, and white space at the end of a text is an empty word.
+    """
     data, offsets = utf8_bytes(texts)
     kinds = classify(data, _KINDS)
     before, after = kinds[:-1], kinds[1:]
-    cuts = ((before == 0) != (after == 0)) | ((before == _LETTER) & (after == _MARK))
-    return cut_into_words(data, offsets, cuts, kinds)
+    cuts, marked = (before != 0) & (after == 0), np.flatnonzero(after == _MARK)
+    cuts[marked] = (kinds[marked] == _LETTER) | ((kinds[marked] == _LATIN_END) & (kinds[marked - 1] == _LATIN_LEAD))
+    words = cut_into_words(data, offsets, cuts)
+    return Words(words.ids.astype(np.int32), words.offsets, pc.ascii_ltrim_whitespace(words.vocabulary))
