@@ -27,6 +27,7 @@ from tidewright.operators import advection, boxes, nearest, zoning
 from tidewright.operators.salting import SaltedSide
 from tidewright.operators.tile_index import TILE, TileIndex, Tiling, count_tiles
 from tidewright.plans import buoys, drift, sql
+from tidewright.session import ARROW_BATCH_SETTING
 from tidewright.sources import staging
 from tidewright.streaming.live_tables import CoverageBoard
 
@@ -267,3 +268,36 @@ def test_drift_documents_take_a_fraction_of_their_text_on_disk(spark, awkward_di
 
     stored = sum(path.stat().st_size for path in Path(output.folder).glob("*/part-*"))
     assert 0 < stored < sum(len(text) for (text,) in texts) / 3
+
+
+def one_seed(spark, lat: float, lon: float, steps: int = 1) -> DataFrame:
+    schema = "seed int, tier string, steps int, start_time timestamp, lat double, lon double"
+    return spark.createDataFrame([(1, None, steps, at(), lat, lon)], schema)
+
+
+def test_a_long_stream_of_cells_reaches_drifting_objects_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(zoning, "MAX_WHOLE_SNAPSHOT_CELLS", 1_000_000)
+    step_partition, chosen_size = advection.step_partition, spark.conf.get(ARROW_BATCH_SETTING, None)
+
+    def checked_steps(batches, rules):
+        def checked(batch: pa.RecordBatch) -> pa.RecordBatch:
+            if batch.nbytes > 10e6:
+                raise MemoryError(f"a batch has {batch.nbytes} bytes")
+            return batch
+
+        return step_partition(map(checked, batches), rules)
+
+    monkeypatch.setattr(advection, "step_partition", checked_steps)
+    observations = spark.range(1_000_000).selectExpr(
+        "'2km' AS resolution",
+        f"timestamp_seconds({int(at().timestamp())} + id DIV 10000 * 3600) AS obs_time",
+        "float(37 + id DIV 100 % 100 / 64) AS lat",
+        "float(-123 + id % 100 / 64) AS lon",
+        "0F AS u",
+        "0.125F AS v",
+    )
+
+    ends = advection.advect(one_seed(spark, 37.0, -123.0, steps=100), observations, CATALOG, ends_only=True)
+
+    assert rows_of(ends, "lat") == [(pytest.approx(37 + 100 * 0.125 * 3600 / 111_000),)]
+    assert spark.conf.get(ARROW_BATCH_SETTING, None) == chosen_size

@@ -24,6 +24,7 @@ from tidewright.functions.numbers import exact
 from tidewright.kernels.stepping import CELL_VALUES, Rules, step_partition
 from tidewright.operators.snapshots import SnapshotList
 from tidewright.operators.zoning import Groups, Objects, Zoning, time_after
+from tidewright.session import small_batches
 from tidewright.sizing import spread
 from tidewright.sources.staging import stage, stage_and_measure
 
@@ -87,7 +88,8 @@ def advect(
     while objects.count:
         logger.info("drift pass %d moves %d objects", len(passes) + 1, objects.count)
         groups = zoning.groups(objects, widening)
-        points, objects = _stage_pass(with_report(_move(groups, paths, catalog, rules)))
+        with small_batches(seeds.sparkSession):
+            points, objects = _stage_pass(with_report(_move(groups, paths, catalog, rules)))
         passes.append(points)
         widening = widening if groups.cut_short else min(2 * widening, MAX_WIDENING)
     return reduce(DataFrame.unionByName, passes, with_report(starts.where(F.lit(not ends_only))).select("point.*"))
