@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, reading, rows_of, table, write_folder
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tidewright.analytics import tiers
+from tidewright.buoys import error_radius
 from tidewright.kernels import projection, search
 from tidewright.lookups import areas, documents, jobs, points, validation
 from tidewright.models import reconstruction
@@ -301,3 +302,18 @@ def test_a_long_stream_of_cells_reaches_drifting_objects_in_small_batches(spark,
 
     assert rows_of(ends, "lat") == [(pytest.approx(37 + 100 * 0.125 * 3600 / 111_000),)]
     assert spark.conf.get(ARROW_BATCH_SETTING, None) == chosen_size
+
+
+def test_error_radii_store_each_case_once_and_keep_the_path_length_over_pauses(spark, tmp_path, staged, monkeypatch):
+    monkeypatch.setattr(zoning, "MAX_WHOLE_SNAPSHOT_CELLS", 0)
+    monkeypatch.setattr(error_radius, "fit_radius", lambda *_: error_radius.RadiusModel(1.0, 1.0, 1.0))
+    fixes = [(1, at(hour), 37.0, -123.0) for hour in range(40)]
+    currents = [reading("6km", hour, 0, 0, 0.375, 0.5) for hour in range(40)]
+    folder = write_folder(tmp_path, buoy_fixes=fixes, observations=currents)
+
+    radii = rows_of(buoys.drift_error_radius(spark, folder, split=at()), "horizon_hours", "radius_nm")
+
+    assert len(radii) == 40 * 39 / 2
+    assert [radius for _, radius in radii] == pytest.approx([hours * (1 + 0.625 * 1.944) for hours, _ in radii])
+    (of_cases,) = [frame for frame in staged if frame.count() > len(radii) / 2]
+    assert of_cases.where("state IS NOT NULL").count() > 0

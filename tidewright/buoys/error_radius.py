@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewright.buoys.skill import ALL_TIERS, hours_with_data, prediction_cases
 from tidewright.catalog import Catalog
-from tidewright.functions import currents, times
-from tidewright.operators.grouping import window_per
-from tidewright.sources.staging import stage
+from tidewright.functions import times
 
 CONFIDENCE = 0.9
 
@@ -45,11 +43,9 @@ def predict_radii(
     paths: DataFrame, observations: DataFrame, catalog: Catalog, split: datetime, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """The error and the radius of each case that starts at ``split`` or later, learned from those that end before."""
-    so_far = window_per("buoy_id", "start_time").orderBy("horizon_hours")
     case = ["buoy_id", "start_time", "horizon_hours", "error_nm"]
-    path = F.sum(currents.knots(currents.speed())).over(so_far).alias("path_nm")
     hours = hours_with_data(paths, observations, [ALL_TIERS])
-    cases = stage(prediction_cases(paths, hours, observations, catalog, [*case, "u", "v"]).select(*case, path))
+    cases = prediction_cases(paths, hours, observations, catalog, [*case, "path_nm"])
 
     earlier = cases.where(times.add_hours("start_time", F.col("horizon_hours")) < times.instant(split))
     later = cases.where(F.col("start_time") >= times.instant(split))
