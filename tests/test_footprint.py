@@ -317,3 +317,11 @@ def test_error_radii_store_each_case_once_and_keep_the_path_length_over_pauses(s
     assert [radius for _, radius in radii] == pytest.approx([hours * (1 + 0.625 * 1.944) for hours, _ in radii])
     (of_cases,) = [frame for frame in staged if frame.count() > len(radii) / 2]
     assert of_cases.where("state IS NOT NULL").count() > 0
+
+
+def test_a_million_cells_are_indexed_in_little_more_memory_than_the_index_takes():
+    lat, lon = (values.astype(np.float32) / 64 for values in np.divmod(np.arange(1_000_000)[::-1], 1000))
+    snapshot, built = np.zeros(len(lat), np.int32), []
+
+    assert peak_megabytes(lambda: built.append(search.CellSearch(snapshot, lat, lon, lat, lon))) < 36
+    assert built[0].nearest(snapshot[:1], np.array([7.1 / 64]), np.array([2.9 / 64])).cell.tolist() == [7003]

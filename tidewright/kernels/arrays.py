@@ -24,8 +24,8 @@ def select(which: np.ndarray | slice, *columns: np.ndarray) -> list[np.ndarray]:
     return [values[which] for values in columns]
 
 
-def pair_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+def pair_keys(major: np.ndarray, minor: np.ndarray, kind: np.dtype | type = complex) -> np.ndarray:
     """Two-part keys for sorting and binary search. NumPy orders complex numbers by real, then imaginary part."""
-    keys = np.empty(len(major), complex)
+    keys = np.empty(len(major), kind)
     keys.real, keys.imag = major, minor
     return keys

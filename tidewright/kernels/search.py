@@ -38,16 +38,21 @@ class CellSearch:
     def __init__(self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, u: np.ndarray, v: np.ndarray) -> None:
         kept = _sorted_readings(snapshot, lat, lon, u, v)
         snapshot, self.lat, self.lon, self.u, self.v = select(kept, snapshot, lat, lon, u, v)
+        del kept
 
         opens_line = run_starts(snapshot, self.lat)
         self._line_snapshot = snapshot[opens_line]
         self._line_keys = pair_keys(self._line_snapshot, self.lat[opens_line])
         self._line_start = np.append(np.flatnonzero(opens_line), len(snapshot))
-        self._cell_keys = pair_keys(np.cumsum(opens_line) - 1, self.lon)
 
         firsts = np.flatnonzero(run_starts(snapshot))
         self._snapshots = snapshot[firsts]
         self._west, self._east = (np.append(edge.reduceat(self.lon, firsts), 0) for edge in (np.minimum, np.maximum))
+        del snapshot, opens_line
+
+        # The keys of line and longitude are the largest array, so they are made last, and in place.
+        self._cell_keys = np.repeat(np.arange(len(self._line_keys), dtype=complex), np.diff(self._line_start))
+        self._cell_keys.imag = self.lon
 
     def nearest(
         self, snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, count: int = 1, slack: np.ndarray | float = 0.0
@@ -147,10 +152,10 @@ def _sorted_readings(
     snapshot: np.ndarray, lat: np.ndarray, lon: np.ndarray, u: np.ndarray, v: np.ndarray
 ) -> np.ndarray:
     """The index of each reading's lowest row, by snapshot and position. Only repeated readings are sorted by value."""
-    order = np.lexsort((pair_keys(lat, lon), snapshot))
+    order = np.lexsort((pair_keys(lat, lon, np.result_type(lat, lon, np.complex64)), snapshot))
     is_first = run_starts(*select(order, snapshot, lat, lon))
     is_repeated = ~(is_first & np.roll(is_first, -1))
-    copies, reading = order[is_repeated], np.cumsum(is_first)[is_repeated]
+    copies, reading = order[is_repeated], np.cumsum(is_first[is_repeated])
     order[is_repeated] = copies[np.lexsort((pair_keys(u[copies], v[copies]), reading))]
     return order[is_first]
 

@@ -73,9 +73,9 @@ def _trace_group(pieces: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.
     for piece in next(parts, ()):
         clock = piece["clock"][0].as_py()
         if clock != reached:
-            complete = held.filter(pc.less(held["clock"], clock))
-            yield from objects.advance(_Field(complete), clock - rules.tolerance_micros)
-            held, reached = held.filter(pc.greater_equal(held["clock"], clock - 2 * rules.tolerance_micros)), clock
+            needed, complete = np.searchsorted(held["clock"].to_numpy(), [clock - 2 * rules.tolerance_micros, clock])
+            yield from objects.advance(_Field(held[:complete]), clock - rules.tolerance_micros)
+            held, reached = held[needed:], clock
         held = pa.concat_tables([held, pa.table(piece.select(_FIELD))])
     yield from objects.advance(_Field(held), _END_OF_TIME)
 
@@ -86,7 +86,7 @@ class _Field:
     def __init__(self, rows: pa.Table) -> None:
         clock, tier = rows["clock"].to_numpy(), rows["resolution"].combine_chunks()
         opens = run_starts(clock, tier.dictionary_encode().indices.to_numpy())
-        snapshot_of_row = np.cumsum(opens) - 1
+        snapshot_of_row = np.cumsum(opens, dtype=np.int32) - 1
         self.clock, self.rank, self.tier = clock[opens], rows["res_rank"].to_numpy()[opens], tier.filter(opens)
 
         zones = rows["zone"].combine_chunks()
