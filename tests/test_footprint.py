@@ -325,3 +325,17 @@ def test_a_million_cells_are_indexed_in_little_more_memory_than_the_index_takes(
 
     assert peak_megabytes(lambda: built.append(search.CellSearch(snapshot, lat, lon, lat, lon))) < 36
     assert built[0].nearest(snapshot[:1], np.array([7.1 / 64]), np.array([2.9 / 64])).cell.tolist() == [7003]
+
+
+def test_an_object_far_from_the_coverage_is_sent_only_the_tiles_that_face_it(spark, staged, monkeypatch):
+    monkeypatch.setattr(zoning, "MAX_WHOLE_SNAPSHOT_CELLS", 0)
+    monkeypatch.setattr(zoning.tile_search, "TILING", Tiling(cells=4, fan_out=16))
+    seed = one_seed(spark, *cell("500m", -2000, 40))
+
+    ends = advection.advect(seed, observations_of(*square("500m", 100)), CATALOG, ends_only=True)
+
+    assert rows_of(ends, "u", "v") == [(0, 40 / 64)]
+    # Its zone is 51 cells wide, which is 14 tiles of the nearest row.
+    (sent,) = [frame for frame in staged if frame.columns == ["group", *TILE]]
+    assert sent.select("tile_row").distinct().count() == 1
+    assert sent.count() <= 16

@@ -61,6 +61,31 @@ def tiles_near(
     return tiles.where(sets_the_bound | could_be_much_nearer)
 
 
+def without_overshadowed(near: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the :func:`tiles_near` for one nearest reading, those that the probe's best tile does not beat all over it.
+
+    One bound for a whole probe is loose by the probe's length, and from far away that much covers many tiles. Here
+    both tiles are measured from the same point. The difference of their squared distances is concave along each axis,
+    and so least at an end of the probe (Emrich and others, "Boosting Spatial Pruning", 2010).
+    """
+
+    def leads_of_sides(low: str, high: str) -> list[Column]:
+        def lead(side: str, end: str) -> Column:
+            gap = F.expr(f"greatest(tile.{low} - {end}, {end} - tile.{high}, 0D)")
+            to_side = F.expr(f"best.{side} - {end}")
+            return gap * gap - to_side * to_side
+
+        return [F.least(lead(side, low), lead(side, high)) for side in (low, high)]
+
+    north, east = leads_of_sides("south", "north"), leads_of_sides("west", "east")
+    certain_lead = F.greatest(F.greatest(*north) + F.least(*east), F.least(*north) + F.greatest(*east))
+    by_reach = window_per(*keys).orderBy("reach", "tile.north").rowsBetween(Window.unboundedPreceding, 0)
+
+    # A lead that rounding or overflow may have made does not count.
+    could_win = F.nanvl(certain_lead, F.lit(0.0)) <= F.col("reach") * 1e-9
+    return near.withColumn("best", F.first("tile").over(by_reach)).where(could_win).drop("best")
+
+
 def _gap() -> Column:
     """The squared distance between the closest points of the probe and the tile."""
     north = F.expr("greatest(tile.south - north, south - tile.north, 0D)")

@@ -169,6 +169,8 @@ class Zoning:
         if self.rules.radius is None:
             probes = probes.unionByName(_border_pieces(zones))
         near = tile_search.tiles_near(self.index, spread(probes, *_ZONE), [*_ZONE, "piece"])
+        if self.rules.radius is None:
+            near = tile_search.without_overshadowed(near, [*_ZONE, "piece"])
         tiles = stage(near.select("group", *TILE, self.index.bounded_size("tile.row_count").alias("size")).distinct())
 
         # The snapshots of a group's first step are always sent, so that every pass moves it on.
