@@ -21,6 +21,7 @@ from tests.builders import CATALOG, at, cell, iso, numbered, observations_of, re
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tidewright.analytics import tiers
 from tidewright.buoys import error_radius
+from tidewright.drift import reports, tracks
 from tidewright.kernels import projection, search
 from tidewright.lookups import areas, documents, jobs, points, validation
 from tidewright.models import reconstruction
@@ -339,3 +340,14 @@ def test_an_object_far_from_the_coverage_is_sent_only_the_tiles_that_face_it(spa
     (sent,) = [frame for frame in staged if frame.columns == ["group", *TILE]]
     assert sent.select("tile_row").distinct().count() == 1
     assert sent.count() <= 16
+
+
+def test_the_points_of_drift_documents_are_shuffled_before_they_are_listed():
+    checked = validation.check_drifts(table("drift_requests", numbered([(37.0, -123.0, iso(), 3, None)])))
+    traced = tracks.trace_requests(checked, observations_of(reading("2km", 0, 0, 0)), CATALOG)
+
+    built = reports.track_documents(checked, traced)
+
+    plan = physical_plan(built)
+    assert "Exchange" not in plan[plan.index("collect_list") : plan.index("partial_collect_list")]
+    assert built.select("document.trajectory.hour").first()[0] == [0, 1, 2, 3]

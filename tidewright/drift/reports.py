@@ -93,7 +93,9 @@ def track_documents(checked: DataFrame, tracks: DataFrame) -> DataFrame:
     """One nested document per track, shaped as ``TRACK_DOCUMENT``. The incident keeps the caller's precision."""
     hour, time = F.col("step").alias("hour"), times.iso_time("step_time").alias("time")
     point = F.struct(hour, time, "lat", "lon", *VELOCITY_FIELDS, "resolution", "no_data")
-    paths = tracks.groupBy("request_id").agg(
+
+    # Bare points are smaller than partial lists, which would hold each time as text and each step twice.
+    paths = tracks.repartition("request_id").groupBy("request_id").agg(
         collect_in_order(point, "step").alias("trajectory"),
         _starts_without_data().alias("warned"),
     )
